@@ -1,0 +1,42 @@
+"""Small helpers for writing Spark SQL expressions from Python."""
+
+from collections.abc import Iterable, Mapping
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Value = str | int | float | Decimal | date | None
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for ``select``, ``groupBy`` or ``agg``, one per ``name="sql expression"``."""
+    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+
+
+def literal(value: Value) -> str:
+    """``value`` as a SQL literal. Floats become exact decimals, so that 0.09 means 0.09."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    return f"{Decimal(str(value)):f}"
+
+
+def literals(values: Iterable[Value]) -> str:
+    """``values`` as a comma-separated list of SQL literals."""
+    return ", ".join(map(literal, values))
+
+
+def first_match(conditions: Mapping[Value, str], otherwise: Value = None) -> str:
+    """The first label whose condition holds, or ``otherwise``."""
+    branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in conditions.items())
+    return f"CASE {branches} ELSE {literal(otherwise)} END"
+
+
+def lookup(key: str, table: Mapping[Value, Value]) -> str:
+    """The entry of a small fixed ``table`` for ``key``; null if it has none."""
+    return f"try_element_at(map({literals(cell for entry in table.items() for cell in entry)}), {key})"
