@@ -1,0 +1,34 @@
+"""Finding reports and jobs by name."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tallyhouse import jobs, models, plans, streaming
+
+
+def entry_points() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the library that takes just a session and a source, by name."""
+    modules = [
+        importlib.import_module(found.name)
+        for package in (plans, jobs, streaming, models)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_entry_point(function)
+    }
+
+
+def options(function: Callable[..., DataFrame]) -> dict[str, object]:
+    """An entry point's keyword options with their defaults."""
+    return dict(function.__kwdefaults__ or {})
+
+
+def _is_entry_point(function: Callable) -> bool:
+    return not function.__name__.startswith("_") and inspect.getfullargspec(function).args == ["spark", "source"]

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 Value = str | int | float | Decimal | date | None
 
+# A brace is escaped because Spark would put a setting's value in place of ${name}.
+_ESCAPES = str.maketrans({char: f"\\{char}" for char in "\\'{"})
+
 
 def named(**expressions: str) -> list[Column]:
     """Columns for ``select``, ``groupBy`` or ``agg``, one per ``name="sql expression"``."""
@@ -20,7 +23,7 @@ def literal(value: Value) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     return f"{Decimal(str(value)):f}"

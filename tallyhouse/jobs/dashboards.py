@@ -20,7 +20,7 @@ def alerts_view(
     *,
     target: str | None = None,
     dormant_days: int = DORMANT_DAYS,
-    max_days_between_orders: float = 45,
+    max_days_between_orders: float = 45.0,
     min_orders: int = 3,
     max_discount: float = MAX_DISCOUNT,
     months: int = HISTORY_MONTHS,

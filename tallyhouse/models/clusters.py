@@ -31,7 +31,8 @@ def customer_clusters(spark: SparkSession, source: Source, *, clusters: int = 7,
         f"(({axis} - {mean!r}D) / {deviation or 1.0!r}D)" for axis, (mean, deviation) in zip(_AXES, moments, strict=True)
     ]
     points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(point)})")))
-    model = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.02).fit(points)
+    # The block solver fails where there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.02, solver="row").fit(points)
     centres = model.clusterCenters()
     by_margin = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][-1])
     number = f"int(array_position(array({', '.join(map(str, by_margin))}), prediction))"

@@ -38,7 +38,7 @@ def price_drift_fit(spark: SparkSession, source: Source, *, base_month: date = C
     )
 
 
-def discount_response_fit(spark: SparkSession, source: Source, *, points: float = 10) -> DataFrame:
+def discount_response_fit(spark: SparkSession, source: Source, *, points: float = 10.0) -> DataFrame:
     """By what factor quantities are larger with ``points`` more points of discount, per category.
 
     Large shops get both larger discounts and larger quantities, so each shop type has a constant of its own and

@@ -7,13 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.runtime import checkpoint
+from tallyhouse.runtime import checkpoint, is_small
 
-# A graph with at most this many edges (16 bytes each) is finished by one task.
-TASK_EDGES = 1_000_000
 
-
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """One row per ``node`` of the undirected edges (``a``, ``b``), which join different longs.
 
     ``component`` is the lowest node connected to it, and ``size`` counts the component's nodes. Each pass merges
@@ -22,7 +19,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     """
     edges = checkpoint(edges)
     merges = []
-    while edges.count() > task_edges:
+    while not is_small(edges.sparkSession, edges.count()):
         merges.append(checkpoint(_chosen_neighbours(edges, seed=len(merges))))
         edges = checkpoint(_contracted(edges, merges[-1]))
     labels = _components_of_small_graph(edges)

@@ -3,7 +3,7 @@
 A window without partitions sorts everything in one task, and a partitioned one does so for its largest group.
 Here the rows are cut into sorted ranges, each range is numbered on its own, and the totals of the ranges before
 it are added. Sort orders end in a unique key, so a mass of tied values or one huge group spans several ranges.
-Input so small that Spark has already coalesced it into one partition is a single range as it stands.
+Input that is counted and found small, or that Spark has already coalesced into one partition, is a single range.
 
 Sort orders are lists of column names, each optionally followed by ``DESC``.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.runtime import checkpoint
+from tallyhouse.runtime import checkpoint, is_small
 
 
 def ranked(
@@ -109,8 +109,8 @@ def tile_of(place: str, row_count: str, tiles: int) -> str:
 
 
 def _as_single_range(rows: DataFrame) -> DataFrame | None:
-    """Checkpointed ``rows`` with a ``_range`` column, if they lie in one partition already."""
-    if rows.rdd.getNumPartitions() > 1:
+    """Checkpointed ``rows`` with a ``_range`` column, if they are few enough for one task."""
+    if rows.rdd.getNumPartitions() > 1 and not is_small(rows.sparkSession, rows.count()):
         return None
     return rows.coalesce(1).selectExpr("*", "spark_partition_id() AS _range")
 

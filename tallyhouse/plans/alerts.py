@@ -60,7 +60,7 @@ def alert_dormant(
     spark: SparkSession,
     source: Source,
     *,
-    gap_factor: float = 3,
+    gap_factor: float = 3.0,
     min_idle_days: int = 30,
     min_purchase_days: int = 5,
     months: int = sales.HISTORY_MONTHS,

@@ -127,7 +127,7 @@ def frequent_bundles(
 
 
 def product_families(
-    spark: SparkSession, source: Source, *, min_orders: int = 25, min_confidence: float = 0.2, min_lift: float = 10
+    spark: SparkSession, source: Source, *, min_orders: int = 25, min_confidence: float = 0.2, min_lift: float = 10.0
 ) -> DataFrame:
     """Group the catalogue into families, connected by chains of strongly associated products.
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
-# The most rows of a few narrow columns that are sent to every executor.
-BROADCAST_ROWS = 500_000
+# The session setting for the most rows, of a few narrow columns, that are broadcast or left to a single task.
+SMALL_ROWS = "spark.tallyhouse.smallRows"
+_DEFAULT_SMALL_ROWS = 250_000
 
 _CONCURRENT_ACTIONS = 8
 _checkpointed: weakref.WeakSet[DataFrame] = weakref.WeakSet()
@@ -49,9 +50,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def is_small(spark: SparkSession, row_count: int) -> bool:
+    """Whether so many narrow rows may be broadcast or left to a single task."""
+    return row_count <= int(spark.conf.get(SMALL_ROWS, str(_DEFAULT_SMALL_ROWS)))
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow, counted ``rows`` for broadcast if they are few; otherwise they are joined by a shuffle."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(rows.sparkSession, row_count) else rows
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

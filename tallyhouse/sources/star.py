@@ -11,12 +11,24 @@ from tallyhouse.runtime import checkpoint
 from tallyhouse.sources import schema
 from tallyhouse.sources.tables import StoredTable
 
-# Reader options by file format. Text formats fail on a malformed row instead of reading it as nulls.
+_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"
+
+# Options by file format, for reading and writing alike. Text formats fail on a malformed row instead of reading
+# it as nulls. CSV keeps padding and tells empty text from null, which is written \N.
 FILE_FORMATS = {
     "parquet": {},
     "orc": {},
-    "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "escape": '"', "nullValue": r"\N"},
+    "json": {"mode": "FAILFAST", "timestampFormat": _TIMESTAMP_FORMAT},
+    "csv": {
+        "mode": "FAILFAST",
+        "timestampFormat": _TIMESTAMP_FORMAT,
+        "header": "true",
+        "enforceSchema": "false",
+        "escape": '"',
+        "nullValue": r"\N",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
 }
 
 

@@ -1,4 +1,4 @@
-"""Comparing a query's result with its plain SQL statement, types included."""
+"""Moving rows between Python, Spark and DuckDB, and comparing them, types included."""
 
 from collections import Counter
 from pathlib import Path
@@ -6,12 +6,21 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse import plain_sql
 from tallyhouse.sources.schema import SCHEMAS
 
 
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """The rows as a DataFrame that needs no Python workers to be read."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     """Run DuckDB SQL over views of the tables in ``folder``."""
     with duckdb.connect() as database:
