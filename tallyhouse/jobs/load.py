@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.expressions import literal, named
 from tallyhouse.jobs.dashboards import semantic_layer_publish
 from tallyhouse.operators.amounts import AMOUNT_RULES, with_amounts
-from tallyhouse.operators.constraints import checked, repeated_keys
+from tallyhouse.operators.constraints import checked, has_repeated_keys, repeated_keys
 from tallyhouse.operators.patterns import stacked
 from tallyhouse.operators.spines import day_spine
 from tallyhouse.plans.model import sales_wide, with_calendar
@@ -59,7 +59,7 @@ def star_full_load(
 
 
 def _keys_repeat(raw: Star, spec: TableSpec) -> bool:
-    return not repeated_keys(raw.table(spec.name), spec.key).isEmpty()
+    return has_repeated_keys(raw.table(spec.name), spec.key)
 
 
 def _judged(rows: DataFrame, spec: TableSpec, loaded: Star, keys_repeat: bool) -> DataFrame:

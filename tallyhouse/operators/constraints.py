@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import first_match
+from tallyhouse.functions.expressions import first_match, named
 from tallyhouse.functions.text import listed_code
 from tallyhouse.sources.schema import TableSpec
 from tallyhouse.sources.tables import BROKEN_RULE
@@ -44,9 +44,23 @@ def checked(
     ).selectExpr(*(respelled.get(column, column) for column in columns), BROKEN_RULE)
 
 
+def has_repeated_keys(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether any key of whole numbers stands on several rows.
+
+    Runs of 64 neighbouring keys are shuffled as the bits of one long, which repeats leave with too few bits set.
+    """
+    *leading, last = key
+    runs = (
+        rows.dropna(subset=key)
+        .groupBy(*leading, F.expr(f"shiftright({last}, 6)"))
+        .agg(*named(repeats=f"count(*) > bit_count(bit_or(shiftleft(1L, int({last} & 63))))"))
+    )
+    return bool(runs.selectExpr("some(repeats)").first()[0])
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that stand on several rows, with their number of ``copies``."""
-    return rows.groupBy(*key).agg(F.expr("count(*) AS copies")).where("copies > 1")
+    return rows.groupBy(*key).agg(*named(copies="count(*)")).where("copies > 1")
 
 
 def with_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:

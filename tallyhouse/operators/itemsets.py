@@ -32,7 +32,7 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> Da
         if found == 0:
             break
         levels.append(level)
-        extensions = level.groupBy("prefix").agg(*named(extensions="collect_list(item)"))
+        extensions = level.groupBy("prefix").agg(*named(extensions="sort_array(collect_list(item))"))
         followed = checkpoint(_extended(followed, broadcast_if_small(extensions, found)))
         level = (
             followed.selectExpr("weight", "prefix", "explode(rest) AS item")
@@ -46,8 +46,9 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> Da
 def _extended(followed: DataFrame, extensions: DataFrame) -> DataFrame:
     """Lengthen each prefix by every frequent extension in its basket that leaves another one to follow."""
     return (
-        followed.join(extensions, "prefix")
-        .selectExpr("weight", "prefix", "array_intersect(rest, extensions) AS kept")
+        followed.where("size(rest) > 1")
+        .join(extensions.where("size(extensions) > 1"), "prefix")
+        .selectExpr("weight", "prefix", "array_intersect(extensions, rest) AS kept")
         .selectExpr("*", "posexplode(slice(kept, 1, greatest(size(kept) - 1, 0))) AS (position, item)")
         .selectExpr("weight", "array_append(prefix, item) AS prefix", "slice(kept, position + 2, size(kept)) AS rest")
     )

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.expressions import named
 from tallyhouse.runtime import broadcast_if_small, checkpoint
 
-# Bins per e-fold of magnitude: a bin is a thousandth of its values wide, and all longs fit in 90,000 bins.
-_BIN_DENSITY = 1024
+# Bins per e-fold of magnitude: a bin is 0.4% of its values wide, and all longs fit in 23,000 bins.
+_BIN_DENSITY = 256
 
 
 def values_at_positions(rows: DataFrame, group: str, value: str, **positions: str) -> DataFrame:

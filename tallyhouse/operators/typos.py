@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.expressions import named
-from tallyhouse.runtime import broadcast_if_small, checkpoint
+from tallyhouse.runtime import broadcast_if_small, checkpoint, spread
 
 
 def one_typo_links(rows: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def one_typo_links(rows: DataFrame) -> DataFrame:
 
     # Even cuts fall between two code points; odd cuts take one out.
     patterns = (
-        spellings.selectExpr("*", "explode(sequence(0, 2 * length(text))) AS cut")
+        spread(spellings, "id")
+        .selectExpr("*", "explode(sequence(0, 2 * length(text))) AS cut")
         .selectExpr("id", "block", "left(text, cut div 2) AS head", "substr(text, (cut + 3) div 2) AS tail")
         .selectExpr("*", "xxhash64(block, head, tail) AS digest")
     )

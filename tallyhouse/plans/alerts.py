@@ -128,16 +128,14 @@ def alert_whitespace(spark: SparkSession, source: Source, *, active_days: int =
     star = Star.open(spark, source)
     spend = checkpoint(sales.customer_category_sales(star))
     typical = spend.groupBy("canal", "categoria").agg(*named(opportunity=ratio("sum(revenue)", "count(*)")))
-    active = (
-        spend.withColumn("last_order", star.orders.selectExpr("max(fecha)").scalar())
-        .groupBy("cliente_id")
-        .agg(*named(idle_days="min(datediff(last_order, last_sale))"))
-        .where(f"idle_days < {active_days:d}")
-    )
+    customers = star.customers.withColumn("last_order", star.orders.selectExpr("max(fecha)").scalar())
     return (
-        star.customers.join(active, "cliente_id", "left_semi")
+        spend.groupBy("cliente_id")
+        .agg(*named(last_sale="max(last_sale)", categories="collect_list(categoria)"))
+        .join(customers, "cliente_id")
+        .where(f"datediff(last_order, last_sale) < {active_days:d}")
         .join(typical, "canal")
-        .join(spend, ["cliente_id", "categoria"], "left_anti")
+        .where("NOT array_contains(categories, categoria)")
         .select("cliente_id", "categoria", "razon_social", "canal", "opportunity")
     )
 
@@ -211,9 +209,6 @@ def _customer_and_product_figures(star: Star) -> DataFrame:
     ``margin`` and ``last_day`` cover a customer's sales, and a product's lines with a price. The discount
     figures cover all delivered lines.
     """
-    orders = sales.delivered_orders(star).join(
-        star.sellers.selectExpr("vendedor_id", "true AS known_seller"), "vendedor_id", "left"
-    )
     names = (
         star.customers.selectExpr("true AS is_customer", "cliente_id AS entity_id", "razon_social AS entity")
         .union(star.products.selectExpr("false", "producto_id", "nombre"))
@@ -222,8 +217,10 @@ def _customer_and_product_figures(star: Star) -> DataFrame:
     roles = "true, cliente_id, known_seller AND known_product, false, producto_id, price_cents > 0"
     return (
         with_cents(star.lines)
+        .selectExpr("*", "gross_cents - net_cents AS given_cents")
+        .join(sales.delivered_orders(star), "pedido_id")
+        .join(star.sellers.selectExpr("vendedor_id", "true AS known_seller"), "vendedor_id", "left")
         .join(star.products.selectExpr("producto_id", "true AS known_product"), "producto_id", "left")
-        .join(orders, "pedido_id")
         .selectExpr("*", f"stack(2, {roles}) AS (is_customer, entity_id, counts)")
         .groupBy("is_customer", "entity_id")
         .agg(
@@ -232,7 +229,7 @@ def _customer_and_product_figures(star: Star) -> DataFrame:
                 last_day="max(fecha) FILTER (WHERE counts)",
                 lines="count(*)",
                 discount_mils="sum(discount_mils)",
-                given_away=sum_cents("gross_cents - net_cents"),
+                given_away=sum_cents("given_cents"),
             )
         )
         .join(names, ["is_customer", "entity_id"])

@@ -17,6 +17,8 @@ from tallyhouse.sources.star import Source, Star, shared
 _SEEN = wide_product("together", "all_orders")
 _BY_CHANCE = wide_product("baskets_a", "baskets_b")
 
+_LONG_BITS = 64
+
 
 @shared
 def _line_baskets(star: Star) -> DataFrame:
@@ -35,11 +37,35 @@ def _set_baskets(star: Star, item: str) -> DataFrame:
         star.lines.join(star.products, "producto_id")
         .groupBy("pedido_id")
         .agg(*named(items=f"sort_array(collect_set({item}))"))
-        .join(sales.delivered_orders(star), "pedido_id", "left_semi")
+        .join(sales.delivered_orders(star), "pedido_id")
         .selectExpr("pedido_id AS basket", "items", "1L AS weight")
     )
 
 
+def _category_mixes(star: Star) -> DataFrame:
+    """One weighted basket per set of categories that delivered orders hold. There are far fewer sets than orders.
+
+    Up to 64 categories are the bits of a long, which is much cheaper to aggregate than a set of names.
+    """
+    per_mix = named(basket="min(basket)", weight="count(*)")
+    names = sorted(name for (name,) in star.products.select("categoria").distinct().take(_LONG_BITS + 1))
+    if not 0 < len(names) <= _LONG_BITS:
+        return _set_baskets(star, "categoria").groupBy("items").agg(*per_mix)
+
+    listed = f"array({literals(names)})"
+    bits = star.products.selectExpr("producto_id", f"shiftleft(1L, int(array_position({listed}, categoria)) - 1) AS bit")
+    return (
+        star.lines.join(bits, "producto_id")
+        .groupBy("pedido_id")
+        .agg(*named(mix="bit_or(bit)"))
+        .join(sales.delivered_orders(star), "pedido_id")
+        .withColumnRenamed("pedido_id", "basket")
+        .groupBy("mix")
+        .agg(*per_mix)
+        .selectExpr("basket", "weight", f"filter({listed}, (name, position) -> getbit(mix, position) = 1) AS items")
+    )
+
+
 def _delivered_count(star: Star) -> Column:
     return sales.delivered_orders(star).selectExpr("count(*)").scalar()
 
@@ -75,12 +101,7 @@ def basket_pairs(
 
 def category_affinity(spark: SparkSession, source: Source) -> DataFrame:
     """Which categories share orders more often than chance would have it. Pairs read in dictionary order."""
-    # Most orders hold one of a few mixes of categories, so each mix is expanded once.
-    mixes = checkpoint(
-        _set_baskets(Star.open(spark, source), "categoria")
-        .groupBy("items")
-        .agg(*named(basket="min(basket)", weight="count(*)"))
-    )
+    mixes = checkpoint(_category_mixes(Star.open(spark, source)))
     return (
         pair_counts(mixes)
         .withColumn("all_orders", mixes.selectExpr("sum(weight)").scalar())

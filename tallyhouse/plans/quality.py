@@ -201,7 +201,8 @@ def zero_price_repair(spark: SparkSession, source: Source) -> DataFrame:
     """
     star = Star.open(spark, source)
     lines = star.lines.join(star.orders.where(DELIVERED).select("pedido_id", "fecha"), "pedido_id")
-    closing = "(max(struct(pedido_id, linea, precio_unitario)) FILTER (WHERE precio_unitario > 0)).precio_unitario"
+    # One number orders the day's lines, since a struct would turn the hash aggregate into a sort of all lines.
+    closing = "max_by(precio_unitario, pedido_id * 65536BD + linea) FILTER (WHERE precio_unitario > 0)"
     carried = "last(price, true) OVER (PARTITION BY producto_id ORDER BY fecha ROWS UNBOUNDED PRECEDING)"
     prices = (
         lines.groupBy("producto_id", "fecha")
