@@ -3,67 +3,70 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import typing
+from collections.abc import Sequence
 from datetime import date
 
-from tallyhouse import catalog
+from pyspark.sql import SparkSession
+
+from tallyhouse import registry, streaming
 from tallyhouse.session import build_session
-from tallyhouse.sources.star import FILE_FORMATS, Star
+from tallyhouse.sources.star import FILE_FORMATS, Source, Star
 
-# The source format of a folder that a full load has written.
-_STORED = "stored"
+# Sources other than plain files: the folder that a full load has written, and a database of the catalog.
+_OTHER_SOURCES = {"stored": Star.stored, "catalog": Star.in_catalog}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the named report or job, and show or export its result."""
-    options = vars(_parser().parse_args(argv))
-    function, source, show, export = (options.pop(name) for name in ("function", "source", "show", "export"))
-    source_format, export_format = options.pop("source_format", "parquet"), options.pop("export_format")
-    logging.basicConfig(format="%(message)s")
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
 
     spark = build_session()
-    if source_format == _STORED:
-        source = Star.stored(spark, source)
-    elif source_format != "parquet":
-        source = Star.open(spark, source, source_format)
-    result = function(spark, source, **options)
-    if export:
-        result.write.options(**FILE_FORMATS[export_format]).save(export, format=export_format)
+    options = {option.name: getattr(arguments, option.name) for option in registry.options(arguments.function)}
+    result = arguments.function(spark, _source(spark, arguments.source, arguments.source_format), **options)
+    if arguments.export:
+        result.write.save(arguments.export, format=arguments.export_format, **FILE_FORMATS[arguments.export_format])
     else:
-        result.orderBy(result.columns[0]).show(show, truncate=False)
+        result.orderBy(result.columns[0]).show(arguments.show, truncate=False)
+
+
+def _source(spark: SparkSession, location: str, source_format: str) -> Source:
+    if source_format in _OTHER_SOURCES:
+        return _OTHER_SOURCES[source_format](spark, location)
+    return location if source_format == "parquet" else Star.open(spark, location, source_format)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Sales analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="NAME")
-    for name, function in catalog.entry_points().items():
+    for name, function in registry.entry_points().items():
         about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.set_defaults(function=function)
-        command.add_argument("source", help="the folder of input tables")
-        if not function.__module__.startswith("tallyhouse.streaming."):
-            command.add_argument("--source-format", choices=[*FILE_FORMATS, _STORED], default="parquet")
+        command.set_defaults(function=function, source_format="parquet")
+        command.add_argument("source", help="the folder or database of input tables")
+        if not function.__module__.startswith(streaming.__name__):
+            command.add_argument("--source-format", choices=[*FILE_FORMATS, *_OTHER_SOURCES])
         command.add_argument("--show", type=int, default=40, metavar="ROWS", help="how many result rows to print")
         command.add_argument("--export", metavar="FOLDER", help="write the whole result to this new folder instead")
         command.add_argument("--export-format", choices=list(FILE_FORMATS), default="parquet")
-        for option, default in catalog.options(function).items():
-            _add_option(command, option, default)
+        for option in registry.options(function):
+            _add_option(command, option)
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
-    """Offer a keyword option as a flag that takes values like its default."""
-    flag, about = f"--{name.replace('_', '-')}", "default: %(default)s"
-    if isinstance(default, bool):
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-    elif isinstance(default, tuple):
-        command.add_argument(flag, nargs="+", type=_reader(default[0]), default=default, help=about)
+def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    """Offer a keyword option as a flag that takes values of its annotated type."""
+    flag = f"--{option.name.replace('_', '-')}"
+    kind, *_ = typing.get_args(option.annotation) or [option.annotation]
+    if kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
     else:
-        command.add_argument(flag, type=_reader(default), default=default, help=about)
-
-
-def _reader(example: object) -> Callable[[str], object]:
-    if isinstance(example, date):
-        return date.fromisoformat
-    return str if example is None else type(example)
+        command.add_argument(
+            flag,
+            type=date.fromisoformat if kind is date else kind,
+            nargs="+" if isinstance(option.default, tuple) else None,
+            default=option.default,
+            help="default: %(default)s",
+        )

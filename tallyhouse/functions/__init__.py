@@ -1,5 +1 @@
-"""Column-level building blocks: exact money arithmetic, dates, text folding and hashed draws.
-
-They take and return Spark SQL expression text, so they fit ``selectExpr``, ``where``, ``F.expr`` and
-``spark.sql`` alike, and a whole formula reaches the JVM in one call.
-"""
+"""Column functions for exact money, dates, text and hashed draws. Like Spark's own, they take columns or names."""

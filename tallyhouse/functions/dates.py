@@ -2,7 +2,10 @@
 
 from collections.abc import Sequence
 
-from tallyhouse.functions.expressions import literals
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import ColumnOrName, as_column
 
 # Spanish month names from January, and day names from Sunday.
 MONTH_NAMES = "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split()
@@ -11,53 +14,56 @@ DAY_NAMES = "domingo lunes martes miércoles jueves viernes sábado".split()
 # Public holidays that fall on the same month and day every year.
 HOLIDAYS = ("01-01", "03-24", "04-02", "05-01", "05-25", "06-20", "07-09", "08-17", "10-12", "11-20", "12-08", "12-25")
 
+_SUNDAY, _SATURDAY = 0, 6
+
 
-def month_start(day: str) -> str:
+def month_start(day: ColumnOrName) -> Column:
     """The first day of the month: a cheap grouping key, to be labelled after the aggregation."""
-    return f"trunc({day}, 'MM')"
+    return F.trunc(day, "month")
 
 
-def month_label(day: str) -> str:
+def month_label(day: ColumnOrName) -> Column:
     """The month as YYYY-MM."""
-    return f"date_format({day}, 'yyyy-MM')"
+    return F.date_format(day, "yyyy-MM")
 
 
-def months_apart(earlier: str, later: str) -> str:
+def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The number of calendar months from one date's month to another's."""
-    return f"((year({later}) - year({earlier})) * 12 + month({later}) - month({earlier}))"
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
-def month_name(number: str) -> str:
+def month_name(number: ColumnOrName) -> Column:
     """The name of month 1 to 12."""
-    return f"elt({number}, {literals(MONTH_NAMES)})"
+    return F.element_at(F.lit(MONTH_NAMES), as_column(number))
 
 
-def weekday(day: str) -> str:
+def weekday(day: ColumnOrName) -> Column:
     """The day of the week, from 0 for Sunday to 6 for Saturday."""
-    return f"(dayofweek({day}) - 1)"
+    return F.dayofweek(day) - 1
 
 
-def day_name(number: str) -> str:
+def day_name(number: ColumnOrName) -> Column:
     """The name of weekday 0 to 6."""
-    return f"elt({number} + 1, {literals(DAY_NAMES)})"
+    return F.get(F.lit(DAY_NAMES), number)
 
 
-def skip_sunday(day: str) -> str:
+def skip_sunday(day: Column) -> Column:
     """The date itself, or the Monday after if it is a Sunday."""
-    return f"date_add({day}, IF({weekday(day)} = 0, 1, 0))"
+    return F.when(weekday(day) == _SUNDAY, F.date_add(day, 1)).otherwise(day)
 
 
-def calendar_attributes(day: str, holidays: Sequence[str] = HOLIDAYS) -> dict[str, str]:
-    """The columns of the day calendar, by name."""
+def calendar_attributes(day: ColumnOrName, holidays: Sequence[str] = HOLIDAYS) -> dict[str, Column]:
+    """The columns of the day calendar, by name. ``holidays`` are written as MM-DD."""
+    month, day_of_week = F.month(day), weekday(day)
     return {
-        "anio": f"year({day})",
-        "mes": f"month({day})",
-        "dia": f"day({day})",
-        "trimestre": f"quarter({day})",
+        "anio": F.year(day),
+        "mes": month,
+        "dia": F.day(day),
+        "trimestre": F.quarter(day),
         "anio_mes": month_label(day),
-        "nombre_mes": month_name(f"month({day})"),
-        "dia_semana": weekday(day),
-        "nombre_dia": day_name(weekday(day)),
-        "es_fin_semana": f"{weekday(day)} IN (0, 6)",
-        "es_feriado": f"date_format({day}, 'MM-dd') IN ({literals(holidays)})" if holidays else "false",
+        "nombre_mes": month_name(month),
+        "dia_semana": day_of_week,
+        "nombre_dia": day_name(day_of_week),
+        "es_fin_semana": day_of_week.isin(_SATURDAY, _SUNDAY),
+        "es_feriado": F.date_format(day, "MM-dd").isin(list(holidays)),
     }

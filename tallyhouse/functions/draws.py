@@ -4,30 +4,34 @@ Unlike ``rand(seed)`` they do not depend on partitioning, so they repeat across
 """
 
 from collections.abc import Mapping
+from decimal import Decimal
 
-from tallyhouse.functions.expressions import Value, first_match, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName, Label, as_column, exact, first_match
 
-def salted_hash(key: str, salt: str) -> str:
+
+def salted_hash(key: ColumnOrName, salt: str) -> Column:
     """The unsigned CRC-32 of the key's text followed by the salt."""
-    return f"crc32(concat(CAST({key} AS STRING), {literal(salt)}))"
+    return F.crc32(F.concat(as_column(key).cast("string"), F.lit(salt)))
 
 
-def uniform_draw(key: str, salt: str) -> str:
+def uniform_draw(key: ColumnOrName, salt: str) -> Column:
     """A number from 0 up to 1, in steps of 0.0001."""
-    return f"CAST({salted_hash(key, salt)} % 10000 * 0.0001 AS DECIMAL(5, 4))"
+    return (salted_hash(key, salt) % 10_000 * Decimal("0.0001")).cast("decimal(5,4)")
 
 
-def stratum(draw: str, upper_limits: Mapping[Value, float], otherwise: Value) -> str:
+def stratum(draw: ColumnOrName, upper_limits: Mapping[Label, float], otherwise: Label) -> Column:
     """The first label whose upper limit lies above the draw."""
-    return first_match({label: f"{draw} < {literal(limit)}" for label, limit in upper_limits.items()}, otherwise)
+    return first_match({label: as_column(draw) < exact(limit) for label, limit in upper_limits.items()}, otherwise)
 
 
-def even_position(key: str, salt: str, choices: str) -> str:
+def even_position(key: ColumnOrName, salt: str, choices: int) -> Column:
     """A position from 1 to ``choices``, each equally likely; null if there is nothing to choose from."""
-    return f"(1 + try_mod({salted_hash(key, salt)}, {choices}))"
+    return 1 + F.try_mod(salted_hash(key, salt), F.lit(choices))
 
 
-def skewed_position(draw: str, choices: str, exponent: float) -> str:
+def skewed_position(draw: ColumnOrName, choices: int, exponent: float) -> Column:
     """A position from 1 to ``choices``. The higher the exponent, the likelier the first positions."""
-    return f"(1 + floor(pow({draw}, {literal(exponent)}) * {choices}))"
+    return 1 + F.floor(F.pow(draw, exponent) * choices)

@@ -1,6 +1,6 @@
 """Exact money arithmetic. Every figure is rounded once, half away from zero; zero divisors give null.
 
-Two things are done differently from the obvious Spark SQL:
+Two things are done differently from the obvious way:
 
 * Amounts travel as whole cents in longs until they are summed. Decimals of over 18 digits are heap objects
   in Spark, and summing them line by line costs more than reading the lines.
@@ -10,72 +10,102 @@ Two things are done differently from the obvious Spark SQL:
 
 from decimal import Decimal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def scaled_integer(value: str, scale: int) -> str:
-    """A decimal of at most 15 digits times ``10**scale``, as a long. A double holds 15 digits exactly."""
-    return f"CAST(rint(CAST({value} AS DOUBLE) * {10**scale}) AS BIGINT)"
+from tallyhouse.functions.columns import ColumnOrName, Operand, as_column, quotient
 
+CENT = Decimal("0.01")
+THOUSANDTH = Decimal("0.001")
 
-def drop_thousandths(value: str) -> str:
+_LOW_BITS = 16
+
+
+def round_thousandths(value: Column) -> Column:
     """A long divided by 1000 and rounded."""
-    return f"(({value}) + IF(({value}) < 0, -500, 500)) div 1000"
+    return quotient(value + F.when(value < 0, -500).otherwise(500), 1000)
+
 
+def from_cents(cents: ColumnOrName) -> Column:
+    """Whole cents as a decimal amount."""
+    return as_column(cents) * CENT
 
-def sum_cents(cents: str) -> str:
+
+def sum_cents(cents: ColumnOrName) -> Column:
     """The exact sum of a column of cents, as a decimal amount.
 
-    The grand total of a very large table overflows a long, so the low 16 bits are summed apart from the rest.
+    The grand total of a very large table overflows a long, so the low bits are summed apart from the rest.
     """
-    return f"(sum(shiftright({cents}, 16)) * 655.36 + sum(({cents}) & 65535) * 0.01)"
+    return _joined(*_summed_apart(cents))
+
+
+def subtotal_cents(cents: ColumnOrName) -> Column:
+    """As ``sum_cents``, but still in longs, for a figure that ``sum_subtotals`` is to add up further."""
+    high, low = _summed_apart(cents)
+    return F.struct(high.alias("high"), low.alias("low"))
 
 
-def rounded(value: str, scale: int = 0) -> str:
+def sum_subtotals(name: str) -> Column:
+    """The exact sum of a column of ``subtotal_cents``, as a decimal amount."""
+    return _joined(F.sum(f"{name}.high"), F.sum(f"{name}.low"))
+
+
+def rounded(value: ColumnOrName, scale: int = 0) -> Column:
     """``value`` as a report figure with ``scale`` decimals."""
-    return f"CAST({value} AS DECIMAL(20, {scale}))"
+    return as_column(value).cast(f"decimal(20,{scale})")
 
 
-def ratio(numerator: str, denominator: str | int, scale: int = 0, factor: int = 1) -> str:
+def ratio(numerator: ColumnOrName, denominator: Operand, scale: int = 0, factor: int = 1) -> Column:
     """``factor * numerator / denominator`` with ``scale`` decimals, found by counting whole half-steps."""
-    half_steps = f"({numerator}) * {2 * factor * 10**scale}BD div ({denominator})"
-    half_step = f"{Decimal(5).scaleb(-scale - 1):f}"
-    return rounded(f"IF(({denominator}) <> 0, {half_steps}, NULL) * {half_step}", scale)
+    half_steps = quotient(as_column(numerator) * Decimal(2 * factor * 10**scale), denominator)
+    return rounded(half_steps * Decimal(5).scaleb(-scale - 1), scale)
 
 
-def percent(part: str, whole: str, scale: int = 1) -> str:
+def percent(part: ColumnOrName, whole: Operand, scale: int = 1) -> Column:
     """``part`` in percent of ``whole``."""
     return ratio(part, whole, scale, factor=100)
 
 
-def change_percent(value: str, base: str, scale: int = 1) -> str:
+def change_percent(value: ColumnOrName, base: ColumnOrName, scale: int = 1) -> Column:
     """The change from ``base`` to ``value``, in percent of ``base``."""
-    return percent(f"({value}) - ({base})", base, scale)
+    base = as_column(base)
+    return percent(as_column(value) - base, base, scale)
 
 
-def wide_product(left: str, right: str) -> str:
+def wide_product(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The product of two counts, which may not fit a long."""
-    return f"CAST({left} AS DECIMAL(19, 0)) * ({right})"
+    return as_column(left).cast("decimal(19,0)") * as_column(right)
 
 
-def truncated_ratio(numerator: str, denominator: str) -> str:
-    """A quotient cut off after six decimals, for numerators too wide to scale up. The divisor must not be 0."""
-    whole = f"({numerator}) div ({denominator})"
-    millionths = f"({numerator}) % ({denominator}) * 1000000 div ({denominator})"
-    return f"(({whole}) + ({millionths}) * 0.000001)"
+def truncated_ratio(numerator: Column, denominator: Column) -> Column:
+    """A quotient cut off after six decimals, for numerators too wide to scale up."""
+    millionths = quotient(F.try_mod(numerator, denominator) * 1_000_000, denominator)
+    return quotient(numerator, denominator) + millionths * Decimal("0.000001")
 
 
-def ratio_sort_key(numerator: str, denominator: str) -> str:
+def ratio_sort_key(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """A key that sorts and ties exactly as the unrounded quotient of two amounts does.
 
     It holds the quotient's first 42 decimals, enough to tell apart any two quotients of 21-digit operands.
     """
-    digits, rest = [], numerator
+    digits, rest, denominator = [], as_column(numerator), as_column(denominator)
     for _ in range(4):
-        digits.append(f"({rest}) div ({denominator})")
-        rest = f"({rest}) % ({denominator}) * {10**14}BD"
-    return f"IF(({denominator}) <> 0, array({', '.join(digits)}), NULL)"
+        digits.append(quotient(rest, denominator))
+        rest = F.try_mod(rest, denominator) * Decimal(10**14)
+    return F.when(denominator != 0, F.array(*digits))
 
 
-def share_excess(part: str, whole: str, limit_pct: str | int) -> str:
+def share_excess(part: ColumnOrName, whole: ColumnOrName, limit_pct: Operand) -> Column:
     """A number with the sign of ``100 * part / whole - limit_pct``, for comparing shares without dividing."""
-    excess = f"({part}) * 100 - ({whole}) * {limit_pct}"
-    return f"CASE WHEN {whole} > 0 THEN {excess} WHEN {whole} < 0 THEN -({excess}) END"
+    whole = as_column(whole)
+    excess = as_column(part) * 100 - whole * as_column(limit_pct)
+    return F.when(whole > 0, excess).when(whole < 0, -excess)
+
+
+def _summed_apart(cents: ColumnOrName) -> tuple[Column, Column]:
+    cents = as_column(cents)
+    return F.sum(F.shiftright(cents, _LOW_BITS)), F.sum(cents.bitwiseAND(2**_LOW_BITS - 1))
+
+
+def _joined(high: Column, low: Column) -> Column:
+    return high * (2**_LOW_BITS * CENT) + low * CENT

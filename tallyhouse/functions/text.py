@@ -4,7 +4,10 @@ import unicodedata
 from collections.abc import Sequence
 from functools import cache
 
-from tallyhouse.functions.expressions import literal, literals, lookup
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import ColumnOrName, as_column, lookup
 
 # Unicode's blocks of combining diacritical marks, as (first, last) code points.
 _ACCENT_BLOCKS = ((0x0300, 0x036F), (0x1AB0, 0x1AFF), (0x1DC0, 0x1DFF), (0xFE20, 0xFE2F))
@@ -12,37 +15,36 @@ _ACCENTS = "".join(chr(point) for first, last in _ACCENT_BLOCKS for point in ran
 _END_OF_CASED_LETTERS = 0x1F000
 
 
-def _folded(text: str) -> str:
-    return "".join(char for char in unicodedata.normalize("NFD", text.lower()) if char not in _ACCENTS)
-
-
-@cache
-def _translation() -> tuple[str, str]:
-    """The two alphabets of ``translate``. Loose accents have no counterpart, which deletes them."""
-    cased = (char for char in map(chr, range(_END_OF_CASED_LETTERS)) if char.lower() != char.upper())
-    changes = {char: plain for char in cased if (plain := _folded(char)) != char and len(plain) == 1}
-    return "".join(changes) + _ACCENTS, "".join(changes.values())
-
-
-def fold(text: str) -> str:
+def fold(text: ColumnOrName) -> Column:
     """``text`` in lower case and without accents, composed or decomposed. All other characters stay.
 
     An accent-blind collation would also equate ß with ss and skip control characters, and it offers no folded
     text to sort by or to measure typos on.
     """
-    written, plain = _translation()
-    return f"translate({text}, {literal(written)}, {literal(plain)})"
+    return F.translate(text, *_translation())
 
 
-def tidy(text: str) -> str:
+def tidy(text: ColumnOrName) -> Column:
     """``text`` folded, without outer spaces and with each run of spaces made one."""
-    return f"regexp_replace(trim({fold(text)}), '  +', ' ')"
+    return F.regexp_replace(F.trim(fold(text)), "  +", " ")
 
 
-def listed_code(text: str, codes: Sequence[str]) -> str:
+def listed_code(text: ColumnOrName, codes: Sequence[str]) -> Column:
     """The one of ``codes`` that ``text`` spells in any case and with any accents, else null.
 
     Only values that are not already spelled as listed pay for folding.
     """
-    respelled = lookup(fold(text), {_folded(code): code for code in codes})
-    return f"IF({text} IN ({literals(codes)}), {text}, {respelled})"
+    text = as_column(text)
+    return F.when(text.isin(list(codes)), text).otherwise(lookup(fold(text), {_folded(code): code for code in codes}))
+
+
+def _folded(text: str) -> str:
+    return "".join(char for char in unicodedata.normalize("NFD", text.lower()) if char not in _ACCENTS)
+
+
+@cache
+def _translation() -> tuple[str, str]:
+    """The two alphabets of ``translate``. Loose accents have no counterpart, which deletes them."""
+    cased = (char for char in map(chr, range(_END_OF_CASED_LETTERS)) if char.lower() != char.upper())
+    changes = {char: plain for char in cased if (plain := _folded(char)) != char and len(plain) == 1}
+    return "".join(changes) + _ACCENTS, "".join(changes.values())

@@ -1,14 +1,16 @@
 """The layer that dashboards read, so that business rules live here and not in a BI tool."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import literal, named
+from tallyhouse.functions.columns import exact
 from tallyhouse.functions.money import ratio, rounded
 from tallyhouse.jobs.sheet import refresh_customer_360, stored_sheet
-from tallyhouse.plans.alerts import MAX_DISCOUNT, AlertRule, raised
+from tallyhouse.operators.alerting import alert_rule, raised
+from tallyhouse.plans.alerts import MAX_DISCOUNT
 from tallyhouse.plans.kpis import kpi_monthly_view, sales_cube
 from tallyhouse.plans.sales import DORMANT_DAYS, HISTORY_MONTHS
-from tallyhouse.runtime import target_folder
+from tallyhouse.runtime import concurrently, target_folder
 from tallyhouse.sources.schema import SHEET_TABLE
 from tallyhouse.sources.star import Source, Star
 from tallyhouse.sources.tables import StoredTable
@@ -26,48 +28,49 @@ def alerts_view(
     months: int = HISTORY_MONTHS,
 ) -> DataFrame:
     """Four alert rules over the stored customer sheet, with severity and action; also the view ``alerts_view``."""
+    margin, discount, shop_type = F.col("margin"), F.col("mean_discount"), F.col("canal")
     alerts = raised(
         stored_sheet(spark, source, target),
-        AlertRule(
+        alert_rule(
             "Cliente dormido",
-            "Contactar esta semana",
-            condition=f"margin > 0 AND idle_days > {dormant_days:d}",
-            at_stake="margin",
+            condition=(margin > 0) & (F.col("idle_days") > dormant_days),
+            at_stake=margin,
             severity="alta",
-            context="canal",
+            action="Contactar esta semana",
+            context=shop_type,
         ),
-        AlertRule(
+        alert_rule(
             "Baja frecuencia de compra",
-            "Revisar cobertura del vendedor",
-            condition=f"orders >= {min_orders:d} AND days_between_orders > {literal(max_days_between_orders)}",
-            at_stake="margin",
+            condition=(F.col("orders") >= min_orders) & (F.col("days_between_orders") > exact(max_days_between_orders)),
+            at_stake=margin,
             severity="media",
-            context="canal",
+            action="Revisar cobertura del vendedor",
+            context=shop_type,
         ),
-        AlertRule(
+        alert_rule(
             "Descuento por encima de política",
-            "Revisar condición comercial",
-            condition=f"mean_discount > {literal(max_discount)}",
-            at_stake="revenue * mean_discount",
+            condition=discount > exact(max_discount),
+            at_stake=F.col("revenue") * discount,
             severity="media",
-            context="canal",
+            action="Revisar condición comercial",
+            context=shop_type,
         ),
-        AlertRule(
+        alert_rule(
             "Cliente sin zona asignada",
-            "Completar ficha en el ERP",
-            condition="zona IS NULL",
-            at_stake="0",
+            condition=F.isnull("zona"),
+            at_stake=0,
             severity="baja",
-            context="localidad",
+            action="Completar ficha en el ERP",
+            context=F.col("localidad"),
         ),
-    ).selectExpr(
+    ).select(
         "cliente_id",
         "alert_type",
         "severity",
-        "razon_social AS entity",
+        F.col("razon_social").alias("entity"),
         "context",
         "action",
-        f"{ratio('at_stake', months)} AS monthly_impact",
+        ratio("at_stake", months).alias("monthly_impact"),
     )
     alerts.createOrReplaceTempView("alerts_view")
     return alerts
@@ -78,18 +81,22 @@ def alerts_summary(spark: SparkSession, source: Source, *, target: str | None =
     return (
         alerts_view(spark, source, target=target)
         .groupBy("alert_type", "severity")
-        .agg(*named(cases="count(*)", monthly_impact=rounded("sum(monthly_impact)")))
+        .agg(F.count("*").alias("cases"), rounded(F.sum("monthly_impact")).alias("monthly_impact"))
     )
 
 
 def semantic_layer_publish(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
     """Refresh the customer sheet, publish the dashboard views, and return the summary of the alerts.
 
-    The views are ``kpi_monthly_view``, ``mv_ficha_cliente`` and ``alerts_view``.
+    The views are ``kpi_monthly_view``, ``mv_ficha_cliente`` and ``alerts_view``. They last as long as the session;
+    ``warehouse_publish`` offers the same layer to other applications.
     """
     star, target = Star.open(spark, source), target_folder(spark, target)
-    refresh_customer_360(spark, star, target=target).createOrReplaceTempView(SHEET_TABLE)
-    kpi_monthly_view(spark, star)
+    concurrently(
+        spark,
+        lambda: refresh_customer_360(spark, star, target=target).createOrReplaceTempView(SHEET_TABLE),
+        lambda: kpi_monthly_view(spark, star),
+    )
     return alerts_summary(spark, star, target=target)
 
 

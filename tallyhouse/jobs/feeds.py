@@ -7,29 +7,27 @@ merged table, with an ``outcome`` on every row, and the feed, whose ``quarantine
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import rounded
-from tallyhouse.operators.amounts import AMOUNT_RULES, AMOUNTS, with_amounts
+from tallyhouse.operators.amounts import AMOUNTS, amount_rules, with_amounts
 from tallyhouse.operators.constraints import checked, with_defaults, with_stored
 from tallyhouse.operators.patterns import latest_per_key
 from tallyhouse.operators.spines import day_spine
-from tallyhouse.runtime import concurrently, target_folder
+from tallyhouse.runtime import broadcast_if_small, checkpoint, concurrently, target_folder
 from tallyhouse.sources import schema
 from tallyhouse.sources.schema import FeedSpec, Period
 from tallyhouse.sources.star import Source, Star
 from tallyhouse.sources.tables import StoredTable
 
-_OUTCOME = "IF(already_stored, 'updated', 'inserted') AS outcome"
-
 
 def customer_feed_upsert(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
     """Bring the customer dimension up to date, and return every customer of the merged table."""
     star, target = Star.open(spark, source), target_folder(spark, target)
     feed = schema.CUSTOMER_FEED
-    valid = _valid_messages(with_defaults(star.table(feed.name), feed.target), feed, target)
-    merged = _merged(star.customers.select(*feed.target.columns), valid, feed)
-    return StoredTable(spark, target, feed.target.name).replace(merged).read()
+    winners = _winning_messages(with_defaults(star.table(feed.name), feed.target), feed, target)
+    return StoredTable(spark, target, feed.target.name).replace(_merged(star.customers, winners, feed)).read()
 
 
 def order_feed_merge(
@@ -46,15 +44,18 @@ def order_feed_merge(
         schema.CUSTOMERS.name: star.customers,
         schema.SELLERS.name: star.sellers,
     }
-    valid = _valid_messages(star.table(feed.name), feed, target, parents)
-    orders = _merged(star.orders.select(*feed.target.columns), valid, feed)
-    lines = star.lines.join(_winners(valid, feed).where(feed.is_deletion), "pedido_id", "left_anti")
-    stored_orders, _ = concurrently(
-        spark,
-        lambda: StoredTable(spark, target, schema.ORDERS.name).replace(orders),
-        lambda: StoredTable(spark, target, schema.LINES.name).replace(lines),
-    )
-    return stored_orders.read()
+    winners = _winning_messages(star.table(feed.name), feed, target, parents)
+
+    def store_orders() -> StoredTable:
+        return StoredTable(spark, target, schema.ORDERS.name).replace(_merged(star.orders, winners, feed))
+
+    def store_lines() -> StoredTable:
+        deleted = broadcast_if_small(winners.where(feed.is_deletion()).select("pedido_id"))
+        remaining = star.lines.join(deleted, "pedido_id", "left_anti")
+        return StoredTable(spark, target, schema.LINES.name).replace(remaining)
+
+    orders, _ = concurrently(spark, store_orders, store_lines)
+    return orders.read()
 
 
 def line_feed_upsert(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
@@ -64,7 +65,7 @@ def line_feed_upsert(spark: SparkSession, source: Source, *, target: str | None
     The changed lines are also stored on their own, as ``line_changes``.
     """
     star, target = Star.open(spark, source), target_folder(spark, target)
-    feed, key = schema.LINE_FEED, list(schema.LINES.key)
+    feed = schema.LINE_FEED
     messages = with_amounts(with_defaults(star.table(feed.name), feed.target))
     known_orders = (
         star.orders.join(messages, "pedido_id", "left_semi")
@@ -73,40 +74,50 @@ def line_feed_upsert(spark: SparkSession, source: Source, *, target: str | None
         .distinct()
     )
     parents = {schema.PRODUCTS.name: star.products, schema.ORDERS.name: known_orders}
-    valid = _valid_messages(messages, feed, target, parents, AMOUNT_RULES)
+    winners = _winning_messages(messages, feed, target, parents, amount_rules())
 
-    columns = [*feed.target.columns, *AMOUNTS]
-    stored = with_amounts(star.lines).select(*columns)
-    changes = with_stored(_winners(valid, feed), stored, key, old_net="importe_neto").selectExpr(
-        *columns, _OUTCOME, f"{rounded('importe_neto - coalesce(old_net, 0)', 2)} AS net_change"
+    columns, keys = [*feed.target.columns, *AMOUNTS], _changed_keys(winners, feed)
+    replaced = with_amounts(star.lines.join(keys, keys.columns, "left_semi"))
+    changes = with_stored(winners, replaced, keys.columns, old_net="importe_neto").select(
+        *columns, _outcome(), rounded(F.col("importe_neto") - F.zeroifnull("old_net"), 2).alias("net_change")
     )
     changes = StoredTable(spark, target, "line_changes").replace(changes).read()
-    kept = stored.join(changes, key, "left_anti").selectExpr("*", "'kept' AS outcome")
+    kept = with_amounts(_kept(star.lines, keys)).select(*columns, "outcome")
     StoredTable(spark, target, feed.target.name).replace(kept.unionByName(changes.drop("net_change")))
     return changes
 
 
-def _valid_messages(
+def _winning_messages(
     messages: DataFrame,
     feed: FeedSpec,
     target: str,
     parents: Mapping[str, DataFrame] | None = None,
-    extra_rules: Mapping[str, str] | None = None,
+    extra_rules: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Store the feed with its invalid messages in quarantine, and return the others."""
-    too_long = {f"{column} is too long": f"length({column}) > {most}" for column, most in feed.max_lengths.items()}
+    """Store the feed with its invalid messages in quarantine, and return each key's latest valid message."""
+    too_long = {f"{column} is too long": F.length(column) > most for column, most in feed.max_lengths.items()}
     rules = {**too_long, **(extra_rules or {})}
-    judged = checked(messages, feed.target, parents or {}, extra_rules=rules, key_suffices=feed.is_deletion)
-    return StoredTable(messages.sparkSession, target, feed.name).replace_checked(judged).read()
+    judged = checked(messages, feed.target, parents or {}, extra_rules=rules, key_suffices=feed.is_deletion())
+    valid = StoredTable(messages.sparkSession, target, feed.name).replace_checked(judged).read()
+    return checkpoint(latest_per_key(valid, feed.target.key, schema.MESSAGE_ORDER))
 
 
-def _winners(valid: DataFrame, feed: FeedSpec) -> DataFrame:
-    return latest_per_key(valid, feed.target.key, schema.MESSAGE_ORDER)
+def _changed_keys(winners: DataFrame, feed: FeedSpec) -> DataFrame:
+    """The keys with a message. If they are few they are broadcast, and the stored table is not shuffled at all."""
+    return broadcast_if_small(winners.select(*feed.target.key), winners.count())
 
 
-def _merged(stored: DataFrame, valid: DataFrame, feed: FeedSpec) -> DataFrame:
+def _merged(stored: DataFrame, winners: DataFrame, feed: FeedSpec) -> DataFrame:
     """The stored rows without a message, and the winning messages that are not deletions."""
-    key = list(feed.target.key)
-    winners = _winners(valid, feed)
-    written = with_stored(winners, stored, key).where(f"NOT {feed.is_deletion}").selectExpr(*stored.columns, _OUTCOME)
-    return stored.join(winners, key, "left_anti").selectExpr("*", "'kept' AS outcome").unionByName(written)
+    columns, keys = list(feed.target.columns), _changed_keys(winners, feed)
+    replaced = stored.join(keys, keys.columns, "left_semi")
+    written = with_stored(winners.where(~feed.is_deletion()), replaced, keys.columns).select(*columns, _outcome())
+    return _kept(stored.select(columns), keys).unionByName(written)
+
+
+def _kept(stored: DataFrame, changed_keys: DataFrame) -> DataFrame:
+    return stored.join(changed_keys, changed_keys.columns, "left_anti").withColumn("outcome", F.lit("kept"))
+
+
+def _outcome() -> Column:
+    return F.when(F.col("already_stored"), "updated").otherwise("inserted").alias("outcome")

@@ -1,16 +1,17 @@
 """Building the stored star model from raw tables, under the constraints that files do not enforce."""
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import literal, named
+from tallyhouse.functions.dates import calendar_attributes
 from tallyhouse.jobs.dashboards import semantic_layer_publish
-from tallyhouse.operators.amounts import AMOUNT_RULES, with_amounts
+from tallyhouse.operators.amounts import amount_rules, with_amounts
 from tallyhouse.operators.constraints import checked, has_repeated_keys, repeated_keys
 from tallyhouse.operators.patterns import stacked
 from tallyhouse.operators.spines import day_spine
-from tallyhouse.plans.model import sales_wide, with_calendar
+from tallyhouse.plans.model import sales_wide
 from tallyhouse.runtime import concurrently, target_folder
 from tallyhouse.sources import schema
 from tallyhouse.sources.schema import Period, TableSpec
@@ -31,35 +32,29 @@ def star_full_load(
     created over the loaded tables. ``Star.stored`` opens the result.
     """
     raw, target = Star.open(spark, source), target_folder(spark, target)
-    tables = {name: StoredTable(spark, target, name) for name in (schema.CALENDAR_TABLE, *(t.name for t in schema.TABLES))}
-    loaded = Star(spark, lambda name: tables[name].read())
-
-    def load(spec: TableSpec, keys_repeat: bool | None = None) -> None:
-        keys_repeat = _keys_repeat(raw, spec) if keys_repeat is None else keys_repeat
-        rows = _judged(raw.table(spec.name), spec, loaded, keys_repeat)
-        tables[spec.name].replace_checked(rows, sort_by=_FILE_ORDER.get(spec.name, spec.key))
-
-    order_keys_repeat, line_keys_repeat, *_ = concurrently(
-        spark,
-        *(partial(_keys_repeat, raw, spec) for spec in (schema.ORDERS, schema.LINES)),
-        *(partial(load, spec) for spec in (schema.SELLERS, schema.PRODUCTS, schema.CUSTOMERS)),
-        lambda: tables[schema.CALENDAR_TABLE].replace(with_calendar(day_spine(spark, *period))),
-    )
-    load(schema.ORDERS, order_keys_repeat)
-    load(schema.LINES, line_keys_repeat)
-    concurrently(spark, lambda: semantic_layer_publish(spark, loaded, target=target), lambda: sales_wide(spark, loaded))
+    loaded = Star.stored(spark, target)
+
+    @cache
+    def keys_repeat(spec: TableSpec) -> bool:
+        return has_repeated_keys(raw.table(spec.name), spec.key)
 
-    tables[schema.SHEET_TABLE] = StoredTable(spark, target, schema.SHEET_TABLE)
-    counts = (
-        rows.selectExpr(f"{literal(name)} AS table_name", f"count(*) AS {verdict}")
-        for name, table in tables.items()
-        for verdict, rows in (("loaded", table.read()), ("rejected", table.quarantined()))
-    )
-    return stacked(counts).groupBy("table_name").agg(*named(rows_loaded="sum(loaded)", rows_rejected="sum(rejected)"))
+    def load(spec: TableSpec) -> None:
+        rows = _judged(raw.table(spec.name), spec, loaded, keys_repeat(spec))
+        StoredTable(spark, target, spec.name).replace_checked(rows, sort_by=_FILE_ORDER.get(spec.name, spec.key))
 
+    def load_calendar() -> None:
+        days = day_spine(spark, *period).withColumns(calendar_attributes("fecha"))
+        StoredTable(spark, target, schema.CALENDAR_TABLE).replace(days)
 
-def _keys_repeat(raw: Star, spec: TableSpec) -> bool:
-    return has_repeated_keys(raw.table(spec.name), spec.key)
+    def load_dimensions_and_orders() -> None:
+        dimensions = (schema.SELLERS, schema.PRODUCTS, schema.CUSTOMERS)
+        concurrently(spark, load_calendar, partial(keys_repeat, schema.ORDERS), *(partial(load, d) for d in dimensions))
+        load(schema.ORDERS)
+
+    concurrently(spark, load_dimensions_and_orders, partial(keys_repeat, schema.LINES))
+    load(schema.LINES)
+    concurrently(spark, lambda: semantic_layer_publish(spark, loaded, target=target), lambda: sales_wide(spark, loaded))
+    return _stored_counts(spark, target)
 
 
 def _judged(rows: DataFrame, spec: TableSpec, loaded: Star, keys_repeat: bool) -> DataFrame:
@@ -69,9 +64,23 @@ def _judged(rows: DataFrame, spec: TableSpec, loaded: Star, keys_repeat: bool) -
     """
     rules = {}
     if spec is schema.LINES:
-        rows, rules = with_amounts(rows), AMOUNT_RULES
+        rows, rules = with_amounts(rows), amount_rules()
     if keys_repeat:
         rows = rows.join(repeated_keys(rows, spec.key), list(spec.key), "left")
-        rules = {**rules, "key is repeated": "copies > 1"}
+        rules["key is repeated"] = F.col("copies") > 1
     parents = {parent: loaded.table(parent) for parent in spec.parents.values()}
     return checked(rows, spec, parents, extra_rules=rules).drop("copies")
+
+
+def _stored_counts(spark: SparkSession, target: str) -> DataFrame:
+    def counts(name: str) -> DataFrame:
+        table, rejected = StoredTable(spark, target, name), F.col("rejected")
+        verdicts = table.read().select(F.lit(False).alias("rejected")).union(table.quarantined().select(F.lit(True)))
+        return verdicts.agg(
+            F.lit(name).alias("table_name"),
+            F.count_if(~rejected).alias("rows_loaded"),
+            F.count_if(rejected).alias("rows_rejected"),
+        )
+
+    names = (schema.CALENDAR_TABLE, *(spec.name for spec in schema.TABLES), schema.SHEET_TABLE)
+    return stacked(map(counts, names))

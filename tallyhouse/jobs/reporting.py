@@ -4,8 +4,12 @@ import hashlib
 from collections.abc import Callable, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import quotient
+from tallyhouse.operators.patterns import with_match
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.plans import alerts, baskets, cohorts, kpis, pareto, products, quality, rfm
 from tallyhouse.runtime import concurrently, spread, target_folder
@@ -39,7 +43,12 @@ REPORT_SETS: dict[str, tuple[Report, ...]] = {
         products.low_margin_leaders,
         products.category_channel_pivot,
     ),
-    "pareto": (pareto.abc_customers, pareto.abc_customers_summary, pareto.abc_products_summary, pareto.pareto_thresholds),
+    "pareto": (
+        pareto.abc_customers,
+        pareto.abc_customers_summary,
+        pareto.abc_products_summary,
+        pareto.pareto_thresholds,
+    ),
     "rfm": (rfm.rfm_scores, rfm.rfm_segment_summary, rfm.rfm_at_risk_top, rfm.rfm_matrix, rfm.rfm_by_channel),
     "cohorts": (cohorts.cohort_counts, cohorts.cohort_retention_pct, cohorts.customer_flow, cohorts.cohort_value),
     "alerts": (
@@ -77,18 +86,19 @@ def analysis_report_run(
     reports that the run has finished. For a source folder the id defaults to a digest of its files' sizes and
     times, so new input is a new run.
     """
-    wanted = [report_sets] if isinstance(report_sets, str) else list(report_sets)
-    if unknown := set(wanted) - set(REPORT_SETS):
-        raise ValueError(f"Unknown report sets {sorted(unknown)}; choose from {list(REPORT_SETS)}")
+    wanted = {report_sets} if isinstance(report_sets, str) else set(report_sets)
+    if not wanted or not wanted <= set(REPORT_SETS):
+        raise ValueError(f"Choose report sets from {list(REPORT_SETS)}, not {sorted(wanted)}")
     star, target = Star.open(spark, source).sharing(), target_folder(spark, target)
     if run_id is None and not isinstance(source, Star):
         run_id = _input_digest(Folder(spark, source))
 
-    def write(report_set: str, report: Report) -> tuple[str, str, int]:
-        return report.__name__, report_set, _store(report, star, target, run_id).read().count()
+    def write(report_set: str, report: Report) -> dict[str, str | int]:
+        row_count = _store(report, star, target, run_id).read().count()
+        return {"report": report.__name__, "report_set": report_set, "row_count": row_count}
 
     counts = concurrently(spark, *(partial(write, name, report) for name in wanted for report in REPORT_SETS[name]))
-    return spark.createDataFrame(counts, "report string, report_set string, row_count bigint")
+    return spark.createDataFrame(pa.Table.from_pylist(counts))
 
 
 def seller_call_list(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
@@ -100,24 +110,23 @@ def seller_call_list(spark: SparkSession, source: Source, *, target: str | None
     inputs = (rfm.rfm_scores, pareto.abc_customers, alerts.alert_dormant, baskets.next_product)
     scores, classes, dormant, offers = concurrently(spark, *(partial(report, spark, star) for report in inputs))
     calls = (
-        scores.where(rfm.IS_AT_RISK)
-        .select("cliente_id", "razon_social", "segment", "recency_days", "monetary")
+        with_match(scores.where(rfm.is_at_risk()), dormant, "cliente_id", "is_dormant")
+        .select("cliente_id", "razon_social", "segment", "recency_days", "monetary", "is_dormant")
         .join(alerts.buying_rhythm(star).select("cliente_id", "vendedor_id"), "cliente_id")
         .join(classes.select("cliente_id", "abc_class"), "cliente_id")
-        .join(dormant.selectExpr("cliente_id", "true AS overdue"), "cliente_id", "left")
-        .join(offers.selectExpr("cliente_id", "producto_id AS suggested_producto_id"), "cliente_id", "left")
+        .join(offers.select("cliente_id", F.col("producto_id").alias("suggested_producto_id")), "cliente_id", "left")
     )
-    ordered = ranked(calls, ["monetary DESC", "cliente_id"], within=["vendedor_id"])
-    lists = spread(ordered.selectExpr("*", f"place div {_CALLS_PER_FILE} AS file"), "vendedor_id", "file").selectExpr(
+    ordered = ranked(calls, [F.desc("monetary"), "cliente_id"], within=["vendedor_id"])
+    lists = spread(ordered, "vendedor_id", quotient("place", _CALLS_PER_FILE)).select(
         "cliente_id",
         "vendedor_id",
-        "place AS call_order",
+        F.col("place").alias("call_order"),
         "razon_social",
         "segment",
         "recency_days",
         "monetary",
         "abc_class",
-        "overdue IS TRUE AS is_dormant",
+        "is_dormant",
         "suggested_producto_id",
     )
     table = StoredTable(spark, target_folder(spark, target), "seller_call_list")

@@ -1,8 +1,10 @@
 """The stored customer sheet: rebuilding it, keeping it current, and reading from it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import first_match, named
+from tallyhouse.functions.columns import first_match, sums
+from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import rounded
 from tallyhouse.operators.patterns import stacked
 from tallyhouse.plans import sales
@@ -22,8 +24,7 @@ def refresh_customer_360(spark: SparkSession, source: Source, *, target: str | N
     Stored rows also carry ``refreshed_at``. Readers see the old sheet until the new one is complete.
     """
     sheet = StoredTable(spark, target_folder(spark, target), SHEET_TABLE)
-    rows = customer_360(spark, source).selectExpr("*", "current_timestamp() AS refreshed_at")
-    return sheet.replace(rows).read().drop("refreshed_at")
+    return sheet.replace(customer_360(spark, source).select("*", _refreshed_at())).read().drop("refreshed_at")
 
 
 def stored_sheet(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -37,9 +38,9 @@ def customer_360_top(spark: SparkSession, source: Source, *, target: str | None
     """The customers with the most margin, served from the stored sheet."""
     return (
         stored_sheet(spark, source, target)
-        .orderBy(["margin", "cliente_id"], ascending=[False, True])
+        .orderBy(F.desc("margin"), "cliente_id")
         .limit(top)
-        .selectExpr(
+        .select(
             "cliente_id",
             "razon_social",
             "canal",
@@ -48,7 +49,7 @@ def customer_360_top(spark: SparkSession, source: Source, *, target: str | None
             "days_between_orders",
             "idle_days",
             "categories_unbought",
-            f"{rounded('revenue')} AS revenue",
+            rounded("revenue").alias("revenue"),
             "margin_pct",
         )
     )
@@ -57,13 +58,11 @@ def customer_360_top(spark: SparkSession, source: Source, *, target: str | None
 def customer_totals(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
     """Reconcile the stored sheet with revenue and orders computed afresh, to show where it has gone stale."""
     star = Star.open(spark, source)
-    fresh = sales.customer_sales(star).selectExpr("cliente_id", f"{rounded('revenue', 2)} AS revenue", "orders")
-    stored = stored_sheet(spark, star, target).selectExpr(
-        "cliente_id", "revenue AS stored_revenue", "orders AS stored_orders"
-    )
-    return fresh.join(stored, "cliente_id", "full").selectExpr(
-        "*", "(revenue = stored_revenue AND orders = stored_orders) IS TRUE AS agrees"
-    )
+    fresh = sales.customer_sales(star).select("cliente_id", rounded("revenue", 2).alias("revenue"), "orders")
+    sheet = stored_sheet(spark, star, target)
+    stored = sheet.selectExpr("cliente_id", "revenue AS stored_revenue", "orders AS stored_orders")
+    agrees = F.expr("(revenue = stored_revenue AND orders = stored_orders) IS TRUE")
+    return fresh.join(stored, "cliente_id", "full").withColumn("agrees", agrees)
 
 
 def customer_360_incremental(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
@@ -73,9 +72,12 @@ def customer_360_incremental(spark: SparkSession, source: Source, *, target: str
     so that the outcomes tell what that month changed.
     """
     star, target = Star.open(spark, source), target_folder(spark, target)
-    first_of_month, last = star.orders.selectExpr(
-        "min(struct(-year(fecha), -month(fecha), pedido_id)).pedido_id", "max(pedido_id)"
-    ).first()
+    first_of_month, last = (
+        star.orders.groupBy(month_start("fecha").alias("month"))
+        .agg(F.min("pedido_id").alias("first"), F.max("pedido_id").alias("last"))
+        .agg(F.max_by("first", "month"), F.max("last"))
+        .first()
+    )
     if last is not None and "through_order" not in StoredTable(spark, target, SHEET_TABLE).notes:
         fold_orders(star, target, through_order=first_of_month - 1)
     return fold_orders(star, target, through_order=last or 0).select(
@@ -104,7 +106,8 @@ def fold_orders(star: Star, target: str, *, through_order: int) -> DataFrame:
     if folded is not None and through_order <= folded:
         return sheet.read()
 
-    is_new = f"pedido_id <= {through_order}" + ("" if folded is None else f" AND pedido_id > {folded}")
+    is_entered = F.col("pedido_id") <= through_order
+    is_new = is_entered if folded is None else is_entered & (F.col("pedido_id") > folded)
     batch = star.with_tables({spec.name: star.table(spec.name).where(is_new) for spec in (ORDERS, LINES)})
 
     def record_purchases() -> DataFrame:
@@ -113,23 +116,23 @@ def fold_orders(star: Star, target: str, *, through_order: int) -> DataFrame:
             return purchases.replace(bought).read()
         return purchases.add(bought.join(purchases.read(), bought.columns, "left_anti")).read()
 
-    totals, bought = concurrently(
-        star.spark, lambda: checkpoint(sales.customer_order_totals(sales.order_sales(batch))), record_purchases
-    )
+    totals, bought = concurrently(star.spark, lambda: checkpoint(sales.customer_order_totals(batch)), record_purchases)
     touched = totals.join(breadth(star, bought.join(totals, "cliente_id", "left_semi")), "cliente_id")
-    earlier = [] if folded is None else [sheet.read().selectExpr("*", "false AS in_batch")]
+    earlier = [] if folded is None else [sheet.read().withColumn("in_batch", F.lit(False))]
     merged = (
-        stacked([touched.selectExpr("*", "true AS in_batch"), *earlier])
+        stacked([touched.withColumn("in_batch", F.lit(True)), *earlier])
         .groupBy("cliente_id")
         .agg(
-            *named(
-                first_purchase="min(first_purchase)",
-                **{column: f"max({column})" for column in ("last_purchase", "products", "categories")},
-                **{c: f"sum({c})" for c in ("orders", "lines", "units", "revenue", "margin", "discount_mils")},
-                outcome=first_match({"inserted": "every(in_batch)", "updated": "some(in_batch)"}, "kept"),
-            )
+            F.min("first_purchase").alias("first_purchase"),
+            *(F.max(column).alias(column) for column in ("last_purchase", "products", "categories")),
+            *sums("orders", "lines", "units", "revenue", "margin", "discount_mils"),
+            first_match({"inserted": F.every("in_batch"), "updated": F.some("in_batch")}, "kept").alias("outcome"),
         )
     )
-    so_far = star.with_tables({ORDERS.name: star.orders.where(f"pedido_id <= {through_order}")})
-    rows = sheet_rows(so_far, merged, "current_timestamp() AS refreshed_at", "lines", "discount_mils", "outcome")
+    so_far = star.with_tables({ORDERS.name: star.orders.where(is_entered)})
+    rows = sheet_rows(so_far, merged, _refreshed_at(), "lines", "discount_mils", "outcome")
     return sheet.replace(rows, through_order=through_order).read()
+
+
+def _refreshed_at() -> Column:
+    return F.current_timestamp().alias("refreshed_at")

@@ -1,23 +1,20 @@
 """Each customer's chance of falling dormant."""
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named
 from tallyhouse.models.evaluation import report_quality
 from tallyhouse.plans import sales
 from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.star import Source, Star
 
-_FEATURES = {
-    "idleness": "log1p(idle_days)",
-    "seniority": "log1p(known_days)",
-    "volume": "log1p(orders)",
-    "latest_volume": "log1p(latest_orders)",
-    "recent_volume": "log1p(recent_orders)",
-    "missed_orders": "log1p(idle_days * orders / (known_days - idle_days + 30))",
-}
+# How many horizons before the cut-off the customers are seen for training, and for scoring.
+_TRAINING, _SCORING = 2, 1
+
+# The ROC curve is drawn from a histogram with this many levels of risk.
+_RISK_LEVELS = 10_000
 
 
 def churn_risk_model(
@@ -28,65 +25,67 @@ def churn_risk_model(
     Customers are scored as they stood one horizon before the cut-off. The logistic model learns from how they
     stood one horizon before that and from what they did in between, so it sees nothing after the scoring day.
     """
-    snapshots = checkpoint(_snapshots(Star.open(spark, source), horizon_days))
-    risk = _fitted_risk(snapshots.where("horizons_back = 2"))
-    scored = snapshots.where("horizons_back = 1").selectExpr("cliente_id", "idle_days", "went_dormant", f"{risk} AS risk")
+    snapshots = _with_features(checkpoint(_snapshots(Star.open(spark, source), horizon_days)))
+    history, present = (snapshots.where(F.col("horizons_back") == back) for back in (_TRAINING, _SCORING))
+    scored = _with_risk(history, present).select("cliente_id", "idle_days", "went_dormant", "risk")
     report_quality("churn_risk_model", _quality(scored), target)
     return scored
 
 
 def _snapshots(star: Star, horizon_days: int) -> DataFrame:
     """Each customer's history as of one and two horizons before the cut-off, and its fate in the next horizon."""
+    age = F.col("age")
     return (
         sales.delivered_orders(star)
-        .withColumn("cutoff", sales.cutoff(star))
-        .selectExpr("cliente_id", "datediff(cutoff, fecha) AS days_back", "explode(array(1, 2)) AS horizons_back")
-        .selectExpr("*", f"days_back - horizons_back * {horizon_days:d} AS age")
+        .withColumn("horizons_back", F.explode(F.lit([_TRAINING, _SCORING])))
+        .withColumn("age", F.datediff(sales.cutoff(star), "fecha") - F.col("horizons_back") * horizon_days)
         .groupBy("cliente_id", "horizons_back")
         .agg(
-            *named(
-                idle_days="min(age) FILTER (WHERE age >= 0)",
-                known_days="max(age)",
-                orders="count_if(age >= 0)",
-                latest_orders=f"count_if(age >= 0 AND age < {horizon_days})",
-                recent_orders=f"count_if(age >= 0 AND age < {3 * horizon_days})",
-                went_dormant=f"count_if(age BETWEEN -{horizon_days} AND -1) = 0",
-            )
+            F.min(F.when(age >= 0, age)).alias("idle_days"),
+            F.max(age).alias("known_days"),
+            F.count_if(age >= 0).alias("orders"),
+            F.count_if(age.between(0, horizon_days - 1)).alias("latest_orders"),
+            F.count_if(age.between(0, 3 * horizon_days - 1)).alias("recent_orders"),
+            (F.count_if(age.between(-horizon_days, -1)) == 0).alias("went_dormant"),
         )
         .where("orders > 0")
-        .join(star.customers, "cliente_id", "left_semi")
+        .join(star.customers.select("cliente_id"), "cliente_id")
     )
 
 
-def _fitted_risk(history: DataFrame) -> str:
-    """The learned risk as an expression. History with only one kind of outcome yields its smoothed base rate."""
-    cases, dormant = history.selectExpr("count(*)", "count_if(went_dormant)").first()
+def _with_features(snapshots: DataFrame) -> DataFrame:
+    """Logarithms of idleness, seniority, order counts, and the orders missed at the customer's earlier pace."""
+    missed_orders = F.expr("idle_days * orders / (known_days - idle_days + 30)")
+    figures = ("idle_days", "known_days", "orders", "latest_orders", "recent_orders", missed_orders)
+    return snapshots.withColumn("features", array_to_vector(F.array(*map(F.log1p, figures))))
+
+
+def _with_risk(history: DataFrame, present: DataFrame) -> DataFrame:
+    """Add the learned ``risk``. History with only one kind of outcome yields its smoothed base rate."""
+    cases, dormant = history.agg(F.count("*"), F.count_if("went_dormant")).first()
     if dormant in (0, cases):
-        return f"{(dormant + 1) / (cases + 2)!r}D"
-    examples = history.select(*named(label="double(went_dormant)", **_FEATURES))
-    examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
-    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=10, tol=1e-2).fit(examples)
-    terms = (f"{weight!r}D * {x}" for weight, x in zip(model.coefficients.tolist(), _FEATURES.values(), strict=True))
-    return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"
+        return present.withColumn("risk", F.lit((dormant + 1) / (cases + 2)))
+    learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=10, tol=1e-2, predictionCol="risk")
+    return learner.fit(history.withColumn("label", F.col("went_dormant").cast("double"))).transform(present)
 
 
 def _quality(scored: DataFrame) -> DataFrame:
-    """Area under the ROC curve, from a histogram of 10,000 risk levels, and squared error against a constant."""
-    share = "try_divide(sum(lost), sum(lost + kept))"
+    """The area under the ROC curve, and the mean squared error beside that of the best constant."""
+    risk, went_dormant, lost, kept = map(F.col, ("risk", "went_dormant", "lost", "kept"))
+    customers = F.sum(lost + kept)
+    base_rate = F.try_divide(F.sum(lost), customers)
     return (
-        scored.groupBy(*named(level="floor(risk * 10000)"))
+        scored.groupBy(F.floor(risk * _RISK_LEVELS).alias("level"))
         .agg(
-            *named(
-                lost="count_if(went_dormant)",
-                kept="count_if(NOT went_dormant)",
-                error="sum(pow(risk - int(went_dormant), 2))",
-            )
+            F.count_if(went_dormant).alias("lost"),
+            F.count_if(~went_dormant).alias("kept"),
+            F.sum((risk - went_dormant.cast("int")) ** 2).alias("error"),
         )
-        .selectExpr("*", "sum(kept) OVER (ORDER BY level) - kept / 2 AS kept_below")
-        .selectExpr(
-            "coalesce(sum(lost + kept), 0) AS customers",
-            "try_divide(sum(lost * kept_below), double(sum(lost)) * sum(kept)) AS roc_area",
-            "try_divide(sum(error), sum(lost + kept)) AS mean_squared_error",
-            f"{share} * (1 - {share}) AS baseline_squared_error",
+        .withColumn("kept_below", F.sum(kept).over(Window.orderBy("level")) - kept / 2)
+        .agg(
+            F.zeroifnull(customers).alias("customers"),
+            F.try_divide(F.sum(lost * F.col("kept_below")), F.sum(lost).cast("double") * F.sum(kept)).alias("roc_area"),
+            F.try_divide(F.sum("error"), customers).alias("mean_squared_error"),
+            (base_rate * (1 - base_rate)).alias("baseline_squared_error"),
         )
     )

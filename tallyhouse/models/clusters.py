@@ -1,17 +1,17 @@
 """Customer groups learned from the data, as a counterpart to the rule-based RFM segments."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import lookup
 from tallyhouse.functions.money import rounded
 from tallyhouse.plans import sales
 from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.star import Source, Star
 
-_AXES = tuple(f"log1p(greatest({column}, 0))" for column in ("recency_days", "frequency", "monetary"))
-
 
 def customer_clusters(spark: SparkSession, source: Source, *, clusters: int = 7, seed: int = 1) -> DataFrame:
     """Group customers by k-means on the standardised logarithms of recency, frequency and margin.
@@ -19,21 +19,22 @@ def customer_clusters(spark: SparkSession, source: Source, *, clusters: int = 7,
     Clusters are numbered from 1, the one with the most margin first.
     """
     customers = checkpoint(
-        sales.customer_sales(Star.open(spark, source)).selectExpr(
-            "cliente_id", "idle_days AS recency_days", "orders AS frequency", f"{rounded('margin', 2)} AS monetary"
+        sales.customer_sales(Star.open(spark, source)).select(
+            "cliente_id",
+            F.col("idle_days").alias("recency_days"),
+            F.col("orders").alias("frequency"),
+            rounded("margin", 2).alias("monetary"),
         )
     )
-    count, *moments = customers.selectExpr("count(*)", *(f"struct(avg({a}), stddev_pop({a}))" for a in _AXES)).first()
-    if count < 2:
-        return customers.selectExpr("*", "1 AS cluster_no")
+    if len(customers.take(2)) < 2:
+        return customers.withColumn("cluster_no", F.lit(1))
 
-    point = [
-        f"(({axis} - {mean!r}D) / {deviation or 1.0!r}D)" for axis, (mean, deviation) in zip(_AXES, moments, strict=True)
-    ]
-    points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(point)})")))
+    axes = [F.log1p(F.greatest(figure, F.lit(0))) for figure in ("recency_days", "frequency", "monetary")]
+    points = customers.withColumn("logarithms", array_to_vector(F.array(axes)))
+    points = StandardScaler(withMean=True, inputCol="logarithms", outputCol="features").fit(points).transform(points)
     # The block solver fails where there are fewer distinct points than clusters.
     model = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.02, solver="row").fit(points)
     centres = model.clusterCenters()
     by_margin = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][-1])
-    number = f"int(array_position(array({', '.join(map(str, by_margin))}), prediction))"
-    return model.transform(points).selectExpr(*customers.columns, f"{number} AS cluster_no")
+    numbers = {cluster: number for number, cluster in enumerate(by_margin, 1)}
+    return model.transform(points).select(*customers.columns, lookup("prediction", numbers).alias("cluster_no"))

@@ -1,9 +1,15 @@
-"""Monthly demand per product, for stock planning."""
+"""Monthly demand per product, for stock planning.
 
-from pyspark.sql import DataFrame, SparkSession
+Months are counted back from the first test month, so history has a positive ``age`` and test months 0 and below.
+"""
 
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import sums
 from tallyhouse.functions.dates import month_label, months_apart
-from tallyhouse.functions.expressions import literal, literals, named
 from tallyhouse.models.evaluation import report_quality
 from tallyhouse.plans import sales
 from tallyhouse.runtime import checkpoint
@@ -27,76 +33,83 @@ def demand_forecast(
     a seasonal factor that the whole catalogue shares. How fast levels forget and how far the season is trusted
     are learned by forecasting earlier periods of the history. The baseline is the same month a year before.
     """
-    monthly = checkpoint(sales.product_month_sales(Star.open(spark, source)).select("producto_id", "month", "units"))
-    # Months are counted back from the first test month: history has positive ages, test months 0 and below.
-    aged = monthly.withColumn("latest", monthly.selectExpr("max(month)").scalar()).selectExpr(
-        "producto_id",
-        "units",
-        f"add_months(latest, {1 - horizon_months}) AS test_start",
-        f"{months_apart('month', 'test_start')} AS age",
-    )
-    by_age = "map_from_entries(sort_array(collect_list(struct(age, units))))"
-    market = aged.where("age > 0").groupBy("age").agg(*named(units="sum(units)")).selectExpr(by_age).scalar()
-    series = checkpoint(
-        aged.groupBy("producto_id", "test_start")
-        .agg(*named(own=by_age, oldest="max(age)"))
-        .where("oldest > 0")
-        .withColumn("market", market)
-    )
-
+    series = checkpoint(_series(Star.open(spark, source), horizon_months))
     decay, trust = _best_settings(series, horizon_months)
-    forecasts = _forecasts(series, [0], [decay], [trust], horizon_months).selectExpr(
+    forecasts = _forecasts(series, [0], [decay], [trust], horizon_months).select(
         "producto_id",
-        f"{month_label('add_months(test_start, -age)')} AS anio_mes",
+        month_label(F.add_months("test_start", -F.col("age"))).alias("anio_mes"),
         "actual_units",
-        f"{_units('own', 'age + 12')} AS last_year_units",
+        _units("own", F.col("age") + 12).alias("last_year_units"),
         "forecast_units",
     )
-    quality = forecasts.selectExpr(
-        "count(*) AS forecasts",
-        "sum(abs(forecast_units - actual_units)) AS absolute_error",
-        "sum(abs(last_year_units - actual_units)) AS baseline_absolute_error",
+    quality = forecasts.agg(
+        F.count("*").alias("forecasts"),
+        _absolute_error("forecast_units").alias("absolute_error"),
+        _absolute_error("last_year_units").alias("baseline_absolute_error"),
     )
     report_quality("demand_forecast", quality, target)
     return forecasts
 
 
+def _series(star: Star, horizon_months: int) -> DataFrame:
+    """One row per product with history, with maps from age to its ``own`` units and to those of the ``market``."""
+    monthly = checkpoint(sales.product_month_sales(star).select("producto_id", "month", "units"))
+    test_start = monthly.agg(F.add_months(F.max("month"), 1 - horizon_months)).scalar()
+    aged = monthly.withColumn("test_start", test_start).withColumn("age", months_apart("month", "test_start"))
+    units_by_age = F.map_from_entries(F.sort_array(F.collect_list(F.struct("age", "units"))))
+    market = aged.where("age > 0").groupBy("age").agg(*sums("units")).agg(units_by_age).scalar()
+    return (
+        aged.groupBy("producto_id", "test_start")
+        .agg(units_by_age.alias("own"), F.max("age").alias("oldest"))
+        .where("oldest > 0")
+        .withColumn("market", market)
+    )
+
+
 def _best_settings(series: DataFrame, horizon_months: int) -> tuple[float, float]:
     """The decay and seasonal trust with the least absolute error on periods that end before the test months."""
     origins = [horizon_months * back for back in range(1, _BACKTESTS + 1)]
     best = (
         _forecasts(series, origins, _DECAYS, _SEASON_TRUSTS, horizon_months)
         .groupBy("decay", "trust")
-        .agg(*named(error="sum(abs(forecast_units - actual_units))"))
+        .agg(_absolute_error("forecast_units").alias("error"))
         .orderBy("error", "trust", "decay")
         .first()
     )
     return (best.decay, best.trust) if best else (_DECAYS[0], _SEASON_TRUSTS[0])
 
 
-def _forecasts(series: DataFrame, origins, decays, trusts, horizon_months: int) -> DataFrame:
+def _forecasts(
+    series: DataFrame, origins: Sequence[int], decays: Sequence[float], trusts: Sequence[float], horizon_months: int
+) -> DataFrame:
     """Forecasts under each setting for the months from each origin on, from the months older than the origin."""
-    usual_market = _level("market", "origin + 12", "array_max(map_keys(market))")
-    season = f"IF(market_level > 0, greatest({_units('market', 'age + 12')}, 0) / market_level, 1)"
+    origin, age, market_level = F.col("origin"), F.col("age"), F.col("market_level")
+    swing = F.when(market_level > 0, F.greatest(_units("market", age + 12), F.lit(0)) / market_level - 1).otherwise(0)
     return (
-        series.selectExpr("*", f"explode(array({literals(origins)})) AS origin")
+        series.withColumn("origin", F.explode(F.lit(list(origins))))
         .where("oldest > origin")
-        .selectExpr("*", f"explode(CAST(array({literals(decays)}) AS ARRAY<DOUBLE>)) AS decay")
-        .selectExpr("*", f"greatest({_level('own', 'origin', 'oldest')}, 0) AS level", f"{usual_market} AS market_level")
-        .selectExpr("*", f"explode(sequence(origin, origin - {literal(horizon_months - 1)})) AS age")
-        .selectExpr("*", f"explode(CAST(array({literals(trusts)}) AS ARRAY<DOUBLE>)) AS trust")
-        .selectExpr(
-            "*", f"{_units('own', 'age')} AS actual_units", f"level * (1 + trust * ({season} - 1)) AS forecast_units"
-        )
+        .withColumn("decay", F.explode(F.lit(list(decays))))
+        .withColumn("level", F.greatest(_level("own", origin), F.lit(0)))
+        .withColumn("market_level", _level("market", origin + 12))
+        .withColumn("age", F.explode(F.sequence(origin, origin - (horizon_months - 1))))
+        .withColumn("trust", F.explode(F.lit(list(trusts))))
+        .withColumn("actual_units", _units("own", age))
+        .withColumn("forecast_units", F.col("level") * (1 + F.col("trust") * swing))
     )
 
 
-def _units(series: str, age: str) -> str:
-    return f"coalesce(try_element_at({series}, {age}), 0)"
+def _units(series: str, age: Column) -> Column:
+    return F.zeroifnull(F.try_element_at(series, age))
+
+
+def _level(series: str, origin: Column) -> Column:
+    """The exponentially weighted mean of the series' months that are older than ``origin``; null if none are."""
+    decay, oldest = F.col("decay"), F.array_max(F.map_keys(series))
+    ages = F.sequence(oldest, origin + 1, F.lit(-1))
+    weighted = F.aggregate(ages, F.lit(0.0), lambda total, age: total * decay + _units(series, age))
+    weights = (1 - F.pow(decay, oldest - origin)) / (1 - decay)
+    return F.when(oldest > origin, weighted / weights)
 
 
-def _level(series: str, origin: str, oldest: str) -> str:
-    """The exponentially weighted mean of the months from ``oldest`` up to just before ``origin``; null if none."""
-    weighted = f"aggregate(sequence({oldest}, {origin} + 1, -1), 0D, (total, a) -> total * decay + {_units(series, 'a')})"
-    weights = f"(1 - pow(decay, {oldest} - ({origin}))) / (1 - decay)"
-    return f"IF({oldest} > {origin}, {weighted} / ({weights}), NULL)"
+def _absolute_error(estimate: str) -> Column:
+    return F.sum(F.abs(F.col(estimate) - F.col("actual_units")))

@@ -3,14 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import sums
 from tallyhouse.functions.dates import months_apart
-from tallyhouse.functions.expressions import literal, named
 from tallyhouse.operators.amounts import with_cents
 from tallyhouse.plans import sales
 from tallyhouse.sources.schema import CALENDAR_PERIOD
 from tallyhouse.sources.star import Source, Star
 
+_MILS_PER_POINT = 10
+
 
 def price_drift_fit(spark: SparkSession, source: Source, *, base_month: date = CALENDAR_PERIOD[0]) -> DataFrame:
     """Each product's fitted price in ``base_month`` and its monthly growth factor, to tell inflation from growth.
@@ -18,23 +21,20 @@ def price_drift_fit(spark: SparkSession, source: Source, *, base_month: date = C
     A factor of 1.012 means 1.2% more each month. Products need priced sales in two different months.
     """
     star = Star.open(spark, source)
-    orders = sales.billable_orders(star).selectExpr("pedido_id", f"{months_apart(literal(base_month), 'fecha')} AS x")
+    month, log_price = F.col("month"), F.ln("precio_unitario")
     return (
         star.lines.where("precio_unitario > 0")
-        .selectExpr("pedido_id", "producto_id", "ln(precio_unitario) AS y")
-        .join(orders, "pedido_id")
+        .join(sales.billable_orders(star).withColumn("month", months_apart(F.lit(base_month), "fecha")), "pedido_id")
         .groupBy("producto_id")
         .agg(
-            *named(
-                line_count="count(*)",
-                base_price="exp(regr_intercept(y, x))",
-                monthly_factor="exp(regr_slope(y, x))",
-                months_differ="min(x) < max(x)",
-            )
+            F.count("*").alias("line_count"),
+            F.exp(F.regr_intercept(log_price, month)).alias("base_price"),
+            F.exp(F.regr_slope(log_price, month)).alias("monthly_factor"),
+            (F.min(month) < F.max(month)).alias("months_differ"),
         )
         .where("months_differ")
-        .drop("months_differ")
-        .join(star.products, "producto_id", "left_semi")
+        .join(star.products, "producto_id")
+        .select("producto_id", "line_count", "base_price", "monthly_factor")
     )
 
 
@@ -45,24 +45,22 @@ def discount_response_fit(spark: SparkSession, source: Source, *, points: float
     the slope is pooled from the variation within types. It describes association, not cause.
     """
     star = Star.open(spark, source)
-    orders = sales.attended_orders(star).join(star.customers, "cliente_id").select("pedido_id", "canal")
+    # The discount stays a decimal, so that a type with a single discount has a spread of exactly zero.
+    n, x, y, spread = F.col("n"), F.col("discount_mils").cast("decimal(4,0)"), F.col("log_units"), F.col("spread")
+    slope_per_mil = F.try_divide(F.sum(F.when(spread > 0, F.col("covariation"))), F.sum(spread))
     return (
         with_cents(star.lines.where("cantidad > 0 AND precio_unitario > 0"))
-        .join(orders, "pedido_id")
+        .join(sales.billable_orders(star), "pedido_id")
         .groupBy("producto_id", "canal", "discount_mils")
-        .agg(*named(n="count(*)", y="sum(ln(cantidad))"))
+        .agg(F.count("*").alias("n"), F.sum(F.ln("cantidad")).alias("log_units"))
         .join(star.products, "producto_id")
-        .selectExpr("*", "CAST(discount_mils AS DECIMAL(4, 0)) AS x")
         .groupBy("categoria", "canal")
         .agg(
-            *named(
-                n="sum(n)",
-                spread="double(sum(n) * sum(n * x * x) - sum(n * x) * sum(n * x)) / sum(n)",
-                covariation="sum(x * y) - sum(n * x) * sum(y) / sum(n)",
-            )
+            *sums("n"),
+            ((F.sum(n) * F.sum(n * x * x) - F.sum(n * x) * F.sum(n * x)).cast("double") / F.sum(n)).alias("spread"),
+            (F.sum(x * y) - F.sum(n * x) * F.sum(y) / F.sum(n)).alias("covariation"),
         )
         .groupBy("categoria")
-        .agg(*named(line_count="sum(n)", slope_per_mil="try_divide(sum(IF(spread > 0, covariation, 0)), sum(spread))"))
-        .where("slope_per_mil IS NOT NULL")
-        .selectExpr("categoria", "line_count", f"exp(slope_per_mil * 10 * {literal(points)}) AS quantity_factor")
+        .agg(F.sum(n).alias("line_count"), F.exp(slope_per_mil * _MILS_PER_POINT * points).alias("quantity_factor"))
+        .where("quantity_factor IS NOT NULL")
     )

@@ -1,15 +1,15 @@
 """Product suggestions from matrix factorisation of who bought what."""
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named
 from tallyhouse.models.evaluation import report_quality
-from tallyhouse.operators.patterns import side_by_side
+from tallyhouse.operators.factorization import factorize
+from tallyhouse.operators.patterns import item_sets, side_by_side
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.operators.suggestions import best_by_factors
 from tallyhouse.plans import sales
-from tallyhouse.runtime import checkpoint, concurrently
+from tallyhouse.runtime import broadcast_if_small, checkpoint, scratch_table
 from tallyhouse.sources.star import Source, Star
 
 
@@ -21,66 +21,51 @@ def product_recommender(
     suggestions: int = 5,
     test_days: int = 90,
     rank: int = 8,
+    passes: int = 3,
     seed: int = 1,
 ) -> DataFrame:
     """Suggest to each customer products that it has not bought, tested on the latest ``test_days`` days.
 
-    Tastes are learned by implicit-feedback ALS from the sales before those days. ``bought_later`` tells whether
-    the customer went on to buy the product. The baseline offers everyone the best sellers that they lack.
+    Tastes are learned from the sales before those days. ``bought_later`` tells whether the customer went on to
+    buy the product. The baseline offers everyone the best sellers that they lack.
     """
-    star = Star.open(spark, source)
-    orders = sales.billable_orders(star).withColumn("cutoff", sales.cutoff(star))
-    purchases = checkpoint(
-        star.lines.join(star.products, "producto_id", "left_semi")
-        .join(orders.selectExpr("*", f"datediff(cutoff, fecha) < {test_days:d} AS held_out"), "pedido_id")
-        .groupBy("cliente_id", "producto_id")
-        .agg(*named(in_history="bool_or(NOT held_out)", bought_later="bool_or(held_out)"))
-    )
-    history = purchases.where("in_history")
+    purchases = scratch_table(_purchases(Star.open(spark, source), test_days))
+    history = purchases.where("NOT held_out")
+    buyers = checkpoint(history.select(F.explode("items").alias("item")).groupBy("item").count())
+    tastes, traits = factorize(history, buyers, rank, passes, seed)
 
-    # ALS wants 32-bit ids. Products are numbered by their buyers, which is also the baseline's order.
-    def numbered(key: str, name: str) -> DataFrame:
-        places = ranked(history.groupBy(key).count(), ["count DESC", key])
-        return checkpoint(places.selectExpr(key, f"place - 1 AS {name}"))
+    # Scoring wants products numbered densely. Their order by buyers does that, and is also the baseline's order.
+    numbers = ranked(buyers, [F.desc("count"), "item"]).selectExpr("item AS producto_id", "place - 1 AS item")
+    numbers = broadcast_if_small(numbers)
+    traits = traits.withColumnRenamed("item", "producto_id").join(numbers, "producto_id")
+    bought = purchases.select("owner", "held_out", F.explode("items").alias("producto_id")).join(numbers, "producto_id")
 
-    owners, items = concurrently(spark, lambda: numbered("cliente_id", "owner"), lambda: numbered("producto_id", "item"))
-    purchases = checkpoint(
-        purchases.join(items, "producto_id").join(owners, "cliente_id").drop("cliente_id", "producto_id")
-    )
     suggested = checkpoint(
-        _learned_suggestions(purchases.where("in_history"), suggestions, rank, seed)
-        .join(purchases.where("bought_later"), ["owner", "item"], "left")
-        .join(owners, "owner")
-        .join(items, "item")
-        .selectExpr("cliente_id", "int(place) AS place", "producto_id", "bought_later IS TRUE AS bought_later")
+        best_by_factors(tastes, checkpoint(traits), bought.where("NOT held_out"), suggestions)
+        .join(bought.where("held_out").drop("producto_id"), ["owner", "item"], "left")
+        .join(numbers, "item")
+        .selectExpr("owner AS cliente_id", "int(place) AS place", "producto_id", "held_out IS TRUE AS bought_later")
     )
-    hits = suggested.selectExpr("count(*) AS suggestions", "count_if(bought_later) AS hits")
-    report_quality("product_recommender", side_by_side(hits, _baseline_hits(purchases, suggestions)), target)
+    hits = suggested.agg(F.count("*").alias("suggestions"), F.count_if("bought_later").alias("hits"))
+    report_quality("product_recommender", side_by_side(hits, _baseline_hits(bought, suggestions)), target)
     return suggested
 
 
-def _learned_suggestions(history: DataFrame, limit: int, rank: int, seed: int) -> DataFrame:
-    if history.isEmpty():
-        return history.selectExpr("owner", "item", "0L AS place")
-    blocks = history.rdd.getNumPartitions()
-    model = ALS(
-        rank=rank,
-        maxIter=5,
-        implicitPrefs=True,
-        alpha=1.0,
-        regParam=0.05,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).fit(history.selectExpr("owner AS user", "item", "1 AS rating"))
-    tastes = model.userFactors.selectExpr("id AS owner", "features AS factors")
-    traits = model.itemFactors.selectExpr("id AS item", "features AS factors")
-    return best_by_factors(tastes, traits, history, limit)
+def _purchases(star: Star, test_days: int) -> DataFrame:
+    """The products sold to each ``owner`` as sets of ``items``, apart for the ``held_out`` days and those before."""
+    held_out = F.datediff(sales.cutoff(star), "fecha") < test_days
+    orders = sales.billable_orders(star).withColumns({"owner": F.col("cliente_id"), "held_out": held_out})
+    lines = star.lines.join(star.products, "producto_id", "left_semi").join(orders, "pedido_id")
+    return item_sets(lines, ["owner", "held_out"], "producto_id")
 
 
-def _baseline_hits(purchases: DataFrame, limit: int) -> DataFrame:
-    """Later first purchases that were among the ``limit`` most popular products that their customer lacked."""
-    owned_above = "count_if(in_history) OVER (PARTITION BY owner ORDER BY item ROWS UNBOUNDED PRECEDING)"
-    return purchases.selectExpr("*", f"item - {owned_above} AS lacked_above").selectExpr(
-        f"count_if(NOT in_history AND lacked_above < {limit:d}) AS baseline_hits"
+def _baseline_hits(bought: DataFrame, limit: int) -> DataFrame:
+    """Held-out first purchases that were among the ``limit`` most popular products that their customer lacked."""
+    item, in_history, customer = F.col("item"), ~F.col("held_out"), Window.partitionBy("owner")
+    by_popularity = customer.orderBy(item)
+    verdicts = bought.select(
+        F.bool_or(in_history).over(customer).alias("has_history"),
+        F.bool_or(in_history).over(by_popularity.rangeBetween(0, 0)).alias("owned"),
+        (item - F.count_if(in_history).over(by_popularity) < limit).alias("offered"),
     )
+    return verdicts.agg(F.count_if(F.expr("has_history AND offered AND NOT owned")).alias("baseline_hits"))

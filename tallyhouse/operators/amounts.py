@@ -1,39 +1,51 @@
 """The three amounts of an order line. Each is computed exactly and rounded to cents before any sum."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import drop_thousandths, scaled_integer
+from tallyhouse.functions.money import round_thousandths
 
-EXACT_GROSS = "cantidad * precio_unitario"
-EXACT_NET = f"{EXACT_GROSS} * (1 - descuento_pct)"
-EXACT_MARGIN = f"{EXACT_NET} - cantidad * costo_unitario"
-AMOUNTS = {"importe_bruto": EXACT_GROSS, "importe_neto": EXACT_NET, "margen": EXACT_MARGIN}
+# The unrounded gross, net and margin of a line, by the name of the stored column.
+AMOUNTS = {
+    "importe_bruto": "cantidad * precio_unitario",
+    "importe_neto": "cantidad * precio_unitario * (1 - descuento_pct)",
+    "margen": "cantidad * precio_unitario * (1 - descuento_pct) - cantidad * costo_unitario",
+}
 
-# The rules that a complete line breaks if ``with_amounts`` could not give it an amount.
-AMOUNT_RULES = {f"{name} is too large": f"{name} IS NULL" for name in AMOUNTS}
+
+def exact_amount(name: str) -> Column:
+    """One of a line's ``AMOUNTS``, unrounded."""
+    return F.expr(AMOUNTS[name])
 
 
 def with_amounts(lines: DataFrame) -> DataFrame:
     """Add ``importe_bruto``, ``importe_neto`` and ``margen`` as they are stored; null where one does not fit."""
-    return lines.withColumns({name: F.expr(f"try_cast({exact} AS DECIMAL(14, 2))") for name, exact in AMOUNTS.items()})
+    return lines.withColumns({name: exact_amount(name).try_cast("decimal(14,2)") for name in AMOUNTS})
+
+
+def amount_rules() -> dict[str, Column]:
+    """The rules that a complete line breaks if ``with_amounts`` could not give it an amount."""
+    return {f"{name} is too large": F.isnull(name) for name in AMOUNTS}
 
 
 def with_cents(lines: DataFrame) -> DataFrame:
     """Add the same amounts as longs, for summing: ``gross_cents``, ``net_cents`` and ``margin_cents``.
 
-    Also adds the unit figures ``price_cents``, ``cost_cents`` and ``discount_mils`` (thousandths). Amounts that
-    fit their stored type stay below 10**17 in thousandths of a cent, so the arithmetic cannot overflow.
+    Also adds the unit figures ``price_cents``, ``cost_cents`` and ``discount_mils`` (thousandths). They have at
+    most 12 digits and a double holds 15, so this cheap conversion is exact. Amounts that fit their stored type
+    stay below 10**17 in thousandths of a cent, so the arithmetic cannot overflow.
     """
-    net_price = "price_cents * (1000 - discount_mils)"
     return lines.selectExpr(
         "*",
-        f"{scaled_integer('precio_unitario', 2)} AS price_cents",
-        f"{scaled_integer('costo_unitario', 2)} AS cost_cents",
-        f"{scaled_integer('descuento_pct', 3)} AS discount_mils",
-    ).selectExpr(
-        "*",
-        "cantidad * price_cents AS gross_cents",
-        f"{drop_thousandths(f'cantidad * ({net_price})')} AS net_cents",
-        f"{drop_thousandths(f'cantidad * ({net_price} - cost_cents * 1000)')} AS margin_cents",
+        "bigint(rint(double(precio_unitario) * 100)) AS price_cents",
+        "bigint(rint(double(costo_unitario) * 100)) AS cost_cents",
+        "bigint(rint(double(descuento_pct) * 1000)) AS discount_mils",
+    ).withColumns(
+        {
+            "gross_cents": F.expr("cantidad * price_cents"),
+            "net_cents": round_thousandths(F.expr("cantidad * (price_cents * (1000 - discount_mils))")),
+            "margin_cents": round_thousandths(
+                F.expr("cantidad * (price_cents * (1000 - discount_mils) - cost_cents * 1000)")
+            ),
+        }
     )

@@ -4,10 +4,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named
-from tallyhouse.runtime import checkpoint, is_small
+from tallyhouse.runtime import checkpoint, fits_one_task
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,43 +15,51 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``component`` is the lowest node connected to it, and ``size`` counts the component's nodes. Each pass merges
     every node into a pseudo-randomly chosen neighbour, which shrinks the graph by a constant factor however
-    long its chains are, until what is left is small enough for one task.
+    long its chains are, until what is left is counted and found small enough for one task.
     """
     edges = checkpoint(edges)
     merges = []
-    while not is_small(edges.sparkSession, edges.count()):
+    while not fits_one_task(edges.sparkSession, edges.count()):
         merges.append(checkpoint(_chosen_neighbours(edges, seed=len(merges))))
         edges = checkpoint(_contracted(edges, merges[-1]))
     labels = _components_of_small_graph(edges)
     if not merges:
         return labels
 
-    # A merged group that had no edge left after some pass is a finished component. Its name may live on as that
-    # of another group, so the pass is part of the label.
-    labels = labels.selectExpr("node", f"named_struct('pass', {len(merges)}, 'name', component) AS label")
+    labels = labels.select("node", _label(len(merges), "component").alias("label"))
     for number, merge in reversed(list(enumerate(merges))):
-        labels = merge.join(labels.withColumnRenamed("node", "merged"), "merged", "left").selectExpr(
-            "node", f"coalesce(label, named_struct('pass', {number}, 'name', merged)) AS label"
+        labels = merge.join(labels.withColumnRenamed("node", "merged"), "merged", "left").select(
+            "node", F.coalesce("label", _label(number, "merged")).alias("label")
         )
     labels = checkpoint(labels)
-    components = labels.groupBy("label").agg(*named(component="min(node)", size="count(*)"))
+    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return labels.join(checkpoint(components), "label").select("node", "component", "size")
 
 
+def _label(finished_in_pass: int, name: str) -> Column:
+    """A group without edges is a finished component. Its name may live on in another group, so the pass is added."""
+    return F.struct(F.lit(finished_in_pass).alias("pass"), F.col(name).alias("name"))
+
+
 def _chosen_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the lowest hash among itself and its neighbours."""
-    lowest = f"least(min(struct(xxhash64(other, {seed}) AS h, other)), struct(xxhash64(node, {seed}) AS h, node AS other))"
+
+    def drawn(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("lot"), F.col(node).alias("id"))
+
     return (
-        edges.selectExpr("stack(2, a, b, b, a) AS (node, other)").groupBy("node").agg(*named(merged=f"{lowest}.other"))
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+        .groupBy("node")
+        .agg(F.least(F.min(drawn("other")), drawn("node"))["id"].alias("merged"))
     )
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return (
-        edges.join(merge.selectExpr("node AS a", "merged AS new_a"), "a")
-        .join(merge.selectExpr("node AS b", "merged AS new_b"), "b")
+        edges.join(merge.toDF("a", "new_a"), "a")
+        .join(merge.toDF("b", "new_b"), "b")
         .where("new_a <> new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import first_match, named
+from tallyhouse.functions.columns import aliased, first_match
 from tallyhouse.functions.text import listed_code
+from tallyhouse.operators.patterns import with_match
 from tallyhouse.sources.schema import TableSpec
 from tallyhouse.sources.tables import BROKEN_RULE
 
@@ -16,8 +17,8 @@ def checked(
     spec: TableSpec,
     parents: Mapping[str, DataFrame],
     *,
-    extra_rules: Mapping[str, str] | None = None,
-    key_suffices: str = "false",
+    extra_rules: Mapping[str, Column] | None = None,
+    key_suffices: Column | bool = False,
 ) -> DataFrame:
     """Add ``broken_rule``: the first rule of ``spec`` or ``extra_rules`` that a row breaks, or null.
 
@@ -25,23 +26,22 @@ def checked(
     rule's name to the condition that breaks it. Rows for which ``key_suffices`` holds need nothing but their key.
     The codes of sound rows are respelled as listed; other rows stay as they came.
     """
-    columns = rows.columns
-    for column, parent in spec.parents.items():
-        rows = rows.join(parents[parent].selectExpr(column, f"true AS _known_{column}"), column, "left")
-    rules = {
-        **{f"{column} is missing": f"{column} IS NULL" for column in spec.key},
-        None: key_suffices,
-        **{f"{column} is missing": f"{column} IS NULL" for column in spec.required},
-        **{f"{column} is not a listed code": f"_listed_{column} IS NULL" for column in spec.codes},
-        **{f"{column} is not in {parent}": f"_known_{column} IS NULL" for column, parent in spec.parents.items()},
+    judged = rows.withColumns({f"_listed_{name}": listed_code(name, codes) for name, codes in spec.codes.items()})
+    for name, parent in spec.parents.items():
+        judged = with_match(judged, parents[parent], name, f"_known_{name}")
+
+    key_rules = {f"{name} is missing": F.isnull(name) for name in spec.key}
+    row_rules = {
+        **{f"{name} is missing": F.isnull(name) for name in spec.required},
+        **{f"{name} is not a listed code": F.isnull(f"_listed_{name}") for name in spec.codes},
+        **{f"{name} is not in {parent}": ~F.col(f"_known_{name}") for name, parent in spec.parents.items()},
         **(extra_rules or {}),
     }
-    respelled = {column: f"IF({BROKEN_RULE} IS NULL, _listed_{column}, {column}) AS {column}" for column in spec.codes}
-    return rows.selectExpr(
-        "*",
-        *(f"{listed_code(column, codes)} AS _listed_{column}" for column, codes in spec.codes.items()),
-        f"{first_match(rules)} AS {BROKEN_RULE}",
-    ).selectExpr(*(respelled.get(column, column) for column in columns), BROKEN_RULE)
+    broken_rule = F.when(F.lit(key_suffices), first_match(key_rules)).otherwise(first_match(row_rules))
+    respelled = {
+        name: F.when(F.isnull(BROKEN_RULE), F.col(f"_listed_{name}")).otherwise(F.col(name)) for name in spec.codes
+    }
+    return judged.withColumn(BROKEN_RULE, broken_rule).withColumns(respelled).select(*rows.columns, BROKEN_RULE)
 
 
 def has_repeated_keys(rows: DataFrame, key: Sequence[str]) -> bool:
@@ -50,36 +50,31 @@ def has_repeated_keys(rows: DataFrame, key: Sequence[str]) -> bool:
     Runs of 64 neighbouring keys are shuffled as the bits of one long, which repeats leave with too few bits set.
     """
     *leading, last = key
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(last).bitwiseAND(63).cast("int"))
     runs = (
         rows.dropna(subset=key)
-        .groupBy(*leading, F.expr(f"shiftright({last}, 6)"))
-        .agg(*named(repeats=f"count(*) > bit_count(bit_or(shiftleft(1L, int({last} & 63))))"))
+        .groupBy(*leading, F.shiftright(last, 6))
+        .agg((F.count("*") > F.bit_count(F.bit_or(bit))).alias("repeats"))
     )
-    return bool(runs.selectExpr("some(repeats)").first()[0])
+    return bool(runs.agg(F.bool_or("repeats")).first()[0])
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that stand on several rows, with their number of ``copies``."""
-    return rows.groupBy(*key).agg(*named(copies="count(*)")).where("copies > 1")
+    return rows.groupBy(*key).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
 def with_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Fill nulls in the columns for which ``spec`` declares a default."""
-    filled = {
-        column: F.expr(f"coalesce({column}, CAST({value} AS {spec.columns[column]}))")
-        for column, value in spec.defaults.items()
-    }
-    return rows.withColumns(filled) if filled else rows
+    return rows.withColumns(
+        {name: F.coalesce(name, F.lit(value).cast(spec.columns[name])) for name, value in spec.defaults.items()}
+    )
 
 
 def with_stored(changes: DataFrame, stored: DataFrame, key: Sequence[str], **figures: str) -> DataFrame:
     """Add ``already_stored`` to each change, and the named ``figures`` of the stored row with its key.
 
-    The stored table is cut down to the changed keys first, so a small batch does not shuffle a large table.
+    Cut ``stored`` down to the changed keys first, so that a small batch does not shuffle a large table.
     """
-    touched = stored.join(changes, list(key), "left_semi").selectExpr(
-        *key, "true AS _stored", *(f"{figure} AS {name}" for name, figure in figures.items())
-    )
-    return changes.join(touched, list(key), "left").selectExpr(
-        "* EXCEPT (_stored)", "_stored IS NOT NULL AS already_stored"
-    )
+    marks = stored.select(*key, F.lit(True).alias("already_stored"), *aliased(figures))
+    return changes.join(marks, list(key), "left").withColumn("already_stored", F.isnotnull("already_stored"))

@@ -7,9 +7,10 @@ of them: a wider basket is cut into tiles that are counted by different tasks.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named
-from tallyhouse.runtime import broadcast_if_small, checkpoint, spread
+from tallyhouse.functions.columns import quotient
+from tallyhouse.runtime import broadcast_if_small, checkpoint, scratch_table, spread
 
 TILE = 256
 
@@ -20,25 +21,25 @@ def pair_counts(baskets: DataFrame, min_together: int = 1, tile: int = TILE) ->
     An item that a basket repeats counts each time. ``baskets_a`` and ``baskets_b`` count the baskets that hold
     each item, where repeats do not count.
     """
-    baskets = checkpoint(baskets)
+    baskets = scratch_table(baskets)
     items = checkpoint(_viable_items(baskets, min_together))
-    item_count, widest = items.selectExpr("count(*)", "coalesce(max(widest), 0)").first()
-    items = broadcast_if_small(items, item_count)
-    as_a, as_b = (items.selectExpr(f"item AS item_{side}", f"baskets AS baskets_{side}") for side in "ab")
+    item_count, widest = items.agg(F.count("*"), F.zeroifnull(F.max("widest"))).first()
+    items = broadcast_if_small(items.select("item", "baskets"), item_count)
+    as_a, as_b = items.toDF("item_a", "baskets_a"), items.toDF("item_b", "baskets_b")
 
     pairs = (
-        baskets.where(f"size(items) BETWEEN 2 AND {tile:d}")
-        .selectExpr("weight", "items", "posexplode(items) AS (position, item_a)")
+        baskets.where(F.size("items").between(2, tile))
+        .select("weight", "items", F.posexplode("items").alias("position", "item_a"))
         .join(as_a, "item_a", "left_semi")
-        .selectExpr("item_a", "explode(slice(items, position + 2, size(items))) AS item_b", "weight")
+        .select("item_a", F.explode(F.slice("items", F.col("position") + 2, tile)).alias("item_b"), "weight")
         .where("item_a < item_b")
     )
     if widest > tile:
-        pairs = pairs.union(_tiled_pairs(baskets.where(f"size(items) > {tile:d}"), items, tile))
+        pairs = pairs.unionByName(_tiled_pairs(baskets.where(F.size("items") > tile), items, tile))
     return (
         pairs.groupBy("item_a", "item_b")
-        .agg(*named(together="sum(weight)"))
-        .where(f"together >= {min_together:d}")
+        .agg(F.sum("weight").alias("together"))
+        .where(F.col("together") >= min_together)
         .join(as_a, "item_a")
         .join(as_b, "item_b")
     )
@@ -46,38 +47,39 @@ def pair_counts(baskets: DataFrame, min_together: int = 1, tile: int = TILE) ->
 
 def _viable_items(baskets: DataFrame, min_together: int) -> DataFrame:
     """The items that could reach ``min_together`` even if their partner took every repeat of their baskets."""
-    repeats = "(size(items) - size(kinds))"
+    most_lines = F.size("items") - F.size("kinds") + 1
     return (
-        baskets.selectExpr("weight", "items", "array_distinct(items) AS kinds")
-        .selectExpr("weight", "size(items) AS width", f"{repeats} + 1L AS most_lines", "explode(kinds) AS item")
+        baskets.withColumn("kinds", F.array_distinct("items"))
+        .withColumns({"width": F.size("items"), "most_pairs": F.col("weight") * most_lines * most_lines})
+        .select("weight", "width", "most_pairs", F.explode("kinds").alias("item"))
         .groupBy("item")
-        .agg(*named(baskets="sum(weight)", widest="max(width)", bound="sum(weight * most_lines * most_lines)"))
-        .where(f"bound >= {min_together:d}")
+        .agg(F.sum("weight").alias("baskets"), F.max("width").alias("widest"), F.sum("most_pairs").alias("bound"))
+        .where(F.col("bound") >= min_together)
     )
 
 
 def _tiled_pairs(baskets: DataFrame, items: DataFrame, tile: int) -> DataFrame:
     """Weighted pairs of wide baskets: distinct items are hashed into strips, and two strips make a tile."""
     strips = (
-        baskets.selectExpr("*", f"size(array_distinct(items)) div {tile:d} + 1 AS strips")
-        .selectExpr("basket", "weight", "strips", "explode(items) AS item")
+        baskets.withColumn("strips", quotient(F.size(F.array_distinct("items")), tile) + 1)
+        .select("basket", "weight", "strips", F.explode("items").alias("item"))
         .groupBy("basket", "weight", "strips", "item")
-        .agg(*named(lines="count(*)"))
+        .agg(F.count("*").alias("lines"))
         .join(items, "item", "left_semi")
-        .groupBy("basket", "weight", "strips", *named(strip="pmod(xxhash64(item), strips)"))
-        .agg(*named(cells="collect_list(struct(item, lines))"))
+        .groupBy("basket", "weight", "strips", F.pmod(F.xxhash64("item"), "strips").alias("strip"))
+        .agg(F.collect_list(F.struct("item", "lines")).alias("cells"))
     )
-    tiles = strips.selectExpr("*", "explode(sequence(strip, strips - 1)) AS other").join(
+    tiles = strips.withColumn("other", F.explode(F.sequence("strip", F.col("strips") - 1))).join(
         strips.selectExpr("basket", "strip AS other", "cells AS other_cells"), ["basket", "other"]
     )
     return (
         spread(tiles, "basket", "strip", "other")
-        .selectExpr("weight", "strip = other AS on_diagonal", "other_cells", "inline(cells)")
-        .selectExpr("weight", "on_diagonal", "item", "lines", "inline(other_cells) AS (partner, partner_lines)")
-        .where("NOT on_diagonal OR item < partner")
-        .selectExpr(
-            "least(item, partner) AS item_a",
-            "greatest(item, partner) AS item_b",
-            "weight * lines * partner_lines AS weight",
+        .select("weight", "strip", "other", "other_cells", F.inline("cells"))
+        .select("weight", "strip", "other", "item", "lines", F.inline("other_cells").alias("partner", "partner_lines"))
+        .where("strip <> other OR item < partner")
+        .select(
+            F.least("item", "partner").alias("item_a"),
+            F.greatest("item", "partner").alias("item_b"),
+            F.expr("weight * lines * partner_lines").alias("weight"),
         )
     )

@@ -4,12 +4,12 @@ MLlib's FP-growth has no size limit, so a few dozen equal wide baskets make it l
 sets. It also builds each item's tree in one task, which a hot item overfills.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named
 from tallyhouse.operators.cooccurrence import pair_counts
 from tallyhouse.operators.patterns import stacked
-from tallyhouse.runtime import broadcast_if_small, checkpoint
+from tallyhouse.runtime import broadcast_if_small, checkpoint, scratch_table
 
 
 def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -18,12 +18,12 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> Da
     Baskets are as for ``pair_counts``, without repeated items. A basket is followed only along sets already
     known to be frequent: each row holds one such ``prefix`` and the basket's later items that may extend it.
     """
-    baskets = checkpoint(baskets)
+    baskets = scratch_table(baskets)
     level = pair_counts(baskets, min_baskets).selectExpr("array(item_a) AS prefix", "item_b AS item", "together")
     followed = (
         baskets.where("size(items) > 2")
-        .selectExpr("weight", "items", "posexplode(items) AS (position, item)")
-        .selectExpr("weight", "array(item) AS prefix", "slice(items, position + 2, size(items)) AS rest")
+        .select("weight", "items", F.posexplode("items").alias("position", "item"))
+        .select("weight", F.array("item").alias("prefix"), _after_position("items").alias("rest"))
     )
     levels = []
     for _ in range(2, max_size):
@@ -32,13 +32,13 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> Da
         if found == 0:
             break
         levels.append(level)
-        extensions = level.groupBy("prefix").agg(*named(extensions="sort_array(collect_list(item))"))
+        extensions = level.groupBy("prefix").agg(F.sort_array(F.collect_list("item")).alias("extensions"))
         followed = checkpoint(_extended(followed, broadcast_if_small(extensions, found)))
         level = (
-            followed.selectExpr("weight", "prefix", "explode(rest) AS item")
+            followed.select("weight", "prefix", F.explode("rest").alias("item"))
             .groupBy("prefix", "item")
-            .agg(*named(together="sum(weight)"))
-            .where(f"together >= {min_baskets:d}")
+            .agg(F.sum("weight").alias("together"))
+            .where(F.col("together") >= min_baskets)
         )
     return stacked([*levels, level]).selectExpr("array_append(prefix, item) AS itemset", "together AS baskets")
 
@@ -48,7 +48,12 @@ def _extended(followed: DataFrame, extensions: DataFrame) -> DataFrame:
     return (
         followed.where("size(rest) > 1")
         .join(extensions.where("size(extensions) > 1"), "prefix")
-        .selectExpr("weight", "prefix", "array_intersect(extensions, rest) AS kept")
-        .selectExpr("*", "posexplode(slice(kept, 1, greatest(size(kept) - 1, 0))) AS (position, item)")
-        .selectExpr("weight", "array_append(prefix, item) AS prefix", "slice(kept, position + 2, size(kept)) AS rest")
+        .select("weight", "prefix", F.array_intersect("extensions", "rest").alias("kept"))
+        .select("*", F.posexplode("kept").alias("position", "item"))
+        .where("position + 1 < size(kept)")
+        .select("weight", F.array_append("prefix", F.col("item")).alias("prefix"), _after_position("kept").alias("rest"))
     )
+
+
+def _after_position(items: str) -> Column:
+    return F.slice(items, F.col("position") + 2, F.size(items))

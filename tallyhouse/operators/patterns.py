@@ -1,11 +1,15 @@
 """Everyday query patterns, written so that no group has to pass through a single task whole."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.columns import ColumnOrName, sums
+
+# Ids that agree in all but this many low bits are neighbours, so a set of neighbours holds at most 4,096.
+_NEIGHBOUR_BITS = 12
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,38 +20,63 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several one-row ``summaries``."""
     rows = stacked(summaries)
-    return rows.selectExpr(*(f"max({column}) AS {column}" for column in rows.columns))
+    return rows.agg(*(F.max(column).alias(column) for column in rows.columns))
+
+
+def with_match(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add the boolean ``flag``: whether ``others``, which holds each ``key`` once, holds the row's."""
+    marks = others.select(key, F.lit(True).alias(flag))
+    return rows.join(marks, key, "left").withColumn(flag, F.isnotnull(flag))
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+def item_sets(rows: DataFrame, owner: Sequence[str], item: str) -> DataFrame:
+    """The distinct values of the whole number ``item`` per ``owner``, as one or more arrays of ``items``.
+
+    An array holds neighbouring ids only, which bounds it and spreads an owner with very many items over tasks.
+    """
+    sets = rows.groupBy(*owner, F.shiftright(item, _NEIGHBOUR_BITS)).agg(F.collect_set(item).alias("items"))
+    return sets.select(*owner, "items")
+
+
+def distinct_pairs(rows: DataFrame, owner: str, item: str) -> DataFrame:
+    """Each combination of ``owner`` and ``item`` once. Shuffled as sets, they take far fewer rows than ``distinct``."""
+    return item_sets(rows, [owner], item).select(owner, F.explode("items").alias(item))
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``place``.
 
     Spark applies the limit in every task before the shuffle, so a large group sends only its best rows.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)})"
-    best = rows.selectExpr("*", f"{place} AS _place").where(f"_place <= {limit:d}")
-    return best.selectExpr("* EXCEPT (_place)", "CAST(_place AS BIGINT) AS place")
+    place = F.col("place")
+    return (
+        rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        .where(place <= limit)
+        .withColumn("place", place.cast("bigint"))
+    )
 
 
 def earliest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row in ``order``. It is an aggregate, so it combines before the shuffle and can stream."""
-    return _extreme_per_key("min", rows, key, order)
+    """Each key's first row in ``order``. Unlike a window, it reduces a hot key in every task before the shuffle."""
+    return _extreme_per_key(F.min, rows, key, order)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row in ``order``. It is an aggregate, so it combines before the shuffle and can stream."""
-    return _extreme_per_key("max", rows, key, order)
+    """Each key's last row in ``order``. Unlike a window, it reduces a hot key in every task before the shuffle."""
+    return _extreme_per_key(F.max, rows, key, order)
 
 
-def _extreme_per_key(extreme: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    fields = ", ".join([*order, *(column for column in rows.columns if column not in (*key, *order))])
-    return rows.groupBy(*key).agg(*named(_row=f"{extreme}(struct({fields}))")).selectExpr(*key, "_row.*")
+def _extreme_per_key(
+    extreme: Callable[[Column], Column], rows: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    others = [column for column in rows.columns if column not in (*key, *order)]
+    return rows.groupBy(*key).agg(extreme(F.struct(*order, *others)).alias("_row")).select(*key, "_row.*")
 
 
 def at_nth_highest(rows: DataFrame, value: str, n: int) -> DataFrame:
     """All rows whose ``value`` is the ``n``-th highest distinct one; none if there are fewer distinct values."""
-    highest = rows.select(value).distinct().orderBy(value, ascending=False).limit(n)
-    wanted = highest.selectExpr(f"IF(count({value}) = {n:d}, min({value}), NULL) AS {value}")
+    highest = rows.select(value).distinct().orderBy(F.desc(value)).limit(n)
+    wanted = highest.agg(F.when(F.count(value) == n, F.min(value)).alias(value))
     return rows.join(wanted, value, "left_semi")
 
 
@@ -57,13 +86,12 @@ def merge_spans(spans: DataFrame, within: Sequence[str], max_gap_days: int, summ
     The ``summed`` columns are added up per merged span. Each group is sorted in one task, so reduce events to
     one span per day first: the calendar then bounds the group.
     """
-    group = f"PARTITION BY {', '.join(within)}" if within else ""
-    by_start = f"{group} ORDER BY first_day, last_day"
-    reached = f"max(last_day) OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    by_start = Window.partitionBy(*within).orderBy("first_day", "last_day")
+    reached = F.max("last_day").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.selectExpr("*", f"datediff(first_day, {reached}) > {max_gap_days:d} AS _after_gap")
-        .selectExpr("*", f"count_if(_after_gap) OVER ({by_start}) AS _run")
+        spans.withColumn("_after_gap", F.datediff("first_day", reached) > max_gap_days)
+        .withColumn("_run", F.count_if("_after_gap").over(by_start))
         .groupBy(*within, "_run")
-        .agg(*named(first_day="min(first_day)", last_day="max(last_day)", **{c: f"sum({c})" for c in summed}))
+        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), *sums(*summed))
         .drop("_run")
     )

@@ -1,39 +1,39 @@
 """Exact order statistics per group, found by selection instead of sorting the group."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
 
-from tallyhouse.functions.expressions import named
-from tallyhouse.runtime import broadcast_if_small, checkpoint
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.runtime import broadcast_if_small, scratch_table
 
 # Bins per e-fold of magnitude: a bin is 0.4% of its values wide, and all longs fit in 23,000 bins.
 _BIN_DENSITY = 256
 
 
-def values_at_positions(rows: DataFrame, group: str, value: str, **positions: str) -> DataFrame:
+def values_at_positions(rows: DataFrame, group: str, value: str, **positions: Column) -> DataFrame:
     """One row per group, with its size ``n`` and its values at the given ascending positions.
 
-    Each position is an expression in ``n``, counted from 1. ``value`` is a whole number; neither it nor
-    ``group`` may be null. A histogram over narrow logarithmic bins shows which bin holds each position, and
+    Each position is computed from the column ``n`` and counts from 1. ``value`` is a whole number; neither it
+    nor ``group`` may be null. A histogram over narrow logarithmic bins shows which bin holds each position, and
     only the distinct values of those bins are sorted.
     """
-    rows = checkpoint(rows.select(group, value))
-    binned = rows.selectExpr("*", f"floor(signum({value}) * log1p(abs({value})) * {_BIN_DENSITY}) AS bin")
-    holds_a_position = " OR ".join(f"({at}) BETWEEN below + 1 AND below + size" for at in positions.values())
-    bins = checkpoint(
+    binned = scratch_table(rows.select(group, value)).withColumn(
+        "bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BIN_DENSITY)
+    )
+    below, size, whole_group = F.col("below"), F.col("size"), Window.partitionBy(group)
+    wanted_bins = (
         binned.groupBy(group, "bin")
-        .agg(*named(size="count(*)"))
-        .selectExpr(
-            "*",
-            f"sum(size) OVER (PARTITION BY {group} ORDER BY bin) - size AS below",
-            f"sum(size) OVER (PARTITION BY {group}) AS n",
-        )
-        .where(holds_a_position)
+        .agg(F.count("*").alias("size"))
+        .withColumns({"below": F.sum(size).over(whole_group.orderBy("bin")) - size, "n": F.sum(size).over(whole_group)})
+        .where(reduce(operator.or_, (position.between(below + 1, below + size) for position in positions.values())))
     )
     return (
-        binned.join(broadcast_if_small(bins, bins.count()), [group, "bin"])
+        binned.join(broadcast_if_small(wanted_bins), [group, "bin"])
         .groupBy(group, "n", "below", value)
-        .agg(*named(ties="count(*)"))
-        .selectExpr("*", f"below + sum(ties) OVER (PARTITION BY {group}, below ORDER BY {value}) AS reached")
+        .agg(F.count("*").alias("ties"))
+        .withColumn("reached", below + F.sum("ties").over(Window.partitionBy(group, "below").orderBy(value)))
         .groupBy(group, "n")
-        .agg(*named(**{name: f"min({value}) FILTER (WHERE reached >= {at})" for name, at in positions.items()}))
+        .agg(*(F.min(F.when(F.col("reached") >= at, F.col(value))).alias(name) for name, at in positions.items()))
     )

@@ -1,24 +1,25 @@
 """Exact places, running sums and equal groups over any number of rows.
 
 A window without partitions sorts everything in one task, and a partitioned one does so for its largest group.
-Here the rows are cut into sorted ranges, each range is numbered on its own, and the totals of the ranges before
-it are added. Sort orders end in a unique key, so a mass of tied values or one huge group spans several ranges.
-Input that is counted and found small, or that Spark has already coalesced into one partition, is a single range.
-
-Sort orders are lists of column names, each optionally followed by ``DESC``.
+Such a window is used only where the rows have been counted and found few. Otherwise they are cut into sorted
+ranges, each range is numbered on its own, and the totals of the ranges before it are added. Sort orders end in a
+unique key, so a mass of tied values or one huge group spans several ranges.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named
-from tallyhouse.runtime import checkpoint, is_small
+from tallyhouse.functions.columns import ColumnOrName, quotient
+from tallyhouse.runtime import checkpoint, concurrently, fits_one_task
+
+_RANGE = "_range"
 
 
 def ranked(
-    rows: DataFrame, order: Sequence[str], *, within: Sequence[str] = (), running: Sequence[str] = ()
+    rows: DataFrame, order: Sequence[ColumnOrName], *, within: Sequence[str] = (), running: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``place``, from 1 in the total ``order``, and ``running_<c>`` for each column ``c`` of ``running``.
 
@@ -26,29 +27,13 @@ def ranked(
     ``total_rows`` and ``total_<c>``. Running columns must not hold nulls.
     """
     rows = checkpoint(rows)
-    cumulative = {"place": "1", **{f"running_{column}": column for column in running}}
-    totals = {} if within else {"total_rows": "place", **{f"total_{c}": f"running_{c}" for c in running}}
-    piece = f"PARTITION BY {', '.join([*within, '_range'])}"
-    so_far = f"{piece} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    local_sums = [f"sum({value}) OVER ({so_far}) AS {name}" for name, value in cumulative.items()]
-
-    if (single := _as_single_range(rows)) is not None:
-        grand_totals = (f"sum({cumulative[part]}) OVER ({piece}) AS {name}" for name, part in totals.items())
-        return single.selectExpr(*rows.columns, *local_sums, *grand_totals)
-
-    ranges = _in_ranges(rows, [*within, *order])
-    carried = _carried_into_ranges(ranges, within, cumulative, totals)
-    same_piece = " AND ".join(f"own.{column} <=> carried.{column}" for column in (*within, "_range"))
-    return (
-        ranges.selectExpr("*", *local_sums)
-        .alias("own")
-        .join(F.broadcast(carried).alias("carried"), F.expr(same_piece), "left")
-        .selectExpr(
-            *(f"own.{column}" for column in rows.columns),
-            *(f"own.{name} + coalesce(carried.{name}, 0) AS {name}" for name in cumulative),
-            *(f"carried.{name}" for name in totals),
-        )
-    )
+    if not _each_group_fits_one_task(rows, within):
+        return _ranked_in_ranges(rows, order, within, running)
+    summed = _summed(running)
+    if within:
+        return rows.withColumns(_running_sums(summed, within, order))
+    totals = {name: F.sum(summed[part]).over(Window.partitionBy(_RANGE)) for name, part in _totals(running).items()}
+    return _as_one_range(rows).withColumns(_running_sums(summed, [_RANGE], order) | totals).drop(_RANGE)
 
 
 def with_tied_places(rows: DataFrame, *values: str) -> DataFrame:
@@ -57,86 +42,108 @@ def with_tied_places(rows: DataFrame, *values: str) -> DataFrame:
     Only the distinct values are sorted, so the number of rows that tie does not matter.
     """
     rows = checkpoint(rows)
-    if (single := _as_single_range(rows)) is not None:
-        places = (
-            f"CAST({kind}() OVER (PARTITION BY _range ORDER BY {value} DESC) AS BIGINT) AS {value}_{kind}"
+    if _each_group_fits_one_task(rows):
+        places = {
+            f"{value}_{kind}": place.over(Window.partitionBy(_RANGE).orderBy(F.desc(value))).cast("bigint")
             for value in values
-            for kind in ("rank", "dense_rank")
-        )
-        return single.selectExpr(*rows.columns, *places)
+            for kind, place in (("rank", F.rank()), ("dense_rank", F.dense_rank()))
+        }
+        return _as_one_range(rows).withColumns(places).drop(_RANGE)
 
     placed = rows
     for value in values:
-        levels = rows.groupBy(*named(_level=value)).agg(*named(ties="count(*)"))
-        places = ranked(levels, ["_level DESC"], running=["ties"]).selectExpr(
-            "_level", f"running_ties - ties + 1 AS {value}_rank", f"place AS {value}_dense_rank"
+        levels = rows.groupBy(F.col(value).alias("_level")).agg(F.count("*").alias("ties"))
+        places = ranked(levels, [F.desc("_level")], running=["ties"]).select(
+            "_level",
+            F.expr("running_ties - ties + 1").alias(f"{value}_rank"),
+            F.col("place").alias(f"{value}_dense_rank"),
         )
-        placed = placed.join(places, F.expr(f"{value} <=> _level")).drop("_level")
+        placed = placed.join(places, F.equal_null(value, "_level")).drop("_level")
     return placed
 
 
 def with_tiles(rows: DataFrame, key: str, tiles: int, **orders: Sequence[str]) -> DataFrame:
     """Add one column per entry of ``orders`` that numbers ``tiles`` equal groups, as ``ntile`` does.
 
-    Each order is ascending and is completed by the unique ``key``. All orders share one sort: the rows are laid
-    out once per order, one copy after the other.
+    Each order is ascending and is completed by the unique ``key``. Only the sort columns are shuffled, to find
+    the rows that start a group. Every row then finds its group by comparing itself with those few.
     """
     rows = checkpoint(rows)
-    sort_keys = {name: ", ".join([*order, key]) for name, order in orders.items()}
-    if (single := _as_single_range(rows)) is not None:
-        groups = (f"ntile({tiles}) OVER (PARTITION BY _range ORDER BY {by}) AS {n}" for n, by in sort_keys.items())
-        return single.selectExpr(*rows.columns, *groups)
+    orders = {name: [*order, key] for name, order in orders.items()}
+    if _each_group_fits_one_task(rows):
+        groups = {name: F.ntile(tiles).over(Window.partitionBy(_RANGE).orderBy(*by)) for name, by in orders.items()}
+        return _as_one_range(rows).withColumns(groups).drop(_RANGE)
 
-    copies = rows.selectExpr("*", f"explode(sequence(0, {len(orders) - 1})) AS _copy").selectExpr(
-        key, "_copy", *(f"IF(_copy = {i}, struct({sort_keys[name]}), NULL) AS {name}" for i, name in enumerate(orders))
-    )
-    per_copy = f"(total_rows div {len(orders)})"
-    tiled = (
-        ranked(copies, ["_copy", *orders])
-        .selectExpr(key, "_copy", f"{tile_of(f'(place - _copy * {per_copy})', per_copy, tiles)} AS _tile")
-        .groupBy(key)
-        .agg(*named(**{name: f"max(_tile) FILTER (WHERE _copy = {i})" for i, name in enumerate(orders)}))
-    )
-    return rows.join(tiled, key).select(*rows.columns, *orders)
+    def starting_rows(order: Sequence[str]) -> Column:
+        first_places = [first_place_of_tile(tile, tiles, F.col("total_rows")) for tile in range(1, tiles + 1)]
+        starts = _ranked_in_ranges(rows.select(*order), order).where(F.col("place").isin(first_places))
+        return starts.agg(F.collect_list(F.struct(*order))).scalar()
+
+    def starts_reached(name: str) -> Column:
+        return F.size(F.filter(name, lambda start: start <= F.struct(*orders[name])))
+
+    starts = concurrently(rows.sparkSession, *(partial(starting_rows, order) for order in orders.values()))
+    with_starts = rows.withColumns(dict(zip(orders, starts, strict=True)))
+    return with_starts.withColumns({name: starts_reached(name) for name in orders})
 
 
-def tile_of(place: str, row_count: str, tiles: int) -> str:
-    """The number of the equal group that holds ``place``. The first groups take one leftover row each."""
-    size, leftover = f"({row_count} div {tiles})", f"({row_count} % {tiles})"
-    among_larger = f"({place} - 1) div ({size} + 1)"
-    among_smaller = f"({place} - 1 - {leftover}) div greatest({size}, 1)"
-    return f"CAST(1 + IF({place} <= {leftover} * ({size} + 1), {among_larger}, {among_smaller}) AS INT)"
+def first_place_of_tile(tile: int, tiles: int, row_count: Column) -> Column:
+    """The place at which one of ``tiles`` equal groups starts. The first groups take one leftover row each."""
+    earlier = F.lit(tile - 1)
+    return earlier * quotient(row_count, tiles) + F.least(earlier, row_count % tiles) + 1
 
 
-def _as_single_range(rows: DataFrame) -> DataFrame | None:
-    """Checkpointed ``rows`` with a ``_range`` column, if they are few enough for one task."""
-    if rows.rdd.getNumPartitions() > 1 and not is_small(rows.sparkSession, rows.count()):
-        return None
-    return rows.coalesce(1).selectExpr("*", "spark_partition_id() AS _range")
+def _summed(running: Sequence[str]) -> dict[str, Column]:
+    """What each cumulative column adds up."""
+    return {"place": F.lit(1), **{f"running_{column}": F.col(column) for column in running}}
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_range``, which rises along ``order``. The checkpoint pins the sampled bounds for all readers."""
-    keys = [F.desc(term.removesuffix(" DESC")) if term.endswith(" DESC") else term for term in order]
-    return checkpoint(rows.repartitionByRange(*keys).selectExpr("*", "spark_partition_id() AS _range"))
+def _totals(running: Sequence[str]) -> dict[str, str]:
+    """The cumulative column whose last value each grand total is."""
+    return {"total_rows": "place", **{f"total_{column}": f"running_{column}" for column in running}}
 
 
-def _carried_into_ranges(
-    ranges: DataFrame, within: Sequence[str], cumulative: dict[str, str], totals: dict[str, str]
+def _running_sums(summed: dict[str, Column], group: Sequence[str], order: Sequence[ColumnOrName]) -> dict[str, Column]:
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {name: F.sum(value).over(so_far) for name, value in summed.items()}
+
+
+def _each_group_fits_one_task(rows: DataFrame, within: Sequence[str] = ()) -> bool:
+    """Count checkpointed ``rows``, unless adaptive execution has measured them and made them one partition."""
+    if rows.rdd.getNumPartitions() <= 1:
+        return True
+    largest = rows.groupBy(*within).count().agg(F.max("count")).first()[0]
+    return fits_one_task(rows.sparkSession, largest or 0)
+
+
+def _as_one_range(rows: DataFrame) -> DataFrame:
+    return rows.coalesce(1).withColumn(_RANGE, F.spark_partition_id())
+
+
+def _ranked_in_ranges(
+    rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = (), running: Sequence[str] = ()
 ) -> DataFrame:
-    """The sums that each range takes over from the ranges before it.
+    # The checkpoint pins the sampled bounds, so that both readers below see the same ranges.
+    ranges = checkpoint(rows.repartitionByRange(*within, *order).withColumn(_RANGE, F.spark_partition_id()))
+    summed, piece = _summed(running), [*within, _RANGE]
+    totals = {} if within else _totals(running)
 
-    Only one group can continue across the start of a range, so the result has at most one row per range.
-    """
-    group = f"PARTITION BY {', '.join(within)}" if within else ""
+    group = Window.partitionBy(*within)
     carried = (
-        ranges.groupBy(*within, "_range")
-        .agg(*named(**{name: f"sum({value})" for name, value in cumulative.items()}))
-        .selectExpr(
-            *within,
-            "_range",
-            *(f"sum({part}) OVER () AS {name}" for name, part in totals.items()),
-            *(f"sum({name}) OVER ({group} ORDER BY _range) - {name} AS {name}" for name in cumulative),
+        ranges.groupBy(*piece)
+        .agg(*(F.sum(value).alias(name) for name, value in summed.items()))
+        .select(
+            F.struct(*piece).alias("_piece"),
+            *(F.sum(part).over(group).alias(name) for name, part in totals.items()),
+            *((F.sum(name).over(group.orderBy(_RANGE)) - F.col(name)).alias(f"_earlier_{name}") for name in summed),
         )
     )
-    return carried.where("place > 0") if within else carried
+    # Only one group can continue across the start of a range, so at most one row per range is broadcast.
+    carried = F.broadcast(carried.where("_earlier_place > 0") if within else carried)
+    return (
+        ranges.withColumns(_running_sums(summed, piece, order))
+        .withColumn("_piece", F.struct(*piece))
+        .join(carried, "_piece", "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(f"_earlier_{name}") for name in summed})
+        .select(*rows.columns, *summed, *totals)
+    )

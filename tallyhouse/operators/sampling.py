@@ -1,8 +1,8 @@
 """A reproducible sample of all combinations of two tables, drawn without forming the combinations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import literal, literals
 from tallyhouse.operators.patterns import side_by_side
 from tallyhouse.runtime import checkpoint
 
@@ -19,29 +19,34 @@ def sample_combinations(left: DataFrame, right: DataFrame, size: int, salt: str)
     all low hashes and nothing else. Should it find too few, it is repeated on fewer bits.
     """
     (head,), (tail,) = left.columns, right.columns
-    zeros = r"repeat('\u0000', tail_bytes)"
-    salted = f"concat(CAST({tail} AS STRING), {literal(salt)})"
-    tails = right.selectExpr(tail, f"octet_length({salted}) AS tail_bytes", f"crc32({salted}) ^ crc32({zeros}) AS term")
+    salted, zeros = F.concat(F.col(tail).cast("string"), F.lit(salt)), F.repeat(F.lit("\0"), "tail_bytes")
+    tails = right.withColumn("tail_bytes", F.octet_length(salted)).withColumn(
+        "tail_term", F.crc32(salted).bitwiseXOR(F.crc32(zeros))
+    )
     head_count, tail_count, tail_lengths = side_by_side(
-        left.selectExpr("count(*) AS heads"),
-        tails.selectExpr("count(*) AS tails", "collect_set(tail_bytes) AS lengths"),
+        left.agg(F.count("*").alias("heads")),
+        tails.agg(F.count("*").alias("tails"), F.collect_set("tail_bytes").alias("lengths")),
     ).first()
-    heads = left.selectExpr(head, f"explode(array({literals(tail_lengths or [0])})) AS tail_bytes").selectExpr(
-        "*", f"crc32(concat(CAST({head} AS STRING), {zeros})) AS term"
+    heads = left.withColumn("tail_bytes", F.explode(F.lit(tail_lengths).cast("array<int>"))).withColumn(
+        "head_term", F.crc32(F.concat(F.col(head).cast("string"), zeros))
     )
 
-    # Between four and eight times the wanted number of combinations are expected to agree in this many bits.
-    bits = min(_HASH_BITS, max(0, (head_count * tail_count // max(4 * size, 1)).bit_length() - 1))
-    while True:
-        leading = f"shiftright(term, {_HASH_BITS - bits}) AS leading_bits"
-        sample = checkpoint(
-            heads.selectExpr(head, "tail_bytes", leading, "term AS head_term")
-            .join(tails.selectExpr("*", leading), ["tail_bytes", "leading_bits"])
-            .selectExpr(head, tail, "head_term ^ term AS sort_hash")
+    def lowest_agreeing_in(bits: int) -> DataFrame:
+        def keyed(side: DataFrame, term: str) -> DataFrame:
+            return side.withColumn("leading_bits", F.shiftright(term, _HASH_BITS - bits))
+
+        return checkpoint(
+            keyed(heads, "head_term")
+            .join(keyed(tails, "tail_term"), ["tail_bytes", "leading_bits"])
+            .select(head, tail, F.expr("head_term ^ tail_term").alias("sort_hash"))
             .orderBy("sort_hash", head, tail)
             .limit(size)
         )
-        if bits == 0 or sample.count() == size:
-            place = f"row_number() OVER (ORDER BY sort_hash, {head}, {tail})"
-            return sample.selectExpr("*", f"CAST({place} AS BIGINT) AS place")
+
+    # Between four and eight times the wanted number of combinations are expected to agree in this many bits.
+    bits = min(_HASH_BITS, max(0, (head_count * tail_count // max(4 * size, 1)).bit_length() - 1))
+    sample = lowest_agreeing_in(bits)
+    while bits > 0 and sample.count() < size:
         bits = max(0, bits - 2)
+        sample = lowest_agreeing_in(bits)
+    return sample.withColumn("place", F.row_number().over(Window.orderBy("sort_hash", head, tail)).cast("bigint"))

@@ -4,14 +4,15 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import literal
 from tallyhouse.runtime import spread
 
 
 def day_spine(spark: SparkSession, first: date, last: date) -> DataFrame:
     """One row per ``fecha`` from ``first`` to ``last``."""
-    return spark.sql(f"SELECT explode(sequence({literal(first)}, {literal(last)}, INTERVAL 1 DAY)) AS fecha")
+    offsets = spark.range((last - first).days + 1, numPartitions=1)
+    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("fecha"))
 
 
 def numbered_copies(rows: DataFrame, key: Sequence[str], count: str, number: str, chunk: int = 10_000) -> DataFrame:
@@ -19,7 +20,7 @@ def numbered_copies(rows: DataFrame, key: Sequence[str], count: str, number: str
 
     Rows are first cut into chunks that are dealt out to all tasks, so one row may ask for any number of copies.
     """
-    chunks = rows.where(f"{count} > 0").selectExpr("*", f"explode(sequence(1L, {count}, {chunk:d}L)) AS _first")
-    return spread(chunks, *key, "_first").selectExpr(
-        "* EXCEPT (_first)", f"explode(sequence(_first, least(_first + {chunk - 1}, {count}))) AS {number}"
-    )
+    wanted, first = F.col(count).cast("bigint"), F.col("_first")
+    chunks = rows.where(wanted > 0).withColumn("_first", F.explode(F.sequence(F.lit(1), wanted, F.lit(chunk))))
+    numbers = F.sequence(first, F.least(first + (chunk - 1), wanted))
+    return spread(chunks, *key, first).withColumn(number, F.explode(numbers)).drop("_first")

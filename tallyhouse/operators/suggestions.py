@@ -2,53 +2,58 @@
 
 Joining every owned item to all its partners multiplies the rows by the size of the catalogue. So the model goes
 to the tasks instead, always in pieces of a checked size, and each owner's scores are summed and dropped in place.
+Functions that run in tasks are nested, so executors need no copy of this package.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named
-from tallyhouse.operators.patterns import stacked, top_per_group
-from tallyhouse.runtime import checkpoint
+from tallyhouse.operators.patterns import distinct_pairs, stacked, top_per_group
+from tallyhouse.runtime import checkpoint, scratch_table
 
-# The most items whose pair counts are broadcast as one square matrix, of 72 MB.
+# The most pair counts that are broadcast, about 100 MB.
+BROADCAST_PAIRS = 4_500_000
+
+# The most items whose pair counts are held as a square matrix, of at most 72 MB, rather than as lists.
 MATRIX_ITEMS = 3000
 
 # The most items whose factors are broadcast at a time.
 FACTOR_BLOCK_ITEMS = 500_000
 
+# From the slots of an owner's items to the score of every slot.
+_Scorer = Callable[[np.ndarray], np.ndarray]
+
 
-def best_by_pairs(owned: DataFrame, pairs: DataFrame, matrix_items: int = MATRIX_ITEMS) -> DataFrame:
+def best_by_pairs(
+    owned: DataFrame, pairs: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS, matrix_items: int = MATRIX_ITEMS
+) -> DataFrame:
     """Each ``owner``'s best missing ``item`` and its ``score``, ties to the lower item.
 
     ``owned`` has ``owner`` and ``item``, repeats allowed. ``pairs`` has ``item_a``, ``item_b`` and a positive
     ``together``, each pair once. An item's score sums ``together`` over the owner's distinct items. Owners
-    without a candidate get no row. Beyond ``matrix_items`` paired items, the scores are found by joins.
+    without a candidate get no row. Beyond ``broadcast_pairs`` pairs, the same scores are found by joins.
     """
-    pairs = checkpoint(pairs.select("item_a", "item_b", "together"))
-    paired = pairs.selectExpr("explode(array(item_a, item_b)) AS item").distinct().limit(matrix_items + 1).toArrow()
-    if paired.num_rows > matrix_items:
+    pairs = checkpoint(pairs).select("item_a", "item_b", "together")
+    if pairs.count() > broadcast_pairs:
         return _best_by_joins(owned, pairs)
 
-    items = np.sort(paired["item"].to_numpy())
-    cells = pairs.toArrow()
-    a, b = (np.searchsorted(items, cells[side].to_numpy()) for side in ("item_a", "item_b"))
-    matrix = np.zeros((len(items), len(items)), dtype=np.int64)
-    matrix[a, b] = matrix[b, a] = cells["together"].to_numpy()
-    spark = owned.sparkSession
-    counts = spark.sparkContext.broadcast(matrix)
+    spark, cells = owned.sparkSession, pairs.toArrow()
+    items, slots = np.unique([cells["item_a"].to_numpy(), cells["item_b"].to_numpy()], return_inverse=True)
+    scorer = _matrix_scorer if len(items) <= matrix_items else _list_scorer
+    score = scorer(spark.sparkContext, len(items), *slots.reshape(2, -1).astype(np.int32), cells["together"].to_numpy())
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends, slots = batch["slots"].offsets.to_numpy(), batch["slots"].values.to_numpy()
+            ends, all_slots = batch["slots"].offsets.to_numpy(), batch["slots"].values.to_numpy()
             best, best_score = np.zeros((2, batch.num_rows), dtype=np.int64)
             for row in range(batch.num_rows):
-                own = slots[ends[row] : ends[row + 1]]
-                scores = counts.value[own].sum(axis=0)
+                own = all_slots[ends[row] : ends[row + 1]]
+                scores = score(own)
                 scores[own] = 0
                 best[row] = scores.argmax()
                 best_score[row] = scores[best[row]]
@@ -58,22 +63,47 @@ def best_by_pairs(owned: DataFrame, pairs: DataFrame, matrix_items: int = MATRIX
     return (
         owned.join(F.broadcast(slot_of_item), "item")
         .groupBy("owner")
-        .agg(*named(slots="collect_set(slot)"))
+        .agg(F.collect_set("slot").alias("slots"))
         .mapInArrow(choose, "owner bigint, item bigint, score bigint")
         .where("score > 0")
     )
 
 
+def _matrix_scorer(context: SparkContext, size: int, a: np.ndarray, b: np.ndarray, together: np.ndarray) -> _Scorer:
+    """Scores as sums of matrix rows. Their speed is that of memory, so cells are only as wide as scores can get."""
+    matrix = np.zeros((size, size), dtype=np.int64)
+    matrix[a, b] = matrix[b, a] = together
+    shared = context.broadcast(matrix.astype(np.min_scalar_type(matrix.sum(axis=0).max(initial=0))))
+    return lambda own: shared.value[own].sum(axis=0, dtype=shared.value.dtype)
+
+
+def _list_scorer(context: SparkContext, size: int, a: np.ndarray, b: np.ndarray, together: np.ndarray) -> _Scorer:
+    """Scores from each item's list of partners, for a catalogue too large for a matrix."""
+    holders = np.concatenate([a, b])
+    by_holder = np.argsort(holders)
+    starts = np.searchsorted(holders[by_holder], np.arange(size + 1))
+    shared = context.broadcast((starts, np.concatenate([b, a])[by_holder], np.tile(together, 2)[by_holder]))
+
+    def score(own: np.ndarray) -> np.ndarray:
+        starts, partners, counts = shared.value
+        scores = np.zeros(size, dtype=np.int64)
+        for start, end in zip(starts[own], starts[own + 1], strict=True):
+            scores[partners[start:end]] += counts[start:end]
+        return scores
+
+    return score
+
+
 def _best_by_joins(owned: DataFrame, pairs: DataFrame) -> DataFrame:
-    owned = checkpoint(owned.select("owner", "item").distinct())
+    owned = scratch_table(distinct_pairs(owned, "owner", "item"))
     partners = pairs.selectExpr("together", "stack(2, item_a, item_b, item_b, item_a) AS (item, partner)")
     candidates = (
         owned.join(partners, "item")
-        .groupBy("owner", *named(item="partner"))
-        .agg(*named(score="sum(together)"))
+        .groupBy("owner", F.col("partner").alias("item"))
+        .agg(F.sum("together").alias("score"))
         .join(owned, ["owner", "item"], "left_anti")
     )
-    return top_per_group(candidates, ["owner"], ["score DESC", "item"], 1).drop("place")
+    return top_per_group(candidates, ["owner"], [F.desc("score"), "item"], 1).drop("place")
 
 
 def best_by_factors(
@@ -85,16 +115,16 @@ def best_by_factors(
     ``owned`` has ``owner`` and ``item``. Items are scored ``block_items`` at a time, and the blocks' best merged.
     """
     starts = range(0, max(items.count(), 1), block_items)
-    blocks = [f"item BETWEEN {start} AND {start + block_items - 1}" for start in starts]
+    blocks = [F.col("item").between(start, start + block_items - 1) for start in starts]
     best = [_best_in_block(owners, items.where(block), owned.where(block), limit) for block in blocks]
     if len(best) > 1:
-        return top_per_group(stacked(best).drop("place"), ["owner"], ["score DESC", "item"], limit).drop("score")
+        return top_per_group(stacked(best).drop("place"), ["owner"], [F.desc("score"), "item"], limit).drop("score")
     return best[0].drop("score")
 
 
 def _best_in_block(owners: DataFrame, items: DataFrame, owned: DataFrame, limit: int) -> DataFrame:
-    block = items.toArrow().sort_by("item")
-    model = owners.sparkSession.sparkContext.broadcast((block["item"].to_numpy(), np.array(block["factors"].to_pylist())))
+    block, context = items.toArrow().sort_by("item"), owners.sparkSession.sparkContext
+    model = context.broadcast((block["item"].to_numpy(), np.array(block["factors"].to_pylist())))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, factors = model.value
@@ -114,7 +144,7 @@ def _best_in_block(owners: DataFrame, items: DataFrame, owned: DataFrame, limit:
             yield pa.record_batch({"owner": batch["owner"].take(rows), **columns})
 
     return (
-        owners.join(owned.groupBy("owner").agg(*named(own="collect_set(item)")), "owner", "left")
+        owners.join(owned.groupBy("owner").agg(F.collect_set("item").alias("own")), "owner", "left")
         .selectExpr("bigint(owner) AS owner", "factors", "coalesce(own, array()) AS own")
         .mapInArrow(choose, "owner bigint, item bigint, score double, place bigint")
     )

@@ -1,8 +1,8 @@
 """Linking texts that are at most one typo apart, without comparing texts pairwise."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named
 from tallyhouse.runtime import broadcast_if_small, checkpoint, spread
 
 
@@ -15,21 +15,20 @@ def one_typo_links(rows: DataFrame) -> DataFrame:
     linear in the number of texts, however large a block is.
     """
     rows = checkpoint(rows.select("id", "block", "text"))
-    spellings = checkpoint(rows.groupBy("block", "text").agg(*named(id="min(id)")))
+    spellings = checkpoint(rows.groupBy("block", "text").agg(F.min("id").alias("id")))
     copies = rows.join(spellings.withColumnRenamed("id", "lowest"), ["block", "text"])
 
     # Even cuts fall between two code points; odd cuts take one out.
+    pattern = ["block", "head", "tail"]
     patterns = (
         spread(spellings, "id")
-        .selectExpr("*", "explode(sequence(0, 2 * length(text))) AS cut")
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("text") * 2)))
         .selectExpr("id", "block", "left(text, cut div 2) AS head", "substr(text, (cut + 3) div 2) AS tail")
-        .selectExpr("*", "xxhash64(block, head, tail) AS digest")
+        .withColumn("digest", F.xxhash64(*pattern))
     )
     # Almost every pattern fits one text only. Digests weed those out; the rest is grouped by its real text.
-    repeated = checkpoint(patterns.groupBy("digest").count().where("count > 1").select("digest"))
-    fits = checkpoint(patterns.join(broadcast_if_small(repeated, repeated.count()), "digest", "left_semi"))
-    pattern = ["block", "head", "tail"]
-    typos = fits.join(fits.groupBy(*pattern).agg(*named(lowest="min(id)")), pattern)
+    repeated = patterns.groupBy("digest").count().where("count > 1").select("digest")
+    fits = checkpoint(patterns.join(broadcast_if_small(repeated), "digest", "left_semi"))
+    typos = fits.join(fits.groupBy(*pattern).agg(F.min("id").alias("lowest")), pattern)
 
-    edges = (linked.selectExpr("id AS a", "lowest AS b") for linked in (copies, typos))
-    return DataFrame.union(*edges).where("a <> b")
+    return copies.select("id", "lowest").union(typos.select("id", "lowest")).toDF("a", "b").where("a <> b")

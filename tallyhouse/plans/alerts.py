@@ -1,12 +1,21 @@
 """What to act on tomorrow: customers who fade, products that lose money, and discounts beyond policy."""
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tallyhouse.functions.expressions import literal, literals, named
-from tallyhouse.functions.money import change_percent, ratio, rounded, sum_cents
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import exact, sums
+from tallyhouse.functions.money import (
+    THOUSANDTH,
+    change_percent,
+    ratio,
+    rounded,
+    subtotal_cents,
+    sum_cents,
+    sum_subtotals,
+)
+from tallyhouse.operators.alerting import alert_rule, raised
 from tallyhouse.operators.amounts import with_cents
+from tallyhouse.operators.patterns import with_match
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.plans import sales
 from tallyhouse.runtime import checkpoint
@@ -16,42 +25,19 @@ from tallyhouse.sources.star import Source, Star, shared
 MAX_DISCOUNT = 0.09
 
 
-class AlertRule(NamedTuple):
-    """An alert's name and advice, with the SQL condition that raises it and the lifetime amount at stake."""
-
-    alert_type: str
-    action: str
-    condition: str
-    at_stake: str
-    severity: str | None = None
-    context: str = "NULL"
-
-
-def raised(rows: DataFrame, *rules: AlertRule) -> DataFrame:
-    """Each row once per rule that it meets, with the rule's fields as columns. All rules share one pass."""
-    cells = ", ".join(
-        f"{literals([rule.alert_type, rule.action, rule.severity])}, "
-        f"{rule.context}, CAST({rule.at_stake} AS DECIMAL(32, 6)), {rule.condition}"
-        for rule in rules
-    )
-    verdicts = f"stack({len(rules)}, {cells}) AS (alert_type, action, severity, context, at_stake, is_raised)"
-    return rows.selectExpr("*", verdicts).where("is_raised")
-
-
 @shared
 def buying_rhythm(star: Star) -> DataFrame:
     """Per customer, its days with a delivered order and the ``vendedor_id`` of its latest order in any state."""
+    purchase_day = F.when(F.col("bought"), F.col("fecha"))
     return (
         star.orders.groupBy("cliente_id", "fecha")
-        .agg(*named(seller="max_by(vendedor_id, pedido_id)", bought=f"bool_or({sales.DELIVERED})"))
+        .agg(F.max_by("vendedor_id", "pedido_id").alias("seller"), F.bool_or(sales.is_delivered()).alias("bought"))
         .groupBy("cliente_id")
         .agg(
-            *named(
-                vendedor_id="max_by(seller, fecha)",
-                purchase_days="count_if(bought)",
-                first_day="min(fecha) FILTER (WHERE bought)",
-                last_day="max(fecha) FILTER (WHERE bought)",
-            )
+            F.max_by("seller", "fecha").alias("vendedor_id"),
+            F.count(purchase_day).alias("purchase_days"),
+            F.min(purchase_day).alias("first_day"),
+            F.max(purchase_day).alias("last_day"),
         )
     )
 
@@ -70,28 +56,28 @@ def alert_dormant(
     A shop that orders twice a year is not dormant after two months, while one that orders weekly is.
     """
     star = Star.open(spark, source)
-    usual_gap = ratio("datediff(last_day, first_day)", "purchase_days - 1")
+    mean_gap = ratio(F.datediff("last_day", "first_day"), F.col("purchase_days") - 1)
+    idle_days, usual_gap = F.col("idle_days"), F.col("usual_gap_days")
     overdue = (
         buying_rhythm(star)
-        .where(f"purchase_days >= {min_purchase_days:d}")
-        .withColumn("cutoff", sales.cutoff(star))
-        .selectExpr("cliente_id", "vendedor_id", f"int({usual_gap}) AS usual_gap_days", "datediff(cutoff, last_day) AS idle")
-        .where(f"idle > {min_idle_days:d} AND idle > usual_gap_days * {literal(gap_factor)}")
+        .where(F.col("purchase_days") >= min_purchase_days)
+        .withColumns({"usual_gap_days": mean_gap.cast("int"), "idle_days": F.datediff(sales.cutoff(star), "last_day")})
+        .where((idle_days > min_idle_days) & (idle_days > usual_gap * exact(gap_factor)))
     )
     return (
-        overdue.join(sales.customer_sales(star), "cliente_id")
+        overdue.join(sales.customer_sales(star).drop("idle_days"), "cliente_id")
         .join(star.sellers, "vendedor_id")
-        .selectExpr(
+        .select(
             "cliente_id",
             "razon_social",
             "canal",
             "localidad",
             "vendedor_id",
-            "nombre AS vendedor",
-            "usual_gap_days",
-            "idle AS idle_days",
-            f"{ratio('idle', 'usual_gap_days', 1)} AS gap_multiple",
-            f"{ratio('margin', months)} AS monthly_margin",
+            F.col("nombre").alias("vendedor"),
+            usual_gap,
+            idle_days,
+            ratio(idle_days, usual_gap, 1).alias("gap_multiple"),
+            ratio("margin", months).alias("monthly_margin"),
         )
     )
 
@@ -101,24 +87,27 @@ def alert_volume_drop(
 ) -> DataFrame:
     """Customers who still buy, but less than ``share_left`` of what they bought in a mean earlier quarter."""
     star = Star.open(spark, source)
-    at_this_pace = f"recent * {prior_quarters:d}"
+    age, net, recent, prior = map(F.col, ("age", "net_cents", "recent", "prior"))
+    at_this_pace = recent * prior_quarters
     return (
         sales.order_sales(star)
-        .withColumn("cutoff", sales.cutoff(star))
-        .where(f"datediff(cutoff, fecha) < {quarter_days * (prior_quarters + 1):d}")
-        .selectExpr("*", f"IF(datediff(cutoff, fecha) < {quarter_days:d}, net_cents, 0) AS recent_cents")
+        .withColumn("age", F.datediff(sales.cutoff(star), "fecha"))
+        .where(age < quarter_days * (prior_quarters + 1))
         .groupBy("cliente_id")
-        .agg(*named(recent=sum_cents("recent_cents"), prior=sum_cents("net_cents - recent_cents")))
-        .where(f"recent > 0 AND prior > 0 AND {at_this_pace} < prior * {literal(share_left)}")
+        .agg(
+            sum_cents(F.when(age < quarter_days, net)).alias("recent"),
+            sum_cents(F.when(age >= quarter_days, net)).alias("prior"),
+        )
+        .where((recent > 0) & (prior > 0) & (at_this_pace < prior * exact(share_left)))
         .join(star.customers, "cliente_id")
-        .selectExpr(
+        .select(
             "cliente_id",
             "razon_social",
             "canal",
-            f"{ratio('prior', prior_quarters)} AS prior_quarter_mean",
-            f"{rounded('recent')} AS last_quarter",
-            f"{change_percent(at_this_pace, 'prior')} AS change_pct",
-            f"{ratio(f'prior - {at_this_pace}', prior_quarters)} AS drop_amount",
+            ratio(prior, prior_quarters).alias("prior_quarter_mean"),
+            rounded(recent).alias("last_quarter"),
+            change_percent(at_this_pace, prior).alias("change_pct"),
+            ratio(prior - at_this_pace, prior_quarters).alias("drop_amount"),
         )
     )
 
@@ -126,39 +115,43 @@ def alert_volume_drop(
 def alert_whitespace(spark: SparkSession, source: Source, *, active_days: int = 90) -> DataFrame:
     """Categories that an active customer never bought but shops of its type do, valued at their mean spend."""
     star = Star.open(spark, source)
-    spend = checkpoint(sales.customer_category_sales(star))
-    typical = spend.groupBy("canal", "categoria").agg(*named(opportunity=ratio("sum(revenue)", "count(*)")))
-    customers = star.customers.withColumn("last_order", star.orders.selectExpr("max(fecha)").scalar())
+    spend = checkpoint(
+        sales.billable_lines(star)
+        .join(star.products, "producto_id")
+        .groupBy("cliente_id", "canal", "categoria")
+        .agg(subtotal_cents("net_cents").alias("spent"), F.max("fecha").alias("last_sale"))
+    )
+    typical = spend.groupBy("canal", "categoria").agg(ratio(sum_subtotals("spent"), F.count("*")).alias("opportunity"))
+    customers = star.customers.withColumn("last_order", star.orders.agg(F.max("fecha")).scalar())
     return (
         spend.groupBy("cliente_id")
-        .agg(*named(last_sale="max(last_sale)", categories="collect_list(categoria)"))
+        .agg(F.max("last_sale").alias("last_sale"), F.collect_list("categoria").alias("bought"))
         .join(customers, "cliente_id")
-        .where(f"datediff(last_order, last_sale) < {active_days:d}")
+        .where(F.datediff("last_order", "last_sale") < active_days)
         .join(typical, "canal")
-        .where("NOT array_contains(categories, categoria)")
+        .where(~F.array_contains("bought", F.col("categoria")))
         .select("cliente_id", "categoria", "razon_social", "canal", "opportunity")
     )
 
 
 def alert_sustained_decline(spark: SparkSession, source: Source) -> DataFrame:
     """Products whose units fell three times in a row up to the latest month, skipping months without a sale."""
-    history = "sort_array(collect_list(struct(month, units)), false).units"
-    products = checkpoint(
-        sales.product_month_sales(Star.open(spark, source))
-        .groupBy("producto_id", "producto", "categoria")
-        .agg(*named(last_month="max(month)", history=f"slice({history}, 1, 4)"))
-    )
+    monthly = sales.product_month_sales(Star.open(spark, source))
+    monthly = checkpoint(monthly.select("producto_id", "producto", "categoria", "month", "units"))
+    series = Window.partitionBy("producto_id").orderBy("month")
+    earlier = {f"units_{back}_back": F.lag("units", back).over(series) for back in (3, 2, 1)}
     return (
-        products.where(products.last_month == products.selectExpr("max(last_month)").scalar())
-        .selectExpr(
+        monthly.withColumns(earlier)
+        .where(F.col("month") == monthly.agg(F.max("month")).scalar())
+        .where("units < units_1_back AND units_1_back < units_2_back AND units_2_back < units_3_back")
+        .select(
             "producto_id",
             "producto",
             "categoria",
-            *(f"get(history, {back}) AS units_{back}_back" for back in (3, 2, 1)),
-            "get(history, 0) AS units_now",
-            f"{change_percent('units_now', 'units_3_back')} AS change_pct",
+            *earlier,
+            F.col("units").alias("units_now"),
+            change_percent("units", "units_3_back").alias("change_pct"),
         )
-        .where("units_now < units_1_back AND units_1_back < units_2_back AND units_2_back < units_3_back")
     )
 
 
@@ -171,66 +164,73 @@ def alert_board(
     months: int = sales.HISTORY_MONTHS,
 ) -> DataFrame:
     """Dormant customers, loss-making products and excessive discounts in one list, by monthly impact."""
-    star = Star.open(spark, source)
-    alerts = raised(
-        _customer_and_product_figures(star),
-        AlertRule(
+    star, margin = Star.open(spark, source), F.col("margin")
+    about_customers = raised(
+        _customer_deliveries(star),
+        alert_rule(
             "Cliente dormido",
-            "Contactar en la semana",
-            f"is_customer AND margin > 0 AND datediff(cutoff, last_day) > {dormant_days:d}",
-            "margin",
+            condition=(margin > 0) & (F.datediff("cutoff", "last_sale") > dormant_days),
+            at_stake=margin,
+            action="Contactar en la semana",
         ),
-        AlertRule(
-            "Producto con margen negativo",
-            "Revisar precio de lista y descuentos",
-            "NOT is_customer AND margin < 0",
-            "-margin",
-        ),
-        AlertRule(
+        alert_rule(
             "Descuento excesivo",
-            "Revisar condición comercial con el vendedor",
-            f"is_customer AND discount_mils * 0.001 > lines * {literal(max_discount)}",
-            "given_away",
+            condition=F.col("discount_mils") * THOUSANDTH > F.col("lines") * exact(max_discount),
+            at_stake="given_away",
+            action="Revisar condición comercial con el vendedor",
+        ),
+    ).selectExpr("alert_type", "cliente_id AS entity_id", "razon_social AS entity", "action", "at_stake")
+    about_products = raised(
+        _product_deliveries(star),
+        alert_rule(
+            "Producto con margen negativo",
+            condition=margin < 0,
+            at_stake=-margin,
+            action="Revisar precio de lista y descuentos",
         ),
-    ).select("alert_type", "entity_id", "entity", "action", "at_stake")
-    return ranked(alerts, ["at_stake DESC", "alert_type", "entity_id"]).selectExpr(
+    ).selectExpr("alert_type", "producto_id AS entity_id", "nombre AS entity", "action", "at_stake")
+    return ranked(about_customers.unionByName(about_products), [F.desc("at_stake"), "alert_type", "entity_id"]).select(
         "alert_type",
         "entity_id",
         "entity",
         "action",
-        f"{ratio('at_stake', months)} AS monthly_impact",
-        "place AS priority",
+        ratio("at_stake", months).alias("monthly_impact"),
+        F.col("place").alias("priority"),
     )
 
 
-def _customer_and_product_figures(star: Star) -> DataFrame:
-    """Totals of delivered lines for every existing customer and product, from one pass over the facts.
-
-    ``margin`` and ``last_day`` cover a customer's sales, and a product's lines with a price. The discount
-    figures cover all delivered lines.
-    """
-    names = (
-        star.customers.selectExpr("true AS is_customer", "cliente_id AS entity_id", "razon_social AS entity")
-        .union(star.products.selectExpr("false", "producto_id", "nombre"))
-        .withColumn("cutoff", sales.cutoff(star))
+def _customer_deliveries(star: Star) -> DataFrame:
+    """Per customer, ``margin`` and ``last_sale`` over its sales, and discount figures over all its delivered lines."""
+    per_order = (
+        with_match(with_cents(star.lines), star.products, "producto_id", "known_product")
+        .groupBy("pedido_id")
+        .agg(
+            F.sum(F.when(F.col("known_product"), F.col("margin_cents"))).alias("margin_cents"),
+            F.sum(F.col("gross_cents") - F.col("net_cents")).alias("given_cents"),
+            F.count("*").alias("lines"),
+            *sums("discount_mils"),
+        )
+        .join(with_match(sales.delivered_orders(star), star.sellers, "vendedor_id", "known_seller"), "pedido_id")
     )
-    roles = "true, cliente_id, known_seller AND known_product, false, producto_id, price_cents > 0"
+    has_sales = F.col("known_seller") & F.isnotnull("margin_cents")
     return (
-        with_cents(star.lines)
-        .selectExpr("*", "gross_cents - net_cents AS given_cents")
-        .join(sales.delivered_orders(star), "pedido_id")
-        .join(star.sellers.selectExpr("vendedor_id", "true AS known_seller"), "vendedor_id", "left")
-        .join(star.products.selectExpr("producto_id", "true AS known_product"), "producto_id", "left")
-        .selectExpr("*", f"stack(2, {roles}) AS (is_customer, entity_id, counts)")
-        .groupBy("is_customer", "entity_id")
+        per_order.groupBy("cliente_id")
         .agg(
-            *named(
-                margin=sum_cents("IF(counts, margin_cents, 0)"),
-                last_day="max(fecha) FILTER (WHERE counts)",
-                lines="count(*)",
-                discount_mils="sum(discount_mils)",
-                given_away=sum_cents("given_cents"),
-            )
+            sum_cents(F.when(has_sales, F.col("margin_cents"))).alias("margin"),
+            F.max(F.when(has_sales, F.col("fecha"))).alias("last_sale"),
+            sum_cents("given_cents").alias("given_away"),
+            *sums("lines", "discount_mils"),
         )
-        .join(names, ["is_customer", "entity_id"])
+        .join(star.customers.withColumn("cutoff", sales.cutoff(star)), "cliente_id")
+    )
+
+
+def _product_deliveries(star: Star) -> DataFrame:
+    """Per product, the ``margin`` of its delivered lines. Lines without a price are loading errors and left out."""
+    return (
+        with_cents(star.lines.where("precio_unitario > 0"))
+        .join(sales.delivered_orders(star), "pedido_id")
+        .groupBy("producto_id")
+        .agg(sum_cents("margin_cents").alias("margin"))
+        .join(star.products, "producto_id")
     )

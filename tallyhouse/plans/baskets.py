@@ -1,8 +1,12 @@
 """Which products are ordered together, and what to offer each customer next."""
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import literal, literals, named
+from tallyhouse.functions.columns import exact, lookup
 from tallyhouse.functions.money import percent, ratio, wide_product
 from tallyhouse.functions.text import fold
 from tallyhouse.operators.components import connected_components
@@ -10,64 +14,13 @@ from tallyhouse.operators.cooccurrence import pair_counts
 from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.operators.suggestions import best_by_pairs
 from tallyhouse.plans import sales
-from tallyhouse.runtime import checkpoint, concurrently
+from tallyhouse.runtime import checkpoint, concurrently, scratch_table
 from tallyhouse.sources.star import Source, Star, shared
 
-# Lift is the quotient of these two: how often a pair is seen, and how often chance would bring it together.
-_SEEN = wide_product("together", "all_orders")
-_BY_CHANCE = wide_product("baskets_a", "baskets_b")
-
-_LONG_BITS = 64
-
-
-@shared
-def _line_baskets(star: Star) -> DataFrame:
-    """Each delivered order's products, once per line. Line numbers are 16-bit keys, which bounds the array."""
-    return (
-        star.lines.groupBy("pedido_id")
-        .agg(*named(items="sort_array(collect_list(producto_id))"))
-        .join(sales.delivered_orders(star), "pedido_id")
-        .selectExpr("pedido_id AS basket", "cliente_id", "items", "1L AS weight")
-    )
-
-
-def _set_baskets(star: Star, item: str) -> DataFrame:
-    """Each delivered order's distinct values of the product column ``item``, for products in the catalogue."""
-    return (
-        star.lines.join(star.products, "producto_id")
-        .groupBy("pedido_id")
-        .agg(*named(items=f"sort_array(collect_set({item}))"))
-        .join(sales.delivered_orders(star), "pedido_id")
-        .selectExpr("pedido_id AS basket", "items", "1L AS weight")
-    )
-
-
-def _category_mixes(star: Star) -> DataFrame:
-    """One weighted basket per set of categories that delivered orders hold. There are far fewer sets than orders.
-
-    Up to 64 categories are the bits of a long, which is much cheaper to aggregate than a set of names.
-    """
-    per_mix = named(basket="min(basket)", weight="count(*)")
-    names = sorted(name for (name,) in star.products.select("categoria").distinct().take(_LONG_BITS + 1))
-    if not 0 < len(names) <= _LONG_BITS:
-        return _set_baskets(star, "categoria").groupBy("items").agg(*per_mix)
-
-    listed = f"array({literals(names)})"
-    bits = star.products.selectExpr("producto_id", f"shiftleft(1L, int(array_position({listed}, categoria)) - 1) AS bit")
-    return (
-        star.lines.join(bits, "producto_id")
-        .groupBy("pedido_id")
-        .agg(*named(mix="bit_or(bit)"))
-        .join(sales.delivered_orders(star), "pedido_id")
-        .withColumnRenamed("pedido_id", "basket")
-        .groupBy("mix")
-        .agg(*per_mix)
-        .selectExpr("basket", "weight", f"filter({listed}, (name, position) -> getbit(mix, position) = 1) AS items")
-    )
-
+# A pair that is seen less often than this is taken for chance, and suggests nothing.
+SUGGESTION_SUPPORT = 20
 
-def _delivered_count(star: Star) -> Column:
-    return sales.delivered_orders(star).selectExpr("count(*)").scalar()
+_BITS_OF_A_LONG = 63
 
 
 def basket_pairs(
@@ -79,22 +32,26 @@ def basket_pairs(
     pass 100. With ``distinct_orders`` it counts orders.
     """
     star = Star.open(spark, source)
-    baskets = _set_baskets(star, "producto_id") if distinct_orders else _line_baskets(star)
+    if distinct_orders:
+        pairs = pair_counts(_set_baskets(star, "producto_id"), min_together)
+    else:
+        # Counting down to the suggestions' threshold lets a report run use one count for both.
+        pairs = _line_pairs(star, min(min_together, SUGGESTION_SUPPORT)).where(F.col("together") >= min_together)
+    names = star.products.select("producto_id", "nombre")
     return (
-        pair_counts(baskets, min_together)
-        .join(star.products.selectExpr("producto_id AS item_a", "nombre AS producto_a"), "item_a")
-        .join(star.products.selectExpr("producto_id AS item_b", "nombre AS producto_b"), "item_b")
+        pairs.join(names.toDF("item_a", "producto_a"), "item_a")
+        .join(names.toDF("item_b", "producto_b"), "item_b")
         .withColumn("all_orders", _delivered_count(star))
-        .selectExpr(
-            "item_a AS producto_id_a",
-            "item_b AS producto_id_b",
+        .select(
+            F.col("item_a").alias("producto_id_a"),
+            F.col("item_b").alias("producto_id_b"),
             "producto_a",
             "producto_b",
             "together",
-            f"{percent('together', 'all_orders', 2)} AS support_pct",
-            f"{percent('together', 'baskets_a')} AS confidence_a_b_pct",
-            f"{percent('together', 'baskets_b')} AS confidence_b_a_pct",
-            f"{ratio(_SEEN, _BY_CHANCE, 2)} AS lift",
+            percent("together", "all_orders", 2).alias("support_pct"),
+            percent("together", "baskets_a").alias("confidence_a_b_pct"),
+            percent("together", "baskets_b").alias("confidence_b_a_pct"),
+            ratio(*_lift_terms(), 2).alias("lift"),
         )
     )
 
@@ -102,28 +59,28 @@ def basket_pairs(
 def category_affinity(spark: SparkSession, source: Source) -> DataFrame:
     """Which categories share orders more often than chance would have it. Pairs read in dictionary order."""
     mixes = checkpoint(_category_mixes(Star.open(spark, source)))
+    a, b = F.col("item_a"), F.col("item_b")
+    in_order = fold(a) <= fold(b)
     return (
         pair_counts(mixes)
-        .withColumn("all_orders", mixes.selectExpr("sum(weight)").scalar())
-        .selectExpr("*", f"{fold('item_a')} <= {fold('item_b')} AS in_order")
-        .selectExpr(
-            "IF(in_order, item_a, item_b) AS categoria_a",
-            "IF(in_order, item_b, item_a) AS categoria_b",
+        .withColumn("all_orders", mixes.agg(F.sum("weight")).scalar())
+        .select(
+            F.when(in_order, a).otherwise(b).alias("categoria_a"),
+            F.when(in_order, b).otherwise(a).alias("categoria_b"),
             "together",
-            f"{percent('together', 'all_orders')} AS support_pct",
-            f"{ratio(_SEEN, _BY_CHANCE, 3)} AS lift",
+            percent("together", "all_orders").alias("support_pct"),
+            ratio(*_lift_terms(), 3).alias("lift"),
         )
     )
 
 
-def next_product(spark: SparkSession, source: Source, *, min_together: int = 20) -> DataFrame:
+def next_product(spark: SparkSession, source: Source, *, min_together: int = SUGGESTION_SUPPORT) -> DataFrame:
     """For each customer, the unbought product that is most often ordered together with what it already buys."""
-    star = Star.open(spark, source)
-    baskets = checkpoint(_line_baskets(star))
-    bought = baskets.selectExpr("cliente_id AS owner", "explode(items) AS item")
+    star = Star.open(spark, source).sharing()
+    bought = _line_baskets(star).select(F.col("cliente_id").alias("owner"), F.explode("items").alias("item"))
     return (
-        best_by_pairs(bought, pair_counts(baskets, min_together))
-        .selectExpr("owner AS cliente_id", "item AS producto_id", "score")
+        best_by_pairs(bought, _line_pairs(star, min_together))
+        .withColumnsRenamed({"owner": "cliente_id", "item": "producto_id"})
         .join(star.customers, "cliente_id")
         .join(sales.catalogue(star), "producto_id")
         .select("cliente_id", "razon_social", "canal", "producto_id", "producto", "categoria", "score")
@@ -136,14 +93,14 @@ def frequent_bundles(
     """Candidates for combos: sets of products found in ``min_orders`` orders and in one of ``one_order_in``."""
     star = Star.open(spark, source)
     baskets, all_orders = concurrently(
-        spark, lambda: checkpoint(_set_baskets(star, "producto_id")), sales.delivered_orders(star).count
+        spark, lambda: scratch_table(_set_baskets(star, "producto_id")), sales.delivered_orders(star).count
     )
-    min_baskets = max(min_orders, -(-all_orders // one_order_in))
-    return frequent_itemsets(baskets, min_baskets, max_products).selectExpr(
-        "array_join(CAST(itemset AS ARRAY<STRING>), ',') AS bundle",
-        "size(itemset) AS products",
-        "baskets AS orders",
-        f"{percent('baskets', literal(all_orders), 3)} AS support_pct",
+    min_baskets = max(min_orders, math.ceil(Fraction(all_orders, one_order_in)))
+    return frequent_itemsets(baskets, min_baskets, max_products).select(
+        F.array_join(F.col("itemset").cast("array<string>"), ",").alias("bundle"),
+        F.size("itemset").alias("products"),
+        F.col("baskets").alias("orders"),
+        percent("baskets", all_orders, 3).alias("support_pct"),
     )
 
 
@@ -156,22 +113,76 @@ def product_families(
     orders and ``min_lift`` times what chance would give. A product without links is a family of one.
     """
     star = Star.open(spark, source)
+    seen, by_chance = _lift_terms()
     links = checkpoint(
         pair_counts(_set_baskets(star, "producto_id"), min_orders)
         .withColumn("all_orders", _delivered_count(star))
-        .where(f"together >= least(baskets_a, baskets_b) * {literal(min_confidence)}")
-        .where(f"{_SEEN} >= {_BY_CHANCE} * {literal(min_lift)}")
+        .where(F.col("together") >= F.least("baskets_a", "baskets_b") * exact(min_confidence))
+        .where(seen >= by_chance * exact(min_lift))
         .selectExpr("item_a AS a", "item_b AS b")
     )
-    degrees = links.selectExpr("explode(array(a, b)) AS node").groupBy("node").count()
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
     return (
-        star.products.selectExpr("producto_id AS node")
+        star.products.withColumnRenamed("producto_id", "node")
         .join(connected_components(links), "node", "left")
         .join(degrees, "node", "left")
-        .selectExpr(
-            "node AS producto_id",
-            "coalesce(component, node) AS family_id",
-            "coalesce(size, 1) AS family_size",
-            "coalesce(count, 0) AS links",
+        .select(
+            F.col("node").alias("producto_id"),
+            F.coalesce("component", "node").alias("family_id"),
+            F.coalesce("size", F.lit(1)).alias("family_size"),
+            F.zeroifnull("count").alias("links"),
         )
     )
+
+
+@shared
+def _line_baskets(star: Star) -> DataFrame:
+    """Each delivered order's products, once per line. Line numbers are 16-bit keys, which bounds the array."""
+    return _delivered_baskets(star, star.lines, F.sort_array(F.collect_list("producto_id")))
+
+
+@shared
+def _line_pairs(star: Star, min_together: int) -> DataFrame:
+    return pair_counts(_line_baskets(star), min_together)
+
+
+def _set_baskets(star: Star, item: str) -> DataFrame:
+    """Each delivered order's distinct values of the product column ``item``, for products in the catalogue."""
+    lines = star.lines.join(star.products, "producto_id")
+    return _delivered_baskets(star, lines, F.sort_array(F.collect_set(item))).drop("cliente_id")
+
+
+def _category_mixes(star: Star) -> DataFrame:
+    """One weighted basket per set of categories that delivered orders hold. There are far fewer sets than orders.
+
+    Where the categories fit the bits of a long, that is much cheaper to aggregate than a set of names.
+    """
+
+    def weighted(baskets: DataFrame) -> DataFrame:
+        return baskets.groupBy("items").agg(F.min("basket").alias("basket"), F.sum("weight").alias("weight"))
+
+    names = sorted(name for (name,) in star.products.select("categoria").distinct().take(_BITS_OF_A_LONG + 1))
+    if not 0 < len(names) <= _BITS_OF_A_LONG:
+        return weighted(_set_baskets(star, "categoria"))
+
+    bits = star.products.withColumn("bit", lookup("categoria", {name: 2**n for n, name in enumerate(names)}))
+    masks = weighted(_delivered_baskets(star, star.lines.join(bits, "producto_id"), F.bit_or("bit").cast("bigint")))
+    return masks.withColumn("items", F.filter(F.lit(names), lambda _, n: F.getbit("items", n) == 1))
+
+
+def _delivered_baskets(star: Star, lines: DataFrame, items: Column) -> DataFrame:
+    return (
+        lines.groupBy("pedido_id")
+        .agg(items.alias("items"))
+        .join(sales.delivered_orders(star), "pedido_id")
+        .selectExpr("pedido_id AS basket", "cliente_id", "items", "1L AS weight")
+    )
+
+
+def _delivered_count(star: Star) -> Column:
+    return sales.delivered_orders(star).agg(F.count("*")).scalar()
+
+
+def _lift_terms() -> tuple[Column, Column]:
+    """Lift is the quotient of these two: how often a pair is seen, and how often chance would bring it together."""
+    return wide_product("together", "all_orders"), wide_product("baskets_a", "baskets_b")

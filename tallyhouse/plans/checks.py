@@ -1,11 +1,11 @@
 """The model's declared constraints, checked on stored rows and incoming messages before anything is applied."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import literal, named
 from tallyhouse.functions.text import listed_code
 from tallyhouse.operators.constraints import with_stored
-from tallyhouse.operators.patterns import stacked
+from tallyhouse.operators.patterns import stacked, with_match
 from tallyhouse.operators.spines import day_spine
 from tallyhouse.sources import schema
 from tallyhouse.sources.schema import FeedSpec, Period, TableSpec
@@ -22,100 +22,85 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """Missing values in the incoming messages, for every required column. Deletions need only their key."""
     star = Star.open(spark, source)
 
-    def missing(feed: FeedSpec) -> DataFrame:
-        def counts(column: str) -> str:
-            applies = "true" if column in feed.target.key else f"NOT {feed.is_deletion}"
-            return f"{literal(column)}, count_if({applies}), count_if({applies} AND {column} IS NULL)"
-
-        required = feed.target.required
-        return star.table(feed.name).selectExpr(
-            f"{literal(feed.name)} AS table_name",
-            f"stack({len(required)}, {', '.join(map(counts, required))}) AS (column_name, rows_checked, null_rows)",
+    def counts(feed: FeedSpec, column: str) -> Column:
+        applies = F.lit(True) if column in feed.target.key else ~feed.is_deletion()
+        return F.struct(
+            *_labels(feed.name, column),
+            F.count_if(applies).alias("rows_checked"),
+            F.count_if(applies & F.isnull(column)).alias("null_rows"),
         )
 
-    return stacked(map(missing, schema.FEEDS))
+    return stacked(
+        star.table(feed.name).select(F.inline(F.array(*(counts(feed, column) for column in feed.target.required))))
+        for feed in schema.FEEDS
+    )
 
 
 def check_domain(spark: SparkSession, source: Source) -> DataFrame:
     """Stored and incoming codes that are not on their column's list, in any case and with any accents."""
     star = Star.open(spark, source)
-    strays = (
+    strays = stacked(
         star.table(table)
-        .where(f"{column} IS NOT NULL AND {listed_code(column, codes)} IS NULL")
-        .selectExpr(f"{literal(table)} AS table_name", f"{literal(column)} AS column_name", f"{column} AS bad_value")
+        .where(F.isnotnull(column) & listed_code(column, codes).isNull())
+        .select(*_labels(table, column), F.col(column).alias("bad_value"))
         for table, spec in _RULED_TABLES.items()
         for column, codes in spec.codes.items()
     )
-    return stacked(strays).groupBy("table_name", "column_name", "bad_value").agg(*named(row_count="count(*)"))
+    return strays.groupBy("table_name", "column_name", "bad_value").agg(F.count("*").alias("row_count"))
 
 
 def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """The primary keys that would collide if the incoming messages were simply appended to the model."""
     star = Star.open(spark, source)
 
-    def collisions(feed: FeedSpec) -> DataFrame:
+    def incoming_keys(feed: FeedSpec) -> DataFrame:
         key = list(feed.target.key)
         incoming = (
             star.table(feed.name)
-            .where(" AND ".join([f"NOT {feed.is_deletion}", *(f"{column} IS NOT NULL" for column in key)]))
+            .where(~feed.is_deletion())
+            .dropna(subset=key)
             .groupBy(*key)
-            .agg(*named(row_count="count(*)", messages="count(DISTINCT mensaje_id)"))
+            .agg(F.count("*").alias("row_count"), F.count_distinct("mensaje_id").alias("messages"))
         )
-        return with_stored(incoming, star.table(feed.target.name), key).selectExpr(
-            f"{literal(feed.name)} AS table_name",
-            f"{key[0]} AS key_id",
-            "linea" if "linea" in key else "0S AS linea",
+        stored = star.table(feed.target.name).join(incoming, key, "left_semi")
+        return with_stored(incoming, stored, key).select(
+            F.lit(feed.name).alias("table_name"),
+            F.col(key[0]).alias("key_id"),
+            "linea" if "linea" in key else F.lit(0).cast("smallint").alias("linea"),
             "row_count",
             "messages",
             "already_stored",
         )
 
-    return stacked(map(collisions, schema.FEEDS)).where("row_count > 1 OR already_stored")
+    return stacked(map(incoming_keys, schema.FEEDS)).where("row_count > 1 OR already_stored")
 
 
 def check_fk(spark: SparkSession, source: Source, *, period: Period = schema.CALENDAR_PERIOD) -> DataFrame:
     """The stored and incoming rows that break each foreign key. An incoming line may belong to an incoming order.
 
-    All keys go through one aggregation and one join, and only their distinct values meet the parents.
+    Only a key's distinct values meet its parent table, so a hot value is one row in the join.
     """
     star = Star.open(spark, source).with_tables({schema.CALENDAR_TABLE: day_spine(spark, *period)})
-    children = {table: spec.parents for table, spec in _RULED_TABLES.items() if spec.parents}
-
-    def as_number(column: str) -> str:
-        return f"bigint(unix_date({column}))" if column == "fecha" else column
 
-    def values(table: str, *columns: str) -> DataFrame:
-        cells = ", ".join(f"{literal(column)}, {as_number(column)}" for column in columns)
-        return star.table(table).selectExpr(
-            f"{literal(table)} AS table_name", f"stack({len(columns)}, {cells}) AS (column_name, value)"
+    def orphans(table: str, column: str, parent: str) -> DataFrame:
+        values = star.table(table).where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("uses"))
+        values, is_orphan = with_match(values, star.table(parent), column, "stored"), ~F.col("stored")
+        if (table, parent) == (schema.LINE_FEED.name, schema.ORDERS.name):
+            announced = star.table(schema.ORDER_FEED.name).select(column).distinct()
+            values, is_orphan = with_match(values, announced, column, "announced"), is_orphan & ~F.col("announced")
+        return values.agg(
+            *_labels(table, column),
+            F.zeroifnull(F.sum("uses")).alias("rows_checked"),
+            F.zeroifnull(F.sum(F.when(is_orphan, F.col("uses")))).alias("orphan_rows"),
+            F.count_if(is_orphan).alias("missing_values"),
         )
 
-    # One row without a value per rule, so that the rules of an empty table are reported too.
-    rules = ", ".join(f"({literal(table)}, {literal(column)})" for table in children for column in children[table])
-    used = stacked(
-        [
-            spark.sql(f"VALUES {rules} AS rules(table_name, column_name)"),
-            *(values(table, *parents) for table, parents in children.items()),
-        ]
-    )
-    parent_columns = {parent: column for parents in children.values() for column, parent in parents.items()}
-    known = stacked(values(parent, column) for parent, column in parent_columns.items())
-    announced = values(schema.ORDER_FEED.name, "pedido_id").distinct()
-    orphan = (
-        "value IS NOT NULL AND parent IS NULL"
-        f" AND (announcer IS NULL OR table_name <> {literal(schema.LINE_FEED.name)})"
-    )
-    return (
-        used.groupBy("table_name", "column_name", "value")
-        .agg(*named(uses="count(value)"))
-        .join(known.withColumnRenamed("table_name", "parent"), ["column_name", "value"], "left")
-        .join(announced.withColumnRenamed("table_name", "announcer"), ["column_name", "value"], "left")
-        .groupBy("table_name", "column_name")
-        .agg(
-            *named(
-                rows_checked="sum(uses)",
-                orphan_rows=f"sum(IF({orphan}, uses, 0))",
-                missing_values=f"count_if({orphan})",
-            )
-        )
+    return stacked(
+        orphans(table, column, parent)
+        for table, spec in _RULED_TABLES.items()
+        for column, parent in spec.parents.items()
     )
+
+
+def _labels(table: str, column: str) -> list[Column]:
+    return [F.lit(table).alias("table_name"), F.lit(column).alias("column_name")]

@@ -2,35 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_start
-from tallyhouse.functions.expressions import named
 from tallyhouse.functions.money import percent, ratio, rounded
 from tallyhouse.plans import sales
 from tallyhouse.sources.star import Source, Star, shared
 
 
-@shared
-def _active_months(star: Star) -> DataFrame:
-    """Each customer's ``cohort`` and its set of ``months`` with a delivered order, which the calendar bounds."""
-    month = month_start("fecha")
-    orders = sales.delivered_orders(star)
-    return orders.groupBy("cliente_id").agg(*named(cohort=month_start("min(fecha)"), months=f"collect_set({month})"))
-
-
-def _returning_after(months: int) -> str:
-    return f"count_if(array_contains(months, add_months(cohort, {months:d})))"
-
-
 def cohort_counts(spark: SparkSession, source: Source, *, ages: Sequence[int] = (0, 1, 2, 3, 6, 12)) -> DataFrame:
     """The customers of each cohort who buy exactly so many months after their first month."""
-    return (
-        _active_months(Star.open(spark, source))
-        .groupBy("cohort")
-        .agg(*named(**{f"m{age}": _returning_after(age) for age in ages}))
-        .selectExpr(f"{month_label('cohort')} AS cohort", "* EXCEPT (cohort)")
-    )
+    cohorts = _active_months(Star.open(spark, source)).groupBy("cohort").agg(*_returning_after(ages))
+    return cohorts.withColumn("cohort", month_label("cohort"))
 
 
 def cohort_retention_pct(spark: SparkSession, source: Source, *, ages: Sequence[int] = (1, 3, 6, 12)) -> DataFrame:
@@ -39,18 +23,17 @@ def cohort_retention_pct(spark: SparkSession, source: Source, *, ages: Sequence[
     A month that a cohort has not lived yet is null rather than 0, except for month 1, which is always filled.
     """
 
-    def cell(age: int) -> str:
+    def cell(age: int) -> Column:
         retained = percent(f"m{age}", "new_customers")
-        shown = retained if age == 1 else f"IF(add_months(cohort, {age}) <= last_month, {retained}, NULL)"
-        return f"{shown} AS month_{age}_pct"
+        lived = F.add_months("cohort", age) <= F.col("last_month")
+        return (retained if age == 1 else F.when(lived, retained)).alias(f"month_{age}_pct")
 
-    returning = {f"m{age}": _returning_after(age) for age in ages}
     return (
         _active_months(Star.open(spark, source))
         .groupBy("cohort")
-        .agg(*named(new_customers="count(*)", last_seen="max(array_max(months))", **returning))
-        .selectExpr("*", "max(last_seen) OVER () AS last_month")
-        .selectExpr(f"{month_label('cohort')} AS cohort", "new_customers", *map(cell, ages))
+        .agg(F.count("*").alias("new_customers"), F.max(F.array_max("months")).alias("seen"), *_returning_after(ages))
+        .withColumn("last_month", F.max("seen").over(Window.partitionBy()))
+        .select(month_label("cohort").alias("cohort"), "new_customers", *map(cell, ages))
     )
 
 
@@ -59,38 +42,53 @@ def customer_flow(spark: SparkSession, source: Source) -> DataFrame:
 
     ``retained`` is null in a month whose customers are all new, as there was nobody to retain.
     """
-    came_last_month = "array_contains(months, add_months(month, -1))"
+    is_new, came_last_month = F.col("month") == F.col("cohort"), _active("month", -1)
     return (
         _active_months(Star.open(spark, source))
-        .selectExpr("*", "explode(months) AS month")
-        .groupBy("month")
+        .withColumn("month", F.explode("months"))
+        .groupBy(F.col("month").alias("anio_mes"))
         .agg(
-            *named(
-                active="count(*)",
-                new_customers="count_if(month = cohort)",
-                retained=f"sum(int({came_last_month})) FILTER (WHERE month > cohort)",
-                reactivated=f"count_if(month > cohort AND NOT {came_last_month})",
-                leaving="count_if(NOT array_contains(months, add_months(month, 1)))",
-            )
+            F.count("*").alias("active"),
+            F.count_if(is_new).alias("new_customers"),
+            F.sum(F.when(~is_new, came_last_month.cast("int"))).alias("retained"),
+            F.count_if(~is_new & ~came_last_month).alias("reactivated"),
+            F.count_if(~_active("month", 1)).alias("leaving"),
         )
-        .selectExpr(f"{month_label('month')} AS anio_mes", "* EXCEPT (month)")
+        .withColumn("anio_mes", month_label("anio_mes"))
     )
 
 
 def cohort_value(spark: SparkSession, source: Source) -> DataFrame:
     """The mean lifetime orders, revenue and margin of each cohort's customers with sales."""
-    star = Star.open(spark, source)
+    star, customers = Star.open(spark, source), F.count("*")
     return (
         sales.customer_sales(star)
         .join(_active_months(star), "cliente_id")
         .groupBy("cohort")
-        .agg(*named(customers="count(*)", orders="sum(orders)", revenue="sum(revenue)", margin="sum(margin)"))
-        .selectExpr(
-            f"{month_label('cohort')} AS cohort",
-            "customers",
-            f"{ratio('orders', 'customers', 1)} AS mean_orders",
-            f"{ratio('revenue', 'customers')} AS mean_revenue",
-            f"{ratio('margin', 'customers')} AS mean_margin",
-            f"{rounded('margin')} AS total_margin",
+        .agg(
+            customers.alias("customers"),
+            ratio(F.sum("orders"), customers, 1).alias("mean_orders"),
+            ratio(F.sum("revenue"), customers).alias("mean_revenue"),
+            ratio(F.sum("margin"), customers).alias("mean_margin"),
+            rounded(F.sum("margin")).alias("total_margin"),
         )
+        .withColumn("cohort", month_label("cohort"))
     )
+
+
+@shared
+def _active_months(star: Star) -> DataFrame:
+    """Each customer's ``cohort`` and its set of ``months`` with a delivered order, which the calendar bounds."""
+    return (
+        sales.delivered_orders(star)
+        .groupBy("cliente_id")
+        .agg(month_start(F.min("fecha")).alias("cohort"), F.collect_set(month_start("fecha")).alias("months"))
+    )
+
+
+def _active(month: str, months_later: int) -> Column:
+    return F.array_contains("months", F.add_months(month, months_later))
+
+
+def _returning_after(ages: Sequence[int]) -> list[Column]:
+    return [F.count_if(_active("cohort", age)).alias(f"m{age}") for age in ages]

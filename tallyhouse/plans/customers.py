@@ -1,9 +1,10 @@
 """Questions about individual customers, and the sheet that holds each one's whole history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named
-from tallyhouse.functions.money import change_percent, percent, ratio, rounded
+from tallyhouse.functions.columns import ColumnOrName, sums
+from tallyhouse.functions.money import THOUSANDTH, change_percent, from_cents, percent, ratio, rounded
 from tallyhouse.functions.text import fold, tidy
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.patterns import at_nth_highest, earliest_per_key
@@ -15,8 +16,8 @@ from tallyhouse.sources.star import Source, Star
 def customer_360(spark: SparkSession, source: Source) -> DataFrame:
     """The customer sheet, computed from the facts: purchases, breadth, money and rhythm of each customer."""
     star = Star.open(spark, source)
-    totals = sales.customer_order_totals(sales.order_sales(star))
-    return sheet_rows(star, totals.join(breadth(star, sales.customer_products(star)), "cliente_id"))
+    totals = sales.customer_order_totals(star).join(breadth(star, sales.customer_products(star)), "cliente_id")
+    return sheet_rows(star, totals)
 
 
 def breadth(star: Star, customer_products: DataFrame) -> DataFrame:
@@ -24,16 +25,17 @@ def breadth(star: Star, customer_products: DataFrame) -> DataFrame:
     return (
         customer_products.join(star.products, "producto_id")
         .groupBy("cliente_id")
-        .agg(*named(products="count(*)", categories="count(DISTINCT categoria)"))
+        .agg(F.count("*").alias("products"), F.size(F.collect_set("categoria")).cast("bigint").alias("categories"))
     )
 
 
-def sheet_rows(star: Star, totals: DataFrame, *kept: str) -> DataFrame:
+def sheet_rows(star: Star, totals: DataFrame, *kept: ColumnOrName) -> DataFrame:
     """The sheet's columns from order totals and breadth per customer, followed by the ``kept`` columns."""
-    all_categories = star.products.selectExpr("count(DISTINCT categoria)").scalar()
+    all_categories = star.products.agg(F.count_distinct("categoria")).scalar()
     customers = star.customers.withColumns({"cutoff": sales.cutoff(star), "all_categories": all_categories})
-    mean_gap = ratio("datediff(last_purchase, first_purchase)", "orders - 1", 1)
-    return totals.join(customers, "cliente_id").selectExpr(
+    mean_discount = ratio(F.col("discount_mils") * THOUSANDTH, "lines", 4)
+    mean_gap = ratio(F.datediff("last_purchase", "first_purchase"), F.col("orders") - 1, 1)
+    return totals.join(customers, "cliente_id").select(
         "cliente_id",
         "razon_social",
         "canal",
@@ -41,18 +43,18 @@ def sheet_rows(star: Star, totals: DataFrame, *kept: str) -> DataFrame:
         "zona",
         "first_purchase",
         "last_purchase",
-        "datediff(cutoff, last_purchase) AS idle_days",
+        F.datediff("cutoff", "last_purchase").alias("idle_days"),
         "orders",
         "products",
         "categories",
         "units",
-        f"{rounded('revenue', 2)} AS revenue",
-        f"{rounded('margin', 2)} AS margin",
-        f"CAST({ratio('discount_mils * 0.001', 'lines', 4)} AS DECIMAL(6, 4)) AS mean_discount",
-        f"{ratio('revenue', 'orders', 2)} AS mean_ticket",
-        f"{percent('margin', 'revenue', 2)} AS margin_pct",
-        f"CAST({mean_gap} AS DECIMAL(8, 1)) AS days_between_orders",
-        "all_categories - categories AS categories_unbought",
+        rounded("revenue", 2).alias("revenue"),
+        rounded("margin", 2).alias("margin"),
+        mean_discount.cast("decimal(6,4)").alias("mean_discount"),
+        ratio("revenue", "orders", 2).alias("mean_ticket"),
+        percent("margin", "revenue", 2).alias("margin_pct"),
+        mean_gap.cast("decimal(8,1)").alias("days_between_orders"),
+        (F.col("all_categories") - F.col("categories")).alias("categories_unbought"),
         *kept,
     )
 
@@ -72,22 +74,20 @@ def first_per_group(spark: SparkSession, source: Source) -> DataFrame:
     return (
         earliest_per_key(orders, ["cliente_id"], ["fecha", "pedido_id"])
         .join(star.customers, "cliente_id")
-        .selectExpr(
+        .select(
             "cliente_id",
             "razon_social",
             "pedido_id",
-            "fecha AS first_purchase",
-            f"{rounded('net_cents * 0.01')} AS amount",
+            F.col("fecha").alias("first_purchase"),
+            rounded(from_cents("net_cents")).alias("amount"),
         )
     )
 
 
 def nth_by_value(spark: SparkSession, source: Source, *, place: int = 2) -> DataFrame:
     """All customers whose revenue is the ``place``-th highest distinct one."""
-    customers = sales.customer_sales(Star.open(spark, source))
-    return at_nth_highest(customers, "revenue", place).selectExpr(
-        "cliente_id", "razon_social", f"{rounded('revenue')} AS revenue"
-    )
+    customers = at_nth_highest(sales.customer_sales(Star.open(spark, source)), "revenue", place)
+    return customers.select("cliente_id", "razon_social", rounded("revenue").alias("revenue"))
 
 
 def above_group_mean(spark: SparkSession, source: Source) -> DataFrame:
@@ -96,37 +96,35 @@ def above_group_mean(spark: SparkSession, source: Source) -> DataFrame:
     The means are aggregated and joined back, because a window would put a whole shop type in one task.
     """
     customers = sales.customer_sales(Star.open(spark, source))
-    peers = customers.groupBy("canal").agg(*named(peers="count(*)", peer_revenue="sum(revenue)"))
+    peers = customers.groupBy("canal").agg(F.count("*").alias("peers"), F.sum("revenue").alias("peer_revenue"))
+    if_all_were_alike = F.col("revenue") * F.col("peers")
     return (
         customers.join(peers, "canal")
-        .where("revenue * peers > peer_revenue")
-        .selectExpr(
+        .where(if_all_were_alike > F.col("peer_revenue"))
+        .select(
             "cliente_id",
             "razon_social",
             "canal",
-            f"{rounded('revenue')} AS revenue",
-            f"{ratio('peer_revenue', 'peers')} AS canal_mean",
-            f"{change_percent('revenue * peers', 'peer_revenue')} AS above_mean_pct",
+            rounded("revenue").alias("revenue"),
+            ratio("peer_revenue", "peers").alias("canal_mean"),
+            change_percent(if_all_were_alike, "peer_revenue").alias("above_mean_pct"),
         )
     )
 
 
 def share_within_group(spark: SparkSession, source: Source) -> DataFrame:
     """Each shop type's share of the revenue of its town, however the town's case and accents were typed."""
+    town = Window.partitionBy("town")
     return (
         sales.customer_sales(Star.open(spark, source))
-        .groupBy("canal", *named(town=fold("localidad")))
-        .agg(*named(spelling="min(localidad)", revenue="sum(revenue)"))
-        .selectExpr(
-            "*",
-            "min(spelling) OVER (PARTITION BY town) AS localidad",
-            "sum(revenue) OVER (PARTITION BY town) AS town_revenue",
-        )
-        .selectExpr(
+        .groupBy("canal", fold("localidad").alias("town"))
+        .agg(F.min("localidad").alias("spelling"), *sums("revenue"))
+        .withColumns({"localidad": F.min("spelling").over(town), "town_revenue": F.sum("revenue").over(town)})
+        .select(
             "localidad",
             "canal",
-            f"{rounded('revenue')} AS revenue",
-            f"{percent('revenue', 'town_revenue')} AS town_share_pct",
+            rounded("revenue").alias("revenue"),
+            percent("revenue", "town_revenue").alias("town_share_pct"),
         )
     )
 
@@ -138,11 +136,11 @@ def duplicate_customer_clusters(spark: SparkSession, source: Source) -> DataFram
     spacing. Links chain, so a typo of a typo joins the cluster too.
     """
     customers = Star.open(spark, source).customers
-    names = customers.selectExpr("cliente_id AS id", f"{tidy('localidad')} AS block", f"{tidy('razon_social')} AS text")
+    names = customers.select("cliente_id", tidy("localidad"), tidy("razon_social")).toDF("id", "block", "text")
     clusters = connected_components(one_typo_links(names)).withColumnRenamed("node", "cliente_id")
-    return customers.join(clusters, "cliente_id", "left").selectExpr(
+    return customers.join(clusters, "cliente_id", "left").select(
         "cliente_id",
         "razon_social",
-        "coalesce(component, cliente_id) AS master_cliente_id",
-        "coalesce(size, 1) AS cluster_size",
+        F.coalesce("component", "cliente_id").alias("master_cliente_id"),
+        F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )

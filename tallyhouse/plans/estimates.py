@@ -1,15 +1,16 @@
 """Dashboard figures from mergeable sketches, which shuffle a few kilobytes per group instead of its members."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import quotient
 from tallyhouse.functions.dates import month_label, month_start
-from tallyhouse.functions.expressions import named
-from tallyhouse.functions.money import rounded
+from tallyhouse.functions.money import from_cents, rounded
 from tallyhouse.plans import sales
 from tallyhouse.sources.star import Source, Star
 
 # 2**14 registers give a standard error of 0.8%, and nearly exact counts up to about a thousand.
-_CUSTOMER_SKETCH = "hll_sketch_agg(cliente_id, 14)"
+_SKETCH_BITS = 14
 
 
 def approx_active_customers(spark: SparkSession, source: Source, *, days: int = 90) -> DataFrame:
@@ -19,34 +20,31 @@ def approx_active_customers(spark: SparkSession, source: Source, *, days: int =
     of the next, so two running unions per day replace a union of all its daily sketches.
     """
     orders = sales.delivered_orders(Star.open(spark, source))
-    daily = orders.groupBy("canal_venta", "fecha").agg(*named(orders="count(*)", sketch=_CUSTOMER_SKETCH))
+    daily = orders.groupBy("canal_venta", "fecha").agg(F.count("*").alias("orders"), _customer_sketch())
     calendar = (
         orders.select("canal_venta")
         .distinct()
-        .withColumn("days", orders.selectExpr("sequence(min(fecha), max(fecha), INTERVAL 1 DAY)").scalar())
-        .selectExpr("canal_venta", "size(days) AS day_count", "posexplode(days) AS (day, fecha)")
+        .withColumn("days", orders.agg(F.sequence(F.min("fecha"), F.max("fecha"))).scalar())
+        .select("canal_venta", F.size("days").alias("day_count"), F.posexplode("days").alias("day", "fecha"))
     )
 
-    def running(direction: str) -> str:
-        frame = f"OVER (PARTITION BY canal_venta, block ORDER BY day {direction} ROWS UNBOUNDED PRECEDING)"
-        return f"struct(sum(orders) {frame} AS orders, hll_union_agg(sketch) {frame} AS sketch)"
+    def running(direction: Column) -> Column:
+        so_far = Window.partitionBy("canal_venta", "block").orderBy(direction).rowsBetween(Window.unboundedPreceding, 0)
+        sketch = F.hll_union_agg("sketch").over(so_far)
+        return F.struct(F.sum("orders").over(so_far).alias("orders"), sketch.alias("sketch"))
 
-    opens_a_period = f"day % {days:d} > 0 AND day + {days:d} <= day_count"
+    day, part = F.col("day"), F.col("part")
+    period_end = F.when((day % days > 0) & (day + days <= F.col("day_count")), F.date_add("fecha", days - 1))
     return (
         calendar.join(daily, ["canal_venta", "fecha"], "left")
-        .selectExpr("*", f"day div {days:d} AS block")
-        .selectExpr("*", f"{running('ASC')} AS block_start", f"{running('DESC')} AS block_end")
-        .selectExpr(
-            "canal_venta",
-            f"stack(2, fecha, block_start, IF({opens_a_period}, fecha + {days - 1}, NULL), block_end) AS (fecha, part)",
-        )
+        .withColumn("block", quotient(day, days))
+        .withColumns({"up_to_day": running(day.asc()), "from_day": running(day.desc())})
+        .select("canal_venta", F.stack(F.lit(2), "fecha", "up_to_day", period_end, "from_day").alias("fecha", "part"))
         .where("fecha IS NOT NULL")
         .groupBy("fecha", "canal_venta")
         .agg(
-            *named(
-                orders="coalesce(sum(part.orders), 0)",
-                active_customers="hll_sketch_estimate(hll_union_agg(part.sketch) FILTER (WHERE part.orders > 0))",
-            )
+            F.zeroifnull(F.sum(part["orders"])).alias("orders"),
+            _estimate(F.when(part["orders"] > 0, part["sketch"])).alias("active_customers"),
         )
     )
 
@@ -55,14 +53,14 @@ def approx_ticket_percentiles(spark: SparkSession, source: Source, *, accuracy:
     """The median and 90th percentile of order value per shop type and month, within ``1 / accuracy`` in rank."""
     return (
         sales.tickets(Star.open(spark, source))
-        .groupBy("canal", *named(month=month_start("fecha")))
-        .agg(*named(orders="count(*)", cents=f"percentile_approx(net_cents, array(0.5D, 0.9D), {accuracy:d})"))
-        .selectExpr(
+        .groupBy("canal", month_start("fecha").alias("month"))
+        .agg(F.count("*").alias("orders"), F.percentile_approx("net_cents", [0.5, 0.9], accuracy).alias("cents"))
+        .select(
             "canal",
-            f"{month_label('month')} AS anio_mes",
+            month_label("month").alias("anio_mes"),
             "orders",
-            f"{rounded('cents[0] * 0.01', 2)} AS median_ticket",
-            f"{rounded('cents[1] * 0.01', 2)} AS p90_ticket",
+            rounded(from_cents(F.get("cents", 0)), 2).alias("median_ticket"),
+            rounded(from_cents(F.get("cents", 1)), 2).alias("p90_ticket"),
         )
     )
 
@@ -72,14 +70,22 @@ def approx_product_reach(spark: SparkSession, source: Source) -> DataFrame:
 
     Only quarters are sketched from the lines; the longer periods are unions of these sketches.
     """
-    star = Star.open(spark, source)
-    periods = "array(concat(date_format(start, 'yyyy'), '-Q', quarter(start)), date_format(start, 'yyyy'), 'all')"
+    star, year = Star.open(spark, source), F.date_format("start", "yyyy")
+    periods = F.array(F.concat_ws("-Q", year, F.quarter("start").cast("string")), year, F.lit("all"))
     return (
         sales.billable_lines(star)
-        .groupBy("producto_id", *named(start="trunc(fecha, 'QUARTER')"))
-        .agg(*named(lines="count(*)", sketch=_CUSTOMER_SKETCH))
-        .join(star.products, "producto_id", "left_semi")
-        .selectExpr("*", f"explode({periods}) AS period")
+        .groupBy("producto_id", F.trunc("fecha", "quarter").alias("start"))
+        .agg(F.count("*").alias("lines"), _customer_sketch())
+        .join(star.products.select("producto_id"), "producto_id")
+        .withColumn("period", F.explode(periods))
         .groupBy("producto_id", "period")
-        .agg(*named(line_count="sum(lines)", customers="hll_sketch_estimate(hll_union_agg(sketch))"))
+        .agg(F.sum("lines").alias("line_count"), _estimate(F.col("sketch")).alias("customers"))
     )
+
+
+def _customer_sketch() -> Column:
+    return F.hll_sketch_agg("cliente_id", _SKETCH_BITS).alias("sketch")
+
+
+def _estimate(sketches: Column) -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))

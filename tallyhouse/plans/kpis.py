@@ -1,26 +1,45 @@
-"""Sales over time, by seller and by channel."""
+"""Sales over time, by seller and by channel.
+
+Windows without partitions in this module run over one row per month or day, whatever the size of the facts.
+"""
 
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName, first_match, quotient, sums
 from tallyhouse.functions.dates import day_name, month_label, month_name, month_start, weekday
-from tallyhouse.functions.expressions import first_match, literal, named
-from tallyhouse.functions.money import change_percent, percent, ratio, ratio_sort_key, rounded, sum_cents
+from tallyhouse.functions.money import (
+    change_percent,
+    from_cents,
+    percent,
+    ratio,
+    ratio_sort_key,
+    rounded,
+    subtotal_cents,
+    sum_subtotals,
+)
 from tallyhouse.operators.amounts import with_cents
 from tallyhouse.operators.patterns import merge_spans
 from tallyhouse.operators.quantiles import values_at_positions
 from tallyhouse.operators.ranking import with_tied_places
 from tallyhouse.plans import sales
-from tallyhouse.sources.star import Source, Star, shared
-
-# Windows without partitions in this module run over one row per month or day, whatever the size of the facts.
-_BY_MONTH = "ORDER BY month"
+from tallyhouse.sources.star import Source, Star
 
 
-@shared
-def _monthly_sales(star: Star) -> DataFrame:
-    return sales.sales_by(star, month=month_start("fecha"))
+def sales_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """The whole history in one row: buying customers, orders, units, revenue, margin and mean ticket."""
+    return sales.sales_and_customers_by(Star.open(spark, source)).select(
+        "active_customers",
+        F.zeroifnull("orders").alias("orders"),
+        "units",
+        rounded("revenue", 2).alias("revenue"),
+        rounded("margin", 2).alias("margin"),
+        percent("margin", "revenue").alias("margin_pct"),
+        ratio("revenue", "orders").alias("mean_ticket"),
+    )
 
 
 def kpi_monthly_board(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,46 +47,37 @@ def kpi_monthly_board(spark: SparkSession, source: Source) -> DataFrame:
 
     Growth compares with the rows 1 and 12 places earlier; a month without sales holds no place.
     """
-    return (
-        sales.sales_and_customers_by(Star.open(spark, source), month=month_start("fecha"))
-        .selectExpr(
-            "*",
-            f"lag(revenue, 1) OVER ({_BY_MONTH}) AS month_before",
-            f"lag(revenue, 12) OVER ({_BY_MONTH}) AS year_before",
-            f"sum(revenue) OVER ({_BY_MONTH} ROWS 2 PRECEDING) AS recent_revenue",
-            f"count(*) OVER ({_BY_MONTH} ROWS 2 PRECEDING) AS recent_months",
-            f"sum(revenue) OVER ({_BY_MONTH} ROWS UNBOUNDED PRECEDING) AS so_far",
-        )
-        .selectExpr(
-            f"{month_label('month')} AS anio_mes",
-            "orders",
-            "active_customers",
-            f"{rounded('revenue')} AS revenue",
-            f"{ratio('revenue', 'orders')} AS mean_ticket",
-            f"{percent('margin', 'revenue')} AS margin_pct",
-            f"{change_percent('revenue', 'month_before')} AS mom_pct",
-            f"{change_percent('revenue', 'year_before')} AS yoy_pct",
-            f"{ratio('recent_revenue', 'recent_months')} AS moving_avg_3m",
-            f"{rounded('so_far')} AS running_revenue",
-        )
+    by_month = Window.orderBy("month")
+    last_three, so_far = by_month.rowsBetween(-2, 0), by_month.rowsBetween(Window.unboundedPreceding, 0)
+    return sales.sales_and_customers_by(Star.open(spark, source), month=month_start("fecha")).select(
+        month_label("month").alias("anio_mes"),
+        "orders",
+        "active_customers",
+        rounded("revenue").alias("revenue"),
+        ratio("revenue", "orders").alias("mean_ticket"),
+        percent("margin", "revenue").alias("margin_pct"),
+        change_percent("revenue", _rows_earlier("revenue", 1)).alias("mom_pct"),
+        change_percent("revenue", _rows_earlier("revenue", 12)).alias("yoy_pct"),
+        ratio(F.sum("revenue").over(last_three), F.count("*").over(last_three)).alias("moving_avg_3m"),
+        rounded(F.sum("revenue").over(so_far)).alias("running_revenue"),
     )
 
 
 def kpi_monthly_view(spark: SparkSession, source: Source) -> DataFrame:
     """The one definition of monthly KPIs that dashboards read; also the view ``kpi_monthly_view``."""
-    view = sales.sales_and_customers_by(Star.open(spark, source), month=month_start("fecha")).selectExpr(
-        f"{month_label('month')} AS anio_mes",
-        "year(month) AS anio",
-        "month(month) AS mes",
+    view = sales.sales_and_customers_by(Star.open(spark, source), month=month_start("fecha")).select(
+        month_label("month").alias("anio_mes"),
+        F.year("month").alias("anio"),
+        F.month("month").alias("mes"),
         "orders",
         "active_customers",
         "units",
-        f"{rounded('gross', 2)} AS gross_revenue",
-        f"{rounded('revenue', 2)} AS revenue",
-        f"{rounded('gross - revenue', 2)} AS discounts",
-        f"{rounded('margin', 2)} AS margin",
-        f"{percent('margin', 'revenue', 2)} AS margin_pct",
-        f"{ratio('revenue', 'orders', 2)} AS mean_ticket",
+        rounded("gross", 2).alias("gross_revenue"),
+        rounded("revenue", 2).alias("revenue"),
+        rounded(F.col("gross") - F.col("revenue"), 2).alias("discounts"),
+        rounded("margin", 2).alias("margin"),
+        percent("margin", "revenue", 2).alias("margin_pct"),
+        ratio("revenue", "orders", 2).alias("mean_ticket"),
     )
     view.createOrReplaceTempView("kpi_monthly_view")
     return view
@@ -75,76 +85,64 @@ def kpi_monthly_view(spark: SparkSession, source: Source) -> DataFrame:
 
 def growth_real_vs_nominal(spark: SparkSession, source: Source) -> DataFrame:
     """Tell real growth from inflation: each month's change in revenue and in units against 12 rows earlier."""
+    base_units = _rows_earlier("units", 12)
     verdict = first_match(
-        {"sin base": "base_units IS NULL", "crecimiento real": "units > base_units"}, "crecimiento solo nominal"
+        {"sin base": base_units.isNull(), "crecimiento real": F.col("units") > base_units}, "crecimiento solo nominal"
     )
-    return (
-        _monthly_sales(Star.open(spark, source))
-        .selectExpr(
-            "*",
-            f"lag(revenue, 12) OVER ({_BY_MONTH}) AS base_revenue",
-            f"lag(units, 12) OVER ({_BY_MONTH}) AS base_units",
-        )
-        .selectExpr(
-            f"{month_label('month')} AS anio_mes",
-            f"{change_percent('revenue', 'base_revenue')} AS revenue_change_pct",
-            f"{change_percent('units', 'base_units')} AS units_change_pct",
-            f"{verdict} AS verdict",
-        )
+    return sales.sales_by(Star.open(spark, source), month=month_start("fecha")).select(
+        month_label("month").alias("anio_mes"),
+        change_percent("revenue", _rows_earlier("revenue", 12)).alias("revenue_change_pct"),
+        change_percent("units", base_units).alias("units_change_pct"),
+        verdict.alias("verdict"),
     )
 
 
 def mom_variation(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly revenue with its change, in money and percent, from the previous month that had sales."""
-    return (
-        _monthly_sales(Star.open(spark, source))
-        .selectExpr("*", f"lag(revenue) OVER ({_BY_MONTH}) AS previous")
-        .selectExpr(
-            f"{month_label('month')} AS anio_mes",
-            f"{rounded('revenue')} AS revenue",
-            f"{rounded('revenue - previous')} AS difference",
-            f"{change_percent('revenue', 'previous')} AS change_pct",
-        )
+    revenue, previous = F.col("revenue"), _rows_earlier("revenue", 1)
+    return sales.sales_by(Star.open(spark, source), month=month_start("fecha")).select(
+        month_label("month").alias("anio_mes"),
+        rounded(revenue).alias("revenue"),
+        rounded(revenue - previous).alias("difference"),
+        change_percent(revenue, previous).alias("change_pct"),
     )
 
 
 def seasonality_index(spark: SparkSession, source: Source) -> DataFrame:
     """Each month of the year's share of revenue, all years pooled, with an index on which the mean month is 100."""
-    return (
-        sales.sales_by(Star.open(spark, source), mes="month(fecha)")
-        .selectExpr("*", "sum(revenue) OVER () AS total", "count(*) OVER () AS months")
-        .selectExpr(
-            "mes",
-            f"{month_name('mes')} AS nombre_mes",
-            f"{rounded('revenue')} AS revenue",
-            f"{percent('revenue', 'total')} AS share_pct",
-            f"{percent('revenue * months', 'total', 0)} AS seasonal_index",
-        )
+    revenue, all_months = F.col("revenue"), Window.partitionBy()
+    total = F.sum(revenue).over(all_months)
+    return sales.sales_by(Star.open(spark, source), mes=F.month("fecha")).select(
+        "mes",
+        month_name("mes").alias("nombre_mes"),
+        rounded(revenue).alias("revenue"),
+        percent(revenue, total).alias("share_pct"),
+        percent(revenue * F.count("*").over(all_months), total, 0).alias("seasonal_index"),
     )
 
 
 def weekday_profile(spark: SparkSession, source: Source) -> DataFrame:
     """On which weekdays orders and revenue come in."""
-    return (
-        sales.sales_by(Star.open(spark, source), dia_semana=weekday("fecha"))
-        .selectExpr("*", "sum(orders) OVER () AS all_orders")
-        .selectExpr(
-            "dia_semana",
-            f"{day_name('dia_semana')} AS nombre_dia",
-            "orders",
-            f"{rounded('revenue')} AS revenue",
-            f"{percent('orders', 'all_orders')} AS orders_pct",
-        )
+    return sales.sales_by(Star.open(spark, source), dia_semana=weekday("fecha")).select(
+        "dia_semana",
+        day_name("dia_semana").alias("nombre_dia"),
+        "orders",
+        rounded("revenue").alias("revenue"),
+        percent("orders", F.sum("orders").over(Window.partitionBy())).alias("orders_pct"),
     )
 
 
 def running_total_year(spark: SparkSession, source: Source, *, year: int = 2025) -> DataFrame:
     """Daily revenue and its running total through one calendar year."""
-    days = sales.sales_by(Star.open(spark, source), fecha="fecha")
-    return days.where(f"fecha BETWEEN {literal(date(year, 1, 1))} AND {literal(date(year, 12, 31))}").selectExpr(
-        "fecha",
-        f"{rounded('revenue')} AS revenue",
-        f"{rounded('sum(revenue) OVER (ORDER BY fecha ROWS UNBOUNDED PRECEDING)')} AS running_revenue",
+    so_far = Window.orderBy("fecha").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sales.sales_by(Star.open(spark, source), fecha="fecha")
+        .where(F.col("fecha").between(date(year, 1, 1), date(year, 12, 31)))
+        .select(
+            "fecha",
+            rounded("revenue").alias("revenue"),
+            rounded(F.sum("revenue").over(so_far)).alias("running_revenue"),
+        )
     )
 
 
@@ -154,8 +152,8 @@ def sales_streaks(spark: SparkSession, source: Source, *, top: int = 3) -> DataF
     days = orders.selectExpr("fecha AS first_day", "fecha AS last_day").distinct()
     return (
         merge_spans(days, within=(), max_gap_days=1)
-        .selectExpr("*", "datediff(last_day, first_day) + 1L AS streak_days")
-        .orderBy(["streak_days", "first_day"], ascending=[False, True])
+        .withColumn("streak_days", (F.datediff("last_day", "first_day") + 1).cast("bigint"))
+        .orderBy(F.desc("streak_days"), "first_day")
         .limit(top)
     )
 
@@ -165,52 +163,54 @@ def seller_scoreboard(spark: SparkSession, source: Source) -> DataFrame:
     star = Star.open(spark, source)
     totals = (
         sales.sales_and_customers_by(star, vendedor_id="vendedor_id")
+        .drop("units", "gross")
         .join(star.sellers, "vendedor_id")
-        .selectExpr("* EXCEPT (units, gross)", f"{ratio_sort_key('margin', 'revenue')} AS profitability")
+        .withColumn("profitability", ratio_sort_key("margin", "revenue"))
     )
-    return with_tied_places(totals, "revenue", "profitability").selectExpr(
+    return with_tied_places(totals, "revenue", "profitability").select(
         "vendedor_id",
-        "nombre AS vendedor",
-        "zona AS zona_vendedor",
+        F.col("nombre").alias("vendedor"),
+        F.col("zona").alias("zona_vendedor"),
         "active_customers",
         "orders",
-        f"{rounded('revenue')} AS revenue",
-        f"{ratio('revenue', 'orders')} AS mean_ticket",
-        f"{percent('margin', 'revenue')} AS margin_pct",
-        "revenue_rank AS revenue_place",
-        "profitability_rank AS margin_place",
+        rounded("revenue").alias("revenue"),
+        ratio("revenue", "orders").alias("mean_ticket"),
+        percent("margin", "revenue").alias("margin_pct"),
+        F.col("revenue_rank").alias("revenue_place"),
+        F.col("profitability_rank").alias("margin_place"),
     )
 
 
 def median_p90(spark: SparkSession, source: Source) -> DataFrame:
     """The exact median and nearest-rank 90th percentile of order value for each shop type."""
+    n = F.col("n")
     picked = values_at_positions(
         sales.tickets(Star.open(spark, source)),
         "canal",
         "net_cents",
-        lower_middle="(n + 1) div 2",
-        upper_middle="n div 2 + 1",
-        ninth_decile="(9 * n + 9) div 10",
+        lower_middle=quotient(n + 1, 2),
+        upper_middle=quotient(n, 2) + 1,
+        ninth_decile=quotient(9 * n + 9, 10),
     )
-    return picked.selectExpr(
+    return picked.select(
         "canal",
-        "n AS orders",
-        f"{rounded('lower_middle * 0.005 + upper_middle * 0.005')} AS median_ticket",
-        f"{rounded('ninth_decile * 0.01')} AS p90_ticket",
+        n.alias("orders"),
+        rounded((from_cents("lower_middle") + from_cents("upper_middle")) * Decimal("0.5")).alias("median_ticket"),
+        rounded(from_cents("ninth_decile")).alias("p90_ticket"),
     )
 
 
 def channel_reach(spark: SparkSession, source: Source, *, channel: str = "Web") -> DataFrame:
     """The number of orders, in any state, and of distinct customers that came through one order channel."""
-    orders = Star.open(spark, source).orders.where(f"canal_venta = {literal(channel)}")
-    return orders.selectExpr("count(*) AS orders", "count(DISTINCT cliente_id) AS customers")
+    orders = Star.open(spark, source).orders.where(F.col("canal_venta") == channel)
+    return orders.agg(F.count("*").alias("orders"), F.count_distinct("cliente_id").alias("customers"))
 
 
 def month_count(spark: SparkSession, source: Source, *, year: int = 2026, month: int = 7) -> DataFrame:
     """The number of orders of one month. The filter is a date range, because only that form reaches the scan."""
-    first = literal(date(year, month, 1))
-    orders = Star.open(spark, source).orders.where(f"fecha BETWEEN {first} AND last_day({first})")
-    return orders.selectExpr(f"{month_label(first)} AS anio_mes", "count(*) AS orders")
+    first = F.lit(date(year, month, 1))
+    orders = Star.open(spark, source).orders.where(F.col("fecha").between(first, F.last_day(first)))
+    return orders.agg(month_label(first).alias("anio_mes"), F.count("*").alias("orders"))
 
 
 def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
@@ -221,40 +221,54 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     total can be taken at the coarsest grain at which its distinct counts simply add up.
     """
     star = Star.open(spark, source)
-    sums = {measure: f"sum({measure})" for measure in ("orders", "units", "revenue", "margin")}
     per_order = (
         with_cents(star.lines)
         .join(sales.catalogue(star), "producto_id")
         .repartition("pedido_id")
-        .selectExpr("* EXCEPT (categoria)", "explode(array(categoria, NULL)) AS categoria")
+        .withColumn("categoria", _itself_and_total("categoria"))
         .groupBy("pedido_id", "categoria")
-        .agg(*named(units="sum(cantidad)", net_cents="sum(net_cents)", margin_cents="sum(margin_cents)"))
+        .agg(F.sum("cantidad").alias("units"), *sums("net_cents", "margin_cents"))
         .join(sales.attended_orders(star), "pedido_id")
     )
     per_customer = (
-        per_order.selectExpr("*", f"explode(array({month_start('fecha')}, NULL)) AS month")
+        per_order.withColumn("month", _itself_and_total(month_start("fecha")))
         .groupBy("cliente_id", "month", "categoria")
         .agg(
-            *named(
-                orders="count(*)", units="sum(units)", revenue=sum_cents("net_cents"), margin=sum_cents("margin_cents")
-            )
+            F.count("*").alias("orders"),
+            *sums("units"),
+            subtotal_cents("net_cents").alias("revenue"),
+            subtotal_cents("margin_cents").alias("margin"),
         )
         .join(star.customers, "cliente_id")
     )
-    per_zone = per_customer.groupBy("month", "categoria", "zona").agg(*named(customers="count(*)", **sums))
+    per_zone = per_customer.groupBy("month", "categoria", "zona").agg(
+        F.count("*").alias("active_customers"),
+        *sums("orders", "units"),
+        sum_subtotals("revenue").alias("revenue"),
+        sum_subtotals("margin").alias("margin"),
+    )
+    total_level = 4 * F.isnull("month").cast("int") + 2 * F.isnull("categoria").cast("int") + F.col("all_zones")
     return (
-        per_zone.selectExpr("* EXCEPT (zona)", "stack(2, 0, zona, 1, NULL) AS (all_zones, zona)")
-        .groupBy("month", "categoria", "all_zones", "zona")
-        .agg(*named(active_customers="sum(customers)", **sums))
-        .selectExpr(
-            "IF(month IS NULL, 4, 0) + IF(categoria IS NULL, 2, 0) + all_zones AS total_level",
-            f"{month_label('month')} AS anio_mes",
+        per_zone.groupingSets([("month", "categoria", "zona"), ("month", "categoria")], "month", "categoria", "zona")
+        .agg(F.grouping("zona").alias("all_zones"), *sums("orders", "active_customers", "units", "revenue", "margin"))
+        .select(
+            total_level.alias("total_level"),
+            month_label("month").alias("anio_mes"),
             "categoria",
             "zona",
             "orders",
             "active_customers",
             "units",
-            f"{rounded('revenue', 2)} AS revenue",
-            f"{rounded('margin', 2)} AS margin",
+            rounded("revenue", 2).alias("revenue"),
+            rounded("margin", 2).alias("margin"),
         )
     )
+
+
+def _rows_earlier(figure: str, rows: int) -> Column:
+    return F.lag(figure, rows).over(Window.orderBy("month"))
+
+
+def _itself_and_total(key: ColumnOrName) -> Column:
+    """Two rows for one: under its own ``key``, and under a null key that stands for the total."""
+    return F.explode(F.array(key, F.lit(None)))

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import HOLIDAYS, calendar_attributes, month_start
-from tallyhouse.functions.expressions import named
 from tallyhouse.operators.amounts import with_amounts
 from tallyhouse.operators.patterns import side_by_side
 from tallyhouse.sources.star import Source, Star
@@ -23,15 +23,11 @@ def line_measures(spark: SparkSession, source: Source) -> DataFrame:
     return with_amounts(Star.open(spark, source).lines)
 
 
-def with_calendar(rows: DataFrame, holidays: Sequence[str] = HOLIDAYS) -> DataFrame:
-    """Add the calendar attributes of ``fecha``. ``holidays`` are written as MM-DD."""
-    return rows.select("*", *named(**calendar_attributes("fecha", holidays)))
-
-
 def calendar_dim(spark: SparkSession, source: Source, *, holidays: Sequence[str] = HOLIDAYS) -> DataFrame:
     """Every day of the months that the orders span, so that reports can show days without activity."""
-    days = f"sequence({month_start('min(fecha)')}, last_day(max(fecha)), INTERVAL 1 DAY)"
-    return with_calendar(Star.open(spark, source).orders.selectExpr(f"explode({days}) AS fecha"), holidays)
+    span = F.sequence(month_start(F.min("fecha")), F.last_day(F.max("fecha")))
+    days = Star.open(spark, source).orders.select(F.explode(span).alias("fecha"))
+    return days.withColumns(calendar_attributes("fecha", holidays))
 
 
 def sales_wide(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,10 +38,15 @@ def sales_wide(spark: SparkSession, source: Source) -> DataFrame:
     star = Star.open(spark, source)
     sellers = star.sellers.selectExpr("vendedor_id", "nombre AS vendedor", "zona AS zona_vendedor")
     products = star.products.selectExpr("producto_id", "nombre AS producto", "categoria", "subcategoria", "marca")
-    # Customers join the headers, not the more numerous lines, and the small dimensions come after the shuffle.
-    headers = with_calendar(star.orders.join(star.customers, "cliente_id"))
-    lines = star.lines.join(headers, "pedido_id").join(sellers, "vendedor_id").join(products, "producto_id")
-    wide = with_amounts(lines).selectExpr(*WIDE_COLUMNS)
+    # Customers join the headers, not the more numerous lines. All other text is added after the shuffle.
+    wide = (
+        star.lines.join(star.orders.join(star.customers, "cliente_id").hint("merge"), "pedido_id")
+        .join(sellers, "vendedor_id")
+        .join(products, "producto_id")
+        .withColumns(calendar_attributes("fecha"))
+        .transform(with_amounts)
+        .select(WIDE_COLUMNS)
+    )
     wide.createOrReplaceTempView("sales_wide")
     return wide
 
@@ -54,8 +55,8 @@ def row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The sizes of the four main tables in one row: the first thing to look at after a load."""
     star = Star.open(spark, source)
     return side_by_side(
-        star.customers.selectExpr("count(*) AS customer_count"),
-        star.products.selectExpr("count(*) AS product_count"),
-        star.orders.selectExpr("count(*) AS order_count"),
-        star.lines.selectExpr("count(*) AS line_count"),
+        star.customers.agg(F.count("*").alias("customer_count")),
+        star.products.agg(F.count("*").alias("product_count")),
+        star.orders.agg(F.count("*").alias("order_count")),
+        star.lines.agg(F.count("*").alias("line_count")),
     )

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import first_match, literals, named
+from tallyhouse.functions.columns import first_match, sums
 from tallyhouse.functions.money import percent, ratio, rounded, share_excess
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.plans import sales
-from tallyhouse.runtime import checkpoint, concurrently
+from tallyhouse.runtime import broadcast_if_small, concurrently
+from tallyhouse.sources.schema import LINES
 from tallyhouse.sources.star import Source, Star, shared
 
 # The cumulative shares, in percent, up to which classes A and B reach.
@@ -16,38 +18,19 @@ ClassLimits = tuple[int, int]
 ABC_LIMITS: ClassLimits = (80, 95)
 
 
-@shared
-def _customer_curve(star: Star) -> DataFrame:
-    customers = sales.customer_sales(star).select("cliente_id", "razon_social", "canal", "localidad", "revenue", "margin")
-    return ranked(customers, ["margin DESC", "cliente_id"], running=["margin"])
-
-
-def _product_curve(star: Star) -> DataFrame:
-    return ranked(sales.product_sales(star), ["revenue DESC", "producto_id"], running=["revenue"])
-
-
-def _abc_class(measure: str, limits: ClassLimits) -> str:
-    """The class of a point on the curve. Whoever crosses a limit falls in the next class."""
-    within = {
-        label: f"{share_excess(f'running_{measure}', f'total_{measure}', limit)} <= 0"
-        for label, limit in zip("AB", limits, strict=True)
-    }
-    return first_match(within, "C")
-
-
 def abc_customers(spark: SparkSession, source: Source, *, limits: ClassLimits = ABC_LIMITS) -> DataFrame:
     """All customers with sales, ranked by margin and classed A, B or C along the cumulative curve."""
-    return _customer_curve(Star.open(spark, source)).selectExpr(
+    return _customer_curve(Star.open(spark, source)).select(
         "cliente_id",
         "place",
         "razon_social",
         "canal",
         "localidad",
-        f"{rounded('revenue')} AS revenue",
-        f"{rounded('margin')} AS margin",
-        f"{percent('running_margin', 'total_margin')} AS cum_margin_pct",
-        f"{percent('place', 'total_rows')} AS cum_customers_pct",
-        f"{_abc_class('margin', limits)} AS abc_class",
+        rounded("revenue").alias("revenue"),
+        rounded("margin").alias("margin"),
+        percent("running_margin", "total_margin").alias("cum_margin_pct"),
+        percent("place", "total_rows").alias("cum_customers_pct"),
+        _abc_class("margin", limits),
     )
 
 
@@ -55,16 +38,16 @@ def abc_customers_summary(spark: SparkSession, source: Source, *, limits: ClassL
     """How many customers hold how much of the margin, per ABC class."""
     return (
         _customer_curve(Star.open(spark, source))
-        .groupBy("total_rows", "total_margin", *named(abc_class=_abc_class("margin", limits)))
-        .agg(*named(customers="count(*)", revenue="sum(revenue)", margin="sum(margin)"))
-        .selectExpr(
+        .groupBy("total_rows", "total_margin", _abc_class("margin", limits))
+        .agg(F.count("*").alias("customers"), *sums("revenue", "margin"))
+        .select(
             "abc_class",
             "customers",
-            f"{percent('customers', 'total_rows')} AS customers_pct",
-            f"{rounded('revenue')} AS revenue",
-            f"{rounded('margin')} AS margin",
-            f"{percent('margin', 'total_margin')} AS margin_share_pct",
-            f"{ratio('margin', 'customers')} AS mean_margin",
+            percent("customers", "total_rows").alias("customers_pct"),
+            rounded("revenue").alias("revenue"),
+            rounded("margin").alias("margin"),
+            percent("margin", "total_margin").alias("margin_share_pct"),
+            ratio("margin", "customers").alias("mean_margin"),
         )
     )
 
@@ -73,14 +56,14 @@ def abc_products_summary(spark: SparkSession, source: Source, *, limits: ClassLi
     """How many products hold how much of the revenue, per ABC class: the size of the catalogue's tail."""
     return (
         _product_curve(Star.open(spark, source))
-        .groupBy("total_rows", "total_revenue", *named(abc_class=_abc_class("revenue", limits)))
-        .agg(*named(products="count(*)", revenue="sum(revenue)", units="sum(units)"))
-        .selectExpr(
+        .groupBy("total_rows", "total_revenue", _abc_class("revenue", limits))
+        .agg(F.count("*").alias("products"), *sums("revenue", "units"))
+        .select(
             "abc_class",
             "products",
-            f"{percent('products', 'total_rows')} AS products_pct",
-            f"{rounded('revenue')} AS revenue",
-            f"{percent('revenue', 'total_revenue')} AS revenue_share_pct",
+            percent("products", "total_rows").alias("products_pct"),
+            rounded("revenue").alias("revenue"),
+            percent("revenue", "total_revenue").alias("revenue_share_pct"),
             "units",
         )
     )
@@ -88,43 +71,59 @@ def abc_products_summary(spark: SparkSession, source: Source, *, limits: ClassLi
 
 def pareto_thresholds(spark: SparkSession, source: Source, *, targets: Sequence[int] = (50, 80, 90, 95)) -> DataFrame:
     """How many customers it takes to reach each target share of the margin, the one who crosses it included."""
+    needed = F.min("place")
     return (
         _customer_curve(Star.open(spark, source))
-        .selectExpr("*", f"explode(array({literals(targets)})) AS target_pct")
-        .where(f"{share_excess('running_margin', 'total_margin', 'target_pct')} >= 0")
+        .withColumn("target_pct", F.explode(F.lit(list(targets))))
+        .where(share_excess("running_margin", "total_margin", "target_pct") >= 0)
         .groupBy("target_pct")
-        .agg(*named(customers_needed="min(place)", customers_pct=percent("min(place)", "min(total_rows)")))
+        .agg(needed.alias("customers_needed"), percent(needed, F.min("total_rows")).alias("customers_pct"))
     )
 
 
 def delisting_candidates(spark: SparkSession, source: Source, *, limits: ClassLimits = ABC_LIMITS) -> DataFrame:
     """Class C and unsold products for catalogue review, with the number of class A customers who would miss each."""
-    star = Star.open(spark, source)
-    products, customers, purchases = concurrently(
-        spark,
-        lambda: _product_curve(star),
-        lambda: _customer_curve(star),
-        lambda: checkpoint(sales.customer_products(star)),
-    )
+    star, abc_class = Star.open(spark, source), F.col("abc_class")
+    products, customers = concurrently(spark, lambda: _product_curve(star), lambda: _customer_curve(star))
+    products = products.select("producto_id", "revenue", "last_sale", _abc_class("revenue", limits))
+    candidates = sales.catalogue(star).join(products, "producto_id", "left").where("abc_class = 'C' OR abc_class IS NULL")
+
+    # The tail of the catalogue holds few of the lines, so only these are followed to their buyers.
+    class_c = broadcast_if_small(products.where(abc_class == "C").select("producto_id"))
+    tail = star.with_tables({LINES.name: star.lines.join(class_c, "producto_id", "left_semi")})
     buyers = (
-        purchases.join(customers.selectExpr("cliente_id", f"{_abc_class('margin', limits)} AS grade"), "cliente_id")
+        sales.customer_products(tail)
+        .join(customers.select("cliente_id", _abc_class("margin", limits)), "cliente_id")
         .groupBy("producto_id")
-        .agg(*named(customers="count(*)", class_a_customers="count_if(grade = 'A')"))
+        .agg(F.count("*").alias("customers"), F.count_if(abc_class == "A").alias("class_a_customers"))
     )
-    graded = products.selectExpr("producto_id", "revenue", "last_sale", f"{_abc_class('revenue', limits)} AS grade")
-    return (
-        sales.catalogue(star)
-        .join(graded, "producto_id", "left")
-        .where("grade = 'C' OR grade IS NULL")
-        .join(buyers, "producto_id", "left")
-        .selectExpr(
-            "producto_id",
-            "producto",
-            "categoria",
-            "IF(grade IS NULL, 'unsold', 'class C') AS reason",
-            f"{rounded('coalesce(revenue, 0)', 2)} AS revenue",
-            "coalesce(customers, 0) AS customers",
-            "coalesce(class_a_customers, 0) AS class_a_customers",
-            "last_sale",
-        )
+    return candidates.join(buyers, "producto_id", "left").select(
+        "producto_id",
+        "producto",
+        "categoria",
+        F.when(abc_class.isNull(), "unsold").otherwise("class C").alias("reason"),
+        rounded(F.zeroifnull("revenue"), 2).alias("revenue"),
+        F.zeroifnull("customers").alias("customers"),
+        F.zeroifnull("class_a_customers").alias("class_a_customers"),
+        "last_sale",
     )
+
+
+@shared
+def _customer_curve(star: Star) -> DataFrame:
+    shown = ("cliente_id", "razon_social", "canal", "localidad", "revenue", "margin")
+    return ranked(sales.customer_sales(star).select(*shown), [F.desc("margin"), "cliente_id"], running=["margin"])
+
+
+def _product_curve(star: Star) -> DataFrame:
+    products = sales.product_sales(star).select("producto_id", "revenue", "units", "last_sale")
+    return ranked(products, [F.desc("revenue"), "producto_id"], running=["revenue"])
+
+
+def _abc_class(measure: str, limits: ClassLimits) -> Column:
+    """The ``abc_class`` of a point on the curve. Whoever crosses a limit falls in the next class."""
+    within = {
+        label: share_excess(f"running_{measure}", f"total_{measure}", limit) <= 0
+        for label, limit in zip("AB", limits, strict=True)
+    }
+    return first_match(within, "C").alias("abc_class")

@@ -4,32 +4,38 @@ Wherever chance is wanted it comes from a hash of the row's key, so every run ma
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import exact, quotient
 from tallyhouse.functions.dates import skip_sunday
 from tallyhouse.functions.draws import even_position, skewed_position, stratum, uniform_draw
-from tallyhouse.functions.expressions import literal, named
 from tallyhouse.functions.money import ratio
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.operators.sampling import sample_combinations
 from tallyhouse.operators.spines import numbered_copies
 from tallyhouse.plans import sales
-from tallyhouse.runtime import checkpoint
+from tallyhouse.runtime import broadcast_if_small, checkpoint
+from tallyhouse.sources.schema import LINE_FEED
 from tallyhouse.sources.star import Source, Star
 
+_DAYS_PER_MONTH = 30
+
 
 def line_numbering(spark: SparkSession, source: Source) -> DataFrame:
     """Raw incoming lines made distinct and numbered densely within their order, however long the order is."""
     content = ["producto_id", "cantidad", "precio_unitario", "descuento_pct", "costo_unitario"]
     lines = (
         Star.open(spark, source)
-        .table("stg_pedido_item")
+        .table(LINE_FEED.name)
         .where("pedido_id IS NOT NULL AND producto_id IS NOT NULL")
         .select("pedido_id", *content)
         .distinct()
     )
-    return ranked(lines, content, within=["pedido_id"]).selectExpr("pedido_id", "int(place) AS linea", *content)
+    numbered = ranked(lines, content, within=["pedido_id"])
+    return numbered.select("pedido_id", F.col("place").cast("int").alias("linea"), *content)
 
 
 def hash_assignment(spark: SparkSession, source: Source, *, group_limits: Sequence[float] = (0.12, 0.45)) -> DataFrame:
@@ -38,17 +44,14 @@ def hash_assignment(spark: SparkSession, source: Source, *, group_limits: Sequen
     Groups are numbered from 1. Each limit is the share of customers in its group and those before it.
     """
     star = Star.open(spark, source)
-    sellers = ranked(star.sellers.select("vendedor_id"), ["vendedor_id"])
+    sellers = checkpoint(star.sellers.select("vendedor_id"))
+    seller_count = sellers.count()
     group = stratum("draw", dict(enumerate(group_limits, 1)), len(group_limits) + 1)
     return (
-        star.customers.withColumn("sellers", star.sellers.selectExpr("count(*)").scalar())
-        .selectExpr(
-            "cliente_id",
-            f"{uniform_draw('cliente_id', 'freq')} AS draw",
-            f"{even_position('cliente_id', 'vend', 'sellers')} AS place",
-        )
-        .join(sellers, "place", "left")
-        .selectExpr("cliente_id", "draw", f"{group} AS campaign_group", "vendedor_id")
+        star.customers.withColumn("draw", uniform_draw("cliente_id", "freq"))
+        .withColumn("place", even_position("cliente_id", "vend", seller_count))
+        .join(broadcast_if_small(ranked(sellers, ["vendedor_id"]), seller_count), "place", "left")
+        .select("cliente_id", "draw", group.alias("campaign_group"), "vendedor_id")
     )
 
 
@@ -59,14 +62,11 @@ def skewed_pick(spark: SparkSession, source: Source, *, exponent: float = 2.2, s
     """
     star = Star.open(spark, source)
     products = checkpoint(sales.product_sales(star).select("producto_id", "producto", "units"))
+    product_count = products.count()
     return (
-        star.customers.withColumn("products", products.selectExpr("count(*)").scalar())
-        .selectExpr(
-            "cliente_id",
-            f"{uniform_draw('cliente_id', salt)} AS draw",
-            f"{skewed_position('draw', 'products', exponent)} AS place",
-        )
-        .join(ranked(products, ["units DESC", "producto_id"]), "place")
+        star.customers.withColumn("draw", uniform_draw("cliente_id", salt))
+        .withColumn("place", skewed_position("draw", product_count, exponent))
+        .join(broadcast_if_small(ranked(products, [F.desc("units"), "producto_id"]), product_count), "place")
         .select("cliente_id", "draw", "place", "producto_id", "producto")
     )
 
@@ -74,7 +74,8 @@ def skewed_pick(spark: SparkSession, source: Source, *, exponent: float = 2.2, s
 def cross_sample(spark: SparkSession, source: Source, *, size: int = 320, salt: str = "orden") -> DataFrame:
     """A reproducible sample of fixed size from all combinations of customer and category, for shelf checks."""
     star = Star.open(spark, source)
-    return sample_combinations(star.customers.select("cliente_id"), star.products.select("categoria").distinct(), size, salt)
+    customers, categories = star.customers.select("cliente_id"), star.products.select("categoria").distinct()
+    return sample_combinations(customers, categories, size, salt)
 
 
 def activity_window(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,46 +85,37 @@ def activity_window(spark: SparkSession, source: Source) -> DataFrame:
     """
     star = Star.open(spark, source)
     orders = sales.delivered_orders(star)
-    period = orders.selectExpr("struct(min(fecha) AS start, max(fecha) AS cutoff)").scalar()
+    history = orders.agg(F.struct(F.min("fecha").alias("first_day"), F.max("fecha").alias("last_day"))).scalar()
+    start, end = F.greatest("fecha_alta", "history.first_day"), F.col("history.last_day")
     return (
         orders.groupBy("cliente_id")
-        .agg(*named(orders="count(*)", last_order="max(fecha)"))
-        .join(star.customers.withColumn("period", period), "cliente_id")
-        .selectExpr(
+        .agg(F.count("*").alias("orders"), F.max("fecha").alias("last_order"))
+        .join(star.customers.withColumn("history", history), "cliente_id")
+        .where(start < end)
+        .select(
             "cliente_id",
-            "greatest(fecha_alta, period.start) AS window_start",
-            "period.cutoff AS window_end",
-            "datediff(window_end, window_start) AS window_days",
-            "datediff(window_end, last_order) AS idle_days",
+            start.alias("window_start"),
+            end.alias("window_end"),
+            F.datediff(end, start).alias("window_days"),
+            F.datediff(end, "last_order").alias("idle_days"),
             "orders",
-            f"{ratio('orders', 'window_days', 3, factor=30)} AS monthly_orders",
+            ratio("orders", F.datediff(end, start), 3, factor=_DAYS_PER_MONTH).alias("monthly_orders"),
         )
-        .where("window_days > 0")
     )
 
 
-def _planned_visits(star: Star, days: float, active_days: int) -> DataFrame:
-    """One row per active customer and order that it is expected to place in ``days`` days, at least one."""
-    expected = ratio(f"orders * {literal(days)}", "window_days")
-    active = (
-        activity_window(star.spark, star)
-        .where(f"idle_days <= {active_days:d}")
-        .selectExpr("*", f"greatest(1, bigint({expected})) AS expected_orders")
-    )
-    return numbered_copies(active, ["cliente_id"], "expected_orders", "visit_no")
-
-
 def expected_order_schedule(
     spark: SparkSession, source: Source, *, horizon_days: int = 30, active_days: int = sales.DORMANT_DAYS
 ) -> DataFrame:
     """Each active customer's usual order rate, spread evenly over the coming days as deliveries off Sundays."""
-    days_ahead = f"int(({horizon_days:d} * visit_no + expected_orders - 1) div expected_orders)"
-    return _planned_visits(Star.open(spark, source), horizon_days, active_days).selectExpr(
+    visits = F.col("expected_orders")
+    days_ahead = quotient(horizon_days * F.col("visit_no") + visits - 1, visits).cast("int")
+    return _planned_visits(Star.open(spark, source), Decimal(horizon_days), active_days).select(
         "cliente_id",
         "visit_no",
         "window_start",
-        "expected_orders",
-        f"{skip_sunday(f'date_add(window_end, {days_ahead})')} AS planned_date",
+        visits,
+        skip_sunday(F.date_add("window_end", days_ahead)).alias("planned_date"),
     )
 
 
@@ -141,13 +133,24 @@ def seasonal_boost(
 
     They are scattered over the season by hash, so that the fleet's load is even, and kept off Sundays.
     """
-    this_year = f"make_date(year(window_end), {season_month:d}, {season_day:d})"
-    draw = uniform_draw("concat(cliente_id, '-', visit_no)", "season")
-    day = f"date_add(season_start, int({draw} * {season_days:d}))"
-    return _planned_visits(Star.open(spark, source), round(30 * extra_months, 6), active_days).selectExpr(
+    this_year = F.make_date(F.year("window_end"), F.lit(season_month), F.lit(season_day))
+    season_start = F.when(this_year > F.col("window_end"), this_year).otherwise(F.add_months(this_year, 12))
+    offset = (uniform_draw(F.concat("cliente_id", F.lit("-"), "visit_no"), "season") * season_days).cast("int")
+    return _planned_visits(Star.open(spark, source), _DAYS_PER_MONTH * exact(extra_months), active_days).select(
         "cliente_id",
         "visit_no",
-        "expected_orders AS extra_orders",
-        f"add_months({this_year}, IF({this_year} > window_end, 0, 12)) AS season_start",
-        f"{skip_sunday(day)} AS planned_date",
+        F.col("expected_orders").alias("extra_orders"),
+        season_start.alias("season_start"),
+        skip_sunday(F.date_add(season_start, offset)).alias("planned_date"),
     )
+
+
+def _planned_visits(star: Star, days: Decimal, active_days: int) -> DataFrame:
+    """One row per active customer and order that it is expected to place in ``days`` days, at least one."""
+    expected = ratio(F.col("orders") * days, "window_days").cast("bigint")
+    active = (
+        activity_window(star.spark, star)
+        .where(F.col("idle_days") <= active_days)
+        .withColumn("expected_orders", F.greatest(expected, F.lit(1)))
+    )
+    return numbered_copies(active, ["cliente_id"], "expected_orders", "visit_no")

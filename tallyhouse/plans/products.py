@@ -1,13 +1,16 @@
 """Which products and categories carry the revenue, and which do not pay."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import Label, sums
 from tallyhouse.functions.dates import month_label
-from tallyhouse.functions.expressions import literal, named
 from tallyhouse.functions.money import percent, ratio, rounded, sum_cents, truncated_ratio
 from tallyhouse.operators.amounts import with_cents
-from tallyhouse.operators.patterns import top_per_group
-from tallyhouse.operators.ranking import ranked, tile_of, with_tied_places
+from tallyhouse.operators.patterns import distinct_pairs, top_per_group
+from tallyhouse.operators.ranking import first_place_of_tile, ranked, with_tied_places
 from tallyhouse.plans import sales
 from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.star import Source, Star
@@ -24,20 +27,19 @@ PIVOT_SHOP_TYPES = {
 
 def top_products(spark: SparkSession, source: Source, *, top: int = 15) -> DataFrame:
     """The products with the most revenue, as shown in whole units, with their margin and share of all sales."""
-    products = checkpoint(sales.product_sales(Star.open(spark, source)))
     return (
-        products.withColumn("total", products.selectExpr("sum(revenue)").scalar())
-        .selectExpr(
+        _with_total_revenue(sales.product_sales(Star.open(spark, source)))
+        .select(
             "producto_id",
             "producto",
             "categoria",
             "units",
-            f"{rounded('revenue')} AS revenue",
-            f"{rounded('margin')} AS margin",
-            f"{percent('margin', 'revenue')} AS margin_pct",
-            f"{percent('revenue', 'total', 2)} AS share_pct",
+            rounded("revenue").alias("revenue"),
+            rounded("margin").alias("margin"),
+            percent("margin", "revenue").alias("margin_pct"),
+            percent("revenue", "total_revenue", 2).alias("share_pct"),
         )
-        .orderBy(["revenue", "producto_id"], ascending=[False, True])
+        .orderBy(F.desc("revenue"), "producto_id")
         .limit(top)
     )
 
@@ -45,17 +47,17 @@ def top_products(spark: SparkSession, source: Source, *, top: int = 15) -> DataF
 def top_n_per_category(spark: SparkSession, source: Source, *, top: int = 3) -> DataFrame:
     """The products with the most revenue in each category, with their share of it."""
     products = sales.product_sales(Star.open(spark, source))
-    categories = products.groupBy("categoria").agg(*named(total="sum(revenue)"))
+    categories = products.groupBy("categoria").agg(F.sum("revenue").alias("category_revenue"))
     return (
-        top_per_group(products, ["categoria"], ["revenue DESC", "producto_id"], top)
+        top_per_group(products, ["categoria"], [F.desc("revenue"), "producto_id"], top)
         .join(categories, "categoria")
-        .selectExpr(
+        .select(
             "producto_id",
             "categoria",
             "place",
             "producto",
-            f"{rounded('revenue')} AS revenue",
-            f"{percent('revenue', 'total')} AS category_share_pct",
+            rounded("revenue").alias("revenue"),
+            percent("revenue", "category_revenue").alias("category_share_pct"),
         )
     )
 
@@ -63,7 +65,7 @@ def top_n_per_category(spark: SparkSession, source: Source, *, top: int = 3) ->
 def top_units_per_category(spark: SparkSession, source: Source, *, top: int = 2) -> DataFrame:
     """The best-selling products of each category by units."""
     products = sales.product_sales(Star.open(spark, source))
-    best = top_per_group(products, ["categoria"], ["units DESC", "producto_id"], top)
+    best = top_per_group(products, ["categoria"], [F.desc("units"), "producto_id"], top)
     return best.select("producto_id", "categoria", "place", "producto", "units")
 
 
@@ -71,40 +73,41 @@ def rank_family(spark: SparkSession, source: Source) -> DataFrame:
     """All sold products by the number of customers they reach, with ties broken, shared, and shared densely."""
     star = Star.open(spark, source)
     reach = (
-        sales.billable_lines(star)
+        distinct_pairs(sales.billable_lines(star), "cliente_id", "producto_id")
         .groupBy("producto_id")
-        .agg(*named(customers="count(DISTINCT cliente_id)"))
+        .agg(F.count("*").alias("customers"))
         .join(sales.catalogue(star), "producto_id")
     )
-    return ranked(with_tied_places(reach, "customers"), ["customers DESC", "producto_id"]).selectExpr(
+    return ranked(with_tied_places(reach, "customers"), [F.desc("customers"), "producto_id"]).select(
         "producto_id",
         "producto",
         "customers",
         "place",
-        "customers_rank AS shared_place",
-        "customers_dense_rank AS dense_place",
+        F.col("customers_rank").alias("shared_place"),
+        F.col("customers_dense_rank").alias("dense_place"),
     )
 
 
 def low_margin_leaders(spark: SparkSession, source: Source) -> DataFrame:
     """Top-quartile products by revenue that earn less than the company's margin, and what repricing could gain."""
     products = sales.product_sales(Star.open(spark, source))
+    revenue, margin, total_revenue, total_margin = map(F.col, ("revenue", "margin", "total_revenue", "total_margin"))
     # The margin that the product would make at the company's rate, less its own, times the company's revenue.
-    lag = "(revenue * total_margin - margin * total_revenue)"
+    lag = revenue * total_margin - margin * total_revenue
     return (
         ranked(products, ["revenue", "producto_id"], running=["revenue", "margin"])
-        .where(f"{tile_of('place', 'total_rows', 4)} = 4 AND revenue <> 0 AND total_revenue <> 0")
-        .where(f"IF((revenue > 0) = (total_revenue > 0), {lag} > 0, {lag} < 0)")
-        .selectExpr("*", f"{truncated_ratio(lag, 'total_revenue')} AS shortfall")
-        .selectExpr(
+        .where(F.col("place") >= first_place_of_tile(4, 4, F.col("total_rows")))
+        .where(F.signum(lag) * F.signum(revenue) * F.signum(total_revenue) > 0)
+        .withColumn("shortfall", truncated_ratio(lag, total_revenue))
+        .select(
             "producto_id",
             "producto",
             "categoria",
-            f"{rounded('revenue')} AS revenue",
-            f"{percent('margin', 'revenue')} AS margin_pct",
-            f"{percent('total_margin', 'total_revenue')} AS company_margin_pct",
-            f"{percent('-shortfall', 'revenue')} AS gap_points",
-            f"{rounded('shortfall')} AS potential_margin",
+            rounded(revenue).alias("revenue"),
+            percent(margin, revenue).alias("margin_pct"),
+            percent(total_margin, total_revenue).alias("company_margin_pct"),
+            percent(-F.col("shortfall"), revenue).alias("gap_points"),
+            rounded("shortfall").alias("potential_margin"),
         )
     )
 
@@ -115,28 +118,42 @@ def category_revenue(spark: SparkSession, source: Source) -> DataFrame:
     return (
         with_cents(star.lines)
         .groupBy("producto_id")
-        .agg(*named(revenue=sum_cents("net_cents")))
+        .agg(sum_cents("net_cents").alias("revenue"))
         .join(star.products, "producto_id")
         .groupBy("categoria")
-        .agg(*named(revenue=rounded("sum(revenue)", 2)))
+        .agg(rounded(F.sum("revenue"), 2).alias("revenue"))
+    )
+
+
+def category_share(spark: SparkSession, source: Source) -> DataFrame:
+    """Each category's sold products, revenue and margin, and its share of all sales."""
+    products = sales.product_sales(Star.open(spark, source))
+    categories = products.groupBy("categoria").agg(F.count("*").alias("products"), *sums("revenue", "margin"))
+    return _with_total_revenue(categories).select(
+        "categoria",
+        "products",
+        rounded("revenue").alias("revenue"),
+        percent("margin", "revenue").alias("margin_pct"),
+        percent("revenue", "total_revenue").alias("share_pct"),
     )
 
 
 def category_channel_pivot(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue by category with shop types as columns. ``total`` includes the types without a column."""
-    cells = {
-        column: rounded(f"sum(revenue) FILTER (WHERE canal = {literal(shop_type)})")
-        for column, shop_type in PIVOT_SHOP_TYPES.items()
-    }
-    spend = sales.customer_category_sales(Star.open(spark, source))
-    return spend.groupBy("categoria").agg(*named(**cells, total=rounded("sum(revenue)")))
+    return (
+        sales.product_sales_by(Star.open(spark, source), canal="canal")
+        .groupBy("categoria")
+        .agg(*_revenue_columns("canal", PIVOT_SHOP_TYPES), rounded(F.sum("revenue")).alias("total"))
+    )
 
 
 def category_quarter_pivot(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue by category with the quarters of the year as columns, all years pooled."""
-    cells = {f"q{quarter}": rounded(f"sum(revenue) FILTER (WHERE quarter = {quarter})") for quarter in (1, 2, 3, 4)}
-    quarterly = sales.product_sales_by(Star.open(spark, source), quarter="quarter(fecha)")
-    return quarterly.groupBy("categoria").agg(*named(**cells))
+    return (
+        sales.product_sales_by(Star.open(spark, source), quarter=F.quarter("fecha"))
+        .groupBy("categoria")
+        .agg(*_revenue_columns("quarter", {"q1": 1, "q2": 2, "q3": 3, "q4": 4}))
+    )
 
 
 def price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
@@ -145,38 +162,30 @@ def price_volume_bridge(spark: SparkSession, source: Source) -> DataFrame:
     Volume and price effects come from products that sold units in both months. The assortment effect is the
     rest, so the three add up to the change.
     """
-    both_years = "stack(2, month, true, add_months(month, 12), false) AS (compared, is_current)"
-    comparable = "FILTER (WHERE units > 0 AND base_units > 0)"
+    key = ["categoria", "producto_id", "month"]
+    sold = checkpoint(sales.product_month_sales(Star.open(spark, source)).select(*key, "units", "revenue"))
+    a_year_before = sold.withColumn("month", F.add_months("month", 12)).toDF(*key, "base_units", "base_revenue")
+
+    units, revenue, base_units, base_revenue = map(F.col, ("units", "revenue", "base_units", "base_revenue"))
+    comparable = (units > 0) & (base_units > 0)
+    volume_effect = ratio(base_revenue * (units - base_units), base_units, 2)
     return (
-        sales.product_month_sales(Star.open(spark, source))
-        .selectExpr("*", both_years)
-        .groupBy("categoria", "compared", "producto_id")
-        .agg(
-            *named(
-                units="sum(units) FILTER (WHERE is_current)",
-                revenue="sum(revenue) FILTER (WHERE is_current)",
-                base_units="sum(units) FILTER (WHERE NOT is_current)",
-                base_revenue="sum(revenue) FILTER (WHERE NOT is_current)",
-            )
-        )
-        .groupBy("categoria", "compared")
+        sold.join(a_year_before, key, "full")
+        .groupBy("categoria", "month")
         .agg(
-            *named(
-                revenue="sum(revenue)",
-                base_revenue="sum(base_revenue)",
-                volume=f"coalesce(sum({ratio('base_revenue * (units - base_units)', 'base_units', 2)}) {comparable}, 0)",
-                like_for_like=f"coalesce(sum(revenue - base_revenue) {comparable}, 0)",
-            )
+            *sums("revenue", "base_revenue"),
+            F.sum(F.when(comparable, volume_effect).otherwise(0)).alias("volume"),
+            F.sum(F.when(comparable, revenue - base_revenue).otherwise(0)).alias("like_for_like"),
         )
-        .where("revenue IS NOT NULL AND base_revenue IS NOT NULL")
-        .selectExpr(
+        .dropna(subset=["revenue", "base_revenue"])
+        .select(
             "categoria",
-            f"{month_label('compared')} AS anio_mes",
-            f"{rounded('base_revenue', 2)} AS base_revenue",
-            f"{rounded('revenue', 2)} AS revenue",
-            f"{rounded('volume', 2)} AS volume_effect",
-            f"{rounded('like_for_like - volume', 2)} AS price_effect",
-            f"{rounded('revenue - base_revenue - like_for_like', 2)} AS assortment_effect",
+            month_label("month").alias("anio_mes"),
+            rounded(base_revenue, 2).alias("base_revenue"),
+            rounded(revenue, 2).alias("revenue"),
+            rounded("volume", 2).alias("volume_effect"),
+            rounded(F.col("like_for_like") - F.col("volume"), 2).alias("price_effect"),
+            rounded(revenue - base_revenue - F.col("like_for_like"), 2).alias("assortment_effect"),
         )
     )
 
@@ -185,21 +194,33 @@ def product_month_series(spark: SparkSession, source: Source) -> DataFrame:
     """A gap-free monthly series for every product, so that comparisons follow the calendar and zeros show."""
     star = Star.open(spark, source)
     sold = checkpoint(sales.product_month_sales(star).select("producto_id", "month", "units", "revenue"))
-    months = sold.selectExpr("sequence(min(month), max(month), INTERVAL 1 MONTH)").scalar()
-    series = "OVER (PARTITION BY producto_id ORDER BY month)"
+    months = sold.agg(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).scalar()
+    series, step = Window.partitionBy("producto_id").orderBy("month"), F.col("step")
+    last_step_without_fall = F.max(F.when(F.col("units") < F.col("units_prev_month"), 0).otherwise(step)).over(series)
     return (
         star.products.withColumn("months", months)
-        .selectExpr("producto_id", "posexplode(months) AS (step, month)")
+        .select("producto_id", F.posexplode("months").alias("step", "month"))
         .join(sold, ["producto_id", "month"], "left")
-        .selectExpr("producto_id", "step", "month", "coalesce(units, 0) AS units", "coalesce(revenue, 0) AS revenue")
-        .selectExpr("*", f"lag(units, 1) {series} AS units_prev_month", f"lag(units, 12) {series} AS units_prev_year")
-        .selectExpr(
+        .fillna(0, ["units", "revenue"])
+        .withColumn("units_prev_month", F.lag("units", 1).over(series))
+        .select(
             "producto_id",
-            f"{month_label('month')} AS anio_mes",
+            month_label("month").alias("anio_mes"),
             "units",
-            f"{rounded('revenue', 2)} AS revenue",
+            rounded("revenue", 2).alias("revenue"),
             "units_prev_month",
-            "units_prev_year",
-            f"step - max(IF(units < units_prev_month, 0, step)) {series} AS falls_in_a_row",
+            F.lag("units", 12).over(series).alias("units_prev_year"),
+            (step - last_step_without_fall).alias("falls_in_a_row"),
         )
     )
+
+
+def _with_total_revenue(totals: DataFrame) -> DataFrame:
+    totals = checkpoint(totals)
+    return totals.withColumn("total_revenue", totals.agg(F.sum("revenue")).scalar())
+
+
+def _revenue_columns(by: str, values: Mapping[str, Label]) -> list[Column]:
+    """One column of summed revenue for each of the ``values`` of ``by``; null where there is none."""
+    key, revenue = F.col(by), F.col("revenue")
+    return [rounded(F.sum(F.when(key == value, revenue))).alias(name) for name, value in values.items()]

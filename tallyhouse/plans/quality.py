@@ -1,122 +1,111 @@
 """How far the stored data can be trusted. These checks report defects and change nothing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import first_match, sums
 from tallyhouse.functions.dates import day_name, weekday
-from tallyhouse.functions.expressions import first_match, named
 from tallyhouse.functions.money import percent, rounded, sum_cents
 from tallyhouse.functions.text import fold
 from tallyhouse.operators.amounts import with_cents
-from tallyhouse.operators.patterns import side_by_side
+from tallyhouse.operators.patterns import side_by_side, with_match
 from tallyhouse.operators.spines import day_spine
-from tallyhouse.plans.sales import DELIVERED
+from tallyhouse.plans import sales
 from tallyhouse.sources.schema import CALENDAR_PERIOD, Period
 from tallyhouse.sources.star import Source, Star
 
-# Why a line lost money. The first cause is for the systems team to fix, the second for the sales manager.
-LOSS_CAUSE = first_match({"error de carga (precio 0)": "precio_unitario = 0"}, "descuento por debajo del costo")
+_ORPHAN_CONTROLS = ["orders_without_customer", "lines_without_product", "orders_without_lines"]
+
+
+def loss_cause() -> Column:
+    """Why a line lost money. The first cause is for the systems team to fix, the second for the sales manager."""
+    return first_match({"error de carga (precio 0)": F.col("precio_unitario") == 0}, "descuento por debajo del costo")
 
 
 def dq_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Table sizes and the period that the orders span, in one row."""
-    star = Star.open(spark, source)
+    star, rows = Star.open(spark, source), F.count("*")
+    period = F.min("fecha").alias("first_date"), F.max("fecha").alias("last_date")
     return side_by_side(
-        star.customers.selectExpr("count(*) AS customer_count"),
-        star.products.selectExpr("count(*) AS product_count"),
-        star.orders.selectExpr("count(*) AS order_count", "min(fecha) AS first_date", "max(fecha) AS last_date"),
-        star.lines.selectExpr("count(*) AS line_count"),
+        star.customers.agg(rows.alias("customer_count")),
+        star.products.agg(rows.alias("product_count")),
+        star.orders.agg(rows.alias("order_count"), *period),
+        star.lines.agg(rows.alias("line_count")),
     ).select("customer_count", "product_count", "order_count", "line_count", "first_date", "last_date")
 
 
 def dq_status_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Orders by state, and the share of them that cannot be billed."""
-    return Star.open(spark, source).orders.selectExpr(
-        "count(*) AS order_count",
-        f"count_if({DELIVERED}) AS delivered",
-        "count_if(estado = 'cancelado') AS cancelled",
-        "count_if(estado = 'pendiente') AS pending",
-        f"{percent(f'count_if(NOT {DELIVERED})', 'count(*)', 2)} AS not_billable_pct",
+    state, delivered = F.col("estado"), sales.is_delivered()
+    return Star.open(spark, source).orders.agg(
+        F.count("*").alias("order_count"),
+        F.count_if(delivered).alias("delivered"),
+        F.count_if(state == "cancelado").alias("cancelled"),
+        F.count_if(state == "pendiente").alias("pending"),
+        percent(F.count_if(~delivered), F.count("*"), 2).alias("not_billable_pct"),
     )
 
 
 def dq_missing_attribute(spark: SparkSession, source: Source) -> DataFrame:
     """Customers without a zone, who drop out of every report by territory."""
-    return Star.open(spark, source).customers.selectExpr(
-        "count(*) AS customer_count",
-        "count(zona) AS with_zone",
-        "count_if(zona IS NULL) AS without_zone",
-        f"{percent('count_if(zona IS NULL)', 'count(*)', 2)} AS without_zone_pct",
+    without_zone = F.count_if(F.isnull("zona"))
+    return Star.open(spark, source).customers.agg(
+        F.count("*").alias("customer_count"),
+        F.count("zona").alias("with_zone"),
+        without_zone.alias("without_zone"),
+        percent(without_zone, F.count("*"), 2).alias("without_zone_pct"),
     )
 
 
 def dq_zero_price(spark: SparkSession, source: Source) -> DataFrame:
     """Lines loaded at price zero, and the orders that they distort."""
-    return _line_defects(Star.open(spark, source)).select("zero_price_lines", "zero_price_pct", "zero_price_orders")
+    lines = Star.open(spark, source).lines
+    free = lines.where("precio_unitario = 0").agg(
+        F.count("*").alias("zero_price_lines"), F.count_distinct("pedido_id").alias("zero_price_orders")
+    )
+    return side_by_side(free, lines.agg(F.count("*").alias("lines"))).select(
+        "zero_price_lines", percent("zero_price_lines", "lines", 3).alias("zero_price_pct"), "zero_price_orders"
+    )
 
 
 def dq_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """Orders without a customer, lines without a product and orders without lines: one row per control."""
     star = Star.open(spark, source)
-    controls = ["orders_without_customer", "lines_without_product", "orders_without_lines"]
-    return side_by_side(_orders_without_customer(star), _line_defects(star)).unpivot([], controls, "control", "row_count")
+    counts = side_by_side(_orders_without_customer(star), _line_defects(star))
+    return counts.unpivot([], _ORPHAN_CONTROLS, "control", "row_count")
 
 
 def audit_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The overview, state mix, missing zones, zero prices and orphans in one row."""
     star = Star.open(spark, source)
-    return side_by_side(
+    findings = side_by_side(
         dq_overview(spark, star),
         dq_status_mix(spark, star),
         dq_missing_attribute(spark, star),
         _line_defects(star),
         _orders_without_customer(star),
-    ).selectExpr(
-        "* EXCEPT (lines_without_product, orders_without_lines)", "lines_without_product", "orders_without_lines"
-    )
-
-
-def _orders_without_customer(star: Star) -> DataFrame:
-    strangers = star.orders.groupBy("cliente_id").count().join(star.customers, "cliente_id", "left_anti")
-    return strangers.selectExpr("coalesce(sum(count), 0) AS orders_without_customer")
-
-
-def _line_defects(star: Star) -> DataFrame:
-    """All findings that need the line table, from one scan of it."""
-    return (
-        star.lines.join(star.products.selectExpr("producto_id", "true AS listed"), "producto_id", "left")
-        .groupBy("pedido_id")
-        .agg(*named(lines="count(*)", free="count_if(precio_unitario = 0)", unlisted="count_if(listed IS NULL)"))
-        .join(star.orders, "pedido_id", "full")
-        .selectExpr(
-            "coalesce(sum(free), 0) AS zero_price_lines",
-            f"{percent('sum(free)', 'sum(lines)', 3)} AS zero_price_pct",
-            "count_if(free > 0) AS zero_price_orders",
-            "coalesce(sum(unlisted), 0) AS lines_without_product",
-            "count_if(lines IS NULL) AS orders_without_lines",
-        )
     )
+    return findings.select(*findings.drop(*_ORPHAN_CONTROLS).columns, *_ORPHAN_CONTROLS)
 
 
 def dq_overstatement(spark: SparkSession, source: Source) -> DataFrame:
     """By how much a report overstates revenue if it forgets to keep to delivered orders."""
-    star = Star.open(spark, source)
+    star, net, delivered = Star.open(spark, source), F.col("net_cents"), F.col("delivered")
     orders = star.orders.join(star.sellers, "vendedor_id", "left_semi").join(star.customers, "cliente_id", "left_semi")
+    everything, unbillable = sum_cents(net), sum_cents(F.when(~delivered, net))
     return (
         with_cents(star.lines)
         .join(star.products, "producto_id", "left_semi")
         .groupBy("pedido_id")
-        .agg(*named(net_cents="sum(net_cents)"))
-        .join(orders.selectExpr("pedido_id", f"{DELIVERED} AS delivered"), "pedido_id")
-        .selectExpr(
-            f"{sum_cents('net_cents')} AS everything",
-            f"{sum_cents('IF(delivered, net_cents, NULL)')} AS billable",
-            f"{sum_cents('IF(delivered, NULL, net_cents)')} AS unbillable",
-        )
-        .selectExpr(
-            f"{rounded('everything')} AS unfiltered_total",
-            f"{rounded('billable')} AS delivered_total",
-            f"{rounded('unbillable')} AS overstatement",
-            f"{percent('coalesce(unbillable, 0)', 'everything', 2)} AS error_pct",
+        .agg(*sums("net_cents"))
+        .join(orders.withColumn("delivered", sales.is_delivered()), "pedido_id")
+        .agg(
+            rounded(everything).alias("unfiltered_total"),
+            rounded(sum_cents(F.when(delivered, net))).alias("delivered_total"),
+            rounded(unbillable).alias("overstatement"),
+            percent(F.zeroifnull(unbillable), everything, 2).alias("error_pct"),
         )
     )
 
@@ -126,8 +115,8 @@ def dq_negative_margin(spark: SparkSession, source: Source) -> DataFrame:
     return (
         with_cents(Star.open(spark, source).lines)
         .where("margin_cents < 0")
-        .groupBy(*named(cause=LOSS_CAUSE))
-        .agg(*named(line_count="count(*)", lost_margin=rounded(sum_cents("margin_cents"))))
+        .groupBy(loss_cause().alias("cause"))
+        .agg(F.count("*").alias("line_count"), rounded(sum_cents("margin_cents")).alias("lost_margin"))
     )
 
 
@@ -137,20 +126,20 @@ def dq_inactive_days(spark: SparkSession, source: Source, *, period: Period = CA
     return (
         day_spine(spark, *period)
         .join(order_days, "fecha", "left_anti")
-        .groupBy(*named(dia_semana=weekday("fecha")))
-        .count()
-        .selectExpr("dia_semana", f"{day_name('dia_semana')} AS nombre_dia", "count AS inactive_days")
+        .groupBy(weekday("fecha").alias("dia_semana"))
+        .agg(F.count("*").alias("inactive_days"))
+        .select("dia_semana", day_name("dia_semana").alias("nombre_dia"), "inactive_days")
     )
 
 
 def dq_duplicate_names(spark: SparkSession, source: Source) -> DataFrame:
     """Business names registered more than once, whatever their case and accents, with all their ids and towns."""
-    customers = Star.open(spark, source).customers.selectExpr("*", f"{fold('razon_social')} AS name")
+    customers = Star.open(spark, source).customers.withColumn("name", fold("razon_social"))
     towns = (
-        customers.groupBy("name", *named(town=fold("localidad")))
-        .agg(*named(spelling="min(localidad)"))
+        customers.groupBy("name", fold("localidad"))
+        .agg(F.min("localidad").alias("spelling"))
         .groupBy("name")
-        .agg(*named(towns="array_join(sort_array(collect_list(spelling)), ',')"))
+        .agg(F.array_join(F.sort_array(F.collect_list("spelling")), ",").alias("towns"))
     )
     return (
         _namesakes(customers, "cliente_id", "razon_social")
@@ -161,68 +150,91 @@ def dq_duplicate_names(spark: SparkSession, source: Source) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Product names that stand under several ids, whatever their case and accents, and so split their sales."""
-    products = Star.open(spark, source).products.selectExpr("*", f"{fold('nombre')} AS name")
+    products = Star.open(spark, source).products.withColumn("name", fold("nombre"))
     return _namesakes(products, "producto_id", "nombre").selectExpr(
         "first.producto_id AS first_producto_id", "first.nombre", "copies AS products", "ids"
     )
 
 
-def _namesakes(rows: DataFrame, key: str, spelling: str) -> DataFrame:
-    """Each ``name`` held by several rows: its ``first`` row, its number of ``copies`` and their ``ids`` in order.
-
-    Ids are sorted and joined in blocks of 65,536, so the last step of a very common name only chains texts.
-    """
-    return (
-        rows.groupBy("name", *named(block=f"shiftright({key}, 16)"))
-        .agg(
-            *named(
-                first=f"min(struct({key}, {spelling}))",
-                copies="count(*)",
-                ids=f"array_join(CAST(sort_array(collect_list({key})) AS ARRAY<STRING>), ',')",
-            )
-        )
-        .groupBy("name")
-        .agg(
-            *named(
-                first="min(first)",
-                copies="sum(copies)",
-                ids="array_join(sort_array(collect_list(struct(block, ids))).ids, ',')",
-            )
-        )
-        .where("copies > 1")
-    )
-
-
 def zero_price_repair(spark: SparkSession, source: Source) -> DataFrame:
     """Propose a price for every delivered line loaded at price zero, and value the revenue lost.
 
     The price is that of the product's last real sale up to the line's day, or else its list price. The as-of
     lookup runs over one row per product and day, so the calendar bounds it for the hottest product too.
     """
-    star = Star.open(spark, source)
-    lines = star.lines.join(star.orders.where(DELIVERED).select("pedido_id", "fecha"), "pedido_id")
+    star, price = Star.open(spark, source), F.col("precio_unitario")
+    lines = star.lines.join(sales.delivered_orders(star), "pedido_id")
     # One number orders the day's lines, since a struct would turn the hash aggregate into a sort of all lines.
-    closing = "max_by(precio_unitario, pedido_id * 65536BD + linea) FILTER (WHERE precio_unitario > 0)"
-    carried = "last(price, true) OVER (PARTITION BY producto_id ORDER BY fecha ROWS UNBOUNDED PRECEDING)"
+    entry = F.when(price > 0, F.col("pedido_id") * Decimal(2**16) + F.col("linea"))
+    so_far = Window.partitionBy("producto_id").orderBy("fecha").rowsBetween(Window.unboundedPreceding, 0)
     prices = (
         lines.groupBy("producto_id", "fecha")
-        .agg(*named(price=closing, needed="bool_or(precio_unitario = 0)"))
-        .selectExpr("*", f"{carried} AS last_price")
+        .agg(F.max_by(price, entry).alias("closing_price"), F.bool_or(price == 0).alias("needed"))
+        .withColumn("last_price", F.last("closing_price", ignorenulls=True).over(so_far))
         .where("needed")
         .join(star.products, "producto_id", "left")
         .select("producto_id", "fecha", "last_price", "precio_lista")
     )
-    price_source = first_match({"sale": "last_price IS NOT NULL", "list": "precio_lista IS NOT NULL"}, "none")
+    proposed = F.coalesce("last_price", "precio_lista")
+    price_source = first_match({"sale": F.isnotnull("last_price"), "list": F.isnotnull("precio_lista")}, "none")
     return (
-        lines.where("precio_unitario = 0")
+        lines.where(price == 0)
         .join(prices, ["producto_id", "fecha"])
-        .selectExpr(
+        .select(
             "pedido_id",
             "linea",
             "producto_id",
             "fecha",
-            "coalesce(last_price, precio_lista) AS proposed_price",
-            f"{price_source} AS price_source",
-            f"{rounded('cantidad * proposed_price * (1 - descuento_pct)', 2)} AS lost_revenue",
+            proposed.alias("proposed_price"),
+            price_source.alias("price_source"),
+            rounded(F.col("cantidad") * proposed * (1 - F.col("descuento_pct")), 2).alias("lost_revenue"),
+        )
+    )
+
+
+def _orders_without_customer(star: Star) -> DataFrame:
+    buyers = with_match(star.orders.groupBy("cliente_id").count(), star.customers, "cliente_id", "known")
+    return buyers.where("NOT known").agg(F.zeroifnull(F.sum("count")).alias("orders_without_customer"))
+
+
+def _line_defects(star: Star) -> DataFrame:
+    """All findings that need the line table, from one scan of it."""
+    return (
+        with_match(star.lines, star.products, "producto_id", "listed")
+        .groupBy("pedido_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(F.col("precio_unitario") == 0).alias("free"),
+            F.count_if(~F.col("listed")).alias("unlisted"),
+        )
+        .join(star.orders, "pedido_id", "full")
+        .agg(
+            F.zeroifnull(F.sum("free")).alias("zero_price_lines"),
+            percent(F.sum("free"), F.sum("lines"), 3).alias("zero_price_pct"),
+            F.count_if(F.col("free") > 0).alias("zero_price_orders"),
+            F.zeroifnull(F.sum("unlisted")).alias("lines_without_product"),
+            F.count_if(F.isnull("lines")).alias("orders_without_lines"),
         )
     )
+
+
+def _namesakes(rows: DataFrame, key: str, spelling: str) -> DataFrame:
+    """Each ``name`` held by several rows: its ``first`` row, its number of ``copies`` and their ``ids`` in order.
+
+    Ids are sorted and joined in blocks of 65,536, so the last step of a very common name only chains texts.
+    """
+    return (
+        rows.groupBy("name", F.shiftright(key, 16).alias("block"))
+        .agg(
+            F.min(F.struct(key, spelling)).alias("first"),
+            F.count("*").alias("copies"),
+            F.array_join(F.sort_array(F.collect_list(key)).cast("array<string>"), ",").alias("ids"),
+        )
+        .groupBy("name")
+        .agg(
+            F.min("first").alias("first"),
+            *sums("copies"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("block", "ids")))["ids"], ",").alias("ids"),
+        )
+        .where("copies > 1")
+    )

@@ -1,8 +1,9 @@
 """Customer segments from quintiles of recency, frequency and monetary value, where the value is margin."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import first_match, literal, literals, lookup, named
+from tallyhouse.functions.columns import first_match, lookup, sums
 from tallyhouse.functions.money import percent, ratio, rounded, sum_cents
 from tallyhouse.operators.ranking import with_tiles
 from tallyhouse.plans import sales
@@ -39,7 +40,12 @@ SEGMENT_ACTIONS = {
     OCCASIONAL: "Mantener con esfuerzo bajo",
 }
 
-IS_AT_RISK = f"segment IN ({literals([VALUABLE_AT_RISK, AT_RISK])})"
+_TOP_SCORE = 5
+
+
+def is_at_risk() -> Column:
+    """Whether a ``segment`` is one of the two whose customers used to buy often and have stopped."""
+    return F.col("segment").isin(VALUABLE_AT_RISK, AT_RISK)
 
 
 def segmented(customers: DataFrame) -> DataFrame:
@@ -51,37 +57,31 @@ def segmented(customers: DataFrame) -> DataFrame:
     scored = with_tiles(
         customers,
         "cliente_id",
-        5,
+        _TOP_SCORE,
         r=["last_purchase"],
         f=["orders", "last_purchase"],
         m=["margin", "orders", "last_purchase"],
     )
-    return scored.selectExpr("*", f"{first_match(SEGMENT_RULES, OCCASIONAL)} AS segment")
-
-
-@shared
-def _segments(star: Star) -> DataFrame:
-    attributes = ("cliente_id", "razon_social", "canal", "localidad")
-    figures = ("last_purchase", "idle_days", "orders", "revenue", "margin")
-    return segmented(sales.customer_sales(star).select(*attributes, *figures))
+    rules = {segment: F.expr(rule) for segment, rule in SEGMENT_RULES.items()}
+    return scored.withColumn("segment", first_match(rules, OCCASIONAL))
 
 
 def rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer with sales, with its three quintiles and its segment; also the view ``rfm_scores``."""
-    scores = _segments(Star.open(spark, source)).selectExpr(
+    scores = _segments(Star.open(spark, source)).select(
         "cliente_id",
         "razon_social",
         "canal",
         "localidad",
-        "idle_days AS recency_days",
-        "orders AS frequency",
-        f"{rounded('revenue', 2)} AS revenue",
-        f"{rounded('margin', 2)} AS monetary",
+        F.col("idle_days").alias("recency_days"),
+        F.col("orders").alias("frequency"),
+        rounded("revenue", 2).alias("revenue"),
+        rounded("margin", 2).alias("monetary"),
         "last_purchase",
         "r",
         "f",
         "m",
-        "100 * r + 10 * f + m AS rfm_code",
+        F.expr("100 * r + 10 * f + m").alias("rfm_code"),
         "segment",
     )
     scores.createOrReplaceTempView("rfm_scores")
@@ -90,20 +90,20 @@ def rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 def rfm_segment_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The size and value of each segment, with the commercial action that it calls for."""
+    all_segments = Window.partitionBy()
     return (
         _segments(Star.open(spark, source))
         .groupBy("segment")
-        .agg(*named(customers="count(*)", idle_days="sum(idle_days)", orders="sum(orders)", margin="sum(margin)"))
-        .selectExpr("*", "sum(customers) OVER () AS all_customers", "sum(margin) OVER () AS all_margin")
-        .selectExpr(
+        .agg(F.count("*").alias("customers"), *sums("idle_days", "orders", "margin"))
+        .select(
             "segment",
             "customers",
-            f"{percent('customers', 'all_customers')} AS customers_pct",
-            f"{ratio('idle_days', 'customers')} AS mean_recency_days",
-            f"{ratio('orders', 'customers', 1)} AS mean_orders",
-            f"{rounded('margin')} AS margin",
-            f"{percent('margin', 'all_margin')} AS margin_share_pct",
-            f"{lookup('segment', SEGMENT_ACTIONS)} AS action",
+            percent("customers", F.sum("customers").over(all_segments)).alias("customers_pct"),
+            ratio("idle_days", "customers").alias("mean_recency_days"),
+            ratio("orders", "customers", 1).alias("mean_orders"),
+            rounded("margin").alias("margin"),
+            percent("margin", F.sum("margin").over(all_segments)).alias("margin_share_pct"),
+            lookup("segment", SEGMENT_ACTIONS).alias("action"),
         )
     )
 
@@ -114,18 +114,18 @@ def rfm_at_risk_top(
     """The at-risk customers with the most margin, for the sales manager to call."""
     return (
         _segments(Star.open(spark, source))
-        .where(IS_AT_RISK)
-        .orderBy(["margin", "cliente_id"], ascending=[False, True])
+        .where(is_at_risk())
+        .orderBy(F.desc("margin"), "cliente_id")
         .limit(top)
-        .selectExpr(
+        .select(
             "cliente_id",
             "razon_social",
             "canal",
             "localidad",
-            "idle_days AS recency_days",
-            "orders AS frequency",
-            f"{rounded('margin')} AS margin",
-            f"{ratio('margin', months)} AS monthly_margin",
+            F.col("idle_days").alias("recency_days"),
+            F.col("orders").alias("frequency"),
+            rounded("margin").alias("margin"),
+            ratio("margin", months).alias("monthly_margin"),
             "last_purchase",
         )
     )
@@ -133,21 +133,25 @@ def rfm_at_risk_top(
 
 def rfm_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Customers counted in the five-by-five grid of recency and frequency scores."""
-    cells = {f"f{score}": f"count_if(f = {score})" for score in range(1, 6)}
-    return _segments(Star.open(spark, source)).groupBy("r").agg(*named(**cells, total="count(*)"))
+    cells = [F.count_if(F.col("f") == score).alias(f"f{score}") for score in range(1, _TOP_SCORE + 1)]
+    return _segments(Star.open(spark, source)).groupBy("r").agg(*cells, F.count("*").alias("total"))
 
 
 def rfm_by_channel(spark: SparkSession, source: Source) -> DataFrame:
     """How champions, at-risk and dormant customers spread over shop types."""
-    figures = named(
-        customers="count(*)",
-        champions=f"count_if(segment = {literal(CHAMPIONS)})",
-        at_risk=f"count_if({IS_AT_RISK})",
-        dormant=f"count_if(segment = {literal(DORMANT)})",
-        mean_margin=ratio("sum(margin)", "count(*)"),
-        at_risk_pct=percent(f"count_if({IS_AT_RISK})", "count(*)"),
+    segment, customers, at_risk = F.col("segment"), F.count("*"), F.count_if(is_at_risk())
+    return (
+        _segments(Star.open(spark, source))
+        .groupBy("canal")
+        .agg(
+            customers.alias("customers"),
+            F.count_if(segment == CHAMPIONS).alias("champions"),
+            at_risk.alias("at_risk"),
+            F.count_if(segment == DORMANT).alias("dormant"),
+            ratio(F.sum("margin"), customers).alias("mean_margin"),
+            percent(at_risk, customers).alias("at_risk_pct"),
+        )
     )
-    return _segments(Star.open(spark, source)).groupBy("canal").agg(*figures)
 
 
 def rfm_segment_migration(spark: SparkSession, source: Source, *, days: int = 90) -> DataFrame:
@@ -157,29 +161,36 @@ def rfm_segment_migration(spark: SparkSession, source: Source, *, days: int = 90
     facts. Customers without sales back then come from ``sin base``.
     """
     star = Star.open(spark, source)
-    earlier = f"datediff(cutoff, fecha) >= {days:d}"
+
+    def figures(counts: Column) -> Column:
+        return F.struct(
+            F.max(F.when(counts, F.col("fecha"))).alias("last_purchase"),
+            F.count_if(counts).alias("orders"),
+            sum_cents(F.when(counts, F.col("margin_cents"))).alias("margin"),
+        )
+
     customers = checkpoint(
         sales.order_sales(star)
-        .withColumn("cutoff", sales.cutoff(star))
+        .withColumn("is_old", F.datediff(sales.cutoff(star), "fecha") >= days)
         .groupBy("cliente_id")
-        .agg(
-            *named(
-                last_purchase="max(fecha)",
-                orders="count(*)",
-                margin=sum_cents("margin_cents"),
-                old_last_purchase=f"max(fecha) FILTER (WHERE {earlier})",
-                old_orders=f"count_if({earlier})",
-                old_margin=sum_cents(f"IF({earlier}, margin_cents, 0)"),
-            )
-        )
-        .join(star.customers, "cliente_id", "left_semi")
+        .agg(figures(F.lit(True)).alias("now"), figures(F.col("is_old")).alias("before"))
+        .join(star.customers.select("cliente_id"), "cliente_id")
     )
-    back_then = customers.where("old_orders > 0").selectExpr(
-        "cliente_id", "old_last_purchase AS last_purchase", "old_orders AS orders", "old_margin AS margin"
+    now, before = concurrently(
+        spark,
+        lambda: segmented(customers.select("cliente_id", "now.*")),
+        lambda: segmented(customers.select("cliente_id", "before.*").where("orders > 0")),
     )
-    now, before = concurrently(spark, lambda: segmented(customers), lambda: segmented(back_then))
     return (
-        now.join(before.selectExpr("cliente_id", "segment AS old_segment"), "cliente_id", "left")
-        .groupBy(*named(segment_before="coalesce(old_segment, 'sin base')", segment_now="segment"))
-        .agg(*named(customers="count(*)", margin=rounded("sum(margin)", 2)))
+        now.join(before.select("cliente_id", F.col("segment").alias("segment_before")), "cliente_id", "left")
+        .fillna({"segment_before": "sin base"})
+        .groupBy("segment_before", F.col("segment").alias("segment_now"))
+        .agg(F.count("*").alias("customers"), rounded(F.sum("margin"), 2).alias("margin"))
     )
+
+
+@shared
+def _segments(star: Star) -> DataFrame:
+    attributes = ("cliente_id", "razon_social", "canal", "localidad")
+    figures = ("last_purchase", "idle_days", "orders", "revenue", "margin")
+    return segmented(sales.customer_sales(star).select(*attributes, *figures))

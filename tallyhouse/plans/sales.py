@@ -7,40 +7,33 @@ measures and columns that a report does not use.
 """
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName, aliased, sums
 from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.expressions import named
-from tallyhouse.functions.money import sum_cents
+from tallyhouse.functions.money import subtotal_cents, sum_cents, sum_subtotals
 from tallyhouse.operators.amounts import with_cents
+from tallyhouse.operators.patterns import distinct_pairs
 from tallyhouse.sources.star import Star, shared
 
-DELIVERED = "estado = 'entregado'"
-
 # Lifetime figures are spread over this many months to give a monthly impact.
 HISTORY_MONTHS = 24
 
 # A customer without a purchase for more than this many days is dormant.
 DORMANT_DAYS = 75
 
-_CENTS = ("gross_cents", "net_cents", "margin_cents")
-_MONEY = {name: sum_cents(cents) for name, cents in zip(("gross", "revenue", "margin"), _CENTS, strict=True)}
-_ORDER_MEASURES = {"orders": "count(*)", "units": "sum(units)", **_MONEY}
-_LINE_MEASURES = {"units": "sum(cantidad)", "last_sale": "max(fecha)", **_MONEY}
+# The money figures of the totals, and the columns of cents that they sum.
+_MONEY = {"gross": "gross_cents", "revenue": "net_cents", "margin": "margin_cents"}
 
 
-def delivered_orders(star: Star) -> DataFrame:
-    """All delivered orders, with or without lines, customer or seller."""
-    return star.orders.where(DELIVERED)
+def is_delivered() -> Column:
+    """Whether an order counts as revenue."""
+    return F.col("estado") == "entregado"
 
 
-def cutoff(star: Star) -> Column:
-    """The date of the latest delivered order, which stands for today in every report."""
-    return delivered_orders(star).selectExpr("max(fecha)").scalar()
-
-
-def catalogue(star: Star) -> DataFrame:
-    """The products with their name as ``producto``, and their category."""
-    return star.products.selectExpr("producto_id", "nombre AS producto", "categoria")
+def delivered_orders(star: Star) -> DataFrame:
+    """All delivered orders, with or without lines, customer or seller."""
+    return star.orders.where(is_delivered()).drop("estado")
 
 
 def attended_orders(star: Star) -> DataFrame:
@@ -49,13 +42,18 @@ def attended_orders(star: Star) -> DataFrame:
 
 
 def billable_orders(star: Star) -> DataFrame:
-    """Delivered orders whose seller and customer exist."""
-    return attended_orders(star).join(star.customers, "cliente_id", "left_semi")
+    """Delivered orders whose seller and customer exist, with the customer's shop type."""
+    return attended_orders(star).join(star.customers.select("cliente_id", "canal"), "cliente_id")
 
 
-def billable_lines(star: Star) -> DataFrame:
-    """The lines of billable orders, with their amounts in cents. Their product is still to be checked."""
-    return with_cents(star.lines).join(billable_orders(star), "pedido_id")
+def cutoff(star: Star) -> Column:
+    """The date of the latest delivered order, which stands for today in every report."""
+    return delivered_orders(star).agg(F.max("fecha")).scalar()
+
+
+def catalogue(star: Star) -> DataFrame:
+    """The products with their name as ``producto``, and their category."""
+    return star.products.select("producto_id", F.col("nombre").alias("producto"), "categoria")
 
 
 @shared
@@ -64,61 +62,90 @@ def order_sales(star: Star) -> DataFrame:
 
     An order has at most 2**16 lines, so its sums fit a long. Its customer is still to be checked.
     """
-    sums = {column: f"sum({column})" for column in (*_CENTS, "discount_mils")}
     return (
         with_cents(star.lines)
         .join(star.products, "producto_id", "left_semi")
         .groupBy("pedido_id")
-        .agg(*named(lines="count(*)", units="sum(cantidad)", **sums))
+        .agg(F.count("*").alias("lines"), F.sum("cantidad").alias("units"), *sums(*_MONEY.values(), "discount_mils"))
         .join(attended_orders(star), "pedido_id")
     )
 
 
-@shared
-def customer_sales(star: Star) -> DataFrame:
-    """One row per customer with sales: its attributes, lifetime totals and ``idle_days`` up to the cut-off."""
+def tickets(star: Star) -> DataFrame:
+    """One row per order with sales, with its customer's shop type. ``net_cents`` is the order's value."""
+    return order_sales(star).join(star.customers.select("cliente_id", "canal"), "cliente_id")
+
+
+def sales_by(star: Star, **keys: ColumnOrName) -> DataFrame:
+    """Orders, units, revenue and margin per value of ``keys``, which are computed from an order."""
+    return tickets(star).groupBy(*aliased(keys)).agg(*_order_counts(), *_revenue_and_margin())
+
+
+def sales_and_customers_by(star: Star, **keys: ColumnOrName) -> DataFrame:
+    """As ``sales_by``, with the ``gross`` amount and the exact number of ``active_customers``."""
     return (
-        customer_order_totals(order_sales(star))
-        .join(star.customers.withColumn("cutoff", cutoff(star)), "cliente_id")
-        .selectExpr("* EXCEPT (cutoff)", "datediff(cutoff, last_purchase) AS idle_days")
+        order_sales(star)
+        .groupBy("cliente_id", *aliased(keys))
+        .agg(*_order_counts(), *(subtotal_cents(cents).alias(name) for name, cents in _MONEY.items()))
+        .join(star.customers, "cliente_id", "left_semi")
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("active_customers"),
+            *sums("orders", "units"),
+            *(sum_subtotals(name).alias(name) for name in _MONEY),
+        )
     )
 
 
-def customer_order_totals(orders: DataFrame) -> DataFrame:
-    """Rows of ``order_sales`` summed per customer."""
-    return orders.groupBy("cliente_id").agg(
-        *named(
-            first_purchase="min(fecha)",
-            last_purchase="max(fecha)",
-            lines="sum(lines)",
-            discount_mils="sum(discount_mils)",
-            **_ORDER_MEASURES,
+def customer_order_totals(star: Star) -> DataFrame:
+    """The lifetime totals of every ``cliente_id`` in ``order_sales``, known or not."""
+    return (
+        order_sales(star)
+        .groupBy("cliente_id")
+        .agg(
+            F.min("fecha").alias("first_purchase"),
+            F.max("fecha").alias("last_purchase"),
+            *_order_counts(),
+            *sums("lines", "discount_mils"),
+            *_revenue_and_margin(),
         )
     )
 
 
-def sales_by(star: Star, **keys: str) -> DataFrame:
-    """Orders, units, gross, revenue and margin per value of ``keys``, which are expressions over an order."""
-    known = order_sales(star).join(star.customers, "cliente_id", "left_semi")
-    return known.groupBy(*named(**keys)).agg(*named(**_ORDER_MEASURES))
+@shared
+def customer_sales(star: Star) -> DataFrame:
+    """One row per customer with sales: its attributes, lifetime totals and ``idle_days`` up to the cut-off."""
+    return (
+        customer_order_totals(star)
+        .join(star.customers.withColumn("cutoff", cutoff(star)), "cliente_id")
+        .withColumn("idle_days", F.datediff("cutoff", "last_purchase"))
+        .drop("cutoff")
+    )
 
 
-def sales_and_customers_by(star: Star, **keys: str) -> DataFrame:
-    """As ``sales_by``, with the exact number of ``active_customers``."""
+def customer_products(star: Star) -> DataFrame:
+    """Each customer and product that meet in an attended order, once. Both are still to be checked."""
+    return distinct_pairs(star.lines.join(attended_orders(star), "pedido_id"), "cliente_id", "producto_id")
+
+
+@shared
+def billable_lines(star: Star) -> DataFrame:
+    """The lines of billable orders, with day, customer, shop type and cents. Their product is still to be checked."""
     return (
-        order_sales(star)
-        .groupBy("cliente_id", *named(**keys))
-        .agg(*named(**_ORDER_MEASURES))
-        .join(star.customers, "cliente_id", "left_semi")
-        .groupBy(*keys)
-        .agg(*named(active_customers="count(*)", **{measure: f"sum({measure})" for measure in _ORDER_MEASURES}))
+        with_cents(star.lines)
+        .join(billable_orders(star), "pedido_id")
+        .select("fecha", "cliente_id", "canal", "producto_id", "cantidad", "net_cents", "margin_cents")
     )
 
 
-def product_sales_by(star: Star, **keys: str) -> DataFrame:
+def product_sales_by(star: Star, **keys: ColumnOrName) -> DataFrame:
     """Units, money and ``last_sale`` per product and value of ``keys``, with the product's name and category."""
-    totals = billable_lines(star).groupBy("producto_id", *named(**keys)).agg(*named(**_LINE_MEASURES))
-    return totals.join(catalogue(star), "producto_id")
+    return (
+        billable_lines(star)
+        .groupBy("producto_id", *aliased(keys))
+        .agg(F.sum("cantidad").alias("units"), F.max("fecha").alias("last_sale"), *_revenue_and_margin())
+        .join(catalogue(star), "producto_id")
+    )
 
 
 @shared
@@ -132,24 +159,9 @@ def product_month_sales(star: Star) -> DataFrame:
     return product_sales_by(star, month=month_start("fecha"))
 
 
-@shared
-def customer_category_sales(star: Star) -> DataFrame:
-    """One row per customer and category with sales: ``revenue``, ``last_sale`` and the customer's shop type."""
-    return (
-        with_cents(star.lines)
-        .join(catalogue(star), "producto_id")
-        .join(attended_orders(star), "pedido_id")
-        .groupBy("cliente_id", "categoria")
-        .agg(*named(revenue=_MONEY["revenue"], last_sale="max(fecha)"))
-        .join(star.customers.select("cliente_id", "canal"), "cliente_id")
-    )
-
-
-def tickets(star: Star) -> DataFrame:
-    """One row per order with sales, with its customer's shop type. ``net_cents`` is the order's value."""
-    return order_sales(star).join(star.customers.select("cliente_id", "canal"), "cliente_id")
+def _order_counts() -> list[Column]:
+    return [F.count("*").alias("orders"), *sums("units")]
 
 
-def customer_products(star: Star) -> DataFrame:
-    """Each customer and product that meet in an attended order, once. Both are still to be checked."""
-    return star.lines.join(attended_orders(star), "pedido_id").select("cliente_id", "producto_id").distinct()
+def _revenue_and_margin() -> list[Column]:
+    return [sum_cents(_MONEY[name]).alias(name) for name in ("revenue", "margin")]

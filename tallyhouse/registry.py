@@ -25,9 +25,9 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def options(function: Callable[..., DataFrame]) -> dict[str, object]:
-    """An entry point's keyword options with their defaults."""
-    return dict(function.__kwdefaults__ or {})
+def options(function: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """An entry point's keyword options."""
+    return [option for option in inspect.signature(function).parameters.values() if option.kind is option.KEYWORD_ONLY]
 
 
 def _is_entry_point(function: Callable) -> bool:

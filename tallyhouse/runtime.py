@@ -1,4 +1,4 @@
-"""What jobs need from the cluster: a shared scratch folder, reliable checkpoints and concurrent actions."""
+"""What jobs need from the cluster: a shared folder, results that outlive executors, size checks and threads."""
 
 import tempfile
 import uuid
@@ -11,14 +11,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName
+
 T = TypeVar("T")
 
-# The session setting for the most rows, of a few narrow columns, that are broadcast or left to a single task.
-SMALL_ROWS = "spark.tallyhouse.smallRows"
-_DEFAULT_SMALL_ROWS = 250_000
+# Session settings for the most rows, of a few narrow columns, that are broadcast, and that are left to one task.
+BROADCAST_ROWS = "spark.tallyhouse.broadcastRows"
+SINGLE_TASK_ROWS = "spark.tallyhouse.singleTaskRows"
+_DEFAULT_LIMITS = {BROADCAST_ROWS: 1_000_000, SINGLE_TASK_ROWS: 50_000}
 
-_CONCURRENT_ACTIONS = 8
-_checkpointed: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_in_shared_folder: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,34 +45,59 @@ def target_folder(spark: SparkSession, target: str | None) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    if rows not in _checkpointed:
+    if rows not in _in_shared_folder:
         shared_folder(rows.sparkSession)
         rows = rows.checkpoint()
-        _checkpointed.add(rows)
+        _in_shared_folder.add(rows)
     return rows
 
 
-def is_small(spark: SparkSession, row_count: int) -> bool:
-    """Whether so many narrow rows may be broadcast or left to a single task."""
-    return row_count <= int(spark.conf.get(SMALL_ROWS, str(_DEFAULT_SMALL_ROWS)))
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """As ``checkpoint``, but in Parquet, for large results: it is far smaller, and readers can skip columns."""
+    if rows not in _in_shared_folder:
+        path = f"{shared_folder(rows.sparkSession)}/scratch-{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        _in_shared_folder.add(rows)
+    return rows
+
+
+def fits_one_task(spark: SparkSession, row_count: int) -> bool:
+    """Whether so many narrow rows may be left to a single task."""
+    return row_count <= _limit(spark, SINGLE_TASK_ROWS)
+
 
+def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Mark narrow ``rows`` for broadcast if they are few; otherwise they are joined by a shuffle.
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow, counted ``rows`` for broadcast if they are few; otherwise they are joined by a shuffle."""
-    return F.broadcast(rows) if is_small(rows.sparkSession, row_count) else rows
+    Without a ``row_count`` they are checkpointed and counted.
+    """
+    if row_count is None:
+        rows = checkpoint(rows)
+        row_count = rows.count()
+    return F.broadcast(rows) if row_count <= _limit(rows.sparkSession, BROADCAST_ROWS) else rows
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Deal rows out to all tasks before they fan out.
 
     The partition count is explicit because adaptive execution would merge partitions by their present size.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at the same time, in the caller's job group, and return their results in order."""
     shared_folder(spark)
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _limit(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))

@@ -7,6 +7,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The allowed values of the three code columns.
 SHOP_TYPES = ("Kiosco", "Almacén", "Autoservicio", "Minimercado", "Supermercado", "Distribuidor")
 ORDER_CHANNELS = ("Preventa", "WhatsApp", "Mostrador", "Web")
@@ -21,7 +24,7 @@ CALENDAR_TABLE = "dim_calendario"
 SHEET_TABLE = "mv_ficha_cliente"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """A table's columns with their types, and the rules that its rows must meet.
 
@@ -43,7 +46,7 @@ class TableSpec:
         return [column for column in self.columns if column not in self.optional]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class FeedSpec:
     """A table of change messages, each of which carries a whole new row of ``target``.
 
@@ -61,10 +64,9 @@ class FeedSpec:
         flag = {"borrado": "boolean"} if self.deletions else {}
         return {"mensaje_id": "bigint", "registrado_en": "timestamp_ltz", **flag, **self.target.columns}
 
-    @property
-    def is_deletion(self) -> str:
+    def is_deletion(self) -> Column:
         """The condition, never null, under which a message deletes its row."""
-        return "(borrado IS TRUE)" if self.deletions else "false"
+        return F.col("borrado").eqNullSafe(True) if self.deletions else F.lit(False)
 
 
 SELLERS = TableSpec(

@@ -2,12 +2,12 @@
 
 import os
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Hashable, Mapping
 from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.runtime import checkpoint
+from tallyhouse.runtime import scratch_table
 from tallyhouse.sources import schema
 from tallyhouse.sources.tables import StoredTable
 
@@ -35,15 +35,15 @@ FILE_FORMATS = {
 class Star:
     """The model's tables, each opened on first use by ``open_table(name)``.
 
-    ``Star(spark, spark.table)`` reads from the catalog and ``Star(spark, frames.get)`` from given DataFrames.
+    The class methods cover the usual places. ``Star(spark, frames.get)`` takes a dict of DataFrames from anywhere.
     """
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], *, sharing: bool = False):
         self.spark = spark
         self.table = cache(open_table)
         self._sharing = sharing
-        self._results: dict[Callable, DataFrame] = {}
-        self._locks: dict[Callable, threading.Lock] = {}
+        self._results: dict[tuple, DataFrame] = {}
+        self._locks: dict[tuple, threading.Lock] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source: "Source", file_format: str = "parquet") -> "Star":
@@ -63,6 +63,11 @@ class Star:
         """The star that a full load wrote to ``folder``."""
         return cls(spark, lambda name: StoredTable(spark, folder, name).read())
 
+    @classmethod
+    def in_catalog(cls, spark: SparkSession, database: str) -> "Star":
+        """The star whose tables or views lie in a ``database`` of the session's catalog."""
+        return cls(spark, lambda name: spark.table(f"{database}.{name}"))
+
     @property
     def sellers(self) -> DataFrame:
         return self.table(schema.SELLERS.name)
@@ -91,24 +96,25 @@ class Star:
         """This star for a run of several reports, which then compute each ``@shared`` result only once."""
         return self if self._sharing else Star(self.spark, self.table, sharing=True)
 
-    def result_of(self, build: Callable[["Star"], DataFrame]) -> DataFrame:
-        """``build(self)``: lazy as a rule, but checkpointed and remembered by a sharing star."""
+    def result_of(self, build: Callable[..., DataFrame], *arguments: Hashable) -> DataFrame:
+        """``build(self, *arguments)``: lazy as a rule, but written once and remembered by a sharing star."""
         if not self._sharing:
-            return build(self)
-        with self._locks.setdefault(build, threading.Lock()):
-            if build not in self._results:
-                self._results[build] = checkpoint(build(self))
-            return self._results[build]
+            return build(self, *arguments)
+        call = (build, *arguments)
+        with self._locks.setdefault(call, threading.Lock()):
+            if call not in self._results:
+                self._results[call] = scratch_table(build(self, *arguments))
+            return self._results[call]
 
 
 Source = str | os.PathLike | Star
 
 
-def shared(build: Callable[[Star], DataFrame]) -> Callable[[Star], DataFrame]:
+def shared(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Mark an intermediate result that several reports start from."""
 
     @wraps(build)
-    def result(star: Star) -> DataFrame:
-        return star.result_of(build)
+    def result(star: Star, *arguments: Hashable) -> DataFrame:
+        return star.result_of(build, *arguments)
 
     return result

@@ -4,43 +4,45 @@ State is keyed by message or reduced by commutative aggregates, so arrival order
 with a flood of messages is combined inside each task before the shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import first_match, named
+from tallyhouse.functions.columns import first_match
 from tallyhouse.functions.text import listed_code
-from tallyhouse.operators.amounts import EXACT_MARGIN, EXACT_NET
+from tallyhouse.operators.amounts import exact_amount
 from tallyhouse.operators.constraints import with_defaults
 from tallyhouse.operators.patterns import latest_per_key, stacked
-from tallyhouse.plans.quality import LOSS_CAUSE
+from tallyhouse.plans.quality import loss_cause
 from tallyhouse.plans.sales import catalogue
 from tallyhouse.runtime import target_folder
 from tallyhouse.sources.schema import LINE_FEED, LINES, MESSAGE_ORDER, ORDER_FEED, ORDER_STATES
 from tallyhouse.sources.star import Star
-from tallyhouse.sources.tables import StoredTable
-from tallyhouse.streaming.runner import keep_current, read_stream, store_batch
+from tallyhouse.streaming.runner import Batch, keep_current, read_stream
 
-# The state that an order message announces; null if it names none that the model knows.
-_STATE = f"IF({ORDER_FEED.is_deletion}, 'borrado', {listed_code('estado', ORDER_STATES)})"
+_DELETED = "borrado"
+_SECONDS_PER_HOUR = 3600
+
+# Messages are not checked, so their amounts may be far larger than those of a stored line.
+_RAW_AMOUNT = "decimal(24,2)"
 
 
 def stream_order_state(
     spark: SparkSession, source: str, *, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each order's current state, with when it last changed, was first seen and was first delivered."""
+    made_at = F.col("registrado_en")
     states = (
         read_stream(spark, source, ORDER_FEED.name, files_per_batch)
-        .selectExpr(*MESSAGE_ORDER, "pedido_id", f"{_STATE} AS state")
-        .where("pedido_id IS NOT NULL AND state IS NOT NULL")
+        .select(*MESSAGE_ORDER, "pedido_id", _announced_state())
+        .dropna(subset=["pedido_id", "state"])
         .dropDuplicates(["mensaje_id"])
         .groupBy("pedido_id")
         .agg(
-            *named(
-                state=f"max_by(state, struct({', '.join(MESSAGE_ORDER)}))",
-                changed_at="max(registrado_en)",
-                first_seen_at="min(registrado_en)",
-                first_delivered_at="min(IF(state = 'entregado', registrado_en, NULL))",
-                messages="count(*)",
-            )
+            F.max_by("state", F.struct(*MESSAGE_ORDER)).alias("state"),
+            F.max(made_at).alias("changed_at"),
+            F.min(made_at).alias("first_seen_at"),
+            F.min(F.when(F.col("state") == "entregado", made_at)).alias("first_delivered_at"),
+            F.count("*").alias("messages"),
         )
     )
     return keep_current(states, target_folder(spark, target), "order_state", key=["pedido_id"])
@@ -50,15 +52,22 @@ def stream_status_mix(
     spark: SparkSession, source: str, *, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the mix of delivered, cancelled, pending, deleted and unusable order messages per UTC hour."""
-    states = {"delivered": "entregado", "cancelled": "cancelado", "pending": "pendiente", "deleted": "borrado"}
-    counts = {column: f"count_if(state = '{state}')" for column, state in states.items()}
-    seconds = "unix_seconds(registrado_en)"
+    state, seconds = F.col("state"), F.unix_seconds("registrado_en")
+    # date_trunc would cut at the hours of the session's time zone.
+    hour_start = F.timestamp_seconds(seconds - F.pmod(seconds, _SECONDS_PER_HOUR))
     hours = (
         read_stream(spark, source, ORDER_FEED.name, files_per_batch)
-        .selectExpr("mensaje_id", f"timestamp_seconds({seconds} - pmod({seconds}, 3600)) AS hour_start", f"{_STATE} AS state")
+        .select("mensaje_id", hour_start.alias("hour_start"), _announced_state())
         .dropDuplicates(["mensaje_id"])
         .groupBy("hour_start")
-        .agg(*named(messages="count(*)", **counts, unusable="count_if(state IS NULL)"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(state == "entregado").alias("delivered"),
+            F.count_if(state == "cancelado").alias("cancelled"),
+            F.count_if(state == "pendiente").alias("pending"),
+            F.count_if(state == _DELETED).alias("deleted"),
+            F.count_if(state.isNull()).alias("unusable"),
+        )
     )
     return keep_current(hours, target_folder(spark, target), "status_mix", key=["hour_start"])
 
@@ -69,7 +78,7 @@ def stream_line_alerts(
     """Raise one alert for each line message at price zero or below cost, before it reaches a report."""
     alerts = (
         with_defaults(read_stream(spark, source, LINE_FEED.name, files_per_batch), LINES)
-        .selectExpr("*", f"CAST({EXACT_MARGIN} AS DECIMAL(24, 2)) AS margin", f"{LOSS_CAUSE} AS cause")
+        .withColumns({"margin": exact_amount("margen").cast(_RAW_AMOUNT), "cause": loss_cause()})
         .where("precio_unitario = 0 OR margin < 0")
         .dropDuplicates(["mensaje_id"])
         .join(catalogue(Star.open(spark, source)), "producto_id", "left")
@@ -88,33 +97,40 @@ def stream_order_amounts(
     the current parts of the orders that it touches and sums them anew. Deleted orders stay stored, marked, in
     case a later message revives them.
     """
-    target, name, key = target_folder(spark, target), "order_amounts", ["pedido_id"]
+    name, parts_table, key = "order_amounts", "order_parts", ["pedido_id"]
     headers = (
         read_stream(spark, source, ORDER_FEED.name, files_per_batch)
-        .where("pedido_id IS NOT NULL")
+        .dropna(subset=key)
         .select(*MESSAGE_ORDER, "pedido_id", "borrado", "cliente_id", "estado")
     )
     lines = (
         with_defaults(read_stream(spark, source, LINE_FEED.name, files_per_batch), LINES)
         .dropna(subset=["pedido_id", "linea", "cantidad", "precio_unitario"])
-        .selectExpr(*MESSAGE_ORDER, "pedido_id", "linea", f"CAST({EXACT_NET} AS DECIMAL(24, 2)) AS net")
+        .select(*MESSAGE_ORDER, "pedido_id", "linea", exact_amount("importe_neto").cast(_RAW_AMOUNT).alias("net"))
+    )
+
+    def add_parts(parts: DataFrame, batch: Batch) -> None:
+        if (earlier := batch.stored(parts_table)) is not None:
+            parts = parts.unionByName(earlier.join(parts.select(key).distinct(), key, "left_semi"))
+        current = batch.store_and_read(parts_table, latest_per_key(parts, LINES.key, MESSAGE_ORDER), key)
+        batch.store(name, _order_amounts(current), key)
+
+    amounts = keep_current(stacked([headers, lines]), target_folder(spark, target), name, on_batch=add_parts)
+    return amounts.where("NOT deleted").drop("deleted")
+
+
+def _announced_state() -> Column:
+    """The ``state`` that an order message announces; null if it names none that the model knows."""
+    return F.when(ORDER_FEED.is_deletion(), _DELETED).otherwise(listed_code("estado", ORDER_STATES)).alias("state")
+
+
+def _order_amounts(parts: DataFrame) -> DataFrame:
+    lines = F.count("linea")
+    return parts.groupBy("pedido_id").agg(
+        F.max("cliente_id").alias("cliente_id"),
+        F.max("estado").alias("estado"),
+        lines.alias("line_count"),
+        F.zeroifnull(F.sum("net")).cast(_RAW_AMOUNT).alias("amount"),
+        first_match({"no lines": lines == 0, "no header": lines == F.count("*")}, "complete").alias("match_state"),
+        F.bool_or(ORDER_FEED.is_deletion()).alias("deleted"),
     )
-    figures = {
-        "cliente_id": "max(cliente_id)",
-        "estado": "max(estado)",
-        "line_count": "count(linea)",
-        "amount": "CAST(coalesce(sum(net), 0) AS DECIMAL(24, 2))",
-        "match_state": first_match({"no lines": "count(linea) = 0", "no header": "count(linea) = count(*)"}, "complete"),
-        "deleted": f"bool_or({ORDER_FEED.is_deletion})",
-    }
-
-    def add_parts(parts: DataFrame, batch_id: int) -> None:
-        stored = StoredTable(parts.sparkSession, target, "order_parts")
-        if stored.exists:
-            touched = stored.read().drop("batch").join(parts.select(*key).distinct(), key, "left_semi")
-            parts = parts.unionByName(touched)
-        current = latest_per_key(parts, LINES.key, MESSAGE_ORDER).selectExpr("*", f"{batch_id}L AS batch")
-        current = store_batch(current, batch_id, target, "order_parts", key).read().where(f"batch = {batch_id}")
-        store_batch(current.groupBy(*key).agg(*named(**figures)), batch_id, target, name, key)
-
-    return keep_current(stacked([headers, lines]), target, name, on_batch=add_parts).where("NOT deleted").drop("deleted")

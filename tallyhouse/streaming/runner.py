@@ -1,16 +1,54 @@
 """Reading tables as streams, and storing each micro-batch exactly once."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.schema import SCHEMAS
 from tallyhouse.sources.tables import StoredTable
 
-BatchHandler = Callable[[DataFrame, int], None]
-
+_BATCH_COLUMN = "batch"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch's access to the tables under ``target``.
+
+    Spark replays a batch that was stopped half way. Each table records the number of the last batch that it took,
+    together with the rows, so a replay completes the tables that lack the batch and leaves the others alone.
+    """
+
+    spark: SparkSession
+    target: str
+    number: int
+
+    def stored(self, name: str) -> DataFrame | None:
+        """The rows that the table holds so far, if it exists."""
+        table = StoredTable(self.spark, self.target, name)
+        return table.read().drop(_BATCH_COLUMN) if table.exists else None
+
+    def store(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> StoredTable:
+        """Add this batch's ``rows`` to a table. With a ``key``, they displace all earlier rows of their keys."""
+        table = StoredTable(self.spark, self.target, name)
+        if not table.exists or table.notes["batch"] < self.number:
+            return table.add(rows, key=key, batch=self.number)
+        if table.notes["batch"] > self.number:
+            raise RuntimeError(f"Table {name} is ahead of its stream's checkpoint; start over with a new target.")
+        # Stateful operators commit a batch only once its output has been read.
+        rows.write.format("noop").mode("append").save()
+        return table
+
+    def store_and_read(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """As ``store``, but return this batch's rows as they were first stored, even in a replay."""
+        table = self.store(name, rows.withColumn(_BATCH_COLUMN, F.lit(self.number).cast("bigint")), key)
+        return table.read().where(F.col(_BATCH_COLUMN) == self.number).drop(_BATCH_COLUMN)
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -22,20 +60,12 @@ def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: i
     return reader.parquet(f"{source}/{{{table}.parquet}}")
 
 
-def store_batch(rows: DataFrame, batch_id: int, target: str, name: str, key: Sequence[str] = ()) -> StoredTable:
-    """Add a micro-batch's rows to a stored table, unless a run that stopped right afterwards already has."""
-    table = StoredTable(rows.sparkSession, target, name)
-    if not table.exists or table.notes["batch"] < batch_id:
-        return table.add(rows, key=key, batch=batch_id)
-    if table.notes["batch"] > batch_id:
-        raise RuntimeError(f"Table {name} is ahead of its stream's checkpoint; start over with a new target.")
-    # Stateful operators commit a batch only once its output has been read.
-    rows.write.format("noop").mode("append").save()
-    return table
-
-
 def keep_current(
-    stream: DataFrame, target: str, name: str, key: Sequence[str] = (), on_batch: BatchHandler | None = None
+    stream: DataFrame,
+    target: str,
+    name: str,
+    key: Sequence[str] = (),
+    on_batch: Callable[[DataFrame, Batch], object] | None = None,
 ) -> DataFrame:
     """Run ``stream`` over all files that have arrived, and return the stored table ``name``.
 
@@ -43,29 +73,37 @@ def keep_current(
     ``on_batch`` takes over from that default. Offsets and state lie beside the table, so the next run resumes.
     """
     spark = stream.sparkSession
-    on_batch = on_batch or (lambda rows, batch_id: store_batch(rows, batch_id, target, name, key))
+    on_batch = on_batch or (lambda rows, batch: batch.store(name, rows, key))
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{target}/{name}/stream")
         .trigger(availableNow=True)
-        .foreachBatch(on_batch)
+        .foreachBatch(lambda rows, number: on_batch(rows, Batch(rows.sparkSession, target, number)))
     )
-
-    # State without a watermark only grows, so it belongs on disk unless the session has made its own choice.
-    # A query copies the session's settings as it starts.
-    unset = spark.conf.get(_STATE_STORE, None) is None
-    if unset:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
+    with _state_on_disk(spark):
         query = writer.start()
-    finally:
-        if unset:
-            spark.conf.unset(_STATE_STORE)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
     if not StoredTable(spark, target, name).exists:
-        on_batch(spark.createDataFrame([], stream.schema), -1)
+        on_batch(spark.createDataFrame([], stream.schema), Batch(spark, target, -1))
     return StoredTable(spark, target, name).read()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State without a watermark only grows, so it belongs in RocksDB unless the session has made its own choice.
+
+    A query copies the session's settings as it starts, so the session is left as it was right afterwards.
+    """
+    with _starting:
+        unset = spark.conf.get(_STATE_STORE, None) is None
+        if unset:
+            spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            yield
+        finally:
+            if unset:
+                spark.conf.unset(_STATE_STORE)

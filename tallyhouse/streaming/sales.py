@@ -1,16 +1,16 @@
 """Live sales figures from the streams of order lines and orders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.expressions import named
+from tallyhouse.functions.columns import sums
 from tallyhouse.functions.money import rounded, sum_cents
-from tallyhouse.operators.patterns import merge_spans
+from tallyhouse.operators.patterns import merge_spans, with_match
 from tallyhouse.plans import sales
 from tallyhouse.runtime import checkpoint, target_folder
 from tallyhouse.sources.schema import LINES, ORDERS
 from tallyhouse.sources.star import Star
-from tallyhouse.sources.tables import StoredTable
-from tallyhouse.streaming.runner import keep_current, read_stream, store_batch
+from tallyhouse.streaming.runner import Batch, keep_current, read_stream
 
 
 def stream_daily_sales(
@@ -19,38 +19,36 @@ def stream_daily_sales(
     """Keep daily sales per order channel current while order lines arrive.
 
     Sums simply add up from batch to batch. To count an order once even if its lines arrive apart, each batch's
-    order totals are stored first, marked with whether the order was new then.
+    order totals are first entered in a ledger, marked with whether the order was new then.
     """
-    target = target_folder(spark, target)
-    name, key = "daily_sales", ["fecha", "canal_venta"]
+    name, ledger, key = "daily_sales", "daily_sales_orders", ["fecha", "canal_venta"]
 
-    def add_lines(lines: DataFrame, batch_id: int) -> None:
-        session = lines.sparkSession
-        arrived = sales.order_sales(Star.open(session, source).with_tables({LINES.name: lines}))
-        arrived = arrived.join(Star.open(session, source).customers, "cliente_id", "left_semi")
-        ledger = StoredTable(session, target, "daily_sales_orders")
-        if ledger.exists:
-            counted = ledger.read().where("is_new").selectExpr("pedido_id", "true AS counted")
-            arrived = arrived.join(counted, "pedido_id", "left")
-        is_new = "counted IS NULL" if ledger.exists else "true"
-        entries = arrived.selectExpr(
-            f"{batch_id}L AS batch", "pedido_id", f"{is_new} AS is_new", *key, "lines", "units", "net_cents", "margin_cents"
+    def add_lines(lines: DataFrame, batch: Batch) -> None:
+        star = Star.open(batch.spark, source).with_tables({LINES.name: lines})
+        orders = sales.tickets(star).select("pedido_id", *key, "lines", "units", "net_cents", "margin_cents")
+        if (entered := batch.stored(ledger)) is None:
+            orders = orders.withColumn("seen_before", F.lit(False))
+        else:
+            orders = with_match(orders, entered.where("NOT seen_before"), "pedido_id", "seen_before")
+        days = (
+            batch.store_and_read(ledger, orders)
+            .groupBy(*key)
+            .agg(
+                F.sum("lines").alias("line_count"),
+                F.count_if(~F.col("seen_before")).alias("orders"),
+                *sums("units"),
+                rounded(sum_cents("net_cents"), 2).alias("revenue"),
+                rounded(sum_cents("margin_cents"), 2).alias("margin"),
+            )
         )
-        figures = {
-            "line_count": "sum(lines)",
-            "orders": "count_if(is_new)",
-            "units": "sum(units)",
-            "revenue": rounded(sum_cents("net_cents"), 2),
-            "margin": rounded(sum_cents("margin_cents"), 2),
-        }
-        entries = store_batch(entries, batch_id, target, "daily_sales_orders").read().where(f"batch = {batch_id}")
-        days = entries.groupBy(*key).agg(*named(**figures))
-        if (stored := StoredTable(session, target, name)).exists:
-            sums = {c: rounded(f"sum({c})", 2) if c in ("revenue", "margin") else f"sum({c})" for c in figures}
-            days = days.unionByName(stored.read().join(days, key, "left_semi")).groupBy(*key).agg(*named(**sums))
-        store_batch(days, batch_id, target, name, key)
+        if (earlier := batch.stored(name)) is not None:
+            money = (rounded(F.sum(amount), 2).alias(amount) for amount in ("revenue", "margin"))
+            both = days.unionByName(earlier.join(days, key, "left_semi"))
+            days = both.groupBy(*key).agg(*sums("line_count", "orders", "units"), *money)
+        batch.store(name, days, key)
 
-    return keep_current(read_stream(spark, source, LINES.name, files_per_batch), target, name, on_batch=add_lines)
+    lines = read_stream(spark, source, LINES.name, files_per_batch)
+    return keep_current(lines, target_folder(spark, target), name, on_batch=add_lines)
 
 
 def stream_customer_spells(
@@ -67,19 +65,17 @@ def stream_customer_spells(
     so a late order may join two spells. Whether a spell has ``ended`` depends on the latest order of anyone,
     and is worked out on reading.
     """
-    target, name = target_folder(spark, target), "customer_spells"
+    name, key = "customer_spells", ["cliente_id"]
 
-    def add_orders(orders: DataFrame, batch_id: int) -> None:
+    def add_orders(orders: DataFrame, batch: Batch) -> None:
         days = orders.groupBy("cliente_id", "fecha").count()
         spans = days.selectExpr("cliente_id", "fecha AS first_day", "fecha AS last_day", "count AS orders")
-        if (stored := StoredTable(orders.sparkSession, target, name)).exists:
+        if (earlier := batch.stored(name)) is not None:
             spans = checkpoint(spans)
-            spans = spans.unionByName(stored.read().join(spans, "cliente_id", "left_semi"))
-        spells = merge_spans(spans, ["cliente_id"], max_gap_days, summed=["orders"])
-        store_batch(spells, batch_id, target, name, ["cliente_id"])
+            spans = spans.unionByName(earlier.join(spans, key, "left_semi"))
+        batch.store(name, merge_spans(spans, key, max_gap_days, summed=["orders"]), key)
 
-    delivered = read_stream(spark, source, ORDERS.name, files_per_batch).where(sales.DELIVERED)
-    spells = keep_current(delivered.select("cliente_id", "fecha"), target, name, on_batch=add_orders)
-    return spells.withColumn("today", spells.selectExpr("max(last_day)").scalar()).selectExpr(
-        "* EXCEPT (today)", f"datediff(today, last_day) > {max_gap_days:d} AS ended"
-    )
+    orders = read_stream(spark, source, ORDERS.name, files_per_batch)
+    purchases = orders.where(sales.is_delivered()).select("cliente_id", "fecha")
+    spells = keep_current(purchases, target_folder(spark, target), name, on_batch=add_orders)
+    return spells.withColumn("ended", F.datediff(spells.agg(F.max("last_day")).scalar(), "last_day") > max_gap_days)

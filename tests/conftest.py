@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse import build_session
-from tallyhouse.runtime import SMALL_ROWS
+from tallyhouse.runtime import BROADCAST_ROWS, SINGLE_TASK_ROWS
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
 
@@ -16,6 +16,8 @@ from tests.rows import write_tables
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny stages, for which the JVM's optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -32,7 +34,8 @@ def at_scale(spark) -> SparkSession:
     Its time zone is off UTC by a fraction of an hour, which no result may depend on.
     """
     session = spark.newSession()
-    session.conf.set(SMALL_ROWS, "2")
+    session.conf.set(BROADCAST_ROWS, "2")
+    session.conf.set(SINGLE_TASK_ROWS, "2")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -1,15 +1,24 @@
-"""Exact arithmetic, text folding and literals, against Python's own."""
+"""Exact arithmetic, text folding and lookups, against Python's own."""
 
-from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-
-from tallyhouse.functions.expressions import literal
-from tallyhouse.functions.money import percent, ratio, ratio_sort_key, sum_cents, truncated_ratio
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import exact, lookup
+from tallyhouse.functions.money import (
+    percent,
+    ratio,
+    ratio_sort_key,
+    subtotal_cents,
+    sum_cents,
+    sum_subtotals,
+    truncated_ratio,
+)
 from tallyhouse.functions.text import fold, listed_code, tidy
 from tallyhouse.operators.amounts import with_amounts, with_cents
 from tallyhouse.sources.schema import SHOP_TYPES
@@ -23,6 +32,10 @@ def amounts(limit: str, places: int = 2):
     return st.decimals(f"-{limit}", limit, places=places)
 
 
+def line_figures():
+    return st.tuples(st.integers(-999, 999), amounts("9999999"), amounts("9.999", 3), amounts("9999999"))
+
+
 def rounded_away(value: Fraction, scale: int) -> Decimal:
     steps = int(abs(value) * 10**scale + Fraction(1, 2))
     return Decimal(steps if value > 0 else -steps).scaleb(-scale)
@@ -34,42 +47,45 @@ def rounded_away(value: Fraction, scale: int) -> Decimal:
 @example([(Decimal("4999999999999999.99"), Decimal("10000000000000000.00"))])
 def test_quotients_are_rounded_once_and_away_from_zero(spark, pairs):
     rows = frame(spark, pairs, "a decimal(37,2), b decimal(37,2)")
-    for a, b, whole, pct in tuples(rows.selectExpr("*", f"{ratio('a', 'b')} AS r", f"{percent('a', 'b')} AS p")):
-        exact = Fraction(a) / Fraction(b) if b else None
-        assert (whole, pct) == ((rounded_away(exact, 0), rounded_away(100 * exact, 1)) if b else (None, None))
+    for a, b, whole, pct in tuples(rows.select("*", ratio("a", "b"), percent("a", "b"))):
+        share = Fraction(a) / Fraction(b) if b else None
+        assert (whole, pct) == ((rounded_away(share, 0), rounded_away(100 * share, 1)) if b else (None, None))
 
 
 @few_large_examples
-@given(st.lists(st.tuples(st.integers(-999, 999), amounts("9999999"), amounts("9.999", 3), amounts("9999999")), min_size=50))
+@given(st.lists(line_figures(), min_size=50))
 @example([(q, Decimal("0.05"), Decimal("0.1"), Decimal("0.09")) for q in (1, -1, 0)])
 @example([(100, Decimal("9999999999.99"), Decimal("0.001"), Decimal("9999999999.99"))])
 def test_line_amounts_agree_in_decimals_and_in_cents(spark, lines):
     for row in with_cents(with_amounts(frame(spark, lines, LINE))).collect():
         gross = row.cantidad * row.precio_unitario
         net = gross * (1 - row.descuento_pct)
-        due = [x.quantize(Decimal("0.01"), ROUND_HALF_UP) for x in (gross, net, net - row.cantidad * row.costo_unitario)]
+        margin = net - row.cantidad * row.costo_unitario
+        due = [amount.quantize(Decimal("0.01"), ROUND_HALF_UP) for amount in (gross, net, margin)]
         assert [row.importe_bruto, row.importe_neto, row.margen] == due
         assert [row.gross_cents, row.net_cents, row.margin_cents] == [100 * amount for amount in due]
 
 
 @pytest.mark.parametrize("cents", [99_999_999_999_999, -99_999_999_999_999])
 def test_a_total_beyond_the_range_of_a_long_is_exact(spark, cents):
-    rows = spark.range(500_000).selectExpr(f"{cents} AS cents")
-    assert rows.selectExpr(sum_cents("cents")).first()[0] == Decimal(cents * 5_000)
+    rows = spark.range(500_000).withColumn("cents", F.lit(cents))
+    halves = rows.groupBy(F.col("id") % 2).agg(subtotal_cents("cents").alias("half"))
+    assert rows.agg(sum_cents("cents")).first()[0] == Decimal(cents * 5_000)
+    assert halves.agg(sum_subtotals("half")).first()[0] == Decimal(cents * 5_000)
 
 
 def test_sort_key_separates_quotients_that_doubles_cannot(spark):
     big = 10**17
     pairs = [(big, big + 1), (big + 1, big + 2), (1, 3), (2, 6), (-1, 3), (1, -3), (-big, big + 1), (0, 5), (7, 2)]
     rows = frame(spark, [(Decimal(a), Decimal(b)) for a, b in pairs], "a decimal(37,2), b decimal(37,2)")
-    places = rows.selectExpr("*", f"dense_rank() OVER (ORDER BY {ratio_sort_key('a', 'b')}) AS place")
+    places = rows.withColumn("place", F.dense_rank().over(Window.orderBy(ratio_sort_key("a", "b"))))
     in_order = sorted({Fraction(a, b) for a, b in pairs})
     assert all(in_order[place - 1] == Fraction(a) / Fraction(b) for a, b, place in tuples(places))
 
 
 def test_truncated_ratio_takes_a_numerator_of_full_width(spark):
-    quotient = truncated_ratio(f"CAST(-{10**33} AS DECIMAL(38, 4))", f"CAST({3 * 10**17} AS DECIMAL(37, 2))")
-    assert spark.sql(f"SELECT {quotient}").first()[0] == Decimal("-3333333333333333.333333")
+    operands = frame(spark, [(Decimal(-(10**33)), Decimal(3 * 10**17))], "a decimal(38,4), b decimal(37,2)")
+    assert operands.select(truncated_ratio(F.col("a"), F.col("b"))).first()[0] == Decimal("-3333333333333333.333333")
 
 
 def test_folding_drops_case_and_accents_and_nothing_else(spark):
@@ -84,19 +100,26 @@ def test_folding_drops_case_and_accents_and_nothing_else(spark):
         None: None,
     }
     texts = frame(spark, [(text,) for text in cases], "text string")
-    assert dict(tuples(texts.selectExpr("text", f"{fold('text')} AS folded"))) == cases
+    assert dict(tuples(texts.withColumn("folded", fold("text")))) == cases
 
 
 def test_tidying_touches_spaces_only(spark):
-    assert spark.sql("SELECT " + tidy(literal("  Á   b\t\tc "))).first()[0] == "a b\t\tc"
+    assert spark.range(1).select(tidy(F.lit("  Á   b\t\tc "))).first()[0] == "a b\t\tc"
 
 
 def test_codes_match_in_any_case_but_not_with_padding(spark):
     cases = {"Almacén": "Almacén", "ALMACEN": "Almacén", "almacén": "Almacén", "Kiosco ": None, "": None, None: None}
     texts = frame(spark, [(text,) for text in cases], "text string")
-    assert dict(tuples(texts.selectExpr("text", f"{listed_code('text', SHOP_TYPES)} AS code"))) == cases
+    assert dict(tuples(texts.withColumn("code", listed_code("text", SHOP_TYPES)))) == cases
+
+
+@pytest.mark.parametrize("value", ["it's", "a\\'b\\", "${spark.app.name}", "\n%_", 7, None])
+def test_lookups_return_their_entries_unchanged(spark, value):
+    keys = frame(spark, [("known",), ("unknown",), (None,)], "key string")
+    found = keys.withColumn("entry", lookup("key", {"known": value})).collect()
+    assert dict(found) == {"known": value, "unknown": None, None: None}
 
 
-@pytest.mark.parametrize("value", ["it's", "a\\'b\\", "${spark.app.name}", "\n%_", 7, Decimal("-0.50"), date(2026, 2, 3), None])
-def test_literals_round_trip(spark, value):
-    assert spark.range(1).selectExpr(literal(value)).first()[0] == value
+def test_a_threshold_is_the_decimal_that_was_written(spark):
+    just_above = frame(spark, [(Decimal("0.090000000000000000001"),)], "share decimal(22,21)")
+    assert just_above.where(F.col("share") > exact(0.09)).count() == 1

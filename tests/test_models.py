@@ -1,13 +1,13 @@
 """The learned models beat their baselines on held-out periods, never see those periods, and cope with little data."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import Star, StoredTable
-from tallyhouse.functions.expressions import literal
 from tallyhouse.models.churn import churn_risk_model
 from tallyhouse.models.clusters import customer_clusters
 from tallyhouse.models.forecast import demand_forecast
@@ -20,10 +20,17 @@ def stored_quality(spark, target, model: str):
     return StoredTable(spark, target, f"{model}_quality").read().first()
 
 
-def cutoff(folder: str):
+def cutoff(folder: str) -> date:
     return max(expected(folder, "deliveries")["fecha"].to_pylist())
 
 
+def with_and_without_orders_after(spark, folder: str, day: date) -> tuple[Star, Star]:
+    """The star, and the same without later orders. Those of the cut-off stay, as they tell what day it is."""
+    star = Star.open(spark, folder)
+    fewer = star.orders.where((F.col("fecha") <= day) | (F.col("fecha") == cutoff(folder)))
+    return star, star.with_tables({"fact_pedido": fewer})
+
+
 @pytest.fixture(scope="module")
 def two_twins(tmp_path_factory) -> str:
     """Two customers who bought the only product on the same two days, a year apart."""
@@ -48,7 +55,8 @@ def checked_risks(spark, folder: str, **options):
     ages = defaultdict(list)
     for buyer, age in tuples(expected(folder, "deliveries").select(["cliente_id", "age"])):
         ages[buyer].append(age - 75)
-    due = [(key, min(a for a in own if a >= 0), min(own) >= 0) for key, own in ages.items() if key in known and max(own) >= 0]
+    scored = {key: own for key, own in ages.items() if key in known and max(own) >= 0}
+    due = [(key, min(age for age in own if age >= 0), min(own) >= 0) for key, own in scored.items()]
     rows = tuples(churn_risk_model(spark, folder, **options))
     assert [row[:3] for row in rows] == due
     assert all(0 <= row[3] <= 1 for row in rows)
@@ -69,10 +77,8 @@ def test_churn_risk_on_scant_data(spark, scant):
 
 
 def test_churn_risk_ignores_orders_after_the_scoring_day(spark, generated):
-    star, last = Star.open(spark, generated), cutoff(generated)
-    fewer = star.orders.where(f"fecha <= {literal(last - timedelta(75))} OR fecha = {literal(last)}")
-    risks = (churn_risk_model(spark, s).select("cliente_id", "risk") for s in (star, star.with_tables({"fact_pedido": fewer})))
-    assert_same_rows(*risks)
+    stars = with_and_without_orders_after(spark, generated, cutoff(generated) - timedelta(75))
+    assert_same_rows(*(churn_risk_model(spark, star).select("cliente_id", "risk") for star in stars))
 
 
 def checked_clusters(spark, folder: str) -> list[tuple]:
@@ -127,10 +133,8 @@ def test_suggestions_on_scant_data(at_scale, scant):
 
 
 def test_suggestions_ignore_held_out_sales(spark, generated):
-    star, last = Star.open(spark, generated), cutoff(generated)
-    fewer = star.orders.where(f"fecha <= {literal(last - timedelta(90))} OR fecha = {literal(last)}")
-    picks = (product_recommender(spark, s).drop("bought_later") for s in (star, star.with_tables({"fact_pedido": fewer})))
-    assert_same_rows(*picks)
+    stars = with_and_without_orders_after(spark, generated, cutoff(generated) - timedelta(90))
+    assert_same_rows(*(product_recommender(spark, star).drop("bought_later") for star in stars))
 
 
 def checked_forecasts(spark, folder: str, **options) -> list[tuple]:
@@ -152,7 +156,8 @@ def test_forecast_beats_last_year(spark, generated, tmp_path):
     actual, last_year, forecast = np.array([row[2:] for row in checked_forecasts(spark, generated, target=tmp_path)]).T
     error, baseline_error = abs(forecast - actual).sum(), abs(last_year - actual).sum()
     assert error < 0.9 * baseline_error
-    assert tuple(stored_quality(spark, tmp_path, "demand_forecast")) == pytest.approx((len(actual), error, baseline_error))
+    reported = tuple(stored_quality(spark, tmp_path, "demand_forecast"))
+    assert reported == pytest.approx((len(actual), error, baseline_error))
 
 
 def test_forecast_on_scant_data(spark, scant):
@@ -160,7 +165,8 @@ def test_forecast_on_scant_data(spark, scant):
 
 
 def test_forecast_ignores_the_test_months(spark, generated):
-    star, last = Star.open(spark, generated), literal(cutoff(generated))
-    fewer = star.orders.where(f"fecha < add_months(trunc({last}, 'MM'), -2) OR fecha = {last}")
-    forecasts = (demand_forecast(spark, s).drop("actual_units") for s in (star, star.with_tables({"fact_pedido": fewer})))
-    assert_same_rows(*forecasts)
+    end_of_history = cutoff(generated)
+    for _ in range(3):
+        end_of_history = end_of_history.replace(day=1) - timedelta(1)
+    stars = with_and_without_orders_after(spark, generated, end_of_history)
+    assert_same_rows(*(demand_forecast(spark, star).drop("actual_units") for star in stars))

@@ -4,8 +4,16 @@ import math
 import random
 
 import pytest
-
-from tallyhouse.operators.patterns import at_nth_highest, latest_per_key, merge_spans, top_per_group
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.patterns import (
+    at_nth_highest,
+    distinct_pairs,
+    item_sets,
+    latest_per_key,
+    merge_spans,
+    top_per_group,
+)
 from tallyhouse.operators.quantiles import values_at_positions
 from tallyhouse.operators.ranking import ranked, with_tied_places, with_tiles
 from tallyhouse.operators.spines import numbered_copies
@@ -15,10 +23,10 @@ from tests.compare import assert_same_rows, frame, tuples
 def lopsided(spark, size: int):
     """Rows of which half share one group and a third share one value. Groups and values may be null."""
     chance = random.Random(size)
-    rows = [
-        (key, chance.choice(["hot", "hot", "hot", None, "cold", f"g{key}"]), chance.choice([5, 5, None, -key, key % 7, 9]))
-        for key in range(size)
-    ]
+    rows = []
+    for key in range(size):
+        group = chance.choice(["hot", "hot", "hot", None, "cold", f"g{key}"])
+        rows.append((key, group, chance.choice([5, 5, None, -key, key % 7, 9])))
     return frame(spark, rows, "id bigint, grp string, value bigint").repartition(3)
 
 
@@ -33,14 +41,14 @@ def test_places_running_sums_and_totals(either_session, size):
         "count(*) OVER () AS total_rows",
         "sum(id) OVER () AS total_id",
     )
-    assert_same_rows(ranked(rows, ["value DESC", "id"], running=["id"]), plain)
+    assert_same_rows(ranked(rows, [F.desc("value"), "id"], running=["id"]), plain)
 
 
 def test_places_start_anew_in_each_group(either_session):
     rows = lopsided(either_session, 200)
     order = "OVER (PARTITION BY grp ORDER BY value, id DESC)"
     plain = rows.selectExpr("*", f"count(*) {order} AS place", f"sum(id) {order} AS running_id")
-    assert_same_rows(ranked(rows, ["value", "id DESC"], within=["grp"], running=["id"]), plain)
+    assert_same_rows(ranked(rows, ["value", F.desc("id")], within=["grp"], running=["id"]), plain)
 
 
 def test_tied_places(either_session):
@@ -52,7 +60,9 @@ def test_tied_places(either_session):
 @pytest.mark.parametrize("size", [3, 5, 9, 203])
 def test_equal_groups_match_ntile(at_scale, size):
     rows = lopsided(at_scale, size)
-    plain = rows.selectExpr("*", "ntile(5) OVER (ORDER BY value, id) AS a", "ntile(5) OVER (ORDER BY grp, value, id) AS b")
+    plain = rows.selectExpr(
+        "*", "ntile(5) OVER (ORDER BY value, id) AS a", "ntile(5) OVER (ORDER BY grp, value, id) AS b"
+    )
     assert_same_rows(with_tiles(rows, "id", 5, a=["value"], b=["grp", "value"]), plain)
 
 
@@ -65,7 +75,8 @@ def test_selection_finds_the_values_that_sorting_does(either_session):
         "wide": [0, 0, 2**62, -(2**62), *(chance.randrange(-500, 10**6) for _ in range(400))],
     }
     rows = frame(either_session, [(g, v) for g, values in groups.items() for v in values], "grp string, value bigint")
-    picked = values_at_positions(rows, "grp", "value", low="1", middle="(n + 1) div 2", high="ceil(n * 0.9)")
+    positions = {"low": F.lit(1), "middle": F.expr("(n + 1) div 2"), "high": F.expr("ceil(n * 0.9)")}
+    picked = values_at_positions(rows, "grp", "value", **positions)
     due = []
     for name, values in groups.items():
         n, ordered = len(values), sorted(values)
@@ -81,10 +92,16 @@ def test_nth_highest_counts_distinct_values(spark):
 
 def test_top_and_latest_rows_per_group(spark):
     rows = frame(spark, [("a", 1, 5), ("a", 2, 5), ("a", 3, 1), (None, 4, None)], "grp string, id int, value int")
-    assert tuples(top_per_group(rows, ["grp"], ["value DESC", "id"], 1)) == [(None, 4, None, 1), ("a", 1, 5, 1)]
+    assert tuples(top_per_group(rows, ["grp"], [F.desc("value"), "id"], 1)) == [(None, 4, None, 1), ("a", 1, 5, 1)]
     assert tuples(latest_per_key(rows, ["grp"], ["value", "id"])) == [(None, None, 4), ("a", 5, 2)]
 
 
+def test_an_owner_of_very_many_items_is_held_in_bounded_sets(spark):
+    rows = spark.range(-20_000, 20_000).selectExpr("'hot' AS owner", "id div 2 AS item")
+    assert item_sets(rows, ["owner"], "item").agg(F.max(F.size("items"))).first()[0] == 4096
+    assert_same_rows(distinct_pairs(rows, "owner", "item"), rows.distinct())
+
+
 def test_a_span_inside_another_does_not_end_the_run(spark):
     spans = frame(spark, [(0, 30), (2, 2), (33, 33), (37, 37)], "first int, last int").selectExpr(
         "date_from_unix_date(first) AS first_day", "date_from_unix_date(last) AS last_day", "1 AS spans"

@@ -4,12 +4,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tallyhouse import catalog, plain_sql
+from tallyhouse import plain_sql, registry
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, expected
 from tests.rows import write_tables
 
-QUERIES = {name: query for name, query in catalog.entry_points().items() if name in plain_sql.names()}
+QUERIES = {name: query for name, query in registry.entry_points().items() if name in plain_sql.names()}
 
 # The queries that divide by a total or compare with a share of it.
 SHARES = """

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse import Star, StoredTable, catalog
+from tallyhouse import Star, StoredTable, registry
 from tallyhouse.cli import main
 from tallyhouse.runtime import shared_folder
 from tallyhouse.sources import tables
@@ -94,4 +94,4 @@ def test_command_line_exports_a_result(spark, awkward, tmp_path):
 def test_command_line_lists_everything(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
-    assert set(catalog.entry_points()) <= set(capsys.readouterr().out.split())
+    assert set(registry.entry_points()) <= set(capsys.readouterr().out.split())

@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse import catalog
-from tallyhouse.streaming.runner import store_batch
+from tallyhouse import registry
+from tallyhouse.streaming.runner import Batch
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, expected
 from tests.faults import stop_after_storing, stop_before_storing
@@ -39,7 +39,7 @@ def test_shuffled_arrivals_with_stops_give_the_batch_result(at_scale, awkward, t
             write_rows(source / f"{table}.parquet" / f"{part}.parquet", table, tables[table][part::3])
 
     def run():
-        return catalog.entry_points()[name](at_scale, str(source), target=tmp_path / "target", files_per_batch=1)
+        return registry.entry_points()[name](at_scale, str(source), target=tmp_path / "target", files_per_batch=1)
 
     assert run().isEmpty()
     for part, stop in enumerate([stop_after_storing, stop_before_storing]):
@@ -52,6 +52,6 @@ def test_shuffled_arrivals_with_stops_give_the_batch_result(at_scale, awkward, t
 
 
 def test_a_table_ahead_of_its_checkpoint_is_not_silently_kept(spark, tmp_path):
-    store_batch(spark.range(1), 5, tmp_path, "t")
+    Batch(spark, tmp_path, 5).store("t", spark.range(1))
     with pytest.raises(RuntimeError, match="ahead"):
-        store_batch(spark.range(1), 0, tmp_path, "t")
+        Batch(spark, tmp_path, 0).store("t", spark.range(1))
