@@ -25,17 +25,21 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     options = {option.name: getattr(arguments, option.name) for option in registry.options(arguments.function)}
-    result = arguments.function(spark, _source(spark, arguments.source, arguments.source_format), **options)
+    result = arguments.function(spark, _source(spark, arguments), **options)
     if arguments.export:
         result.write.save(arguments.export, format=arguments.export_format, **FILE_FORMATS[arguments.export_format])
     else:
         result.orderBy(result.columns[0]).show(arguments.show, truncate=False)
 
 
-def _source(spark: SparkSession, location: str, source_format: str) -> Source:
-    if source_format in _OTHER_SOURCES:
-        return _OTHER_SOURCES[source_format](spark, location)
-    return location if source_format == "parquet" else Star.open(spark, location, source_format)
+def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
+    if arguments.source_format == "parquet" and not arguments.feeds:
+        return arguments.source
+    if opener := _OTHER_SOURCES.get(arguments.source_format):
+        star = opener(spark, arguments.source)
+    else:
+        star = Star.open(spark, arguments.source, arguments.source_format)
+    return star.with_feeds(arguments.feeds) if arguments.feeds else star
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -44,10 +48,11 @@ def _parser() -> argparse.ArgumentParser:
     for name, function in registry.entry_points().items():
         about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.set_defaults(function=function, source_format="parquet")
+        command.set_defaults(function=function, source_format="parquet", feeds=None)
         command.add_argument("source", help="the folder or database of input tables")
         if not function.__module__.startswith(streaming.__name__):
             command.add_argument("--source-format", choices=[*FILE_FORMATS, *_OTHER_SOURCES])
+            command.add_argument("--feeds", metavar="FOLDER", help="take the change messages from this folder")
         command.add_argument("--show", type=int, default=40, metavar="ROWS", help="how many result rows to print")
         command.add_argument("--export", metavar="FOLDER", help="write the whole result to this new folder instead")
         command.add_argument("--export-format", choices=list(FILE_FORMATS), default="parquet")

@@ -3,6 +3,9 @@
 Messages come late, twice and out of order, so nothing depends on their arrival: invalid ones are quarantined,
 and each key's latest valid one wins. The source tables stay as they are. Under the target, each job stores the
 merged table, with an ``outcome`` on every row, and the feed, whose ``quarantined()`` rows name the broken rule.
+
+Applying a message again does no harm. A late message can only lose to a newer one that is still in the feed, so
+keep messages there for as long as they can be late.
 """
 
 from collections.abc import Mapping
@@ -17,7 +20,7 @@ from tallyhouse.operators.patterns import latest_per_key
 from tallyhouse.operators.spines import day_spine
 from tallyhouse.runtime import broadcast_if_small, checkpoint, concurrently, target_folder
 from tallyhouse.sources import schema
-from tallyhouse.sources.schema import FeedSpec, Period
+from tallyhouse.sources.schema import OUTCOME, FeedSpec, Period
 from tallyhouse.sources.star import Source, Star
 from tallyhouse.sources.tables import StoredTable
 
@@ -67,8 +70,8 @@ def line_feed_upsert(spark: SparkSession, source: Source, *, target: str | None
     star, target = Star.open(spark, source), target_folder(spark, target)
     feed = schema.LINE_FEED
     messages = with_amounts(with_defaults(star.table(feed.name), feed.target))
-    known_orders = (
-        star.orders.join(messages, "pedido_id", "left_semi")
+    known_orders = broadcast_if_small(
+        star.orders.join(messages.select("pedido_id").distinct(), "pedido_id", "left_semi")
         .select("pedido_id")
         .union(star.table(schema.ORDER_FEED.name).select("pedido_id"))
         .distinct()
@@ -82,7 +85,7 @@ def line_feed_upsert(spark: SparkSession, source: Source, *, target: str | None
         *columns, _outcome(), rounded(F.col("importe_neto") - F.zeroifnull("old_net"), 2).alias("net_change")
     )
     changes = StoredTable(spark, target, "line_changes").replace(changes).read()
-    kept = with_amounts(_kept(star.lines, keys)).select(*columns, "outcome")
+    kept = with_amounts(_kept(star.lines, keys)).select(*columns, OUTCOME)
     StoredTable(spark, target, feed.target.name).replace(kept.unionByName(changes.drop("net_change")))
     return changes
 
@@ -116,8 +119,8 @@ def _merged(stored: DataFrame, winners: DataFrame, feed: FeedSpec) -> DataFrame:
 
 
 def _kept(stored: DataFrame, changed_keys: DataFrame) -> DataFrame:
-    return stored.join(changed_keys, changed_keys.columns, "left_anti").withColumn("outcome", F.lit("kept"))
+    return stored.join(changed_keys, changed_keys.columns, "left_anti").withColumn(OUTCOME, F.lit("kept"))
 
 
 def _outcome() -> Column:
-    return F.when(F.col("already_stored"), "updated").otherwise("inserted").alias("outcome")
+    return F.when(F.col("already_stored"), "updated").otherwise("inserted").alias(OUTCOME)

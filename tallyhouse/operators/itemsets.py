@@ -51,7 +51,8 @@ def _extended(followed: DataFrame, extensions: DataFrame) -> DataFrame:
         .select("weight", "prefix", F.array_intersect("extensions", "rest").alias("kept"))
         .select("*", F.posexplode("kept").alias("position", "item"))
         .where("position + 1 < size(kept)")
-        .select("weight", F.array_append("prefix", F.col("item")).alias("prefix"), _after_position("kept").alias("rest"))
+        .withColumns({"prefix": F.array_append("prefix", F.col("item")), "rest": _after_position("kept")})
+        .select("weight", "prefix", "rest")
     )
 
 

@@ -77,7 +77,7 @@ def at_nth_highest(rows: DataFrame, value: str, n: int) -> DataFrame:
     """All rows whose ``value`` is the ``n``-th highest distinct one; none if there are fewer distinct values."""
     highest = rows.select(value).distinct().orderBy(F.desc(value)).limit(n)
     wanted = highest.agg(F.when(F.count(value) == n, F.min(value)).alias(value))
-    return rows.join(wanted, value, "left_semi")
+    return rows.join(F.broadcast(wanted), value, "left_semi")
 
 
 def merge_spans(spans: DataFrame, within: Sequence[str], max_gap_days: int, summed: Sequence[str] = ()) -> DataFrame:

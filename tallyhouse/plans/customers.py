@@ -10,6 +10,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.patterns import at_nth_highest, earliest_per_key
 from tallyhouse.operators.typos import one_typo_links
 from tallyhouse.plans import sales
+from tallyhouse.runtime import broadcast_if_small, checkpoint
 from tallyhouse.sources.star import Source, Star
 
 
@@ -86,7 +87,7 @@ def first_per_group(spark: SparkSession, source: Source) -> DataFrame:
 
 def nth_by_value(spark: SparkSession, source: Source, *, place: int = 2) -> DataFrame:
     """All customers whose revenue is the ``place``-th highest distinct one."""
-    customers = at_nth_highest(sales.customer_sales(Star.open(spark, source)), "revenue", place)
+    customers = at_nth_highest(_customer_revenue(Star.open(spark, source)), "revenue", place)
     return customers.select("cliente_id", "razon_social", rounded("revenue").alias("revenue"))
 
 
@@ -95,11 +96,11 @@ def above_group_mean(spark: SparkSession, source: Source) -> DataFrame:
 
     The means are aggregated and joined back, because a window would put a whole shop type in one task.
     """
-    customers = sales.customer_sales(Star.open(spark, source))
+    customers = _customer_revenue(Star.open(spark, source))
     peers = customers.groupBy("canal").agg(F.count("*").alias("peers"), F.sum("revenue").alias("peer_revenue"))
     if_all_were_alike = F.col("revenue") * F.col("peers")
     return (
-        customers.join(peers, "canal")
+        customers.join(broadcast_if_small(peers), "canal")
         .where(if_all_were_alike > F.col("peer_revenue"))
         .select(
             "cliente_id",
@@ -144,3 +145,7 @@ def duplicate_customer_clusters(spark: SparkSession, source: Source) -> DataFram
         F.coalesce("component", "cliente_id").alias("master_cliente_id"),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def _customer_revenue(star: Star) -> DataFrame:
+    return checkpoint(sales.customer_sales(star).select("cliente_id", "razon_social", "canal", "revenue"))

@@ -89,7 +89,7 @@ def growth_real_vs_nominal(spark: SparkSession, source: Source) -> DataFrame:
     verdict = first_match(
         {"sin base": base_units.isNull(), "crecimiento real": F.col("units") > base_units}, "crecimiento solo nominal"
     )
-    return sales.sales_by(Star.open(spark, source), month=month_start("fecha")).select(
+    return sales.sales_by_period(Star.open(spark, source), month=month_start("fecha")).select(
         month_label("month").alias("anio_mes"),
         change_percent("revenue", _rows_earlier("revenue", 12)).alias("revenue_change_pct"),
         change_percent("units", base_units).alias("units_change_pct"),
@@ -100,7 +100,7 @@ def growth_real_vs_nominal(spark: SparkSession, source: Source) -> DataFrame:
 def mom_variation(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly revenue with its change, in money and percent, from the previous month that had sales."""
     revenue, previous = F.col("revenue"), _rows_earlier("revenue", 1)
-    return sales.sales_by(Star.open(spark, source), month=month_start("fecha")).select(
+    return sales.sales_by_period(Star.open(spark, source), month=month_start("fecha")).select(
         month_label("month").alias("anio_mes"),
         rounded(revenue).alias("revenue"),
         rounded(revenue - previous).alias("difference"),
@@ -112,7 +112,7 @@ def seasonality_index(spark: SparkSession, source: Source) -> DataFrame:
     """Each month of the year's share of revenue, all years pooled, with an index on which the mean month is 100."""
     revenue, all_months = F.col("revenue"), Window.partitionBy()
     total = F.sum(revenue).over(all_months)
-    return sales.sales_by(Star.open(spark, source), mes=F.month("fecha")).select(
+    return sales.sales_by_period(Star.open(spark, source), mes=F.month("fecha")).select(
         "mes",
         month_name("mes").alias("nombre_mes"),
         rounded(revenue).alias("revenue"),
@@ -123,7 +123,7 @@ def seasonality_index(spark: SparkSession, source: Source) -> DataFrame:
 
 def weekday_profile(spark: SparkSession, source: Source) -> DataFrame:
     """On which weekdays orders and revenue come in."""
-    return sales.sales_by(Star.open(spark, source), dia_semana=weekday("fecha")).select(
+    return sales.sales_by_period(Star.open(spark, source), dia_semana=weekday("fecha")).select(
         "dia_semana",
         day_name("dia_semana").alias("nombre_dia"),
         "orders",
@@ -136,7 +136,7 @@ def running_total_year(spark: SparkSession, source: Source, *, year: int = 2025)
     """Daily revenue and its running total through one calendar year."""
     so_far = Window.orderBy("fecha").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sales.sales_by(Star.open(spark, source), fecha="fecha")
+        sales.daily_sales(Star.open(spark, source))
         .where(F.col("fecha").between(date(year, 1, 1), date(year, 12, 31)))
         .select(
             "fecha",

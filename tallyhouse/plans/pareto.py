@@ -86,7 +86,8 @@ def delisting_candidates(spark: SparkSession, source: Source, *, limits: ClassLi
     star, abc_class = Star.open(spark, source), F.col("abc_class")
     products, customers = concurrently(spark, lambda: _product_curve(star), lambda: _customer_curve(star))
     products = products.select("producto_id", "revenue", "last_sale", _abc_class("revenue", limits))
-    candidates = sales.catalogue(star).join(products, "producto_id", "left").where("abc_class = 'C' OR abc_class IS NULL")
+    catalogue = sales.catalogue(star).join(products, "producto_id", "left")
+    candidates = catalogue.where((abc_class == "C") | abc_class.isNull())
 
     # The tail of the catalogue holds few of the lines, so only these are followed to their buyers.
     class_c = broadcast_if_small(products.where(abc_class == "C").select("producto_id"))

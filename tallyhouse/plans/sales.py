@@ -76,13 +76,19 @@ def tickets(star: Star) -> DataFrame:
     return order_sales(star).join(star.customers.select("cliente_id", "canal"), "cliente_id")
 
 
-def sales_by(star: Star, **keys: ColumnOrName) -> DataFrame:
-    """Orders, units, revenue and margin per value of ``keys``, which are computed from an order."""
-    return tickets(star).groupBy(*aliased(keys)).agg(*_order_counts(), *_revenue_and_margin())
+@shared
+def daily_sales(star: Star) -> DataFrame:
+    """Orders, units, revenue and margin per day with sales."""
+    return tickets(star).groupBy("fecha").agg(*_order_counts(), *_revenue_and_margin())
+
+
+def sales_by_period(star: Star, **periods: Column) -> DataFrame:
+    """The daily sales summed per value of ``periods``, which are computed from ``fecha``."""
+    return daily_sales(star).groupBy(*aliased(periods)).agg(*sums("orders", "units", "revenue", "margin"))
 
 
 def sales_and_customers_by(star: Star, **keys: ColumnOrName) -> DataFrame:
-    """As ``sales_by``, with the ``gross`` amount and the exact number of ``active_customers``."""
+    """Orders, units, gross, revenue, margin and exact ``active_customers`` per value of an order's ``keys``."""
     return (
         order_sales(star)
         .groupBy("cliente_id", *aliased(keys))

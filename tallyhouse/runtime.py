@@ -18,7 +18,7 @@ T = TypeVar("T")
 # Session settings for the most rows, of a few narrow columns, that are broadcast, and that are left to one task.
 BROADCAST_ROWS = "spark.tallyhouse.broadcastRows"
 SINGLE_TASK_ROWS = "spark.tallyhouse.singleTaskRows"
-_DEFAULT_LIMITS = {BROADCAST_ROWS: 1_000_000, SINGLE_TASK_ROWS: 50_000}
+_DEFAULT_LIMITS = {BROADCAST_ROWS: 1_000_000, SINGLE_TASK_ROWS: 250_000}
 
 _in_shared_folder: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
@@ -68,14 +68,15 @@ def fits_one_task(spark: SparkSession, row_count: int) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if they are few; otherwise they are joined by a shuffle.
+    """Narrow ``rows`` as the lookup side of a join whose other side may have hot keys.
 
-    Without a ``row_count`` they are checkpointed and counted.
+    Few rows are broadcast. Many are checkpointed, because adaptive execution splits a hot key only if both sides
+    come straight from a shuffle, and an aggregate's output does not. Without a ``row_count`` they are counted.
     """
     if row_count is None:
         rows = checkpoint(rows)
         row_count = rows.count()
-    return F.broadcast(rows) if row_count <= _limit(rows.sparkSession, BROADCAST_ROWS) else rows
+    return F.broadcast(rows) if row_count <= _limit(rows.sparkSession, BROADCAST_ROWS) else checkpoint(rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

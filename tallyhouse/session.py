@@ -10,12 +10,19 @@ SETTINGS = {
     # Joins from a fact to a dimension too large to broadcast rely on these to split a hot customer or product.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of one side is measured to be this small, hash it instead of sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Spark drops a checkpoint's files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The reports share most of their generated code, but have more stages than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # One class loader for all sessions, so that streams and batch jobs share that cache.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution prints the whole plan for its listeners after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -60,8 +60,8 @@ class Star:
 
     @classmethod
     def stored(cls, spark: SparkSession, folder: str) -> "Star":
-        """The star that a full load wrote to ``folder``."""
-        return cls(spark, lambda name: StoredTable(spark, folder, name).read())
+        """The star that a full load wrote to ``folder``, with the changes that feeds have merged into it since."""
+        return cls(spark, lambda name: StoredTable(spark, folder, name).read().drop(schema.OUTCOME))
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str) -> "Star":
@@ -92,6 +92,11 @@ class Star:
         """This star with some tables exchanged."""
         return Star(self.spark, lambda name: tables[name] if name in tables else self.table(name))
 
+    def with_feeds(self, source: "Source") -> "Star":
+        """This star with the change messages of another ``source``, such as the folder in which they land."""
+        landing, feeds = Star.open(self.spark, source), {feed.name for feed in schema.FEEDS}
+        return Star(self.spark, lambda name: (landing if name in feeds else self).table(name))
+
     def sharing(self) -> "Star":
         """This star for a run of several reports, which then compute each ``@shared`` result only once."""
         return self if self._sharing else Star(self.spark, self.table, sharing=True)

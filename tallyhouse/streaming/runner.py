@@ -12,8 +12,14 @@ from tallyhouse.sources.schema import SCHEMAS
 from tallyhouse.sources.tables import StoredTable
 
 _BATCH_COLUMN = "batch"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State without a watermark only grows, so it lies on disk, and a batch uploads only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _starting = threading.Lock()
 
 
@@ -94,16 +100,13 @@ def keep_current(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark only grows, so it belongs in RocksDB unless the session has made its own choice.
-
-    A query copies the session's settings as it starts, so the session is left as it was right afterwards.
-    """
+    """Apply the state settings that the session has not chosen itself, for as long as a query takes to copy them."""
     with _starting:
-        unset = spark.conf.get(_STATE_STORE, None) is None
-        if unset:
-            spark.conf.set(_STATE_STORE, _ROCKSDB)
+        unset = [setting for setting in _STATE_SETTINGS if spark.conf.get(setting, None) is None]
+        for setting in unset:
+            spark.conf.set(setting, _STATE_SETTINGS[setting])
         try:
             yield
         finally:
-            if unset:
-                spark.conf.unset(_STATE_STORE)
+            for setting in unset:
+                spark.conf.unset(setting)

@@ -85,7 +85,8 @@ def _orders(chance: random.Random) -> list[dict]:
 
 
 def _lines(chance: random.Random, orders: list[dict]) -> list[dict]:
-    widest = next(row for row in orders if (row["cliente_id"], row["vendedor_id"], row["estado"]) == (1, 1, "entregado"))
+    sound = [row for row in orders if (row["cliente_id"], row["estado"]) == (1, "entregado") and row["vendedor_id"] < 9]
+    widest = next(row for row in sound if row["vendedor_id"] == 1)
     rows = [line(1)]
     for header in orders:
         key, buyer = header["pedido_id"], header["cliente_id"]
@@ -110,7 +111,6 @@ def _lines(chance: random.Random, orders: list[dict]) -> list[dict]:
             for position, item in enumerate(basket)
         ]
     # A product that fades over the last months, with a month missing in between.
-    sound = [row for row in orders if (row["cliente_id"], row["estado"]) == (1, "entregado") and row["vendedor_id"] < 9]
     by_month = {row["fecha"].strftime("%Y-%m"): row["pedido_id"] for row in sound}
     fading = {"2026-05": 9, "2026-06": 7, "2026-08": 4, "2026-09": -2}
     return rows + [line(by_month[month], 32_000, 19, cantidad=units) for month, units in fading.items()]

@@ -9,11 +9,14 @@ import pytest
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import pair_counts
+from tallyhouse.operators.factorization import factorize
 from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.operators.suggestions import best_by_factors, best_by_pairs
 from tallyhouse.operators.typos import one_typo_links
-from tallyhouse.plans.baskets import basket_pairs
-from tests.compare import expected, frame, tuples
+from tallyhouse.plans.baskets import basket_pairs, category_affinity
+from tests.awkward import awkward_tables
+from tests.compare import assert_same_rows, expected, frame, tuples
+from tests.rows import write_tables
 
 
 def as_baskets(spark, baskets: list[list[int]], weight: int = 1):
@@ -48,6 +51,16 @@ def test_pairs_can_count_orders_instead_of_lines(spark, awkward):
     assert tuples(pairs.select("producto_id_a", "producto_id_b", "together")) == due
 
 
+@pytest.mark.parametrize("categories", [63, 64], ids=["as bits", "as sets"])
+def test_affinity_with_many_categories(spark, tmp_path, categories):
+    tables = awkward_tables()
+    sold = tables["dim_producto"]
+    missing = categories - len({row["categoria"] for row in sold})
+    unsold = [{**sold[0], "producto_id": 1000 + number, "categoria": f"A{number}"} for number in range(missing)]
+    folder = write_tables(tmp_path, **{**tables, "dim_producto": sold + unsold})
+    assert_same_rows(category_affinity(spark, folder), expected(folder, "category_affinity"))
+
+
 @pytest.mark.parametrize("max_size", [2, 5])
 def test_item_sets_stop_at_the_size_limit(spark, max_size):
     chance = random.Random(3)
@@ -93,6 +106,23 @@ def test_best_missing_items_by_factors(spark, block_items):
     assert tuples(best) == sorted(due)
 
 
+def test_factors_reproduce_a_matrix_of_lower_rank(either_session):
+    habits = [[0, 1, 2], [2, 3], [5, 2**40]]
+    owned = {2**40 + number: habits[number % 3] for number in range(10)}
+    halves = [(owner, part) for owner, items in owned.items() for part in (items[:1], items[1:])]
+    buyers = Counter(item for items in owned.values() for item in items)
+    tastes, traits = factorize(
+        frame(either_session, halves, "owner bigint, items array<bigint>"),
+        frame(either_session, list(buyers.items()), "item bigint, count bigint"),
+        rank=4,
+        passes=1,
+        seed=1,
+    )
+    matches = {(owner, item): np.dot(x, y) for (owner, x), (item, y) in product(tuples(tastes), tuples(traits))}
+    due = {(owner, item): float(item in owned[owner]) for owner, item in product(owned, buyers)}
+    assert matches == pytest.approx(due, abs=1e-5)
+
+
 def test_components_of_chains_stars_and_repeated_edges(either_session):
     nodes = random.Random(6).sample(range(-50, 50), 70)
     chain, star, pairs = nodes[:30], nodes[30:50], nodes[50:]

@@ -136,7 +136,8 @@ def test_line_feed_keeps_untouched_lines_and_can_be_applied_again(spark, tmp_pat
         (3, "pedido_id is not in fact_pedido"),
         (4, "margen is too large"),
     ]
-    again = line_feed_upsert(spark, star.with_tables({"fact_pedido_item": Star.stored(spark, target).lines}), target=target)
+    merged = star.with_tables({"fact_pedido_item": Star.stored(spark, target).lines})
+    again = line_feed_upsert(spark, merged, target=target)
     assert tuples(again.select("net_change")) == [(0,), (0,)]
     assert stored(spark, target, "fact_pedido_item", "pedido_id", "linea", "importe_neto") == due
 

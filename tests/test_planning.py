@@ -57,18 +57,16 @@ def test_the_sample_is_the_lowest_hashes_of_all_combinations(spark, tables, size
 @pytest.mark.parametrize("size", [2, 1000])
 def test_the_search_widens_until_the_sample_is_full_or_everything(spark, size):
     unlucky = [key for key in range(400) if min(crc(key, tail, "s") for tail in "añ") > 2**30]
-    sample = sample_combinations(
-        frame(spark, [(key,) for key in unlucky], "key bigint"), frame(spark, [("a",), ("ñ",)], "tail string"), size, "s"
-    )
-    assert tuples(sample) == lowest_hashes(unlucky, "añ", size, "s")
+    sides = frame(spark, [(key,) for key in unlucky], "key bigint"), frame(spark, [("a",), ("ñ",)], "tail string")
+    assert tuples(sample_combinations(*sides, size, "s")) == lowest_hashes(unlucky, "añ", size, "s")
 
 
 def test_product_picks_lean_to_best_sellers(spark, tables):
-    products = sorted(expected(tables, "product_figures").to_pylist(), key=lambda row: (-row["units"], row["producto_id"]))
-    due = []
+    sold = expected(tables, "product_figures").sort_by([("units", "descending"), ("producto_id", "ascending")])
+    products, due = sold.select(["producto_id", "producto"]).to_pylist(), []
     for key in values(tables, "cliente_id", "dim_cliente"):
         position = math.floor(float(draw(key, "prod")) ** 2.2 * len(products))
-        due.append((key, draw(key, "prod"), position + 1, products[position]["producto_id"], products[position]["producto"]))
+        due.append((key, draw(key, "prod"), position + 1, *products[position].values()))
     assert tuples(skewed_pick(spark, tables)) == due
 
 

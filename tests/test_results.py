@@ -13,9 +13,9 @@ QUERIES = {name: query for name, query in registry.entry_points().items() if nam
 
 # The queries that divide by a total or compare with a share of it.
 SHARES = """
-    abc_customers abc_customers_summary abc_products_summary above_group_mean delisting_candidates dq_overstatement
-    kpi_monthly_board low_margin_leaders nth_by_value pareto_thresholds rfm_segment_summary seasonality_index
-    seller_scoreboard share_within_group top_n_per_category top_products
+    abc_customers abc_customers_summary abc_products_summary above_group_mean category_share delisting_candidates
+    dq_overstatement kpi_monthly_board low_margin_leaders nth_by_value pareto_thresholds rfm_segment_summary
+    sales_summary seasonality_index seller_scoreboard share_within_group top_n_per_category top_products
 """.split()
 
 CASES = [

@@ -1,16 +1,15 @@
-"""Reading the model from every format, storing tables safely, and the command line."""
+"""Reading the model from every format, and storing tables safely."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse import Star, StoredTable, registry
-from tallyhouse.cli import main
-from tallyhouse.runtime import shared_folder
+from tallyhouse import Star, StoredTable
+from tallyhouse.runtime import scratch_table, shared_folder
 from tallyhouse.sources import tables
 from tallyhouse.sources.star import FILE_FORMATS, shared
-from tests.compare import assert_same_rows, expected, frame, tuples
+from tests.compare import assert_same_rows, frame, tuples
 
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
@@ -42,10 +41,16 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_scratch_tables_lie_in_the_configured_shared_folder(spark):
+    files = scratch_table(spark.range(3)).inputFiles()
+    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     StoredTable(spark, tmp_path, "t").replace(spark.range(3))
+    failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('stopped')) AS id")
     with pytest.raises(Exception, match="stopped"):
-        StoredTable(spark, tmp_path, "t").replace(spark.range(9).selectExpr("IF(id < 8, id, raise_error('stopped')) AS id"))
+        StoredTable(spark, tmp_path, "t").replace(failing)
     assert tuples(StoredTable(spark, tmp_path, "t").read()) == [(0,), (1,), (2,)]
 
 
@@ -79,19 +84,3 @@ def test_added_rows_displace_their_keys_before_and_after_compaction(spark, tmp_p
         due |= {key: [row for row in rows if row[0] == key] for key in keys}
         assert tuples(table.read()) == sorted(row for rows in due.values() for row in rows)
     assert len(table.folders) == 2 and table.notes == {"step": 4}
-
-
-def test_command_line_runs_a_report_with_options(spark, awkward, capsys):
-    main(["month_count", awkward, "--year", "2025", "--month", "2"])
-    assert "|2025-02 |0     |" in capsys.readouterr().out
-
-
-def test_command_line_exports_a_result(spark, awkward, tmp_path):
-    main(["dq_inactive_days", awkward, "--period", "2024-09-01", "2026-08-31", "--export", str(tmp_path / "out")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected(awkward, "dq_inactive_days"))
-
-
-def test_command_line_lists_everything(capsys):
-    with pytest.raises(SystemExit):
-        main(["--help"])
-    assert set(registry.entry_points()) <= set(capsys.readouterr().out.split())
