@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import rounded
 from tallyhouse.operators.amounts import AMOUNTS, amount_rules, with_amounts
-from tallyhouse.operators.constraints import checked, with_defaults, with_stored
+from tallyhouse.operators.bitmaps import PackedKeys
+from tallyhouse.operators.constraints import Parents, checked, with_defaults, with_stored
 from tallyhouse.operators.patterns import latest_per_key
 from tallyhouse.operators.spines import day_spine
 from tallyhouse.runtime import broadcast_if_small, checkpoint, concurrently, target_folder
@@ -53,7 +54,7 @@ def order_feed_merge(
         return StoredTable(spark, target, schema.ORDERS.name).replace(_merged(star.orders, winners, feed))
 
     def store_lines() -> StoredTable:
-        deleted = broadcast_if_small(winners.where(feed.is_deletion()).select("pedido_id"))
+        deleted = _changed_keys(winners.where(feed.is_deletion()), feed)
         remaining = star.lines.join(deleted, "pedido_id", "left_anti")
         return StoredTable(spark, target, schema.LINES.name).replace(remaining)
 
@@ -70,13 +71,8 @@ def line_feed_upsert(spark: SparkSession, source: Source, *, target: str | None
     star, target = Star.open(spark, source), target_folder(spark, target)
     feed = schema.LINE_FEED
     messages = with_amounts(with_defaults(star.table(feed.name), feed.target))
-    known_orders = broadcast_if_small(
-        star.orders.join(messages.select("pedido_id").distinct(), "pedido_id", "left_semi")
-        .select("pedido_id")
-        .union(star.table(schema.ORDER_FEED.name).select("pedido_id"))
-        .distinct()
-    )
-    parents = {schema.PRODUCTS.name: star.products, schema.ORDERS.name: known_orders}
+    order_ids = star.orders.select("pedido_id").union(star.table(schema.ORDER_FEED.name).select("pedido_id"))
+    parents = {schema.PRODUCTS.name: star.products, schema.ORDERS.name: PackedKeys(order_ids, "pedido_id")}
     winners = _winning_messages(messages, feed, target, parents, amount_rules())
 
     columns, keys = [*feed.target.columns, *AMOUNTS], _changed_keys(winners, feed)
@@ -94,7 +90,7 @@ def _winning_messages(
     messages: DataFrame,
     feed: FeedSpec,
     target: str,
-    parents: Mapping[str, DataFrame] | None = None,
+    parents: Parents | None = None,
     extra_rules: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Store the feed with its invalid messages in quarantine, and return each key's latest valid message."""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import calendar_attributes
 from tallyhouse.jobs.dashboards import semantic_layer_publish
 from tallyhouse.operators.amounts import amount_rules, with_amounts
-from tallyhouse.operators.constraints import checked, has_repeated_keys, repeated_keys
+from tallyhouse.operators.bitmaps import PackedKeys, has_repeated_keys
+from tallyhouse.operators.constraints import checked, repeated_keys
 from tallyhouse.operators.patterns import stacked
 from tallyhouse.operators.spines import day_spine
 from tallyhouse.plans.model import sales_wide
@@ -18,9 +19,12 @@ from tallyhouse.sources.schema import Period, TableSpec
 from tallyhouse.sources.star import Source, Star
 from tallyhouse.sources.tables import StoredTable
 
-# Files are sorted by key, except where reports filter on other columns: row-group statistics then skip for them.
+# Files are sorted by the columns that reports filter on, so that row-group statistics let them skip.
 _FILE_ORDER = {schema.ORDERS.name: ("fecha", "estado", "canal_venta")}
 
+# The parents that grow with the facts. Their keys are packed, so that their children need not be shuffled.
+_LARGE_PARENTS = (schema.CUSTOMERS.name, schema.ORDERS.name)
+
 
 def star_full_load(
     spark: SparkSession, source: Source, *, target: str | None = None, period: Period = schema.CALENDAR_PERIOD
@@ -40,7 +44,7 @@ def star_full_load(
 
     def load(spec: TableSpec) -> None:
         rows = _judged(raw.table(spec.name), spec, loaded, keys_repeat(spec))
-        StoredTable(spark, target, spec.name).replace_checked(rows, sort_by=_FILE_ORDER.get(spec.name, spec.key))
+        StoredTable(spark, target, spec.name).replace_checked(rows, sort_by=_FILE_ORDER.get(spec.name, ()))
 
     def load_calendar() -> None:
         days = day_spine(spark, *period).withColumns(calendar_attributes("fecha"))
@@ -68,7 +72,10 @@ def _judged(rows: DataFrame, spec: TableSpec, loaded: Star, keys_repeat: bool) -
     if keys_repeat:
         rows = rows.join(repeated_keys(rows, spec.key), list(spec.key), "left")
         rules["key is repeated"] = F.col("copies") > 1
-    parents = {parent: loaded.table(parent) for parent in spec.parents.values()}
+    parents = {}
+    for column, parent in spec.parents.items():
+        keys = loaded.table(parent).select(column)
+        parents[parent] = PackedKeys(keys, column) if parent in _LARGE_PARENTS else keys
     return checked(rows, spec, parents, extra_rules=rules).drop("copies")
 
 

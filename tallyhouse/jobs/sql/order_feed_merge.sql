@@ -1,7 +1,9 @@
 WITH winners AS (
-    SELECT DISTINCT ON (pedido_id) borrado, pedido_id, fecha, cliente_id, vendedor_id, channel.code AS canal_venta, state.code AS estado
+    SELECT DISTINCT ON (pedido_id) borrado, pedido_id, fecha, cliente_id, vendedor_id, channel.code AS canal_venta,
+        state.code AS estado
     FROM stg_pedido m
-    LEFT JOIN listed_codes channel ON channel.column_name = 'canal_venta' AND channel.folded = strip_accents(lower(m.canal_venta))
+    LEFT JOIN listed_codes channel ON channel.column_name = 'canal_venta'
+        AND channel.folded = strip_accents(lower(m.canal_venta))
     LEFT JOIN listed_codes state ON state.column_name = 'estado' AND state.folded = strip_accents(lower(m.estado))
     WHERE pedido_id IS NOT NULL AND (borrado OR (
         channel.code IS NOT NULL AND state.code IS NOT NULL AND fecha IN (FROM model_days)

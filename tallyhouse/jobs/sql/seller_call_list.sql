@@ -1,4 +1,5 @@
-SELECT cliente_id, s.vendedor_id, row_number() OVER (PARTITION BY s.vendedor_id ORDER BY monetary DESC, cliente_id) AS call_order,
+SELECT cliente_id, s.vendedor_id,
+    row_number() OVER (PARTITION BY s.vendedor_id ORDER BY monetary DESC, cliente_id) AS call_order,
     c.razon_social, segment, recency_days, monetary, abc_class,
     cliente_id IN (SELECT cliente_id FROM alert_dormant) AS is_dormant, offer.producto_id AS suggested_producto_id
 FROM rfm_scores c

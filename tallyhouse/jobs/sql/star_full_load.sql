@@ -18,5 +18,6 @@ FROM (
     UNION ALL SELECT 'dim_cliente', count(*), (SELECT count(*) FROM dim_cliente) FROM customers
     UNION ALL SELECT 'fact_pedido', count(*), (SELECT count(*) FROM fact_pedido) FROM orders
     UNION ALL SELECT 'fact_pedido_item', count(*), (SELECT count(*) FROM fact_pedido_item) FROM lines
-    UNION ALL SELECT 'mv_ficha_cliente', count(DISTINCT cliente_id), NULL FROM lines WHERE strip_accents(lower(estado)) = 'entregado'
+    UNION ALL SELECT 'mv_ficha_cliente', count(DISTINCT cliente_id), NULL FROM lines
+    WHERE strip_accents(lower(estado)) = 'entregado'
 )

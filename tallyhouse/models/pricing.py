@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import sums
 from tallyhouse.functions.dates import months_apart
-from tallyhouse.operators.amounts import with_cents
 from tallyhouse.plans import sales
 from tallyhouse.sources.schema import CALENDAR_PERIOD
 from tallyhouse.sources.star import Source, Star
@@ -23,8 +22,8 @@ def price_drift_fit(spark: SparkSession, source: Source, *, base_month: date = C
     star = Star.open(spark, source)
     month, log_price = F.col("month"), F.ln("precio_unitario")
     return (
-        star.lines.where("precio_unitario > 0")
-        .join(sales.billable_orders(star).withColumn("month", months_apart(F.lit(base_month), "fecha")), "pedido_id")
+        sales.billable_lines_by(star, month=months_apart(F.lit(base_month), "fecha"))
+        .where("precio_unitario > 0")
         .groupBy("producto_id")
         .agg(
             F.count("*").alias("line_count"),
@@ -49,8 +48,8 @@ def discount_response_fit(spark: SparkSession, source: Source, *, points: float
     n, x, y, spread = F.col("n"), F.col("discount_mils").cast("decimal(4,0)"), F.col("log_units"), F.col("spread")
     slope_per_mil = F.try_divide(F.sum(F.when(spread > 0, F.col("covariation"))), F.sum(spread))
     return (
-        with_cents(star.lines.where("cantidad > 0 AND precio_unitario > 0"))
-        .join(sales.billable_orders(star), "pedido_id")
+        sales.billable_lines_by(star, canal=F.col("canal"))
+        .where("cantidad > 0 AND precio_unitario > 0")
         .groupBy("producto_id", "canal", "discount_mils")
         .agg(F.count("*").alias("n"), F.sum(F.ln("cantidad")).alias("log_units"))
         .join(star.products, "producto_id")

@@ -55,7 +55,7 @@ def _purchases(star: Star, test_days: int) -> DataFrame:
     """The products sold to each ``owner`` as sets of ``items``, apart for the ``held_out`` days and those before."""
     held_out = F.datediff(sales.cutoff(star), "fecha") < test_days
     orders = sales.billable_orders(star).withColumns({"owner": F.col("cliente_id"), "held_out": held_out})
-    lines = star.lines.join(star.products, "producto_id", "left_semi").join(orders, "pedido_id")
+    lines = star.lines.join(star.products, "producto_id", "left_semi").join(orders.hint("merge"), "pedido_id")
     return item_sets(lines, ["owner", "held_out"], "producto_id")
 
 

@@ -1,5 +1,6 @@
 WITH centred AS (
-    SELECT categoria, descuento_pct - avg(descuento_pct) OVER peers AS x, ln(cantidad) - avg(ln(cantidad)) OVER peers AS y,
+    SELECT categoria, descuento_pct - avg(descuento_pct) OVER peers AS x,
+        ln(cantidad) - avg(ln(cantidad)) OVER peers AS y,
         descuento_pct > min(descuento_pct) OVER peers AS differs
     FROM sale_lines
     WHERE cantidad > 0 AND precio_unitario > 0

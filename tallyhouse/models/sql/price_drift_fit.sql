@@ -1,4 +1,5 @@
-SELECT producto_id, count(*) AS line_count, exp(regr_intercept(y, x)) AS base_price, exp(regr_slope(y, x)) AS monthly_factor
+SELECT producto_id, count(*) AS line_count, exp(regr_intercept(y, x)) AS base_price,
+    exp(regr_slope(y, x)) AS monthly_factor
 FROM (
     SELECT producto_id, date_diff('month', DATE '2024-09-01', month) AS x, ln(precio_unitario) AS y
     FROM sale_lines

@@ -7,28 +7,32 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import aliased, first_match
 from tallyhouse.functions.text import listed_code
+from tallyhouse.operators.bitmaps import PackedKeys
 from tallyhouse.operators.patterns import with_match
 from tallyhouse.sources.schema import TableSpec
 from tallyhouse.sources.tables import BROKEN_RULE
 
+# The tables that a table refers to, by name: each with every key once or, if it is large, as its packed keys.
+Parents = Mapping[str, DataFrame | PackedKeys]
+
 
 def checked(
     rows: DataFrame,
     spec: TableSpec,
-    parents: Mapping[str, DataFrame],
+    parents: Parents,
     *,
     extra_rules: Mapping[str, Column] | None = None,
     key_suffices: Column | bool = False,
 ) -> DataFrame:
     """Add ``broken_rule``: the first rule of ``spec`` or ``extra_rules`` that a row breaks, or null.
 
-    ``parents`` holds the tables that ``spec`` refers to, by name, with each key once. ``extra_rules`` maps a
-    rule's name to the condition that breaks it. Rows for which ``key_suffices`` holds need nothing but their key.
-    The codes of sound rows are respelled as listed; other rows stay as they came.
+    ``extra_rules`` maps a rule's name to the condition that breaks it. Rows for which ``key_suffices`` holds need
+    nothing but their key. The codes of sound rows are respelled as listed; other rows stay as they came.
     """
     judged = rows.withColumns({f"_listed_{name}": listed_code(name, codes) for name, codes in spec.codes.items()})
     for name, parent in spec.parents.items():
-        judged = with_match(judged, parents[parent], name, f"_known_{name}")
+        keys, flag = parents[parent], f"_known_{name}"
+        judged = keys.mark(judged, flag) if isinstance(keys, PackedKeys) else with_match(judged, keys, name, flag)
 
     key_rules = {f"{name} is missing": F.isnull(name) for name in spec.key}
     row_rules = {
@@ -44,21 +48,6 @@ def checked(
     return judged.withColumn(BROKEN_RULE, broken_rule).withColumns(respelled).select(*rows.columns, BROKEN_RULE)
 
 
-def has_repeated_keys(rows: DataFrame, key: Sequence[str]) -> bool:
-    """Whether any key of whole numbers stands on several rows.
-
-    Runs of 64 neighbouring keys are shuffled as the bits of one long, which repeats leave with too few bits set.
-    """
-    *leading, last = key
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(last).bitwiseAND(63).cast("int"))
-    runs = (
-        rows.dropna(subset=key)
-        .groupBy(*leading, F.shiftright(last, 6))
-        .agg((F.count("*") > F.bit_count(F.bit_or(bit))).alias("repeats"))
-    )
-    return bool(runs.agg(F.bool_or("repeats")).first()[0])
-
-
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that stand on several rows, with their number of ``copies``."""
     return rows.groupBy(*key).agg(F.count("*").alias("copies")).where("copies > 1")

@@ -19,6 +19,7 @@ from tallyhouse.functions.money import (
     ratio_sort_key,
     rounded,
     subtotal_cents,
+    sum_cents,
     sum_subtotals,
 )
 from tallyhouse.operators.amounts import with_cents
@@ -26,6 +27,7 @@ from tallyhouse.operators.patterns import merge_spans
 from tallyhouse.operators.quantiles import values_at_positions
 from tallyhouse.operators.ranking import with_tied_places
 from tallyhouse.plans import sales
+from tallyhouse.sources.schema import ORDERS
 from tallyhouse.sources.star import Source, Star
 
 
@@ -123,7 +125,12 @@ def seasonality_index(spark: SparkSession, source: Source) -> DataFrame:
 
 def weekday_profile(spark: SparkSession, source: Source) -> DataFrame:
     """On which weekdays orders and revenue come in."""
-    return sales.sales_by_period(Star.open(spark, source), dia_semana=weekday("fecha")).select(
+    weekdays = (
+        sales.tickets(Star.open(spark, source))
+        .groupBy(weekday("fecha").alias("dia_semana"))
+        .agg(F.count("*").alias("orders"), sum_cents("net_cents").alias("revenue"))
+    )
+    return weekdays.select(
         "dia_semana",
         day_name("dia_semana").alias("nombre_dia"),
         "orders",
@@ -134,15 +141,13 @@ def weekday_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def running_total_year(spark: SparkSession, source: Source, *, year: int = 2025) -> DataFrame:
     """Daily revenue and its running total through one calendar year."""
-    so_far = Window.orderBy("fecha").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sales.daily_sales(Star.open(spark, source))
-        .where(F.col("fecha").between(date(year, 1, 1), date(year, 12, 31)))
-        .select(
-            "fecha",
-            rounded("revenue").alias("revenue"),
-            rounded(F.sum("revenue").over(so_far)).alias("running_revenue"),
-        )
+    star = Star.open(spark, source)
+    orders = star.orders.where(F.col("fecha").between(date(year, 1, 1), date(year, 12, 31)))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return sales.sales_by_period(star.with_tables({ORDERS.name: orders}), day=F.col("fecha")).select(
+        F.col("day").alias("fecha"),
+        rounded("revenue").alias("revenue"),
+        rounded(F.sum("revenue").over(so_far)).alias("running_revenue"),
     )
 
 

@@ -85,7 +85,7 @@ def delisting_candidates(spark: SparkSession, source: Source, *, limits: ClassLi
     """Class C and unsold products for catalogue review, with the number of class A customers who would miss each."""
     star, abc_class = Star.open(spark, source), F.col("abc_class")
     products, customers = concurrently(spark, lambda: _product_curve(star), lambda: _customer_curve(star))
-    products = products.select("producto_id", "revenue", "last_sale", _abc_class("revenue", limits))
+    products = products.select("producto_id", "revenue", _abc_class("revenue", limits))
     catalogue = sales.catalogue(star).join(products, "producto_id", "left")
     candidates = catalogue.where((abc_class == "C") | abc_class.isNull())
 
@@ -93,10 +93,16 @@ def delisting_candidates(spark: SparkSession, source: Source, *, limits: ClassLi
     class_c = broadcast_if_small(products.where(abc_class == "C").select("producto_id"))
     tail = star.with_tables({LINES.name: star.lines.join(class_c, "producto_id", "left_semi")})
     buyers = (
-        sales.customer_products(tail)
+        sales.billable_lines(tail)
+        .groupBy("cliente_id", "producto_id")
+        .agg(F.max("fecha").alias("last_sale"))
         .join(customers.select("cliente_id", _abc_class("margin", limits)), "cliente_id")
         .groupBy("producto_id")
-        .agg(F.count("*").alias("customers"), F.count_if(abc_class == "A").alias("class_a_customers"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if(abc_class == "A").alias("class_a_customers"),
+            F.max("last_sale").alias("last_sale"),
+        )
     )
     return candidates.join(buyers, "producto_id", "left").select(
         "producto_id",
@@ -117,7 +123,7 @@ def _customer_curve(star: Star) -> DataFrame:
 
 
 def _product_curve(star: Star) -> DataFrame:
-    products = sales.product_sales(star).select("producto_id", "revenue", "units", "last_sale")
+    products = sales.product_sales(star).select("producto_id", "revenue", "units")
     return ranked(products, [F.desc("revenue"), "producto_id"], running=["revenue"])
 
 

@@ -141,7 +141,7 @@ def category_share(spark: SparkSession, source: Source) -> DataFrame:
 def category_channel_pivot(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue by category with shop types as columns. ``total`` includes the types without a column."""
     return (
-        sales.product_sales_by(Star.open(spark, source), canal="canal")
+        sales.product_sales_by(Star.open(spark, source), canal=F.col("canal"))
         .groupBy("categoria")
         .agg(*_revenue_columns("canal", PIVOT_SHOP_TYPES), rounded(F.sum("revenue")).alias("total"))
     )

@@ -1,11 +1,14 @@
-"""How far the stored data can be trusted. These checks report defects and change nothing."""
+"""How far the stored data can be trusted. These checks report defects and change nothing.
+
+On its own, each check reads only what it needs. On a sharing star they take their figures from one common scan.
+"""
 
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import first_match, sums
+from tallyhouse.functions.columns import ColumnOrName, first_match, sums
 from tallyhouse.functions.dates import day_name, weekday
 from tallyhouse.functions.money import percent, rounded, sum_cents
 from tallyhouse.functions.text import fold
@@ -14,14 +17,19 @@ from tallyhouse.operators.patterns import side_by_side, with_match
 from tallyhouse.operators.spines import day_spine
 from tallyhouse.plans import sales
 from tallyhouse.sources.schema import CALENDAR_PERIOD, Period
-from tallyhouse.sources.star import Source, Star
+from tallyhouse.sources.star import Source, Star, shared
+
+# Why a line lost money. The first cause is for the systems team to fix, the second for the sales manager.
+LOADING_ERROR = "error de carga (precio 0)"
+BELOW_COST = "descuento por debajo del costo"
 
 _ORPHAN_CONTROLS = ["orders_without_customer", "lines_without_product", "orders_without_lines"]
+_LOSSES = {"error": LOADING_ERROR, "discount": BELOW_COST}
 
 
 def loss_cause() -> Column:
-    """Why a line lost money. The first cause is for the systems team to fix, the second for the sales manager."""
-    return first_match({"error de carga (precio 0)": F.col("precio_unitario") == 0}, "descuento por debajo del costo")
+    """The cause of a line's loss, should it have made one."""
+    return F.when(F.col("precio_unitario") == 0, LOADING_ERROR).otherwise(BELOW_COST)
 
 
 def dq_overview(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,59 +73,57 @@ def dq_zero_price(spark: SparkSession, source: Source) -> DataFrame:
     free = lines.where("precio_unitario = 0").agg(
         F.count("*").alias("zero_price_lines"), F.count_distinct("pedido_id").alias("zero_price_orders")
     )
-    return side_by_side(free, lines.agg(F.count("*").alias("lines"))).select(
-        "zero_price_lines", percent("zero_price_lines", "lines", 3).alias("zero_price_pct"), "zero_price_orders"
-    )
+    return side_by_side(free, lines.agg(F.count("*").alias("lines"))).select(_zero_price_columns())
 
 
 def dq_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """Orders without a customer, lines without a product and orders without lines: one row per control."""
-    star = Star.open(spark, source)
-    counts = side_by_side(_orders_without_customer(star), _line_defects(star))
-    return counts.unpivot([], _ORPHAN_CONTROLS, "control", "row_count")
+    return _fact_findings(Star.open(spark, source)).unpivot([], _ORPHAN_CONTROLS, "control", "row_count")
 
 
 def audit_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The overview, state mix, missing zones, zero prices and orphans in one row."""
     star = Star.open(spark, source)
-    findings = side_by_side(
+    return side_by_side(
         dq_overview(spark, star),
         dq_status_mix(spark, star),
         dq_missing_attribute(spark, star),
-        _line_defects(star),
-        _orders_without_customer(star),
+        _fact_findings(star).select(*_zero_price_columns(), *_ORPHAN_CONTROLS),
     )
-    return findings.select(*findings.drop(*_ORPHAN_CONTROLS).columns, *_ORPHAN_CONTROLS)
 
 
 def dq_overstatement(spark: SparkSession, source: Source) -> DataFrame:
     """By how much a report overstates revenue if it forgets to keep to delivered orders."""
-    star, net, delivered = Star.open(spark, source), F.col("net_cents"), F.col("delivered")
-    orders = star.orders.join(star.sellers, "vendedor_id", "left_semi").join(star.customers, "cliente_id", "left_semi")
-    everything, unbillable = sum_cents(net), sum_cents(F.when(~delivered, net))
-    return (
-        with_cents(star.lines)
-        .join(star.products, "producto_id", "left_semi")
-        .groupBy("pedido_id")
-        .agg(*sums("net_cents"))
-        .join(orders.withColumn("delivered", sales.is_delivered()), "pedido_id")
-        .agg(
-            rounded(everything).alias("unfiltered_total"),
-            rounded(sum_cents(F.when(delivered, net))).alias("delivered_total"),
-            rounded(unbillable).alias("overstatement"),
-            percent(F.zeroifnull(unbillable), everything, 2).alias("error_pct"),
-        )
+    star = Star.open(spark, source)
+    if star.is_sharing:
+        totals = _fact_findings(star)
+    else:
+        orders = _judged_orders(star).where("sound").select("pedido_id", "sound", "delivered")
+        totals = sales.amounts_of(star, orders).agg(*_net_totals())
+    return totals.select(
+        rounded("net").alias("unfiltered_total"),
+        rounded("delivered_net").alias("delivered_total"),
+        rounded("undelivered_net").alias("overstatement"),
+        percent(F.zeroifnull("undelivered_net"), "net", 2).alias("error_pct"),
     )
 
 
 def dq_negative_margin(spark: SparkSession, source: Source) -> DataFrame:
     """Lines sold at a loss, split into loading errors and discounts below cost."""
-    return (
-        with_cents(Star.open(spark, source).lines)
-        .where("margin_cents < 0")
-        .groupBy(loss_cause().alias("cause"))
-        .agg(F.count("*").alias("line_count"), rounded(sum_cents("margin_cents")).alias("lost_margin"))
-    )
+    star = Star.open(spark, source)
+    if star.is_sharing:
+        totals = _fact_findings(star)
+    else:
+        totals = with_cents(star.lines).where("margin_cents < 0").withColumns(_line_losses()).agg(*_loss_totals())
+    causes = [
+        F.struct(
+            F.lit(cause).alias("cause"),
+            F.col(f"{kind}_lines").alias("line_count"),
+            rounded(f"{kind}_loss").alias("lost_margin"),
+        )
+        for kind, cause in _LOSSES.items()
+    ]
+    return totals.select(F.inline(F.array(causes))).where("line_count > 0")
 
 
 def dq_inactive_days(spark: SparkSession, source: Source, *, period: Period = CALENDAR_PERIOD) -> DataFrame:
@@ -192,30 +198,67 @@ def zero_price_repair(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _orders_without_customer(star: Star) -> DataFrame:
-    buyers = with_match(star.orders.groupBy("cliente_id").count(), star.customers, "cliente_id", "known")
-    return buyers.where("NOT known").agg(F.zeroifnull(F.sum("count")).alias("orders_without_customer"))
-
-
-def _line_defects(star: Star) -> DataFrame:
-    """All findings that need the line table, from one scan of it."""
-    return (
-        with_match(star.lines, star.products, "producto_id", "listed")
+@shared
+def _fact_findings(star: Star) -> DataFrame:
+    """All that the audit learns from the lines and their orders, in one row and from one scan of each."""
+    losses, listed, net = _line_losses(), F.col("listed"), F.col("net_cents")
+    per_order = (
+        with_match(with_cents(star.lines), star.products, "producto_id", "listed")
+        .withColumns(losses)
         .groupBy("pedido_id")
         .agg(
             F.count("*").alias("lines"),
-            F.count_if(F.col("precio_unitario") == 0).alias("free"),
-            F.count_if(~F.col("listed")).alias("unlisted"),
-        )
-        .join(star.orders, "pedido_id", "full")
-        .agg(
-            F.zeroifnull(F.sum("free")).alias("zero_price_lines"),
-            percent(F.sum("free"), F.sum("lines"), 3).alias("zero_price_pct"),
-            F.count_if(F.col("free") > 0).alias("zero_price_orders"),
-            F.zeroifnull(F.sum("unlisted")).alias("lines_without_product"),
-            F.count_if(F.isnull("lines")).alias("orders_without_lines"),
+            F.count_if(F.col("price_cents") == 0).alias("free"),
+            F.count_if(~listed).alias("unlisted"),
+            F.sum(F.when(listed, net)).alias("net_cents"),
+            *sums(*losses),
         )
     )
+    return per_order.join(_judged_orders(star), "pedido_id", "full").agg(
+        *sums("lines"),
+        F.zeroifnull(F.sum("free")).alias("zero_price_lines"),
+        F.count_if(F.col("free") > 0).alias("zero_price_orders"),
+        F.count_if(~F.col("known_customer")).alias("orders_without_customer"),
+        F.zeroifnull(F.sum("unlisted")).alias("lines_without_product"),
+        F.count_if(F.isnull("lines")).alias("orders_without_lines"),
+        *_net_totals(),
+        *_loss_totals(),
+    )
+
+
+def _judged_orders(star: Star) -> DataFrame:
+    """All orders, with whether each was ``delivered``, and whether it is ``sound``: its seller and customer exist."""
+    orders = with_match(star.orders, star.sellers, "vendedor_id", "known_seller")
+    return with_match(orders, star.customers, "cliente_id", "known_customer").withColumns(
+        {"delivered": sales.is_delivered(), "sound": F.col("known_seller") & F.col("known_customer")}
+    )
+
+
+def _net_totals() -> list[Column]:
+    net, delivered = F.when(F.col("sound"), F.col("net_cents")), F.col("delivered")
+    return [
+        sum_cents(net).alias("net"),
+        sum_cents(F.when(delivered, net)).alias("delivered_net"),
+        sum_cents(F.when(~delivered, net)).alias("undelivered_net"),
+    ]
+
+
+def _line_losses() -> dict[str, Column]:
+    """For each kind of loss, whether a line made it and how many cents it lost so."""
+    margin, columns = F.col("margin_cents"), {}
+    for kind, cause in _LOSSES.items():
+        is_loss = (margin < 0) & (loss_cause() == cause)
+        columns |= {f"{kind}_lines": is_loss.cast("int"), f"{kind}_cents": F.when(is_loss, margin)}
+    return columns
+
+
+def _loss_totals() -> list[Column]:
+    line_counts = sums(*(f"{kind}_lines" for kind in _LOSSES))
+    return [*line_counts, *(sum_cents(f"{kind}_cents").alias(f"{kind}_loss") for kind in _LOSSES)]
+
+
+def _zero_price_columns() -> list[ColumnOrName]:
+    return ["zero_price_lines", percent("zero_price_lines", "lines", 3).alias("zero_price_pct"), "zero_price_orders"]
 
 
 def _namesakes(rows: DataFrame, key: str, spelling: str) -> DataFrame:

@@ -1,9 +1,14 @@
 """What counts as a sale, and the totals that all reports start from.
 
 A sale is a line of a delivered order whose customer, seller and product exist. Reports do not filter the wide
-view for that. They sum lines per order before the join to the orders, and they join a dimension after grouping
-by its key, where a customer or product with a third of all rows is one row like any other. Spark prunes the
-measures and columns that a report does not use.
+view for that. The join of lines to orders is their main cost, and each total makes it as cheap as it can be:
+
+* Totals by customer sum the lines per order first.
+* Totals by product or period need little of an order, so its ids are packed, and broadcast if they fit.
+* In a run of several reports, the join is made once per grain and shared.
+
+Dimensions are joined after grouping by their key where that is possible, so that a customer or product with a
+third of all rows is one row like any other. Spark prunes the measures and columns that a report does not use.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +18,7 @@ from tallyhouse.functions.columns import ColumnOrName, aliased, sums
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import subtotal_cents, sum_cents, sum_subtotals
 from tallyhouse.operators.amounts import with_cents
+from tallyhouse.operators.bitmaps import PackedKeys
 from tallyhouse.operators.patterns import distinct_pairs
 from tallyhouse.sources.star import Star, shared
 
@@ -58,17 +64,8 @@ def catalogue(star: Star) -> DataFrame:
 
 @shared
 def order_sales(star: Star) -> DataFrame:
-    """One row per attended order with lines of known products, with the sums of these lines.
-
-    An order has at most 2**16 lines, so its sums fit a long. Its customer is still to be checked.
-    """
-    return (
-        with_cents(star.lines)
-        .join(star.products, "producto_id", "left_semi")
-        .groupBy("pedido_id")
-        .agg(F.count("*").alias("lines"), F.sum("cantidad").alias("units"), *sums(*_MONEY.values(), "discount_mils"))
-        .join(attended_orders(star), "pedido_id")
-    )
+    """One row per attended order with lines of known products, with their sums. The customer is not checked."""
+    return _summed_per_order(_catalogue_lines(star)).join(attended_orders(star), "pedido_id")
 
 
 def tickets(star: Star) -> DataFrame:
@@ -76,15 +73,16 @@ def tickets(star: Star) -> DataFrame:
     return order_sales(star).join(star.customers.select("cliente_id", "canal"), "cliente_id")
 
 
-@shared
-def daily_sales(star: Star) -> DataFrame:
-    """Orders, units, revenue and margin per day with sales."""
-    return tickets(star).groupBy("fecha").agg(*_order_counts(), *_revenue_and_margin())
+def amounts_of(star: Star, orders: DataFrame) -> DataFrame:
+    """Rows of units and cents that add up to the lines of known products in ``orders``, with their few columns."""
+    packed, lines = PackedKeys(orders, "pedido_id"), _catalogue_lines(star)
+    return packed.join(lines if packed.is_broadcast else _summed_per_order(lines))
 
 
 def sales_by_period(star: Star, **periods: Column) -> DataFrame:
-    """The daily sales summed per value of ``periods``, which are computed from ``fecha``."""
-    return daily_sales(star).groupBy(*aliased(periods)).agg(*sums("orders", "units", "revenue", "margin"))
+    """Units, revenue and margin per value of ``periods``, which are computed from ``fecha``."""
+    amounts = tickets(star).withColumns(periods) if star.is_sharing else amounts_of(star, _order_keys(star, periods))
+    return amounts.groupBy(*periods).agg(*sums("units"), *_revenue_and_margin())
 
 
 def sales_and_customers_by(star: Star, **keys: ColumnOrName) -> DataFrame:
@@ -139,19 +137,21 @@ def billable_lines(star: Star) -> DataFrame:
     """The lines of billable orders, with day, customer, shop type and cents. Their product is still to be checked."""
     return (
         with_cents(star.lines)
-        .join(billable_orders(star), "pedido_id")
+        .join(billable_orders(star).hint("merge"), "pedido_id")
         .select("fecha", "cliente_id", "canal", "producto_id", "cantidad", "net_cents", "margin_cents")
     )
 
 
-def product_sales_by(star: Star, **keys: ColumnOrName) -> DataFrame:
-    """Units, money and ``last_sale`` per product and value of ``keys``, with the product's name and category."""
-    return (
-        billable_lines(star)
-        .groupBy("producto_id", *aliased(keys))
-        .agg(F.sum("cantidad").alias("units"), F.max("fecha").alias("last_sale"), *_revenue_and_margin())
-        .join(catalogue(star), "producto_id")
-    )
+def billable_lines_by(star: Star, **keys: Column) -> DataFrame:
+    """The same lines with all their own columns, but of the order only ``keys``, which take few values."""
+    return PackedKeys(_order_keys(star, keys), "pedido_id").join(with_cents(star.lines))
+
+
+def product_sales_by(star: Star, **keys: Column) -> DataFrame:
+    """Units and money per product and value of ``keys`` from day or shop type, with name and category."""
+    lines = billable_lines(star).withColumns(keys) if star.is_sharing else billable_lines_by(star, **keys)
+    totals = lines.groupBy("producto_id", *keys).agg(F.sum("cantidad").alias("units"), *_revenue_and_margin())
+    return totals.join(catalogue(star), "producto_id")
 
 
 @shared
@@ -165,6 +165,20 @@ def product_month_sales(star: Star) -> DataFrame:
     return product_sales_by(star, month=month_start("fecha"))
 
 
+def _catalogue_lines(star: Star) -> DataFrame:
+    return with_cents(star.lines).join(star.products, "producto_id", "left_semi").withColumnRenamed("cantidad", "units")
+
+
+def _summed_per_order(lines: DataFrame) -> DataFrame:
+    """An order has at most 2**16 lines, so its sums fit a long."""
+    figures = sums("units", "discount_mils", *_MONEY.values())
+    return lines.groupBy("pedido_id").agg(F.count("*").alias("lines"), *figures)
+
+
+def _order_keys(star: Star, keys: dict[str, Column]) -> DataFrame:
+    return billable_orders(star).select("pedido_id", *aliased(keys))
+
+
 def _order_counts() -> list[Column]:
     return [F.count("*").alias("orders"), *sums("units")]
 

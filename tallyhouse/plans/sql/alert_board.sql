@@ -10,7 +10,8 @@ WITH findings (alert_type, entity_id, entity, action, at_stake) AS (
     GROUP BY ALL
     HAVING sum(gain) < 0
     UNION ALL
-    SELECT 'Descuento excesivo', cliente_id, razon_social, 'Revisar condición comercial con el vendedor', sum(gross - net)
+    SELECT 'Descuento excesivo', cliente_id, razon_social, 'Revisar condición comercial con el vendedor',
+        sum(gross - net)
     FROM delivered_lines
     JOIN dim_cliente USING (cliente_id)
     GROUP BY ALL

@@ -11,7 +11,8 @@ required AS (
         ('stg_pedido_item', 'pedido_id linea producto_id cantidad precio_unitario descuento_pct costo_unitario')
     ) t (table_name, column_names)
 )
-SELECT r.table_name, column_name, count(fields) AS rows_checked, count(fields) - count(fields ->> column_name) AS null_rows
+SELECT r.table_name, column_name, count(fields) AS rows_checked,
+    count(fields) - count(fields ->> column_name) AS null_rows
 FROM required r
 LEFT JOIN cells c ON c.table_name = r.table_name AND (NOT deletion OR column_name = 'pedido_id')
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- Names are one edit apart if what they share at their starts and ends covers all but one code point of the longer.
 WITH RECURSIVE cleaned AS (
-    SELECT cliente_id, regexp_replace(trim(strip_accents(lower(COLUMNS('razon_social|localidad'))), ' '), ' +', ' ', 'g') AS "\0"
+    SELECT cliente_id,
+        regexp_replace(trim(strip_accents(lower(COLUMNS('razon_social|localidad'))), ' '), ' +', ' ', 'g') AS "\0"
     FROM dim_cliente
 ),
 neighbours AS (
@@ -13,7 +14,8 @@ neighbours AS (
 linked AS (
     SELECT a, b
     FROM neighbours
-    WHERE x = y OR list_bool_or([left(x, n) = left(y, n) AND right(x, longer - n - 1) = right(y, longer - n - 1) FOR n IN range(longer)])
+    WHERE x = y OR list_bool_or([left(x, n) = left(y, n)
+        AND right(x, longer - n - 1) = right(y, longer - n - 1) FOR n IN range(longer)])
 ),
 reached (cliente_id, twin) AS (
     SELECT cliente_id, cliente_id FROM dim_cliente

@@ -1,4 +1,5 @@
-WITH RECURSIVE held AS (SELECT DISTINCT pedido_id, producto_id FROM delivered_lines JOIN dim_producto USING (producto_id)),
+WITH RECURSIVE held
+    AS (SELECT DISTINCT pedido_id, producto_id FROM delivered_lines JOIN dim_producto USING (producto_id)),
 found (pedido_id, members) AS (
     SELECT pedido_id, [producto_id] FROM held
     UNION ALL

@@ -3,7 +3,8 @@ SELECT segment, count(*) AS customers,
     round(sum(recency_days) / count(*))::DECIMAL(20, 0) AS mean_recency_days,
     (round(10 * sum(frequency) / count(*)) / 10)::DECIMAL(20, 1) AS mean_orders,
     round(sum(monetary))::DECIMAL(20, 0) AS margin,
-    (round(100000 * sum(monetary) / (SELECT nullif(sum(gain), 0) FROM customer_figures)) / 10)::DECIMAL(20, 1) AS margin_share_pct,
+    (round(100000 * sum(monetary) / (SELECT nullif(sum(gain), 0) FROM customer_figures)) / 10)::DECIMAL(20, 1)
+        AS margin_share_pct,
     MAP {
         'Campeones': 'Sostener: atención preferencial, primero en stock escaso',
         'Leales': 'Crecer: cross-sell de categorías que no compra',

@@ -67,6 +67,11 @@ def fits_one_task(spark: SparkSession, row_count: int) -> bool:
     return row_count <= _limit(spark, SINGLE_TASK_ROWS)
 
 
+def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether so many narrow rows may be broadcast."""
+    return row_count <= _limit(spark, BROADCAST_ROWS)
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
     """Narrow ``rows`` as the lookup side of a join whose other side may have hot keys.
 
@@ -76,7 +81,7 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
     if row_count is None:
         rows = checkpoint(rows)
         row_count = rows.count()
-    return F.broadcast(rows) if row_count <= _limit(rows.sparkSession, BROADCAST_ROWS) else checkpoint(rows)
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, row_count) else checkpoint(rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

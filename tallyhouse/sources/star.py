@@ -41,7 +41,7 @@ class Star:
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], *, sharing: bool = False):
         self.spark = spark
         self.table = cache(open_table)
-        self._sharing = sharing
+        self.is_sharing = sharing
         self._results: dict[tuple, DataFrame] = {}
         self._locks: dict[tuple, threading.Lock] = {}
 
@@ -99,11 +99,11 @@ class Star:
 
     def sharing(self) -> "Star":
         """This star for a run of several reports, which then compute each ``@shared`` result only once."""
-        return self if self._sharing else Star(self.spark, self.table, sharing=True)
+        return self if self.is_sharing else Star(self.spark, self.table, sharing=True)
 
     def result_of(self, build: Callable[..., DataFrame], *arguments: Hashable) -> DataFrame:
         """``build(self, *arguments)``: lazy as a rule, but written once and remembered by a sharing star."""
-        if not self._sharing:
+        if not self.is_sharing:
             return build(self, *arguments)
         call = (build, *arguments)
         with self._locks.setdefault(call, threading.Lock()):

@@ -4,6 +4,10 @@ State is keyed by message or reduced by commutative aggregates, so arrival order
 with a flood of messages is combined inside each task before the shuffle.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +39,7 @@ def stream_order_state(
         read_stream(spark, source, ORDER_FEED.name, files_per_batch)
         .select(*MESSAGE_ORDER, "pedido_id", _announced_state())
         .dropna(subset=["pedido_id", "state"])
-        .dropDuplicates(["mensaje_id"])
+        .transform(_without_copies)
         .groupBy("pedido_id")
         .agg(
             F.max_by("state", F.struct(*MESSAGE_ORDER)).alias("state"),
@@ -58,7 +62,7 @@ def stream_status_mix(
     hours = (
         read_stream(spark, source, ORDER_FEED.name, files_per_batch)
         .select("mensaje_id", hour_start.alias("hour_start"), _announced_state())
-        .dropDuplicates(["mensaje_id"])
+        .transform(_without_copies)
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("messages"),
@@ -80,7 +84,7 @@ def stream_line_alerts(
         with_defaults(read_stream(spark, source, LINE_FEED.name, files_per_batch), LINES)
         .withColumns({"margin": exact_amount("margen").cast(_RAW_AMOUNT), "cause": loss_cause()})
         .where("precio_unitario = 0 OR margin < 0")
-        .dropDuplicates(["mensaje_id"])
+        .transform(_without_copies)
         .join(catalogue(Star.open(spark, source)), "producto_id", "left")
         .select("mensaje_id", "registrado_en", "pedido_id", "linea", "producto_id", "producto", "cause", "margin")
     )
@@ -119,6 +123,20 @@ def stream_order_amounts(
     return amounts.where("NOT deleted").drop("deleted")
 
 
+def _without_copies(messages: DataFrame) -> DataFrame:
+    """Each message once, however far apart its copies arrive.
+
+    A stream's ``dropDuplicates`` shuffles every copy, so a flood of copies is first thinned out where it is read.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["mensaje_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return messages.mapInArrow(thinned, messages.schema).dropDuplicates(["mensaje_id"])
+
+
 def _announced_state() -> Column:
     """The ``state`` that an order message announces; null if it names none that the model knows."""
     return F.when(ORDER_FEED.is_deletion(), _DELETED).otherwise(listed_code("estado", ORDER_STATES)).alias("state")

@@ -1,5 +1,6 @@
 WITH headers AS (
-    SELECT DISTINCT ON (pedido_id) * FROM stg_pedido WHERE pedido_id IS NOT NULL ORDER BY registrado_en DESC, mensaje_id DESC
+    SELECT DISTINCT ON (pedido_id) * FROM stg_pedido
+    WHERE pedido_id IS NOT NULL ORDER BY registrado_en DESC, mensaje_id DESC
 ),
 lines AS (
     SELECT DISTINCT ON (pedido_id, linea) pedido_id,

@@ -1,6 +1,7 @@
 """Moving rows between Python, Spark and DuckDB, and comparing them, types included."""
 
 from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -39,9 +40,7 @@ def expected(folder: Path | str, name: str) -> pa.Table:
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, sorted with nulls first."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    values = zip(*(column.to_pylist() for column in table.columns), strict=True)
-    return sorted(values, key=lambda row: [(value is not None, value) for value in row])
+    return sorted(_unsorted(rows), key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
@@ -52,10 +51,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
     if pa.float64() in wanted.schema.types:
         assert tuples(actual) == [tuple(map(_nearly, row)) for row in tuples(wanted)]
         return
-    found, due = Counter(tuples(actual)), Counter(tuples(wanted))
+    found, due = Counter(_unsorted(actual)), Counter(_unsorted(wanted))
     extra, missing = list(found - due)[:3], list(due - found)[:3]
     assert not extra and not missing, f"unexpected rows {extra}, missing rows {missing}"
 
 
+def _unsorted(rows: DataFrame | pa.Table) -> Iterator[tuple]:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return zip(*(column.to_pylist() for column in table.columns), strict=True)
+
+
 def _nearly(value):
     return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value

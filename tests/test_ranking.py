@@ -92,7 +92,8 @@ def test_nth_highest_counts_distinct_values(spark):
 
 def test_top_and_latest_rows_per_group(spark):
     rows = frame(spark, [("a", 1, 5), ("a", 2, 5), ("a", 3, 1), (None, 4, None)], "grp string, id int, value int")
-    assert tuples(top_per_group(rows, ["grp"], [F.desc("value"), "id"], 1)) == [(None, 4, None, 1), ("a", 1, 5, 1)]
+    best = top_per_group(rows, ["grp"], [F.desc("value"), "id"], 1)
+    assert tuples(best) == [(None, 4, None, 1), ("a", 1, 5, 1)]
     assert tuples(latest_per_key(rows, ["grp"], ["value", "id"])) == [(None, None, 4), ("a", 5, 2)]
 
 
@@ -107,7 +108,8 @@ def test_a_span_inside_another_does_not_end_the_run(spark):
         "date_from_unix_date(first) AS first_day", "date_from_unix_date(last) AS last_day", "1 AS spans"
     )
     merged = merge_spans(spans, (), max_gap_days=3, summed=["spans"])
-    assert tuples(merged.selectExpr("unix_date(first_day)", "unix_date(last_day)", "spans")) == [(0, 33, 3), (37, 37, 1)]
+    days = merged.select(F.unix_date("first_day"), F.unix_date("last_day"), "spans")
+    assert tuples(days) == [(0, 33, 3), (37, 37, 1)]
 
 
 def test_copies_of_one_row_are_made_by_several_tasks(spark):

@@ -9,13 +9,28 @@ from pyspark.sql import DataFrame
 from tallyhouse import Star
 from tallyhouse.jobs.sheet import refresh_customer_360
 from tallyhouse.jobs.warehouse import warehouse_publish
+from tallyhouse.operators.bitmaps import PackedKeys
+from tallyhouse.operators.patterns import with_match
 from tallyhouse.plans import kpis, pareto, products, rfm, sales
-from tests.compare import assert_same_rows, expected, run_sql, tuples
+from tallyhouse.runtime import BROADCAST_ROWS
+from tests.compare import assert_same_rows, expected, frame, run_sql, tuples
 from tests.rows import order, write_tables
 
+PLAN_TITLE = "== Physical Plan =="
+
 
 @pytest.fixture
-def plan(capsys):
+def plan(spark, capsys, monkeypatch):
+    """Gives a result's physical plan, after those of the checkpoints that were made on the way to it."""
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def explained_checkpoint(rows: DataFrame) -> DataFrame:
+        rows.explain("formatted")
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", explained_checkpoint)
+
     def explain(rows: DataFrame) -> str:
         rows.explain("formatted")
         return capsys.readouterr().out
@@ -41,6 +56,23 @@ def test_a_report_on_units_reads_no_prices(spark, awkward, plan):
     assert "struct<pedido_id:bigint,producto_id:bigint,cantidad:int>" in read
 
 
+def test_lines_are_shuffled_for_product_totals_only_if_the_packed_orders_are_too_many(spark, awkward, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "hashpartitioning(_run" not in plan(sales.product_sales(Star.open(session, awkward))).split(PLAN_TITLE)[-1]
+    session.conf.set(BROADCAST_ROWS, "2")
+    assert "hashpartitioning(_run" in plan(sales.product_sales(Star.open(session, awkward))).split(PLAN_TITLE)[-1]
+
+
+def test_packed_keys_join_and_mark_as_plain_joins_do(either_session):
+    edges = [-(2**63), -65, -64, -1, 0, 63, 64, 2**40, 2**63 - 1]
+    lookup = frame(either_session, [(key, key % 2) for key in edges] + [(None, 5)], "id bigint, kind int")
+    rows = frame(either_session, [(key,) for key in [*edges, *edges[:3], -63, 1, 62, 128, None]], "id bigint")
+    assert_same_rows(PackedKeys(lookup, "id").join(rows), rows.join(lookup, "id"))
+    marked = PackedKeys(lookup.union(lookup).select("id"), "id").mark(rows, "found")
+    assert_same_rows(marked, with_match(rows, lookup, "id", "found"))
+
+
 @pytest.mark.parametrize("report", [pareto.abc_customers, rfm.rfm_scores])
 def test_many_customers_are_ranked_by_many_tasks(at_scale, awkward, report):
     assert report(at_scale, awkward).checkpoint().rdd.getNumPartitions() > 1

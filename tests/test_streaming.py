@@ -10,7 +10,7 @@ from tallyhouse.streaming.runner import Batch
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, expected
 from tests.faults import stop_after_storing, stop_before_storing
-from tests.rows import write_rows
+from tests.rows import line, message, order, write_rows, write_tables
 
 # Each stream's stored table and the tables that it reads as streams.
 STREAMS = {
@@ -51,6 +51,15 @@ def test_shuffled_arrivals_with_stops_give_the_batch_result(at_scale, awkward, t
     assert_same_rows(run(), expected(awkward, name))
 
 
+@pytest.mark.parametrize("name", ["stream_order_state", "stream_line_alerts"])
+def test_a_flood_of_copies_counts_once(spark, tmp_path, name):
+    def flooded(row: dict) -> list[dict]:
+        return [message(1, 0, row)] * 25_000 + [message(2, 1, row)]
+
+    source = write_tables(tmp_path, stg_pedido=flooded(order(1)), stg_pedido_item=flooded(line(1, precio_unitario=0)))
+    assert_same_rows(registry.entry_points()[name](spark, source), expected(source, name))
+
+
 def test_a_table_ahead_of_its_checkpoint_is_not_silently_kept(spark, tmp_path):
     Batch(spark, tmp_path, 5).store("t", spark.range(1))
     with pytest.raises(RuntimeError, match="ahead"):
