@@ -27,7 +27,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = {option.name: getattr(arguments, option.name) for option in registry.options(arguments.function)}
     result = arguments.function(spark, _source(spark, arguments), **options)
     if arguments.export:
-        result.write.save(arguments.export, format=arguments.export_format, **FILE_FORMATS[arguments.export_format])
+        file_format = arguments.export_format
+        result.write.format(file_format).options(**FILE_FORMATS[file_format]).save(arguments.export)
     else:
         result.orderBy(result.columns[0]).show(arguments.show, truncate=False)
 

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, quotient
+from tallyhouse.functions.columns import ColumnOrName, first_match
 from tallyhouse.runtime import checkpoint, concurrently, fits_one_task
 
 _RANGE = "_range"
@@ -70,27 +70,39 @@ def with_tiles(rows: DataFrame, key: str, tiles: int, **orders: Sequence[str]) -
     """
     rows = checkpoint(rows)
     orders = {name: [*order, key] for name, order in orders.items()}
-    if _each_group_fits_one_task(rows):
+    row_count = rows.count()
+    if fits_one_task(rows.sparkSession, row_count):
         groups = {name: F.ntile(tiles).over(Window.partitionBy(_RANGE).orderBy(*by)) for name, by in orders.items()}
         return _as_one_range(rows).withColumns(groups).drop(_RANGE)
 
+    size, leftover = divmod(row_count, tiles)
+    first_places = [earlier * size + min(earlier, leftover) + 1 for earlier in range(tiles)]
+
     def starting_rows(order: Sequence[str]) -> Column:
-        first_places = [first_place_of_tile(tile, tiles, F.col("total_rows")) for tile in range(1, tiles + 1)]
-        starts = _ranked_in_ranges(rows.select(*order), order).where(F.col("place").isin(first_places))
-        return starts.agg(F.collect_list(F.struct(*order))).scalar()
+        return _rows_at(rows.select(*order), first_places).agg(F.sort_array(F.collect_list(F.struct(*order)))).scalar()
 
-    def starts_reached(name: str) -> Column:
-        return F.size(F.filter(name, lambda start: start <= F.struct(*orders[name])))
+    def last_start_reached(name: str) -> Column:
+        own = F.struct(*orders[name])
+        return first_match({tile: own >= F.get(name, tile - 1) for tile in range(tiles, 0, -1)})
 
     starts = concurrently(rows.sparkSession, *(partial(starting_rows, order) for order in orders.values()))
     with_starts = rows.withColumns(dict(zip(orders, starts, strict=True)))
-    return with_starts.withColumns({name: starts_reached(name) for name in orders})
+    return with_starts.withColumns({name: last_start_reached(name) for name in orders})
+
 
+def _rows_at(rows: DataFrame, places: Sequence[int]) -> DataFrame:
+    """The rows at a few ``places`` of the ascending order of all columns.
 
-def first_place_of_tile(tile: int, tiles: int, row_count: Column) -> Column:
-    """The place at which one of ``tiles`` equal groups starts. The first groups take one leftover row each."""
-    earlier = F.lit(tile - 1)
-    return earlier * quotient(row_count, tiles) + F.least(earlier, row_count % tiles) + 1
+    Generated ids count up within each sorted range, so the ranges' sizes tell which id stands at a place.
+    """
+    numbered = checkpoint(
+        rows.orderBy(rows.columns).withColumns({_RANGE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
+    wanted, earlier = [], 0
+    for _, first_id, size in sorted(numbered.groupBy(_RANGE).agg(F.min("_id"), F.count("*")).collect()):
+        wanted += [first_id + place - earlier - 1 for place in places if earlier < place <= earlier + size]
+        earlier += size
+    return numbered.where(F.col("_id").isin(wanted)).select(rows.columns)
 
 
 def _summed(running: Sequence[str]) -> dict[str, Column]:

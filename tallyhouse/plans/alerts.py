@@ -15,6 +15,7 @@ from tallyhouse.functions.money import (
 )
 from tallyhouse.operators.alerting import alert_rule, raised
 from tallyhouse.operators.amounts import with_cents
+from tallyhouse.operators.bitmaps import PackedKeys
 from tallyhouse.operators.patterns import with_match
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.plans import sales
@@ -165,9 +166,8 @@ def alert_board(
 ) -> DataFrame:
     """Dormant customers, loss-making products and excessive discounts in one list, by monthly impact."""
     star, margin = Star.open(spark, source), F.col("margin")
-    totals = checkpoint(_delivered_totals(star))
     about_customers = raised(
-        totals.join(star.customers.withColumn("cutoff", sales.cutoff(star)), "cliente_id"),
+        _customer_deliveries(star),
         alert_rule(
             "Cliente dormido",
             condition=(margin > 0) & (F.datediff("cutoff", "last_sale") > dormant_days),
@@ -182,7 +182,7 @@ def alert_board(
         ),
     ).selectExpr("alert_type", "cliente_id AS entity_id", "razon_social AS entity", "action", "at_stake")
     about_products = raised(
-        totals.join(star.products, "producto_id"),
+        _product_deliveries(star),
         alert_rule(
             "Producto con margen negativo",
             condition=margin < 0,
@@ -200,27 +200,38 @@ def alert_board(
     )
 
 
-def _delivered_totals(star: Star) -> DataFrame:
-    """Totals of delivered lines per ``cliente_id`` and, in rows of their own, per ``producto_id``, from one pass.
-
-    A customer's ``margin`` and ``last_sale`` cover its sales. A product's margin leaves out lines without a price,
-    which are loading errors. The discount figures cover all lines.
-    """
-    lines = with_match(with_cents(star.lines), star.products, "producto_id", "known_product").withColumns(
-        {"priced": F.col("price_cents") > 0, "given_cents": F.col("gross_cents") - F.col("net_cents")}
+def _customer_deliveries(star: Star) -> DataFrame:
+    """Per customer, ``margin`` and ``last_sale`` over its sales, and discount figures over all its delivered lines."""
+    per_order = (
+        with_match(with_cents(star.lines), star.products, "producto_id", "known_product")
+        .groupBy("pedido_id")
+        .agg(
+            F.sum(F.when(F.col("known_product"), F.col("margin_cents"))).alias("margin_cents"),
+            F.sum(F.col("gross_cents") - F.col("net_cents")).alias("given_cents"),
+            F.count("*").alias("lines"),
+            *sums("discount_mils"),
+        )
+        .join(with_match(sales.delivered_orders(star), star.sellers, "vendedor_id", "known_seller"), "pedido_id")
     )
-    orders = with_match(sales.delivered_orders(star), star.sellers, "vendedor_id", "known_seller")
-    is_sale, margin = F.col("known_product") & F.col("known_seller"), F.col("margin_cents")
+    has_sales = F.col("known_seller") & F.isnotnull("margin_cents")
     return (
-        lines.join(orders, "pedido_id")
-        .groupingSets([["cliente_id"], ["producto_id"]], "cliente_id", "producto_id")
+        per_order.groupBy("cliente_id")
         .agg(
-            F.when(F.grouping("producto_id") == 1, sum_cents(F.when(is_sale, margin)))
-            .otherwise(sum_cents(F.when(F.col("priced"), margin)))
-            .alias("margin"),
-            F.max(F.when(is_sale, F.col("fecha"))).alias("last_sale"),
-            F.count("*").alias("lines"),
+            sum_cents(F.when(has_sales, F.col("margin_cents"))).alias("margin"),
+            F.max(F.when(has_sales, F.col("fecha"))).alias("last_sale"),
             sum_cents("given_cents").alias("given_away"),
-            *sums("discount_mils"),
+            *sums("lines", "discount_mils"),
         )
+        .join(star.customers.withColumn("cutoff", sales.cutoff(star)), "cliente_id")
+    )
+
+
+def _product_deliveries(star: Star) -> DataFrame:
+    """Per product, the ``margin`` of its delivered lines. Lines without a price are loading errors and left out."""
+    return (
+        PackedKeys(sales.delivered_orders(star).select("pedido_id"), "pedido_id")
+        .join(with_cents(star.lines.where("precio_unitario > 0")))
+        .groupBy("producto_id")
+        .agg(sum_cents("margin_cents").alias("margin"))
+        .join(star.products, "producto_id")
     )

@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import Label, sums
+from tallyhouse.functions.columns import Label, quotient, sums
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.money import percent, ratio, rounded, sum_cents, truncated_ratio
 from tallyhouse.operators.amounts import with_cents
 from tallyhouse.operators.patterns import distinct_pairs, top_per_group
-from tallyhouse.operators.ranking import first_place_of_tile, ranked, with_tied_places
+from tallyhouse.operators.ranking import ranked, with_tied_places
 from tallyhouse.plans import sales
 from tallyhouse.runtime import checkpoint
 from tallyhouse.sources.star import Source, Star
@@ -92,11 +92,12 @@ def low_margin_leaders(spark: SparkSession, source: Source) -> DataFrame:
     """Top-quartile products by revenue that earn less than the company's margin, and what repricing could gain."""
     products = sales.product_sales(Star.open(spark, source))
     revenue, margin, total_revenue, total_margin = map(F.col, ("revenue", "margin", "total_revenue", "total_margin"))
+    in_top_quartile = F.col("place") > F.col("total_rows") - quotient("total_rows", 4)
     # The margin that the product would make at the company's rate, less its own, times the company's revenue.
     lag = revenue * total_margin - margin * total_revenue
     return (
         ranked(products, ["revenue", "producto_id"], running=["revenue", "margin"])
-        .where(F.col("place") >= first_place_of_tile(4, 4, F.col("total_rows")))
+        .where(in_top_quartile)
         .where(F.signum(lag) * F.signum(revenue) * F.signum(total_revenue) > 0)
         .withColumn("shortfall", truncated_ratio(lag, total_revenue))
         .select(

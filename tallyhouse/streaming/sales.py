@@ -19,17 +19,20 @@ def stream_daily_sales(
     """Keep daily sales per order channel current while order lines arrive.
 
     Sums simply add up from batch to batch. To count an order once even if its lines arrive apart, each batch's
-    order totals are first entered in a ledger, marked with whether the order was new then.
+    order totals are first entered in a ledger, marked with whether the order was new then. Ids rise with entry, so
+    a batch's range of them lets it skip most files of the orders and the ledger.
     """
     name, ledger, key = "daily_sales", "daily_sales_orders", ["fecha", "canal_venta"]
 
     def add_lines(lines: DataFrame, batch: Batch) -> None:
-        star = Star.open(batch.spark, source).with_tables({LINES.name: lines})
+        in_range = F.col("pedido_id").between(*lines.agg(F.min("pedido_id"), F.max("pedido_id")).first())
+        fixed = Star.open(batch.spark, source)
+        star = fixed.with_tables({LINES.name: lines, ORDERS.name: fixed.orders.where(in_range)})
         orders = sales.tickets(star).select("pedido_id", *key, "lines", "units", "net_cents", "margin_cents")
         if (entered := batch.stored(ledger)) is None:
             orders = orders.withColumn("seen_before", F.lit(False))
         else:
-            orders = with_match(orders, entered.where("NOT seen_before"), "pedido_id", "seen_before")
+            orders = with_match(orders, entered.where(in_range & ~F.col("seen_before")), "pedido_id", "seen_before")
         days = (
             batch.store_and_read(ledger, orders)
             .groupBy(*key)

@@ -5,6 +5,7 @@ import pytest
 from tallyhouse import Star, StoredTable, registry
 from tallyhouse.cli import main
 from tallyhouse.sources.schema import SHEET_TABLE
+from tallyhouse.sources.star import FILE_FORMATS
 from tests.compare import assert_same_rows, expected, tuples
 from tests.rows import customer, line, message, order, product, seller, write_tables
 
@@ -14,9 +15,13 @@ def test_command_line_runs_a_report_with_options(spark, awkward, capsys):
     assert "|2025-02 |0     |" in capsys.readouterr().out
 
 
-def test_command_line_exports_a_result(spark, awkward, tmp_path):
-    main(["dq_inactive_days", awkward, "--period", "2024-09-01", "2026-08-31", "--export", str(tmp_path / "out")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected(awkward, "dq_inactive_days"))
+@pytest.mark.parametrize("file_format", FILE_FORMATS)
+def test_command_line_exports_a_result(spark, awkward, tmp_path, file_format):
+    export = ["--export", str(tmp_path / "out"), "--export-format", file_format]
+    main(["dq_inactive_days", awkward, "--period", "2024-09-01", "2026-08-31", *export])
+    reader = spark.read.format(file_format).options(**FILE_FORMATS[file_format])
+    exported = reader.load(str(tmp_path / "out"), schema="dia_semana int, nombre_dia string, inactive_days bigint")
+    assert_same_rows(exported, expected(awkward, "dq_inactive_days"))
 
 
 def test_command_line_lists_everything(capsys):
