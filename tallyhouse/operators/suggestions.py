@@ -5,55 +5,59 @@ to the tasks instead, always in pieces of a checked size, and each owner's score
 Functions that run in tasks are nested, so executors need no copy of this package.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.patterns import distinct_pairs, stacked, top_per_group
 from tallyhouse.runtime import checkpoint, scratch_table
 
-# The most pair counts that are broadcast, about 100 MB.
-BROADCAST_PAIRS = 4_500_000
-
-# The most items whose pair counts are held as a square matrix, of at most 72 MB, rather than as lists.
+# The most items whose pair counts are broadcast as one square matrix, of at most 72 MB.
 MATRIX_ITEMS = 3000
 
+# Beyond that, about this many pair counts meet at most as many owned items in a task.
+BLOCK_ROWS = 2_000_000
+
 # The most items whose factors are broadcast at a time.
 FACTOR_BLOCK_ITEMS = 500_000
 
-# From the slots of an owner's items to the score of every slot.
-_Scorer = Callable[[np.ndarray], np.ndarray]
+_BEST = "owner bigint, item bigint, score bigint"
 
 
 def best_by_pairs(
-    owned: DataFrame, pairs: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS, matrix_items: int = MATRIX_ITEMS
+    owned: DataFrame, pairs: DataFrame, matrix_items: int = MATRIX_ITEMS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Each ``owner``'s best missing ``item`` and its ``score``, ties to the lower item.
 
     ``owned`` has ``owner`` and ``item``, repeats allowed. ``pairs`` has ``item_a``, ``item_b`` and a positive
     ``together``, each pair once. An item's score sums ``together`` over the owner's distinct items. Owners
-    without a candidate get no row. Beyond ``broadcast_pairs`` pairs, the same scores are found by joins.
+    without a candidate get no row. Beyond ``matrix_items`` paired items, the same scores are found block by block.
     """
     pairs = checkpoint(pairs).select("item_a", "item_b", "together")
-    if pairs.count() > broadcast_pairs:
-        return _best_by_joins(owned, pairs)
+    paired = pairs.select(F.explode(F.array("item_a", "item_b"))).distinct().limit(matrix_items + 1).toArrow()
+    if paired.num_rows > matrix_items:
+        return _best_by_blocks(owned, pairs, block_rows)
+    return _best_by_matrix(owned, pairs.toArrow(), np.sort(paired.column(0).to_numpy()))
 
-    spark, cells = owned.sparkSession, pairs.toArrow()
-    items, slots = np.unique([cells["item_a"].to_numpy(), cells["item_b"].to_numpy()], return_inverse=True)
-    scorer = _matrix_scorer if len(items) <= matrix_items else _list_scorer
-    score = scorer(spark.sparkContext, len(items), *slots.reshape(2, -1).astype(np.int32), cells["together"].to_numpy())
+
+def _best_by_matrix(owned: DataFrame, pairs: pa.Table, items: np.ndarray) -> DataFrame:
+    """Scores as sums of matrix rows. Their speed is that of memory, so cells are only as wide as scores can get."""
+    a, b = (np.searchsorted(items, pairs[side].to_numpy()) for side in ("item_a", "item_b"))
+    matrix = np.zeros((len(items), len(items)), dtype=np.int64)
+    matrix[a, b] = matrix[b, a] = pairs["together"].to_numpy()
+    spark, cell = owned.sparkSession, np.min_scalar_type(matrix.sum(axis=0).max(initial=0))
+    counts = spark.sparkContext.broadcast(matrix.astype(cell))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends, all_slots = batch["slots"].offsets.to_numpy(), batch["slots"].values.to_numpy()
+            ends, slots = batch["slots"].offsets.to_numpy(), batch["slots"].values.to_numpy()
             best, best_score = np.zeros((2, batch.num_rows), dtype=np.int64)
             for row in range(batch.num_rows):
-                own = all_slots[ends[row] : ends[row + 1]]
-                scores = score(own)
+                own = slots[ends[row] : ends[row + 1]]
+                scores = counts.value[own].sum(axis=0, dtype=cell)
                 scores[own] = 0
                 best[row] = scores.argmax()
                 best_score[row] = scores[best[row]]
@@ -64,46 +68,50 @@ def best_by_pairs(
         owned.join(F.broadcast(slot_of_item), "item")
         .groupBy("owner")
         .agg(F.collect_set("slot").alias("slots"))
-        .mapInArrow(choose, "owner bigint, item bigint, score bigint")
+        .mapInArrow(choose, _BEST)
         .where("score > 0")
     )
 
 
-def _matrix_scorer(context: SparkContext, size: int, a: np.ndarray, b: np.ndarray, together: np.ndarray) -> _Scorer:
-    """Scores as sums of matrix rows. Their speed is that of memory, so cells are only as wide as scores can get."""
-    matrix = np.zeros((size, size), dtype=np.int64)
-    matrix[a, b] = matrix[b, a] = together
-    shared = context.broadcast(matrix.astype(np.min_scalar_type(matrix.sum(axis=0).max(initial=0))))
-    return lambda own: shared.value[own].sum(axis=0, dtype=shared.value.dtype)
-
-
-def _list_scorer(context: SparkContext, size: int, a: np.ndarray, b: np.ndarray, together: np.ndarray) -> _Scorer:
-    """Scores from each item's list of partners, for a catalogue too large for a matrix."""
-    holders = np.concatenate([a, b])
-    by_holder = np.argsort(holders)
-    starts = np.searchsorted(holders[by_holder], np.arange(size + 1))
-    shared = context.broadcast((starts, np.concatenate([b, a])[by_holder], np.tile(together, 2)[by_holder]))
-
-    def score(own: np.ndarray) -> np.ndarray:
-        starts, partners, counts = shared.value
-        scores = np.zeros(size, dtype=np.int64)
-        for start, end in zip(starts[own], starts[own + 1], strict=True):
-            scores[partners[start:end]] += counts[start:end]
-        return scores
-
-    return score
-
-
-def _best_by_joins(owned: DataFrame, pairs: DataFrame) -> DataFrame:
-    owned = scratch_table(distinct_pairs(owned, "owner", "item"))
-    partners = pairs.selectExpr("together", "stack(2, item_a, item_b, item_b, item_a) AS (item, partner)")
-    candidates = (
-        owned.join(partners, "item")
-        .groupBy("owner", F.col("partner").alias("item"))
-        .agg(F.sum("together").alias("score"))
-        .join(owned, ["owner", "item"], "left_anti")
-    )
-    return top_per_group(candidates, ["owner"], [F.desc("score"), "item"], 1).drop("place")
+def _best_by_blocks(owned: DataFrame, pairs: DataFrame, block_rows: int) -> DataFrame:
+    """A block product of sparse matrices, for which nothing is collected or broadcast.
+
+    Owners are hashed into shards and candidates into blocks. A task scores one shard against one block and keeps
+    each owner's best candidate; the best of these wins.
+    """
+    owned, cell_count = scratch_table(distinct_pairs(owned, "owner", "item")), 2 * pairs.count()
+    blocks = cell_count // block_rows + 1
+    # Shards as large as the blocks copy the fewest rows; a lower bound keeps tasks worth starting.
+    shards = owned.count() // max(cell_count // blocks, block_rows // 20, 1) + 1
+
+    def hashed(key: str, parts: int) -> Column:
+        return F.pmod(F.xxhash64(key), parts).cast("int")
+
+    def each(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    def choose(shard: pa.Table, block: pa.Table) -> pa.Table:
+        shard, block = shard.sort_by("owner"), block.sort_by("item")
+        items, counts = shard["item"].to_numpy(), block["together"].to_numpy()
+        starts, ends = (np.searchsorted(block["item"].to_numpy(), items, side) for side in ("left", "right"))
+        candidates, slots = np.unique(block["candidate"].to_numpy(), return_inverse=True)
+        is_candidate, own_slots = np.isin(items, candidates), np.searchsorted(candidates, items)
+        owners, firsts, sizes = np.unique(shard["owner"].to_numpy(), return_index=True, return_counts=True)
+        best = []
+        for owner, own in zip(owners, map(slice, firsts, firsts + sizes), strict=True):
+            scores = np.zeros(len(candidates), dtype=np.int64)
+            for cells in map(slice, starts[own], ends[own]):
+                scores[slots[cells]] += counts[cells]
+            scores[own_slots[own][is_candidate[own]]] = 0
+            if scores.any():
+                best.append((owner, candidates[scores.argmax()], scores.max()))
+        return pa.table(list(np.array(best, dtype=np.int64).reshape(-1, 3).T), names=["owner", "item", "score"])
+
+    cells = pairs.selectExpr("together", "stack(2, item_a, item_b, item_b, item_a) AS (item, candidate)")
+    by_shard = owned.withColumn("shard", hashed("owner", shards)).withColumn("block", each(blocks))
+    by_block = cells.withColumn("block", hashed("candidate", blocks)).withColumn("shard", each(shards))
+    best = by_shard.groupBy("shard", "block").cogroup(by_block.groupBy("shard", "block")).applyInArrow(choose, _BEST)
+    return top_per_group(best, ["owner"], [F.desc("score"), "item"], 1).drop("place")
 
 
 def best_by_factors(

@@ -70,7 +70,7 @@ def test_item_sets_stop_at_the_size_limit(spark, max_size):
     assert tuples(found) == sorted((list(items), count) for items, count in sets.items() if count >= 4)
 
 
-@pytest.mark.parametrize("limits", [{}, {"matrix_items": 3}, {"broadcast_pairs": 3}], ids=["matrix", "lists", "joins"])
+@pytest.mark.parametrize("limits", [(100, 1000), (3, 1000), (3, 4)], ids=["matrix", "one block", "many blocks"])
 def test_best_missing_item_by_pair_counts(spark, limits):
     chance = random.Random(4)
     pairs = {pair: chance.randrange(1, 4) for pair in combinations(range(-2, 10), 2) if chance.random() < 0.4}
@@ -84,7 +84,7 @@ def test_best_missing_item_by_pair_counts(spark, limits):
 
     owned = frame(spark, [(o, i) for o, items in owners.items() for i in items * 2], "owner bigint, item bigint")
     counts = frame(spark, [(*pair, n) for pair, n in pairs.items()], "item_a bigint, item_b bigint, together bigint")
-    assert tuples(best_by_pairs(owned, counts, **limits)) == due
+    assert tuples(best_by_pairs(owned, counts, *limits)) == due
 
 
 @pytest.mark.parametrize("block_items", [100, 4], ids=["one block", "three blocks"])
