@@ -74,7 +74,10 @@ def tickets(star: Star) -> DataFrame:
 
 
 def amounts_of(star: Star, orders: DataFrame) -> DataFrame:
-    """Rows of units and cents that add up to the lines of known products in ``orders``, with their few columns."""
+    """The units and cents of the lines of known products in ``orders``, ready to be summed by the orders' columns.
+
+    Those columns should take few values. Lines that have to be shuffled are summed per order first.
+    """
     packed, lines = PackedKeys(orders, "pedido_id"), _catalogue_lines(star)
     return packed.join(lines if packed.is_broadcast else _summed_per_order(lines))
 
@@ -135,6 +138,7 @@ def customer_products(star: Star) -> DataFrame:
 @shared
 def billable_lines(star: Star) -> DataFrame:
     """The lines of billable orders, with day, customer, shop type and cents. Their product is still to be checked."""
+    # Spark overrates the size of joined orders, so without the hint it would sooner broadcast the lines.
     return (
         with_cents(star.lines)
         .join(billable_orders(star).hint("merge"), "pedido_id")

@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tallyhouse import Star, StoredTable, registry
@@ -30,6 +33,11 @@ def test_command_line_lists_everything(capsys):
     assert set(registry.entry_points()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_names_everything():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert set(registry.entry_points()) <= set(re.findall(r"`(\w+)`", readme))
+
+
 def test_a_loaded_model_is_kept_current_from_a_landing_folder(spark, tmp_path):
     raw = write_tables(
         tmp_path / "raw",
