@@ -46,10 +46,14 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a small text file, which appears whole or not at all. An existing file is an error."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
+        """As ``create_text``, for any content."""
         draft = self._at(f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._at(name)):
