@@ -4,6 +4,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -67,6 +68,12 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return packed, order
 
 
+def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing) -> np.ndarray:
+    """The values of the ``wanted`` keys, and ``missing`` for those that are not among the distinct ``keys``."""
+    places = pc.index_in(pa.array(wanted), pa.array(keys)).fill_null(-1).to_numpy()
+    return np.where(places < 0, missing, np.append(values, 0)[places])
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A bijection of uint64 values after which every bit depends on all bits."""
     values = values ^ (values >> np.uint64(32))

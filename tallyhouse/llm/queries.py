@@ -6,7 +6,7 @@ Each function takes a session and the folder. The digests let two runs, or two s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import packing, simhash
+from tallyhouse.llm import language, packing, quality, repeats, simhash
 from tallyhouse.llm.token_store import TokenStore
 from tallyhouse.runtime import target_folder
 
@@ -28,6 +28,37 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def repeated_strings(spark: SparkSession, source: str) -> DataFrame:
+    """Remove every occurrence of the 400-byte strings that repeat, and give what each document loses and keeps.
+
+    ``n_later_bytes`` is what it would lose if first occurrences stayed.
+    """
+    cut = repeats.without_repeats(table(spark, source, "documents"), min_bytes=400, keep_first=False)
+    return cut.selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+        "n_later_bytes",
+    )
+
+
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Judge each document by the base rules and by a decision list learned from ``labels``."""
+    judged = quality.judge_quality(table(spark, source, "documents"), table(spark, source, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Predict each document's language with a model that has not seen the quarter of them that is ``held_out``."""
+    docs = table(spark, source, "documents")
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    found = language.identify_languages(docs, language.LanguageModel.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("segments").alias("n_segments"))
+
+
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Pack the documents into sequences of 2048 tokens, and give each piece's place and CRC."""
     sequences = packing.pack_sequences(table(spark, source, "documents"), end_id=1, length=2048)

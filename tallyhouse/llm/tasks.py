@@ -52,17 +52,20 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
-def per_text(
-    work: Callable[[pa.Array], pa.Array], result_type: str, text: ColumnOrName = "text", size: int = SLICE_BYTES
-) -> Column:
-    """A column with one value per text, computed by ``work`` from about ``size`` bytes of whole texts at a time."""
+def per_value(work: Callable[[pa.Array], pa.Array], result_type: str, values: Column, size: int = SLICE_BYTES) -> Column:
+    """One result per string or binary value, none of them null, computed by ``work`` from ``size`` bytes at a time."""
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[start:end]) for start, end in _cuts(texts, size)])
+    def over_slices(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([work(batch[start:end]) for start, end in _cuts(batch, size)])
 
     _ship_library(SparkSession.active())
     # Marked so that the optimizer does not copy the call into every filter that reads its result.
-    return F.arrow_udf(over_slices, result_type).asNondeterministic()(whole_text(text))
+    return F.arrow_udf(over_slices, result_type).asNondeterministic()(values)
+
+
+def per_text(work: Callable[[pa.Array], pa.Array], result_type: str, size: int = SLICE_BYTES) -> Column:
+    """``per_value`` for the whole texts of the column ``text``."""
+    return per_value(work, result_type, whole_text(), size)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Batches:
@@ -107,6 +110,18 @@ def bounded_sample(rows: DataFrame, size: int, lot: Column, population: int) ->
     return likely.orderBy("_lot", *rows.columns).limit(size).drop("_lot").toArrow().combine_chunks()
 
 
+def most_frequent(counts: DataFrame, size: int) -> pa.Table:
+    """The at most ``size`` rows of stored ``counts`` with the highest ``n``, highest first, ties by the other columns.
+
+    A histogram of the counts, which has fewer rows than the root of twice their sum, spares the sort the long tail.
+    """
+    least, covered = 0, 0
+    for n, rows in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        if covered < size:
+            least, covered = n, covered + rows
+    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), *counts.columns).limit(size).toArrow()
+
+
 def _cuts(values: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     starts = offsets_of(pc.binary_length(values).to_numpy())[:-1]
     return pairwise(run_offsets(starts // size).tolist())

@@ -49,6 +49,14 @@ class Words:
         self.spans = SpanHashes(self.codes)
         self.hashes = self.spans.of(self.starts, self.ends)
 
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """One occurrence of each distinct word, and for every word which of those it equals."""
+        encoded = pa.array(self.hashes).dictionary_encode()
+        kinds = encoded.indices.to_numpy()
+        examples = np.empty(len(encoded.dictionary), np.int64)
+        examples[kinds] = np.arange(len(kinds))
+        return examples, kinds
+
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of texts without nulls, and the offsets of the texts."""
