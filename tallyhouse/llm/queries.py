@@ -6,7 +6,9 @@ Each function takes a session and the folder. The digests let two runs, or two s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import language, packing, quality, repeats, simhash
+from tallyhouse.llm import decontamination, language, packing, personal_data, quality, repeats, simhash
+from tallyhouse.llm.personal_patterns import BASE_KINDS
+from tallyhouse.llm.pseudo_likelihood import MaskedModel
 from tallyhouse.llm.token_store import TokenStore
 from tallyhouse.runtime import target_folder
 
@@ -28,6 +30,37 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document holds an item of ``benchmark``, with up to a fifth of its words edited, and which items."""
+    found = decontamination.find_leaks(table(spark, source, "documents"), table(spark, source, "benchmark"))
+    return found.selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "bigint(size(array_distinct(leaks.item_id))) AS n_items",
+        "array_min(leaks.edits) AS fewest_edits",
+        "array_join(transform(leaks, x -> concat_ws(':', x.item_id, x.start, x.end, x.edits)), ',') AS leaks",
+    )
+
+
+def pseudo_likelihoods(spark: SparkSession, source: str) -> DataFrame:
+    """Train the masked window model on all documents, and score each of them with it."""
+    docs = table(spark, source, "documents")
+    return MaskedModel.fit(docs).score(docs)
+
+
+def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns find, and all spans with the tagger's."""
+    docs = table(spark, source, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_tagger(personal_data.weakly_labelled(docs)))
+    listed = "array_join(transform({}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')".format
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, x -> x.base AND x.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
+        f"sha2({listed('filter(spans, x -> x.base)')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def repeated_strings(spark: SparkSession, source: str) -> DataFrame:
     """Remove every occurrence of the 400-byte strings that repeat, and give what each document loses and keeps.
 
