@@ -7,24 +7,21 @@ sets. It also builds each item's tree in one task, which a hot item overfills.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cooccurrence import pair_counts
+from tallyhouse.operators.cooccurrence import TILE, pair_counts
 from tallyhouse.operators.patterns import stacked
-from tallyhouse.runtime import broadcast_if_small, checkpoint, scratch_table
+from tallyhouse.runtime import broadcast_if_small, checkpoint, scratch_table, spread
 
 
-def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
+def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int, tile: int = TILE) -> DataFrame:
     """All sorted ``itemset`` arrays of 2 to ``max_size`` items that at least ``min_baskets`` ``baskets`` contain.
 
     Baskets are as for ``pair_counts``, without repeated items. A basket is followed only along sets already
     known to be frequent: each row holds one such ``prefix`` and the basket's later items that may extend it.
     """
     baskets = scratch_table(baskets)
-    level = pair_counts(baskets, min_baskets).selectExpr("array(item_a) AS prefix", "item_b AS item", "together")
-    followed = (
-        baskets.where("size(items) > 2")
-        .select("weight", "items", F.posexplode("items").alias("position", "item"))
-        .select("weight", F.array("item").alias("prefix"), _after_position("items").alias("rest"))
-    )
+    pairs = pair_counts(baskets, min_baskets, tile)
+    level = checkpoint(pairs.selectExpr("array(item_a) AS prefix", "item_b AS item", "together"))
+    followed = starting_rows(baskets, level.select(F.explode(F.array_append("prefix", F.col("item")))), tile)
     levels = []
     for _ in range(2, max_size):
         level = checkpoint(level)
@@ -43,6 +40,28 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> Da
     return stacked([*levels, level]).selectExpr("array_append(prefix, item) AS itemset", "together AS baskets")
 
 
+def starting_rows(baskets: DataFrame, frequent: DataFrame, tile: int) -> DataFrame:
+    """One row per basket and ``frequent`` item in it: that item as ``prefix``, and the later ones as ``rest``.
+
+    Other items are removed first. A wide basket is dealt out to many tasks, ``tile`` starting items at a time.
+    """
+    thinned = (
+        baskets.where("size(items) > 2")
+        .select("basket", "weight", F.explode("items").alias("item"))
+        .join(broadcast_if_small(frequent.toDF("item").distinct()), "item", "left_semi")
+        .groupBy("basket", "weight")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .where("size(items) > 2")
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.size("items") - 3, F.lit(tile))))
+    )
+    return (
+        spread(thinned, "basket", "first")
+        .select("*", F.posexplode(F.slice("items", F.col("first") + 1, tile)).alias("step", "item"))
+        .withColumn("position", F.col("first") + F.col("step"))
+        .select("weight", F.array("item").alias("prefix"), _after_position("items").alias("rest"))
+    )
+
+
 def _extended(followed: DataFrame, extensions: DataFrame) -> DataFrame:
     """Lengthen each prefix by every frequent extension in its basket that leaves another one to follow."""
     return (

@@ -1,88 +1,143 @@
 """Suggesting to each owner the best items that it does not have yet.
 
-Joining every owned item to all its partners multiplies the rows by the size of the catalogue. So the model goes
-to the tasks instead, always in pieces of a checked size, and each owner's scores are summed and dropped in place.
+Joining every owned item to all its partners multiplies the rows by the size of the catalogue. So scores are a
+block matrix product instead: owners are hashed into shards and candidates into blocks, a task scores one shard
+against one block, tile by tile, and only each owner's best candidates leave it. Nothing is collected or broadcast.
 Functions that run in tasks are nested, so executors need no copy of this package.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.patterns import distinct_pairs, stacked, top_per_group
-from tallyhouse.runtime import checkpoint, scratch_table
+from tallyhouse.operators.patterns import item_sets, top_per_group
+from tallyhouse.runtime import checkpoint, concurrently, scratch_table, shuffle_partitions, spread
 
-# The most items whose pair counts are broadcast as one square matrix, of at most 72 MB.
-MATRIX_ITEMS = 3000
+# About this many numbers of a shard meet at most about as many of a block in a task.
+BLOCK_VALUES = 8_000_000
 
-# Beyond that, about this many pair counts meet at most as many owned items in a task.
-BLOCK_ROWS = 2_000_000
+# No side of a matrix in a task is longer than this.
+TILE = 2048
 
-# The most items whose factors are broadcast at a time.
-FACTOR_BLOCK_ITEMS = 500_000
 
-_BEST = "owner bigint, item bigint, score bigint"
-
-
-def best_by_pairs(
-    owned: DataFrame, pairs: DataFrame, matrix_items: int = MATRIX_ITEMS, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def best_by_pairs(owned: DataFrame, pairs: DataFrame, tile: int = TILE, block_values: int = BLOCK_VALUES) -> DataFrame:
     """Each ``owner``'s best missing ``item`` and its ``score``, ties to the lower item.
 
     ``owned`` has ``owner`` and ``item``, repeats allowed. ``pairs`` has ``item_a``, ``item_b`` and a positive
-    ``together``, each pair once. An item's score sums ``together`` over the owner's distinct items. Owners
-    without a candidate get no row. Beyond ``matrix_items`` paired items, the same scores are found block by block.
+    ``together``, each pair once. An item's score sums ``together`` over the owner's distinct items, exactly up to
+    2**53. Owners without a candidate get no row.
     """
-    pairs = checkpoint(pairs).select("item_a", "item_b", "together")
-    paired = pairs.select(F.explode(F.array("item_a", "item_b"))).distinct().limit(matrix_items + 1).toArrow()
-    if paired.num_rows > matrix_items:
-        return _best_by_blocks(owned, pairs, block_rows)
-    return _best_by_matrix(owned, pairs.toArrow(), np.sort(paired.column(0).to_numpy()))
-
-
-def _best_by_matrix(owned: DataFrame, pairs: pa.Table, items: np.ndarray) -> DataFrame:
-    """Scores as sums of matrix rows. Their speed is that of memory, so cells are only as wide as scores can get."""
-    a, b = (np.searchsorted(items, pairs[side].to_numpy()) for side in ("item_a", "item_b"))
-    matrix = np.zeros((len(items), len(items)), dtype=np.int64)
-    matrix[a, b] = matrix[b, a] = pairs["together"].to_numpy()
-    spark, cell = owned.sparkSession, np.min_scalar_type(matrix.sum(axis=0).max(initial=0))
-    counts = spark.sparkContext.broadcast(matrix.astype(cell))
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends, slots = batch["slots"].offsets.to_numpy(), batch["slots"].values.to_numpy()
-            best, best_score = np.zeros((2, batch.num_rows), dtype=np.int64)
-            for row in range(batch.num_rows):
-                own = slots[ends[row] : ends[row + 1]]
-                scores = counts.value[own].sum(axis=0, dtype=cell)
-                scores[own] = 0
-                best[row] = scores.argmax()
-                best_score[row] = scores[best[row]]
-            yield pa.record_batch({"owner": batch["owner"], "item": items[best], "score": best_score})
-
-    slot_of_item = spark.createDataFrame(pa.table({"item": items, "slot": np.arange(len(items), dtype=np.int32)}))
-    return (
-        owned.join(F.broadcast(slot_of_item), "item")
-        .groupBy("owner")
-        .agg(F.collect_set("slot").alias("slots"))
-        .mapInArrow(choose, _BEST)
-        .where("score > 0")
+
+    def choose(shard: pa.Table, block: pa.Table) -> pa.Table:
+        owners, rows = np.unique(shard["owner"].to_numpy(), return_inverse=True)
+        rows, items = rows[pc.list_parent_indices(shard["items"]).to_numpy()], pc.list_flatten(shard["items"])
+        block, best = block.sort_by("item"), np.zeros((2, len(owners)), np.int64)
+        for first in range(0, len(block), tile):
+            candidates = block[first : first + tile]
+            partners, inner = np.unique(pc.list_flatten(candidates["partners"]).to_numpy(), return_inverse=True)
+            columns = pc.list_parent_indices(candidates["partners"]).to_numpy()
+            counts = pc.list_flatten(candidates["counts"]).to_numpy()
+            as_partner, as_candidate = (
+                pc.index_in(items, known).fill_null(-1).to_numpy() for known in (pa.array(partners), candidates["item"])
+            )
+            for top in range(0, len(owners), tile):
+                own = np.flatnonzero((rows >= top) & (rows < top + tile))
+                scores = np.zeros((min(tile, len(owners) - top), len(candidates)))
+                for low in range(0, len(partners), tile):
+                    held, cells = own[as_partner[own] // tile == low // tile], inner // tile == low // tile
+                    holdings = np.zeros((len(scores), min(tile, len(partners) - low)))
+                    holdings[rows[held] - top, as_partner[held] - low] = 1
+                    together = np.zeros((holdings.shape[1], len(candidates)))
+                    together[inner[cells] - low, columns[cells]] = counts[cells]
+                    scores += holdings @ together
+                own = own[as_candidate[own] >= 0]
+                scores[rows[own] - top, as_candidate[own]] = 0
+                found = np.stack([candidates["item"].to_numpy()[scores.argmax(axis=1)], scores.max(axis=1).astype(int)])
+                np.copyto(best[:, top : top + tile], found, where=found[1] > best[1, top : top + tile])
+        return pa.table({"owner": owners, "item": best[0], "score": best[1]}).filter(best[1] > 0)
+
+    def stored_holdings() -> tuple[DataFrame, int]:
+        sets = scratch_table(item_sets(owned, ["owner"], "item"))
+        return sets, sets.agg(F.zeroifnull(F.sum(F.size("items")))).first()[0]
+
+    pairs = checkpoint(pairs)
+    (holdings, held), pair_count = concurrently(owned.sparkSession, stored_holdings, pairs.count)
+    # A candidate's partners are at most the catalogue.
+    candidates = (
+        pairs.selectExpr("together", "stack(2, item_a, item_b, item_b, item_a) AS (item, partner)")
+        .groupBy("item")
+        .agg(F.collect_list(F.struct("partner", "together")).alias("cells"))
+        .selectExpr("item", "cells.partner AS partners", "cells.together AS counts")
     )
+    sizes = held / block_values, 2 * pair_count / block_values
+    return _best_of_blocks(holdings, candidates, sizes, choose, "bigint", 1).drop("place")
 
 
-def _best_by_blocks(owned: DataFrame, pairs: DataFrame, block_rows: int) -> DataFrame:
-    """A block product of sparse matrices, for which nothing is collected or broadcast.
+def best_by_factors(
+    owners: DataFrame,
+    items: DataFrame,
+    owned: DataFrame,
+    limit: int,
+    block_values: int = BLOCK_VALUES,
+    tile: int = TILE,
+) -> DataFrame:
+    """Each ``owner``'s ``limit`` missing items with the highest dot product of factors, with their ``place``.
 
-    Owners are hashed into shards and candidates into blocks. A task scores one shard against one block and keeps
-    each owner's best candidate; the best of these wins.
+    ``owners`` has ``owner`` and ``factors``, ``items`` has ``item`` and ``factors``, and ``owned`` has ``owner`` and
+    ``item``. Every item is a candidate for every owner, and ties go to the lower item.
     """
-    owned, cell_count = scratch_table(distinct_pairs(owned, "owner", "item")), 2 * pairs.count()
-    blocks = cell_count // block_rows + 1
-    # Shards as large as the blocks copy the fewest rows; a lower bound keeps tasks worth starting.
-    shards = owned.count() // max(cell_count // blocks, block_rows // 20, 1) + 1
+
+    def choose(shard: pa.Table, block: pa.Table) -> pa.Table:
+        def factors(rows: pa.Table) -> np.ndarray:
+            return pc.list_flatten(rows["factors"]).to_numpy().reshape(len(rows), -1).astype(float)
+
+        block, shape = block.sort_by("item"), (len(shard), limit)
+        best_items, best_scores = np.zeros(shape, np.int64), np.full(shape, -np.inf)
+        for top in range(0, len(shard), tile):
+            some, leaders, leading = (part[top : top + tile] for part in (shard, best_items, best_scores))
+            rows, each = pc.list_parent_indices(some["items"]).to_numpy(), np.arange(len(some))
+            for first in range(0, len(block), tile):
+                candidates = block[first : first + tile]
+                # The leaders so far stand first, where they win ties against the higher ids of this tile.
+                scores, earlier = np.hstack([leading, factors(some) @ factors(candidates).T]), leaders.copy()
+                own = pc.index_in(pc.list_flatten(some["items"]), candidates["item"]).fill_null(-1).to_numpy()
+                scores[rows[own >= 0], limit + own[own >= 0]] = -np.inf
+                ids = np.append(np.zeros(limit, np.int64), candidates["item"].to_numpy())
+                for place in range(limit):
+                    slots = scores.argmax(axis=1)
+                    leaders[:, place] = np.where(slots < limit, earlier[each, slots % limit], ids[slots])
+                    leading[:, place], scores[each, slots] = scores[each, slots], -np.inf
+        found = np.nonzero(best_scores > -np.inf)
+        owner = shard["owner"].take(found[0])
+        return pa.table({"owner": owner, "item": best_items[found], "score": best_scores[found]})
+
+    # An owner's items are at most the catalogue.
+    holdings = scratch_table(
+        owners.join(owned.groupBy("owner").agg(F.collect_set("item").alias("items")), "owner", "left").selectExpr(
+            "bigint(owner) AS owner", "factors", "CAST(coalesce(items, array()) AS array<bigint>) AS items"
+        )
+    )
+    candidates = checkpoint(items).selectExpr("bigint(item) AS item", "factors")
+    sizes = (
+        holdings.agg(F.zeroifnull(F.sum(F.size("factors") + F.size("items")))).first()[0] / block_values,
+        candidates.agg(F.zeroifnull(F.sum(F.size("factors")))).first()[0] / block_values,
+    )
+    return _best_of_blocks(holdings, candidates, sizes, choose, "double", limit).drop("score")
+
+
+def _best_of_blocks(
+    holdings: DataFrame,
+    candidates: DataFrame,
+    sizes: tuple[float, float],
+    choose: Callable[[pa.Table, pa.Table], pa.Table],
+    score_type: str,
+    limit: int,
+) -> DataFrame:
+    """Let every shard of owners meet every block of candidates. ``sizes`` tells how many tasks each side would fill."""
 
     def hashed(key: str, parts: int) -> Column:
         return F.pmod(F.xxhash64(key), parts).cast("int")
@@ -90,69 +145,12 @@ def _best_by_blocks(owned: DataFrame, pairs: DataFrame, block_rows: int) -> Data
     def each(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    def choose(shard: pa.Table, block: pa.Table) -> pa.Table:
-        shard, block = shard.sort_by("owner"), block.sort_by("item")
-        items, counts = shard["item"].to_numpy(), block["together"].to_numpy()
-        starts, ends = (np.searchsorted(block["item"].to_numpy(), items, side) for side in ("left", "right"))
-        candidates, slots = np.unique(block["candidate"].to_numpy(), return_inverse=True)
-        is_candidate, own_slots = np.isin(items, candidates), np.searchsorted(candidates, items)
-        owners, firsts, sizes = np.unique(shard["owner"].to_numpy(), return_index=True, return_counts=True)
-        best = []
-        for owner, own in zip(owners, map(slice, firsts, firsts + sizes), strict=True):
-            scores = np.zeros(len(candidates), dtype=np.int64)
-            for cells in map(slice, starts[own], ends[own]):
-                scores[slots[cells]] += counts[cells]
-            scores[own_slots[own][is_candidate[own]]] = 0
-            if scores.any():
-                best.append((owner, candidates[scores.argmax()], scores.max()))
-        return pa.table(list(np.array(best, dtype=np.int64).reshape(-1, 3).T), names=["owner", "item", "score"])
-
-    cells = pairs.selectExpr("together", "stack(2, item_a, item_b, item_b, item_a) AS (item, candidate)")
-    by_shard = owned.withColumn("shard", hashed("owner", shards)).withColumn("block", each(blocks))
-    by_block = cells.withColumn("block", hashed("candidate", blocks)).withColumn("shard", each(shards))
-    best = by_shard.groupBy("shard", "block").cogroup(by_block.groupBy("shard", "block")).applyInArrow(choose, _BEST)
-    return top_per_group(best, ["owner"], [F.desc("score"), "item"], 1).drop("place")
-
-
-def best_by_factors(
-    owners: DataFrame, items: DataFrame, owned: DataFrame, limit: int, block_items: int = FACTOR_BLOCK_ITEMS
-) -> DataFrame:
-    """Each ``owner``'s ``limit`` missing items with the highest dot product of factors, with their ``place``.
-
-    ``owners`` has ``owner`` and ``factors``; ``items`` has ``item``, numbered densely from 0, and ``factors``;
-    ``owned`` has ``owner`` and ``item``. Items are scored ``block_items`` at a time, and the blocks' best merged.
-    """
-    starts = range(0, max(items.count(), 1), block_items)
-    blocks = [F.col("item").between(start, start + block_items - 1) for start in starts]
-    best = [_best_in_block(owners, items.where(block), owned.where(block), limit) for block in blocks]
-    if len(best) > 1:
-        return top_per_group(stacked(best).drop("place"), ["owner"], [F.desc("score"), "item"], limit).drop("score")
-    return best[0].drop("score")
-
-
-def _best_in_block(owners: DataFrame, items: DataFrame, owned: DataFrame, limit: int) -> DataFrame:
-    block, context = items.toArrow().sort_by("item"), owners.sparkSession.sparkContext
-    model = context.broadcast((block["item"].to_numpy(), np.array(block["factors"].to_pylist())))
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, factors = model.value
-        for batch in batches:
-            tastes = batch["factors"].flatten().to_numpy().reshape(batch.num_rows, -1).astype(float)
-            ends, slots = batch["own"].offsets.to_numpy(), np.searchsorted(ids, batch["own"].values.to_numpy())
-            best = np.zeros((batch.num_rows, limit), dtype=np.int64)
-            best_scores = np.zeros(best.shape)
-            for row, taste in enumerate(tastes):
-                scores = factors @ taste
-                scores[slots[ends[row] : ends[row + 1]]] = -np.inf
-                for place in range(limit):
-                    best[row, place] = slot = scores.argmax()
-                    best_scores[row, place], scores[slot] = scores[slot], -np.inf
-            rows, places = found = np.nonzero(best_scores > -np.inf)
-            columns = {"item": ids[best[found]].astype(np.int64), "score": best_scores[found], "place": places + 1}
-            yield pa.record_batch({"owner": batch["owner"].take(rows), **columns})
-
-    return (
-        owners.join(owned.groupBy("owner").agg(F.collect_set("item").alias("own")), "owner", "left")
-        .selectExpr("bigint(owner) AS owner", "factors", "coalesce(own, array()) AS own")
-        .mapInArrow(choose, "owner bigint, item bigint, score double, place bigint")
-    )
+    blocks = int(sizes[1]) + 1
+    # More shards keep more tasks busy, but each is sent a copy of the candidates.
+    busy = min(shuffle_partitions(holdings.sparkSession) // blocks, int(8 * sizes[0] / max(sizes[1], 1e-9)))
+    shards, key = max(int(sizes[0]) + 1, busy), ["shard", "block"]
+    by_shard = holdings.withColumn("shard", hashed("owner", shards)).withColumn("block", each(blocks))
+    by_block = candidates.withColumn("block", hashed("item", blocks)).withColumn("shard", each(shards))
+    meetings = spread(by_shard, *key).groupBy(key).cogroup(spread(by_block, *key).groupBy(key))
+    best = meetings.applyInArrow(choose, f"owner bigint, item bigint, score {score_type}")
+    return top_per_group(best, ["owner"], [F.desc("score"), "item"], limit)

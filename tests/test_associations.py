@@ -10,7 +10,7 @@ import pytest
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import pair_counts
 from tallyhouse.operators.factorization import factorize
-from tallyhouse.operators.itemsets import frequent_itemsets
+from tallyhouse.operators.itemsets import frequent_itemsets, starting_rows
 from tallyhouse.operators.suggestions import best_by_factors, best_by_pairs
 from tallyhouse.operators.typos import one_typo_links
 from tallyhouse.plans.baskets import basket_pairs, category_affinity
@@ -61,16 +61,23 @@ def test_affinity_with_many_categories(spark, tmp_path, categories):
     assert_same_rows(category_affinity(spark, folder), expected(folder, "category_affinity"))
 
 
-@pytest.mark.parametrize("max_size", [2, 5])
-def test_item_sets_stop_at_the_size_limit(spark, max_size):
+@pytest.mark.parametrize(("max_size", "tile"), [(2, 256), (5, 256), (5, 3)])
+def test_item_sets_stop_at_the_size_limit(spark, max_size, tile):
     chance = random.Random(3)
     baskets = [list(range(9))] * 4 + [chance.sample(range(14), chance.randrange(8)) for _ in range(60)]
     sets = Counter(s for items in baskets for size in range(2, max_size + 1) for s in combinations(sorted(items), size))
-    found = frequent_itemsets(as_baskets(spark, baskets), 4, max_size)
+    found = frequent_itemsets(as_baskets(spark, baskets), 4, max_size, tile)
     assert tuples(found) == sorted((list(items), count) for items, count in sets.items() if count >= 4)
 
 
-@pytest.mark.parametrize("limits", [(100, 1000), (3, 1000), (3, 4)], ids=["matrix", "one block", "many blocks"])
+def test_a_wide_basket_loses_its_rare_items_and_is_spread_over_tasks(spark):
+    starts = starting_rows(as_baskets(spark, [list(range(3000))]), spark.range(0, 3000, 3), tile=10)
+    tasks = starts.selectExpr("spark_partition_id() AS task", "size(rest) AS items").groupBy("task").sum("items")
+    per_task = [items for _, items in tuples(tasks)]
+    assert sum(per_task) == 1000 * 999 // 2 and max(per_task) < sum(per_task) / 4
+
+
+@pytest.mark.parametrize("limits", [(100, 1000), (3, 1000), (3, 4)], ids=["one tile", "many tiles", "many blocks"])
 def test_best_missing_item_by_pair_counts(spark, limits):
     chance = random.Random(4)
     pairs = {pair: chance.randrange(1, 4) for pair in combinations(range(-2, 10), 2) if chance.random() < 0.4}
@@ -87,8 +94,8 @@ def test_best_missing_item_by_pair_counts(spark, limits):
     assert tuples(best_by_pairs(owned, counts, *limits)) == due
 
 
-@pytest.mark.parametrize("block_items", [100, 4], ids=["one block", "three blocks"])
-def test_best_missing_items_by_factors(spark, block_items):
+@pytest.mark.parametrize("limits", [(1000, 100), (1000, 2), (12, 2)], ids=["one tile", "many tiles", "three blocks"])
+def test_best_missing_items_by_factors(spark, limits):
     tastes, traits = np.random.default_rng(5).normal(size=(2, 10, 3))
     owned = [(owner, item) for owner in range(10) for item in range(owner + 1) if owner > 0]
     due = [
@@ -101,7 +108,7 @@ def test_best_missing_items_by_factors(spark, block_items):
         frame(spark, list(enumerate(traits.tolist())), "item bigint, factors array<double>"),
         frame(spark, owned, "owner bigint, item bigint"),
         3,
-        block_items,
+        *limits,
     )
     assert tuples(best) == sorted(due)
 
