@@ -9,28 +9,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import checkpoint, fits_broadcast
+from tallyhouse.operators.patterns import with_match
+from tallyhouse.runtime import checkpoint, fits_broadcast, scratch_table
 
 
 class PackedKeys:
     """The ``key`` values of ``rows`` as the lookup side of a join. Their other columns should take few values.
 
-    ``is_broadcast`` tells whether the packed rows were counted and found few; otherwise they are shuffled.
+    ``is_broadcast`` tells whether the packed rows were counted and found few; otherwise the join is a plain one on
+    the key itself, which tables bucketed by that key make without a shuffle.
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        self._key = key
+        self._rows, self._key = rows, key
         runs = rows.groupBy(_run(key).alias("_run"), *rows.drop(key).columns).agg(F.bit_or(_bit(key)).alias("_bits"))
         runs = checkpoint(runs)
         self.is_broadcast = fits_broadcast(rows.sparkSession, runs.count())
-        self._runs = F.broadcast(runs) if self.is_broadcast else runs
+        self._runs = F.broadcast(runs)
 
     def join(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is here, with the columns that came with it."""
+        if not self.is_broadcast:
+            return rows.join(self._rows.hint("merge"), self._key)
         return self._looked_up(rows, "inner").where("_found").drop("_found")
 
     def mark(self, rows: DataFrame, flag: str) -> DataFrame:
         """Add the boolean ``flag``: whether the row's key is here. The keys must have come without other columns."""
+        if not self.is_broadcast:
+            # Stored, because adaptive execution splits no hot key against the output of an aggregate.
+            return with_match(rows, scratch_table(self._rows.distinct()), self._key, flag).select(*rows.columns, flag)
         return self._looked_up(rows, "left").withColumnRenamed("_found", flag)
 
     def _looked_up(self, rows: DataFrame, how: str) -> DataFrame:

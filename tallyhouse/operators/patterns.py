@@ -29,12 +29,17 @@ def with_match(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataF
     return rows.join(marks, key, "left").withColumn(flag, F.isnotnull(flag))
 
 
+def neighbourhood(item: str) -> Column:
+    """A number that a bounded run of neighbouring ids share."""
+    return F.shiftright(item, _NEIGHBOUR_BITS)
+
+
 def item_sets(rows: DataFrame, owner: Sequence[str], item: str) -> DataFrame:
     """The distinct values of the whole number ``item`` per ``owner``, as one or more arrays of ``items``.
 
     An array holds neighbouring ids only, which bounds it and spreads an owner with very many items over tasks.
     """
-    sets = rows.groupBy(*owner, F.shiftright(item, _NEIGHBOUR_BITS)).agg(F.collect_set(item).alias("items"))
+    sets = rows.groupBy(*owner, neighbourhood(item)).agg(F.collect_set(item).alias("items"))
     return sets.select(*owner, "items")
 
 

@@ -121,9 +121,8 @@ def _running_sums(summed: dict[str, Column], group: Sequence[str], order: Sequen
 
 
 def _each_group_fits_one_task(rows: DataFrame, within: Sequence[str] = ()) -> bool:
-    """Count checkpointed ``rows``, unless adaptive execution has measured them and made them one partition."""
-    if rows.rdd.getNumPartitions() <= 1:
-        return True
+    if not within:
+        return fits_one_task(rows.sparkSession, rows.count())
     largest = rows.groupBy(*within).count().agg(F.max("count")).first()[0]
     return fits_one_task(rows.sparkSession, largest or 0)
 

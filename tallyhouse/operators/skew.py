@@ -4,20 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
-from tallyhouse.runtime import checkpoint, shuffle_partitions
+from tallyhouse.runtime import checkpoint, fits_broadcast, shuffle_partitions
+
+_PARTS_PER_SHARE = 8
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, *, by: ColumnOrName, how: str = "inner") -> DataFrame:
+    """As ``salted_join``, but the narrow ``lookup`` is counted first, and broadcast if it is small."""
+    if fits_broadcast(rows.sparkSession, lookup.count()):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, by=by, how=how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, *, by: ColumnOrName, how: str = "inner") -> DataFrame:
     """Join ``rows``, of which any number may share a ``key``, to a ``lookup`` with few rows per key.
 
-    A key with more than one task's share of the rows is dealt out by the hash of ``by``, in as many parts as it has
-    shares, and its lookup rows are repeated for each part. There cannot be more such keys than tasks, which bounds
-    the only broadcast. The key column of ``rows`` is read two more times, so it should come from stored data.
+    A key with more than one task's share of the rows is dealt out by the hash of ``by``, in several parts per share
+    so that they fall evenly, and its lookup rows are repeated for each part. There cannot be more such keys than
+    tasks, which bounds the only broadcast.
+    The key column of ``rows`` is read two more times, so it should come from stored data.
     ``how`` is any join that is driven by the left side.
     """
     share = rows.count() // shuffle_partitions(rows.sparkSession) + 1
-    shares = rows.groupBy(key).agg(F.ceil(F.count("*") / share).cast("int").alias("_parts"))
-    hot = F.broadcast(checkpoint(shares.where("_parts > 1")))
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") * _PARTS_PER_SHARE / share).cast("int").alias("_parts"))
+    hot = F.broadcast(checkpoint(sizes.where(F.col("_parts") > _PARTS_PER_SHARE)))
     parts = F.coalesce("_parts", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("_part", F.pmod(F.hash(by), parts)).drop("_parts")
     repeated = lookup.join(hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))

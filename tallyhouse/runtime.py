@@ -3,24 +3,29 @@
 import tempfile
 import uuid
 import weakref
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.sources.files import Folder
 
 T = TypeVar("T")
 
 # Session settings for the most rows, of a few narrow columns, that are broadcast, and that are left to one task.
 BROADCAST_ROWS = "spark.tallyhouse.broadcastRows"
 SINGLE_TASK_ROWS = "spark.tallyhouse.singleTaskRows"
-_DEFAULT_LIMITS = {BROADCAST_ROWS: 1_000_000, SINGLE_TASK_ROWS: 250_000}
+# The setting for the fewest consecutive ids that share a partition of a stored table.
+PARTITION_IDS = "spark.tallyhouse.partitionIds"
+_DEFAULT_LIMITS = {BROADCAST_ROWS: 1_000_000, SINGLE_TASK_ROWS: 250_000, PARTITION_IDS: 4_000_000}
 
 _in_shared_folder: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_lasting_folders: weakref.WeakKeyDictionary[SparkContext, str] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +43,26 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """The application's shared folder as it was before any ``scratch_space``, for files that must outlast a run."""
+    return _lasting_folders.setdefault(spark.sparkContext, shared_folder(spark))
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Give a run a new folder for its checkpoints, scratch tables and trial outputs, and remove that folder after it.
+
+    Results that were not stored under a target cannot be read afterwards. An application has one such run at a time.
+    """
+    context, lasting = spark.sparkContext, lasting_folder(spark)
+    with Folder(spark, lasting).temporary() as own:
+        context.setCheckpointDir(own)
+        try:
+            yield
+        finally:
+            context.setCheckpointDir(lasting)
+
+
 def target_folder(spark: SparkSession, target: str | None) -> str:
     """The folder that a job writes to: ``target``, or a new one in the shared folder for a trial run."""
     return str(target).rstrip("/") if target else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
@@ -64,12 +89,12 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 def fits_one_task(spark: SparkSession, row_count: int) -> bool:
     """Whether so many narrow rows may be left to a single task."""
-    return row_count <= _limit(spark, SINGLE_TASK_ROWS)
+    return row_count <= limit(spark, SINGLE_TASK_ROWS)
 
 
 def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
     """Whether so many narrow rows may be broadcast."""
-    return row_count <= _limit(spark, BROADCAST_ROWS)
+    return row_count <= limit(spark, BROADCAST_ROWS)
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
@@ -105,5 +130,6 @@ def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
         return [step.result() for step in running]
 
 
-def _limit(spark: SparkSession, setting: str) -> int:
+def limit(spark: SparkSession, setting: str) -> int:
+    """The session's value for one of the library's size settings."""
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))

@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +60,13 @@ class Folder:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")
+
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """Make a subfolder under a new name, give its path, and afterwards remove it with all that it holds."""
+        name = f"run-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._at(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._system.delete(self._at(name), True)
