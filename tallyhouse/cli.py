@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tallyhouse import registry, streaming
+from tallyhouse.ordering import ACTION_LISTS, reading_order
+from tallyhouse.runtime import scratch_space
 from tallyhouse.session import build_session
 from tallyhouse.sources.star import FILE_FORMATS, Source, Star
 
@@ -25,12 +27,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     options = {option.name: getattr(arguments, option.name) for option in registry.options(arguments.function)}
-    result = arguments.function(spark, _source(spark, arguments), **options)
-    if arguments.export:
-        file_format = arguments.export_format
-        result.write.format(file_format).options(**FILE_FORMATS[file_format]).save(arguments.export)
-    else:
-        result.orderBy(result.columns[0]).show(arguments.show, truncate=False)
+    with scratch_space(spark):
+        result = arguments.function(spark, _source(spark, arguments), **options)
+        name, file_format = arguments.function.__name__, arguments.export_format
+        in_order = result.orderBy(reading_order(name, result.columns))
+        if arguments.export:
+            exported = in_order if name in ACTION_LISTS else result
+            exported.write.format(file_format).options(**FILE_FORMATS[file_format]).save(arguments.export)
+        else:
+            in_order.show(arguments.show, truncate=False)
 
 
 def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:

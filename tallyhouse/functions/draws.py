@@ -22,6 +22,11 @@ def uniform_draw(key: ColumnOrName, salt: str) -> Column:
     return (salted_hash(key, salt) % 10_000 * Decimal("0.0001")).cast("decimal(5,4)")
 
 
+def fine_draw(key: ColumnOrName, salt: str) -> Column:
+    """A number from 0 up to 1 with all 53 bits of a double, for choosing among more than a few thousand things."""
+    return F.shiftrightunsigned(F.xxhash64(F.concat(as_column(key).cast("string"), F.lit(salt))), 11) / 2.0**53
+
+
 def stratum(draw: ColumnOrName, upper_limits: Mapping[Label, float], otherwise: Label) -> Column:
     """The first label whose upper limit lies above the draw."""
     return first_match({label: as_column(draw) < exact(limit) for label, limit in upper_limits.items()}, otherwise)

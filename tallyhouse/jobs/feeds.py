@@ -1,10 +1,11 @@
 """Applying the order system's change messages to the model.
 
 Messages come late, twice and out of order, so nothing depends on their arrival: invalid ones are quarantined,
-and each key's latest valid one wins. The source tables stay as they are. Under the target, each job stores the
-merged table, with an ``outcome`` on every row, and the feed, whose ``quarantined()`` rows name the broken rule.
+and each key's latest valid one wins. Under the target, each job stores the merged table and the feed, whose
+``quarantined()`` rows name the broken rule, and it logs the orders and customers that it changed. If the source is
+the model stored there, only the partitions with a changed row are rewritten. Any other source stays as it is.
 
-Applying a message again does no harm. A late message can only lose to a newer one that is still in the feed, so
+Applying a message again changes no file. A late message can only lose to a newer one that is still in the feed, so
 keep messages there for as long as they can be late.
 """
 
@@ -14,24 +15,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import rounded
+from tallyhouse.jobs.changes import log_changes
 from tallyhouse.operators.amounts import AMOUNTS, amount_rules, with_amounts
 from tallyhouse.operators.bitmaps import PackedKeys
-from tallyhouse.operators.constraints import Parents, checked, with_defaults, with_stored
+from tallyhouse.operators.constraints import Parents, checked, with_defaults
 from tallyhouse.operators.patterns import latest_per_key
 from tallyhouse.operators.spines import day_spine
 from tallyhouse.runtime import broadcast_if_small, checkpoint, concurrently, target_folder
 from tallyhouse.sources import schema
-from tallyhouse.sources.schema import OUTCOME, FeedSpec, Period
+from tallyhouse.sources.schema import OUTCOME, FeedSpec, Period, TableSpec
 from tallyhouse.sources.star import Source, Star
 from tallyhouse.sources.tables import StoredTable
 
+_LINE_COLUMNS = [*schema.LINES.columns, *AMOUNTS]
+_DIFFERS = "NOT old <=> new"
+
 
 def customer_feed_upsert(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
     """Bring the customer dimension up to date, and return every customer of the merged table."""
-    star, target = Star.open(spark, source), target_folder(spark, target)
-    feed = schema.CUSTOMER_FEED
-    winners = _winning_messages(with_defaults(star.table(feed.name), feed.target), feed, target)
-    return StoredTable(spark, target, feed.target.name).replace(_merged(star.customers, winners, feed)).read()
+    star, target, feed = Star.open(spark, source), target_folder(spark, target), schema.CUSTOMER_FEED
+    winners = _winners(valid_customer_messages(star, target), feed)
+    changes = _changes(winners, star.customers.select(*feed.target.columns), feed)
+    touched = changes.where(_DIFFERS).selectExpr("CAST(NULL AS bigint) AS pedido_id", "cliente_id")
+    return _with_outcomes(_merge(star, target, feed.target, changes, touched), changes, feed)
 
 
 def order_feed_merge(
@@ -41,82 +47,129 @@ def order_feed_merge(
 
     The line table is written too, without the lines of deleted orders.
     """
-    star, target = Star.open(spark, source), target_folder(spark, target)
-    feed = schema.ORDER_FEED
+    star, target, feed = Star.open(spark, source), target_folder(spark, target), schema.ORDER_FEED
     parents = {
         schema.CALENDAR_TABLE: day_spine(spark, *period),
         schema.CUSTOMERS.name: star.customers,
         schema.SELLERS.name: star.sellers,
     }
-    winners = _winning_messages(star.table(feed.name), feed, target, parents)
+    winners = _winners(_valid_messages(star.table(feed.name), feed, target, parents), feed)
 
-    def store_orders() -> StoredTable:
-        return StoredTable(spark, target, schema.ORDERS.name).replace(_merged(star.orders, winners, feed))
+    def store_orders() -> DataFrame:
+        changes = _changes(winners, star.orders.select(*feed.target.columns), feed)
+        owners = F.explode(F.array_compact(F.array("old.cliente_id", "new.cliente_id"))).alias("cliente_id")
+        touched = changes.where(_DIFFERS).select("pedido_id", owners)
+        return _with_outcomes(_merge(star, target, feed.target, changes, touched), changes, feed)
 
-    def store_lines() -> StoredTable:
-        deleted = _changed_keys(winners.where(feed.is_deletion()), feed)
-        remaining = star.lines.join(deleted, "pedido_id", "left_anti")
-        return StoredTable(spark, target, schema.LINES.name).replace(remaining)
+    def store_lines() -> None:
+        deleted = broadcast_if_small(winners.where(feed.is_deletion()).select("pedido_id"), winners.count())
+        gone = _lines_near(star, deleted).join(deleted, "pedido_id", "left_semi")
+        _store(star, target, schema.LINES, deleted, gone.limit(0), gone)
 
     orders, _ = concurrently(spark, store_orders, store_lines)
-    return orders.read()
+    return orders
 
 
-def line_feed_upsert(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
+def line_feed_upsert(
+    spark: SparkSession, source: Source, *, target: str | None = None, announced_orders: bool = True
+) -> DataFrame:
     """Insert and correct order lines, and return the changed ones with the change in their net amount.
 
-    A line may arrive before its order is merged, so an order that is only announced by a message counts as known.
-    The changed lines are also stored on their own, as ``line_changes``.
+    A line may arrive before its order is merged, so with ``announced_orders`` an order that only a message names
+    counts as known. Without, such a line waits in quarantine. The changed lines are also stored as ``line_changes``.
     """
-    star, target = Star.open(spark, source), target_folder(spark, target)
-    feed = schema.LINE_FEED
+    star, target, feed = Star.open(spark, source), target_folder(spark, target), schema.LINE_FEED
     messages = with_amounts(with_defaults(star.table(feed.name), feed.target))
-    order_ids = star.orders.select("pedido_id").union(star.table(schema.ORDER_FEED.name).select("pedido_id"))
+    order_ids = star.orders.select("pedido_id")
+    if announced_orders:
+        order_ids = order_ids.union(star.table(schema.ORDER_FEED.name).select("pedido_id"))
     parents = {schema.PRODUCTS.name: star.products, schema.ORDERS.name: PackedKeys(order_ids, "pedido_id")}
-    winners = _winning_messages(messages, feed, target, parents, amount_rules())
+    winners = _winners(_valid_messages(messages, feed, target, parents, amount_rules()), feed)
 
-    columns, keys = [*feed.target.columns, *AMOUNTS], _changed_keys(winners, feed)
-    replaced = with_amounts(star.lines.join(keys, keys.columns, "left_semi"))
-    changes = with_stored(winners, replaced, keys.columns, old_net="importe_neto").select(
-        *columns, _outcome(), rounded(F.col("importe_neto") - F.zeroifnull("old_net"), 2).alias("net_change")
-    )
-    changes = StoredTable(spark, target, "line_changes").replace(changes).read()
-    kept = with_amounts(_kept(star.lines, keys)).select(*columns, OUTCOME)
-    StoredTable(spark, target, feed.target.name).replace(kept.unionByName(changes.drop("net_change")))
-    return changes
+    changes = _changes(winners, _lines_near(star, winners), feed)
+    net_change = rounded(F.col("new.importe_neto") - F.zeroifnull("old.importe_neto"), 2).alias("net_change")
+    report = StoredTable(spark, target, "line_changes").replace(changes.select("new.*", _outcome(), net_change))
+    orders = broadcast_if_small(changes.where(_DIFFERS).select("pedido_id").distinct())
+    _merge(star, target, feed.target, changes, star.orders.join(orders, "pedido_id", "left_semi"))
+    return report.read()
 
 
-def _winning_messages(
+def valid_customer_messages(star: Star, target: str) -> DataFrame:
+    """Store the customer feed with its invalid messages in quarantine, and return the others with listed codes."""
+    feed = schema.CUSTOMER_FEED
+    return _valid_messages(with_defaults(star.table(feed.name), feed.target), feed, target)
+
+
+def _valid_messages(
     messages: DataFrame,
     feed: FeedSpec,
     target: str,
     parents: Parents | None = None,
     extra_rules: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Store the feed with its invalid messages in quarantine, and return each key's latest valid message."""
     too_long = {f"{column} is too long": F.length(column) > most for column, most in feed.max_lengths.items()}
     rules = {**too_long, **(extra_rules or {})}
     judged = checked(messages, feed.target, parents or {}, extra_rules=rules, key_suffices=feed.is_deletion())
-    valid = StoredTable(messages.sparkSession, target, feed.name).replace_checked(judged).read()
+    return StoredTable(messages.sparkSession, target, feed.name).replace_checked(judged).read()
+
+
+def _winners(valid: DataFrame, feed: FeedSpec) -> DataFrame:
     return checkpoint(latest_per_key(valid, feed.target.key, schema.MESSAGE_ORDER))
 
 
-def _changed_keys(winners: DataFrame, feed: FeedSpec) -> DataFrame:
-    """The keys with a message. If they are few they are broadcast, and the stored table is not shuffled at all."""
-    return broadcast_if_small(winners.select(*feed.target.key), winners.count())
+def _changes(winners: DataFrame, stored: DataFrame, feed: FeedSpec) -> DataFrame:
+    """Each key with a message, with its whole row as ``old`` and ``new``; null before an insert and after a deletion.
+
+    If the keys are few they are broadcast, and the stored table is not shuffled at all.
+    """
+    key, row = list(feed.target.key), F.struct(*stored.columns)
+    replaced = stored.join(broadcast_if_small(winners.select(key), winners.count()), key, "left_semi")
+    written = winners.select(*key, F.when(~feed.is_deletion(), row).alias("new"))
+    return checkpoint(written.join(replaced.select(*key, row.alias("old")), key, "left"))
+
+
+def _lines_near(star: Star, orders: DataFrame) -> DataFrame:
+    """Lines, with their amounts, among which are all of ``orders``. Of a stored model only their ranges are read."""
+    table = star.stored_table(schema.LINES.name)
+    return _as_stored(table.read(table.partitions_of(orders)) if table else star.lines, schema.LINES)
+
+
+def _merge(star: Star, target: str, spec: TableSpec, changes: DataFrame, touched: DataFrame) -> StoredTable:
+    """Log the ``touched`` orders and customers, and store the table with the changes that make a difference."""
+    changes = changes.where(_DIFFERS)
+    if count := changes.count():
+        log_changes(touched, target)
+    keys = broadcast_if_small(changes.select(*spec.key), count)
+    written = changes.where("new IS NOT NULL").select("new.*")
+    return _store(star, target, spec, keys, written, changes.select(F.inline(F.array_compact(F.array("old", "new")))))
+
+
+def _store(
+    star: Star, target: str, spec: TableSpec, keys: DataFrame, written: DataFrame, affected: DataFrame
+) -> StoredTable:
+    """Store a table with ``written`` in place of the rows of ``keys``. ``affected`` has all rows that come or go."""
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return _as_stored(stored.join(keys, keys.columns, "left_anti"), spec).unionByName(written)
+
+    table, source = StoredTable(star.spark, target, spec.name), star.stored_table(spec.name)
+    if not source or not table.exists or source.folders != table.folders:
+        return table.replace(merged(star.table(spec.name)), partitioning=star.partitioning(spec))
+    partitions = table.partitions_of(affected)
+    return table.rewrite(partitions, merged(table.read(partitions))) if partitions else table
 
 
-def _merged(stored: DataFrame, winners: DataFrame, feed: FeedSpec) -> DataFrame:
-    """The stored rows without a message, and the winning messages that are not deletions."""
-    columns, keys = list(feed.target.columns), _changed_keys(winners, feed)
-    replaced = stored.join(keys, keys.columns, "left_semi")
-    written = with_stored(winners.where(~feed.is_deletion()), replaced, keys.columns).select(*columns, _outcome())
-    return _kept(stored.select(columns), keys).unionByName(written)
+def _as_stored(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    if spec is not schema.LINES:
+        return rows.select(*spec.columns)
+    return (rows if set(AMOUNTS) <= set(rows.columns) else with_amounts(rows)).select(_LINE_COLUMNS)
 
 
-def _kept(stored: DataFrame, changed_keys: DataFrame) -> DataFrame:
-    return stored.join(changed_keys, changed_keys.columns, "left_anti").withColumn(OUTCOME, F.lit("kept"))
+def _with_outcomes(table: StoredTable, changes: DataFrame, feed: FeedSpec) -> DataFrame:
+    key = list(feed.target.key)
+    outcomes = broadcast_if_small(changes.select(*key, _outcome()), changes.count())
+    return table.read().join(outcomes, key, "left").fillna({OUTCOME: "kept"})
 
 
 def _outcome() -> Column:
-    return F.when(F.col("already_stored"), "updated").otherwise("inserted").alias(OUTCOME)
+    return F.when(F.isnull("old"), "inserted").otherwise("updated").alias(OUTCOME)

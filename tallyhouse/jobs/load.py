@@ -32,11 +32,12 @@ def star_full_load(
     """Build the whole model from scratch, and return each table's number of loaded and rejected rows.
 
     Parents load before their children, so a rejected customer takes its orders and their lines to quarantine.
-    Lines are stored with their amounts. The customer sheet is written and the sales, KPI and alert views are
-    created over the loaded tables. ``Star.stored`` opens the result.
+    Orders are stored by month, and lines, with their amounts, by ranges of order ids. The customer sheet is written
+    and the sales, KPI and alert views are created over the loaded tables. ``Star.stored`` opens the result.
     """
     raw, target = Star.open(spark, source), target_folder(spark, target)
-    loaded = Star.stored(spark, target)
+    loaded, partitioning = Star.stored(spark, target), cache(raw.partitioning)
+    load_calendar = partial(_store_calendar, spark, target, period)
 
     @cache
     def keys_repeat(spec: TableSpec) -> bool:
@@ -44,23 +45,33 @@ def star_full_load(
 
     def load(spec: TableSpec) -> None:
         rows = _judged(raw.table(spec.name), spec, loaded, keys_repeat(spec))
-        StoredTable(spark, target, spec.name).replace_checked(rows, sort_by=_FILE_ORDER.get(spec.name, ()))
-
-    def load_calendar() -> None:
-        days = day_spine(spark, *period).withColumns(calendar_attributes("fecha"))
-        StoredTable(spark, target, schema.CALENDAR_TABLE).replace(days)
+        table = StoredTable(spark, target, spec.name)
+        table.replace_checked(rows, partitioning=partitioning(spec), sort_by=_FILE_ORDER.get(spec.name, ()))
 
     def load_dimensions_and_orders() -> None:
         dimensions = (schema.SELLERS, schema.PRODUCTS, schema.CUSTOMERS)
         concurrently(spark, load_calendar, partial(keys_repeat, schema.ORDERS), *(partial(load, d) for d in dimensions))
         load(schema.ORDERS)
 
-    concurrently(spark, load_dimensions_and_orders, partial(keys_repeat, schema.LINES))
+    about_lines = (partial(question, schema.LINES) for question in (keys_repeat, partitioning))
+    concurrently(spark, load_dimensions_and_orders, *about_lines)
     load(schema.LINES)
     concurrently(spark, lambda: semantic_layer_publish(spark, loaded, target=target), lambda: sales_wide(spark, loaded))
     return _stored_counts(spark, target)
 
 
+def extend_calendar(spark: SparkSession, target: str, period: Period) -> None:
+    """Lengthen the stored calendar, if need be, so that it holds every day on which orders are now accepted."""
+    first, last = StoredTable(spark, target, schema.CALENDAR_TABLE).read().agg(F.min("fecha"), F.max("fecha")).first()
+    if period[0] < first or period[1] > last:
+        _store_calendar(spark, target, (min(first, period[0]), max(last, period[1])))
+
+
+def _store_calendar(spark: SparkSession, target: str, period: Period) -> None:
+    days = day_spine(spark, *period).withColumns(calendar_attributes("fecha"))
+    StoredTable(spark, target, schema.CALENDAR_TABLE).replace(days)
+
+
 def _judged(rows: DataFrame, spec: TableSpec, loaded: Star, keys_repeat: bool) -> DataFrame:
     """``rows`` with the rule that each breaks. No row of a repeated key loads, as none can be told to be right.
 

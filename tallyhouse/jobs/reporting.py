@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quotient
-from tallyhouse.operators.patterns import with_match
+from tallyhouse.operators.patterns import stacked, with_match
 from tallyhouse.operators.ranking import ranked
+from tallyhouse.ordering import ACTION_LISTS, reading_order
 from tallyhouse.plans import alerts, baskets, cohorts, kpis, pareto, products, quality, rfm
 from tallyhouse.runtime import concurrently, spread, target_folder
 from tallyhouse.sources.files import Folder
@@ -133,6 +134,32 @@ def seller_call_list(spark: SparkSession, source: Source, *, target: str | None
     return table.replace(lists.sortWithinPartitions("vendedor_id", "call_order"), partition_by=["vendedor_id"]).read()
 
 
+def ranked_lists_export(
+    spark: SparkSession, source: Source, *, target: str | None = None, lists: str | Sequence[str] = tuple(ACTION_LISTS)
+) -> DataFrame:
+    """Hand out the sales team's action lists whole, or the named ones, each with its most urgent row first.
+
+    Each is stored as ``<name>_list``, with all its columns and a ``position``, in files that follow that order. The
+    result names every stored row by its list, its position and the values of its key.
+    """
+    wanted = {lists} if isinstance(lists, str) else set(lists)
+    if not wanted or not wanted <= set(ACTION_LISTS):
+        raise ValueError(f"Choose lists from {list(ACTION_LISTS)}, not {sorted(wanted)}")
+    star, target = Star.open(spark, source).sharing(), target_folder(spark, target)
+    reports = {report.__name__: report for reports in REPORT_SETS.values() for report in reports}
+
+    def export(name: str) -> DataFrame:
+        rows = reports[name](spark, star)
+        # Nested, because a list may have a column ``place`` of its own.
+        numbered = ranked(rows.select(F.struct("*").alias("row")), reading_order(name, rows.columns, "row."))
+        listed = numbered.select(F.col("place").alias("position"), "row.*").orderBy("position")
+        key = F.concat_ws("|", *ACTION_LISTS[name][1].split())
+        stored = StoredTable(spark, target, f"{name}_list").replace(listed).read()
+        return stored.select(F.lit(name).alias("report"), "position", key.alias("row_key"))
+
+    return stacked(concurrently(spark, *(partial(export, name) for name in sorted(wanted))))
+
+
 def _store(report: Report, star: Star, target: str, run_id: str | None = None) -> StoredTable:
     """Store a report under its own name, unless the run ``run_id`` has done so already."""
     table = StoredTable(star.spark, target, report.__name__)

@@ -3,28 +3,31 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import first_match, sums
+from tallyhouse.functions.columns import first_match
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import rounded
-from tallyhouse.operators.patterns import stacked
+from tallyhouse.jobs.changes import changes_after, last_change
+from tallyhouse.operators.bitmaps import PackedKeys
 from tallyhouse.plans import sales
-from tallyhouse.plans.customers import breadth, customer_360, sheet_rows
-from tallyhouse.runtime import checkpoint, concurrently, target_folder
-from tallyhouse.sources.schema import LINES, ORDERS, SHEET_TABLE
+from tallyhouse.plans.customers import customer_360, lifetime_figures, sheet_rows
+from tallyhouse.runtime import broadcast_if_small, checkpoint, target_folder
+from tallyhouse.sources.schema import LINES, ORDERS, OUTCOME, SHEET_TABLE
 from tallyhouse.sources.star import Source, Star
 from tallyhouse.sources.tables import StoredTable
 
-# Which customer has bought which product. Distinct counts cannot be brought up to date without it.
-PURCHASES_TABLE = "customer_products"
+# The figures that jobs report when they have brought the sheet up to date.
+TOTALS = ("first_purchase", "last_purchase", "idle_days", "orders", "products", "units", "revenue", "margin")
 
 
 def refresh_customer_360(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """The nightly refresh: rebuild the stored sheet from each customer's whole history, and return it.
+    """Rebuild the stored sheet from each customer's whole history, and return it.
 
-    Stored rows also carry ``refreshed_at``. Readers see the old sheet until the new one is complete.
+    Stored rows also carry ``refreshed_at``. Readers see the old sheet until the new one is complete. The sheet notes
+    which orders and changes it holds, so that ``customer_360_incremental`` can go on from it.
     """
-    sheet = StoredTable(spark, target_folder(spark, target), SHEET_TABLE)
-    return sheet.replace(customer_360(spark, source).select("*", _refreshed_at())).read().drop("refreshed_at")
+    star, sheet = Star.open(spark, source), StoredTable(spark, target_folder(spark, target), SHEET_TABLE)
+    held = {"through_change": last_change(star), "through_order": _last_order(star)}
+    return sheet.replace(customer_360(spark, star).select("*", _refreshed_at()), **held).read().drop("refreshed_at")
 
 
 def stored_sheet(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -66,72 +69,63 @@ def customer_totals(spark: SparkSession, source: Source, *, target: str | None =
 
 
 def customer_360_incremental(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Fold newly entered orders into the stored sheet, and return each customer's totals and ``outcome``.
+    """Fold new orders, and all that the feeds have changed, into the stored sheet. Return its totals and ``outcome``.
 
-    A sheet that has not been kept this way yet is first built up to the entry of the latest month's first order,
-    so that the outcomes tell what that month changed.
+    If there is no sheet yet, it is first built up to the entry of the latest month's first order, so that the
+    outcomes tell what that month changed.
     """
     star, target = Star.open(spark, source), target_folder(spark, target)
-    first_of_month, last = (
-        star.orders.groupBy(month_start("fecha").alias("month"))
-        .agg(F.min("pedido_id").alias("first"), F.max("pedido_id").alias("last"))
-        .agg(F.max_by("first", "month"), F.max("last"))
-        .first()
-    )
-    if last is not None and "through_order" not in StoredTable(spark, target, SHEET_TABLE).notes:
-        fold_orders(star, target, through_order=first_of_month - 1)
-    return fold_orders(star, target, through_order=last or 0).select(
-        "cliente_id",
-        "first_purchase",
-        "last_purchase",
-        "idle_days",
-        "orders",
-        "products",
-        "units",
-        "revenue",
-        "margin",
-        "outcome",
-    )
+    if not StoredTable(spark, target, SHEET_TABLE).exists:
+        months = star.orders.groupBy(month_start("fecha").alias("month")).agg(F.min("pedido_id").alias("first"))
+        first_of_month = months.agg(F.max_by("first", "month")).first()[0]
+        fold_orders(star, target, through_order=None if first_of_month is None else first_of_month - 1)
+    return fold_orders(star, target).select("cliente_id", *TOTALS, OUTCOME)
 
 
-def fold_orders(star: Star, target: str, *, through_order: int) -> DataFrame:
-    """Add the orders with ids up to ``through_order`` that the stored sheet does not hold yet, and return it.
+def fold_orders(star: Star, target: str, *, through_order: int | None = None) -> DataFrame:
+    """Bring the stored sheet up to the order ``through_order``, by default the last, and return it with ``outcome``.
 
-    Ids rise with entry, so one number in the sheet's version tells which orders it holds, late ones included. It
-    is committed together with the rows, so a batch counts once however often it is applied or interrupted.
-    Changes to orders that are already folded in need a full refresh.
+    Ids rise with entry, and the feeds log what they change, so two numbers tell what the sheet holds. They are
+    committed together with its rows, so a batch counts once however often it is applied or interrupted. Customers
+    with a new order or a logged change are computed afresh, because a distinct count cannot be added to or taken
+    from; the others keep their figures. Changes that were made without the feeds need a full refresh.
     """
-    sheet, purchases = StoredTable(star.spark, target, SHEET_TABLE), StoredTable(star.spark, target, PURCHASES_TABLE)
-    folded = sheet.notes.get("through_order")
-    if folded is not None and through_order <= folded:
-        return sheet.read()
+    sheet, through_change = StoredTable(star.spark, target, SHEET_TABLE), last_change(star)
+    folded, seen = sheet.notes.get("through_order"), sheet.notes.get("through_change", 0)
+    wanted = _last_order(star) if through_order is None else through_order
+    through_order = max((order for order in (wanted, folded) if order is not None), default=None)
+    if sheet.exists and (through_order, through_change) == (folded, seen):
+        rows = sheet.read()
+        return rows if OUTCOME in rows.columns else rows.withColumn(OUTCOME, F.lit("kept"))
 
     is_entered = F.col("pedido_id") <= through_order
-    is_new = is_entered if folded is None else is_entered & (F.col("pedido_id") > folded)
-    batch = star.with_tables({spec.name: star.table(spec.name).where(is_new) for spec in (ORDERS, LINES)})
-
-    def record_purchases() -> DataFrame:
-        bought = sales.customer_products(batch)
-        if folded is None:
-            return purchases.replace(bought).read()
-        return purchases.add(bought.join(purchases.read(), bought.columns, "left_anti")).read()
-
-    totals, bought = concurrently(star.spark, lambda: checkpoint(sales.customer_order_totals(batch)), record_purchases)
-    touched = totals.join(breadth(star, bought.join(totals, "cliente_id", "left_semi")), "cliente_id")
-    earlier = [] if folded is None else [sheet.read().withColumn("in_batch", F.lit(False))]
-    merged = (
-        stacked([touched.withColumn("in_batch", F.lit(True)), *earlier])
-        .groupBy("cliente_id")
-        .agg(
-            F.min("first_purchase").alias("first_purchase"),
-            *(F.max(column).alias(column) for column in ("last_purchase", "products", "categories")),
-            *sums("orders", "lines", "units", "revenue", "margin", "discount_mils"),
-            first_match({"inserted": F.every("in_batch"), "updated": F.some("in_batch")}, "kept").alias("outcome"),
-        )
-    )
-    so_far = star.with_tables({ORDERS.name: star.orders.where(is_entered)})
-    rows = sheet_rows(so_far, merged, _refreshed_at(), "lines", "discount_mils", "outcome")
-    return sheet.replace(rows, through_order=through_order).read()
+    so_far = star.with_tables({spec.name: star.table(spec.name).where(is_entered) for spec in (ORDERS, LINES)})
+    if folded is None:
+        figures = lifetime_figures(so_far).withColumn(OUTCOME, F.lit("inserted"))
+    else:
+        buyers = sales.delivered_orders(so_far).where(F.col("pedido_id") > folded).select("cliente_id")
+        touched = buyers.union(changes_after(star, seen).select("cliente_id")).distinct()
+        figures = _with_customers_recomputed(sheet.read(), so_far, broadcast_if_small(touched))
+    rows = sheet_rows(so_far, figures, _refreshed_at(), OUTCOME)
+    return sheet.replace(rows, through_order=through_order, through_change=through_change).read()
+
+
+def _with_customers_recomputed(sheet: DataFrame, star: Star, customers: DataFrame) -> DataFrame:
+    """The sheet's figures with those of some ``customers`` made anew. While they are few, no other line is shuffled."""
+    orders = checkpoint(star.orders.where(sales.is_delivered()).join(customers, "cliente_id", "left_semi"))
+    packed = PackedKeys(orders.select("pedido_id"), "pedido_id")
+    lines = packed.join(star.lines) if packed.is_broadcast else star.lines
+    fresh = lifetime_figures(star.with_tables({ORDERS.name: orders, LINES.name: lines}))
+
+    figures, earlier = F.struct(*fresh.columns), sheet.select(fresh.columns)
+    outcome = first_match({"inserted": F.isnull("earlier"), "kept": F.col("earlier") == figures}, "updated")
+    compared = fresh.join(earlier.select("cliente_id", figures.alias("earlier")), "cliente_id", "left")
+    kept = earlier.join(customers, "cliente_id", "left_anti").withColumn(OUTCOME, F.lit("kept"))
+    return kept.unionByName(compared.withColumn(OUTCOME, outcome).drop("earlier"))
+
+
+def _last_order(star: Star) -> int | None:
+    return star.orders.agg(F.max("pedido_id")).first()[0]
 
 
 def _refreshed_at() -> Column:

@@ -7,23 +7,46 @@ per order, which are most of every report's cost, then need no shuffle.
 import re
 import uuid
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import sums
+from tallyhouse.functions.money import rounded
 from tallyhouse.jobs.dashboards import alerts_view
 from tallyhouse.jobs.sheet import refresh_customer_360
+from tallyhouse.operators.amounts import AMOUNTS
 from tallyhouse.operators.patterns import stacked
 from tallyhouse.plans.kpis import kpi_monthly_view
+from tallyhouse.plans.model import WIDE_COLUMNS, calendar_dim, sales_wide
 from tallyhouse.plans.rfm import rfm_scores
+from tallyhouse.plans.sales import is_delivered
 from tallyhouse.runtime import concurrently, shuffle_partitions, target_folder
 from tallyhouse.sources import schema
 from tallyhouse.sources.star import Source, Star
+from tallyhouse.sources.tables import StoredTable
 
 # The bucketed tables, and the order of the rows within each bucket.
 _BUCKET_ORDER = {spec.name: spec.key for spec in (schema.ORDERS, schema.LINES)}
 
+# The wide sales as a view of the catalog, which can only be stated in SQL. It takes no room of its own.
+_WIDE_VIEW = f"""
+    SELECT {", ".join(WIDE_COLUMNS)}
+    FROM (
+        SELECT {", ".join(schema.LINES.columns)},
+            {", ".join(f"try_cast({amount} AS decimal(14,2)) AS {name}" for name, amount in AMOUNTS.items())}
+        FROM {{fact_pedido_item}}
+    )
+    JOIN {{fact_pedido}} USING (pedido_id)
+    JOIN {{dim_cliente}} USING (cliente_id)
+    JOIN {{dim_calendario}} USING (fecha)
+    JOIN (SELECT vendedor_id, nombre AS vendedor, zona AS zona_vendedor FROM {{dim_vendedor}}) USING (vendedor_id)
+    JOIN (SELECT producto_id, nombre AS producto, categoria, subcategoria, marca FROM {{dim_producto}})
+        USING (producto_id)
+"""
+
 
 def warehouse_publish(
     spark: SparkSession,
@@ -33,15 +56,15 @@ def warehouse_publish(
     database: str | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Publish the star and the dashboard tables in a catalog ``database``, and return their rows, files and bytes.
+    """Publish the star, its calendar and the dashboard tables in a catalog ``database``, and return their sizes.
 
     Each run writes a new release of external tables, and only then points the views with the plain names at it.
-    ``Star.in_catalog`` opens the result. Aim for about a gigabyte of lines in each of the ``buckets``; the default
-    is the session's number of shuffle partitions. Without a ``database`` a new one is made for a trial run.
+    ``sales_wide`` is a view over them, and ``Star.in_catalog`` opens the result. Aim for about a gigabyte of lines in
+    each of the ``buckets``; the default is the session's number of shuffle partitions. Without a ``database`` a new
+    one is made for a trial run.
     """
     release = uuid.uuid4().hex[:12]
-    if database and not (target and re.fullmatch(r"\w+", database)):
-        raise ValueError("A named database needs a plain identifier as its name and a lasting target folder.")
+    _check_database(database, target)
     star, target, database = Star.open(spark, source), target_folder(spark, target), database or f"trial_{release}"
     buckets = buckets or shuffle_partitions(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{target}}", target=target)
@@ -52,9 +75,10 @@ def warehouse_publish(
         _save(build(), released[name], f"{target}/{name}_{release}", buckets, _BUCKET_ORDER.get(name))
 
     concurrently(spark, *(partial(write, spec.name, partial(star.table, spec.name)) for spec in schema.TABLES))
-    laid_out = Star(spark, lambda name: spark.table(released[name])).sharing()
+    laid_out = Star(spark, lambda name: spark.table(released[name]))
     concurrently(
         spark,
+        partial(write, schema.CALENDAR_TABLE, lambda: calendar_dim(spark, laid_out)),
         partial(write, "kpi_monthly_view", lambda: kpi_monthly_view(spark, laid_out)),
         partial(write, "rfm_scores", lambda: rfm_scores(spark, laid_out)),
         partial(write, schema.SHEET_TABLE, lambda: refresh_customer_360(spark, laid_out, target=target)),
@@ -63,9 +87,87 @@ def warehouse_publish(
 
     for name, table in released.items():
         spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS SELECT * FROM {table}")
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.sales_wide AS {_WIDE_VIEW.format(**released)}")
     return stacked(_size(spark.table(table), name) for name, table in released.items())
 
 
+def sales_mart_publish(
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: str | None = None,
+    database: str | None = None,
+    first_day: date = date.min,
+    last_day: date = date.max,
+) -> DataFrame:
+    """Publish the wide sales by month and the calendar, and return the figures of every day of a date range.
+
+    Every session of the application finds ``sales_wide`` and ``dim_calendario`` in the database ``global_temp``. With
+    a ``database`` they are also entered in the catalog. A filter on ``anio_mes`` opens no other month's files.
+    """
+    _check_database(database, target)
+    star, target = Star.open(spark, source), target_folder(spark, target)
+    wide, calendar = (StoredTable(spark, target, f"mart_{name}") for name in ("sales_wide", schema.CALENDAR_TABLE))
+    by_month = sales_wide(spark, star).hint("rebalance", "anio_mes").sortWithinPartitions("anio_mes", "fecha")
+    concurrently(
+        spark,
+        lambda: wide.replace(by_month, partition_by=["anio_mes"]),
+        lambda: calendar.replace(calendar_dim(spark, star)),
+    )
+    for name, table, partitions in (("sales_wide", wide, ["anio_mes"]), (schema.CALENDAR_TABLE, calendar, [])):
+        table.read().createOrReplaceGlobalTempView(name)
+        if database:
+            _enter_in_catalog(table, partitions, database, name, target)
+    return daily_figures(spark, database or "global_temp", first_day, last_day)
+
+
+def daily_figures(spark: SparkSession, database: str, first_day: date, last_day: date) -> DataFrame:
+    """The figures of every day of a range, days without trade included, from a published sales mart alone."""
+    # As text, because the ends of the calendar do not survive the conversion of a date literal.
+    ends = first_day.isoformat(), last_day.isoformat()
+    days, months = F.col("fecha").between(*ends), (end[: len("YYYY-MM")] for end in ends)
+    sold = {"units": "cantidad", "revenue": "importe_neto", "margin": "margen"}
+    figures = (
+        spark.table(f"`{database}`.sales_wide")
+        .where(days & F.col("anio_mes").between(*months))
+        .groupBy("fecha", "cliente_id", "pedido_id", is_delivered().alias("delivered"))
+        .agg(F.count("*").alias("line_count"), *(F.sum(column).alias(name) for name, column in sold.items()))
+        .withColumns({name: F.when(F.col("delivered"), F.col(name)) for name in ("cliente_id", *sold)})
+        .groupBy("fecha")
+        .agg(
+            *sums("line_count"),
+            F.count_if("delivered").alias("orders"),
+            F.count_distinct("cliente_id").alias("active_customers"),
+            *sums(*sold),
+        )
+    )
+    return (
+        spark.table(f"`{database}`.{schema.CALENDAR_TABLE}")
+        .where(days)
+        .select("fecha", "anio_mes", "dia_semana", "es_feriado")
+        .join(figures, "fecha", "left")
+        .fillna(0)
+        .withColumns({name: rounded(name, 2) for name in ("revenue", "margin")})
+    )
+
+
+def _check_database(database: str | None, target: str | None) -> None:
+    if database and not (target and re.fullmatch(r"\w+", database)):
+        raise ValueError("A named database needs a plain identifier as its name and a lasting target folder.")
+
+
+def _enter_in_catalog(table: StoredTable, partitions: list[str], database: str, name: str, target: str) -> None:
+    """Declare the table's folder as a new external table, and point the view ``name`` at it."""
+    rows, release = table.read(), f"`{database}`.{name}_{uuid.uuid4().hex[:12]}"
+    spark, layout = rows.sparkSession, f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{target}}", target=target)
+    declaration = f"CREATE TABLE {release} ({rows.schema.toDDL()}) USING parquet {layout}"
+    spark.sql(f"{declaration} LOCATION {{folder}}", folder=table.folders[0])
+    if partitions:
+        spark.catalog.recoverPartitions(release)
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS SELECT {', '.join(rows.columns)} FROM {release}")
+
+
 def _save(rows: DataFrame, table: str, path: str, buckets: int, bucket_order: tuple[str, ...] | None) -> None:
     writer = rows.write
     if bucket_order:

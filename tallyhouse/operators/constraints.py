@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import aliased, first_match
+from tallyhouse.functions.columns import first_match
 from tallyhouse.functions.text import listed_code
 from tallyhouse.operators.bitmaps import PackedKeys
 from tallyhouse.operators.patterns import with_match
@@ -60,10 +60,10 @@ def with_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def with_stored(changes: DataFrame, stored: DataFrame, key: Sequence[str], **figures: str) -> DataFrame:
-    """Add ``already_stored`` to each change, and the named ``figures`` of the stored row with its key.
+def with_stored(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``already_stored`` to each change.
 
     Cut ``stored`` down to the changed keys first, so that a small batch does not shuffle a large table.
     """
-    marks = stored.select(*key, F.lit(True).alias("already_stored"), *aliased(figures))
+    marks = stored.select(*key, F.lit(True).alias("already_stored"))
     return changes.join(marks, list(key), "left").withColumn("already_stored", F.isnotnull("already_stored"))

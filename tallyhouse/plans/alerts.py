@@ -1,6 +1,6 @@
 """What to act on tomorrow: customers who fade, products that lose money, and discounts beyond policy."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import exact, sums
@@ -14,9 +14,6 @@ from tallyhouse.functions.money import (
     sum_subtotals,
 )
 from tallyhouse.operators.alerting import alert_rule, raised
-from tallyhouse.operators.amounts import with_cents
-from tallyhouse.operators.bitmaps import PackedKeys
-from tallyhouse.operators.patterns import with_match
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.plans import sales
 from tallyhouse.runtime import broadcast_if_small, checkpoint
@@ -166,8 +163,9 @@ def alert_board(
 ) -> DataFrame:
     """Dormant customers, loss-making products and excessive discounts in one list, by monthly impact."""
     star, margin = Star.open(spark, source), F.col("margin")
+    deliveries = checkpoint(_deliveries(star))
     about_customers = raised(
-        _customer_deliveries(star),
+        deliveries.join(star.customers.withColumn("cutoff", sales.cutoff(star)), "cliente_id"),
         alert_rule(
             "Cliente dormido",
             condition=(margin > 0) & (F.datediff("cutoff", "last_sale") > dormant_days),
@@ -182,11 +180,11 @@ def alert_board(
         ),
     ).selectExpr("alert_type", "cliente_id AS entity_id", "razon_social AS entity", "action", "at_stake")
     about_products = raised(
-        _product_deliveries(star),
+        deliveries.join(star.products, "producto_id"),
         alert_rule(
             "Producto con margen negativo",
-            condition=margin < 0,
-            at_stake=-margin,
+            condition=F.col("priced_margin") < 0,
+            at_stake=-F.col("priced_margin"),
             action="Revisar precio de lista y descuentos",
         ),
     ).selectExpr("alert_type", "producto_id AS entity_id", "nombre AS entity", "action", "at_stake")
@@ -200,38 +198,78 @@ def alert_board(
     )
 
 
-def _customer_deliveries(star: Star) -> DataFrame:
-    """Per customer, ``margin`` and ``last_sale`` over its sales, and discount figures over all its delivered lines."""
-    per_order = (
-        with_match(with_cents(star.lines), star.products, "producto_id", "known_product")
-        .groupBy("pedido_id")
-        .agg(
-            F.sum(F.when(F.col("known_product"), F.col("margin_cents"))).alias("margin_cents"),
-            F.sum(F.col("gross_cents") - F.col("net_cents")).alias("given_cents"),
-            F.count("*").alias("lines"),
-            *sums("discount_mils"),
-        )
-        .join(with_match(sales.delivered_orders(star), star.sellers, "vendedor_id", "known_seller"), "pedido_id")
+def dormancy_alert_backtest(
+    spark: SparkSession,
+    source: Source,
+    *,
+    dormant_days: int = sales.DORMANT_DAYS,
+    gap_factor: float = 3.0,
+    min_idle_days: int = 30,
+    min_purchase_days: int = 5,
+    return_days: int = 90,
+) -> DataFrame:
+    """Replay both dormancy rules for every past Monday, and count the flagged customers who came back.
+
+    A rule flags a customer on consecutive Mondays of the gap after a purchase. So only the weeks in which a count
+    rises and falls are added up, and no customer is paired with every Monday.
+    """
+    if min(dormant_days, min_idle_days) < 7:
+        raise ValueError("A weekly replay needs rules that wait at least a week.")
+    star = Star.open(spark, source)
+    orders = sales.delivered_orders(star)
+    first_day, last_day = (F.lit(day).cast("date") for day in orders.agg(F.min("fecha"), F.max("fecha")).first())
+
+    def monday_from(day: Column) -> Column:
+        return F.next_day(day - 1, "Monday")
+
+    history, day = Window.partitionBy("cliente_id").orderBy("fecha"), F.col("fecha")
+    purchase_days = F.row_number().over(history)
+    usual_gap = ratio(F.datediff(day, F.min(day).over(history)), purchase_days - 1)
+    own_limit = F.greatest(F.floor(usual_gap * exact(gap_factor)).cast("int"), F.lit(min_idle_days))
+    limits = {"fixed": F.lit(dormant_days), "rhythm": F.when(purchase_days >= min_purchase_days, own_limit)}
+    spells = (
+        orders.select("cliente_id", "fecha")
+        .distinct()
+        .join(star.customers, "cliente_id", "left_semi")
+        .withColumns({**limits, "next_day": F.lead(day).over(history)})
+        .unpivot(["fecha", "next_day"], list(limits), "rule", "idle_limit")
+        .withColumns({"opens": monday_from(day + F.col("idle_limit") + 1), "closes": monday_from(F.col("next_day"))})
+        .where("opens IS NOT NULL AND (opens < closes) IS NOT FALSE")
+        .withColumn("nears", F.greatest("opens", monday_from(F.col("next_day") - return_days)))
+    )
+    steps = spells.selectExpr(
+        "rule",
+        "stack(3, opens, 1, 1, 0, nears, 0, 0, int(closes IS NOT NULL), closes, -1, 0, -1)"
+        " AS (run_date, flagged, newly_flagged, came_back)",
     )
-    has_sales = F.col("known_seller") & F.isnotnull("margin_cents")
+    days = spark.range(1).select(F.explode(F.sequence(first_day, last_day)).alias("run_date"))
+    mondays = days.where("weekday(run_date) = 0")
+    so_far = Window.partitionBy("rule").orderBy("run_date")
     return (
-        per_order.groupBy("cliente_id")
-        .agg(
-            sum_cents(F.when(has_sales, F.col("margin_cents"))).alias("margin"),
-            F.max(F.when(has_sales, F.col("fecha"))).alias("last_sale"),
-            sum_cents("given_cents").alias("given_away"),
-            *sums("lines", "discount_mils"),
-        )
-        .join(star.customers.withColumn("cutoff", sales.cutoff(star)), "cliente_id")
+        mondays.withColumn("rule", F.explode(F.lit(list(limits))))
+        .join(steps.groupBy("run_date", "rule").agg(*sums(*steps.columns[2:])), ["run_date", "rule"], "left")
+        .fillna(0)
+        .withColumns({name: F.sum(name).over(so_far) for name in ("flagged", "came_back")})
+        .withColumn("came_back", F.when(F.col("run_date") + return_days <= last_day, F.col("came_back")))
     )
 
 
-def _product_deliveries(star: Star) -> DataFrame:
-    """Per product, the ``margin`` of its delivered lines. Lines without a price are loading errors and left out."""
+def _deliveries(star: Star) -> DataFrame:
+    """Figures of delivered lines, once per ``cliente_id`` and once per ``producto_id``, from one pass over them.
+
+    ``margin`` and ``last_sale`` cover sales only. ``priced_margin`` leaves out lines without a price, which are
+    loading errors.
+    """
+    is_sale, margin = F.col("known_seller") & F.col("known_product"), F.col("margin_cents")
     return (
-        PackedKeys(sales.delivered_orders(star).select("pedido_id"), "pedido_id")
-        .join(with_cents(star.lines.where("precio_unitario > 0")))
-        .groupBy("producto_id")
-        .agg(sum_cents("margin_cents").alias("margin"))
-        .join(star.products, "producto_id")
+        sales.delivered_lines(star)
+        .groupingSets([["cliente_id"], ["producto_id"]], "cliente_id", "producto_id")
+        .agg(
+            sum_cents(F.when(is_sale, margin)).alias("margin"),
+            F.max(F.when(is_sale, F.col("fecha"))).alias("last_sale"),
+            sum_cents(F.when(F.col("price_cents") > 0, margin)).alias("priced_margin"),
+            sum_cents(F.expr("cantidad * price_cents - net_cents")).alias("given_away"),
+            F.count("*").alias("lines"),
+            *sums("discount_mils"),
+        )
     )

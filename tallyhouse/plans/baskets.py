@@ -76,10 +76,11 @@ def category_affinity(spark: SparkSession, source: Source) -> DataFrame:
 
 def next_product(spark: SparkSession, source: Source, *, min_together: int = SUGGESTION_SUPPORT) -> DataFrame:
     """For each customer, the unbought product that is most often ordered together with what it already buys."""
-    star = Star.open(spark, source).sharing()
-    bought = _line_baskets(star).select(F.col("cliente_id").alias("owner"), F.explode("items").alias("item"))
+    star = Star.open(spark, source)
+    baskets = scratch_table(_line_baskets(star))
+    pairs = _line_pairs(star, min_together) if star.is_sharing else pair_counts(baskets, min_together)
     return (
-        best_by_pairs(bought, _line_pairs(star, min_together))
+        best_by_pairs(baskets.select(F.col("cliente_id").alias("owner"), F.explode("items").alias("item")), pairs)
         .withColumnsRenamed({"owner": "cliente_id", "item": "producto_id"})
         .join(star.customers, "cliente_id")
         .join(sales.catalogue(star), "producto_id")
@@ -138,6 +139,9 @@ def product_families(
 @shared
 def _line_baskets(star: Star) -> DataFrame:
     """Each delivered order's products, once per line. Line numbers are 16-bit keys, which bounds the array."""
+    if star.is_sharing:
+        items = "sort_array(items.producto_id) AS items"
+        return sales.order_book(star).selectExpr("pedido_id AS basket", "cliente_id", items, "1L AS weight")
     return _delivered_baskets(star, star.lines, F.sort_array(F.collect_list("producto_id")))
 
 

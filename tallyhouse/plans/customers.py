@@ -1,13 +1,22 @@
 """Questions about individual customers, and the sheet that holds each one's whole history."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, sums
-from tallyhouse.functions.money import THOUSANDTH, change_percent, from_cents, percent, ratio, rounded
+from tallyhouse.functions.columns import ColumnOrName, as_column, sums
+from tallyhouse.functions.money import (
+    THOUSANDTH,
+    change_percent,
+    from_cents,
+    percent,
+    ratio,
+    rounded,
+    subtotal_cents,
+    sum_subtotals,
+)
 from tallyhouse.functions.text import fold, tidy
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.patterns import at_nth_highest, earliest_per_key
+from tallyhouse.operators.patterns import at_nth_highest, earliest_per_key, neighbourhood
 from tallyhouse.operators.typos import one_typo_links
 from tallyhouse.plans import sales
 from tallyhouse.runtime import broadcast_if_small, checkpoint
@@ -17,24 +26,52 @@ from tallyhouse.sources.star import Source, Star
 def customer_360(spark: SparkSession, source: Source) -> DataFrame:
     """The customer sheet, computed from the facts: purchases, breadth, money and rhythm of each customer."""
     star = Star.open(spark, source)
-    totals = sales.customer_order_totals(star).join(breadth(star, sales.customer_products(star)), "cliente_id")
-    return sheet_rows(star, totals)
+    return sheet_rows(star, lifetime_figures(star))
 
 
-def breadth(star: Star, customer_products: DataFrame) -> DataFrame:
-    """Each customer's number of catalogue ``products`` and ``categories``, from distinct customer-product rows."""
+def lifetime_figures(star: Star) -> DataFrame:
+    """The sheet's figures that come from a ``cliente_id``'s own sales, from one pass over the lines.
+
+    Each order's set of products travels with its sums. Wherever a set is unfolded, only its first row adds them up.
+    """
+
+    def once(value: ColumnOrName) -> Column:
+        return F.when(F.col("position") == 0, as_column(value))
+
+    counts = ("orders", "lines", "units", "discount_mils")
+    unfolded = F.posexplode("items").alias("position", "producto_id")
     return (
-        customer_products.join(star.products, "producto_id")
+        sales.order_sales(star, F.collect_set("producto_id").alias("items"))
+        .select("*", F.lit(1).alias("orders"), unfolded)
+        .groupBy("cliente_id", neighbourhood("producto_id"))
+        .agg(
+            F.collect_set("producto_id").alias("items"),
+            F.min("fecha").alias("first_purchase"),
+            F.max("fecha").alias("last_purchase"),
+            *(F.sum(once(name)).alias(name) for name in counts),
+            subtotal_cents(once("net_cents")).alias("revenue"),
+            subtotal_cents(once("margin_cents")).alias("margin"),
+        )
+        .select("*", unfolded)
+        .withColumns({name: once(name) for name in (*counts, "revenue", "margin")})
+        .join(star.products.select("producto_id", "categoria"), "producto_id")
         .groupBy("cliente_id")
-        .agg(F.count("*").alias("products"), F.size(F.collect_set("categoria")).cast("bigint").alias("categories"))
+        .agg(
+            F.min("first_purchase").alias("first_purchase"),
+            F.max("last_purchase").alias("last_purchase"),
+            F.count("*").alias("products"),
+            F.size(F.collect_set("categoria")).cast("bigint").alias("categories"),
+            *sums("orders", "units"),
+            *(rounded(sum_subtotals(name), 2).alias(name) for name in ("revenue", "margin")),
+            ratio(F.sum("discount_mils") * THOUSANDTH, F.sum("lines"), 4).cast("decimal(6,4)").alias("mean_discount"),
+        )
     )
 
 
 def sheet_rows(star: Star, totals: DataFrame, *kept: ColumnOrName) -> DataFrame:
-    """The sheet's columns from order totals and breadth per customer, followed by the ``kept`` columns."""
+    """The sheet's columns from the ``lifetime_figures`` of customers, followed by the ``kept`` columns."""
     all_categories = star.products.agg(F.count_distinct("categoria")).scalar()
     customers = star.customers.withColumns({"cutoff": sales.cutoff(star), "all_categories": all_categories})
-    mean_discount = ratio(F.col("discount_mils") * THOUSANDTH, "lines", 4)
     mean_gap = ratio(F.datediff("last_purchase", "first_purchase"), F.col("orders") - 1, 1)
     return totals.join(customers, "cliente_id").select(
         "cliente_id",
@@ -51,7 +88,7 @@ def sheet_rows(star: Star, totals: DataFrame, *kept: ColumnOrName) -> DataFrame:
         "units",
         rounded("revenue", 2).alias("revenue"),
         rounded("margin", 2).alias("margin"),
-        mean_discount.cast("decimal(6,4)").alias("mean_discount"),
+        "mean_discount",
         ratio("revenue", "orders", 2).alias("mean_ticket"),
         percent("margin", "revenue", 2).alias("margin_pct"),
         mean_gap.cast("decimal(8,1)").alias("days_between_orders"),

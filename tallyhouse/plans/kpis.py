@@ -3,6 +3,7 @@
 Windows without partitions in this module run over one row per month or day, whatever the size of the facts.
 """
 
+from calendar import monthrange
 from datetime import date
 from decimal import Decimal
 
@@ -213,9 +214,9 @@ def channel_reach(spark: SparkSession, source: Source, *, channel: str = "Web")
 
 def month_count(spark: SparkSession, source: Source, *, year: int = 2026, month: int = 7) -> DataFrame:
     """The number of orders of one month. The filter is a date range, because only that form reaches the scan."""
-    first = F.lit(date(year, month, 1))
-    orders = Star.open(spark, source).orders.where(F.col("fecha").between(first, F.last_day(first)))
-    return orders.agg(month_label(first).alias("anio_mes"), F.count("*").alias("orders"))
+    first = date(year, month, 1)
+    orders = Star.open(spark, source).orders_between(first, first.replace(day=monthrange(year, month)[1]))
+    return orders.agg(month_label(F.lit(first)).alias("anio_mes"), F.count("*").alias("orders"))
 
 
 def sales_cube(spark: SparkSession, source: Source) -> DataFrame:

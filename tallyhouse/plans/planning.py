@@ -9,9 +9,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import exact, quotient
+from tallyhouse.functions.columns import quotient
 from tallyhouse.functions.dates import skip_sunday
-from tallyhouse.functions.draws import even_position, skewed_position, stratum, uniform_draw
+from tallyhouse.functions.draws import even_position, fine_draw, skewed_position, stratum, uniform_draw
 from tallyhouse.functions.money import ratio
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.operators.sampling import sample_combinations
@@ -64,7 +64,7 @@ def skewed_pick(spark: SparkSession, source: Source, *, exponent: float = 2.2, s
     products = checkpoint(sales.product_sales(star).select("producto_id", "producto", "units"))
     product_count = products.count()
     return (
-        star.customers.withColumn("draw", uniform_draw("cliente_id", salt))
+        star.customers.withColumn("draw", fine_draw("cliente_id", salt))
         .withColumn("place", skewed_position("draw", product_count, exponent))
         .join(broadcast_if_small(ranked(products, [F.desc("units"), "producto_id"]), product_count), "place")
         .select("cliente_id", "draw", "place", "producto_id", "producto")
@@ -108,49 +108,18 @@ def expected_order_schedule(
     spark: SparkSession, source: Source, *, horizon_days: int = 30, active_days: int = sales.DORMANT_DAYS
 ) -> DataFrame:
     """Each active customer's usual order rate, spread evenly over the coming days as deliveries off Sundays."""
+    expected = ratio(F.col("orders") * Decimal(horizon_days), "window_days").cast("bigint")
+    active = (
+        activity_window(spark, source)
+        .where(F.col("idle_days") <= active_days)
+        .withColumn("expected_orders", F.greatest(expected, F.lit(1)))
+    )
     visits = F.col("expected_orders")
     days_ahead = quotient(horizon_days * F.col("visit_no") + visits - 1, visits).cast("int")
-    return _planned_visits(Star.open(spark, source), Decimal(horizon_days), active_days).select(
+    return numbered_copies(active, ["cliente_id"], "expected_orders", "visit_no").select(
         "cliente_id",
         "visit_no",
         "window_start",
         visits,
         skip_sunday(F.date_add("window_end", days_ahead)).alias("planned_date"),
     )
-
-
-def seasonal_boost(
-    spark: SparkSession,
-    source: Source,
-    *,
-    season_month: int = 11,
-    season_day: int = 5,
-    season_days: int = 50,
-    extra_months: float = 0.9,
-    active_days: int = sales.DORMANT_DAYS,
-) -> DataFrame:
-    """Extra deliveries to plan for the next year-end peak: ``extra_months`` of each active customer's orders.
-
-    They are scattered over the season by hash, so that the fleet's load is even, and kept off Sundays.
-    """
-    this_year = F.make_date(F.year("window_end"), F.lit(season_month), F.lit(season_day))
-    season_start = F.when(this_year > F.col("window_end"), this_year).otherwise(F.add_months(this_year, 12))
-    offset = (uniform_draw(F.concat("cliente_id", F.lit("-"), "visit_no"), "season") * season_days).cast("int")
-    return _planned_visits(Star.open(spark, source), _DAYS_PER_MONTH * exact(extra_months), active_days).select(
-        "cliente_id",
-        "visit_no",
-        F.col("expected_orders").alias("extra_orders"),
-        season_start.alias("season_start"),
-        skip_sunday(F.date_add(season_start, offset)).alias("planned_date"),
-    )
-
-
-def _planned_visits(star: Star, days: Decimal, active_days: int) -> DataFrame:
-    """One row per active customer and order that it is expected to place in ``days`` days, at least one."""
-    expected = ratio(F.col("orders") * days, "window_days").cast("bigint")
-    active = (
-        activity_window(star.spark, star)
-        .where(F.col("idle_days") <= active_days)
-        .withColumn("expected_orders", F.greatest(expected, F.lit(1)))
-    )
-    return numbered_copies(active, ["cliente_id"], "expected_orders", "visit_no")

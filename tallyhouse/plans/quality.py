@@ -13,9 +13,12 @@ from tallyhouse.functions.dates import day_name, weekday
 from tallyhouse.functions.money import percent, rounded, sum_cents
 from tallyhouse.functions.text import fold
 from tallyhouse.operators.amounts import with_cents
+from tallyhouse.operators.bitmaps import PackedKeys
 from tallyhouse.operators.patterns import side_by_side, with_match
+from tallyhouse.operators.skew import salted_join
 from tallyhouse.operators.spines import day_spine
 from tallyhouse.plans import sales
+from tallyhouse.runtime import broadcast_if_small, checkpoint
 from tallyhouse.sources.schema import CALENDAR_PERIOD, Period
 from tallyhouse.sources.star import Source, Star, shared
 
@@ -162,6 +165,37 @@ def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def duplicate_orders(spark: SparkSession, source: Source) -> DataFrame:
+    """Delivered orders that seem to have been keyed in twice under different ids, and the revenue each counts again.
+
+    Orders are alike if customer, day and lines agree, whatever the lines' numbers and costs. The lowest id of a set
+    is its original. Only the lines of orders that share their customer and day with another are compared.
+    """
+    star, visit = Star.open(spark, source), ["cliente_id", "fecha"]
+    orders = sales.delivered_orders(star).select("pedido_id", *visit)
+    busy_days = broadcast_if_small(orders.groupBy(visit).count().where("count > 1"))
+    suspects = checkpoint(orders.join(busy_days, visit, "left_semi"))
+    # An order has at most 2**16 lines, which bounds the list.
+    content = F.sort_array(F.collect_list(F.struct("producto_id", "cantidad", "price_cents", "discount_mils")))
+    contents = checkpoint(
+        PackedKeys(suspects.select("pedido_id"), "pedido_id")
+        .join(with_cents(star.lines))
+        .groupBy("pedido_id")
+        .agg(content.alias("content"), rounded(sum_cents("net_cents"), 2).alias("amount"))
+        .join(suspects, "pedido_id")
+        .withColumn("likeness", F.struct(*visit, "content"))
+    )
+    sets = contents.groupBy("likeness").agg(
+        F.min("pedido_id").alias("original_pedido_id"), F.count("*").alias("set_size")
+    )
+    line_count = F.size("content").cast("bigint").alias("line_count")
+    return (
+        salted_join(contents, sets.where("set_size > 1"), "likeness", by="pedido_id")
+        .where("pedido_id <> original_pedido_id")
+        .select("pedido_id", "original_pedido_id", *visit, "set_size", line_count, "amount")
+    )
+
+
 def zero_price_repair(spark: SparkSession, source: Source) -> DataFrame:
     """Propose a price for every delivered line loaded at price zero, and value the revenue lost.
 

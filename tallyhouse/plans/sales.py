@@ -5,7 +5,7 @@ view for that. The join of lines to orders is their main cost, and each total ma
 
 * Totals by customer sum the lines per order first.
 * Totals by product or period need little of an order, so its ids are packed, and broadcast if they fit.
-* In a run of several reports, the join is made once per grain and shared.
+* In a run of several reports, the join is made once, and each order keeps its lines as an array for all grains.
 
 Dimensions are joined after grouping by their key where that is possible, so that a customer or product with a
 third of all rows is one row like any other. Spark prunes the measures and columns that a report does not use.
@@ -19,7 +19,7 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import subtotal_cents, sum_cents, sum_subtotals
 from tallyhouse.operators.amounts import with_cents
 from tallyhouse.operators.bitmaps import PackedKeys
-from tallyhouse.operators.patterns import distinct_pairs
+from tallyhouse.operators.patterns import with_match
 from tallyhouse.sources.star import Star, shared
 
 # Lifetime figures are spread over this many months to give a monthly impact.
@@ -30,6 +30,7 @@ DORMANT_DAYS = 75
 
 # The money figures of the totals, and the columns of cents that they sum.
 _MONEY = {"gross": "gross_cents", "revenue": "net_cents", "margin": "margin_cents"}
+_LINE_FIELDS = ("producto_id", "known_product", "cantidad", "price_cents", "discount_mils", "net_cents", "margin_cents")
 
 
 def is_delivered() -> Column:
@@ -63,9 +64,38 @@ def catalogue(star: Star) -> DataFrame:
 
 
 @shared
-def order_sales(star: Star) -> DataFrame:
-    """One row per attended order with lines of known products, with their sums. The customer is not checked."""
-    return _summed_per_order(_catalogue_lines(star)).join(attended_orders(star), "pedido_id")
+def order_book(star: Star) -> DataFrame:
+    """One row per delivered order with lines: all of them as ``items``, and the sums over those of known products.
+
+    ``known_seller`` tells whether the seller exists, and ``canal`` is null if the customer does not.
+    """
+    known = F.col("known_product")
+    summed = {name: F.sum(F.when(known, F.col(name))) for name in ("units", "discount_mils", *_MONEY.values())}
+    return (
+        _marked_lines(star)
+        .withColumn("units", F.col("cantidad"))
+        .groupBy("pedido_id")
+        .agg(F.collect_list(F.struct(*_LINE_FIELDS)).alias("items"), F.count_if(known).alias("lines"), *aliased(summed))
+        .join(_marked_orders(star), "pedido_id")
+    )
+
+
+def delivered_lines(star: Star) -> DataFrame:
+    """The lines of delivered orders in cents, with their order's columns and the marks of ``order_book``."""
+    if star.is_sharing:
+        return order_book(star).select("fecha", "cliente_id", "canal", "known_seller", F.inline("items"))
+    orders = with_match(delivered_orders(star), star.sellers, "vendedor_id", "known_seller")
+    return _marked_lines(star).join(orders, "pedido_id")
+
+
+def order_sales(star: Star, *figures: Column) -> DataFrame:
+    """One row per attended order with lines of known products, with their sums and any further ``figures``.
+
+    The customer is not checked.
+    """
+    if star.is_sharing and not figures:
+        return order_book(star).where("known_seller AND lines > 0").drop("items", "canal", "known_seller")
+    return _summed_per_order(_catalogue_lines(star), *figures).join(attended_orders(star), "pedido_id")
 
 
 def tickets(star: Star) -> DataFrame:
@@ -130,20 +160,14 @@ def customer_sales(star: Star) -> DataFrame:
     )
 
 
-def customer_products(star: Star) -> DataFrame:
-    """Each customer and product that meet in an attended order, once. Both are still to be checked."""
-    return distinct_pairs(star.lines.join(attended_orders(star), "pedido_id"), "cliente_id", "producto_id")
-
-
-@shared
 def billable_lines(star: Star) -> DataFrame:
     """The lines of billable orders, with day, customer, shop type and cents. Their product is still to be checked."""
-    # Spark overrates the size of joined orders, so without the hint it would sooner broadcast the lines.
-    return (
-        with_cents(star.lines)
-        .join(billable_orders(star).hint("merge"), "pedido_id")
-        .select("fecha", "cliente_id", "canal", "producto_id", "cantidad", "net_cents", "margin_cents")
-    )
+    if star.is_sharing:
+        lines = delivered_lines(star).where("known_seller AND canal IS NOT NULL")
+    else:
+        # Spark overrates the size of joined orders, so without the hint it would sooner broadcast the lines.
+        lines = with_cents(star.lines).join(billable_orders(star).hint("merge"), "pedido_id")
+    return lines.select("fecha", "cliente_id", "canal", "producto_id", "cantidad", "net_cents", "margin_cents")
 
 
 def billable_lines_by(star: Star, **keys: Column) -> DataFrame:
@@ -169,14 +193,23 @@ def product_month_sales(star: Star) -> DataFrame:
     return product_sales_by(star, month=month_start("fecha"))
 
 
+def _marked_lines(star: Star) -> DataFrame:
+    return with_match(with_cents(star.lines), star.products, "producto_id", "known_product")
+
+
+def _marked_orders(star: Star) -> DataFrame:
+    orders = with_match(delivered_orders(star), star.sellers, "vendedor_id", "known_seller")
+    return orders.join(star.customers.select("cliente_id", "canal"), "cliente_id", "left")
+
+
 def _catalogue_lines(star: Star) -> DataFrame:
     return with_cents(star.lines).join(star.products, "producto_id", "left_semi").withColumnRenamed("cantidad", "units")
 
 
-def _summed_per_order(lines: DataFrame) -> DataFrame:
+def _summed_per_order(lines: DataFrame, *others: Column) -> DataFrame:
     """An order has at most 2**16 lines, so its sums fit a long."""
     figures = sums("units", "discount_mils", *_MONEY.values())
-    return lines.groupBy("pedido_id").agg(F.count("*").alias("lines"), *figures)
+    return lines.groupBy("pedido_id").agg(F.count("*").alias("lines"), *figures, *others)
 
 
 def _order_keys(star: Star, keys: dict[str, Column]) -> DataFrame:

@@ -138,7 +138,7 @@ CUSTOMER_FEED = FeedSpec("stg_cliente", CUSTOMERS, max_lengths={"razon_social":
 ORDER_FEED = FeedSpec("stg_pedido", ORDERS, deletions=True)
 LINE_FEED = FeedSpec("stg_pedido_item", LINES)
 
-# The column in which a merge records what became of each row: kept, updated or inserted.
+# The column in which a merge reports what became of each row: kept, updated or inserted.
 OUTCOME = "outcome"
 
 # Of two messages about the same row, the one that sorts later by these columns holds.

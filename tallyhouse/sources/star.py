@@ -2,14 +2,16 @@
 
 import os
 import threading
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Container, Hashable, Mapping
+from datetime import date
 from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.runtime import scratch_table
 from tallyhouse.sources import schema
-from tallyhouse.sources.tables import StoredTable
+from tallyhouse.sources.tables import Partitioning, StoredTable
 
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"
 
@@ -36,11 +38,20 @@ class Star:
     """The model's tables, each opened on first use by ``open_table(name)``.
 
     The class methods cover the usual places. ``Star(spark, frames.get)`` takes a dict of DataFrames from anywhere.
+    ``stored_table(name)`` gives the stored table behind a name, if there is one, whose partitions can be read alone.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], *, sharing: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        stored_table: Callable[[str], StoredTable | None] = lambda name: None,
+        *,
+        sharing: bool = False,
+    ):
         self.spark = spark
         self.table = cache(open_table)
+        self.stored_table = stored_table
         self.is_sharing = sharing
         self._results: dict[tuple, DataFrame] = {}
         self._locks: dict[tuple, threading.Lock] = {}
@@ -61,7 +72,8 @@ class Star:
     @classmethod
     def stored(cls, spark: SparkSession, folder: str) -> "Star":
         """The star that a full load wrote to ``folder``, with the changes that feeds have merged into it since."""
-        return cls(spark, lambda name: StoredTable(spark, folder, name).read().drop(schema.OUTCOME))
+        stored_table = cache(lambda name: StoredTable(spark, folder, name))
+        return cls(spark, lambda name: stored_table(name).read(), stored_table)
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str) -> "Star":
@@ -88,18 +100,29 @@ class Star:
     def lines(self) -> DataFrame:
         return self.table(schema.LINES.name)
 
+    def orders_between(self, first: date, last: date) -> DataFrame:
+        """The orders of these days. Of a stored model, only their months are read."""
+        if stored := self.stored_table(schema.ORDERS.name):
+            return stored.read_between("fecha", first, last)
+        return self.orders.where(F.col("fecha").between(first, last))
+
+    def partitioning(self, spec: schema.TableSpec) -> Partitioning | None:
+        """How to store a table of this star: orders by month, and lines, which have no date, by order id."""
+        if spec is schema.LINES:
+            return Partitioning.by_id_range(self.lines, "pedido_id")
+        return Partitioning("fecha") if spec is schema.ORDERS else None
+
     def with_tables(self, tables: Mapping[str, DataFrame]) -> "Star":
         """This star with some tables exchanged."""
-        return Star(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+        return self._mixed_with(Star(self.spark, tables.get), tables)
 
     def with_feeds(self, source: "Source") -> "Star":
         """This star with the change messages of another ``source``, such as the folder in which they land."""
-        landing, feeds = Star.open(self.spark, source), {feed.name for feed in schema.FEEDS}
-        return Star(self.spark, lambda name: (landing if name in feeds else self).table(name))
+        return self._mixed_with(Star.open(self.spark, source), {feed.name for feed in schema.FEEDS})
 
     def sharing(self) -> "Star":
         """This star for a run of several reports, which then compute each ``@shared`` result only once."""
-        return self if self.is_sharing else Star(self.spark, self.table, sharing=True)
+        return self if self.is_sharing else Star(self.spark, self.table, self.stored_table, sharing=True)
 
     def result_of(self, build: Callable[..., DataFrame], *arguments: Hashable) -> DataFrame:
         """``build(self, *arguments)``: lazy as a rule, but written once and remembered by a sharing star."""
@@ -111,6 +134,12 @@ class Star:
                 self._results[call] = scratch_table(build(self, *arguments))
             return self._results[call]
 
+    def _mixed_with(self, other: "Star", names: Container[str]) -> "Star":
+        def owner(name: str) -> Star:
+            return other if name in names else self
+
+        return Star(self.spark, lambda name: owner(name).table(name), lambda name: owner(name).stored_table(name))
+
 
 Source = str | os.PathLike | Star
 

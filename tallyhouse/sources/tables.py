@@ -3,25 +3,52 @@
 Every write goes to a new ``data-*`` folder and then adds a numbered ``version-*.json`` file that names the
 folders now in force. A job that stops half way has added no version, so the table is as it was. Nothing is
 overwritten or removed: running readers keep their files, and ``unused_folders`` tells what may be expired.
+Large tables are partitioned, and a change rewrites only the partitions that it touches.
 A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.runtime import PARTITION_IDS, limit, shuffle_partitions
 from tallyhouse.sources.files import Folder
 
 # The column that holds the rule a quarantined row broke.
 BROKEN_RULE = "broken_rule"
 
-# A table that has grown to this many folders is rewritten as one.
-MAX_PARTS = 16
+_PARTITION = "part"
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """Folders by the month of a date ``column`` or, with ``id_bits``, by ranges of so many bits of an id column."""
+
+    column: str
+    id_bits: int | None = None
+
+    @classmethod
+    def by_id_range(cls, rows: DataFrame, column: str) -> "Partitioning":
+        """Ranges at least as wide as the session asks, and wider if ``rows`` would span more than it has tasks."""
+        low, high = rows.agg(F.min(column), F.max(column)).first()
+        share = ((high or 0) - (low or 0)) // shuffle_partitions(rows.sparkSession)
+        return cls(column, min((max(share, limit(rows.sparkSession, PARTITION_IDS)) - 1).bit_length(), 63))
+
+    def of_rows(self) -> Column:
+        """Each row's partition. The column may not be null."""
+        if self.id_bits is None:
+            return F.year(self.column) * 100 + F.month(self.column)
+        return F.shiftright(F.col(self.column).cast("bigint"), self.id_bits)
+
+    def of_value(self, value: date | int) -> int:
+        """The partition of one value."""
+        return value.year * 100 + value.month if self.id_bits is None else value >> self.id_bits
 
 
 @dataclass(frozen=True)
@@ -29,9 +56,10 @@ class _Version:
     number: int
     schema: dict
     parts: list[str]
-    key: list[str] = field(default_factory=list)
+    partitioning: dict | None = None
     quarantine: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    last_write: str = ""
 
 
 class StoredTable:
@@ -39,10 +67,15 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self._spark = spark
-        self._folder = Folder(spark, f"{folder}/{name}")
+        self._folder = Folder(spark, f"{str(folder).rstrip('/')}/{name}")
         latest = self._folder.last_name("version-*.json")
         self._version = _Version(**json.loads(self._folder.read_text(latest))) if latest else None
 
+    @property
+    def path(self) -> str:
+        """The table's own folder."""
+        return self._folder.path
+
     @property
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -53,23 +86,34 @@ class StoredTable:
         """What the last write recorded about itself. Jobs use it to recognise work that is already done."""
         return self._version.notes if self._version else {}
 
+    @property
+    def partitioning(self) -> Partitioning | None:
+        """How the table is cut into folders. One that is not has the single partition 0."""
+        return Partitioning(**self._version.partitioning) if self._version and self._version.partitioning else None
+
     @property
     def folders(self) -> list[str]:
         """The Parquet folders in force, oldest first."""
-        return [f"{self._folder.path}/{part}" for part in self._current.parts]
+        return [f"{self.path}/{part}" for part in self._current.parts]
 
-    def read(self) -> DataFrame:
-        """The rows in force."""
-        version = self._current
-        schema = StructType.fromJson(version.schema)
-        if not version.key or len(version.parts) < 2:
-            return self._scan(version.parts, schema)
-        oldest, *later = (self._scan([part], schema) for part in version.parts)
-        changes = reduce(DataFrame.union, (rows.selectExpr("*", f"{n} AS _part") for n, rows in enumerate(later)))
-        newest = changes.selectExpr(
-            "*", f"rank() OVER (PARTITION BY {', '.join(version.key)} ORDER BY _part DESC) AS _age"
-        ).where("_age = 1")
-        return newest.select(schema.names).unionByName(oldest.join(changes, version.key, "left_anti"))
+    def read(self, partitions: Container[int] | None = None) -> DataFrame:
+        """The rows in force, or those of some ``partitions``."""
+        return self._scan([part for part in self._current.parts if partitions is None or _number(part) in partitions])
+
+    def read_between(self, column: str, low: date | int, high: date | int) -> DataFrame:
+        """The rows with ``column`` from ``low`` to ``high``. If it partitions the table, no other folder is opened."""
+        by = self.partitioning
+        partitions = range(by.of_value(low), by.of_value(high) + 1) if by and by.column == column else None
+        return self.read(partitions).where(F.col(column).between(low, high))
+
+    def read_last_write(self) -> DataFrame:
+        """The rows of the folders that the last write made."""
+        return self._scan([part for part in self._current.parts if part.startswith(self._current.last_write)])
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which such ``rows`` lie or would lie."""
+        partition = self.partitioning.of_rows() if self.partitioning else F.lit(0)
+        return {number for (number,) in rows.select(partition).distinct().collect()}
 
     def quarantined(self) -> DataFrame:
         """The rows that ``replace_checked`` set aside, each with the rule that it broke."""
@@ -78,47 +122,83 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or unfinished writes, which may be expired once no job is using them."""
-        version = self._current
-        used = {part.split("/")[0] for part in (*version.parts, *version.quarantine)}
-        return [f"{self._folder.path}/{name}" for name in self._folder.names("data-*") if name not in used]
-
-    def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), **notes) -> "StoredTable":
-        """Make ``rows`` the whole table."""
-        return self._commit(rows.schema, [self._write(rows, partition_by)], notes=notes)
-
-    def replace_checked(self, rows: DataFrame, *, sort_by: Sequence[str] = ()) -> "StoredTable":
+        used = {*self._current.parts, *self._current.quarantine}
+        writes, unused = {part.split("/")[0] for part in used}, []
+        for write in self._folder.names("data-*"):
+            if write not in writes:
+                unused.append(write)
+            elif write not in used:
+                unused += [*self._partitions_in(write), *self._partitions_in(f"{write}/quarantined=0")]
+        return [f"{self.path}/{name}" for name in unused if name not in used]
+
+    def replace(
+        self, rows: DataFrame, *, partitioning: Partitioning | None = None, partition_by: Sequence[str] = (), **notes
+    ) -> "StoredTable":
+        """Make ``rows`` the whole table. ``partition_by`` gives each value a folder, for readers outside Spark."""
+        write, parts = self._write(rows, partitioning, partition_by)
+        return self._commit(rows.schema, parts, partitioning, notes=notes, last_write=write)
+
+    def replace_checked(
+        self, rows: DataFrame, *, partitioning: Partitioning | None = None, sort_by: Sequence[str] = ()
+    ) -> "StoredTable":
         """Make the rows without a ``broken_rule`` the whole table and quarantine the others, in one pass."""
-        judged = rows.selectExpr("*", f"IF({BROKEN_RULE} IS NULL, 0, 1) AS quarantined")
-        part = self._write(judged.sortWithinPartitions("quarantined", *sort_by), ["quarantined"])
+        folders = {"quarantined": F.isnotnull(BROKEN_RULE).cast("int")}
+        if partitioning:
+            folders[_PARTITION] = F.when(F.isnull(BROKEN_RULE), partitioning.of_rows()).otherwise(0)
+        write, _ = self._write(rows.withColumns(folders).sortWithinPartitions(*folders, *sort_by), None, list(folders))
         accepted, rejected = (
-            [name] if self._folder.has(name) else [] for name in (f"{part}/quarantined=0", f"{part}/quarantined=1")
+            self._partitions_in(name) if partitioning else [name] * self._folder.has(name)
+            for name in (f"{write}/quarantined=0", f"{write}/quarantined=1")
         )
         schema = StructType([column for column in rows.schema if column.name != BROKEN_RULE])
-        return self._commit(schema, accepted, quarantine=rejected)
+        return self._commit(schema, accepted, partitioning, quarantine=rejected, last_write=write)
 
-    def add(self, rows: DataFrame, *, key: Sequence[str] = (), **notes) -> "StoredTable":
-        """Add ``rows`` without rewriting the table. With a ``key``, they displace all earlier rows of their keys."""
-        earlier = self._version.parts if self._version else []
-        self._commit(rows.schema, [*earlier, self._write(rows)], key=list(key), notes=notes)
-        return self.replace(self.read(), **notes) if len(earlier) + 1 >= MAX_PARTS else self
+    def rewrite(self, partitions: Container[int], rows: DataFrame, **notes) -> "StoredTable":
+        """Put ``rows`` in the place of some ``partitions``, and leave the files of all others alone."""
+        version = self._current
+        schema = StructType.fromJson(version.schema)
+        write, parts = self._write(rows.select(schema.names), self.partitioning)
+        parts = [*(part for part in version.parts if _number(part) not in partitions), *parts]
+        details = {"quarantine": version.quarantine, "notes": notes, "last_write": write}
+        return self._commit(schema, parts, self.partitioning, **details)
+
+    def append(self, rows: DataFrame, **notes) -> "StoredTable":
+        """Add ``rows`` to the table without rewriting anything."""
+        return self.rewrite((), rows, **notes)
 
     @property
     def _current(self) -> _Version:
         if self._version is None:
-            raise FileNotFoundError(f"No table has been stored at {self._folder.path}")
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
         return self._version
 
-    def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        rows = self._spark.read.schema(schema).parquet(*(f"{self._folder.path}/{part}" for part in parts))
+    def _scan(self, parts: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or StructType.fromJson(self._current.schema)
+        rows = self._spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
         return rows if rows.columns == schema.names else rows.select(schema.names)
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        part = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._folder.path}/{part}", partitionBy=list(partition_by) or None)
-        return part
-
-    def _commit(self, schema: StructType, parts: list[str], **details) -> "StoredTable":
-        version = _Version(self._version.number + 1 if self._version else 1, schema.jsonValue(), parts, **details)
-        self._folder.create_text(f"version-{version.number:010}.json", json.dumps(asdict(version)))
+    def _write(
+        self, rows: DataFrame, partitioning: Partitioning | None, partition_by: Sequence[str] = ()
+    ) -> tuple[str, list[str]]:
+        """Write a new folder, and return its name and the parts that it holds."""
+        write = f"data-{uuid.uuid4().hex}"
+        if partitioning:
+            rows, partition_by = rows.withColumn(_PARTITION, partitioning.of_rows()), [_PARTITION]
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=list(partition_by) or None)
+        return write, self._partitions_in(write) if partitioning else [write]
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._folder.names(f"{folder}/{_PARTITION}=*")]
+
+    def _commit(
+        self, schema: StructType, parts: list[str], partitioning: Partitioning | None, **details
+    ) -> "StoredTable":
+        number = self._version.number + 1 if self._version else 1
+        version = _Version(number, schema.jsonValue(), parts, partitioning and asdict(partitioning), **details)
+        self._folder.create_text(f"version-{number:010}.json", json.dumps(asdict(version)))
         self._version = version
         return self
+
+
+def _number(part: str) -> int:
+    return int(part.partition(f"/{_PARTITION}=")[2] or 0)

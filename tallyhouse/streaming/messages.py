@@ -16,9 +16,10 @@ from tallyhouse.functions.text import listed_code
 from tallyhouse.operators.amounts import exact_amount
 from tallyhouse.operators.constraints import with_defaults
 from tallyhouse.operators.patterns import latest_per_key, stacked
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.plans.quality import loss_cause
 from tallyhouse.plans.sales import catalogue
-from tallyhouse.runtime import target_folder
+from tallyhouse.runtime import scratch_table, target_folder
 from tallyhouse.sources.schema import LINE_FEED, LINES, MESSAGE_ORDER, ORDER_FEED, ORDER_STATES
 from tallyhouse.sources.star import Star
 from tallyhouse.streaming.runner import Batch, keep_current, read_stream
@@ -49,7 +50,7 @@ def stream_order_state(
             F.count("*").alias("messages"),
         )
     )
-    return keep_current(states, target_folder(spark, target), "order_state", key=["pedido_id"])
+    return keep_current(states, target_folder(spark, target), "order_state", key=["pedido_id"], ranged_by="pedido_id")
 
 
 def stream_status_mix(
@@ -80,15 +81,22 @@ def stream_line_alerts(
     spark: SparkSession, source: str, *, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Raise one alert for each line message at price zero or below cost, before it reaches a report."""
-    alerts = (
+    name, columns = "line_alerts", ["mensaje_id", "registrado_en", "pedido_id", "linea", "producto_id"]
+
+    def add_alerts(alerts: DataFrame, batch: Batch) -> None:
+        # Adaptive execution is off behind a stateful step, so this join has to split a hot product itself.
+        names = catalogue(Star.open(batch.spark, source))
+        named = lookup_join(scratch_table(alerts), names, "producto_id", by="mensaje_id", how="left")
+        batch.store(name, named.select(*columns, "producto", "cause", "margin"))
+
+    losses = (
         with_defaults(read_stream(spark, source, LINE_FEED.name, files_per_batch), LINES)
         .withColumns({"margin": exact_amount("margen").cast(_RAW_AMOUNT), "cause": loss_cause()})
         .where("precio_unitario = 0 OR margin < 0")
+        .select(*columns, "cause", "margin")
         .transform(_without_copies)
-        .join(catalogue(Star.open(spark, source)), "producto_id", "left")
-        .select("mensaje_id", "registrado_en", "pedido_id", "linea", "producto_id", "producto", "cause", "margin")
     )
-    return keep_current(alerts, target_folder(spark, target), "line_alerts")
+    return keep_current(losses, target_folder(spark, target), name, on_batch=add_alerts)
 
 
 def stream_order_amounts(
@@ -114,10 +122,10 @@ def stream_order_amounts(
     )
 
     def add_parts(parts: DataFrame, batch: Batch) -> None:
-        if (earlier := batch.stored(parts_table)) is not None:
-            parts = parts.unionByName(earlier.join(parts.select(key).distinct(), key, "left_semi"))
-        current = batch.store_and_read(parts_table, latest_per_key(parts, LINES.key, MESSAGE_ORDER), key)
-        batch.store(name, _order_amounts(current), key)
+        if (earlier := batch.stored(parts_table, parts.select(key))) is not None:
+            parts = parts.unionByName(earlier)
+        current = batch.store_and_read(parts_table, latest_per_key(parts, LINES.key, MESSAGE_ORDER), key, "pedido_id")
+        batch.store(name, _order_amounts(current), key, "pedido_id")
 
     amounts = keep_current(stacked([headers, lines]), target_folder(spark, target), name, on_batch=add_parts)
     return amounts.where("NOT deleted").drop("deleted")

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime import scratch_table
 from tallyhouse.sources.schema import SCHEMAS
-from tallyhouse.sources.tables import StoredTable
+from tallyhouse.sources.tables import Partitioning, StoredTable
 
 _BATCH_COLUMN = "batch"
 
@@ -29,32 +30,57 @@ class Batch:
 
     Spark replays a batch that was stopped half way. Each table records the number of the last batch that it took,
     together with the rows, so a replay completes the tables that lack the batch and leaves the others alone.
+    Tables that grow with the stream are partitioned by ranges of an id, and a batch reads and writes only its own.
     """
 
     spark: SparkSession
     target: str
     number: int
 
-    def stored(self, name: str) -> DataFrame | None:
-        """The rows that the table holds so far, if it exists."""
-        table = StoredTable(self.spark, self.target, name)
-        return table.read().drop(_BATCH_COLUMN) if table.exists else None
+    def table(self, name: str) -> StoredTable:
+        """The table as it stands."""
+        return StoredTable(self.spark, self.target, name)
 
-    def store(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> StoredTable:
-        """Add this batch's ``rows`` to a table. With a ``key``, they displace all earlier rows of their keys."""
-        table = StoredTable(self.spark, self.target, name)
+    def stored(self, name: str, keys: DataFrame) -> DataFrame | None:
+        """The rows that the table holds so far for some ``keys``, if it exists."""
+        table = self.table(name)
+        if not table.exists:
+            return None
+        nearby = table.read(table.partitions_of(keys)).drop(_BATCH_COLUMN)
+        return nearby.join(keys.distinct(), keys.columns, "left_semi")
+
+    def store(self, name: str, rows: DataFrame, key: Sequence[str] = (), ranged_by: str | None = None) -> StoredTable:
+        """Add this batch's ``rows`` to a table. With a ``key``, they displace all earlier rows of their keys.
+
+        ``ranged_by`` names the id that partitions the table. The first rows that it gets decide the ranges' width.
+        """
+        table = self.table(name)
         if not table.exists or table.notes["batch"] < self.number:
-            return table.add(rows, key=key, batch=self.number)
+            return self._with_rows(table, rows, list(key), ranged_by)
         if table.notes["batch"] > self.number:
             raise RuntimeError(f"Table {name} is ahead of its stream's checkpoint; start over with a new target.")
         # Stateful operators commit a batch only once its output has been read.
         rows.write.format("noop").mode("append").save()
         return table
 
-    def store_and_read(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    def store_and_read(
+        self, name: str, rows: DataFrame, key: Sequence[str] = (), ranged_by: str | None = None
+    ) -> DataFrame:
         """As ``store``, but return this batch's rows as they were first stored, even in a replay."""
-        table = self.store(name, rows.withColumn(_BATCH_COLUMN, F.lit(self.number).cast("bigint")), key)
-        return table.read().where(F.col(_BATCH_COLUMN) == self.number).drop(_BATCH_COLUMN)
+        table = self.store(name, rows.withColumn(_BATCH_COLUMN, F.lit(self.number).cast("bigint")), key, ranged_by)
+        return table.read_last_write().where(F.col(_BATCH_COLUMN) == self.number).drop(_BATCH_COLUMN)
+
+    def _with_rows(self, table: StoredTable, rows: DataFrame, key: list[str], ranged_by: str | None) -> StoredTable:
+        if not table.exists or not table.folders:
+            rows = scratch_table(rows) if ranged_by else rows
+            partitioning = Partitioning.by_id_range(rows, ranged_by) if ranged_by else None
+            return table.replace(rows, partitioning=partitioning, batch=self.number)
+        if not key:
+            return table.append(rows, batch=self.number)
+        rows = scratch_table(rows)
+        touched = table.partitions_of(rows)
+        kept = table.read(touched).join(rows, key, "left_anti")
+        return table.rewrite(touched, kept.unionByName(rows), batch=self.number)
 
 
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -71,15 +97,16 @@ def keep_current(
     target: str,
     name: str,
     key: Sequence[str] = (),
+    ranged_by: str | None = None,
     on_batch: Callable[[DataFrame, Batch], object] | None = None,
 ) -> DataFrame:
     """Run ``stream`` over all files that have arrived, and return the stored table ``name``.
 
-    Each batch's changed rows displace those with the same ``key``, or are appended if there is no key.
-    ``on_batch`` takes over from that default. Offsets and state lie beside the table, so the next run resumes.
+    Each batch's changed rows go to ``Batch.store`` with ``key`` and ``ranged_by``, unless ``on_batch`` takes
+    over. Offsets and state lie beside the table, so the next run resumes.
     """
     spark = stream.sparkSession
-    on_batch = on_batch or (lambda rows, batch: batch.store(name, rows, key))
+    on_batch = on_batch or (lambda rows, batch: batch.store(name, rows, key, ranged_by))
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{target}/{name}/stream")

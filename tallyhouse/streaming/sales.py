@@ -20,7 +20,7 @@ def stream_daily_sales(
 
     Sums simply add up from batch to batch. To count an order once even if its lines arrive apart, each batch's
     order totals are first entered in a ledger, marked with whether the order was new then. Ids rise with entry, so
-    a batch's range of them lets it skip most files of the orders and the ledger.
+    a batch's range of them lets it skip most files of the orders.
     """
     name, ledger, key = "daily_sales", "daily_sales_orders", ["fecha", "canal_venta"]
 
@@ -29,12 +29,12 @@ def stream_daily_sales(
         fixed = Star.open(batch.spark, source)
         star = fixed.with_tables({LINES.name: lines, ORDERS.name: fixed.orders.where(in_range)})
         orders = sales.tickets(star).select("pedido_id", *key, "lines", "units", "net_cents", "margin_cents")
-        if (entered := batch.stored(ledger)) is None:
+        if (entered := batch.stored(ledger, lines.select("pedido_id"))) is None:
             orders = orders.withColumn("seen_before", F.lit(False))
         else:
-            orders = with_match(orders, entered.where(in_range & ~F.col("seen_before")), "pedido_id", "seen_before")
+            orders = with_match(orders, entered.where("NOT seen_before"), "pedido_id", "seen_before")
         days = (
-            batch.store_and_read(ledger, orders)
+            batch.store_and_read(ledger, orders, ranged_by="pedido_id")
             .groupBy(*key)
             .agg(
                 F.sum("lines").alias("line_count"),
@@ -44,10 +44,9 @@ def stream_daily_sales(
                 rounded(sum_cents("margin_cents"), 2).alias("margin"),
             )
         )
-        if (earlier := batch.stored(name)) is not None:
+        if (earlier := batch.stored(name, days.select(key))) is not None:
             money = (rounded(F.sum(amount), 2).alias(amount) for amount in ("revenue", "margin"))
-            both = days.unionByName(earlier.join(days, key, "left_semi"))
-            days = both.groupBy(*key).agg(*sums("line_count", "orders", "units"), *money)
+            days = days.unionByName(earlier).groupBy(*key).agg(*sums("line_count", "orders", "units"), *money)
         batch.store(name, days, key)
 
     lines = read_stream(spark, source, LINES.name, files_per_batch)
@@ -73,10 +72,10 @@ def stream_customer_spells(
     def add_orders(orders: DataFrame, batch: Batch) -> None:
         days = orders.groupBy("cliente_id", "fecha").count()
         spans = days.selectExpr("cliente_id", "fecha AS first_day", "fecha AS last_day", "count AS orders")
-        if (earlier := batch.stored(name)) is not None:
-            spans = checkpoint(spans)
-            spans = spans.unionByName(earlier.join(spans, key, "left_semi"))
-        batch.store(name, merge_spans(spans, key, max_gap_days, summed=["orders"]), key)
+        spans = checkpoint(spans)
+        if (earlier := batch.stored(name, spans.select(key))) is not None:
+            spans = spans.unionByName(earlier)
+        batch.store(name, merge_spans(spans, key, max_gap_days, summed=["orders"]), key, "cliente_id")
 
     orders = read_stream(spark, source, ORDERS.name, files_per_batch)
     purchases = orders.where(sales.is_delivered()).select("cliente_id", "fecha")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse import build_session
-from tallyhouse.runtime import BROADCAST_ROWS, SINGLE_TASK_ROWS
+from tallyhouse.runtime import BROADCAST_ROWS, PARTITION_IDS, SINGLE_TASK_ROWS
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
 
@@ -38,6 +38,7 @@ def at_scale(spark) -> SparkSession:
     session = spark.newSession()
     session.conf.set(BROADCAST_ROWS, "2")
     session.conf.set(SINGLE_TASK_ROWS, "2")
+    session.conf.set(PARTITION_IDS, "32")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

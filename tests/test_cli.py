@@ -18,6 +18,11 @@ def test_command_line_runs_a_report_with_options(spark, awkward, capsys):
     assert "|2025-02 |0     |" in capsys.readouterr().out
 
 
+def test_a_list_is_shown_with_its_most_urgent_row_first(spark, awkward, capsys):
+    main(["alert_board", awkward, "--show", "5"])
+    assert re.findall(r"\|(\d+) *\|$", capsys.readouterr().out, re.MULTILINE) == ["1", "2", "3", "4", "5"]
+
+
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_command_line_exports_a_result(spark, awkward, tmp_path, file_format):
     export = ["--export", str(tmp_path / "out"), "--export-format", file_format]

@@ -1,14 +1,15 @@
-"""Hashed assignments and samples, against the same draws made with zlib."""
+"""Hashed assignments and samples, against the same draws made in plain Python."""
 
 import math
 import zlib
-from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from xxhash import xxh64_intdigest
 
+from tallyhouse import Star
 from tallyhouse.operators.sampling import sample_combinations
-from tallyhouse.plans.planning import cross_sample, hash_assignment, seasonal_boost, skewed_pick
+from tallyhouse.plans.planning import cross_sample, hash_assignment, skewed_pick
 from tests.compare import expected, frame, run_sql, tuples
 from tests.rows import customer, write_tables
 
@@ -65,16 +66,22 @@ def test_product_picks_lean_to_best_sellers(spark, tables):
     sold = expected(tables, "product_figures").sort_by([("units", "descending"), ("producto_id", "ascending")])
     products, due = sold.select(["producto_id", "producto"]).to_pylist(), []
     for key in values(tables, "cliente_id", "dim_cliente"):
-        position = math.floor(float(draw(key, "prod")) ** 2.2 * len(products))
-        due.append((key, draw(key, "prod"), position + 1, *products[position].values()))
+        fine = (xxh64_intdigest(f"{key}prod", seed=42) >> 11) / 2**53
+        position = math.floor(fine**2.2 * len(products))
+        due.append((key, fine, position + 1, *products[position].values()))
     assert tuples(skewed_pick(spark, tables)) == due
 
 
-def test_peak_deliveries_fall_in_the_next_season_and_off_sundays(spark, tables):
-    season, due = date(2026, 11, 5), []
-    for row in expected(tables, "activity_window").to_pylist():
-        extra = max(1, (54 * row["orders"] + row["window_days"]) // (2 * row["window_days"]))
-        for visit in range(1, extra + 1) if row["idle_days"] <= 75 else ():
-            day = season + timedelta(int(50 * draw(row["cliente_id"], "-", visit, "season")))
-            due.append((row["cliente_id"], visit, extra, season, day + timedelta(day.isoweekday() // 7)))
-    assert tuples(seasonal_boost(spark, tables)) == sorted(due)
+def test_every_product_of_a_large_catalogue_gets_a_turn(spark):
+    def table(count: int, *columns: str):
+        return spark.range(count).selectExpr(*columns)
+
+    prices = ("1.00 AS precio_unitario", "0.000 AS descuento_pct", "1.00 AS costo_unitario")
+    tables = {
+        "dim_vendedor": table(1, "id AS vendedor_id"),
+        "dim_cliente": table(1_500_000, "id AS cliente_id", "'Kiosco' AS canal"),
+        "dim_producto": table(20_000, "id AS producto_id", "'' AS nombre", "'' AS categoria"),
+        "fact_pedido": table(1, "id AS pedido_id", "id AS cliente_id", "id AS vendedor_id", "'entregado' AS estado"),
+        "fact_pedido_item": table(20_000, "id % 1 AS pedido_id", "id AS producto_id", "1 AS cantidad", *prices),
+    }
+    assert skewed_pick(spark, Star(spark, tables.get)).select("producto_id").distinct().count() == 20_000

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyhouse import plain_sql, registry
+from tallyhouse.ordering import reading_order
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, expected
 from tests.rows import write_tables
@@ -46,6 +47,7 @@ def all_zero(tmp_path_factory) -> str:
 
 def _run(name: str, session, folder: str):
     result = QUERIES[name](session, folder)
+    assert result.orderBy(reading_order(name, result.columns)).columns == result.columns
     return result.toArrow(), expected(folder, name)
 
 

@@ -1,18 +1,24 @@
 """What matters on a cluster: what is read, what is shuffled, hot keys, and tasks that fail."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tallyhouse import Star
+from tallyhouse.jobs.reporting import analysis_report_run
 from tallyhouse.jobs.sheet import refresh_customer_360
 from tallyhouse.jobs.warehouse import warehouse_publish
 from tallyhouse.operators.bitmaps import PackedKeys
+from tallyhouse.operators.constraints import checked
 from tallyhouse.operators.patterns import with_match
-from tallyhouse.plans import kpis, pareto, products, rfm, sales
+from tallyhouse.operators.ranking import ranked
+from tallyhouse.operators.skew import salted_join
+from tallyhouse.plans import alerts, customers, kpis, model, pareto, products, quality, rfm, sales
 from tallyhouse.runtime import BROADCAST_ROWS
+from tallyhouse.sources import schema
 from tests.compare import assert_same_rows, expected, frame, run_sql, tuples
 from tests.rows import order, write_tables
 
@@ -59,9 +65,14 @@ def test_a_report_on_units_reads_no_prices(spark, awkward, plan):
 def test_lines_are_shuffled_for_product_totals_only_if_the_packed_orders_are_too_many(spark, awkward, plan):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert "hashpartitioning(_run" not in plan(sales.product_sales(Star.open(session, awkward))).split(PLAN_TITLE)[-1]
+
+    def shuffle_keys() -> set[str]:
+        last = plan(sales.product_sales(Star.open(session, awkward))).split(PLAN_TITLE)[-1]
+        return set(re.findall(r"hashpartitioning\((\w+)", last))
+
+    assert shuffle_keys() == {"producto_id"}
     session.conf.set(BROADCAST_ROWS, "2")
-    assert "hashpartitioning(_run" in plan(sales.product_sales(Star.open(session, awkward))).split(PLAN_TITLE)[-1]
+    assert "pedido_id" in shuffle_keys() and "_run" not in shuffle_keys()
 
 
 def test_packed_keys_join_and_mark_as_plain_joins_do(either_session):
@@ -78,25 +89,86 @@ def test_many_customers_are_ranked_by_many_tasks(at_scale, awkward, report):
     assert report(at_scale, awkward).checkpoint().rdd.getNumPartitions() > 1
 
 
-def test_a_hot_customer_is_split_where_customers_cannot_be_broadcast(spark):
+def test_many_rows_in_one_partition_are_ranked_in_ranges(at_scale):
+    places = ranked(at_scale.range(300, numPartitions=1), ["id"])
+    assert max(rows_per_task(places)) < 200 and places.where("place <> id + 1").isEmpty()
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    tasks = rows.checkpoint().selectExpr("spark_partition_id() AS task")
+    return [count for _, count in tuples(tasks.groupBy("task").count())]
+
+
+@pytest.fixture(scope="module")
+def lopsided(spark) -> Star:
+    """90,000 orders of one line each, a third of them of one customer, in a session that broadcasts next to nothing."""
     session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS, "2")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.shuffle.partitions", "32")
+
+    def table(spec: schema.TableSpec, count: int, **values: str) -> DataFrame:
+        usual = {"string": "'entregado'", "date": "'2025-03-03'"}
+        given = {name: usual.get(kind, "id % 1") for name, kind in spec.columns.items()} | values
+        columns = (f"CAST({given[name]} AS {kind}) AS {name}" for name, kind in spec.columns.items())
+        return session.range(count, numPartitions=8).selectExpr(*columns)
+
     tables = {
-        "dim_vendedor": session.range(1).toDF("vendedor_id"),
-        "dim_cliente": session.range(90_000).selectExpr("id AS cliente_id", "'Kiosco' AS canal"),
-        "fact_pedido": session.range(90_000, numPartitions=8).selectExpr(
-            "id AS pedido_id", "IF(id % 3 = 0, 0, id) AS cliente_id", "id % 1 AS vendedor_id", "'entregado' AS estado"
-        ),
+        "dim_vendedor": table(schema.SELLERS, 1),
+        "dim_producto": table(schema.PRODUCTS, 1),
+        "dim_cliente": table(schema.CUSTOMERS, 90_000, cliente_id="id"),
+        "fact_pedido": table(schema.ORDERS, 90_000, pedido_id="id", cliente_id="IF(id % 3 = 0, 0, id)"),
+        "fact_pedido_item": table(schema.LINES, 90_000, pedido_id="id"),
     }
-    orders = sales.billable_orders(Star(session, tables.get)).checkpoint()
-    per_task = [rows for _, rows in tuples(orders.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    return Star(session, tables.get)
+
+
+def checked_against(star: Star, customers: DataFrame | PackedKeys) -> DataFrame:
+    return checked(star.orders, replace(schema.ORDERS, parents={"cliente_id": "customers"}), {"customers": customers})
+
+
+ORDERS_WITH_CUSTOMERS = {
+    "billable orders": sales.billable_orders,
+    "tickets": sales.tickets,
+    "audit": quality._judged_orders,
+    "parent check": lambda star: checked_against(star, star.customers),
+    "packed parent check": lambda star: checked_against(star, PackedKeys(star.customers[["cliente_id"]], "cliente_id")),
+    "salted": lambda star: salted_join(star.orders, star.customers, "cliente_id", by="pedido_id"),
+}
+
+
+@pytest.mark.parametrize("join", ORDERS_WITH_CUSTOMERS)
+def test_a_hot_customer_is_split_where_customers_cannot_be_broadcast(lopsided, join):
+    per_task = rows_per_task(ORDERS_WITH_CUSTOMERS[join](lopsided))
     assert sum(per_task) == 90_000 and max(per_task) < 9_000
 
 
+def test_the_wide_sales_split_a_hot_customer_before_they_meet_the_lines(lopsided, capsys):
+    wide = model.sales_wide(lopsided.spark, lopsided)
+    per_task = rows_per_task(wide)
+    wide.explain()
+    assert re.search(r"Join\(skew=true\) \[cliente_id", capsys.readouterr().out)
+    assert sum(per_task) == 90_000 and max(per_task) < 9_000
+
+
+@pytest.mark.parametrize(
+    ("job", "passes"), [(customers.customer_360, 1), (alerts.alert_board, 1), (analysis_report_run, 2)]
+)
+def test_the_lines_are_not_read_again_and_again(spark, awkward, job, passes):
+    star, seen = Star.open(spark, awkward), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    job(spark, star.with_tables({"fact_pedido_item": star.lines.mapInArrow(counting, star.lines.schema)})).collect()
+    assert seen.value == passes * star.lines.count()
+
+
 def test_tasks_that_fail_half_way_change_nothing(at_scale, awkward):
     def failing_once(batches):
         yield from batches
@@ -115,6 +187,8 @@ def test_published_facts_join_without_a_shuffle(at_scale, awkward, tmp_path, pla
     for view in ("kpi_monthly_view", "rfm_scores", "alerts_view"):
         assert_same_rows(at_scale.newSession().table(f"bucketed.{view}"), expected(awkward, view))
         assert row_counts[view] == expected(awkward, view).num_rows
+    for view, statement in (("sales_wide", "sales_wide"), ("dim_calendario", "calendar_dim")):
+        assert_same_rows(at_scale.newSession().table(f"bucketed.{view}"), expected(awkward, statement))
 
     for report in (kpis.kpi_monthly_board, products.category_revenue):
         assert_same_rows(report(at_scale, Star.in_catalog(at_scale, "bucketed")), expected(awkward, report.__name__))
@@ -126,6 +200,11 @@ def test_published_facts_join_without_a_shuffle(at_scale, awkward, tmp_path, pla
     assert "hashpartitioning" in plan(order_totals(Star.open(at_scale, awkward)))
     assert "hashpartitioning" not in plan(order_totals(Star.in_catalog(at_scale, "bucketed")))
 
+    def shuffles_lines(star: Star) -> bool:
+        return any("cantidad" in moved for moved in re.findall(r"\) Exchange\n(.*)", plan(sales.product_sales(star))))
+
+    assert shuffles_lines(Star.open(at_scale, awkward)) and not shuffles_lines(Star.in_catalog(at_scale, "bucketed"))
+
 
 def test_a_new_release_replaces_the_published_one(spark, tmp_path):
     for orders in ([order(1), order(2)], [order(3)]):

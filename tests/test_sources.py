@@ -2,13 +2,15 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tallyhouse import Star, StoredTable
-from tallyhouse.runtime import scratch_table, shared_folder
-from tallyhouse.sources import tables
+from tallyhouse.runtime import scratch_space, scratch_table, shared_folder
 from tallyhouse.sources.star import FILE_FORMATS, shared
+from tallyhouse.sources.tables import Partitioning
+from tallyhouse.streaming.runner import Batch
 from tests.compare import assert_same_rows, frame, tuples
 
 
@@ -75,12 +77,30 @@ def test_reading_a_table_that_was_never_stored_fails(spark, tmp_path):
         StoredTable(spark, tmp_path, "t").read()
 
 
-def test_added_rows_displace_their_keys_before_and_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 4)
-    table, due = StoredTable(spark, tmp_path, "t"), {}
-    for step, keys in enumerate([[1, 1, 2, 3], [1], [2, 2, 1], [], [3, 4]]):
+def test_a_batch_displaces_the_rows_of_its_keys(at_scale, tmp_path):
+    due = {}
+    for step, keys in enumerate([[1, 1, 200, -3], [1], [200, 200, 1], [], [-3, 4000]]):
         rows = [(key, step, position) for position, key in enumerate(keys)]
-        table.add(frame(spark, rows, "id int, step int, position int"), key=["id"], step=step)
+        batch = frame(at_scale, rows, "id int, step int, position int")
+        table = Batch(at_scale, tmp_path, step).store("t", batch, key=["id"], ranged_by="id")
         due |= {key: [row for row in rows if row[0] == key] for key in keys}
         assert tuples(table.read()) == sorted(row for rows in due.values() for row in rows)
-    assert len(table.folders) == 2 and table.notes == {"step": 4}
+    assert len(table.folders) == 4 and table.notes == {"batch": 4}
+
+
+def test_rewritten_partitions_become_unused_and_the_others_stay(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, "t").replace(spark.range(8), partitioning=Partitioning("id", id_bits=2))
+    first, second = table.folders
+    table.rewrite({1}, spark.range(7, 9))
+    assert table.unused_folders() == [second] and table.folders[0] == first
+    assert tuples(table.read_between("id", 3, 7)) == [(3,), (7,)] and tuples(table.read_last_write()) == [(7,), (8,)]
+
+
+def test_a_run_releases_its_own_scratch_data_and_no_other(spark):
+    earlier = scratch_table(spark.range(3))
+    with pytest.raises(ZeroDivisionError), scratch_space(spark):
+        files = [Path(urlparse(file).path) for file in scratch_table(spark.range(3)).inputFiles()]
+        assert files and all(map(Path.exists, files))
+        raise ZeroDivisionError
+    assert not any(map(Path.exists, files))
+    assert earlier.count() == scratch_table(spark.range(3)).count() == 3

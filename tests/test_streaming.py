@@ -1,16 +1,19 @@
 """Streams end up with the batch result, whatever the arrival order and wherever they are stopped."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse import registry
+from tallyhouse import StoredTable, registry
+from tallyhouse.runtime import BROADCAST_ROWS
 from tallyhouse.streaming.runner import Batch
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, expected
 from tests.faults import stop_after_storing, stop_before_storing
-from tests.rows import line, message, order, write_rows, write_tables
+from tests.rows import line, message, order, product, write_rows, write_tables
 
 # Each stream's stored table and the tables that it reads as streams.
 STREAMS = {
@@ -60,6 +63,32 @@ def test_a_flood_of_copies_counts_once(spark, tmp_path, name):
     assert_same_rows(registry.entry_points()[name](spark, source), expected(source, name))
 
 
+def test_alerts_of_a_hot_product_are_spread_where_the_catalogue_cannot_be_broadcast(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS, "2")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    free = [message(n, 0, line(n, producto_id=n if n % 3 else 0, precio_unitario=0)) for n in range(3000)]
+    source = write_tables(tmp_path / "raw", dim_producto=list(map(product, range(3000))), stg_pedido_item=free)
+    alerts = registry.entry_points()["stream_line_alerts"](session, source, target=tmp_path)
+    assert_same_rows(alerts, expected(source, "stream_line_alerts"))
+    (folder,) = StoredTable(session, tmp_path, "line_alerts").folders
+    assert max(pq.read_metadata(file).num_rows for file in Path(folder).glob("*.parquet")) < 700
+
+
+def test_twenty_batches_leave_the_ranges_that_they_do_not_touch_alone(at_scale, tmp_path):
+    source, run = tmp_path / "raw", registry.entry_points()["stream_order_state"]
+    write_rows(source / "stg_pedido.parquet/all.parquet", "stg_pedido", [message(n, 0, order(n)) for n in range(96)])
+    run(at_scale, str(source), target=tmp_path)
+    *untouched, _ = StoredTable(at_scale, tmp_path, "order_state").folders
+    for number in range(100, 120):
+        write_rows(source / f"stg_pedido.parquet/{number}.parquet", "stg_pedido", [message(number, 1, order(90))])
+    states = run(at_scale, str(source), target=tmp_path, files_per_batch=1)
+    table = StoredTable(at_scale, tmp_path, "order_state")
+    assert len(untouched) == 2 and table.folders[:-1] == untouched and table.notes == {"batch": 20}
+    assert states.count() == 96 and states.where("pedido_id = 90").first().messages == 21
+
+
 def test_a_table_ahead_of_its_checkpoint_is_not_silently_kept(spark, tmp_path):
     Batch(spark, tmp_path, 5).store("t", spark.range(1))
     with pytest.raises(RuntimeError, match="ahead"):
