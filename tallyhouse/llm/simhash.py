@@ -22,6 +22,7 @@ from tallyhouse.operators.skew import salted_join
 from tallyhouse.runtime import broadcast_if_small, checkpoint, spread
 
 _SEED = 42
+_ENTRIES = "fingerprint bigint, mask bigint, bucket bigint"
 
 
 def near_duplicate_groups(
@@ -97,19 +98,25 @@ def _leaders(rows: DataFrame, radius: int, bucket_size: int) -> DataFrame:
 
 def _bucketed(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFrame:
     """Entries in buckets of at most ``bucket_size``. A bucket is a ``mask`` and the fingerprint's bits under it."""
-    entries, masks, settled = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("mask")), [0], []
+    entries, settled = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("mask")), []
     while True:
-        finer = F.create_map(*(F.lit(value) for mask in masks for value in (np.int64(mask), _finer(mask, radius))))
-        entries = entries.select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
-        entries = entries.withColumn("bucket", F.expr("fingerprint & mask"))
+        entries = map_batches(entries, partial(_refined, radius=radius), _ENTRIES)
+        # Two crowded buckets can lead to the same finer one.
+        entries = stored_step(entries.distinct()) if settled else entries
         crowded = checkpoint(entries.groupBy("mask", "bucket").count().where(F.col("count") > bucket_size))
-        # The number of masks depends on the radius alone.
-        masks = dict(crowded.groupBy("mask").count().collect())
-        if not masks:
+        if not (count := crowded.count()):
             return reduce(DataFrame.unionByName, settled, entries)
-        crowded = broadcast_if_small(crowded, sum(masks.values()))
+        crowded = broadcast_if_small(crowded, count)
         settled.append(entries.join(crowded, ["mask", "bucket"], "left_anti"))
-        entries = stored_step(entries.join(crowded, ["mask", "bucket"], "left_semi"))
+        entries = entries.join(crowded, ["mask", "bucket"], "left_semi")
+
+
+def _refined(batches: Batches, radius: int) -> Batches:
+    for batch in batches:
+        masks, kinds = np.unique(batch["mask"].to_numpy(), return_inverse=True)
+        finer = np.stack([_finer(mask, radius) for mask in masks.tolist()])[kinds]
+        values = batch["fingerprint"].to_numpy().repeat(finer.shape[1])
+        yield pa.record_batch({"fingerprint": values, "mask": finer.ravel(), "bucket": values & finer.ravel()})
 
 
 def _finer(mask: int, radius: int) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.llm.arrays import offsets_of, run_offsets
-from tallyhouse.runtime import scratch_table, shared_folder
+from tallyhouse.runtime import lasting_folder, scratch_table
 from tallyhouse.sources.files import Folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -52,7 +52,9 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
-def per_value(work: Callable[[pa.Array], pa.Array], result_type: str, values: Column, size: int = SLICE_BYTES) -> Column:
+def per_value(
+    work: Callable[[pa.Array], pa.Array], result_type: str, values: Column, size: int = SLICE_BYTES
+) -> Column:
     """One result per string or binary value, none of them null, computed by ``work`` from ``size`` bytes at a time."""
 
     def over_slices(batch: pa.Array) -> pa.Array:
@@ -136,7 +138,8 @@ def _ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, shared_folder(spark))
+        # Beside the scratch space, which a run may release while executors still come and go.
+        folder = Folder(spark, f"{lasting_folder(spark)}/code")
         folder.create("tallyhouse-code.zip", content.getvalue())
         spark.sparkContext.addPyFile(f"{folder.path}/tallyhouse-code.zip")
         _shipped_to.add(spark.sparkContext)
