@@ -11,7 +11,9 @@ import numpy as np
 from tallyhouse.llm.arrays import offsets_of, owners, ranges
 
 
-def forward_backward(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each position's label probabilities given its whole chain, and the expected number of each transition."""
     places, steps = _step_order(offsets)
     weights = emissions[places].astype(np.float64)

@@ -67,7 +67,8 @@ def format_conversations(
         for part in parts:
             own = [Turn(turn["role"], turn["text"]) for turn in part["turns"]]
             for row in locate_turns(template, own, context_turns if part["part"] else 0, loss_roles):
-                yield row | {"conv_id": part["conv_id"], "first_turn": row["first_turn"] + part["turns"][0]["place"] - 1}
+                first_turn = part["turns"][0]["place"] - 1 + row["first_turn"]
+                yield row | {"conv_id": part["conv_id"], "first_turn": first_turn}
 
     rows = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
     rows = scratch_table(rows.withColumn("row", F.monotonically_increasing_id()))
@@ -155,7 +156,7 @@ def _map_records(rows: DataFrame, work: Callable[[Iterable[dict]], Iterator[dict
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def over_batches(batches: Batches) -> Batches:
-        few = (batch[start : start + _ROWS_AT_ONCE] for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
+        few = (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
         results = work(record for batch in few for record in batch.to_pylist())
         while some := list(islice(results, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)

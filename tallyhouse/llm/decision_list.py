@@ -82,7 +82,7 @@ def _grown(statistics: Statistics, wanted: np.ndarray, covered: np.ndarray, limi
     rule = []
     while len(rule) < limit and (covered & ~wanted).any():
         choices = [
-            choice for name, values in statistics.items() for choice in _best_cuts(name, values[covered], wanted[covered])
+            cut for name, values in statistics.items() for cut in _best_cuts(name, values[covered], wanted[covered])
         ]
         gain, _, condition = max(choices, key=lambda choice: choice[:2], default=(0, 0, None))
         if gain <= 0:

@@ -89,7 +89,8 @@ class _Walk:
         """Three rows, for each collision: the text, the passage, and where in the text the passage would start."""
         heads = head_positions(texts.symbols, np.arange(len(texts.symbols)), self._seed, self._steps)
         taken, found = np.zeros(1 << 32 - int(self._shift), bool), []
-        for sample, keys, table, slots in zip(self._samples, self._keys(texts, heads), self._tables, self._slots, strict=True):
+        lookups = zip(self._samples, self._keys(texts, heads), self._tables, self._slots, strict=True)
+        for sample, keys, table, slots in lookups:
             known, passages, leads = table
             taken[slots] = True
             windows = np.flatnonzero(taken.take(keys >> self._shift))
@@ -124,7 +125,8 @@ class PassageIndex:
         self._passages, self._lengths = passages, np.diff(passages.offsets)
         self._allowed = (self._lengths * edit_share + 1e-9).astype(np.int64)
         random, sizes = np.random.default_rng(0), _window_sizes(self._lengths)
-        originals = np.concatenate([random.choice(np.flatnonzero(sizes == n), _TRIALS_PER_SIZE) for n in np.unique(sizes)])
+        by_size = (np.flatnonzero(sizes == size) for size in np.unique(sizes))
+        originals = np.concatenate([random.choice(group, _TRIALS_PER_SIZE) for group in by_size])
         trials = self._edited_copies(originals, random)
         # Two words of running text agree by chance about once in 200 times. More passages need longer keys.
         coordinates = max(3, int(np.ceil(np.log(4000 * len(sizes)) / np.log(200))))

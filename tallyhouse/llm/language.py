@@ -40,7 +40,8 @@ from tallyhouse.llm.words import LETTERS, Words
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
-_PREDICTION = "struct<lang_pred: string, score: double, segments: array<struct<lang: string, start: bigint, end: bigint>>>"
+_SEGMENTS = "array<struct<lang: string, start: bigint, end: bigint>>"
+_PREDICTION = f"struct<lang_pred: string, score: double, segments: {_SEGMENTS}>"
 _FEATURE_BITS = 16
 _GRAM_SIZES = (1, 2, 3)
 _AFFIX_SIZES = (1, 2, 3, 4)

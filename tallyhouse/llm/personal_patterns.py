@@ -79,7 +79,8 @@ def _with_harmless_number(text: str, random: Random) -> str:
 def _matches(text: str) -> list[Span]:
     numeric = _has_digit(text)
     possible = {"email": "@" in text, "ip": numeric, "card": numeric, "phone": numeric and "+" in text}
-    return [Span(kind, *found.span()) for kind in BASE_KINDS if possible[kind] for found in _PATTERNS[kind].finditer(text)]
+    kinds = filter(possible.get, BASE_KINDS)
+    return [Span(kind, *found.span()) for kind in kinds for found in _PATTERNS[kind].finditer(text)]
 
 
 def _has_digit(text: str) -> bool:

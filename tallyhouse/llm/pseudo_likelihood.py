@@ -109,7 +109,8 @@ class MaskedModel:
         A null text or one without tokens has a sum of 0 and a null perplexity.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        scores = per_text(lambda texts: shared.value.sums(texts), "struct<n_tokens: bigint, pseudo_log_likelihood: double>")
+        result_type = "struct<n_tokens: bigint, pseudo_log_likelihood: double>"
+        scores = per_text(lambda texts: shared.value.sums(texts), result_type)
         scored = docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
         return scored.withColumn("pseudo_perplexity", F.expr("exp(try_divide(-pseudo_log_likelihood, n_tokens))"))
 
@@ -167,4 +168,5 @@ def _train_copy(batches: Batches, shared: Broadcast, rate: float) -> Batches:
     if seen:
         flat = np.concatenate([values.ravel() for values in weights.values()])
         blocks = list_column(flat, np.append(np.arange(0, len(flat), _WEIGHTS_PER_ROW), len(flat)))
-        yield pa.record_batch({"block": np.arange(len(blocks)), "tokens": np.full(len(blocks), float(seen)), "values": blocks})
+        counts = np.full(len(blocks), float(seen))
+        yield pa.record_batch({"block": np.arange(len(blocks)), "tokens": counts, "values": blocks})

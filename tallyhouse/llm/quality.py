@@ -80,7 +80,8 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, *, sample_rows: int =
     verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     examples = stored_step(statistics.where("NOT base_failed").select("doc_id", *RATIOS).join(verdicts, "doc_id"))
     sample = bounded_sample(examples, sample_rows, F.xxhash64("doc_id"), examples.count())
-    return DecisionList.learn({name: sample[name].to_numpy() for name in RATIOS}, sample["good"].to_numpy().astype(bool))
+    good = sample["good"].to_numpy().astype(bool)
+    return DecisionList.learn({name: sample[name].to_numpy() for name in RATIOS}, good)
 
 
 def apply_rules(statistics: DataFrame, rules: DecisionList) -> DataFrame:

@@ -89,7 +89,8 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     docs = table(spark, source, "documents")
     held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
     found = language.identify_languages(docs, language.LanguageModel.fit(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("segments").alias("n_segments"))
+    n_segments = F.size("segments").alias("n_segments")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_segments)
 
 
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:

@@ -125,7 +125,8 @@ class TokenStore:
         def decode(batches: Batches) -> Batches:
             for shard, grammar in _opened(batches):
                 first, last = max(start - shard["start"], 0), min(stop - shard["start"], shard["n_tokens"])
-                yield pa.record_batch({"start": [shard["start"] + first], "ids": [grammar.expand(first, last).tobytes()]})
+                ids = grammar.expand(first, last).tobytes()
+                yield pa.record_batch({"start": [shard["start"] + first], "ids": [ids]})
 
         first_part, last_part = self._parts.agg(
             *(F.max(F.when(F.col("part_start") <= max(place, 0), F.col("part"))) for place in (start, stop - 1))
