@@ -29,20 +29,26 @@ class Grammar:
         """Replace frequent pairs by new symbols, again and again.
 
         One pass makes many rules. Where two occurrences overlap, the more frequent pair wins, as it would if pairs
-        were replaced one at a time.
+        were replaced one at a time. A rare pair never becomes frequent, so a pass counts only the places that held a
+        frequent pair before or lie next to a new symbol.
         """
         terminals = int(ids.max(initial=0)) + 1
-        sequence, lengths = ids.astype(np.int64), np.ones(terminals, np.int64)
-        rules = [np.empty((2, 0), np.int64)]
-        while len(sequence) > 1:
-            places, numbers, pairs = _replacements(sequence, len(lengths))
+        sequence, lengths = ids.astype(np.uint32), np.ones(terminals, np.int64)
+        rules, candidates = [np.empty((2, 0), np.int64)], np.arange(len(ids) - 1)
+        while len(candidates):
+            priority, pairs = _frequent_pairs(sequence, candidates, len(lengths))
+            places, numbers, pairs = _replacements(priority, pairs)
             sequence[places] = len(lengths) + numbers
-            sequence = np.delete(sequence, places + 1)
             lengths = np.concatenate([lengths, lengths[pairs].sum(axis=0)])
             rules.append(pairs)
+
+            stays, promising = np.ones(len(sequence), bool), priority > 0
+            stays[places + 1], promising[places - 1] = False, True
+            stays = np.flatnonzero(stays)
+            sequence, candidates = sequence.take(stays), np.flatnonzero(promising.take(stays[:-1]))
             if len(places) <= _LEAST_GAIN * len(sequence):
                 break
-        return cls(terminals, *np.concatenate(rules, axis=1), lengths[terminals:], sequence)
+        return cls(terminals, *np.concatenate(rules, axis=1), lengths[terminals:], sequence.astype(np.int64))
 
     def expand(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` up to ``stop``. The lengths lead there; no rule outside the range is opened."""
@@ -62,33 +68,42 @@ class Grammar:
         return ids[start:stop]
 
 
-def _replacements(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of pairs that do not overlap, the number of the new rule for each, and those rules as two rows."""
-    keys, order = sort_with_order(sequence[:-1] * symbols + sequence[1:])
+def _frequent_pairs(sequence: np.ndarray, candidates: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each place the number of its pair, from 1 in order of frequency or 0 if it is rare; and those pairs."""
+    keys = sequence.take(candidates) * np.int64(symbols)
+    keys += sequence[1:].take(candidates)
+    keys, order = sort_with_order(keys)
     offsets = run_offsets(keys)
     counts = np.diff(offsets)
-    # A pair's count, and then its number, so that different pairs never tie.
-    priority = np.zeros(len(keys) + 2, np.int64)
-    own = priority[1:-1]
-    own[order] = np.repeat(counts << 32 | np.arange(len(counts)), counts)
-    wins = (own >= MIN_USES << 32) & (own >= priority[:-2]) & (own >= priority[2:])
+    frequent = np.flatnonzero(counts >= MIN_USES)
+    frequent = frequent[sort_with_order(counts[frequent])[1]]
+    numbers, priority = np.zeros(len(counts), np.int32), np.zeros(len(sequence), np.int32)
+    numbers[frequent] = np.arange(1, len(frequent) + 1)
+    priority[order if len(candidates) == len(sequence) - 1 else candidates.take(order)] = numbers.repeat(counts)
+    return priority, np.stack(np.divmod(keys[offsets[frequent]], symbols))
 
+
+def _replacements(priority: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of pairs that do not overlap, the number of the new rule for each, and those rules as two rows."""
+    before = np.roll(priority, 1)
+    wins = (priority > 0) & (priority >= before)
     # In a run of one symbol, the pair overlaps itself and only every other place is taken.
-    repeats = np.flatnonzero(own == priority[:-2])
+    repeats = np.flatnonzero(wins & (priority == before))
     runs = run_offsets(repeats - np.arange(len(repeats)))
     wins[repeats[(np.arange(len(repeats)) - np.repeat(runs[:-1], np.diff(runs))) % 2 == 0]] = False
 
-    places = np.flatnonzero(wins)
-    pairs = own[places] & 0xFFFFFFFF
-    pays = np.bincount(pairs, minlength=len(counts)) >= MIN_USES
-    taken = pays[pairs]
-    return places[taken], (np.cumsum(pays) - 1)[pairs[taken]], np.stack(np.divmod(keys[offsets[:-1][pays]], symbols))
+    places = np.flatnonzero(wins[:-1] & (priority[:-1] >= priority[1:]))
+    winners = priority.take(places) - np.int64(1)
+    pays = np.bincount(winners, minlength=pairs.shape[1]) >= MIN_USES
+    taken = pays.take(winners)
+    return places[taken], (np.cumsum(pays) - 1).take(winners[taken]), pairs[:, pays]
 
 
 def pack(values: np.ndarray) -> bytes:
     """Non-negative numbers in as many bits each as the largest needs: their count, then one bit plane after another."""
     values = values.astype(np.uint32)
-    planes = (np.packbits((values & np.uint32(1 << bit)) != 0) for bit in range(int(values.max(initial=0)).bit_length()))
+    width = int(values.max(initial=0)).bit_length()
+    planes = (np.packbits((values & np.uint32(1 << bit)) != 0) for bit in range(width))
     return b"".join([len(values).to_bytes(4, "little"), *(plane.tobytes() for plane in planes)])
 
 

@@ -3,6 +3,7 @@
 import json
 import os
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,19 +12,17 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import binary_column, flat_bytes, list_column, offsets_of
+from tallyhouse.llm.arrays import SpanHashes, binary_column, flat_bytes, offsets_of, run_offsets
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Token ids in binary columns: ``numpy.frombuffer(value, ID_TYPE)`` reads them.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of words until they fill so many bytes. Later words are encoded once per batch.
-_REMEMBERED_BYTES = 48 << 20
-_WORDS_PER_CALL = 2048
-
-# The bytes with which a white space character can start in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# A worker remembers the ids of words until the words fill so many bytes. Later ones are encoded once per batch.
+_REMEMBERED_BYTES = 24 << 20
+_SLOT_BITS = 23
+_WORDS_PER_CALL = 32
 
 
 class Encoder:
@@ -52,6 +51,29 @@ class _ByText:
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
 
+class _Shelf:
+    """Binary values in buffers of a fixed size, which grow without being copied. Value 0 is empty."""
+
+    def __init__(self, size: int):
+        self._content, self._offsets = np.empty(size, np.uint8), np.zeros(2 + (1 << _SLOT_BITS), np.int32)
+        self._count = 1
+
+    @property
+    def room(self) -> int:
+        return len(self._content) - int(self._offsets[self._count])
+
+    def add(self, values: pa.Array) -> np.ndarray:
+        (content, offsets), first, used = flat_bytes(values), self._count, self._offsets[self._count]
+        self._count += len(values)
+        self._content[used : used + len(content)] = content
+        self._offsets[first : self._count + 1] = used + offsets
+        return np.arange(first, self._count)
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._content)]
+        return pa.Array.from_buffers(pa.binary(), self._count, buffers).take(numbers)
+
+
 class _ByWord:
     """A byte-level BPE, given only the words that it has not seen yet.
 
@@ -64,38 +86,53 @@ class _ByWord:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        # A hash table without chains: a word whose slot is taken is simply not remembered.
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words, self._ids = _Shelf(_REMEMBERED_BYTES), _Shelf(_REMEMBERED_BYTES * ID_TYPE.itemsize)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[:-2] = ((content == ord(" ")) | (content == ord("\n")))[:-1] & ~_MAY_START_SPACE[content[1:]]
+        is_cut = _natural_cuts(content)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_column(content, cuts).dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        ids, offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        found = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._known_ids, self._encoded(new_words)])
-        if ids.nbytes + self._known_words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
-        return ids.take(places)
+        content, offsets = flat_bytes(words)
+        slots = (SpanHashes(content).of(offsets[:-1], offsets[1:]) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        entries = self._slots.take(slots)
+        is_new = pc.not_equal(self._words.take(entries), words)
+        new = np.flatnonzero(is_new.to_numpy(zero_copy_only=False))
+        new_ids = self._encoded(words.take(new))
+
+        vacant = np.flatnonzero(entries[new] == 0)
+        claimed, first = np.unique(slots[new[vacant]], return_index=True)
+        if (remembered := words.take(new[vacant[first]])).nbytes <= self._words.room:
+            self._words.add(remembered)
+            self._slots[claimed] = self._ids.add(new_ids.take(vacant[first]))
+        return pc.replace_with_mask(self._ids.take(entries), is_new, new_ids)
 
     def _encoded(self, words: pa.Array) -> pa.Array:
-        """Many words go into one call, and the tokens' lengths tell where each word's ids end."""
-        parts = [np.empty(0, np.uint32)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].cast(pa.string()).to_pylist()
-            (encoded,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            parts.append(np.array(encoded.ids, np.uint32))
-        ids = np.concatenate(parts)
-        return list_column(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1]))
+        """Words that the tokenizer will part again share a call, and the tokens' lengths tell where each one ends."""
+        content, offsets = flat_bytes(words)
+        calls = run_offsets(np.arange(len(words)) // _WORDS_PER_CALL, np.cumsum(~_natural_cuts(content)[offsets[:-1]]))
+        ids = []
+        for start, end in pairwise(offsets[calls].tolist()):
+            joined = str(content[start:end], "utf-8")
+            ids += self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+        ids = np.array(ids, ID_TYPE)
+        return binary_column(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+
+def _natural_cuts(content: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether a space or line break stands there before something that is no white space."""
+    here, after, is_cut = content[:-1], content[1:], np.zeros(len(content) + 1, bool)
+    # In UTF-8, white space beyond ASCII starts with 0xC2 or with one of 0xE1 to 0xE3.
+    no_space = (after > 0x20) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
+    is_cut[:-2] = ((here == ord(" ")) | (here == ord("\n"))) & no_space
+    return is_cut
 
 
 @lru_cache(maxsize=1)
