@@ -14,8 +14,14 @@ from tallyhouse.runtime import target_folder
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of the source folder."""
-    return spark.read.parquet(f"{source}/{name}.parquet")
+    """The Parquet table ``name`` of the source folder.
+
+    A few files that are too small to give every core a split are dealt out anew: each may be a single row group.
+    """
+    rows = spark.read.parquet(f"{source}/{name}.parquet")
+    splits = rows.rdd.getNumPartitions()
+    is_lumpy = splits <= spark.sparkContext.defaultParallelism and len(rows.inputFiles()) < splits
+    return rows.repartition(splits, rows.columns[0]) if is_lumpy else rows
 
 
 def compressed_tokens(spark: SparkSession, source: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.llm import lstm, personal_data, queries, span_tagger
 from tallyhouse.llm.chains import viterbi
 from tallyhouse.llm.personal_patterns import base_spans
 from tallyhouse.llm.span_tagger import Span, SpanTagger
-from tests.compare import tuples
+from tests.compare import frame, tuples
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 PIECES = [*"a_@.- +(é1", "b.c", "0007", "255", "256", "1.2.3", "4111 1111 ", "5550100"]
@@ -108,7 +108,7 @@ def test_any_labelled_kind_can_be_learned(spark):
         return f"{before}{name} {prose(seed + 1, 9)}", [Span("name", len(before), len(before) + len(name))]
 
     schema = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
-    labelled = documents(spark, [*map(named, range(300)), (None, None)], schema)
+    labelled = frame(spark, [*map(named, range(300)), (None, None)], schema)
     tagger = personal_data.fit_tagger(labelled, sample_windows=400, steps=120)
     texts, spans = zip(*map(named, range(1000, 1100)), strict=True)
     assert np.mean([found == due for found, due in zip(tagger.tag(pa.array(texts)), spans, strict=True)]) > 0.9
