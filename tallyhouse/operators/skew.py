@@ -21,9 +21,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, *, by: ColumnOrNam
 
     A key with more than one task's share of the rows is dealt out by the hash of ``by``, in several parts per share
     so that they fall evenly, and its lookup rows are repeated for each part. There cannot be more such keys than
-    tasks, which bounds the only broadcast.
-    The key column of ``rows`` is read two more times, so it should come from stored data.
-    ``how`` is any join that is driven by the left side.
+    tasks, which bounds the only broadcast. The key column of ``rows`` is read two more times, so it should come from
+    stored data. ``how`` is any join that is driven by the left side.
     """
     share = rows.count() // shuffle_partitions(rows.sparkSession) + 1
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") * _PARTS_PER_SHARE / share).cast("int").alias("_parts"))
