@@ -22,7 +22,7 @@ from tallyhouse.sources.tables import Partitioning, StoredTable
 def nightly_star_update(
     spark: SparkSession, source: Source, *, target: str | None = None, period: Period = schema.CALENDAR_PERIOD
 ) -> DataFrame:
-    """Run the whole night: apply the three feeds to the model, check its references and update the customer sheet.
+    """Run the whole night: apply the three feeds to the model, check its foreign keys and update the sheet.
 
     The model is the one under ``target``, and ``source`` gives the messages. If there is no model yet, it is first
     loaded from the source's tables. Returns every customer with its stored orders and lines and its figures.

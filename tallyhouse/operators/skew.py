@@ -28,6 +28,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, *, by: ColumnOrNam
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") * _PARTS_PER_SHARE / share).cast("int").alias("_parts"))
     hot = F.broadcast(checkpoint(sizes.where(F.col("_parts") > _PARTS_PER_SHARE)))
     parts = F.coalesce("_parts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("_part", F.pmod(F.hash(by), parts)).drop("_parts")
+    # Rows without a key match nothing, so they may go anywhere.
+    part = F.when(F.isnull(key), F.hash(by)).otherwise(F.pmod(F.hash(by), parts))
+    dealt = rows.join(hot, key, "left").withColumn("_part", part).drop("_parts")
     repeated = lookup.join(hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.join(repeated.drop("_parts"), [key, "_part"], how).drop("_part")
