@@ -5,7 +5,6 @@ goes to the documents, so no text is shuffled. A large benchmark is indexed in b
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, owners, struct_column
 from tallyhouse.llm.edit_search import MAX_LENGTH, PassageIndex, Sequences
-from tallyhouse.llm.tasks import Batches, map_batches, per_text, slices, stored_step, whole_text
+from tallyhouse.llm.tasks import Batches, document_key, map_batches, per_text, slices, stored_step, whole_text
 from tallyhouse.llm.words import LETTERS_AND_DIGITS, Words
+from tallyhouse.operators.patterns import stacked
 from tallyhouse.operators.ranking import ranked
+from tallyhouse.runtime import broadcast_if_small
 
 _LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, edits: bigint>>"
 
@@ -41,7 +42,7 @@ def leak_columns(
     edit_share: float = 0.2,
     target_recall: float = 0.95,
     min_words: int = 5,
-    block_passages: int = 100_000,
+    block_passages: int = 25_000,
 ) -> Iterator[Column]:
     """For each block of the benchmark (``item_id``, ``text``), a column of its leaks in the column ``text``.
 
@@ -76,15 +77,24 @@ def leak_columns(
 
 
 def _searched(docs: DataFrame, benchmark: DataFrame, options: dict) -> DataFrame:
-    """Each ``row`` with its ``leaks``. The rows are stored between blocks, so that a task holds only one index."""
+    """Each ``row`` with its ``leaks``.
 
-    def with_block(rows: DataFrame, numbered: tuple[int, Column]) -> DataFrame:
-        number, found = numbered
-        rows = stored_step(rows) if number else rows
-        return rows.select("*", "row.text").select("row", F.concat("leaks", found).alias("leaks"))
-
-    unsearched = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
-    return reduce(with_block, enumerate(leak_columns(benchmark, **options)), unsearched)
+    A task holds one index at a time, so the leaks of all blocks but the last are found and stored beforehand.
+    """
+    none = F.array().cast(_LEAKS)
+    blocks, stored = leak_columns(benchmark, **options), []
+    last = next(blocks, none)
+    for following in blocks:
+        found = docs.select(document_key().alias("key"), last.alias("leaks"))
+        stored.append(stored_step(found.select("key", F.explode("leaks").alias("leak"))))
+        last = following
+
+    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"), last.alias("leaks"))
+    if not stored:
+        return rows
+    earlier = broadcast_if_small(stacked(stored).groupBy("key").agg(F.collect_set("leak").alias("earlier")))
+    together = F.concat(F.sort_array(F.coalesce("earlier", none)), "leaks")
+    return rows.join(earlier, "key", "left").withColumn("leaks", together)
 
 
 def _leaks(texts: pa.Array, index: PassageIndex, item_ids: pa.Array) -> pa.Array:

@@ -72,8 +72,8 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from the ``text`` and ``lang`` of the rows that have both; no other column is read.
 
-        The lexicon holds the ``lexicon_size`` most frequent words of all those texts. The weights are fitted on the
-        driver, on one excerpt of up to ``excerpt_chars`` from each of at most ``sample_docs`` rows, drawn by hash and
+        The lexicon holds the ``lexicon_size`` most frequent words of all those texts. The weights are fitted on
+        one collected excerpt of up to ``excerpt_chars`` from each of at most ``sample_docs`` rows, drawn by hash and
         in equal numbers per language. Without such rows, the model calls everything undetermined.
         """
         labelled = labelled.dropna(subset=["text", "lang"]).select(whole_text().alias("text"), "lang")

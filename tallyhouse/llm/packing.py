@@ -73,10 +73,11 @@ def pack_sequences(
 ) -> DataFrame:
     """One row per sequence of at most ``length`` ids: ``sequence_id``, ``n_tokens``, ``ids`` and ``pieces``.
 
-    ``ids`` is binary (little-endian unsigned 32-bit integers) and not padded. Each piece tells its ``doc_id``, the
-    ``start`` in that document, its ``length``, the document's ``doc_tokens`` and its ``offset`` in the sequence.
-    A document is its ids and ``end_id``. It is cut only if it is longer than a sequence, or to use up leftovers.
+    ``ids`` is binary (little-endian unsigned 32-bit integers), and padded with ``end_id`` after the first ``n_tokens``.
+    Each piece tells its ``doc_id``, the ``start`` in that document, its ``length``, the document's ``doc_tokens`` and
+    its ``offset`` in the sequence.
 
+    A document is its ids and ``end_id``. It is cut only if it is longer than a sequence, or to use up leftovers.
     Every row is packed: a null or empty text as its end id, null ids and repeated rows as they are. An empty table
     gives no sequences. Sequence ids are unique, not dense, and who shares a sequence depends on the partitioning.
     A task holds ``open_windows`` sequences, and ``merged_tasks`` times as many while it merges leftovers.
@@ -101,7 +102,8 @@ def pack_sequences(
     windows = stored_step(map_batches(ids_and_texts(docs), pack, _WINDOWS))
     neighbours = F.expr(f"sequence_id DIV {merged_tasks << _COUNTER_BITS}")
     leftovers = windows.where("leftover").withColumn("neighbours", neighbours).groupBy("neighbours")
-    return windows.where("NOT leftover").unionByName(leftovers.applyInArrow(merge, _WINDOWS)).drop("leftover")
+    sequences = windows.where("NOT leftover").unionByName(leftovers.applyInArrow(merge, _WINDOWS)).drop("leftover")
+    return sequences.withColumn("ids", F.rpad("ids", length * _ID_BYTES, F.lit(end_id.to_bytes(_ID_BYTES, "little"))))
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

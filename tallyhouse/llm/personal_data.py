@@ -36,7 +36,7 @@ def fit_tagger(labelled: DataFrame, *, sample_windows: int = 8000, steps: int =
     """Train on a ``text`` with ``spans`` (kind, start, end) that do not overlap. Null spans are none.
 
     Spark cuts a window around every span, and one at random from every text. At most ``sample_windows`` of them, half
-    with spans and half without, come to the driver. Without any span, the tagger finds nothing.
+    with spans and half without, are collected. Without any span, the tagger finds nothing.
     """
     result = to_arrow_type(DataType.fromDDL(_EXAMPLES))
 

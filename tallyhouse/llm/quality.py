@@ -74,7 +74,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def learn_rules(statistics: DataFrame, labels: DataFrame, *, sample_rows: int = 50_000) -> DecisionList:
     """Rules that tell good documents (``quality`` 1) from bad (0), among those that pass the base rules.
 
-    At most ``sample_rows`` labelled documents, drawn by hash, come to the driver. Null labels and null ids teach
+    At most ``sample_rows`` labelled documents, drawn by hash, are collected. Null labels and null ids teach
     nothing, and of several labels for a document the worst counts. Without labels, the rules keep everything.
     """
     verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))

@@ -145,8 +145,8 @@ def _with_bytes(batches: Batches) -> Batches:
         # In text order, overlapping segments lie side by side and compress well.
         order = np.argsort(starts)
         cuts = pa.RecordBatch.from_struct_array(cuts.take(order))
-        lengths = cuts["length"].to_numpy()
-        own_bytes = binary_column(content[ranges(starts[order], lengths)], offsets_of(lengths))
+        whole, bounds = content.tobytes(), zip(starts[order].tolist(), cuts["length"].to_pylist(), strict=True)
+        own_bytes = pa.array([whole[start : start + length] for start, length in bounds], pa.binary())
         yield cuts.add_column(0, "key", batch["key"].take(row)).append_column("content", own_bytes)
 
 

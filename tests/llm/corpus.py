@@ -5,6 +5,7 @@ from functools import cache
 from pathlib import Path
 from random import Random
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -53,6 +54,17 @@ def documents(spark: SparkSession, rows: list[tuple], schema: str = "doc_id bigi
     return frame(spark, rows, schema).repartition(3, "text").withColumns({name: F.lit(name) for name in CLASHING})
 
 
+def failing_once(docs: DataFrame) -> DataFrame:
+    """The ids and texts, from tasks whose first attempt fails after it has handed on all its rows."""
+
+    def unreliable(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    return docs.select("doc_id", "text").mapInArrow(unreliable, "doc_id bigint, text string")
+
+
 def in_order(rows) -> list[tuple]:
     """Rows sorted as ``tuples`` sorts them."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

@@ -12,7 +12,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.packing import Piece, Window, best_fit, merge_leftovers, pack_sequences, pieces_of
 from tallyhouse.llm.tokens import ID_TYPE
 from tests.compare import tuples
-from tests.llm.corpus import documents, in_order, odd_rows, prose, token_ids
+from tests.llm.corpus import documents, failing_once, in_order, odd_rows, prose, token_ids
 
 
 def packed(sizes: list[int], limit: int) -> tuple[list[Window], list[Window]]:
@@ -38,9 +38,9 @@ def test_leftovers_end_in_the_fewest_windows_with_every_id_once(sizes, limit):
     assert ids == [(number, token) for number, size in enumerate(sizes) for token in range(size)]
 
 
-def test_odd_documents_are_packed_whole_and_without_gaps(at_scale):
+def test_odd_documents_are_packed_whole_and_without_gaps_although_tasks_fail(at_scale):
     rows = [*odd_rows(), *((key, prose(key, Random(key).randrange(150))) for key in range(100, 400))]
-    sequences = pack_sequences(documents(at_scale, rows), length=256, open_windows=8, merged_tasks=2)
+    sequences = pack_sequences(failing_once(documents(at_scale, rows)), length=256, open_windows=8, merged_tasks=2)
     placed, layouts = [], defaultdict(list)
     for doc_id, start, length, doc_tokens, offset, sequence_id, ids in tuples(pieces_of(sequences)):
         placed += [(doc_id, doc_tokens, *token) for token in enumerate(np.frombuffer(ids, ID_TYPE).tolist(), start)]
@@ -50,6 +50,8 @@ def test_odd_documents_are_packed_whole_and_without_gaps(at_scale):
     for layout in layouts.values():
         offsets, lengths = zip(*sorted(layout), strict=True)
         assert list(offsets) == [0, *accumulate(lengths)][:-1] and sum(lengths) <= 256
+    for n_tokens, ids in tuples(sequences.select("n_tokens", "ids")):
+        assert np.frombuffer(ids, ID_TYPE)[n_tokens:].tolist() == [1] * (256 - n_tokens)
 
 
 def test_an_empty_table_gives_no_sequences(spark):
