@@ -28,7 +28,7 @@ def ranked(
     """
     rows = checkpoint(rows)
     if not _each_group_fits_one_task(rows, within):
-        return _ranked_in_ranges(rows, order, within, running)
+        return ranked_in_ranges(rows, order, within, running)
     summed = _summed(running)
     if within:
         return rows.withColumns(_running_sums(summed, within, order))
@@ -36,6 +36,36 @@ def ranked(
     return _as_one_range(rows).withColumns(_running_sums(summed, [_RANGE], order) | totals).drop(_RANGE)
 
 
+def ranked_in_ranges(
+    rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = (), running: Sequence[str] = ()
+) -> DataFrame:
+    """As ``ranked``, but always in sorted ranges: for stored rows that are known to be many, or wide."""
+    # The checkpoint pins the sampled bounds, so that both readers below see the same ranges.
+    ranges = checkpoint(rows.repartitionByRange(*within, *order).withColumn(_RANGE, F.spark_partition_id()))
+    summed, piece = _summed(running), [*within, _RANGE]
+    totals = {} if within else _totals(running)
+
+    group = Window.partitionBy(*within)
+    carried = (
+        ranges.groupBy(*piece)
+        .agg(*(F.sum(value).alias(name) for name, value in summed.items()))
+        .select(
+            F.struct(*piece).alias("_piece"),
+            *(F.sum(part).over(group).alias(name) for name, part in totals.items()),
+            *((F.sum(name).over(group.orderBy(_RANGE)) - F.col(name)).alias(f"_earlier_{name}") for name in summed),
+        )
+    )
+    # Only one group can continue across the start of a range, so at most one row per range is broadcast.
+    carried = F.broadcast(carried.where("_earlier_place > 0") if within else carried)
+    return (
+        ranges.withColumns(_running_sums(summed, piece, order))
+        .withColumn("_piece", F.struct(*piece))
+        .join(carried, "_piece", "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(f"_earlier_{name}") for name in summed})
+        .select(*rows.columns, *summed, *totals)
+    )
+
+
 def with_tied_places(rows: DataFrame, *values: str) -> DataFrame:
     """Add ``<v>_rank`` and ``<v>_dense_rank`` for each column ``v``: highest first, nulls last, ties sharing.
 
@@ -129,32 +159,3 @@ def _each_group_fits_one_task(rows: DataFrame, within: Sequence[str] = ()) -> bo
 
 def _as_one_range(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1).withColumn(_RANGE, F.spark_partition_id())
-
-
-def _ranked_in_ranges(
-    rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = (), running: Sequence[str] = ()
-) -> DataFrame:
-    # The checkpoint pins the sampled bounds, so that both readers below see the same ranges.
-    ranges = checkpoint(rows.repartitionByRange(*within, *order).withColumn(_RANGE, F.spark_partition_id()))
-    summed, piece = _summed(running), [*within, _RANGE]
-    totals = {} if within else _totals(running)
-
-    group = Window.partitionBy(*within)
-    carried = (
-        ranges.groupBy(*piece)
-        .agg(*(F.sum(value).alias(name) for name, value in summed.items()))
-        .select(
-            F.struct(*piece).alias("_piece"),
-            *(F.sum(part).over(group).alias(name) for name, part in totals.items()),
-            *((F.sum(name).over(group.orderBy(_RANGE)) - F.col(name)).alias(f"_earlier_{name}") for name in summed),
-        )
-    )
-    # Only one group can continue across the start of a range, so at most one row per range is broadcast.
-    carried = F.broadcast(carried.where("_earlier_place > 0") if within else carried)
-    return (
-        ranges.withColumns(_running_sums(summed, piece, order))
-        .withColumn("_piece", F.struct(*piece))
-        .join(carried, "_piece", "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(f"_earlier_{name}") for name in summed})
-        .select(*rows.columns, *summed, *totals)
-    )

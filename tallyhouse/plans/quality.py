@@ -18,6 +18,7 @@ from tallyhouse.operators.patterns import side_by_side, with_match
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.operators.spines import day_spine
 from tallyhouse.plans import sales
+from tallyhouse.plans.model import row_counts
 from tallyhouse.runtime import broadcast_if_small, checkpoint
 from tallyhouse.sources.schema import CALENDAR_PERIOD, Period
 from tallyhouse.sources.star import Source, Star, shared
@@ -37,14 +38,9 @@ def loss_cause() -> Column:
 
 def dq_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Table sizes and the period that the orders span, in one row."""
-    star, rows = Star.open(spark, source), F.count("*")
-    period = F.min("fecha").alias("first_date"), F.max("fecha").alias("last_date")
-    return side_by_side(
-        star.customers.agg(rows.alias("customer_count")),
-        star.products.agg(rows.alias("product_count")),
-        star.orders.agg(rows.alias("order_count"), *period),
-        star.lines.agg(rows.alias("line_count")),
-    ).select("customer_count", "product_count", "order_count", "line_count", "first_date", "last_date")
+    star = Star.open(spark, source)
+    period = star.orders.agg(F.min("fecha").alias("first_date"), F.max("fecha").alias("last_date"))
+    return side_by_side(row_counts(spark, star), period)
 
 
 def dq_status_mix(spark: SparkSession, source: Source) -> DataFrame:
