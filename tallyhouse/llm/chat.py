@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm import chat_template
 from tallyhouse.llm.chat_template import Turn
 from tallyhouse.llm.tasks import Batches, map_batches, whole_text
-from tallyhouse.operators.ranking import ranked
-from tallyhouse.runtime import scratch_table
+from tallyhouse.operators.ranking import ranked_in_ranges
+from tallyhouse.runtime import broadcast_if_small, scratch_table
 
 Template = Callable[[Sequence[Turn]], str]
 
@@ -66,21 +66,18 @@ def format_conversations(
     def render_parts(parts: Iterable[dict]) -> Iterator[dict]:
         for part in parts:
             own = [Turn(turn["role"], turn["text"]) for turn in part["turns"]]
-            for row in locate_turns(template, own, context_turns if part["part"] else 0, loss_roles):
-                first_turn = part["turns"][0]["place"] - 1 + row["first_turn"]
-                yield row | {"conv_id": part["conv_id"], "first_turn": first_turn}
-
-    rows = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
-    rows = scratch_table(rows.withColumn("row", F.monotonically_increasing_id()))
-    numbered = ranked(rows, [F.asc_nulls_last("turn"), "role", "text", "row"], within=["conv_id"])
-    own_and_next = F.expr(f"sequence((place - 1) DIV {part_turns}, (place - 1 + {context_turns}) DIV {part_turns})")
-    parts = (
-        numbered.withColumn("part", F.explode(own_and_next))
-        .repartition("conv_id", "part")
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
+            for row in locate_turns(template, own, context := context_turns if part["part"] else 0, loss_roles):
+                first_turn = part["part"] * part_turns - context + row["first_turn"]
+                yield row | {"conv_id": part["key"]["conv_id"], "first_turn": first_turn}
+
+    rows = turns.select(
+        F.struct("conv_id").alias("key"),
+        F.isnull("turn").alias("unnumbered"),
+        "turn",
+        whole_text("role").alias("role"),
+        whole_text().alias("text"),
     )
-    return _map_records(parts, render_parts, _FORMATTED)
+    return _map_records(_parts(rows, part_turns, context_turns), render_parts, _FORMATTED)
 
 
 def locate_turns(template: Template, turns: Sequence[Turn], context: int, loss_roles: Collection[str]) -> list[dict]:
@@ -142,6 +139,23 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     return _map_records(parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn"), digest, _DIGESTS)
 
 
+def _parts(rows: DataFrame, size: int, context: int) -> DataFrame:
+    """The ordered ``turns`` of each ``part`` of each conversation, after its context.
+
+    Conversations are counted first. Most fit one part and are shuffled once; only the others have to be numbered.
+    """
+    order = ["unnumbered", "turn", "role", "text"]
+    in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
+    long = broadcast_if_small(rows.groupBy("key").count().where(F.col("count") > size))
+    whole = rows.join(long, "key", "left_anti").groupBy("key").agg(F.lit(0).alias("part"), in_order)
+
+    # The number of a row lets even a flood of equal ones span several ranges.
+    others = scratch_table(rows.join(long, "key", "left_semi").withColumn("row", F.monotonically_increasing_id()))
+    own_and_next = F.expr(f"sequence((place - 1) DIV {size}, (place - 1 + {context}) DIV {size})")
+    numbered = ranked_in_ranges(others, [*order, "row"], ["key"]).withColumn("part", F.explode(own_and_next))
+    return whole.unionByName(numbered.groupBy("key", "part").agg(in_order))
+
+
 def _shared_length(one: str, other: str) -> int:
     """The length of the longest common beginning."""
     length = min(len(one), len(other))
