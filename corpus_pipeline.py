@@ -33,7 +33,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace addresses, numbers and keys by marks, and bring ``n_chars`` in line with the new texts."""
-    tagger = personal_data.fit_tagger(personal_data.weakly_labelled(docs))
+    tagger = personal_data.fit_tagger(docs)
     masked = personal_data.with_personal_data_masked(docs, tagger)
     return masked.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else masked
 

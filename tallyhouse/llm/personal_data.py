@@ -25,34 +25,34 @@ _EXAMPLES = f"struct<text: string, spans: {_SPANS}>"
 _SHORTEST_SPAN = 7
 
 
-def weakly_labelled(docs: DataFrame) -> DataFrame:
-    """The ``text`` of ``docs`` with ``spans`` set by rules, for a corpus that nobody has labelled by hand."""
-    result = to_arrow_type(DataType.fromDDL(_SPANS))
-    spans = per_text(lambda texts: pa.array([weak_spans(text) for text in texts.to_pylist()], result), _SPANS)
-    return docs.select("text", spans.alias("spans"))
-
-
-def fit_tagger(labelled: DataFrame, *, sample_windows: int = 8000, steps: int = 400) -> SpanTagger:
-    """Train on a ``text`` with ``spans`` (kind, start, end) that do not overlap. Null spans are none.
-
-    Spark cuts a window around every span, and one at random from every text. At most ``sample_windows`` of them, half
-    with spans and half without, are collected. Without any span, the tagger finds nothing.
+def fit_tagger(
+    docs: DataFrame, spans: str | None = None, *, sample_windows: int = 8000, steps: int = 400
+) -> SpanTagger:
+    """Train on texts with labelled spans (kind, start, end) that do not overlap, in the column that ``spans`` names.
+
+    Without such a column, rules set the labels. Spark cuts a window around every span, and one at random from every
+    text. At most ``sample_windows`` of them, half with spans and half without, are collected. Null spans are none,
+    and a tagger that has seen no span finds nothing.
     """
     result = to_arrow_type(DataType.fromDDL(_EXAMPLES))
 
+    def labels(row: dict) -> list[Span]:
+        return [Span(**span) for span in row["spans"] or ()] if "spans" in row else weak_spans(row["text"])
+
     def cut(batches: Batches) -> Batches:
         for batch in slices(batches):
-            rows = ((row["text"], [Span(**span) for span in row["spans"] or ()]) for row in batch.to_pylist())
-            yield pa.RecordBatch.from_struct_array(pa.array([part for row in rows for part in _windows(*row)], result))
+            parts = [part for row in batch.to_pylist() for part in _windows(row["text"], labels(row))]
+            yield pa.RecordBatch.from_struct_array(pa.array(parts, result))
 
-    windows = map_batches(labelled.select(whole_text().alias("text"), "spans"), cut, _EXAMPLES)
+    given = [F.col(spans).alias("spans")] if spans else []
+    windows = map_batches(docs.select(whole_text().alias("text"), *given), cut, _EXAMPLES)
     windows = stored_step(windows.withColumn("marked", F.size("spans") > 0))
     random, examples = Random(0), []
     for marked, count in sorted(windows.groupBy("marked").count().collect()):
         drawn = bounded_sample(windows.where(F.col("marked") == marked), sample_windows // 2, F.xxhash64("text"), count)
         for row in islice(cycle(drawn.to_pylist()), sample_windows // 2):
-            text, spans = varied(row["text"], [Span(**span) for span in row["spans"]], random)
-            examples.append(_window(text, spans, random.choice(spans or [None]), TRAINING_CHARS, random))
+            text, moved = varied(row["text"], labels(row), random)
+            examples.append(_window(text, moved, random.choice(moved or [None]), TRAINING_CHARS, random))
     return SpanTagger.fit(examples, steps=steps)
 
 

@@ -57,7 +57,7 @@ def pseudo_likelihoods(spark: SparkSession, source: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     """Each document's personal data: counts and a digest of what the patterns find, and all spans with the tagger's."""
     docs = table(spark, source, "documents")
-    found = personal_data.find_personal_data(docs, personal_data.fit_tagger(personal_data.weakly_labelled(docs)))
+    found = personal_data.find_personal_data(docs, personal_data.fit_tagger(docs))
     listed = "array_join(transform({}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')".format
     return found.selectExpr(
         "doc_id",

@@ -2,7 +2,6 @@
 
 import json
 import os
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -13,6 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import SpanHashes, binary_column, flat_bytes, offsets_of, run_offsets
+from tallyhouse.llm.tasks import stage_cache
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -135,7 +135,7 @@ def _natural_cuts(content: np.ndarray) -> np.ndarray:
     return is_cut
 
 
-@lru_cache(maxsize=1)
+@stage_cache
 def _loaded(definition: str) -> _ByText | _ByWord:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)

@@ -68,7 +68,7 @@ def with_value(seed: int, words_before: int) -> tuple[str, Span]:
 @pytest.fixture(scope="module")
 def tagger(spark) -> SpanTagger:
     docs = documents(spark, [*odd_rows(), *((key, with_value(key, key % 60)[0]) for key in range(100, 1100))])
-    return personal_data.fit_tagger(personal_data.weakly_labelled(docs))
+    return personal_data.fit_tagger(docs)
 
 
 def test_held_out_spans_are_found_exactly_wherever_the_windows_meet(tagger):
@@ -109,14 +109,14 @@ def test_any_labelled_kind_can_be_learned(spark):
 
     schema = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
     labelled = frame(spark, [*map(named, range(300)), (None, None)], schema)
-    tagger = personal_data.fit_tagger(labelled, sample_windows=400, steps=120)
+    tagger = personal_data.fit_tagger(labelled, "spans", sample_windows=400, steps=120)
     texts, spans = zip(*map(named, range(1000, 1100)), strict=True)
     assert np.mean([found == due for found, due in zip(tagger.tag(pa.array(texts)), spans, strict=True)]) > 0.9
 
 
 def test_without_labels_the_patterns_still_work(spark):
     nothing = documents(spark, [])
-    tagger = personal_data.fit_tagger(personal_data.weakly_labelled(nothing))
+    tagger = personal_data.fit_tagger(nothing)
     assert tuples(personal_data.find_personal_data(nothing, tagger)) == []
     masked = personal_data.with_personal_data_masked(documents(spark, [(1, "ñ 1.2.3.4@example.com!")]), tagger)
     assert masked.first().text == "ñ [EMAIL]!"

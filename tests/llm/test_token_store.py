@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -42,7 +43,7 @@ def test_ids_stay_right_when_the_word_memory_is_full_or_its_slots_collide(spark,
     for setting, value in (("_SLOT_BITS", 4), ("_REMEMBERED_BYTES", 600)):
         with monkeypatch.context() as patch:
             patch.setattr(tokens, setting, value)
-            patch.setattr(tokens, "_loaded", tokens.lru_cache(tokens._loaded.__wrapped__))
+            patch.setattr(tokens, "_loaded", cache(tokens._loaded.__wrapped__))
             encoder = Encoder(spark, None, end_id=0)
             for text in [prose(seed, 30) for seed in range(5)] * 2:
                 assert encoded(encoder, [text]) == [token_ids(text, 0)]
