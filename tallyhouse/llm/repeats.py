@@ -34,13 +34,22 @@ from tallyhouse.llm.arrays import (
     sums,
 )
 from tallyhouse.llm.suffixes import longest_previous_factors
-from tallyhouse.llm.tasks import Batches, document_key, map_batches, per_value, slices, stored_step, whole_groups
+from tallyhouse.llm.tasks import (
+    KEY_TYPE,
+    Batches,
+    document_key,
+    map_batches,
+    per_value,
+    slices,
+    stored_step,
+    whole_groups,
+)
 from tallyhouse.operators.skew import salted_join
 from tallyhouse.runtime import broadcast_if_small, checkpoint, spread
 
 _CUTS = "array<struct<anchor: bigint, start: bigint, length: bigint, recurs: boolean>>"
 _SPANS = "array<struct<start: bigint, end: bigint, later: boolean>>"
-_KEY = "key struct<unnamed: boolean, doc_id: bigint, version: bigint>"
+_KEY = f"key {KEY_TYPE}"
 _SEGMENTS = f"{_KEY}, anchor bigint, start bigint, length bigint, recurs boolean, content binary"
 _RESULT = """
     doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary, n_later_bytes bigint

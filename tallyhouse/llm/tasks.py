@@ -25,6 +25,8 @@ Batches = Iterator[pa.RecordBatch]
 # So much text is worked on at once. The arrays made from it then stay near the processor's cache.
 SLICE_BYTES = 1 << 19
 
+KEY_TYPE = "struct<unnamed: boolean, doc_id: bigint, version: bigint>"
+
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipping = threading.Lock()
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -43,8 +45,8 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def document_key() -> Column:
     """What tells documents apart, and orders them, even where ids are null or repeated. Null ids sort last."""
-    doc_id = F.col("doc_id").cast("bigint")
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64("text").alias("version"))
+    # The cast gives the key the type that it has once stored. Otherwise a join would cast it, and shuffle again.
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(KEY_TYPE)
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
