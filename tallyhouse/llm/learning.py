@@ -29,7 +29,16 @@ class Adam:
         rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients.items():
             mean, square = self._moments[name]
-            # The small offsets keep the moments of idle weights out of the slow subnormal range.
-            mean += 0.1 * (gradient - mean + 1e-20)
-            square += 0.01 * (gradient * gradient - square + 1e-20)
-            self._weights[name] -= rate * mean / (np.sqrt(square) + self._damping)
+            # The small offset keeps the moments of idle weights out of the slow subnormal range.
+            change = np.add(gradient, 1e-12, dtype=mean.dtype)
+            change *= 0.1
+            mean *= 0.9
+            mean += change
+            change *= change
+            square *= 0.99
+            square += change
+            np.sqrt(square, out=change)
+            change += self._damping
+            np.divide(mean, change, out=change)
+            change *= rate
+            self._weights[name] -= change

@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import list_column, looked_up, struct_column, sums
 from tallyhouse.llm.learning import Adam, Weights
 from tallyhouse.llm.tasks import Batches, map_batches, most_frequent, per_text, slices, stored_step, whole_text
-from tallyhouse.llm.window_network import Prediction, initial_weights, neighbours
+from tallyhouse.llm.window_network import LEVELS, gradients, initial_weights, log_probabilities, neighbours
 from tallyhouse.llm.words import WITH_PUNCTUATION, Words
 
 # Characters from this code point on share one count.
 _LAST_CODE = 0xFFFF
 _COUNTED_BYTES = 7 << 18
-_TOKENS_PER_STEP = 2048
+# A task's steps grow from the first to the second number of tokens, as its gradients call for less noise.
+_STEP_TOKENS = 2048, 16384
 _WEIGHTS_PER_ROW = 1024
 
 
@@ -82,22 +83,22 @@ class MaskedModel:
         cls,
         docs: DataFrame,
         *,
-        side: int = 64,
+        branches: int = 16,
         reach: int = 2,
         width: int = 12,
         hidden: int = 32,
         averagings: int = 3,
         epochs: int = 1,
     ) -> "MaskedModel":
-        """Train on every token of ``docs``, ``epochs`` times, with a vocabulary of ``side`` squared tokens.
+        """Train on every token of ``docs``, ``epochs`` times, with a vocabulary of ``branches`` cubed tokens.
 
         The network sees ``reach`` tokens on either side, as embeddings of ``width``. In each epoch the documents are
         dealt by hash into ``averagings`` shares, after each of which the tasks' weights are averaged. So the weights
         depend a little on the partitioning. Null and empty texts teach nothing; without tokens all are equally likely.
         """
         texts = docs.select(whole_text().alias("text"))
-        vocabulary = Vocabulary.count(texts, side * side)
-        model = cls(vocabulary, initial_weights(vocabulary.frequencies.reshape(side, side), reach, width, hidden))
+        vocabulary = Vocabulary.count(texts, branches**LEVELS)
+        model = cls(vocabulary, initial_weights(vocabulary.frequencies, reach, width, hidden))
         for number in range(epochs * averagings):
             share = texts.where(F.pmod(F.xxhash64("text"), averagings) == number % averagings)
             model = model._trained_on(share, 0.01 * (1 - number / (epochs * averagings)))
@@ -118,10 +119,8 @@ class MaskedModel:
         """The number of tokens and the sum of their log-probabilities, for one batch of texts."""
         words = Words(texts, WITH_PUNCTUATION)
         tokens = self.vocabulary.tokens(words)
-        around, logs = neighbours(tokens, words.offsets, self.weights), self.vocabulary.spelling_logs(words, tokens)
-        for start in range(0, len(tokens), _TOKENS_PER_STEP):
-            some = slice(start, start + _TOKENS_PER_STEP)
-            logs[some] += Prediction(self.weights, around[some], tokens[some]).log_probabilities()
+        logs = log_probabilities(self.weights, neighbours(tokens, words.offsets, self.weights), tokens)
+        logs += self.vocabulary.spelling_logs(words, tokens)
         return struct_column(n_tokens=np.diff(words.offsets), pseudo_log_likelihood=sums(logs, words.offsets))
 
     def _trained_on(self, texts: DataFrame, rate: float) -> "MaskedModel":
@@ -161,9 +160,8 @@ def _train_copy(batches: Batches, shared: Broadcast, rate: float) -> Batches:
         words = Words(batch["text"], WITH_PUNCTUATION)
         tokens = model.vocabulary.tokens(words)
         around, order = neighbours(tokens, words.offsets, weights), random.permutation(len(tokens))
-        for start in range(0, len(tokens), _TOKENS_PER_STEP):
-            some = order[start : start + _TOKENS_PER_STEP]
-            optimizer.step(Prediction(weights, around.take(some, axis=0), tokens[some]).gradients(), rate)
+        for some in np.array_split(order, len(tokens) // np.clip(seen // 32, *_STEP_TOKENS) + 1):
+            optimizer.step(gradients(weights, around.take(some, axis=0), tokens[some]), rate)
         seen += len(tokens)
     if seen:
         flat = np.concatenate([values.ravel() for values in weights.values()])

@@ -1,31 +1,40 @@
 """A network that predicts a hidden token from the tokens on both sides of it.
 
-The neighbours' embeddings pass through one hidden layer. Tokens are laid out in a square, and the network predicts
-first the row and then, knowing the row, the column. That is a proper distribution over all tokens at the cost of two
-small softmaxes (Goodman, 2001).
+The neighbours' embeddings pass through one hidden layer. Tokens are the leaves of a tree, and the network predicts
+the way down, one branch at a time, each with a gate and a bias of the node that it starts from. That is a proper
+distribution over all tokens at the cost of a few small softmaxes (Morin and Bengio, 2005).
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from tallyhouse.llm.arrays import owners
+from tallyhouse.llm.arrays import owners, run_offsets, sort_with_order
 from tallyhouse.llm.learning import Weights, random_weights, summed_rows
 
+# The tree's depth. It has as many leaves as a node has branches, to this power.
+LEVELS = 3
+
+# So many tokens pass through the network at once. Their arrays then stay in the processor's cache.
+_TOKENS_AT_ONCE = 620
+
 
 def initial_weights(frequencies: np.ndarray, reach: int, width: int, hidden: int) -> Weights:
-    """A network that starts out close to the tokens' ``frequencies``, which are given as a square."""
-    random, side, inputs = np.random.default_rng(0), len(frequencies), 2 * reach * width
-    rows = frequencies.sum(axis=1, keepdims=True)
-    return {
+    """A network that starts out close to the ``frequencies`` of the tokens, which must fill a tree."""
+    random, branches, inputs = np.random.default_rng(0), round(len(frequencies) ** (1 / LEVELS)), 2 * reach * width
+    weights = {
         # The last embedding stands for what lies beyond either end of a text.
-        "embeddings": random_weights(random, 0.1, side * side + 1, width),
+        "embeddings": random_weights(random, 0.1, len(frequencies) + 1, width),
         "hidden": random_weights(random, inputs**-0.5, hidden, inputs),
         "hidden_bias": np.zeros((hidden, 1), np.float32),
-        "row": random_weights(random, 0.1, side, hidden),
-        "row_bias": np.log(rows / rows.sum(), dtype=np.float32),
-        "row_gate": 1 + random_weights(random, 0.5, hidden, side),
-        "column": random_weights(random, 0.1, side, hidden),
-        "column_bias": np.ascontiguousarray(np.log(frequencies / rows).T, np.float32),
     }
+    for level in range(LEVELS):
+        below = frequencies.reshape(branches**level, branches, -1).sum(axis=2).T
+        weights[f"output{level}"] = random_weights(random, 0.1, branches, hidden)
+        weights[f"bias{level}"] = np.ascontiguousarray(np.log(below / below.sum(axis=0)), np.float32)
+        if level:
+            weights[f"gate{level}"] = 1 + random_weights(random, 0.5, hidden, branches**level)
+    return weights
 
 
 def neighbours(tokens: np.ndarray, offsets: np.ndarray, weights: Weights) -> np.ndarray:
@@ -38,48 +47,97 @@ def neighbours(tokens: np.ndarray, offsets: np.ndarray, weights: Weights) -> np.
     return padded[places[:, None] + [*range(-reach, 0), *range(1, reach + 1)]]
 
 
-class Prediction:
-    """The network's pass over some tokens. Arrays have one column per token."""
-
-    def __init__(self, weights: Weights, around: np.ndarray, tokens: np.ndarray):
-        self._weights, self._around, self._each = weights, around, np.arange(len(tokens))
-        self._rows, self._columns = np.divmod(tokens, len(weights["row"]))
-        self._inputs = weights["embeddings"].take(around, axis=0).reshape(len(tokens), -1)
-        self._state = np.tanh(weights["hidden"] @ self._inputs.T + weights["hidden_bias"])
-        self._gate = weights["row_gate"].take(self._rows, axis=1)
-        self._gated = self._state * self._gate
-        self._by_row = _softmax(weights["row"] @ self._state, weights["row_bias"])
-        self._by_column = _softmax(weights["column"] @ self._gated, weights["column_bias"].take(self._rows, axis=1))
-
-    def log_probabilities(self) -> np.ndarray:
-        """The natural logarithm of each token's probability, given its neighbours."""
-        chances = np.stack([self._by_row[self._rows, self._each], self._by_column[self._columns, self._each]])
-        return np.log(np.maximum(chances, 1e-30), dtype=np.float64).sum(axis=0)
-
-    def gradients(self) -> Weights:
-        """The gradients of the tokens' summed negative log-probabilities."""
-        weights, in_row = self._weights, np.zeros_like(self._by_row)
-        in_row[self._rows, self._each] = 1
-        row_error, column_error = self._by_row - in_row, self._by_column.copy()
-        column_error[self._columns, self._each] -= 1
-        by_gated = weights["column"].T @ column_error
-        by_sum = (weights["row"].T @ row_error + by_gated * self._gate) * (1 - self._state * self._state)
-        by_input = (by_sum.T @ weights["hidden"]).reshape(self._around.size, -1)
-        return {
-            "embeddings": summed_rows(self._around.ravel(), by_input, len(weights["embeddings"])),
-            "hidden": by_sum @ self._inputs,
-            "hidden_bias": by_sum.sum(axis=1, keepdims=True),
-            "row": row_error @ self._state.T,
-            "row_bias": row_error.sum(axis=1, keepdims=True),
-            "row_gate": (by_gated * self._state) @ in_row.T,
-            "column": column_error @ self._gated.T,
-            "column_bias": column_error @ in_row.T,
-        }
-
-
-def _softmax(scores: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    scores += bias
-    scores -= scores.max(axis=0)
+def log_probabilities(weights: Weights, around: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each token's probability, given its neighbours."""
+    tokens, order = sort_with_order(tokens)
+    chances = np.empty(len(tokens))
+    for some, forward in _passes(weights, around.take(order, axis=0), tokens):
+        chances[order[some]] = forward.probabilities()
+    return np.log(np.maximum(chances, 1e-60))
+
+
+def gradients(weights: Weights, around: np.ndarray, tokens: np.ndarray) -> Weights:
+    """The gradients of the tokens' summed negative log-probabilities."""
+    tokens, order = sort_with_order(tokens)
+    around, totals = around.take(order, axis=0), {name: np.zeros_like(values) for name, values in weights.items()}
+    by_use = np.empty((weights["embeddings"].shape[1], *around.T.shape), weights["embeddings"].dtype)
+    for some, forward in _passes(weights, around, tokens):
+        by_use.swapaxes(0, 1)[:, :, some] = forward.backward(totals).reshape(around.shape[1], len(by_use), -1)
+    totals["embeddings"] = summed_rows(around.T.ravel(), by_use.reshape(len(by_use), -1).T, len(weights["embeddings"]))
+    return totals
+
+
+def _passes(weights: Weights, around: np.ndarray, tokens: np.ndarray) -> Iterator[tuple[slice, "_Pass"]]:
+    branches = len(weights["output0"])
+    paths = np.stack([tokens // branches**depth for depth in range(LEVELS, -1, -1)])
+    turns = paths[1:] - paths[:-1] * branches
+    for start in range(0, len(tokens), _TOKENS_AT_ONCE):
+        some = slice(start, start + _TOKENS_AT_ONCE)
+        yield some, _Pass(weights, around[some], paths[:-1, some], turns[:, some])
+
+
+class _Visits:
+    """The nodes of one level that ascending tokens pass through. Often they all pass through the same."""
+
+    def __init__(self, nodes: np.ndarray):
+        self._runs = None if nodes[0] == nodes[-1] else run_offsets(nodes)
+        self._nodes = slice(nodes[0], nodes[0] + 1) if self._runs is None else nodes[self._runs[:-1]]
+
+    def columns(self, table: np.ndarray) -> np.ndarray:
+        own = table[:, self._nodes]
+        return own if self._runs is None else own.repeat(self._runs[1:] - self._runs[:-1], axis=1)
+
+    def add_to(self, table: np.ndarray, values: np.ndarray) -> None:
+        table[:, self._nodes] += _summed(values) if self._runs is None else np.add.reduceat(values, self._runs[:-1], 1)
+
+
+class _Pass:
+    """The network's pass over some tokens, given as their ``nodes`` and ``turns`` by level. A token is a column."""
+
+    def __init__(self, weights: Weights, around: np.ndarray, nodes: np.ndarray, turns: np.ndarray):
+        self._weights, self._levels, count = weights, [], len(around)
+        self._inputs = weights["embeddings"].take(around, axis=0).reshape(count, -1)
+        self._state = state = weights["hidden"] @ self._inputs.T
+        state += weights["hidden_bias"]
+        np.tanh(state, out=state)
+        scores = np.empty((LEVELS, len(weights["output0"]), count), state.dtype)
+        for level, visits in enumerate(map(_Visits, nodes)):
+            gate = visits.columns(weights[f"gate{level}"]) if level else None
+            gated = state * gate if level else state
+            np.matmul(weights[f"output{level}"], gated, out=scores[level])
+            scores[level] += visits.columns(weights[f"bias{level}"])
+            self._levels.append((visits, gate, gated))
+        self._chances = _softmax(scores)
+        self._taken = (turns + np.arange(LEVELS)[:, None] * scores.shape[1]) * count + np.arange(count)
+
+    def probabilities(self) -> np.ndarray:
+        return self._chances.take(self._taken).prod(axis=0, dtype=float)
+
+    def backward(self, totals: Weights) -> np.ndarray:
+        """Add the gradients by the weights to ``totals``, and return that by the inputs. This uses the pass up."""
+        self._chances.ravel()[self._taken] -= 1
+        for level, (error, (visits, gate, gated)) in enumerate(zip(self._chances, self._levels, strict=True)):
+            totals[f"output{level}"] += error @ gated.T
+            visits.add_to(totals[f"bias{level}"], error)
+            by_gated = self._weights[f"output{level}"].T.copy() @ error
+            if not level:
+                by_sum = by_gated
+                continue
+            visits.add_to(totals[f"gate{level}"], np.multiply(by_gated, self._state, out=gated))
+            by_sum += np.multiply(by_gated, gate, out=gated)
+        slope = np.square(self._state, out=self._state)
+        by_sum *= np.subtract(1, slope, out=slope)
+        totals["hidden"] += by_sum @ self._inputs
+        totals["hidden_bias"] += _summed(by_sum)
+        return self._weights["hidden"].T.copy() @ by_sum
+
+
+def _summed(columns: np.ndarray) -> np.ndarray:
+    return columns @ np.ones((columns.shape[1], 1), columns.dtype)
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
-    scores *= 1 / scores.sum(axis=0)
+    scores *= 1 / scores.sum(axis=1, keepdims=True)
     return scores

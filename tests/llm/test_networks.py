@@ -47,17 +47,17 @@ def test_gradients_of_the_lstm():
 
 def test_gradients_of_the_window_network():
     random = np.random.default_rng(10)
-    around, tokens = random.integers(10, size=(30, 4)), random.integers(9, size=30)
+    around, tokens = random.integers(28, size=(2500, 4)), random.integers(20, size=2500)
     assert_gradients(
-        window_network.initial_weights(1 + random.random((3, 3)), 2, 3, 5),
-        lambda weights: -window_network.Prediction(weights, around, tokens).log_probabilities().sum(),
-        lambda weights: window_network.Prediction(weights, around, tokens).gradients(),
+        window_network.initial_weights(1 + random.random(27), 2, 3, 5),
+        lambda weights: -window_network.log_probabilities(weights, around, tokens).sum(),
+        lambda weights: window_network.gradients(weights, around, tokens),
     )
 
 
 def test_the_window_network_gives_a_distribution_and_never_sees_the_token_or_another_text():
-    weights = window_network.initial_weights(np.arange(1, 10).reshape(3, 3), 2, 3, 5)
+    weights = window_network.initial_weights(np.arange(1, 9), 2, 3, 5)
     around = window_network.neighbours(np.array([1, 2, 3, 4]), np.array([0, 3, 3, 4]), weights)
-    assert around.tolist() == [[9, 9, 2, 3], [9, 1, 3, 9], [1, 2, 9, 9], [9, 9, 9, 9]]
-    logs = window_network.Prediction(weights, around[[1] * 9], np.arange(9)).log_probabilities()
+    assert around.tolist() == [[8, 8, 2, 3], [8, 1, 3, 8], [1, 2, 8, 8], [8, 8, 8, 8]]
+    logs = window_network.log_probabilities(weights, around[[1] * 8], np.arange(8))
     assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)

@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.pseudo_likelihood import MaskedModel
-from tallyhouse.llm.window_network import Prediction
+from tallyhouse.llm.window_network import log_probabilities
 from tallyhouse.llm.words import WITH_PUNCTUATION, Words
 from tests.compare import tuples
 from tests.llm.corpus import documents, in_order, odd_rows
@@ -22,7 +22,8 @@ def paired(seed: int, pairs: int) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark) -> MaskedModel:
-    return MaskedModel.fit(documents(spark, [(None, None), *((key, paired(key, 400)) for key in range(900))]), side=8)
+    rows = [(None, None), *((key, paired(key, 400)) for key in range(900))]
+    return MaskedModel.fit(documents(spark, rows), branches=4)
 
 
 def test_held_out_text_is_predicted_from_both_sides(spark, model):
@@ -38,8 +39,7 @@ def test_a_score_is_the_sum_over_tokens_hidden_one_at_a_time(model):
     texts = pa.array(["open1 close1 open7", "Close7 open2 close2 open2"])
     tokens = model.vocabulary.tokens(Words(texts[1:], WITH_PUNCTUATION))
     padded = np.pad(tokens, 2, constant_values=64)
-    each = [Prediction(model.weights, padded[None, [n, n + 1, n + 3, n + 4]], tokens[[n]]) for n in range(4)]
-    due = sum(prediction.log_probabilities()[0] for prediction in each)
+    due = sum(log_probabilities(model.weights, padded[[[n, n + 1, n + 3, n + 4]]], tokens[[n]])[0] for n in range(4))
     assert model.sums(texts)[1].as_py() == {"n_tokens": 4, "pseudo_log_likelihood": pytest.approx(due, rel=1e-4)}
 
 
@@ -49,14 +49,14 @@ def test_the_vocabulary_counts_every_token(model):
 
 def test_odd_documents_get_finite_scores(spark):
     docs = documents(spark, odd_rows())
-    rows = tuples(MaskedModel.fit(docs, side=8).score(docs))
+    rows = tuples(MaskedModel.fit(docs, branches=4).score(docs))
     assert [key for key, *_ in rows] == [key for key, _ in in_order(odd_rows())]
     for key, tokens, score, perplexity in rows:
         assert (tokens, score, perplexity) == (0, 0, None) if key in (1, 2, 3) else -math.inf < score < 0 < tokens
 
 
 def test_an_empty_table_trains_a_model_that_still_scores(spark):
-    model = MaskedModel.fit(documents(spark, []), side=4, averagings=1)
+    model = MaskedModel.fit(documents(spark, []), branches=3, averagings=1)
     assert tuples(model.score(documents(spark, []))) == []
     assert -math.inf < model.sums(pa.array(["a b"]))[0]["pseudo_log_likelihood"].as_py() < 0
 
