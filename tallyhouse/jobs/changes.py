@@ -8,6 +8,7 @@ switches a table, so a stop in between can only make the log say too much.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.schema import SELLERS
 from tallyhouse.sources.star import Star
 from tallyhouse.sources.tables import Partitioning, StoredTable
 
@@ -31,6 +32,11 @@ def last_change(star: Star) -> int:
     return log.notes.get("last_change", 0) if log else 0
 
 
+def model_state(model: Star) -> dict:
+    """Which full load a stored model comes from, and its latest change. A load replaces rows without logging them."""
+    return {"load": model.stored_table(SELLERS.name).folders, "change": last_change(model)}
+
+
 def changes_after(star: Star, number: int) -> DataFrame:
     """The ``pedido_id`` and ``cliente_id`` of the entries after a ``number``, with repeats."""
     if last_change(star) <= number:

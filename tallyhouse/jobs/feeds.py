@@ -86,7 +86,7 @@ def line_feed_upsert(
     parents = {schema.PRODUCTS.name: star.products, schema.ORDERS.name: PackedKeys(order_ids, "pedido_id")}
     winners = _winners(_valid_messages(messages, feed, target, parents, amount_rules()), feed)
 
-    changes = _changes(winners, _lines_near(star, winners), feed)
+    changes = _changes(winners, _conformed(_lines_near(star, winners), _LINE_COLUMNS), feed)
     net_change = rounded(F.col("new.importe_neto") - F.zeroifnull("old.importe_neto"), 2).alias("net_change")
     report = StoredTable(spark, target, "line_changes").replace(changes.select("new.*", _outcome(), net_change))
     orders = broadcast_if_small(changes.where(_DIFFERS).select("pedido_id").distinct())
@@ -129,9 +129,9 @@ def _changes(winners: DataFrame, stored: DataFrame, feed: FeedSpec) -> DataFrame
 
 
 def _lines_near(star: Star, orders: DataFrame) -> DataFrame:
-    """Lines, with their amounts, among which are all of ``orders``. Of a stored model only their ranges are read."""
+    """Lines among which are all those of ``orders``. Of a stored model only their ranges are read."""
     table = star.stored_table(schema.LINES.name)
-    return _as_stored(table.read(table.partitions_of(orders)) if table else star.lines, schema.LINES)
+    return table.read(table.partitions_of(orders)) if table else star.lines
 
 
 def _merge(star: Star, target: str, spec: TableSpec, changes: DataFrame, touched: DataFrame) -> StoredTable:
@@ -150,19 +150,19 @@ def _store(
     """Store a table with ``written`` in place of the rows of ``keys``. ``affected`` has all rows that come or go."""
 
     def merged(stored: DataFrame) -> DataFrame:
-        return _as_stored(stored.join(keys, keys.columns, "left_anti"), spec).unionByName(written)
+        return _conformed(stored.join(keys, keys.columns, "left_anti"), written.columns).unionByName(written)
 
     table, source = StoredTable(star.spark, target, spec.name), star.stored_table(spec.name)
-    if not source or not table.exists or source.folders != table.folders:
+    in_place = source and table.exists and source.folders == table.folders
+    if not in_place or set(star.table(spec.name).columns) != set(written.columns):
         return table.replace(merged(star.table(spec.name)), partitioning=star.partitioning(spec))
     partitions = table.partitions_of(affected)
     return table.rewrite(partitions, merged(table.read(partitions))) if partitions else table
 
 
-def _as_stored(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    if spec is not schema.LINES:
-        return rows.select(*spec.columns)
-    return (rows if set(AMOUNTS) <= set(rows.columns) else with_amounts(rows)).select(_LINE_COLUMNS)
+def _conformed(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Just these columns. Lines that come without their amounts get them, if those are wanted."""
+    return (rows if set(columns) <= set(rows.columns) else with_amounts(rows)).select(columns)
 
 
 def _with_outcomes(table: StoredTable, changes: DataFrame, feed: FeedSpec) -> DataFrame:

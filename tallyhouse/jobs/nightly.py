@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import aliased, first_match
 from tallyhouse.functions.dates import month_label, month_start
 from tallyhouse.functions.money import rounded
-from tallyhouse.jobs.changes import changes_after, last_change
+from tallyhouse.jobs.changes import changes_after, model_state
 from tallyhouse.jobs.feeds import customer_feed_upsert, line_feed_upsert, order_feed_merge
 from tallyhouse.jobs.load import extend_calendar, star_full_load
 from tallyhouse.jobs.sheet import TOTALS, fold_orders
@@ -45,22 +45,23 @@ def monthly_sales_restatement(
     """Apply the feeds, restate the months whose sales they change, and explain each month's change in revenue.
 
     ``reported_sales`` holds the sales by month, and ``restated_sales`` those that the latest restatement added,
-    removed or corrected. Only orders in the change log are compared, and only months with a difference rewritten.
-    While nothing new is logged, a run returns the latest explanation again.
+    removed or corrected. Unless the model was loaded anew, only orders in the change log are compared. Only months
+    with a difference are rewritten, and while nothing changes, a run returns the latest explanation again.
     """
     source, target = Star.open(spark, source), target_folder(spark, target)
     loaded, reported = _load_once(source, target, period), StoredTable(spark, target, "reported_sales")
     if not reported.exists:
         by_month = _sales(loaded.orders, loaded.lines).repartitionByRange("month", "pedido_id")
-        reported.replace(by_month, partitioning=Partitioning("month"), through_change=last_change(loaded))
+        reported.replace(by_month, partitioning=Partitioning("month"), **model_state(loaded))
 
     model, explanation = _with_feeds_applied(source, target, period), StoredTable(spark, target, "sales_restatement")
-    if explanation.exists and reported.notes["through_change"] == last_change(model):
+    if explanation.exists and reported.notes == model_state(model):
         return explanation.read()
 
-    changed = broadcast_if_small(changes_after(model, reported.notes["through_change"]).select("pedido_id").distinct())
-    compared = reported.read(), model.orders, model.lines
-    before, *after = (rows.join(changed, "pedido_id", "left_semi") for rows in compared)
+    before, after = reported.read(), [model.orders, model.lines]
+    if reported.notes["load"] == model_state(model)["load"]:
+        changed = broadcast_if_small(changes_after(model, reported.notes["change"]).select("pedido_id").distinct())
+        before, *after = (rows.join(changed, "pedido_id", "left_semi") for rows in (before, *after))
     key = ["month", "pedido_id", "linea"]
     kind = first_match({"added": F.isnull("net_before"), "removed": F.isnull("net_after")}, "corrected")
     differences = (
@@ -77,7 +78,7 @@ def monthly_sales_restatement(
     outdated = broadcast_if_small(differences.select(key), differences.count())
     kept = reported.read(months).join(outdated, key, "left_anti")
     restated = differences.where("kind <> 'removed'").selectExpr(*key, "net_after AS net")
-    reported.rewrite(months, kept.unionByName(restated), through_change=last_change(model))
+    reported.rewrite(months, kept.unionByName(restated), **model_state(model))
     return explanation.read()
 
 

@@ -124,6 +124,11 @@ def test_a_restatement_rewrites_changed_months_once(session, source, tmp_path):
         versions.append(folders(session, tmp_path, "reported_sales"))
     assert {folder[-2:] for folder in versions[0] & versions[1]} == {"03", "06", "07"} and versions[1] == versions[2]
 
+    unchanged = write_tables(tmp_path / "unchanged", **MODEL)
+    star_full_load(session, unchanged, target=tmp_path)
+    undone = monthly_sales_restatement(session, unchanged, target=tmp_path).select("anio_mes", "revenue_after")
+    assert tuples(undone) == tuples(explained.select("anio_mes", "revenue_before"))
+
 
 def test_a_late_message_of_a_later_run_takes_its_place_in_the_history(spark, tmp_path):
     for run, zones in enumerate([{10: "Sur", 30: "Sur"}, {20: None}]):
