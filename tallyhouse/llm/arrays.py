@@ -1,11 +1,11 @@
 """Many sequences as one flat array with offsets, so that a task works on a whole batch at once."""
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tallyhouse.llm.workers import stage_cache
+
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -100,7 +100,7 @@ class SpanHashes:
         return self.of(slice(max(len(self._prefixes) - width, 0)), slice(width, None))
 
 
-@lru_cache(maxsize=1)
+@stage_cache
 def _powers(size_bits: int) -> tuple[np.ndarray, np.ndarray]:
     powers, inverses = (np.cumprod(np.full(1 << size_bits, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
     return powers * np.uint64(_BASE), inverses

@@ -5,7 +5,6 @@ import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.llm.arrays import offsets_of, run_offsets
+from tallyhouse.llm.workers import enter_stage
 from tallyhouse.runtime import lasting_folder, scratch_table
 from tallyhouse.sources.files import Folder
 
@@ -30,7 +30,6 @@ KEY_TYPE = "struct<unnamed: boolean, doc_id: bigint, version: bigint>"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipping = threading.Lock()
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-_stage_caches: list = []
 
 
 def whole_text(text: ColumnOrName = "text") -> Column:
@@ -53,7 +52,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     """``mapInArrow`` for work that uses this package."""
 
     def over_batches(batches: Batches) -> Batches:
-        _enter_stage(TaskContext.get().stageId())
+        enter_stage(TaskContext.get().stageId())
         return work(batches)
 
     _ship_library(rows.sparkSession)
@@ -66,7 +65,7 @@ def per_value(
     """One result per string or binary value, none of them null, computed by ``work`` from ``size`` bytes at a time."""
 
     def over_slices(batch: pa.Array) -> pa.Array:
-        _enter_stage(TaskContext.get().stageId())
+        enter_stage(TaskContext.get().stageId())
         return pa.concat_arrays([work(batch[start:end]) for start, end in _cuts(batch, size)])
 
     _ship_library(SparkSession.active())
@@ -79,12 +78,6 @@ def per_text(work: Callable[[pa.Array], pa.Array], result_type: str, size: int =
     return per_value(work, result_type, whole_text(), size)
 
 
-def stage_cache(build: Callable) -> Callable:
-    """Let a worker remember the last result of ``build`` from task to task, but not beyond the end of their stage."""
-    _stage_caches.append(lru_cache(maxsize=1)(build))
-    return _stage_caches[-1]
-
-
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Batches:
     """The same rows, in batches that hold about ``size`` bytes of ``column``. No value is cut."""
     for batch in batches:
@@ -139,14 +132,6 @@ def most_frequent(counts: DataFrame, size: int) -> pa.Table:
     return counts.where(F.col("n") >= least).orderBy(F.desc("n"), *counts.columns).limit(size).toArrow()
 
 
-@lru_cache(maxsize=1)
-def _enter_stage(stage: int) -> None:
-    """Runs when a worker gets its first task of another stage, and frees what the stage before has left in it."""
-    for cache in _stage_caches:
-        cache.cache_clear()
-    pa.default_memory_pool().release_unused()
-
-
 def _cuts(values: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     starts = offsets_of(pc.binary_length(values).to_numpy())[:-1]
     return pairwise(run_offsets(starts // size).tolist())

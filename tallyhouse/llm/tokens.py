@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import SpanHashes, binary_column, flat_bytes, offsets_of, run_offsets
-from tallyhouse.llm.tasks import stage_cache
+from tallyhouse.llm.workers import stage_cache
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
