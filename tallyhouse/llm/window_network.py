@@ -9,14 +9,14 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tallyhouse.llm.arrays import owners, run_offsets, sort_with_order
+from tallyhouse.llm.arrays import ranges, run_offsets, sort_with_order
 from tallyhouse.llm.learning import Weights, random_weights, summed_rows
 
 # The tree's depth. It has as many leaves as a node has branches, to this power.
 LEVELS = 3
 
 # So many tokens pass through the network at once. Their arrays then stay in the processor's cache.
-_TOKENS_AT_ONCE = 620
+_TOKENS_AT_ONCE = 1030
 
 
 def initial_weights(frequencies: np.ndarray, reach: int, width: int, hidden: int) -> Weights:
@@ -41,17 +41,20 @@ def neighbours(tokens: np.ndarray, offsets: np.ndarray, weights: Weights) -> np.
     """One row per token with those that the network sees around it, within its own text. It is not among them."""
     beyond, width = len(weights["embeddings"]) - 1, weights["embeddings"].shape[1]
     reach = weights["hidden"].shape[1] // width // 2
-    places = np.arange(len(tokens)) + reach * (owners(offsets) + 1)
-    padded = np.full(len(tokens) + reach * len(offsets), beyond)
-    padded[places] = tokens
-    return padded[places[:, None] + [*range(-reach, 0), *range(1, reach + 1)]]
+    around = np.empty((len(tokens), 2 * reach), np.min_scalar_type(beyond))
+    for distance in range(1, reach + 1):
+        before, after = around[:, reach - distance], around[:, reach + distance - 1]
+        before[distance:], after[:-distance] = tokens[:-distance], tokens[distance:]
+        edges = np.minimum(np.diff(offsets), distance)
+        before[ranges(offsets[:-1], edges)] = after[ranges(offsets[1:] - edges, edges)] = beyond
+    return around
 
 
 def log_probabilities(weights: Weights, around: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """The natural logarithm of each token's probability, given its neighbours."""
     tokens, order = sort_with_order(tokens)
     chances = np.empty(len(tokens))
-    for some, forward in _passes(weights, around.take(order, axis=0), tokens):
+    for some, forward in _passes(weights, around.take(order, axis=0).astype(np.intp), tokens):
         chances[order[some]] = forward.probabilities()
     return np.log(np.maximum(chances, 1e-60))
 
@@ -59,7 +62,8 @@ def log_probabilities(weights: Weights, around: np.ndarray, tokens: np.ndarray)
 def gradients(weights: Weights, around: np.ndarray, tokens: np.ndarray) -> Weights:
     """The gradients of the tokens' summed negative log-probabilities."""
     tokens, order = sort_with_order(tokens)
-    around, totals = around.take(order, axis=0), {name: np.zeros_like(values) for name, values in weights.items()}
+    around = around.take(order, axis=0).astype(np.intp)
+    totals = {name: np.zeros_like(values) for name, values in weights.items()}
     by_use = np.empty((weights["embeddings"].shape[1], *around.T.shape), weights["embeddings"].dtype)
     for some, forward in _passes(weights, around, tokens):
         by_use.swapaxes(0, 1)[:, :, some] = forward.backward(totals).reshape(around.shape[1], len(by_use), -1)
