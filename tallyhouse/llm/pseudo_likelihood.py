@@ -66,7 +66,9 @@ class Vocabulary:
 
     def spelling_logs(self, words: Words, tokens: np.ndarray) -> np.ndarray:
         """The log-probability of the letters and the end of each unknown word; 0 for a known one."""
-        running = np.append(0, np.cumsum(self.character_logs.take(words.codes, mode="clip")))
+        running = np.zeros(len(words.codes) + 1)
+        self.character_logs.take(words.codes, mode="clip", out=running[1:])
+        np.cumsum(running, out=running)
         return (running[words.ends] - running[words.starts] + self.word_end_log) * (tokens < self.classes)
 
 
@@ -132,10 +134,14 @@ class MaskedModel:
         shared.destroy()
         if not len(blocks):
             return self
-        sizes = np.cumsum([values.size for values in self.weights.values()])
-        parts = np.split(blocks["values"].combine_chunks().flatten().to_numpy(), sizes[:-1])
-        named = zip(self.weights.items(), parts, strict=True)
-        return MaskedModel(self.vocabulary, {name: part.reshape(old.shape) for (name, old), part in named})
+        averaged = blocks["values"].combine_chunks().flatten().to_numpy()
+        return MaskedModel(self.vocabulary, _shaped_like(self.weights, averaged))
+
+
+def _shaped_like(weights: Weights, flat: np.ndarray) -> Weights:
+    """Views of one flat array, with the names and shapes of the weights."""
+    parts = np.split(flat, np.cumsum([values.size for values in weights.values()])[:-1])
+    return {name: part.reshape(values.shape) for (name, values), part in zip(weights.items(), parts, strict=True)}
 
 
 def _count(batches: Batches) -> Batches:
@@ -153,18 +159,21 @@ def _count(batches: Batches) -> Batches:
 def _train_copy(batches: Batches, shared: Broadcast, rate: float) -> Batches:
     """One pass over a partition. Yields the resulting weights in blocks, with the number of tokens behind them."""
     model: MaskedModel = shared.value
-    weights = {name: values.copy() for name, values in model.weights.items()}
-    random, optimizer, seen = np.random.default_rng(0), Adam(weights, damping=0.01), 0
+    flat = np.concatenate([values.ravel() for values in model.weights.values()])
+    gradient = np.empty_like(flat)
+    weights, totals = _shaped_like(model.weights, flat), _shaped_like(model.weights, gradient)
+    random, optimizer, seen = np.random.default_rng(0), Adam({"all": flat}, damping=0.01), 0
     for batch in slices(batches):
         words = Words(batch["text"], WITH_PUNCTUATION)
         tokens = model.vocabulary.tokens(words)
         around, order = neighbours(tokens, words.offsets, weights), random.permutation(len(tokens))
         for start in range(0, len(tokens), _TOKENS_PER_STEP):
             some = order[start : start + _TOKENS_PER_STEP]
-            optimizer.step(gradients(weights, around.take(some, axis=0), tokens[some]), rate)
+            gradient.fill(0)
+            gradients(weights, around.take(some, axis=0), tokens[some], totals)
+            optimizer.step({"all": gradient}, rate)
         seen += len(tokens)
     if seen:
-        flat = np.concatenate([values.ravel() for values in weights.values()])
         blocks = list_column(flat, np.append(np.arange(0, len(flat), _WEIGHTS_PER_ROW), len(flat)))
         counts = np.full(len(blocks), float(seen))
         yield pa.record_batch({"block": np.arange(len(blocks)), "tokens": counts, "values": blocks})

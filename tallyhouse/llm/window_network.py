@@ -1,16 +1,16 @@
 """A network that predicts a hidden token from the tokens on both sides of it.
 
-The neighbours' embeddings pass through one hidden layer. Tokens are the leaves of a tree, and the network predicts
-the way down, one branch at a time, each with a gate and a bias of the node that it starts from. That is a proper
-distribution over all tokens at the cost of a few small softmaxes (Morin and Bengio, 2005).
+The neighbours' embeddings pass through one rectified hidden layer. Tokens are the leaves of a tree, and the network
+predicts the way down, one branch at a time, each with a gate and a bias of the node that it starts from. That is a
+proper distribution over all tokens at the cost of a few small softmaxes (Morin and Bengio, 2005).
 """
 
-from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
 from tallyhouse.llm.arrays import ranges, run_offsets, sort_with_order
-from tallyhouse.llm.learning import Weights, random_weights, summed_rows
+from tallyhouse.llm.learning import Weights, random_weights
 
 # The tree's depth. It has as many leaves as a node has branches, to this power.
 LEVELS = 3
@@ -31,9 +31,9 @@ def initial_weights(frequencies: np.ndarray, reach: int, width: int, hidden: int
     for level in range(LEVELS):
         below = frequencies.reshape(branches**level, branches, -1).sum(axis=2).T
         weights[f"output{level}"] = random_weights(random, 0.1, branches, hidden)
-        weights[f"bias{level}"] = np.ascontiguousarray(np.log(below / below.sum(axis=0)), np.float32)
-        if level:
-            weights[f"gate{level}"] = 1 + random_weights(random, 0.5, hidden, branches**level)
+        # A node is a column: its branches' biases, then its gates. The root needs no gates.
+        gates = 1 + random_weights(random, 0.5, hidden if level else 0, branches**level)
+        weights[f"nodes{level}"] = np.vstack([np.log(below / below.sum(axis=0)), gates]).astype(np.float32, "C")
     return weights
 
 
@@ -51,97 +51,118 @@ def neighbours(tokens: np.ndarray, offsets: np.ndarray, weights: Weights) -> np.
 
 
 def log_probabilities(weights: Weights, around: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The natural logarithm of each token's probability, given its neighbours."""
-    tokens, order = sort_with_order(tokens)
-    chances = np.empty(len(tokens))
-    for some, forward in _passes(weights, around.take(order, axis=0).astype(np.intp), tokens):
-        chances[order[some]] = forward.probabilities()
-    return np.log(np.maximum(chances, 1e-60))
-
+    """The natural logarithm of each token's probability, given its neighbours.
 
-def gradients(weights: Weights, around: np.ndarray, tokens: np.ndarray) -> Weights:
-    """The gradients of the tokens' summed negative log-probabilities."""
+    Tokens with the same parent share their whole way down, so one matrix product gives their scores on all levels.
+    """
+    branches, hidden = weights["output0"].shape
+    tokens, order = sort_with_order(tokens)
+    around, ways, logs = around.take(order, axis=0), _ways_down(weights), np.empty(len(tokens))
+    turns = _turns(np.arange(branches**LEVELS), branches)
+    for first, stop in pairwise(run_offsets(tokens // branches).tolist()):
+        for start in range(first, stop, _TOKENS_AT_ONCE):
+            count = min(_TOKENS_AT_ONCE, stop - start)
+            some, state = slice(start, start + count), np.empty((hidden + 1, count), ways.dtype)
+            _hidden_state(weights, _inputs(weights, around[some]), out=state[:-1])
+            state[-1] = 1
+            odds = _odds((ways[tokens[first] // branches] @ state).reshape(LEVELS, branches, count))
+            chances = odds.take(turns.take(tokens[some], axis=1) * count + np.arange(count)) / odds.sum(axis=1)
+            logs[order[some]] = np.log(np.maximum(chances.prod(axis=0, dtype=float), 1e-60))
+    return logs
+
+
+def gradients(weights: Weights, around: np.ndarray, tokens: np.ndarray, totals: Weights | None = None) -> Weights:
+    """The gradients of the tokens' summed negative log-probabilities, added to ``totals`` if those are given."""
+    totals = totals or {name: np.zeros_like(values) for name, values in weights.items()}
     tokens, order = sort_with_order(tokens)
     around = around.take(order, axis=0).astype(np.intp)
-    totals = {name: np.zeros_like(values) for name, values in weights.items()}
-    by_use = np.empty((weights["embeddings"].shape[1], *around.T.shape), weights["embeddings"].dtype)
-    for some, forward in _passes(weights, around, tokens):
-        by_use.swapaxes(0, 1)[:, :, some] = forward.backward(totals).reshape(around.shape[1], len(by_use), -1)
-    totals["embeddings"] = summed_rows(around.T.ravel(), by_use.reshape(len(by_use), -1).T, len(weights["embeddings"]))
+    for start in range(0, len(tokens), _TOKENS_AT_ONCE):
+        some = slice(start, start + _TOKENS_AT_ONCE)
+        inputs = _inputs(weights, around[some])
+        state = _hidden_state(weights, inputs)
+        by_state = _through_level(0, weights, totals, state, tokens[some])
+        for level in range(1, LEVELS):
+            by_state += _through_level(level, weights, totals, state, tokens[some])
+        by_state *= state > 0
+        totals["hidden"] += by_state @ inputs
+        totals["hidden_bias"] += _summed(by_state)
+        _add_rows(totals["embeddings"], around[some].ravel(), by_state.T @ weights["hidden"])
     return totals
 
 
-def _passes(weights: Weights, around: np.ndarray, tokens: np.ndarray) -> Iterator[tuple[slice, "_Pass"]]:
-    branches = len(weights["output0"])
-    paths = np.stack([tokens // branches**depth for depth in range(LEVELS, -1, -1)])
-    turns = paths[1:] - paths[:-1] * branches
-    for start in range(0, len(tokens), _TOKENS_AT_ONCE):
-        some = slice(start, start + _TOKENS_AT_ONCE)
-        yield some, _Pass(weights, around[some], paths[:-1, some], turns[:, some])
-
-
-class _Visits:
-    """The nodes of one level that ascending tokens pass through. Often they all pass through the same."""
-
-    def __init__(self, nodes: np.ndarray):
-        self._runs = None if nodes[0] == nodes[-1] else run_offsets(nodes)
-        self._nodes = slice(nodes[0], nodes[0] + 1) if self._runs is None else nodes[self._runs[:-1]]
-
-    def columns(self, table: np.ndarray) -> np.ndarray:
-        own = table[:, self._nodes]
-        return own if self._runs is None else own.repeat(self._runs[1:] - self._runs[:-1], axis=1)
-
-    def add_to(self, table: np.ndarray, values: np.ndarray) -> None:
-        table[:, self._nodes] += _summed(values) if self._runs is None else np.add.reduceat(values, self._runs[:-1], 1)
-
-
-class _Pass:
-    """The network's pass over some tokens, given as their ``nodes`` and ``turns`` by level. A token is a column."""
-
-    def __init__(self, weights: Weights, around: np.ndarray, nodes: np.ndarray, turns: np.ndarray):
-        self._weights, self._levels, count = weights, [], len(around)
-        self._inputs = weights["embeddings"].take(around, axis=0).reshape(count, -1)
-        self._state = state = weights["hidden"] @ self._inputs.T
-        state += weights["hidden_bias"]
-        np.tanh(state, out=state)
-        scores = np.empty((LEVELS, len(weights["output0"]), count), state.dtype)
-        for level, visits in enumerate(map(_Visits, nodes)):
-            gate = visits.columns(weights[f"gate{level}"]) if level else None
-            gated = state * gate if level else state
-            np.matmul(weights[f"output{level}"], gated, out=scores[level])
-            scores[level] += visits.columns(weights[f"bias{level}"])
-            self._levels.append((visits, gate, gated))
-        self._chances = _softmax(scores)
-        self._taken = (turns + np.arange(LEVELS)[:, None] * scores.shape[1]) * count + np.arange(count)
-
-    def probabilities(self) -> np.ndarray:
-        return self._chances.take(self._taken).prod(axis=0, dtype=float)
-
-    def backward(self, totals: Weights) -> np.ndarray:
-        """Add the gradients by the weights to ``totals``, and return that by the inputs. This uses the pass up."""
-        self._chances.ravel()[self._taken] -= 1
-        for level, (error, (visits, gate, gated)) in enumerate(zip(self._chances, self._levels, strict=True)):
-            totals[f"output{level}"] += error @ gated.T
-            visits.add_to(totals[f"bias{level}"], error)
-            by_gated = self._weights[f"output{level}"].T.copy() @ error
-            if not level:
-                by_sum = by_gated
-                continue
-            visits.add_to(totals[f"gate{level}"], np.multiply(by_gated, self._state, out=gated))
-            by_sum += np.multiply(by_gated, gate, out=gated)
-        slope = np.square(self._state, out=self._state)
-        by_sum *= np.subtract(1, slope, out=slope)
-        totals["hidden"] += by_sum @ self._inputs
-        totals["hidden_bias"] += _summed(by_sum)
-        return self._weights["hidden"].T.copy() @ by_sum
+def _through_level(level: int, weights: Weights, totals: Weights, state: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Predict one turn of ascending tokens, add the level's gradients to ``totals``, and return that by the state."""
+    output, nodes, count = weights[f"output{level}"], weights[f"nodes{level}"], len(tokens)
+    branches = len(output)
+    children = tokens // branches ** (LEVELS - 1 - level)
+    own, gated, turns = nodes, state, children
+    if level:
+        parents = children // branches
+        visits, turns = np.bincount(parents), children - parents * branches
+        (visited,) = visits.nonzero()
+        visits = visits[visited]
+        own = nodes.take(visited, axis=1).repeat(visits, axis=1)
+        gated = state * own[branches:]
+    scores = output @ gated
+    scores += own[:branches]
+    odds = _odds(scores)
+    # Below the root, the tokens' own biases and gates give way to the gradients by them.
+    error = np.divide(odds, odds.sum(axis=0), out=own[:branches] if level else odds)
+    error.ravel()[turns * count + np.arange(count)] -= 1
+    totals[f"output{level}"] += error @ gated.T
+    by_gated = output.T.copy() @ error
+    if not level:
+        totals["nodes0"] += _summed(error)
+        return by_gated
+    by_state = np.multiply(by_gated, own[branches:], out=gated)
+    np.multiply(by_gated, state, out=own[branches:])
+    totals[f"nodes{level}"][:, visited] += np.add.reduceat(own, visits.cumsum() - visits, axis=1)
+    return by_state
+
+
+def _ways_down(weights: Weights) -> np.ndarray:
+    """For each parent of leaves, the output weights of all levels with the gates folded in, and a column of biases."""
+    branches, hidden = weights["output0"].shape
+    ways = np.empty((branches ** (LEVELS - 1), LEVELS, branches, hidden + 1), weights["output0"].dtype)
+    for level in range(LEVELS):
+        nodes = weights[f"nodes{level}"].T.repeat(branches ** (LEVELS - 1 - level), axis=0)
+        ways[:, level, :, :-1] = weights[f"output{level}"] * (nodes[:, None, branches:] if level else 1)
+        ways[:, level, :, -1] = nodes[:, :branches]
+    return ways.reshape(len(ways), -1, hidden + 1)
+
+
+def _turns(tokens: np.ndarray, branches: int) -> np.ndarray:
+    """The branch that each token takes on each level, numbered on through the levels."""
+    levels = np.arange(LEVELS)[:, None]
+    return levels * branches + tokens // branches ** levels[::-1] % branches
+
+
+def _inputs(weights: Weights, around: np.ndarray) -> np.ndarray:
+    return weights["embeddings"].take(around, axis=0).reshape(len(around), -1)
+
+
+def _hidden_state(weights: Weights, inputs: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """One column per token."""
+    state = np.matmul(weights["hidden"], inputs.T, out=out)
+    state += weights["hidden_bias"]
+    return state.clip(0, np.inf, out=state)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add the values to the table's rows. Read as complex numbers, two columns take one pass."""
+    values = values.reshape(len(rows), -1)
+    if table.shape[1] % 2 == 0:
+        pair = np.result_type(table.dtype, np.complex64)
+        table, values = table.view(pair), values.view(pair)
+    for column, addends in zip(table.T, values.T, strict=True):
+        np.add.at(column, rows, addends)
 
 
 def _summed(columns: np.ndarray) -> np.ndarray:
     return columns @ np.ones((columns.shape[1], 1), columns.dtype)
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores *= 1 / scores.sum(axis=1, keepdims=True)
-    return scores
+def _odds(scores: np.ndarray) -> np.ndarray:
+    """In place, each branch's probability relative to that of the likeliest."""
+    scores -= scores.max(axis=-2, keepdims=True)
+    return np.exp(scores, out=scores)
