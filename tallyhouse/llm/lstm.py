@@ -33,18 +33,15 @@ class Pass:
         inputs[:, -1] = 1
         state, cell = inputs[:, :hidden], np.zeros((2, hidden, windows), embeddings.dtype)
         self.scores = np.broadcast_to(weights["output_bias"], (length, labels, windows)).copy()
+        exponents = -2 * weights["gates"]
         for time in range(length):
             for direction, place in enumerate((time, -1 - time)):
                 embeddings.take(characters[place], axis=1, out=inputs[direction, hidden:-1], mode="clip")
-            # One tanh serves all gates: the logistic function is a tanh moved into the range from 0 to 1.
-            gates = weights["gates"] @ inputs
-            np.tanh(gates, out=gates)
-            gates[:, : 3 * hidden] += 1
-            gates[:, : 3 * hidden] *= 0.5
+            gates = _logistic(exponents @ inputs)
             admit, retain, reveal, candidate = gates.reshape(2, 4, hidden, windows).swapaxes(0, 1)
             earlier, cell = cell, retain * cell
-            cell += admit * candidate
-            squashed = np.tanh(cell)
+            cell += admit * _centred(candidate)
+            squashed = _centred(_logistic(-2 * cell))
             if training:
                 self._trace.append((inputs.copy(), gates, earlier, squashed))
             np.multiply(reveal, squashed, out=state)
@@ -86,3 +83,18 @@ class Pass:
             "output": (by_output @ (reveal * squashed).swapaxes(2, 3)).sum(axis=0),
             "output_bias": by_score.sum(axis=(0, 2))[:, None],
         }
+
+
+def _logistic(exponents: np.ndarray) -> np.ndarray:
+    """In place, ``1 / (1 + exp(x))``. An overflow gives 0, as it should."""
+    with np.errstate(over="ignore"):
+        np.exp(exponents, out=exponents)
+    exponents += 1
+    return np.divide(1, exponents, out=exponents)
+
+
+def _centred(shares: np.ndarray) -> np.ndarray:
+    """In place, ``tanh(x)`` from ``_logistic(-2 * x)``. The two together take less time than NumPy's own tanh."""
+    shares *= 2
+    shares -= 1
+    return shares
