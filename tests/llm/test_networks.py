@@ -45,11 +45,29 @@ def test_gradients_of_the_lstm():
     )
 
 
-def test_gradients_of_the_window_network():
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("scale", [1, 300], ids=["usual", "saturated"])
+def test_the_lstm_follows_its_equations_one_character_at_a_time(scale):
+    weights, characters = lstm.initial_weights(6, 3, 2, 5), np.random.default_rng(11).integers(6, size=9)
+    weights["gates"] *= scale
+    due = np.zeros((9, 3))
+    for direction, places in enumerate([range(9), reversed(range(9))]):
+        state = cell = np.zeros(5)
+        for place in places:
+            sums = weights["gates"][direction] @ np.r_[state, weights["embeddings"][characters[place]], 1]
+            admit, retain, reveal = np.split((1 + np.tanh(sums[:15])) / 2, 3)
+            cell = retain * cell + admit * np.tanh(sums[15:])
+            state = reveal * np.tanh(cell)
+            due[place] += weights["output"][direction] @ state
+    assert lstm.Pass(weights, characters[:, None]).scores[:, :, 0] == pytest.approx(due, abs=1e-4)
+
+
+@pytest.mark.parametrize("width", [3, 4])
+def test_gradients_of_the_window_network(width):
     random = np.random.default_rng(10)
     around, tokens = random.integers(28, size=(2500, 4)), random.integers(20, size=2500)
     assert_gradients(
-        window_network.initial_weights(1 + random.random(27), 2, 3, 5),
+        window_network.initial_weights(1 + random.random(27), 2, width, 5),
         lambda weights: -window_network.log_probabilities(weights, around, tokens).sum(),
         lambda weights: window_network.gradients(weights, around, tokens),
     )
