@@ -17,7 +17,8 @@ def forward_backward(
     """Each position's label probabilities given its whole chain, and the expected number of each transition."""
     places, steps = _step_order(offsets)
     weights = emissions[places].astype(np.float64)
-    weights = np.exp(weights - weights.max(axis=1, keepdims=True))
+    weights -= weights.max(axis=1, keepdims=True)
+    np.exp(weights, out=weights)
     moves = np.exp(transitions.astype(np.float64) - transitions.max())
     ones = np.ones((len(moves), 1))
 
@@ -28,15 +29,19 @@ def forward_backward(
         scales[here] = scale = np.dot(reached, ones)
         forward[here] = reached / scale
 
+    # Each backward message is multiplied into both arrays as it is made, so none has to be kept.
     weights /= scales
-    backward, onward = np.ones_like(weights), np.zeros_like(weights)
+    passages = np.zeros_like(moves)
     for before, here in reversed(steps):
-        onward[before] = rest = weights[here] * backward[here]
-        backward[before] = np.dot(rest, moves.T)
+        reached, rest, own = forward[before], weights[here], weights[before]
+        passages += np.dot(reached.T, rest)
+        backward = np.dot(rest, moves.T)
+        reached *= backward
+        own *= backward
 
     marginals = np.empty_like(emissions)
-    marginals[places] = forward * backward
-    return marginals, moves * (forward.T @ onward)
+    marginals[places] = forward
+    return marginals, moves * passages
 
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:

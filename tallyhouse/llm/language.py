@@ -48,7 +48,9 @@ _AFFIX_SIZES = (1, 2, 3, 4)
 _LEXICON_LEVELS = 8
 _EXCERPTS_PER_STEP = 96
 _EXCERPTS_PER_CHAIN = 2
-_SLICE_BYTES = 7 << 18
+_SLICE_BYTES = 7 << 17
+# A word has some dozens of features, so they are listed for only so many words at a time.
+_WORDS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -106,8 +108,8 @@ class LanguageModel:
         marginals = np.empty((0, 1))
         if len(words.hashes):
             examples, kinds = words.distinct()
-            features, offsets = self._features(words, examples)
-            emissions = np.add.reduceat(self.weights["features"].take(features, axis=0), offsets[:-1])
+            parts = np.array_split(examples, -(-len(examples) // _WORDS_AT_ONCE))
+            emissions = np.concatenate([self._emissions(*self._features(words, part)) for part in parts])
             marginals, _ = forward_backward(emissions[kinds], self.weights["transitions"], words.offsets)
 
         names, counts = pa.array([*self.languages, UNDETERMINED]), np.diff(words.offsets)
@@ -144,6 +146,9 @@ class LanguageModel:
             filled += counts
         return (scrambled(features) >> np.uint64(64 - _FEATURE_BITS)).view(np.int64), offsets
 
+    def _emissions(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(self.weights["features"].take(features, axis=0), offsets[:-1])
+
     def _train(self, excerpts: pa.Table, steps: int) -> None:
         random, optimizer = np.random.default_rng(0), Adam(self.weights, damping=0.1)
         for step in range(steps if len(excerpts) else 0):
@@ -153,9 +158,8 @@ class LanguageModel:
                 continue
             examples, kinds = words.distinct()
             features, offsets = self._features(words, examples)
-            emissions = np.add.reduceat(self.weights["features"].take(features, axis=0), offsets[:-1])
             by_word, by_transition = likelihood_gradients(
-                emissions[kinds],
+                self._emissions(features, offsets)[kinds],
                 self.weights["transitions"],
                 words.offsets[::_EXCERPTS_PER_CHAIN],
                 np.repeat(batch["label"].to_numpy(), np.diff(words.offsets)),
