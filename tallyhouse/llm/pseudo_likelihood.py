@@ -1,14 +1,17 @@
 """Scoring documents by masked pseudo-log-likelihood (Salazar et al., 2020), with a model trained on the whole corpus.
 
 Every token is hidden in turn and predicted from both sides, and the log-probabilities are summed. Tokens are
-lower-cased words and single punctuation marks. One outside the vocabulary is predicted as a class of words that end
-alike and then spelled out, so that gibberish does not pass for one cheap unknown word.
+lower-cased words and single punctuation marks. The network tells the most frequent ones apart, and reads and predicts
+any other as a class of words that end alike. Within its class, a word is as likely as its count says. Those counts
+stay in a Spark table with a row for every such word, so the vocabulary grows with the corpus. Each class leaves a
+share to unseen words (Witten and Bell, 1991), which are spelled out, so that gibberish does not pass for one cheap
+unknown word.
 
 Nothing is sampled. Counts cover all documents, and so does training: each task trains a copy of the network on
 its own documents, and Spark averages the copies several times along the way.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -23,7 +26,7 @@ from tallyhouse.llm.arrays import list_column, looked_up, struct_column, sums
 from tallyhouse.llm.learning import Adam, Weights
 from tallyhouse.llm.tasks import Batches, map_batches, most_frequent, per_text, slices, stored_step, whole_text
 from tallyhouse.llm.window_network import LEVELS, gradients, initial_weights, log_probabilities, neighbours
-from tallyhouse.llm.words import WITH_PUNCTUATION, Words
+from tallyhouse.llm.words import WITH_PUNCTUATION, Words, code_points
 
 # Characters from this code point on share one count.
 _LAST_CODE = 0xFFFF
@@ -34,50 +37,69 @@ _WEIGHTS_PER_ROW = 1024
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens are numbered from the ``classes`` of unknown words on through the known ``words``, most frequent first."""
+    """The network's tokens: the ``classes`` of rare words, and then the frequent ``words``, most frequent first."""
 
     classes: int
     words: np.ndarray
     frequencies: np.ndarray
     character_logs: np.ndarray
     word_end_log: float
+    unseen_logs: np.ndarray
 
     @classmethod
-    def count(cls, texts: DataFrame, size: int) -> "Vocabulary":
-        """Count all words and characters of the texts, and choose ``size`` tokens."""
-        counts = map_batches(texts, _count, "is_word boolean, key bigint, n bigint")
-        counts = stored_step(counts.groupBy("is_word", "key").agg(F.sum("n").alias("n")))
-        classes, words = max(size // 16, 1), counts.where("is_word")
+    def count(cls, texts: DataFrame, size: int) -> tuple["Vocabulary", DataFrame]:
+        """Count all words and characters of the texts. Returns ``size`` tokens, and a table of all other words.
+
+        In a class with ``total`` uses of ``kinds`` words, the unseen ones being one kind, a word used ``n`` times has
+        the probability ``(n + kinds * spelling) / (total + kinds)``. The table holds each word's ``key`` and ``gain``:
+        by how much the logarithm of that exceeds what it would be for an ``n`` of 0.
+        """
+        seen = map_batches(texts, _count_characters, "code bigint, n bigint")
+        seen = seen.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+        characters = np.full(_LAST_CODE + 1, 1 / _LAST_CODE)
+        characters[seen["code"].to_numpy()] += seen["n"].to_numpy()
+        classes, character_logs = max(size // 16, 1), np.log(characters / characters.sum())
+
+        count_words = partial(_count_words, classes=classes, character_logs=character_logs)
+        words = map_batches(texts, count_words, "key bigint, n bigint, token bigint, letters_log double")
+        described = (F.max(name).alias(name) for name in ("token", "letters_log"))
+        words = stored_step(words.groupBy("key").agg(F.sum("n").alias("n"), *described))
         known, total = most_frequent(words, size - classes), words.agg(F.sum("n")).first()[0] or 0
         frequencies = np.ones(size)
         frequencies[classes:][: len(known)] += known["n"].to_numpy()
         frequencies[:classes] += (total - known["n"].to_numpy().sum()) / classes
-
-        seen, characters = counts.where("NOT is_word").toArrow(), np.full(_LAST_CODE + 1, 1 / _LAST_CODE)
-        characters[seen["key"].to_numpy()] += seen["n"].to_numpy()
-        spelling = np.log(characters / characters.sum()), float(np.log((total + 1) / (characters.sum() + 1)))
-        return cls(classes, known["key"].to_numpy().view(np.uint64), frequencies, *spelling)
+        word_end_log = float(np.log((total + 1) / (characters.sum() + 1)))
+
+        rare = words.join(F.broadcast(texts.sparkSession.createDataFrame(known.select(["key"]))), "key", "left_anti")
+        kinds, totals = np.ones(classes), np.zeros(classes)
+        for token, distinct, uses in rare.groupBy("token").agg(F.count("n"), F.sum("n")).collect():
+            kinds[token], totals[token] = distinct + 1, uses
+        odds = F.log(F.col("n") / F.lit(kinds.tolist())[F.col("token")]) - F.col("letters_log") - word_end_log
+        # log(1 + exp(odds)), in a form that does not overflow for long words.
+        gain = F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds)))
+        spelling = character_logs, word_end_log, np.log(kinds / (totals + kinds))
+        vocabulary = cls(classes, known["key"].to_numpy().view(np.uint64), frequencies, *spelling)
+        return vocabulary, stored_step(rare.select("key", gain.alias("gain")))
 
     def tokens(self, words: Words) -> np.ndarray:
         """The token of each word."""
-        endings = words.spans.of(np.maximum(words.ends - 2, words.starts), words.ends)
-        unknown = (endings >> np.uint64(32)).view(np.int64) * self.classes >> 32
-        return looked_up(self.words, self.classes + np.arange(len(self.words)), words.hashes, unknown)
+        rare = _classes_of(words, self.classes)
+        return looked_up(self.words, self.classes + np.arange(len(self.words)), words.hashes, rare)
 
     def spelling_logs(self, words: Words, tokens: np.ndarray) -> np.ndarray:
-        """The log-probability of the letters and the end of each unknown word; 0 for a known one."""
-        running = np.zeros(len(words.codes) + 1)
-        self.character_logs.take(words.codes, mode="clip", out=running[1:])
-        np.cumsum(running, out=running)
-        return (running[words.ends] - running[words.starts] + self.word_end_log) * (tokens < self.classes)
+        """The log-probability of each rare word within its class, were it unseen; 0 for a frequent one."""
+        logs, rare = np.zeros(len(tokens)), np.flatnonzero(tokens < self.classes)
+        logs[rare] = _letter_logs(words, self.character_logs, rare) + self.word_end_log + self.unseen_logs[tokens[rare]]
+        return logs
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary and the window network that predicts its tokens."""
+    """A vocabulary, the window network that predicts its tokens, and the table of rare words, which tasks lack."""
 
     vocabulary: Vocabulary
     weights: Weights
+    rare_words: DataFrame | None
 
     @classmethod
     def fit(
@@ -91,15 +113,15 @@ class MaskedModel:
         averagings: int = 3,
         epochs: int = 1,
     ) -> "MaskedModel":
-        """Train on every token of ``docs``, ``epochs`` times, with a vocabulary of ``branches`` cubed tokens.
+        """Train on every token of ``docs``, ``epochs`` times, with a network of ``branches`` cubed tokens.
 
         The network sees ``reach`` tokens on either side, as embeddings of ``width``. In each epoch the documents are
         dealt by hash into ``averagings`` shares, after each of which the tasks' weights are averaged. So the weights
         depend a little on the partitioning. Null and empty texts teach nothing; without tokens all are equally likely.
         """
         texts = docs.select(whole_text().alias("text"))
-        vocabulary = Vocabulary.count(texts, branches**LEVELS)
-        model = cls(vocabulary, initial_weights(vocabulary.frequencies, reach, width, hidden))
+        vocabulary, rare_words = Vocabulary.count(texts, branches**LEVELS)
+        model = cls(vocabulary, initial_weights(vocabulary.frequencies, reach, width, hidden), rare_words)
         for number in range(epochs * averagings):
             share = texts.where(F.pmod(F.xxhash64("text"), averagings) == number % averagings)
             model = model._trained_on(share, 0.01 * (1 - number / (epochs * averagings)))
@@ -110,22 +132,37 @@ class MaskedModel:
 
         A null text or one without tokens has a sum of 0 and a null perplexity.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        result_type = "struct<n_tokens: bigint, pseudo_log_likelihood: double>"
-        scores = per_text(lambda texts: shared.value.sums(texts), result_type)
-        scored = docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+        shared = docs.sparkSession.sparkContext.broadcast(replace(self, rare_words=None))
+        result_type = "struct<n_tokens: bigint, pseudo_log_likelihood: double, rare_keys: array<bigint>>"
+        scores = per_text(lambda texts: shared.value.sums(texts, with_rare_keys=True), result_type)
+        spelled = docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+        # Ids may be null or repeated, so rows are numbered. Once stored, the numbers hold through any retry.
+        spelled = stored_step(spelled.withColumn("row", F.monotonically_increasing_id()))
+
+        uses = spelled.select("row", F.explode("rare_keys").alias("key"))
+        gains = uses.join(self.rare_words, "key").groupBy("row").agg(F.sum("gain").alias("gain"))
+        scored = spelled.join(gains, "row", "left").selectExpr(
+            "doc_id", "n_tokens", "pseudo_log_likelihood + coalesce(gain, 0) AS pseudo_log_likelihood"
+        )
         return scored.withColumn("pseudo_perplexity", F.expr("exp(try_divide(-pseudo_log_likelihood, n_tokens))"))
 
-    def sums(self, texts: pa.Array) -> pa.Array:
-        """The number of tokens and the sum of their log-probabilities, for one batch of texts."""
+    def sums(self, texts: pa.Array, *, with_rare_keys: bool = False) -> pa.Array:
+        """The number of tokens and the sum of their log-probabilities, for one batch of texts.
+
+        This is a task's share of ``score``: rare words are priced as unseen, until their gains are joined in by key.
+        """
         words = Words(texts, WITH_PUNCTUATION)
         tokens = self.vocabulary.tokens(words)
         logs = log_probabilities(self.weights, neighbours(tokens, words.offsets, self.weights), tokens)
         logs += self.vocabulary.spelling_logs(words, tokens)
-        return struct_column(n_tokens=np.diff(words.offsets), pseudo_log_likelihood=sums(logs, words.offsets))
+        fields = {"n_tokens": np.diff(words.offsets), "pseudo_log_likelihood": sums(logs, words.offsets)}
+        if with_rare_keys:
+            rare = np.flatnonzero(tokens < self.vocabulary.classes)
+            fields["rare_keys"] = list_column(words.hashes[rare].view(np.int64), np.searchsorted(rare, words.offsets))
+        return struct_column(**fields)
 
     def _trained_on(self, texts: DataFrame, rate: float) -> "MaskedModel":
-        shared = texts.sparkSession.sparkContext.broadcast(self)
+        shared = texts.sparkSession.sparkContext.broadcast(replace(self, rare_words=None))
         copies = map_batches(
             texts, partial(_train_copy, shared=shared, rate=rate), "block bigint, tokens double, values array<float>"
         )
@@ -135,7 +172,7 @@ class MaskedModel:
         if not len(blocks):
             return self
         averaged = blocks["values"].combine_chunks().flatten().to_numpy()
-        return MaskedModel(self.vocabulary, _shaped_like(self.weights, averaged))
+        return replace(self, weights=_shaped_like(self.weights, averaged))
 
 
 def _shaped_like(weights: Weights, flat: np.ndarray) -> Weights:
@@ -144,16 +181,40 @@ def _shaped_like(weights: Weights, flat: np.ndarray) -> Weights:
     return {name: part.reshape(values.shape) for (name, values), part in zip(weights.items(), parts, strict=True)}
 
 
-def _count(batches: Batches) -> Batches:
+def _classes_of(words: Words, classes: int, some: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """The class of ``some`` words, by a hash of their last two letters."""
+    starts, ends = words.starts[some], words.ends[some]
+    return (words.spans.of(np.maximum(ends - 2, starts), ends) >> np.uint64(32)).view(np.int64) * classes >> 32
+
+
+def _letter_logs(words: Words, character_logs: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """The log-probability of the letters of ``some`` words."""
+    running = np.zeros(len(words.codes) + 1)
+    character_logs.take(words.codes, mode="clip", out=running[1:])
+    np.cumsum(running, out=running)
+    return running[words.ends[some]] - running[words.starts[some]]
+
+
+def _count_characters(batches: Batches) -> Batches:
+    for batch in slices(batches, size=_COUNTED_BYTES):
+        counts = np.bincount(code_points(batch["text"])[0])
+        seen = np.flatnonzero(counts)
+        lowered = Words(pa.array(["".join(map(chr, seen))]), WITH_PUNCTUATION).codes
+        yield pa.record_batch({"code": np.minimum(lowered, _LAST_CODE).astype(np.int64), "n": counts[seen]})
+
+
+def _count_words(batches: Batches, classes: int, character_logs: np.ndarray) -> Batches:
     for batch in slices(batches, size=_COUNTED_BYTES):
         words = Words(batch["text"], WITH_PUNCTUATION)
-        characters = np.bincount(np.minimum(words.codes, _LAST_CODE))
-        counted = {
-            True: np.unique(words.hashes.view(np.int64), return_counts=True),
-            False: (np.flatnonzero(characters), characters[characters > 0]),
-        }
-        for is_word, (keys, counts) in counted.items():
-            yield pa.record_batch({"is_word": np.full(len(keys), is_word), "key": keys, "n": counts})
+        examples, kinds = words.distinct()
+        yield pa.record_batch(
+            {
+                "key": words.hashes[examples].view(np.int64),
+                "n": np.bincount(kinds),
+                "token": _classes_of(words, classes, examples),
+                "letters_log": _letter_logs(words, character_logs, examples),
+            }
+        )
 
 
 def _train_copy(batches: Batches, shared: Broadcast, rate: float) -> Batches:

@@ -47,6 +47,25 @@ def test_the_vocabulary_counts_every_token(model):
     assert len(model.vocabulary.words) == 40 and model.vocabulary.frequencies.sum() == 900 * 800 + 64
 
 
+def test_words_beyond_the_networks_tokens_are_priced_by_their_own_counts(either_session):
+    # Made-up words of the same letters and ending, which only their counts tell apart. The last is never seen.
+    counts = {"abcdxy": 40, "badcxy": 4, "cdabxy": 1, "dcbaxy": 0}
+    texts = [paired(0, 2000), *(f"{word} " * n for word, n in counts.items())]
+    model = MaskedModel.fit(documents(either_session, list(enumerate(texts))), branches=2, averagings=1)
+    asked = [*enumerate(counts), (0, "abcdxy"), (None, "abcdxy")]
+    rows = tuples(model.score(documents(either_session, asked)))
+    scores = {key: score for key, _, score, _ in rows}
+    assert [scores[key] - scores[2] for key in (0, 1)] == pytest.approx([math.log(40), math.log(4)], abs=1e-3)
+    assert scores[3] < scores[2] - 5
+    assert [score for key, _, score, _ in rows if not key] == pytest.approx([scores[0]] * 3)
+    assert len(model.vocabulary.words) + model.rare_words.count() == 43
+
+    # The one class holds 36 words, and one more kind for those unseen.
+    in_class = 4045 - (model.vocabulary.frequencies[1:] - 1).sum()
+    class_log = log_probabilities(model.weights, np.full((1, 4), 8), np.array([0]))[0]
+    assert scores[2] == pytest.approx(class_log - math.log(in_class + 37), abs=1e-3)
+
+
 def test_odd_documents_get_finite_scores(spark):
     docs = documents(spark, odd_rows())
     rows = tuples(MaskedModel.fit(docs, branches=4).score(docs))
