@@ -44,6 +44,7 @@ def format_conversations(
     template: Template = chat_template.render,
     *,
     loss_roles: Collection[str] = ("assistant",),
+    turn_local: bool = False,
     part_turns: int = 32,
     context_turns: int = 2,
 ) -> DataFrame:
@@ -54,8 +55,10 @@ def format_conversations(
     continues the one before, unless it has ``rewrites_history``: then it begins with the history as the template now
     shows it, without loss. So every turn is under the mask once, in the context in which it was said.
 
-    Long conversations are rendered ``part_turns`` at a time, in different tasks, each part after the ``context_turns``
-    before it. That equals rendering them whole for any template that looks no further back.
+    The template gets the true prefixes of a conversation, all in one task, at a cost quadratic in its length. Declare
+    it ``turn_local`` if it never rewrites history, and what it adds for a turn depends only on that turn and the
+    ``context_turns`` before it; the default template is known to be so. Long conversations are then rendered
+    ``part_turns`` at a time, in different tasks. A rewrite in a part that lacks the whole history raises an error.
 
     Null roles and texts are empty, null turn numbers come last, ties go by role and text, and repeated rows are
     repeated turns. Rows with a null ``conv_id`` form one conversation. An empty table gives no rows.
@@ -67,6 +70,8 @@ def format_conversations(
         for part in parts:
             own = [Turn(turn["role"], turn["text"]) for turn in part["turns"]]
             for row in locate_turns(template, own, context := context_turns if part["part"] else 0, loss_roles):
+                if context and row["rewrites_history"]:
+                    raise ValueError("A template that rewrites history is not turn_local.")
                 first_turn = part["part"] * part_turns - context + row["first_turn"]
                 yield row | {"conv_id": part["key"]["conv_id"], "first_turn": first_turn}
 
@@ -77,7 +82,8 @@ def format_conversations(
         whole_text("role").alias("role"),
         whole_text().alias("text"),
     )
-    return _map_records(_parts(rows, part_turns, context_turns), render_parts, _FORMATTED)
+    size = part_turns if turn_local or template is chat_template.render else None
+    return _map_records(_parts(rows, size, context_turns), render_parts, _FORMATTED)
 
 
 def locate_turns(template: Template, turns: Sequence[Turn], context: int, loss_roles: Collection[str]) -> list[dict]:
@@ -139,13 +145,15 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     return _map_records(parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn"), digest, _DIGESTS)
 
 
-def _parts(rows: DataFrame, size: int, context: int) -> DataFrame:
-    """The ordered ``turns`` of each ``part`` of each conversation, after its context.
+def _parts(rows: DataFrame, size: int | None, context: int) -> DataFrame:
+    """The ordered ``turns`` of each ``part`` of each conversation, after its context. No ``size`` means one part.
 
     Conversations are counted first. Most fit one part and are shuffled once; only the others have to be numbered.
     """
     order = ["unnumbered", "turn", "role", "text"]
     in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
+    if size is None:
+        return rows.groupBy("key").agg(F.lit(0).alias("part"), in_order)
     long = broadcast_if_small(rows.groupBy("key").count().where(F.col("count") > size))
     whole = rows.join(long, "key", "left_anti").groupBy("key").agg(F.lit(0).alias("part"), in_order)
 

@@ -3,8 +3,10 @@
 import hashlib
 import re
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.chat import conversation_digests, format_conversations, locate_turns
@@ -30,11 +32,42 @@ def test_any_turns_are_read_back_and_located(turns):
     assert row["text"].count("</s>") == len(masked(rows))
 
 
-def test_a_template_that_drops_earlier_reasoning_is_detected(spark):
-    def forgetful(turns) -> str:
-        earlier = [(role, re.sub(r"\(.*?\) ", "", text)) for role, text in turns[:-1]]
-        return "".join(f"{role}: {text}\n" for role, text in [*earlier, turns[-1]])
+def forgetful(turns) -> str:
+    earlier = [(role, re.sub(r"\(.*?\) ", "", text)) for role, text in turns[:-1]]
+    return "".join(f"{role}: {text}\n" for role, text in [*earlier, turns[-1]])
+
+
+def formatted_rows(spark, said: list[tuple], template, **options) -> list[dict]:
+    turns = documents(spark, [(1, number, *turn) for number, turn in enumerate(said)], TURNS)
+    rows = format_conversations(turns, template, **options).collect()
+    return [row.asDict(recursive=True) for row in sorted(rows, key=lambda row: row.first_turn)]
+
+
+# A conversation of 71 turns, made up for the tests.
+LONG = [("system", "Count."), *(turn for n in range(35) for turn in [("user", "Next?"), ("assistant", f"(add) {n}")])]
+
+
+def test_a_rewrite_late_in_a_long_conversation_holds_the_whole_history(spark):
+    rows = formatted_rows(spark, LONG, forgetful)
+    assert [row["text"] for row in rows] == [forgetful(LONG[:end]) for end in range(3, 72, 2)]
+    assert masked(rows) == [text for role, text in LONG if role == "assistant"]
 
+
+def test_a_template_that_numbers_turns_gets_true_prefixes(spark):
+    def numbering(turns) -> str:
+        return "".join(f"{number}. {role}: {text}\n" for number, (role, text) in enumerate(turns))
+
+    assert "".join(row["text"] for row in formatted_rows(spark, LONG, numbering)) == numbering(LONG)
+
+
+def test_a_template_declared_turn_local_is_rendered_in_parts_and_may_not_rewrite(spark):
+    rows = formatted_rows(spark, LONG, lambda turns: render(turns).upper(), turn_local=True)
+    assert len(rows) == 3 and "".join(row["text"] for row in rows) == render(LONG).upper()
+    with pytest.raises(PythonException, match="not turn_local"):
+        formatted_rows(spark, LONG, forgetful, turn_local=True)
+
+
+def test_a_template_that_drops_earlier_reasoning_is_detected(spark):
     said = [("user", "2+2?"), ("assistant", "(add) 4"), ("user", "Twice?"), ("assistant", "(double) 8")]
     turns = documents(spark, [(1, number, *turn) for number, turn in enumerate(said)], TURNS)
     rows = format_conversations(turns, forgetful).orderBy("first_turn").toArrow().to_pylist()
