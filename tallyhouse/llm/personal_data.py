@@ -1,6 +1,7 @@
 """Finding and masking personal data: what checked patterns find, and what a character tagger adds to that."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from itertools import cycle, islice
 from random import Random
 
@@ -21,9 +22,6 @@ _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _FOUND = "array<struct<kind: string, start: bigint, end: bigint, base: boolean>>"
 _EXAMPLES = f"struct<text: string, spans: {_SPANS}>"
 
-# No address, number or key is shorter.
-_SHORTEST_SPAN = 7
-
 
 def fit_tagger(
     docs: DataFrame, spans: str | None = None, *, sample_windows: int = 8000, steps: int = 400
@@ -53,14 +51,18 @@ def fit_tagger(
         for row in islice(cycle(drawn.to_pylist()), sample_windows // 2):
             text, moved = varied(row["text"], labels(row), random)
             examples.append(_window(text, moved, random.choice(moved or [None]), TRAINING_CHARS, random))
-    return SpanTagger.fit(examples, steps=steps)
+    shortest = dict(windows.selectExpr("inline(spans)").groupBy("kind").agg(F.expr("min(`end` - start)")).collect())
+    for kind, start, end in (span for _, labelled in examples for span in labelled):
+        shortest[kind] = min(shortest.get(kind, end - start), end - start)
+    return replace(SpanTagger.fit(examples, steps=steps), shortest=tuple(shortest.items()))
 
 
 def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and ``spans`` of code points, by kind and then by start.
 
     Those marked ``base`` come from the patterns and always stay. The tagger's are added unless one of those holds
-    them. Null and empty texts have no spans.
+    them, or they are shorter than every span of their kind that ``fit_tagger`` saw.
+    Null and empty texts have no spans.
     """
     result = to_arrow_type(DataType.fromDDL(_FOUND))
     return docs.select("doc_id", per_text(lambda texts: pa.array(_found(texts, tagger), result), _FOUND).alias("spans"))
@@ -80,14 +82,12 @@ def with_personal_data_masked(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
 
 def _found(texts: pa.Array, tagger: SpanTagger) -> list[list[tuple]]:
     kinds, found = [*BASE_KINDS, *tagger.kinds], []
+    shortest = dict(tagger.shortest)
     for text, tagged in zip(texts.to_pylist(), tagger.tag(texts), strict=True):
         base = base_spans(text)
         known = {place for span in base for place in range(span.start, span.end)}
-        added = [
-            span
-            for span in tagged
-            if span.end - span.start >= _SHORTEST_SPAN and not known.issuperset(range(span.start, span.end))
-        ]
+        likely = [span for span in tagged if span.end - span.start >= shortest.get(span.kind, 0)]
+        added = [span for span in likely if not known.issuperset(range(span.start, span.end))]
         spans = [*((*span, True) for span in base), *((*span, False) for span in added)]
         found.append(sorted(spans, key=lambda span: (kinds.index(span[0]), *span[1:])))
     return found

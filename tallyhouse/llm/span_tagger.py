@@ -45,6 +45,7 @@ class SpanTagger:
 
     kinds: list[str]
     weights: Weights
+    shortest: tuple[tuple[str, int], ...] = ()
 
     @classmethod
     def fit(cls, examples: Sequence[tuple[str, Sequence[Span]]], *, hidden: int = 12, steps: int = 400) -> "SpanTagger":

@@ -114,6 +114,22 @@ def test_any_labelled_kind_can_be_learned(spark):
     assert np.mean([found == due for found, due in zip(tagger.tag(pa.array(texts)), spans, strict=True)]) > 0.9
 
 
+def test_short_spans_are_returned_and_masked(spark):
+    # The names are made up for the test.
+    def named(seed: int, name: str) -> tuple[str, list[Span]]:
+        before = f"{prose(seed, 3).lower()[:25]} Dr. "
+        return f"{before}{name} {prose(seed + 1, 3).lower()[:25]}", [Span("name", len(before), len(before) + len(name))]
+
+    names = ["Li", "Ana", "Smith"]
+    tagger = SpanTagger.fit([named(seed, names[seed % 3]) for seed in range(100, 400)], steps=120)
+    examples = [named(key, name) for key, name in enumerate(names)]
+    docs = documents(spark, [(key, text) for key, (text, _) in enumerate(examples)])
+    found = personal_data.find_personal_data(docs, tagger).selectExpr("doc_id", "inline(spans)")
+    assert tuples(found) == [(key, *span, False) for key, (_, (span,)) in enumerate(examples)]
+    masked = personal_data.with_personal_data_masked(docs, tagger).select("doc_id", "text")
+    assert tuples(masked) == [(key, named(key, "[NAME]")[0]) for key in range(3)]
+
+
 def test_without_labels_the_patterns_still_work(spark):
     nothing = documents(spark, [])
     tagger = personal_data.fit_tagger(nothing)
