@@ -42,13 +42,13 @@ class Partitioning:
 
     def of_rows(self) -> Column:
         """Each row's partition. The column may not be null."""
-        if self.id_bits is None:
-            return F.year(self.column) * 100 + F.month(self.column)
-        return F.shiftright(F.col(self.column).cast("bigint"), self.id_bits)
+        return self.of(F.col(self.column))
 
-    def of_value(self, value: date | int) -> int:
-        """The partition of one value."""
-        return value.year * 100 + value.month if self.id_bits is None else value >> self.id_bits
+    def of(self, value: Column) -> Column:
+        """The partition of a value of the column."""
+        if self.id_bits is None:
+            return F.year(value) * 100 + F.month(value)
+        return F.shiftright(value.cast("bigint"), self.id_bits)
 
 
 @dataclass(frozen=True)
@@ -102,8 +102,11 @@ class StoredTable:
 
     def read_between(self, column: str, low: date | int, high: date | int) -> DataFrame:
         """The rows with ``column`` from ``low`` to ``high``. If it partitions the table, no other folder is opened."""
-        by = self.partitioning
-        partitions = range(by.of_value(low), by.of_value(high) + 1) if by and by.column == column else None
+        by, partitions = self.partitioning, None
+        if by and by.column == column:
+            # The expression that placed the rows also places the bounds. Over a literal row, that starts no job.
+            ((first, last),) = self._spark.sql("VALUES (0)").select(by.of(F.lit(low)), by.of(F.lit(high))).collect()
+            partitions = range(first, last + 1)
         return self.read(partitions).where(F.col(column).between(low, high))
 
     def read_last_write(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reading the model from every format, and storing tables safely."""
 
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -96,6 +97,16 @@ def test_rewritten_partitions_become_unused_and_the_others_stay(spark, tmp_path)
     assert tuples(table.read_between("id", 3, 7)) == [(3,), (7,)] and tuples(table.read_last_write()) == [(7,), (8,)]
 
 
+def test_bounds_fall_in_the_same_partitions_as_rows(at_scale, tmp_path):
+    # In the session's time zone, the first hours of April in UTC still belong to March.
+    low, high = datetime(2025, 4, 1, 1, tzinfo=UTC), datetime(2025, 4, 9, tzinfo=UTC)
+    rows = at_scale.createDataFrame([(1, low), (2, high), (3, high.replace(month=5))], "id int, at timestamp")
+    table = StoredTable(at_scale, tmp_path, "t").replace(rows, partitioning=Partitioning("at"))
+    found = table.read_between("at", low, high)
+    assert tuples(found.select("id")) == [(1,), (2,)]
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"part=202503", "part=202504"}
+
+
 def test_a_run_releases_its_own_scratch_data_and_no_other(spark):
     earlier = scratch_table(spark.range(3))
     with pytest.raises(ZeroDivisionError), scratch_space(spark):
