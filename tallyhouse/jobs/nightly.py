@@ -10,14 +10,17 @@ from tallyhouse.jobs.changes import changes_after, model_state
 from tallyhouse.jobs.feeds import customer_feed_upsert, line_feed_upsert, order_feed_merge
 from tallyhouse.jobs.load import extend_calendar, star_full_load
 from tallyhouse.jobs.sheet import TOTALS, fold_orders
+from tallyhouse.operators.bitmaps import ChangedKeys, PackedKeys
 from tallyhouse.operators.patterns import stacked, with_match
 from tallyhouse.plans.sales import is_delivered
-from tallyhouse.runtime import broadcast_if_small, checkpoint, concurrently, target_folder
+from tallyhouse.runtime import checkpoint, concurrently, target_folder
 from tallyhouse.sources import schema
 from tallyhouse.sources.schema import Period
 from tallyhouse.sources.star import Source, Star
 from tallyhouse.sources.tables import Partitioning, StoredTable
 
+_SALE = ("month", "pedido_id", "linea", "importe_neto AS net")
+
 
 def nightly_star_update(
     spark: SparkSession, source: Source, *, target: str | None = None, period: Period = schema.CALENDAR_PERIOD
@@ -51,8 +54,7 @@ def monthly_sales_restatement(
     source, target = Star.open(spark, source), target_folder(spark, target)
     loaded, reported = _load_once(source, target, period), StoredTable(spark, target, "reported_sales")
     if not reported.exists:
-        by_month = _sales(loaded.orders, loaded.lines).repartitionByRange("month", "pedido_id")
-        reported.replace(by_month, partitioning=Partitioning("month"), **model_state(loaded))
+        reported.replace(_all_sales(loaded), partitioning=Partitioning("month"), **model_state(loaded))
 
     model, explanation = _with_feeds_applied(source, target, period), StoredTable(spark, target, "sales_restatement")
     if explanation.exists and reported.notes == model_state(model):
@@ -60,8 +62,8 @@ def monthly_sales_restatement(
 
     before, after = reported.read(), [model.orders, model.lines]
     if reported.notes["load"] == model_state(model)["load"]:
-        changed = broadcast_if_small(changes_after(model, reported.notes["change"]).select("pedido_id").distinct())
-        before, *after = (rows.join(changed, "pedido_id", "left_semi") for rows in (before, *after))
+        changed = changes_after(model, reported.notes["change"]).select("pedido_id").distinct()
+        before, *after = map(ChangedKeys(changed, "pedido_id").matching, (before, *after))
     key = ["month", "pedido_id", "linea"]
     kind = first_match({"added": F.isnull("net_before"), "removed": F.isnull("net_after")}, "corrected")
     differences = (
@@ -75,8 +77,7 @@ def monthly_sales_restatement(
 
     # The months are switched last: until then, a restart finds the same differences again.
     months = reported.partitions_of(differences)
-    outdated = broadcast_if_small(differences.select(key), differences.count())
-    kept = reported.read(months).join(outdated, key, "left_anti")
+    kept = ChangedKeys(differences.select(key), "pedido_id", differences.count()).others(reported.read(months))
     restated = differences.where("kind <> 'removed'").selectExpr(*key, "net_after AS net")
     reported.rewrite(months, kept.unionByName(restated), **model_state(model))
     return explanation.read()
@@ -124,8 +125,19 @@ def _checked_counts(model: Star) -> DataFrame:
 
 
 def _sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    sold = lines.join(orders.where(is_delivered()), "pedido_id")
-    return sold.select(month_start("fecha").alias("month"), "pedido_id", "linea", F.col("importe_neto").alias("net"))
+    return lines.join(_delivery_months(orders), "pedido_id").selectExpr(*_SALE)
+
+
+def _all_sales(model: Star) -> DataFrame:
+    """The model's sales, ready to be stored by month. While the packed orders can be broadcast, no line is shuffled."""
+    months = PackedKeys(_delivery_months(model.orders), "pedido_id")
+    sold = months.join(model.lines).selectExpr(*_SALE)
+    # A shuffled join leaves some of every month in every task, and each would write a small file for it.
+    return sold if months.is_broadcast else sold.hint("rebalance", "month")
+
+
+def _delivery_months(orders: DataFrame) -> DataFrame:
+    return orders.where(is_delivered()).select("pedido_id", month_start("fecha").alias("month"))
 
 
 def _explained(reported: DataFrame, differences: DataFrame) -> DataFrame:

@@ -9,8 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.operators.patterns import with_match
-from tallyhouse.runtime import checkpoint, fits_broadcast, scratch_table
+from tallyhouse.runtime import BROADCAST_ROWS, broadcast_if_small, checkpoint, fits_broadcast, limit, scratch_table
+
+# With this many keys to a word, about one in a hundred other keys passes a sieve.
+_KEYS_PER_WORD = 4
 
 
 class PackedKeys:
@@ -50,6 +54,41 @@ class PackedKeys:
         )
 
 
+class ChangedKeys:
+    """The ``keys`` of a batch of changes, to part a far larger table by them without shuffling it.
+
+    Few keys are broadcast. Of many, a sieve is: a Bloom filter of their whole-number column ``by``, with no more
+    words than may be broadcast. Only the rows that pass it are shuffled, and they meet the keys themselves, so the
+    result is exact however full the sieve is. Without a ``row_count`` the keys are counted.
+    """
+
+    def __init__(self, keys: DataFrame, by: str, row_count: int | None = None):
+        if row_count is None:
+            keys = checkpoint(keys)
+            row_count = keys.count()
+        self._keys, self._sieve = broadcast_if_small(keys, row_count), None
+        if not fits_broadcast(keys.sparkSession, row_count):
+            words = max(min(row_count // _KEYS_PER_WORD, limit(keys.sparkSession, BROADCAST_ROWS)), 1)
+            hashed = F.xxhash64(F.col(by).cast("bigint"))
+            word = F.pmod(F.shiftright(hashed, 18), words)
+            bits = _bit(hashed).bitwiseOR(_bit(F.shiftright(hashed, 6))).bitwiseOR(_bit(F.shiftright(hashed, 12)))
+            sieve = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+            self._sieve = F.broadcast(checkpoint(sieve))
+            self._passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that have one of the keys."""
+        return self._candidates(rows).join(self._keys, self._keys.columns, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that have none of the keys. They may be read twice, so they should be stored data."""
+        missed = self._candidates(rows).join(self._keys, self._keys.columns, "left_anti")
+        return missed if self._sieve is None else missed.unionByName(rows.join(self._sieve, self._passes, "left_anti"))
+
+    def _candidates(self, rows: DataFrame) -> DataFrame:
+        return rows if self._sieve is None else rows.join(self._sieve, self._passes, "left_semi")
+
+
 def has_repeated_keys(rows: DataFrame, key: Sequence[str]) -> bool:
     """Whether any key stands on several rows, which leaves a run of its first column with fewer bits than rows."""
     first, *others = key
@@ -65,5 +104,5 @@ def _run(key: str) -> Column:
     return F.shiftright(key, 6)
 
 
-def _bit(key: str) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(key).bitwiseAND(63).cast("int"))
+def _bit(key: ColumnOrName) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), as_column(key).bitwiseAND(63).cast("int"))

@@ -10,6 +10,7 @@ A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Container, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.runtime import PARTITION_IDS, limit, shuffle_partitions
+from tallyhouse.runtime import PARTITION_IDS, SORTED_SPLIT_BYTES, limit, shuffle_partitions, small_splits
 from tallyhouse.sources.files import Folder
 
 # The column that holds the rule a quarantined row broke.
@@ -25,6 +26,9 @@ BROKEN_RULE = "broken_rule"
 
 _PARTITION = "part"
 
+# Every change rewrites whole partitions and keeps the old ones, so small files count for more than a fast codec.
+_CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -187,7 +191,10 @@ class StoredTable:
         write = f"data-{uuid.uuid4().hex}"
         if partitioning:
             rows, partition_by = rows.withColumn(_PARTITION, partitioning.of_rows()), [_PARTITION]
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=list(partition_by) or None)
+        # Each task sorts its rows by folder. It reads whole row groups, so those must fit the splits of a rewrite.
+        writer = rows.write.option("parquet.block.size", limit(rows.sparkSession, SORTED_SPLIT_BYTES) // 2)
+        with small_splits(rows.sparkSession) if partition_by else nullcontext():
+            writer.parquet(f"{self.path}/{write}", partitionBy=list(partition_by) or None, compression=_CODEC)
         return write, self._partitions_in(write) if partitioning else [write]
 
     def _partitions_in(self, folder: str) -> list[str]:
