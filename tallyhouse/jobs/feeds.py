@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import rounded
-from tallyhouse.jobs.changes import log_changes
+from tallyhouse.jobs.changes import changes_after, last_change, log_changes
 from tallyhouse.operators.amounts import AMOUNTS, amount_rules, with_amounts
 from tallyhouse.operators.bitmaps import PackedKeys
 from tallyhouse.operators.constraints import Parents, checked, with_defaults
-from tallyhouse.operators.patterns import latest_per_key
+from tallyhouse.operators.patterns import latest_per_key, stacked
 from tallyhouse.operators.spines import day_spine
 from tallyhouse.runtime import broadcast_if_small, checkpoint, concurrently, target_folder
 from tallyhouse.sources import schema
@@ -41,11 +41,17 @@ def customer_feed_upsert(spark: SparkSession, source: Source, *, target: str | N
 
 
 def order_feed_merge(
-    spark: SparkSession, source: Source, *, target: str | None = None, period: Period = schema.CALENDAR_PERIOD
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: str | None = None,
+    period: Period = schema.CALENDAR_PERIOD,
+    with_lines: bool = True,
 ) -> DataFrame:
     """Merge new, changed and deleted orders, and return every order of the merged table.
 
-    The line table is written too, without the lines of deleted orders.
+    The line table is written too, without the lines of deleted orders. If ``line_feed_upsert`` follows on the same
+    stored model, turn ``with_lines`` off: it then drops those lines, and the table is rewritten only once.
     """
     star, target, feed = Star.open(spark, source), target_folder(spark, target), schema.ORDER_FEED
     parents = {
@@ -66,8 +72,7 @@ def order_feed_merge(
         gone = _lines_near(star, deleted).join(deleted, "pedido_id", "left_semi")
         _store(star, target, schema.LINES, deleted, gone.limit(0), gone)
 
-    orders, _ = concurrently(spark, store_orders, store_lines)
-    return orders
+    return concurrently(spark, store_orders, store_lines)[0] if with_lines else store_orders()
 
 
 def line_feed_upsert(
@@ -77,6 +82,7 @@ def line_feed_upsert(
 
     A line may arrive before its order is merged, so with ``announced_orders`` an order that only a message names
     counts as known. Without, such a line waits in quarantine. The changed lines are also stored as ``line_changes``.
+    The same rewrite drops the lines that a stored model still holds of orders that its feed has deleted.
     """
     star, target, feed = Star.open(spark, source), target_folder(spark, target), schema.LINE_FEED
     messages = with_amounts(with_defaults(star.table(feed.name), feed.target))
@@ -90,7 +96,8 @@ def line_feed_upsert(
     net_change = rounded(F.col("new.importe_neto") - F.zeroifnull("old.importe_neto"), 2).alias("net_change")
     report = StoredTable(spark, target, "line_changes").replace(changes.select("new.*", _outcome(), net_change))
     orders = broadcast_if_small(changes.where(_DIFFERS).select("pedido_id").distinct())
-    _merge(star, target, feed.target, changes, star.orders.join(orders, "pedido_id", "left_semi"))
+    touched = star.orders.join(orders, "pedido_id", "left_semi")
+    _merge(star, target, feed.target, _with_deletions(changes, star), touched, through_change=last_change(star))
     return report.read()
 
 
@@ -128,24 +135,40 @@ def _changes(winners: DataFrame, stored: DataFrame, feed: FeedSpec) -> DataFrame
     return checkpoint(written.join(replaced.select(*key, row.alias("old")), key, "left"))
 
 
+def _with_deletions(changes: DataFrame, star: Star) -> DataFrame:
+    """The ``changes`` to lines, and a deletion for each line of an order that is gone since their last merge.
+
+    The log tells which orders to look for, so they are found even if a run stops and their messages are withdrawn.
+    """
+    table = star.stored_table(schema.LINES.name)
+    if not table or (seen := table.notes.get("through_change", 0)) >= last_change(star):
+        return changes
+    logged = changes_after(star, seen).select("pedido_id").dropna()
+    deleted = checkpoint(logged.join(star.orders, "pedido_id", "left_anti"))
+    gone = _lines_near(star, deleted).join(broadcast_if_small(deleted), "pedido_id", "left_semi")
+    deletions = _conformed(gone, _LINE_COLUMNS).select(*schema.LINES.key, F.struct(*_LINE_COLUMNS).alias("old"))
+    return stacked([changes, checkpoint(deletions)])
+
+
 def _lines_near(star: Star, orders: DataFrame) -> DataFrame:
     """Lines among which are all those of ``orders``. Of a stored model only their ranges are read."""
     table = star.stored_table(schema.LINES.name)
     return table.read(table.partitions_of(orders)) if table else star.lines
 
 
-def _merge(star: Star, target: str, spec: TableSpec, changes: DataFrame, touched: DataFrame) -> StoredTable:
+def _merge(star: Star, target: str, spec: TableSpec, changes: DataFrame, touched: DataFrame, **notes) -> StoredTable:
     """Log the ``touched`` orders and customers, and store the table with the changes that make a difference."""
     changes = changes.where(_DIFFERS)
     if count := changes.count():
         log_changes(touched, target)
     keys = broadcast_if_small(changes.select(*spec.key), count)
     written = changes.where("new IS NOT NULL").select("new.*")
-    return _store(star, target, spec, keys, written, changes.select(F.inline(F.array_compact(F.array("old", "new")))))
+    affected = changes.select(F.inline(F.array_compact(F.array("old", "new"))))
+    return _store(star, target, spec, keys, written, affected, **notes)
 
 
 def _store(
-    star: Star, target: str, spec: TableSpec, keys: DataFrame, written: DataFrame, affected: DataFrame
+    star: Star, target: str, spec: TableSpec, keys: DataFrame, written: DataFrame, affected: DataFrame, **notes
 ) -> StoredTable:
     """Store a table with ``written`` in place of the rows of ``keys``. ``affected`` has all rows that come or go."""
 
@@ -157,7 +180,7 @@ def _store(
     if not in_place or set(star.table(spec.name).columns) != set(written.columns):
         return table.replace(merged(star.table(spec.name)), partitioning=star.partitioning(spec))
     partitions = table.partitions_of(affected)
-    return table.rewrite(partitions, merged(table.read(partitions))) if partitions else table
+    return table.rewrite(partitions, merged(table.read(partitions)), **(table.notes | notes)) if partitions else table
 
 
 def _conformed(rows: DataFrame, columns: list[str]) -> DataFrame:

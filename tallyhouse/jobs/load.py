@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import calendar_attributes
 from tallyhouse.jobs.dashboards import semantic_layer_publish
 from tallyhouse.operators.amounts import amount_rules, with_amounts
-from tallyhouse.operators.bitmaps import PackedKeys, has_repeated_keys
+from tallyhouse.operators.bitmaps import ParentKeys, has_repeated_keys
 from tallyhouse.operators.constraints import checked, repeated_keys
 from tallyhouse.operators.patterns import stacked
 from tallyhouse.operators.spines import day_spine
@@ -86,7 +86,7 @@ def _judged(rows: DataFrame, spec: TableSpec, loaded: Star, keys_repeat: bool) -
     parents = {}
     for column, parent in spec.parents.items():
         keys = loaded.table(parent).select(column)
-        parents[parent] = PackedKeys(keys, column) if parent in _LARGE_PARENTS else keys
+        parents[parent] = ParentKeys(keys, column) if parent in _LARGE_PARENTS else keys
     return checked(rows, spec, parents, extra_rules=rules).drop("copies")
 
 

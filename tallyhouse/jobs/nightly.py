@@ -99,7 +99,7 @@ def _with_feeds_applied(feeds: Star, target: str, period: Period) -> Star:
 
     extend_calendar(spark, target, period)
     customer_feed_upsert(spark, model(), target=target)
-    order_feed_merge(spark, model(), target=target, period=period)
+    order_feed_merge(spark, model(), target=target, period=period, with_lines=False)
     line_feed_upsert(spark, model(), target=target, announced_orders=False)
     return model()
 

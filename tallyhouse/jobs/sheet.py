@@ -10,7 +10,7 @@ from tallyhouse.jobs.changes import changes_after, last_change
 from tallyhouse.operators.bitmaps import PackedKeys
 from tallyhouse.plans import sales
 from tallyhouse.plans.customers import customer_360, lifetime_figures, sheet_rows
-from tallyhouse.runtime import broadcast_if_small, checkpoint, target_folder
+from tallyhouse.runtime import broadcast_if_small, checkpoint, small_splits, target_folder
 from tallyhouse.sources.schema import LINES, ORDERS, OUTCOME, SHEET_TABLE
 from tallyhouse.sources.star import Source, Star
 from tallyhouse.sources.tables import StoredTable
@@ -27,7 +27,7 @@ def refresh_customer_360(spark: SparkSession, source: Source, *, target: str | N
     """
     star, sheet = Star.open(spark, source), StoredTable(spark, target_folder(spark, target), SHEET_TABLE)
     held = {"through_change": last_change(star), "through_order": _last_order(star)}
-    return sheet.replace(customer_360(spark, star).select("*", _refreshed_at()), **held).read().drop("refreshed_at")
+    return _replaced(sheet, customer_360(spark, star).select("*", _refreshed_at()), **held).drop("refreshed_at")
 
 
 def stored_sheet(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -107,7 +107,13 @@ def fold_orders(star: Star, target: str, *, through_order: int | None = None) ->
         touched = buyers.union(changes_after(star, seen).select("cliente_id")).distinct()
         figures = _with_customers_recomputed(sheet.read(), so_far, broadcast_if_small(touched))
     rows = sheet_rows(so_far, figures, _refreshed_at(), OUTCOME)
-    return sheet.replace(rows, through_order=through_order, through_change=through_change).read()
+    return _replaced(sheet, rows, through_order=through_order, through_change=through_change)
+
+
+def _replaced(sheet: StoredTable, rows: DataFrame, **notes) -> DataFrame:
+    """Store and return the new sheet. To collect each order's products, Spark sorts all lines that a task reads."""
+    with small_splits(rows.sparkSession):
+        return sheet.replace(rows, **notes).read()
 
 
 def _with_customers_recomputed(sheet: DataFrame, star: Star, customers: DataFrame) -> DataFrame:

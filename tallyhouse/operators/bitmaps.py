@@ -54,6 +54,18 @@ class PackedKeys:
         )
 
 
+class ParentKeys(PackedKeys):
+    """The keys of a parent table, which nearly all rows of its stored children have."""
+
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
+        """If the keys are too many to broadcast, the far fewer that ``rows`` name in vain are looked up instead."""
+        if self.is_broadcast:
+            return super().mark(rows, flag)
+        named = rows.select(self._key).dropna().distinct()
+        missing = PackedKeys(checkpoint(named.join(self._rows, self._key, "left_anti")), self._key)
+        return missing.mark(rows, flag).withColumn(flag, F.isnotnull(self._key) & ~F.col(flag))
+
+
 class ChangedKeys:
     """The ``keys`` of a batch of changes, to part a far larger table by them without shuffling it.
 

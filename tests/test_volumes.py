@@ -127,3 +127,24 @@ def test_a_restatement_shuffles_only_the_sales_of_changed_orders(session, trade,
     assert not shuffled_columns(first)
     assert "BroadcastHashJoin LeftAnti" in restated
     assert plans_of(writes, "restated_sales")[0].count("BroadcastHashJoin LeftSemi") == 3
+
+
+def test_the_lines_are_written_once_by_the_load_and_once_by_the_night(session, trade, writes):
+    assert_same_rows(run("nightly_star_update", session, trade), expected(trade, "nightly_star_update"))
+    assert len(plans_of(writes, "fact_pedido_item")) == 2
+
+
+def test_the_lines_of_a_deleted_order_go_even_if_its_message_is_withdrawn(spark, trade, empty, tmp_path):
+    run("star_full_load", spark, trade, target=tmp_path)
+    run("order_feed_merge", spark, Star.stored(spark, tmp_path).with_feeds(trade), target=tmp_path, with_lines=False)
+    assert Star.stored(spark, tmp_path).lines.count() == LINES
+    run("nightly_star_update", spark, empty, target=tmp_path)
+    assert Star.stored(spark, tmp_path).lines.count() == LINES - LINES_PER_ORDER
+
+
+def test_a_load_shuffles_no_lines_even_if_the_packed_orders_cannot_be_broadcast(session, trade, writes):
+    session.conf.set(runtime.BROADCAST_ROWS, 5)
+    star = with_small_catalogue(session, trade)
+    counts = run("star_full_load", session, star.with_tables({"fact_pedido": star.orders.where("pedido_id <> 70")}))
+    assert ("fact_pedido_item", LINES - LINES_PER_ORDER, LINES_PER_ORDER) in counts.collect()
+    assert "cantidad" not in shuffled_columns(plans_of(writes, "fact_pedido_item")[0])
