@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import listed_code
+from tallyhouse.operators.bitmaps import ChangedKeys
 from tallyhouse.operators.constraints import with_stored
 from tallyhouse.operators.patterns import stacked, with_match
 from tallyhouse.operators.spines import day_spine
+from tallyhouse.runtime import checkpoint
 from tallyhouse.sources import schema
 from tallyhouse.sources.schema import FeedSpec, Period, TableSpec
 from tallyhouse.sources.star import Source, Star
@@ -55,14 +57,14 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
 
     def incoming_keys(feed: FeedSpec) -> DataFrame:
         key = list(feed.target.key)
-        incoming = (
+        incoming = checkpoint(
             star.table(feed.name)
             .where(~feed.is_deletion())
             .dropna(subset=key)
             .groupBy(*key)
             .agg(F.count("*").alias("row_count"), F.count_distinct("mensaje_id").alias("messages"))
         )
-        stored = star.table(feed.target.name).join(incoming, key, "left_semi")
+        stored = ChangedKeys(incoming.select(key), key[0], incoming.count()).matching(star.table(feed.target.name))
         return with_stored(incoming, stored, key).select(
             F.lit(feed.name).alias("table_name"),
             F.col(key[0]).alias("key_id"),

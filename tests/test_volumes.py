@@ -148,3 +148,8 @@ def test_a_load_shuffles_no_lines_even_if_the_packed_orders_cannot_be_broadcast(
     counts = run("star_full_load", session, star.with_tables({"fact_pedido": star.orders.where("pedido_id <> 70")}))
     assert ("fact_pedido_item", LINES - LINES_PER_ORDER, LINES_PER_ORDER) in counts.collect()
     assert "cantidad" not in shuffled_columns(plans_of(writes, "fact_pedido_item")[0])
+
+
+def test_stored_keys_without_a_message_are_not_shuffled_to_find_collisions(session, trade):
+    due = expected(trade, "check_unique")
+    assert largest_shuffle(session, lambda: assert_same_rows(run("check_unique", session, trade), due)) < LINES / 5
