@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import rounded
 from tallyhouse.jobs.changes import changes_after, last_change, log_changes
 from tallyhouse.operators.amounts import AMOUNTS, amount_rules, with_amounts
-from tallyhouse.operators.bitmaps import PackedKeys
+from tallyhouse.operators.bitmaps import ChangedKeys, PackedKeys
 from tallyhouse.operators.constraints import Parents, checked, with_defaults
 from tallyhouse.operators.patterns import latest_per_key, stacked
 from tallyhouse.operators.spines import day_spine
@@ -68,9 +68,10 @@ def order_feed_merge(
         return _with_outcomes(_merge(star, target, feed.target, changes, touched), changes, feed)
 
     def store_lines() -> None:
-        deleted = broadcast_if_small(winners.where(feed.is_deletion()).select("pedido_id"), winners.count())
-        gone = _lines_near(star, deleted).join(deleted, "pedido_id", "left_semi")
-        _store(star, target, schema.LINES, deleted, gone.limit(0), gone)
+        deleted = winners.where(feed.is_deletion()).select("pedido_id")
+        keys = ChangedKeys(deleted, "pedido_id", deleted.count())
+        gone = keys.matching(_lines_near(star, deleted))
+        _store(star, target, schema.LINES, keys, gone.limit(0), gone)
 
     return concurrently(spark, store_orders, store_lines)[0] if with_lines else store_orders()
 
@@ -95,8 +96,7 @@ def line_feed_upsert(
     changes = _changes(winners, _conformed(_lines_near(star, winners), _LINE_COLUMNS), feed)
     net_change = rounded(F.col("new.importe_neto") - F.zeroifnull("old.importe_neto"), 2).alias("net_change")
     report = StoredTable(spark, target, "line_changes").replace(changes.select("new.*", _outcome(), net_change))
-    orders = broadcast_if_small(changes.where(_DIFFERS).select("pedido_id").distinct())
-    touched = star.orders.join(orders, "pedido_id", "left_semi")
+    touched = ChangedKeys(changes.where(_DIFFERS).select("pedido_id").distinct(), "pedido_id").matching(star.orders)
     _merge(star, target, feed.target, _with_deletions(changes, star), touched, through_change=last_change(star))
     return report.read()
 
@@ -127,10 +127,10 @@ def _winners(valid: DataFrame, feed: FeedSpec) -> DataFrame:
 def _changes(winners: DataFrame, stored: DataFrame, feed: FeedSpec) -> DataFrame:
     """Each key with a message, with its whole row as ``old`` and ``new``; null before an insert and after a deletion.
 
-    If the keys are few they are broadcast, and the stored table is not shuffled at all.
+    If the keys are few, the stored table is not shuffled at all, and otherwise only the rows that may have one.
     """
     key, row = list(feed.target.key), F.struct(*stored.columns)
-    replaced = stored.join(broadcast_if_small(winners.select(key), winners.count()), key, "left_semi")
+    replaced = ChangedKeys(winners.select(key), key[0], winners.count()).matching(stored)
     written = winners.select(*key, F.when(~feed.is_deletion(), row).alias("new"))
     return checkpoint(written.join(replaced.select(*key, row.alias("old")), key, "left"))
 
@@ -145,7 +145,7 @@ def _with_deletions(changes: DataFrame, star: Star) -> DataFrame:
         return changes
     logged = changes_after(star, seen).select("pedido_id").dropna()
     deleted = checkpoint(logged.join(star.orders, "pedido_id", "left_anti"))
-    gone = _lines_near(star, deleted).join(broadcast_if_small(deleted), "pedido_id", "left_semi")
+    gone = ChangedKeys(deleted, "pedido_id").matching(_lines_near(star, deleted))
     deletions = _conformed(gone, _LINE_COLUMNS).select(*schema.LINES.key, F.struct(*_LINE_COLUMNS).alias("old"))
     return stacked([changes, checkpoint(deletions)])
 
@@ -161,19 +161,19 @@ def _merge(star: Star, target: str, spec: TableSpec, changes: DataFrame, touched
     changes = changes.where(_DIFFERS)
     if count := changes.count():
         log_changes(touched, target)
-    keys = broadcast_if_small(changes.select(*spec.key), count)
+    keys = ChangedKeys(changes.select(*spec.key), spec.key[0], count)
     written = changes.where("new IS NOT NULL").select("new.*")
     affected = changes.select(F.inline(F.array_compact(F.array("old", "new"))))
     return _store(star, target, spec, keys, written, affected, **notes)
 
 
 def _store(
-    star: Star, target: str, spec: TableSpec, keys: DataFrame, written: DataFrame, affected: DataFrame, **notes
+    star: Star, target: str, spec: TableSpec, keys: ChangedKeys, written: DataFrame, affected: DataFrame, **notes
 ) -> StoredTable:
     """Store a table with ``written`` in place of the rows of ``keys``. ``affected`` has all rows that come or go."""
 
     def merged(stored: DataFrame) -> DataFrame:
-        return _conformed(stored.join(keys, keys.columns, "left_anti"), written.columns).unionByName(written)
+        return _conformed(keys.others(stored), written.columns).unionByName(written)
 
     table, source = StoredTable(star.spark, target, spec.name), star.stored_table(spec.name)
     in_place = source and table.exists and source.folders == table.folders

@@ -153,3 +153,11 @@ def test_a_load_shuffles_no_lines_even_if_the_packed_orders_cannot_be_broadcast(
 def test_stored_keys_without_a_message_are_not_shuffled_to_find_collisions(session, trade):
     due = expected(trade, "check_unique")
     assert largest_shuffle(session, lambda: assert_same_rows(run("check_unique", session, trade), due)) < LINES / 5
+
+
+def test_lines_without_a_message_are_kept_without_a_shuffle(session, trade, tmp_path):
+    def upsert() -> None:
+        assert_same_rows(run("line_feed_upsert", session, trade, target=tmp_path), expected(trade, "line_feed_upsert"))
+
+    assert largest_shuffle(session, upsert) < LINES / 5
+    assert Star.stored(session, tmp_path).lines.count() == LINES
