@@ -108,7 +108,7 @@ def sales_mart_publish(
     _check_database(database, target)
     star, target = Star.open(spark, source), target_folder(spark, target)
     wide, calendar = (StoredTable(spark, target, f"mart_{name}") for name in ("sales_wide", schema.CALENDAR_TABLE))
-    by_month = sales_wide(spark, star).hint("rebalance", "anio_mes").sortWithinPartitions("anio_mes", "fecha")
+    by_month = sales_wide(spark, star, by_month=True).sortWithinPartitions("anio_mes", "fecha")
     concurrently(
         spark,
         lambda: wide.replace(by_month, partition_by=["anio_mes"]),

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import HOLIDAYS, calendar_attributes, month_start
 from tallyhouse.operators.amounts import with_amounts
-from tallyhouse.operators.patterns import side_by_side
+from tallyhouse.operators.bitmaps import PackedKeys
+from tallyhouse.operators.patterns import side_by_side, stacked
+from tallyhouse.runtime import broadcast_if_small, task_count
+from tallyhouse.sources.schema import LINES
 from tallyhouse.sources.star import Source, Star
 
 WIDE_COLUMNS = """
@@ -30,18 +33,24 @@ def calendar_dim(spark: SparkSession, source: Source, *, holidays: Sequence[str]
     return days.withColumns(calendar_attributes("fecha", holidays))
 
 
-def sales_wide(spark: SparkSession, source: Source) -> DataFrame:
+def sales_wide(spark: SparkSession, source: Source, *, by_month: bool = False) -> DataFrame:
     """Every line with its order, day, customer, seller, product and amounts; also the view ``sales_wide``.
 
-    Orders of every state are included, so revenue questions must filter on ``estado``.
+    Orders of every state are included, so revenue questions must filter on ``estado``. With ``by_month``, each task
+    holds a bounded run of orders by month, as a write by month needs. Rows are placed before they are made wide.
     """
     star = Star.open(spark, source)
     sellers = star.sellers.selectExpr("vendedor_id", "nombre AS vendedor", "zona AS zona_vendedor")
     products = star.products.selectExpr("producto_id", "nombre AS producto", "categoria", "subcategoria", "marca")
     # Customers join the headers, not the more numerous lines. All other text is added after the shuffle.
+    headers = star.orders.join(star.customers, "cliente_id")
+    if by_month:
+        lines = _lines_by_month(star, headers)
+        sellers, products = (broadcast_if_small(names, names.count()) for names in (sellers, products))
+    else:
+        lines = star.lines.join(headers.hint("merge"), "pedido_id")
     wide = (
-        star.lines.join(star.orders.join(star.customers, "cliente_id").hint("merge"), "pedido_id")
-        .join(sellers, "vendedor_id")
+        lines.join(sellers, "vendedor_id")
         .join(products, "producto_id")
         .withColumns(calendar_attributes("fecha"))
         .transform(with_amounts)
@@ -60,3 +69,21 @@ def row_counts(spark: SparkSession, source: Source) -> DataFrame:
         star.orders.agg(F.count("*").alias("order_count")),
         star.lines.agg(F.count("*").alias("line_count")),
     )
+
+
+def _lines_by_month(star: Star, headers: DataFrame) -> DataFrame:
+    """The lines with their ``headers``, in ranges of month and order. An order has at most 2**16 lines.
+
+    Lines learn only their month, from the packed orders. The shuffle that places them also brings them their header.
+    """
+    key, month = ["month", "pedido_id"], month_start("fecha").alias("month")
+    lines = PackedKeys(star.orders.select("pedido_id", month).distinct(), "pedido_id").join(star.lines)
+    line, header = (F.struct(*(name for name in side.columns if name not in key)) for side in (LINES, headers))
+    return (
+        stacked([lines.select(*key, line.alias("line")), headers.select(month, "pedido_id", header.alias("header"))])
+        .repartitionByRange(task_count(star.spark, star.lines.count()), *key)
+        .groupBy(*key)
+        .agg(F.collect_list("header").alias("headers"), F.collect_list("line").alias("lines"))
+        .select("pedido_id", "lines", F.inline("headers"))
+        .select(*headers.columns, F.inline("lines"))
+    )

@@ -161,3 +161,13 @@ def test_lines_without_a_message_are_kept_without_a_shuffle(session, trade, tmp_
 
     assert largest_shuffle(session, upsert) < LINES / 5
     assert Star.stored(session, tmp_path).lines.count() == LINES
+
+
+def test_the_mart_is_placed_by_month_before_its_rows_are_made_wide(session, trade, writes, tmp_path):
+    session.conf.set(runtime.TASK_ROWS, 400)
+    assert_same_rows(run("sales_mart_publish", session, trade, target=tmp_path), expected(trade, "sales_mart_publish"))
+    (plan,) = plans_of(writes, "mart_sales_wide")
+    assert not shuffled_columns(plan) & {"producto", "marca", "vendedor", "nombre_mes", "importe_neto"}
+    wide = StoredTable(session, tmp_path, "mart_sales_wide").read()
+    assert_same_rows(wide, expected(trade, "sales_wide"))
+    assert 15 <= len(wide.inputFiles()) <= 17
