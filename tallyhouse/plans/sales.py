@@ -20,6 +20,7 @@ from tallyhouse.functions.money import subtotal_cents, sum_cents, sum_subtotals
 from tallyhouse.operators.amounts import with_cents
 from tallyhouse.operators.bitmaps import PackedKeys
 from tallyhouse.operators.patterns import with_match
+from tallyhouse.runtime import spread
 from tallyhouse.sources.star import Star, shared
 
 # Lifetime figures are spread over this many months to give a monthly impact.
@@ -28,6 +29,9 @@ HISTORY_MONTHS = 24
 # A customer without a purchase for more than this many days is dormant.
 DORMANT_DAYS = 75
 
+# When tasks are sized, an order with its lines counts as this many rows.
+_ROWS_PER_ORDER = 4
+
 # The money figures of the totals, and the columns of cents that they sum.
 _MONEY = {"gross": "gross_cents", "revenue": "net_cents", "margin": "margin_cents"}
 _LINE_FIELDS = ("producto_id", "known_product", "cantidad", "price_cents", "discount_mils", "net_cents", "margin_cents")
@@ -63,6 +67,15 @@ def catalogue(star: Star) -> DataFrame:
     return star.products.select("producto_id", F.col("nombre").alias("producto"), "categoria")
 
 
+def gathered_by_order(star: Star, lines: DataFrame) -> DataFrame:
+    """The star's ``lines``, ready to be collected into an array per order.
+
+    Spark collects by sorting. Left to itself, it sorts all that a task reads, spills it, and shuffles bulky arrays.
+    Tasks are sized by the number of orders, which spares a pass over the lines.
+    """
+    return lines if star.is_bucketed else spread(lines, "pedido_id", row_count=star.orders.count() * _ROWS_PER_ORDER)
+
+
 @shared
 def order_book(star: Star) -> DataFrame:
     """One row per delivered order with lines: all of them as ``items``, and the sums over those of known products.
@@ -72,7 +85,7 @@ def order_book(star: Star) -> DataFrame:
     known = F.col("known_product")
     summed = {name: F.sum(F.when(known, F.col(name))) for name in ("units", "discount_mils", *_MONEY.values())}
     return (
-        _marked_lines(star)
+        with_cents(gathered_by_order(star, _marked_lines(star)))
         .withColumn("units", F.col("cantidad"))
         .groupBy("pedido_id")
         .agg(F.collect_list(F.struct(*_LINE_FIELDS)).alias("items"), F.count_if(known).alias("lines"), *aliased(summed))
@@ -85,7 +98,7 @@ def delivered_lines(star: Star) -> DataFrame:
     if star.is_sharing:
         return order_book(star).select("fecha", "cliente_id", "canal", "known_seller", F.inline("items"))
     orders = with_match(delivered_orders(star), star.sellers, "vendedor_id", "known_seller")
-    return _marked_lines(star).join(orders, "pedido_id")
+    return with_cents(_marked_lines(star)).join(orders, "pedido_id")
 
 
 def order_sales(star: Star, *figures: Column) -> DataFrame:
@@ -194,7 +207,7 @@ def product_month_sales(star: Star) -> DataFrame:
 
 
 def _marked_lines(star: Star) -> DataFrame:
-    return with_match(with_cents(star.lines), star.products, "producto_id", "known_product")
+    return with_match(star.lines, star.products, "producto_id", "known_product")
 
 
 def _marked_orders(star: Star) -> DataFrame:

@@ -39,6 +39,7 @@ class Star:
 
     The class methods cover the usual places. ``Star(spark, frames.get)`` takes a dict of DataFrames from anywhere.
     ``stored_table(name)`` gives the stored table behind a name, if there is one, whose partitions can be read alone.
+    Lines that are ``bucketed`` are left where they lie when they are grouped by order.
     """
 
     def __init__(
@@ -48,11 +49,13 @@ class Star:
         stored_table: Callable[[str], StoredTable | None] = lambda name: None,
         *,
         sharing: bool = False,
+        bucketed: bool = False,
     ):
         self.spark = spark
         self.table = cache(open_table)
         self.stored_table = stored_table
         self.is_sharing = sharing
+        self.is_bucketed = bucketed
         self._results: dict[tuple, DataFrame] = {}
         self._locks: dict[tuple, threading.Lock] = {}
 
@@ -78,7 +81,7 @@ class Star:
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str) -> "Star":
         """The star whose tables or views lie in a ``database`` of the session's catalog."""
-        return cls(spark, lambda name: spark.table(f"{database}.{name}"))
+        return cls(spark, lambda name: spark.table(f"{database}.{name}"), bucketed=True)
 
     @property
     def sellers(self) -> DataFrame:
@@ -122,7 +125,9 @@ class Star:
 
     def sharing(self) -> "Star":
         """This star for a run of several reports, which then compute each ``@shared`` result only once."""
-        return self if self.is_sharing else Star(self.spark, self.table, self.stored_table, sharing=True)
+        if self.is_sharing:
+            return self
+        return Star(self.spark, self.table, self.stored_table, sharing=True, bucketed=self.is_bucketed)
 
     def result_of(self, build: Callable[..., DataFrame], *arguments: Hashable) -> DataFrame:
         """``build(self, *arguments)``: lazy as a rule, but written once and remembered by a sharing star."""
@@ -138,7 +143,12 @@ class Star:
         def owner(name: str) -> Star:
             return other if name in names else self
 
-        return Star(self.spark, lambda name: owner(name).table(name), lambda name: owner(name).stored_table(name))
+        return Star(
+            self.spark,
+            lambda name: owner(name).table(name),
+            lambda name: owner(name).stored_table(name),
+            bucketed=owner(schema.LINES.name).is_bucketed,
+        )
 
 
 Source = str | os.PathLike | Star

@@ -86,7 +86,7 @@ def largest_shuffle(session: SparkSession, work: Callable[[], object]) -> int:
     return max(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
 
 
-def with_small_catalogue(session: SparkSession, source: str) -> Star:
+def with_small_catalogue(session: SparkSession, source: Source) -> Star:
     star = Star.open(session, source)
     return star.with_tables({"dim_producto": star.products.hint("broadcast")})
 
@@ -171,3 +171,24 @@ def test_the_mart_is_placed_by_month_before_its_rows_are_made_wide(session, trad
     wide = StoredTable(session, tmp_path, "mart_sales_wide").read()
     assert_same_rows(wide, expected(trade, "sales_wide"))
     assert 15 <= len(wide.inputFiles()) <= 17
+
+
+def assert_lines_are_collected_after_their_shuffle(writes: list[tuple[str, str]]) -> None:
+    """The order book was made by the six tasks that its rows call for, from lines without their derived amounts."""
+    (plan,) = (plan for _, plan in writes if "collect_list" in plan and "precio_unitario" in plan)
+    assert re.search(r"hashpartitioning\(pedido_id#\w+, 6\), REPARTITION_BY_NUM", plan)
+    assert not shuffled_columns(plan) & {"buf", "net_cents"}
+
+
+def test_a_report_run_collects_lines_after_their_shuffle(session, trade, writes):
+    session.conf.set(runtime.TASK_ROWS, 400)
+    run("analysis_report_run", session, with_small_catalogue(session, trade), report_sets="kpis")
+    assert_lines_are_collected_after_their_shuffle(writes)
+
+
+def test_bucketed_lines_are_collected_where_they_lie(session, trade, writes, tmp_path):
+    run("warehouse_publish", session, trade, target=tmp_path, database="gathered", buckets=2)
+    star = Star.in_catalog(session, "gathered")
+    run("analysis_report_run", session, with_small_catalogue(session, star), report_sets="kpis")
+    (plan,) = (plan for _, plan in writes if "collect_list" in plan and "precio_unitario" in plan)
+    assert not shuffled_columns(plan) & {"buf", "items", "cantidad"}
