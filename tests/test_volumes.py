@@ -192,3 +192,10 @@ def test_bucketed_lines_are_collected_where_they_lie(session, trade, writes, tmp
     run("analysis_report_run", session, with_small_catalogue(session, star), report_sets="kpis")
     (plan,) = (plan for _, plan in writes if "collect_list" in plan and "precio_unitario" in plan)
     assert not shuffled_columns(plan) & {"buf", "items", "cantidad"}
+
+
+def test_an_export_collects_lines_after_their_shuffle(session, trade, writes):
+    session.conf.set(runtime.TASK_ROWS, 400)
+    exported = run("ranked_lists_export", session, with_small_catalogue(session, trade), lists="abc_customers")
+    assert exported.count() == expected(trade, "abc_customers").num_rows
+    assert_lines_are_collected_after_their_shuffle(writes)
