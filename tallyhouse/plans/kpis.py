@@ -28,6 +28,7 @@ from tallyhouse.operators.patterns import merge_spans
 from tallyhouse.operators.quantiles import values_at_positions
 from tallyhouse.operators.ranking import with_tied_places
 from tallyhouse.plans import sales
+from tallyhouse.runtime import spread
 from tallyhouse.sources.schema import ORDERS
 from tallyhouse.sources.star import Source, Star
 
@@ -230,7 +231,7 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     per_order = (
         with_cents(star.lines)
         .join(sales.catalogue(star), "producto_id")
-        .repartition("pedido_id")
+        .transform(spread, "pedido_id", row_count=star.lines.count())
         .withColumn("categoria", _itself_and_total("categoria"))
         .groupBy("pedido_id", "categoria")
         .agg(F.sum("cantidad").alias("units"), *sums("net_cents", "margin_cents"))

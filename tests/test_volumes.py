@@ -199,3 +199,11 @@ def test_an_export_collects_lines_after_their_shuffle(session, trade, writes):
     exported = run("ranked_lists_export", session, with_small_catalogue(session, trade), lists="abc_customers")
     assert exported.count() == expected(trade, "abc_customers").num_rows
     assert_lines_are_collected_after_their_shuffle(writes)
+
+
+@pytest.mark.parametrize("tasks", [3, 12])
+def test_the_rollup_takes_as_many_tasks_as_its_lines_need(session, trade, writes, tasks):
+    session.conf.set(runtime.TASK_ROWS, LINES // tasks)
+    assert_same_rows(run("sales_rollup", session, trade), expected(trade, "sales_rollup"))
+    (plan,) = plans_of(writes, "sales_rollup")
+    assert re.search(rf"hashpartitioning\(pedido_id#\w+, {tasks}\), REPARTITION_BY_NUM", plan)
