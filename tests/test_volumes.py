@@ -207,3 +207,10 @@ def test_the_rollup_takes_as_many_tasks_as_its_lines_need(session, trade, writes
     assert_same_rows(run("sales_rollup", session, trade), expected(trade, "sales_rollup"))
     (plan,) = plans_of(writes, "sales_rollup")
     assert re.search(rf"hashpartitioning\(pedido_id#\w+, {tasks}\), REPARTITION_BY_NUM", plan)
+
+
+def test_the_call_lists_collect_lines_after_their_shuffle(session, trade, writes):
+    session.conf.set(runtime.TASK_ROWS, 400)
+    calls = run("seller_call_list", session, with_small_catalogue(session, trade))
+    assert_same_rows(calls, expected(trade, "seller_call_list"))
+    assert_lines_are_collected_after_their_shuffle(writes)
