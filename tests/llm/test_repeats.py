@@ -74,6 +74,15 @@ def test_a_common_passage_fills_no_bucket(at_scale):
     assert largest(segments) > 15 and largest(repeats._uncrowded(segments, 32, [2, 1], 3)) <= 3
 
 
+def test_copies_of_a_crowded_segment_are_not_cut_again(spark):
+    def added_by_cutting(copies: int) -> int:
+        rows = [(1000 * copy + key, text) for copy in range(copies) for key, text in tangled()]
+        segments = repeats._candidate_segments(repeats._texts(documents(spark, rows)), 32, 24)
+        return repeats._uncrowded(segments, 32, [2, 1], 3).count() - segments.count()
+
+    assert added_by_cutting(2) == added_by_cutting(10) > 0
+
+
 def test_odd_documents_lose_only_what_repeats(at_scale):
     rows = [*odd_rows(), (9, prose("long", 500))]
     assert removal(documents(at_scale, rows), keep_first=False) == plain_removal(rows, 400, keep_first=False)
