@@ -144,7 +144,9 @@ def test_the_lines_of_a_deleted_order_go_even_if_its_message_is_withdrawn(spark,
 
 def test_a_load_shuffles_no_lines_even_if_the_packed_orders_cannot_be_broadcast(session, trade, writes):
     session.conf.set(runtime.BROADCAST_ROWS, 5)
-    star = with_small_catalogue(session, trade)
+    # Enough for the stored product ids, but not for those of the orders.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    star = Star.open(session, trade)
     counts = run("star_full_load", session, star.with_tables({"fact_pedido": star.orders.where("pedido_id <> 70")}))
     assert ("fact_pedido_item", LINES - LINES_PER_ORDER, LINES_PER_ORDER) in counts.collect()
     assert "cantidad" not in shuffled_columns(plans_of(writes, "fact_pedido_item")[0])
