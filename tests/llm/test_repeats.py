@@ -83,6 +83,32 @@ def test_copies_of_a_crowded_segment_are_not_cut_again(spark):
     assert added_by_cutting(2) == added_by_cutting(10) > 0
 
 
+def near_copies(count: int) -> list[tuple]:
+    """Copies of one text, each with a word of its own in some place."""
+    words = prose("near", 30).split()
+    return [(n, " ".join([*words[: n % len(words)], f"<{n}>", *words[n % len(words) :]])) for n in range(count)]
+
+
+def test_parts_that_near_copies_share_are_kept_once(spark):
+    segments = repeats._candidate_segments(repeats._texts(documents(spark, near_copies(120))), 32, 24)
+    parts = repeats._uncrowded(segments, 32, [2, 1], 3).join(segments, "anchor", "left_anti")
+    kept, distinct = parts.agg(F.count("content"), F.count_distinct("anchor", "content")).first()
+    assert kept == distinct > 0
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_near_copies_lose_what_they_share(spark, keep_first):
+    rows = near_copies(120)
+    found = removal(documents(spark, rows), min_bytes=32, keep_first=keep_first, bucket_segments=3)
+    assert found == plain_removal(rows, 32, keep_first)
+
+
+def test_a_later_copy_of_a_text_is_one_span(spark):
+    text = prose(1, 100)
+    spans = repeats.repeated_spans(documents(spark, [(1, text), (2, text)]), min_bytes=32)
+    assert tuples(spans.where("key.doc_id = 2").drop("key")) == [(0, len(text.encode()), True)]
+
+
 def test_odd_documents_lose_only_what_repeats(at_scale):
     rows = [*odd_rows(), (9, prose("long", 500))]
     assert removal(documents(at_scale, rows), keep_first=False) == plain_removal(rows, 400, keep_first=False)
