@@ -35,12 +35,18 @@ def with_cents(lines: DataFrame) -> DataFrame:
     most 12 digits and a double holds 15, so this cheap conversion is exact. Amounts that fit their stored type
     stay below 10**17 in thousandths of a cent, so the arithmetic cannot overflow.
     """
-    return lines.selectExpr(
+    unit_figures = lines.selectExpr(
         "*",
         "bigint(rint(double(precio_unitario) * 100)) AS price_cents",
         "bigint(rint(double(costo_unitario) * 100)) AS cost_cents",
         "bigint(rint(double(descuento_pct) * 1000)) AS discount_mils",
-    ).withColumns(
+    )
+    return with_line_cents(unit_figures)
+
+
+def with_line_cents(lines: DataFrame) -> DataFrame:
+    """Add the three amounts of ``with_cents`` to lines that have its unit figures."""
+    return lines.withColumns(
         {
             "gross_cents": F.expr("cantidad * price_cents"),
             "net_cents": round_thousandths(F.expr("cantidad * (price_cents * (1000 - discount_mils))")),

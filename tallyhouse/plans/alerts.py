@@ -4,15 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import exact, sums
-from tallyhouse.functions.money import (
-    THOUSANDTH,
-    change_percent,
-    ratio,
-    rounded,
-    subtotal_cents,
-    sum_cents,
-    sum_subtotals,
-)
+from tallyhouse.functions.money import THOUSANDTH, change_percent, ratio, rounded, sum_cents
 from tallyhouse.operators.alerting import alert_rule, raised
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.plans import sales
@@ -22,6 +14,8 @@ from tallyhouse.sources.star import Source, Star, shared
 # The highest mean discount that policy allows.
 MAX_DISCOUNT = 0.09
 
+_WORD_BITS = 64
+
 
 @shared
 def buying_rhythm(star: Star) -> DataFrame:
@@ -111,24 +105,46 @@ def alert_volume_drop(
 
 
 def alert_whitespace(spark: SparkSession, source: Source, *, active_days: int = 90) -> DataFrame:
-    """Categories that an active customer never bought but shops of its type do, valued at their mean spend."""
+    """Categories that an active customer never bought but shops of its type do, valued at their mean spend.
+
+    Money is summed per shop type only. What a customer has bought travels as bits, 64 categories to a ``word``, so
+    that a task sends one row per customer and not one for each of its categories.
+    """
     star = Star.open(spark, source)
-    spend = checkpoint(
+    categories = _category_bits(star)
+    products = star.products.join(categories, F.equal_null("categoria", "category"))
+    totals = checkpoint(
         sales.billable_lines(star)
-        .join(star.products, "producto_id")
-        .groupBy("cliente_id", "canal", "categoria")
-        .agg(subtotal_cents("net_cents").alias("spent"), F.max("fecha").alias("last_sale"))
+        .join(broadcast_if_small(products.select("producto_id", "word", "bit")), "producto_id")
+        .groupingSets([["canal", "word", "cliente_id"], ["canal", "word", "bit"]], "canal", "word", "cliente_id", "bit")
+        .agg(F.bit_or("bit").alias("bought"), F.max("fecha").alias("last_sale"), sum_cents("net_cents").alias("spent"))
+    )
+    holdings = totals.where("bit IS NULL").drop("bit", "spent")
+    buyers = (
+        holdings.select("canal", "word", "bought", F.explode(F.lit(list(range(_WORD_BITS)))).alias("shift"))
+        .where("getbit(bought, shift) = 1")
+        .groupBy("canal", "word", F.expr("shiftleft(1L, shift)").alias("bit"))
+        .count()
+    )
+    typical = (
+        totals.join(buyers, ["canal", "word", "bit"])
+        .join(categories, ["word", "bit"])
+        .select("canal", "word", "bit", "category", ratio("spent", "count").alias("opportunity"))
     )
-    typical = spend.groupBy("canal", "categoria").agg(ratio(sum_subtotals("spent"), F.count("*")).alias("opportunity"))
     customers = star.customers.withColumn("last_order", star.orders.agg(F.max("fecha")).scalar())
+    words = F.map_from_entries(F.collect_list(F.struct("word", "bought")))
     return (
-        spend.groupBy("cliente_id")
-        .agg(F.max("last_sale").alias("last_sale"), F.collect_list("categoria").alias("bought"))
+        holdings.groupBy("cliente_id", "word")
+        .agg(F.max("last_sale").alias("last_sale"), F.bit_or("bought").alias("bought"))
+        .groupBy("cliente_id")
+        .agg(F.max("last_sale").alias("last_sale"), words.alias("bought"))
         .join(customers, "cliente_id")
         .where(F.datediff("last_order", "last_sale") < active_days)
         .join(broadcast_if_small(typical), "canal")
-        .where(~F.array_contains("bought", F.col("categoria")))
-        .select("cliente_id", "categoria", "razon_social", "canal", "opportunity")
+        .where("category IS NOT NULL AND zeroifnull(try_element_at(bought, word)) & bit = 0")
+        # A product without a category may be of any, so its buyers are not known to lack one.
+        .where("zeroifnull(try_element_at(bought, 0L)) & 1 = 0")
+        .selectExpr("cliente_id", "category AS categoria", "razon_social", "canal", "opportunity")
     )
 
 
@@ -254,6 +270,16 @@ def dormancy_alert_backtest(
     )
 
 
+def _category_bits(star: Star) -> DataFrame:
+    """Each ``category`` with its ``word`` and its ``bit`` there. The first bit of all stands for a missing category."""
+    numbered = ranked(star.products.selectExpr("categoria AS category").distinct(), ["category"])
+    return checkpoint(
+        numbered.selectExpr("category", "IF(category IS NULL, 0, place) AS number").selectExpr(
+            "category", f"number DIV {_WORD_BITS} AS word", f"shiftleft(1L, int(number % {_WORD_BITS})) AS bit"
+        )
+    )
+
+
 def _deliveries(star: Star) -> DataFrame:
     """Figures of delivered lines, once per ``cliente_id`` and once per ``producto_id``, from one pass over them.
 

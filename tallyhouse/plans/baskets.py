@@ -14,7 +14,7 @@ from tallyhouse.operators.cooccurrence import pair_counts
 from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.operators.suggestions import best_by_pairs
 from tallyhouse.plans import sales
-from tallyhouse.runtime import checkpoint, concurrently, scratch_table
+from tallyhouse.runtime import checkpoint, concurrently, scratch_table, stored_columns
 from tallyhouse.sources.star import Source, Star, shared
 
 # A pair that is seen less often than this is taken for chance, and suggests nothing.
@@ -136,12 +136,11 @@ def product_families(
     )
 
 
-@shared
 def _line_baskets(star: Star) -> DataFrame:
     """Each delivered order's products, once per line. Line numbers are 16-bit keys, which bounds the array."""
     if star.is_sharing:
         items = "sort_array(items.producto_id) AS items"
-        return sales.order_book(star).selectExpr("pedido_id AS basket", "cliente_id", items, "1L AS weight")
+        return stored_columns(sales.order_book(star), "pedido_id AS basket", "cliente_id", items, "1L AS weight")
     return _delivered_baskets(star, star.lines, F.sort_array(F.collect_list("producto_id")))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName, aliased, sums
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import subtotal_cents, sum_cents, sum_subtotals
-from tallyhouse.operators.amounts import with_cents
+from tallyhouse.operators.amounts import with_cents, with_line_cents
 from tallyhouse.operators.bitmaps import PackedKeys
 from tallyhouse.operators.patterns import with_match
 from tallyhouse.runtime import spread
@@ -34,7 +34,7 @@ _ROWS_PER_ORDER = 4
 
 # The money figures of the totals, and the columns of cents that they sum.
 _MONEY = {"gross": "gross_cents", "revenue": "net_cents", "margin": "margin_cents"}
-_LINE_FIELDS = ("producto_id", "known_product", "cantidad", "price_cents", "discount_mils", "net_cents", "margin_cents")
+_LINE_FIELDS = ("producto_id", "known_product", "cantidad", "price_cents", "cost_cents", "discount_mils")
 
 
 def is_delivered() -> Column:
@@ -67,20 +67,25 @@ def catalogue(star: Star) -> DataFrame:
     return star.products.select("producto_id", F.col("nombre").alias("producto"), "categoria")
 
 
+def estimated_lines(star: Star) -> int:
+    """About how many lines the star has, for sizing tasks. Counting the orders spares a pass over the lines."""
+    return star.orders.count() * _ROWS_PER_ORDER
+
+
 def gathered_by_order(star: Star, lines: DataFrame) -> DataFrame:
     """The star's ``lines``, ready to be collected into an array per order.
 
     Spark collects by sorting. Left to itself, it sorts all that a task reads, spills it, and shuffles bulky arrays.
-    Tasks are sized by the number of orders, which spares a pass over the lines.
     """
-    return lines if star.is_bucketed else spread(lines, "pedido_id", row_count=star.orders.count() * _ROWS_PER_ORDER)
+    return lines if star.is_bucketed else spread(lines, "pedido_id", row_count=estimated_lines(star))
 
 
 @shared
 def order_book(star: Star) -> DataFrame:
     """One row per delivered order with lines: all of them as ``items``, and the sums over those of known products.
 
-    ``known_seller`` tells whether the seller exists, and ``canal`` is null if the customer does not.
+    ``known_seller`` tells whether the seller exists, and ``canal`` is null if the customer does not. Items hold unit
+    figures only: a line's amounts hardly compress, and are cheap to derive again.
     """
     known = F.col("known_product")
     summed = {name: F.sum(F.when(known, F.col(name))) for name in ("units", "discount_mils", *_MONEY.values())}
@@ -96,7 +101,8 @@ def order_book(star: Star) -> DataFrame:
 def delivered_lines(star: Star) -> DataFrame:
     """The lines of delivered orders in cents, with their order's columns and the marks of ``order_book``."""
     if star.is_sharing:
-        return order_book(star).select("fecha", "cliente_id", "canal", "known_seller", F.inline("items"))
+        lines = order_book(star).select("fecha", "cliente_id", "canal", "known_seller", F.inline("items"))
+        return with_line_cents(lines)
     orders = with_match(delivered_orders(star), star.sellers, "vendedor_id", "known_seller")
     return with_cents(_marked_lines(star)).join(orders, "pedido_id")
 

@@ -136,7 +136,7 @@ class Star:
         call = (build, *arguments)
         with self._locks.setdefault(call, threading.Lock()):
             if call not in self._results:
-                self._results[call] = scratch_table(build(self, *arguments))
+                self._results[call] = scratch_table(build(self, *arguments), compact=True)
             return self._results[call]
 
     def _mixed_with(self, other: "Star", names: Container[str]) -> "Star":

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyhouse import Star, StoredTable, registry, runtime
 from tallyhouse.operators.bitmaps import ChangedKeys
+from tallyhouse.plans import sales
 from tallyhouse.sources.star import Source
 from tallyhouse.sources.tables import Partitioning
 from tests.compare import assert_same_rows, expected, frame
@@ -216,3 +217,27 @@ def test_the_call_lists_collect_lines_after_their_shuffle(session, trade, writes
     calls = run("seller_call_list", session, with_small_catalogue(session, trade))
     assert_same_rows(calls, expected(trade, "seller_call_list"))
     assert_lines_are_collected_after_their_shuffle(writes)
+
+
+def test_an_export_stores_each_line_once_and_without_its_amounts(session, trade, writes):
+    run("ranked_lists_export", session, with_small_catalogue(session, trade), lists=["basket_pairs", "alert_board"])
+    stored = [session.read.parquet(path) for path, _ in writes if "/scratch-" in path]
+    (book,) = (table for table in stored if "items" in table.columns)
+    assert not set(book.selectExpr("inline(items)").columns) & {"gross_cents", "net_cents", "margin_cents"}
+
+
+def test_missing_categories_are_found_without_a_row_per_customer_and_category(session, tmp_path):
+    shops, kinds = range(20), range(140)
+    source = write_tables(
+        tmp_path,
+        dim_vendedor=[seller(1)],
+        dim_producto=[product(k, categoria=f"Rubro {k}") for k in kinds],
+        dim_cliente=[customer(n) for n in shops],
+        fact_pedido=[order(n, cliente_id=n) for n in shops],
+        fact_pedido_item=[line(n, k, k, cantidad=n + k) for n in shops for k in kinds if k % len(shops) != n],
+    )
+    star, due = Star.open(session, source).sharing(), expected(source, "alert_whitespace")
+    session.conf.set(runtime.BROADCAST_ROWS, 1000)
+    sales.order_book(star)
+    moved = largest_shuffle(session, lambda: assert_same_rows(run("alert_whitespace", session, star), due))
+    assert due.num_rows == len(kinds) and moved < len(shops) * len(kinds) / 5
