@@ -146,8 +146,10 @@ def _best_of_blocks(
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
     blocks = int(sizes[1]) + 1
-    # More shards keep more tasks busy, but each is sent a copy of the candidates.
-    busy = min(shuffle_partitions(holdings.sparkSession) // blocks, int(8 * sizes[0] / max(sizes[1], 1e-9)))
+    # More shards keep more cores busy, but each is sent a copy of the candidates, so two a core are enough.
+    spark = holdings.sparkSession
+    tasks = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    busy = min(tasks // blocks, int(8 * sizes[0] / max(sizes[1], 1e-9)))
     shards, key = max(int(sizes[0]) + 1, busy), ["shard", "block"]
     by_shard = holdings.withColumn("shard", hashed("owner", shards)).withColumn("block", each(blocks))
     by_block = candidates.withColumn("block", hashed("item", blocks)).withColumn("shard", each(shards))

@@ -14,7 +14,7 @@ from tallyhouse.operators.cooccurrence import pair_counts
 from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.operators.suggestions import best_by_pairs
 from tallyhouse.plans import sales
-from tallyhouse.runtime import checkpoint, concurrently, scratch_table, stored_columns
+from tallyhouse.runtime import checkpoint, concurrently, scratch_table, spread_in_order, stored_columns
 from tallyhouse.sources.star import Source, Star, shared
 
 # A pair that is seen less often than this is taken for chance, and suggests nothing.
@@ -79,8 +79,12 @@ def next_product(spark: SparkSession, source: Source, *, min_together: int = SUG
     star = Star.open(spark, source)
     baskets = scratch_table(_line_baskets(star))
     pairs = _line_pairs(star, min_together) if star.is_sharing else pair_counts(baskets, min_together)
+    # Collected where they lie, a customer's products would be sorted and sent by every task that holds one of its
+    # orders. The last bits of the basket part a customer with very many.
+    purchases = baskets.selectExpr("cliente_id AS owner", "basket & 255 AS part", "items")
+    purchases = spread_in_order(purchases, "owner", "part", row_count=sales.estimated_lines(star))
     return (
-        best_by_pairs(baskets.select(F.col("cliente_id").alias("owner"), F.explode("items").alias("item")), pairs)
+        best_by_pairs(purchases.select("owner", F.explode("items").alias("item")), pairs)
         .withColumnsRenamed({"owner": "cliente_id", "item": "producto_id"})
         .join(star.customers, "cliente_id")
         .join(sales.catalogue(star), "producto_id")

@@ -20,7 +20,7 @@ from tallyhouse.functions.money import subtotal_cents, sum_cents, sum_subtotals
 from tallyhouse.operators.amounts import with_cents, with_line_cents
 from tallyhouse.operators.bitmaps import PackedKeys
 from tallyhouse.operators.patterns import with_match
-from tallyhouse.runtime import spread
+from tallyhouse.runtime import scratch_table, small_splits, spread
 from tallyhouse.sources.star import Star, shared
 
 # Lifetime figures are spread over this many months to give a monthly impact.
@@ -89,13 +89,16 @@ def order_book(star: Star) -> DataFrame:
     """
     known = F.col("known_product")
     summed = {name: F.sum(F.when(known, F.col(name))) for name in ("units", "discount_mils", *_MONEY.values())}
-    return (
+    book = (
         with_cents(gathered_by_order(star, _marked_lines(star)))
         .withColumn("units", F.col("cantidad"))
         .groupBy("pedido_id")
         .agg(F.collect_list(F.struct(*_LINE_FIELDS)).alias("items"), F.count_if(known).alias("lines"), *aliased(summed))
         .join(_marked_orders(star), "pedido_id")
     )
+    # A task that shuffles to very many others sorts all the lines that it has read.
+    with small_splits(star.spark):
+        return scratch_table(book, compact=True)
 
 
 def delivered_lines(star: Star) -> DataFrame:

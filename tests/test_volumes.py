@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyhouse import Star, StoredTable, registry, runtime
 from tallyhouse.operators.bitmaps import ChangedKeys
+from tallyhouse.operators.suggestions import best_by_pairs
 from tallyhouse.plans import sales
 from tallyhouse.sources.star import Source
 from tallyhouse.sources.tables import Partitioning
@@ -241,3 +242,20 @@ def test_missing_categories_are_found_without_a_row_per_customer_and_category(se
     sales.order_book(star)
     moved = largest_shuffle(session, lambda: assert_same_rows(run("alert_whitespace", session, star), due))
     assert due.num_rows == len(kinds) and moved < len(shops) * len(kinds) / 5
+
+
+def test_a_customers_products_are_collected_after_its_orders_have_come_together(session, trade, writes):
+    session.conf.set(runtime.TASK_ROWS, 400)
+    assert_same_rows(run("next_product", session, trade), expected(trade, "next_product"))
+    (plan,) = (plan for _, plan in writes if "collect_set" in plan)
+    assert re.search(r"rangepartitioning\(owner#.*, part#.*, 6\), REPARTITION_BY_NUM", plan)
+
+
+def test_more_shuffle_partitions_make_no_more_copies_of_the_candidates(session):
+    cores, items = session.sparkContext.defaultParallelism, 50
+    session.conf.set("spark.sql.shuffle.partitions", 8 * cores)
+    owned = session.range(4 * cores).selectExpr("id AS owner", f"explode(sequence(1L, {items - 1})) AS item")
+    pairs = session.range(1, items).selectExpr("0L AS item_a", "id AS item_b", "1L AS together")
+    best = best_by_pairs(owned, pairs)
+    assert largest_shuffle(session, best.collect) <= 2 * cores * items
+    assert sorted(best.collect()) == [(owner, 0, items - 1) for owner in range(4 * cores)]
