@@ -45,6 +45,17 @@ def test_a_text_of_one_line_break_is_not_merged_into_the_text_before(spark, monk
     assert encoded(Encoder(spark, None, end_id=0), texts) == [token_ids(text, 0) for text in texts]
 
 
+def test_white_space_before_an_added_token_is_not_parted(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_loaded", cache(tokens._loaded.__wrapped__))
+    texts = ["a\n\n<|endoftext|>", "\n<|endoftext|>", "a\n"]
+    assert encoded(Encoder(spark, None, end_id=0), texts) == [token_ids(text, 0) for text in texts]
+
+
+def test_line_breaks_that_end_a_text_are_not_parted_by_the_next_text(spark):
+    texts = ["a\n\n", "b"]
+    assert encoded(Encoder(spark, None, end_id=0), texts) == [token_ids(text, 0) for text in texts]
+
+
 def test_ids_stay_right_when_the_word_memory_is_full_or_its_slots_collide(spark, monkeypatch):
     for setting, value in (("_SLOT_BITS", 4), ("_REMEMBERED_BYTES", 600)):
         with monkeypatch.context() as patch:
